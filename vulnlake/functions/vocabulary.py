@@ -1,0 +1,34 @@
+"""The words that advisories, samples and findings share: weakness ids and severities."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from vulnlake.functions.arrays import first_where, lookup
+
+SAFE = "SAFE"
+UNKNOWN_CWE = "CWE-Unknown"
+UNKNOWN_LEVEL = "UNKNOWN"
+LEVELS = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
+GENERAL_ADVICE = "Review code and apply security best practices"
+
+
+def is_cwe(value: Column) -> Column:
+    return value.startswith("CWE-")
+
+
+def primary_cwe(cwes: Column) -> Column:
+    """The first element that is a weakness id; null if there is none."""
+    return first_where(cwes, is_cwe)
+
+
+def cwe_from(text: Column, number_pattern: str) -> Column:
+    """The weakness id whose number the pattern's first group finds in the text, else CWE-Unknown."""
+    number = F.regexp_extract(text, number_pattern, 1)
+    return F.when(number != "", F.concat(F.lit("CWE-"), number)).otherwise(UNKNOWN_CWE)
+
+
+def level_order(level: Column) -> Column:
+    """A sort key that puts CRITICAL first and anything unknown last."""
+    return lookup(level, {name: place for place, name in enumerate(LEVELS)}, len(LEVELS))

@@ -1,0 +1,50 @@
+"""Views of Arrow batches as NumPy arrays, for the linear algebra that runs inside tasks."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+
+def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Equally long lists of numbers as the rows of a matrix."""
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.combine_chunks()
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def as_lists(rows: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(offsets, rows.ravel())
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """A batch of sparse vectors, as the row, column and value of each entry."""
+
+    size: int
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, indices: pa.Array, values: pa.Array) -> SparseRows:
+        rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
+        return cls(len(indices), rows, indices.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy())
+
+    def times(self, directions: np.ndarray) -> np.ndarray:
+        """Each row's product with each direction, one line per direction. A row's result never depends on its batch."""
+        return np.stack([np.bincount(self.rows, self.values * line[self.columns], self.size) for line in directions])
+
+    def weighted_sums(self, weights: np.ndarray, width: int) -> np.ndarray:
+        """For each line of per-row weights, the weighted sum of the rows."""
+        return np.stack([np.bincount(self.columns, self.values * line[self.rows], width) for line in weights])
+
+    def dense(self, columns: np.ndarray) -> np.ndarray:
+        """The given ascending columns as a dense matrix."""
+        wanted = np.isin(self.columns, columns)
+        result = np.zeros((self.size, len(columns)))
+        result[self.rows[wanted], np.searchsorted(columns, self.columns[wanted])] = self.values[wanted]
+        return result

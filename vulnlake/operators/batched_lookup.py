@@ -1,0 +1,25 @@
+"""Matching every row against a table of patterns or keywords, where no join key exists."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import reduce
+from itertools import islice
+
+from pyspark.sql import DataFrame, Row
+
+from vulnlake.session import checkpointed
+
+
+def in_batches(entries: DataFrame, batch_size: int, match: Callable[[list[Row]], DataFrame]) -> DataFrame:
+    """Compile the entries into `match`'s plan, never more than `batch_size` at a time.
+
+    A table that fits one batch costs a single pass without a shuffle. A larger one is streamed, one
+    checkpointed pass per batch, so neither a plan nor a task ever holds more than a batch.
+    """
+    head = entries.take(batch_size + 1)
+    if len(head) <= batch_size:
+        return match(head)
+    remaining = entries.toLocalIterator()
+    batches = iter(lambda: list(islice(remaining, batch_size)), [])
+    return reduce(DataFrame.unionByName, (checkpointed(match(batch)) for batch in batches))

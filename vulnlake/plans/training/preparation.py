@@ -1,0 +1,46 @@
+"""The step that all training jobs share: split labelled rows, and fit their features on the train rows alone."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vulnlake.ml.featurizers import AdvisoryRecipe, CodeRecipe, Featurizer
+from vulnlake.operators.sampling import TRAIN, stratified_split
+from vulnlake.session import checkpointed, parallelism
+
+
+@dataclass(frozen=True)
+class Prepared:
+    """Keys, `label`, `split`, `fold` and the feature columns of every row, and the step that made the features."""
+
+    rows: DataFrame
+    featurizer: Featurizer
+
+
+def in_split(rows: DataFrame, split: str) -> DataFrame:
+    return rows.where(F.col("split") == split)
+
+
+def split_and_measure(
+    labelled: DataFrame,
+    keys: Sequence[str],
+    recipe: CodeRecipe | AdvisoryRecipe,
+    test_share: float = 0.2,
+    folds: int = 5,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Deal rows into splits and folds by `label`, and take the measures that need no fitting."""
+    dealt = stratified_split(labelled, "label", keys, test_share, folds).repartition(parallelism(labelled.sparkSession), *keys)
+    columns = dict.fromkeys([*keys, *keep, "label", "split", "fold", "text", "measures"])
+    return checkpointed(recipe.measure(dealt).select(*columns))
+
+
+def prepare(labelled: DataFrame, keys: Sequence[str], recipe: CodeRecipe | AdvisoryRecipe, **splitting) -> Prepared:
+    """`split_and_measure`, then scaling and term weights as fitted on the train rows."""
+    measured = split_and_measure(labelled, keys, recipe, **splitting)
+    featurizer = Featurizer.fit(in_split(measured, TRAIN), recipe)
+    return Prepared(checkpointed(featurizer.finish(measured)), featurizer)
