@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -23,9 +23,11 @@ class Cluster:
     squared_error: float
 
 
-def _fit(points: DataFrame, k: int) -> KMeansModel:
+def _assign(points: DataFrame, k: int, output: str, fit_on: Column) -> DataFrame:
     """With one seeding step per centre, far outliers cannot use up the draws and leave a cluster empty."""
-    return KMeans(k=k, maxIter=MAX_ROUNDS, initSteps=k, seed=SEED, featuresCol="coordinates").fit(points)
+    vectors = points.withColumn("features", array_to_vector(F.col("coordinates")))
+    model = KMeans(k=k, maxIter=MAX_ROUNDS, initSteps=k, seed=SEED, predictionCol=output).fit(vectors.where(fit_on))
+    return model.transform(vectors).drop("features")
 
 
 def describe(assigned: DataFrame, column: str) -> dict[int, Cluster]:
@@ -45,7 +47,7 @@ def distance(left: Column, right: Column) -> Column:
 
 def kmeans(points: DataFrame, k: int) -> tuple[DataFrame, dict[int, Cluster]]:
     """Add each row's `cluster`, the `cluster_size` and its `distance` from the cluster's mean."""
-    assigned = _fit(points, k).setPredictionCol("cluster").transform(points)
+    assigned = _assign(points, k, "cluster", fit_on=F.lit(True))
     clusters = describe(assigned, "cluster")
     listed = [vars(clusters[number]) if number in clusters else None for number in range(k)]
     own = F.get(constant(listed, "array<struct<rows: bigint, mean: array<double>>>"), F.col("cluster"))
@@ -60,7 +62,7 @@ def cluster_tree(points: DataFrame, leaves: int) -> DataFrame:
         before = F.col(f"cluster_{size - 1}")
         clusters = describe(tree, f"cluster_{size - 1}")
         widest = max(clusters, key=lambda number: clusters[number].squared_error)
-        halves = _fit(tree.where(before == widest), 2).setPredictionCol("_half").transform(tree)
+        halves = _assign(tree, 2, "_half", fit_on=before == widest)
         moved = (before == widest) & (F.col("_half") == 1)
         tree = halves.withColumn(f"cluster_{size}", F.when(moved, size - 1).otherwise(before)).drop("_half")
     return tree.drop("cluster_1")

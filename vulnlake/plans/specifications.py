@@ -1,7 +1,8 @@
 """Independent SQL statements of what the exact jobs return, in DuckDB's dialect.
 
 Each `.sql` file beside a job is one SELECT over the input tables. A line `-- uses: a, b` makes the
-statements of those files available to it under their names.
+statements of those files available to it under their names. `iso_time(column)` and
+`trimmed(column)` stand for the expressions in `SHORTHANDS`.
 """
 
 from __future__ import annotations
@@ -10,10 +11,24 @@ import re
 from functools import cache
 from pathlib import Path
 
+SHORTHANDS = {
+    "trimmed": "trim($1, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))",
+    "iso_time": r"""try_cast(CASE
+        WHEN regexp_full_match($1, '\d{4}-\d\d-\d\d') THEN $1 || 'T00:00:00Z'
+        WHEN regexp_full_match($1, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?') THEN $1 || 'Z'
+        WHEN regexp_full_match($1, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)') THEN $1
+    END AS TIMESTAMPTZ)""",
+}
+
+
+def _expanded(statement: str) -> str:
+    return re.sub(rf"\b({'|'.join(SHORTHANDS)})\(([\w.]+)\)", lambda use: SHORTHANDS[use[1]].replace("$1", use[2]), statement)
+
 
 @cache
 def _files() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parents[1].rglob("*.sql"))}
+    paths = sorted(Path(__file__).parents[1].rglob("*.sql"))
+    return {path.stem: _expanded(path.read_text(encoding="utf-8")) for path in paths}
 
 
 def _used_by(name: str) -> list[str]:
