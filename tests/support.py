@@ -24,6 +24,17 @@ def day(number):
     return datetime(2025, 1, 1, tzinfo=timezone.utc) + timedelta(days=number)
 
 
+def cve_file(file_id, cve_id, description, collected_on):
+    record = {"cveMetadata": {"cveId": cve_id}, "containers": {"cna": {"descriptions": [{"value": description}]}}}
+    path = f"2025/0xxx/{cve_id}.json"
+    return {"file_id": file_id, "file_path": path, "collected_at": day(collected_on), "body": json.dumps(record)}
+
+
+def source_file(file_id, path, content, **more):
+    place = {"repo": "shop/web", "file_path": path, "committed_at": day(0)}
+    return {"file_id": file_id, **place, "content": content, **more}
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 

@@ -13,14 +13,19 @@ def json_object(text: Column, layout: str) -> Column:
     """The text as a struct of the declared layout; null unless it is exactly one JSON object that fits.
 
     `from_json` stops after the first value and accepts whatever follows. The text is therefore
-    parsed as a member of an envelope whose last member is reached only if nothing is left over.
+    parsed inside an envelope whose last member is reached only if nothing is left over.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}')),
-        f"document {layout}, complete boolean, rejected string",
+        F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}')),
+        f"documents array<{layout}>, complete boolean, rejected string",
         {"columnNameOfCorruptRecord": "rejected", "allowSingleQuotes": "false"},
     )
-    return bind(envelope, lambda parsed: F.when(parsed["complete"] & parsed["rejected"].isNull(), parsed["document"]))
+
+    def only_document(parsed: Column) -> Column:
+        is_whole = parsed["complete"] & parsed["rejected"].isNull() & (F.size(parsed["documents"]) == 1)
+        return F.when(is_whole, F.get(parsed["documents"], 0))
+
+    return bind(envelope, only_document)
 
 
 def json_problem(text: Column, parsed: Column) -> Column:

@@ -12,6 +12,7 @@ from vulnlake.functions.text import ends_with_any
 from vulnlake.operators.source_trees import LANGUAGE_ENDINGS
 from vulnlake.session import checkpointed
 from vulnlake.sources import schemas
+from vulnlake.sources.file_tree import read_tree
 from vulnlake.sources.folders import Folder
 
 REQUIRED_FIX_FIELDS = ("func_before", "vul")
@@ -19,11 +20,7 @@ REQUIRED_FIX_FIELDS = ("func_before", "vul")
 
 def _tree(root: Folder) -> DataFrame:
     """Every file below a folder: an id from its relative path, that path, its time and its bytes."""
-    files = root.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.path)
-    path = F.substr(F.col("path"), F.lit(len(root.qualified_path()) + 2))
-    return files.select(
-        F.xxhash64(path).alias("file_id"), path.alias("path"), F.col("modificationTime").alias("time"), "content"
-    )
+    return read_tree(root).withColumn("file_id", F.xxhash64("path"))
 
 
 def _valid_text(content: Column) -> Column:
