@@ -3,8 +3,10 @@
 import inspect
 import json
 import math
+from contextlib import redirect_stdout
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -39,8 +41,16 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame):
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 @dataclass
 class Lake:
+    """A folder of input tables and a folder of results, with the means to run jobs and their SQL on them."""
+
     spark: SparkSession
     data: Path
     output: Path

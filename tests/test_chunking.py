@@ -20,12 +20,13 @@ LINES = (
     "def run(a):", "def  spread(a,", "  b):", "    def inner(self): return 1", "class Box:", "  class Inner {", "class",
     "public class Shop {", "private int size() { return 1; }", "static {", "function go() {", "@app.route('/')",
     "const f = (x) => x", "get '/home' do", "app.post('/x', h)", "import os", "package a.b;", "#include <stdio.h>",
-    "int main(void) { return 0; }", "void copy(char *to, char *from) {", "static int same(int a) { return a; /* twice */ }",
-    "void same_again(int a) { return a + a + a + a + a + a + a; }", "STRUCT node", "  strcpy(to, from);", "  free(p); FREE(p);",
-    "  p->next = q;", "  if (p != NULL)", "  printf(fmt % n);", "  b = malloc(n * 4); gets(b);", "os.system('ls ' + name)",
-    "PASSWORD = 'made-up-value'", "# Example", "q = 'select a ' + b", "SELECT", "+ tail", "open('../' + p)", "md5(sha1(x))",
-    "@Configuration", "@Entity", 'model.addAttribute("a", b);', 'return "home-page";', "\N{GRINNING FACE} é", "a b",
-    " ", "eval\u0085(", "﻿def first():",
+    "int main(void) { return 0; }", "void copy(char *to, char *from) {",
+    "static int same(int a) { return a; /* twice */ }", "void same_again(int a) { return a + a + a + a + a + a + a; }",
+    "STRUCT node", "  strcpy(to, from);", "  free(p); FREE(p);", "  p->next = q;", "  if (p != NULL)",
+    "  printf(fmt % n);", "  b = malloc(n * 4); gets(b);", "os.system('ls ' + name)", "PASSWORD = 'made-up-value'",
+    "# Example", "q = 'select a ' + b", "SELECT", "+ tail", "open('../' + p)", "md5(sha1(x))", "@Configuration",
+    "@Entity", 'model.addAttribute("a", b);', 'return "home-page";', "\N{GRINNING FACE} é", "a\u2028b",
+    "\u00a0", "eval\u0085(", "\ufeffdef first():",
 )
 ENDINGS = (".py", ".js", ".java", ".c", ".h", ".go", ".md", ".PY", "")
 
@@ -34,7 +35,8 @@ def awkward_files():
     draw, rows = random.Random(11), []
     for file_id in range(450):
         palette = draw.sample(LINES, draw.choice([2, 5, 12, len(LINES)]))
-        text = draw.choice(["\n", "\n", "\r\n", "\r"]).join(draw.choices(palette, k=draw.choice([0, 1, 5, 6, 30, 31, 75, 160])))
+        line_end = draw.choice(["\n", "\n", "\r\n", "\r"])
+        text = line_end.join(draw.choices(palette, k=draw.choice([0, 1, 5, 6, 30, 31, 75, 160])))
         path = draw.choice(["src/", "src/", "src/", "venv/", ".github/"]) + f"f{file_id % 90}" + draw.choice(ENDINGS)
         row = source_file(file_id, path, text, repo=f"shop/r{file_id % 7}", committed_at=day(draw.randrange(2)))
         if file_id % 11 == 0:
@@ -62,12 +64,17 @@ def test_chunker_equals_a_walk_through_the_lines(request, tables, name):
 
 
 def files_for(chunker, all_files):
-    endings = {"function_chunks": (".py", ".js", ".java", ".php", ".rb", ".go"), "java_brace_blocks": ".java", "python_blocks": ".py"}
+    endings = {
+        "function_chunks": (".py", ".js", ".java", ".php", ".rb", ".go"),
+        "java_brace_blocks": ".java",
+        "python_blocks": ".py",
+    }
     skipped = ("venv", "node_modules", "__pycache__") if chunker == "function_chunks" else ()
     return [
         file
         for file in all_files
-        if file["file_path"].endswith(endings.get(chunker, "")) and not any(name in file["file_path"] for name in skipped)
+        if file["file_path"].endswith(endings.get(chunker, ""))
+        and not any(name in file["file_path"] for name in skipped)
     ]
 
 
@@ -104,6 +111,7 @@ def test_running_totals(spark):
 def test_mining_cuts_by_language_and_labels_each_chunk(lake):
     risky = "def load(request):\n    data = pickle.loads(request.body)\n    os.system(data)\n"
     harmless = "def add(first_number, second_number):\n    return first_number + second_number"
+    guarded = "box.innerHTML = sanitize(text); // a guard clears the rule"
     lake.put(
         "source_files",
         [
@@ -112,7 +120,7 @@ def test_mining_cuts_by_language_and_labels_each_chunk(lake):
             source_file(3, "app/io.py", risky, repo_language="java"),
             source_file(4, "app/io.py", risky),
             source_file(5, "app/gone.py", None, repo_language="python"),
-            source_file(6, "web/page.js", "box.innerHTML = sanitize(text); // a guard clears the rule", repo_language="javascript"),
+            source_file(6, "web/page.js", guarded, repo_language="javascript"),
         ],
     )
     found = {(row["file_id"], row["line_start"], row["label"]): row["cwes"] for row in lake.rows(repository_mining)}
@@ -123,11 +131,12 @@ def test_mining_cuts_by_language_and_labels_each_chunk(lake):
 
 
 def test_mining_of_the_supplied_repositories_equals_plain_chunks_under_the_snippet_rules(supplied, lake):
-    endings = {"java": ".java", "python": ".py", "javascript": ".js", "php": ".php", "csharp": ".cs", "c": ".c", "cpp": (".cpp", ".cc")}
+    endings = dict(java=".java", python=".py", javascript=".js", php=".php", csharp=".cs", c=".c", cpp=(".cpp", ".cc"))
     cutters, chunks = {"java": plain.java_brace_blocks, "python": plain.python_blocks}, []
     for file in supplied.table("source_files"):
         language, path = file["repo_language"], file["file_path"]
-        if path.endswith(endings.get(language, ())) and not any(w in path.lower() for w in ("test", "example", "sample", ".git")):
+        is_skipped = any(word in path.lower() for word in ("test", "example", "sample", ".git"))
+        if path.endswith(endings.get(language, ())) and not is_skipped:
             chunks += plain.chunk_rows([file], cutters.get(language, lambda text: plain.line_windows(text, 60, 30)))
     chunks = [chunk for chunk in chunks if len(plain.trim(chunk["code"])) > 50]
     lake.put("code_samples", [{"sample_id": place, "code": chunk["code"]} for place, chunk in enumerate(chunks)])
@@ -149,5 +158,6 @@ def test_java_windows_carry_the_first_rule_of_their_file_and_are_topped_up_with_
         ],
     )
     found = sorted((row["file_id"], row["line_start"], row["label"]) for row in lake.rows(java_dataset_build))
-    assert found == [(2, 1, "SAFE"), (2, 41, "SAFE"), (3, 1, "SAFE"), (8, 1, "CWE-22"), (9, 1, "CWE-89"), (9, 41, "CWE-89")]
+    first_safe = [(2, 1, "SAFE"), (2, 41, "SAFE"), (3, 1, "SAFE")]
+    assert found == [*first_safe, (8, 1, "CWE-22"), (9, 1, "CWE-89"), (9, 41, "CWE-89")]
     assert "uses_readobject" in lake.latest("java_dataset_build").read_table("windows").columns

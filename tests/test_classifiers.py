@@ -1,5 +1,6 @@
 """The classifier interface, cross-validation and Shapley values on small rows with a known answer."""
 
+from functools import partial
 from itertools import combinations
 from math import comb
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from vulnlake.errors import InputError
 from vulnlake.ml import comparison
-from vulnlake.ml.classifiers import Classifier, Learner, TrainingSet, laid_out
+from vulnlake.ml.classifiers import Classifier, Learner, score
 from vulnlake.ml.shapley import TreeExplainer
-from vulnlake.ml.tfidf import Vocabulary
+from vulnlake.ml.tfidf import WORD_PHRASES, Vocabulary
+from vulnlake.ml.training_sets import TrainingSet, laid_out, training_sets
 from vulnlake.sources.folders import Folder
 
 LEARNERS = {
@@ -32,49 +34,67 @@ def labelled(spark, points, labels):
 @pytest.fixture(scope="module")
 def blobs(spark):
     points = np.repeat(4 * np.eye(3), 40, axis=0) + np.random.default_rng(0).normal(0, 0.5, (120, 3))
-    return laid_out(labelled(spark, points, "a" * 40 + "b" * 40 + "c" * 40), ["id"])
+    return laid_out(labelled(spark, points, "a" * 40 + "b" * 40 + "c" * 40), ["id"], count=120)
 
 
 @pytest.mark.parametrize("kind", LEARNERS)
 def test_every_kind_learns_three_classes_and_reloads(spark, blobs, tmp_path, kind):
-    fitted, folder = LEARNERS[kind].fit(TrainingSet.of(blobs.where("fold != 0"))), Folder(spark, str(tmp_path))
+    fitted, folder = LEARNERS[kind].fit(TrainingSet.of(blobs.where("fold != 0"), ["id"])), Folder(spark, str(tmp_path))
     fitted.save(folder)
-    scored = Classifier.load(folder).score(fitted.score(blobs.where("fold = 0"), "first"), "again")
-    rows = scored.withColumn("predicted", fitted.top_class(F.col("first"))).collect()
+    scored = score(blobs.where("fold = 0"), {"first": fitted, "again": Classifier.load(folder)})
+    rows = scored.withColumn("predicted", fitted.classes.most_probable(F.col("first"))).collect()
     assert np.mean([row.predicted == row.label for row in rows]) >= 0.9
     assert all(row.first == row.again and sum(row.first) == pytest.approx(1) for row in rows)
 
 
 def test_a_single_class_is_certain_and_no_class_is_refused(blobs):
-    only = LEARNERS["boosting"].fit(TrainingSet.of(blobs.where("label = 'b'")))
-    assert only.score(blobs, "p").select(only.top_class(F.col("p")), "p").distinct().collect() == [("b", [1.0])]
+    only = LEARNERS["boosting"].fit(TrainingSet.of(blobs.where("label = 'b'"), ["id"]))
+    answers = score(blobs, {"p": only}).select(only.classes.most_probable(F.col("p")), "p")
+    assert answers.distinct().collect() == [("b", [1.0])]
     with pytest.raises(InputError):
-        TrainingSet.of(blobs.limit(0))
+        TrainingSet.of(blobs.limit(0), ["id"])
 
 
 def test_a_failing_learner_does_not_stop_the_others(blobs):
-    fits = comparison.fit_all(blobs, {"good": LEARNERS["tree"], "too_deep": LEARNERS["tree"].tuned({"maxDepth": 99})})
+    learners = {"good": LEARNERS["tree"], "too_deep": LEARNERS["tree"].tuned({"maxDepth": 99})}
+    fits = comparison.fit_all(TrainingSet.of(blobs, ["id"]), learners)
     assert list(fits.classifiers) == ["good"] and "maxDepth" in fits.failures["too_deep"]
 
 
 def test_cross_validation_never_sees_the_fold_that_it_scores(blobs):
     """Here every fold has a label of its own, which a model can only get right by having seen the fold."""
-    counts = comparison.cross_validate(blobs.withColumn("fold", F.ascii("label")), {"tree": LEARNERS["tree"]})
+    folds = training_sets(blobs.withColumn("fold", F.ascii("label")), ["id"], held_out=list(b"abc"))
+    counts = comparison.cross_validate(folds, {"tree": LEARNERS["tree"]})
     assert comparison.quality(counts).select("rows", "accuracy").first() == (120, 0.0)
 
 
+def weighed(spark, texts):
+    rows = spark.createDataFrame(texts, "id bigint, fold int, label int, text string")
+    vocabulary = Vocabulary.fit(rows, F.col("text"), WORD_PHRASES)
+    return rows.withColumns({"numeric": F.array(F.lit(0.0)), "terms": vocabulary.vector(F.col("text"))}), vocabulary
+
+
 def test_the_terms_that_tell_the_classes_apart_are_chosen(spark):
-    texts = [(key % 2, f"{'leak' if key % 2 else 'fine'} filler{key % 3}") for key in range(60)]
-    rows = spark.createDataFrame(texts, "label int, text string").withColumn("numeric", F.array(F.lit(0.0)))
-    vocabulary = Vocabulary.fit(rows, F.col("text"), "words")
-    chosen = TrainingSet.of(vocabulary.vectors(rows, F.col("text")), terms_per_model=2).inputs.term_ids
+    texts = [(key, 0, key % 2, f"{'leak' if key % 2 else 'fine'} filler{key % 3}") for key in range(60)]
+    rows, vocabulary = weighed(spark, texts)
+    chosen = TrainingSet.of(rows, ["id"], terms_per_model=2).inputs.term_ids
     assert [vocabulary.terms[term] for term in chosen] == ["fine", "leak"]
 
 
+def test_a_held_out_fold_has_no_say_in_the_choice_of_terms(spark):
+    """Each fold marks its positive rows with a word of its own."""
+    texts = [(key, key // 30, key % 2, ("early", "late")[key // 30] if key % 2 else "") for key in range(60)]
+    rows, vocabulary = weighed(spark, texts)
+    folds = training_sets(rows, ["id"], held_out=[0, 1], terms_per_model=1)
+    assert [[vocabulary.terms[term] for term in fold.inputs.term_ids] for fold in folds] == [["late"], ["early"]]
+    assert all(row.features[1] == 10 * row.label for row in folds[0].rows.collect())
+    assert not any(row.features[1] for row in folds[0].held_out.collect())
+
+
 def expected_output(leaves, point, known):
     def reach(leaf):
         path = zip(leaf.features, leaf.lows, leaf.highs, leaf.shares)
-        return np.prod([low < point[feature] <= high if feature in known else share for feature, low, high, share in path])
+        return np.prod([low < point[f] <= high if f in known else share for f, low, high, share in path])
 
     return sum(leaf.value * reach(leaf) for leaf in leaves)
 
@@ -83,15 +103,12 @@ def expected_output(leaves, point, known):
 def test_shapley_values_equal_the_sum_over_all_coalitions(spark, tmp_path, kind):
     points = np.random.default_rng(1).normal(size=(300, 4))
     rows = labelled(spark, points, np.where(points[:, 0] * points[:, 1] + points[:, 2] > 0, "yes", "no").tolist())
-    fitted, folder = LEARNERS[kind].fit(TrainingSet.of(rows)), Folder(spark, str(tmp_path))
+    fitted, folder = LEARNERS[kind].fit(TrainingSet.of(rows, ["id"])), Folder(spark, str(tmp_path))
     fitted.save(folder)
     explainer = TreeExplainer.load(fitted, folder)
     for point, found in zip(points[:3], explainer.values(points[:3])):
+        output = partial(expected_output, explainer.leaves, point)
         for feature in range(4):
             coalitions = [set(known) for size in range(4) for known in combinations({0, 1, 2, 3} - {feature}, size)]
-            gains = [
-                (expected_output(explainer.leaves, point, known | {feature}) - expected_output(explainer.leaves, point, known))
-                / (4 * comb(3, len(known)))
-                for known in coalitions
-            ]
+            gains = [(output(known | {feature}) - output(known)) / (4 * comb(3, len(known))) for known in coalitions]
             assert found[feature] == pytest.approx(sum(gains), abs=1e-12)

@@ -5,10 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
-from vulnlake.ml.dbscan import dbscan
+from vulnlake.functions.batches import SPARSE_VECTOR
+from vulnlake.ml.dbscan import blocks_of, dbscan, tiles
 from vulnlake.ml.isolation_forest import IsolationForest
 from vulnlake.ml.kmeans import cluster_tree, kmeans
-from vulnlake.ml.neighbourhoods import Partitioner, tiles
+from vulnlake.ml.neighbourhoods import Partitioner
+from vulnlake.ml.one_class_svm import OneClassSvm
 from vulnlake.ml.pca import PrincipalAxes
 from vulnlake.operators.components import connected_components
 from vulnlake.plans.discovery.advisories import flag_highest
@@ -21,8 +23,8 @@ def points_frame(spark, points, ids=None):
 
 
 def vectors_frame(spark, points):
-    rows = [(key, np.flatnonzero(point).tolist(), point[point != 0].tolist()) for key, point in enumerate(points)]
-    return spark.createDataFrame(rows, "doc_id bigint, indices array<int>, values array<double>")
+    rows = [(key, (np.flatnonzero(point).tolist(), point[point != 0].tolist())) for key, point in enumerate(points)]
+    return spark.createDataFrame(rows, f"doc_id bigint, vector {SPARSE_VECTOR}")
 
 
 def squared_error(points, clusters):
@@ -47,7 +49,7 @@ def test_components_beyond_the_rank_are_zero_and_saved_axes_reload(spark, tmp_pa
     vectors, folder = vectors_frame(spark, points), Folder(spark, str(tmp_path))
     PrincipalAxes.fit(vectors, width=6, components=8).save(folder)
     axes = PrincipalAxes.load(folder)
-    coordinates = np.array(vectors.select(axes.coordinates(F.col("indices"), F.col("values"))).collect())[:, 0]
+    coordinates = np.array(vectors.select(axes.coordinates(F.col("vector"))).collect())[:, 0]
     assert coordinates.shape == (40, 8) and not coordinates[:, 2:].any()
     assert coordinates.var(axis=0).sum() == pytest.approx(points.var(axis=0).sum())
     assert axes.explained_share() == pytest.approx(1)
@@ -67,7 +69,6 @@ def test_each_level_of_the_tree_splits_one_cluster_and_lowers_the_error(result):
     rows = result("advisory_cluster_tree").assign(cluster_1=0)
     points = np.stack(rows.coordinates)
     errors = [squared_error(points, rows[f"cluster_{size}"]) for size in range(1, 6)]
-    print("QUALITY tree", errors[-1] / errors[0])
     assert (np.diff(errors) < 0).all() and errors[-1] <= 0.97 * errors[0]
     for size in range(2, 6):
         assert set(rows[f"cluster_{size}"]) == set(range(size))
@@ -76,20 +77,19 @@ def test_each_level_of_the_tree_splits_one_cluster_and_lowers_the_error(result):
 
 def test_five_distinct_points_give_five_clusters_however_uneven(spark):
     points = points_frame(spark, np.array([[0.0, 0.0]] * 300 + [[0.01, 0.0], [1.0, 1.0], [50.0, 0.0], [9000.0, 1.0]]))
-    assert kmeans(points, 5)[0].select("cluster").distinct().count() == 5
-    assert cluster_tree(points, 5).select("cluster_5").distinct().count() == 5
+    assert kmeans(points, "doc_id", 5)[0].select("cluster").distinct().count() == 5
+    assert cluster_tree(points, "doc_id", 5).select("cluster_5").distinct().count() == 5
 
 
 def test_density_clusters_of_advisories_equal_brute_force(result):
     rows = result("advisory_density_clusters")
-    print("QUALITY dbscan", rows.role.value_counts().to_dict())
     expected = plain.dbscan(rows.doc_id.to_numpy(), np.stack(rows.coordinates), 0.5, 5)
     found = {row.doc_id: (row.role, None if row.role == "noise" else row.cluster_id) for row in rows.itertuples()}
     assert found == expected
 
 
 def mixed_shapes():
-    """A long chain, loose blobs, a lattice spaced at exactly the radius, noise, and a third of near and exact copies."""
+    """A long chain, loose blobs, a lattice spaced at exactly the radius, noise, and many near and exact copies."""
     random = np.random.default_rng(7)
     chain = np.outer(np.linspace(0, 40, 300), [1, 0.5, 0]) + random.normal(0, 0.05, (300, 3))
     blobs = np.repeat(random.uniform(-20, 20, (8, 3)), 40, axis=0) + random.normal(0, 0.45, (320, 3))
@@ -110,8 +110,8 @@ def test_dbscan_equals_brute_force_across_cells(spark, block_rows):
 
 def test_near_copies_are_never_compared_with_each_other(spark):
     copies = points_frame(spark, np.random.default_rng(0).normal(0, 0.01, (2000, 5))).toDF("id", "coordinates")
-    partitioner = Partitioner(radius=0.5, min_weight=5, block_rows=50)
-    blocks = partitioner.blocks(partitioner.place(copies.withColumn("weight", F.lit(1).cast("bigint"))))
+    partitioner = Partitioner(radius=0.5, min_weight=5, cell_rows=50)
+    blocks = blocks_of(partitioner.place(copies.withColumn("weight", F.lit(1).cast("bigint"))), block_rows=50)
     assert blocks.count() == 2000 and tiles(blocks).count().isEmpty()
 
 
@@ -132,7 +132,6 @@ def test_exactly_the_most_unusual_tenth_is_flagged(result):
     assert ranked.is_anomaly.tolist() == [True] * tenth + [False] * (len(rows) - tenth)
     assert ((rows.anomaly_score > 0) & (rows.anomaly_score <= 1)).all() and (rows.anomalies == tenth).all()
     by_terms = rows.anomaly_score.to_numpy()[np.argsort(-rows.term_ids.map(len).to_numpy())]
-    print("QUALITY iso", by_terms[:tenth].mean(), by_terms[tenth:].mean())
     assert by_terms[:tenth].mean() > by_terms[tenth:].mean()
 
 
@@ -141,11 +140,31 @@ def test_forest_isolates_a_planted_outlier_and_reloads(spark, tmp_path):
     vectors, folder = vectors_frame(spark, points), Folder(spark, str(tmp_path))
     IsolationForest.fit(vectors, "doc_id").save(folder)
     forests = (IsolationForest.load(folder), IsolationForest.fit(vectors.repartition(3), "doc_id"))
-    scores = np.array(vectors.select(*(forest.score(F.col("indices"), F.col("values")) for forest in forests)).collect())
+    scores = np.array(vectors.select(*(forest.score(F.col("vector")) for forest in forests)).collect())
     assert (scores[:, 0] == scores[:, 1]).all() and scores[:, 0].argmax() == 450 and len(set(scores[400:450, 0])) == 1
 
 
+def test_one_class_svm_finds_the_hole_in_a_ring_and_reloads(spark, tmp_path):
+    angles = np.random.default_rng(4).uniform(0, 2 * np.pi, 400)
+    ring = 5 * np.column_stack([np.cos(angles), np.sin(angles)])
+    points, folder = points_frame(spark, np.vstack([ring, [[0.0, 0.0], [12.0, 3.0]]])), Folder(spark, str(tmp_path))
+    fitted = OneClassSvm.fit(points, "doc_id", gamma=0.15, regularisation=0.02)
+    fitted.save(folder)
+    both = [svm.score(F.col("coordinates")) for svm in (fitted, OneClassSvm.load(folder))]
+    scores = np.array(points.select(*both).collect())
+    assert (scores[:, 0] == scores[:, 1]).all() and scores[400:].min() > scores[:400].max()
+
+
+def test_the_svm_flags_the_tenth_of_advisories_that_lie_far_out(result):
+    rows = result("advisory_pca").merge(result("advisory_svm_anomalies"), on="doc_id", validate="1:1")
+    distances = np.linalg.norm(np.stack(rows.coordinates), axis=1)
+    assert rows.is_anomaly.sum() == len(rows) // 10
+    assert rows.anomaly_score[rows.is_anomaly].min() >= rows.anomaly_score[~rows.is_anomaly].max()
+    assert np.median(distances[rows.is_anomaly]) > np.quantile(distances, 0.8)
+
+
 def test_ties_at_the_cut_off_go_to_the_smallest_ids(spark, tmp_path):
-    scored = spark.range(59).select(F.col("id").alias("doc_id"), F.when(F.col("id") > 56, 0.9).otherwise(0.5).alias("anomaly_score"))
+    score = F.when(F.col("doc_id") > 56, 0.9).otherwise(0.5)
+    scored = spark.range(59).toDF("doc_id").withColumn("anomaly_score", score)
     flagged = flag_highest(scored, 0.1, Folder(spark, str(tmp_path))).where("is_anomaly")
     assert sorted(row.doc_id for row in flagged.collect()) == [0, 1, 2, 57, 58]

@@ -21,11 +21,12 @@ PATTERNS = [
     *code_features.RISK_FLAGS.values(), *code_features.STRING_FLAGS.values(), window_rules.TRIVIAL_LINE,
     r"^x.*x$", r"xk?x", r"xk*=", r"k{2}", r"xk{0,1}", r"x+k", r"(xk|k)x", r"(execute|xe).*cute", r"(k).*\1", r"x\Bk",
     r"[.*|]x", r"x\.*k", r"k|", r"\x22x", r"(?:x|k)=.*\(", r".*", r"x.*", r"x.k", r"\bk\b", r"[A-Z]x", r"[^a-z\s]\S",
+    r"(eval|)\(", r"(exec|eval)?x", r"((os\.)?system|File)\(", r"x\x22?k", r"[\x22']x.*\x0ak", r"(xk){0}=", "é_",
 ]
 FRAGMENTS = (
     "select", "SELECT ", "Query", "execute", "exec", "eval", "system", "os.", "File", "path", "request", "request.",
-    "getParameter", "Statement", "create", "secret", "(", ")", "+", "=", '"', "'", " ", "\n", "\r", "\v", " ", "}", "x", "k",
-    "\N{KELVIN SIGN}", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}nsert", "é", "_", "../", "f", "{",
+    "getParameter", "Statement", "create", "secret", "(", ")", "+", "=", '"', "'", " ", "\n", "\r", "\v", "\u2028",
+    "}", "x", "k", "\N{KELVIN SIGN}", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}nsert", "é", "_", "../", "f", "{",
 )
 
 
@@ -46,22 +47,37 @@ def test_rewritten_patterns_find_what_the_plain_ones_find(spark, ignore_case):
 
 
 def test_gap_patterns_finish_on_a_very_long_line(spark):
-    line = spark.range(1).select(F.repeat(F.lit("query = path + "), 100_000).alias("code"))
+    """The line holds every plain text of the patterns, but not in their order, so the regex engine has to run."""
+    line = spark.range(1).select(F.concat(F.lit("request."), F.repeat(F.lit("query = path + "), 100_000)).alias("code"))
     rows, code = searchable(line.repartition(1))
-    assert rows.select(code.has(r"query.*=.*\+.*(getParameter|request\.)", r"(File|Path).*\+.*request")).first()[0] is False
+    found = code.has(r"query.*=.*\+.*(getParameter|request\.)", r"(File|Path).*\+.*request")
+    assert rows.select(found).first()[0] is False
 
 
 def test_invalid_bytes_are_dropped_as_python_drops_them(spark):
     draw = random.Random(2)
-    pieces = [b"a", b"\x00", "é�\U0001f600".encode(), b"\xed\xa0\x80", b"\xc0\xaf", b"\xf4\x90", b"\xe2\x82", b"\x80"]
+    # Valid and deliberately corrupted byte sequences, made up for the test.
+    pieces = [b"a", b"\x00", "é\ufffd\U0001f600".encode()]
+    pieces += [b"\xed\xa0\x80", b"\xc0\xaf", b"\xf4\x90", b"\xe2\x82", b"\x80"]
     blobs = [b"".join(draw.choices(pieces, k=6)) + draw.randbytes(draw.randrange(20)) for _ in range(2000)]
-    assert evaluate(spark, blobs, "binary", text.decode_dropping_invalid) == [blob.decode(errors="ignore") for blob in blobs]
+    expected = [blob.decode(errors="ignore") for blob in blobs]
+    assert evaluate(spark, blobs, "binary", text.decode_dropping_invalid) == expected
 
 
 def test_counts_of_terms_words_and_lines(spark):
-    texts = ["", "aaaaa", "é é é", " \v\fa\tb\r\n", "\n\n"]
-    counts = evaluate(spark, texts, "string", lambda t: F.array(text.occurrences(t, "aa", "é"), text.word_count(t), text.line_count(t)))
-    assert counts == [[0, 0, 1], [2, 1, 1], [3, 2, 1], [0, 2, 2], [0, 0, 3]]
+    texts = ["", "aaaaa", "é é\u00a0é", " \v\fa\tb\r\n", "\n\n"]
+    terms = evaluate(spark, texts, "string", lambda t: text.occurrences(t, "aa") + text.occurrences(t, "é"))
+    assert terms == [0, 2, 3, 0, 0]
+    assert evaluate(spark, texts, "string", text.word_count) == [0, 1, 2, 2, 0]
+    assert evaluate(spark, texts, "string", text.line_count) == [1, 1, 1, 2, 3]
+
+
+@pytest.mark.parametrize("length", [1, 2, 5])
+def test_content_is_measured_after_trimming(spark, length):
+    draw = random.Random(3)
+    texts = ["".join(draw.choices(" \t\n\r\f\va\xa0\U0001f600", k=draw.randrange(9))) for _ in range(2000)]
+    expected = [len(value.strip(text.WHITE_SPACE)) >= length for value in texts]
+    assert evaluate(spark, texts, "string", lambda t: text.has_content(t, length)) == expected
 
 
 def test_only_iso_dates_are_read_and_always_as_utc(spark):
@@ -71,10 +87,12 @@ def test_only_iso_dates_are_read_and_always_as_utc(spark):
         "2024-02-29T23:00:00-05:00": datetime(2024, 3, 1, 4),
         "1969-12-31T23:59:59Z": datetime(1969, 12, 31, 23, 59, 59),
     }
-    invalid = [None, "", "2023-02-29", "2024", "2024-1-1", "2024-01-01 10:00:00", "2024-01-01T10:00", " 2024-01-01", "2024-01-01\n"]
+    invalid = [None, "", "2023-02-29", "2024", "2024-1-1", "2024-01-01 10:00:00", "2024-01-01T10:00"]
+    invalid += [" 2024-01-01", "2024-01-01\n"]
     expected = [moment.replace(tzinfo=timezone.utc) for moment in valid.values()]
     assert evaluate(spark, [*valid, *invalid], "string", dates.parse_time) == expected + [None] * len(invalid)
-    assert evaluate(spark, valid, "string", lambda t: dates.utc_date(dates.parse_time(t))) == [m.date() for m in expected]
+    days = evaluate(spark, valid, "string", lambda t: dates.utc_date(dates.parse_time(t)))
+    assert days == [moment.date() for moment in expected]
 
 
 def test_ages_are_whole_days_rounded_down(spark):
@@ -86,7 +104,9 @@ def test_ages_are_whole_days_rounded_down(spark):
 def test_only_a_single_whole_json_object_is_accepted(spark):
     whole = json.dumps({"a": {"b": [1.5, None]}, "extra": [{"c": "}"}]}, indent=1)
     # Deliberately corrupted documents, made up for the test.
-    broken = [None, "null", "[]", f"[{whole}]", whole + "}", whole + " x", whole + whole, "{'a': {}}", '{"a": 1}', '{}, "x": 1']
+    broken = [None, "null", "[]", f"[{whole}]", whole + "}", whole + " x", whole + whole]
+    broken += ["{'a': {}}", '{"a": 1}', '{}, "x": 1']
     cut_off = [whole[:length] for length in range(len(whole))]
-    parsed = evaluate(spark, [whole, " {} ", *broken, *cut_off], "string", lambda t: json_object(t, "struct<a: struct<b: array<double>>>"))
+    layout = "struct<a: struct<b: array<double>>>"
+    parsed = evaluate(spark, [whole, " {} ", *broken, *cut_off], "string", lambda t: json_object(t, layout))
     assert parsed == [{"a": {"b": [1.5, None]}}, {"a": None}] + [None] * (len(broken) + len(cut_off))

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Lake, assert_same_rows, cve_file, day, rows_of
+from tests.support import Lake, assert_same_rows, cve_file, rows_of
 from vulnlake.errors import InputError
 from vulnlake.plans.chunking.files import source_tree_load
 from vulnlake.plans.corpus.functions import fix_function_extract, function_corpus_load
@@ -31,10 +31,12 @@ def test_later_runs_upsert_and_late_or_broken_files_replace_nothing(lake):
     assert_same_rows(lake.rows(cve_ingest), first)
     # A deliberately cut-off record, made up for the test.
     broken = {**cve_file(6, "CVE-2025-2", "", 9), "body": '{"cveMetadata": '}
-    lake.put("cve_files", [cve_file(3, "CVE-2025-1", "newer", 6), cve_file(4, "CVE-2025-2", "late", 4), cve_file(5, "CVE-2025-3", "new", 1), broken])
+    newer, late = cve_file(3, "CVE-2025-1", "newer", 6), cve_file(4, "CVE-2025-2", "late", 4)
+    lake.put("cve_files", [newer, late, cve_file(5, "CVE-2025-3", "new", 1), broken])
     stored = {row["cve_id"]: row["description"] for row in lake.rows(cve_ingest)}
     assert stored == {"CVE-2025-1": "newer", "CVE-2025-2": "first", "CVE-2025-3": "new"}
-    assert [(row["file_id"], row["problem"]) for row in lake.report("cve_ingest", "quarantine")] == [(6, "malformed JSON")]
+    quarantine = lake.report("cve_ingest", "quarantine")
+    assert [(row["file_id"], row["problem"]) for row in quarantine] == [(6, "malformed JSON")]
     assert lake.report("cve_ingest", "counts") == [{"processed": 3, "skipped": 1}]
 
 
@@ -72,14 +74,16 @@ def test_cve_records_from_a_folder_tree(lake):
     land(lake.data / "cve_files/2025/0xxx/CVE-2025-2.json", "{\n}")
     land(lake.data / "cve_files/2025/0xxx/CVE-2025-3.json", b"\xff\xfe")
     land(lake.data / "cve_files/2025/notes.json", "{}")
-    assert {row["cve_id"]: row["description"] for row in lake.rows(cve_ingest)} == {"CVE-2025-1": "new", "CVE-2025-2": ""}
+    stored = {row["cve_id"]: row["description"] for row in lake.rows(cve_ingest)}
+    assert stored == {"CVE-2025-1": "new", "CVE-2025-2": ""}
     assert [row["problem"] for row in lake.report("cve_ingest", "quarantine")] == ["unreadable"]
 
 
 def test_feed_pages_as_they_were_served(lake):
     item = {"id": "CVE-2025-1", "vulnStatus": "Analyzed", "metrics": {"cvssMetricV2": [{"cvssData": {"baseScore": 7}}]}}
     land(lake.data / "nvd_pages/page-0.json", json.dumps({"vulnerabilities": [{"cve": item}, {"cve": {}}]}, indent=1))
-    advisories = [{"ghsa_id": "GHSA-1", "severity": "low", "references": ["https://example.org"]}, {"ghsa_id": "GHSA-2"}]
+    rated = {"ghsa_id": "GHSA-1", "severity": "low", "references": ["https://example.org"]}
+    advisories = [rated, {"ghsa_id": "GHSA-2"}]
     land(lake.data / "ghsa_feed/page-0.json", json.dumps(advisories))
     assert [(row["severity"], row["vuln_status"]) for row in lake.rows(nvd_ingest)] == [("HIGH", "Analyzed")]
     assert [row["problem"] for row in lake.report("nvd_ingest", "quarantine")] == ["missing id"]
@@ -90,8 +94,8 @@ def test_feed_pages_as_they_were_served(lake):
 def test_source_files_from_checkouts(lake):
     checkout = lake.data / "source_files/shop/web"
     for path, content in {
-        "app/my views.py": "a\r\nb", "app/__init__.py": "x", "app/empty.py": "", ".ci/run.py": "y", "old.js": b"caf\xe9",
-        "venv/lib.py": "z", "main.c": "int a;",
+        "app/my views.py": "a\r\nb", "app/__init__.py": "x", "app/empty.py": "", ".ci/run.py": "y",
+        "old.js": b"caf\xe9", "venv/lib.py": "z", "main.c": "int a;",
     }.items():
         land(checkout / path, content)
     (checkout / "loop").symlink_to(checkout)
@@ -111,7 +115,8 @@ def test_json_lines_keep_their_order_across_blocks(supplied, lake):
     land(lake.data / "function_lines.jsonl", "\n".join(row["line"] for row in lines))
     small_blocks = Lake(lake.spark.newSession(), lake.data, lake.output)
     small_blocks.spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
-    from_file = [{**row, "line_id": lines[row["line_id"] - 1]["line_id"]} for row in small_blocks.rows(function_corpus_load)]
+    loaded = small_blocks.rows(function_corpus_load)
+    from_file = [{**row, "line_id": lines[row["line_id"] - 1]["line_id"]} for row in loaded]
     assert_same_rows(from_file, supplied.rows(function_corpus_load))
     (counts,) = lake.report("function_corpus_load", "counts")
     assert sum(counts.values()) == sum(bool(row["line"].strip()) for row in lines)
@@ -124,7 +129,8 @@ def test_fix_records_survive_a_round_trip_through_csv(supplied, lake):
         writer = csv.DictWriter(file, ["vul", "summary", "func_before", "cwe_id"], extrasaction="ignore")
         writer.writeheader()
         writer.writerows(records)
-    from_file = [{**row, "record_id": records[row["record_id"] - 1]["record_id"]} for row in lake.rows(fix_function_extract)]
+    extracted = lake.rows(fix_function_extract)
+    from_file = [{**row, "record_id": records[row["record_id"] - 1]["record_id"]} for row in extracted]
     assert_same_rows(from_file, supplied.rows(fix_function_extract))
 
 

@@ -3,7 +3,7 @@
 from tests.support import source_file
 from vulnlake.plans.features.code import java_syntax_features
 
-SERVICE = '''﻿package shop.orders;
+SERVICE = '''\ufeffpackage shop.orders;
 
 import java.util.*;
 
@@ -41,15 +41,22 @@ public final class Orders<T> extends Base implements Store {
 '''
 # Deliberately corrupted files, made up for the test.
 MALFORMED = (
-    SERVICE[:-3], SERVICE + "}", SERVICE + "/* open", SERVICE.replace("(db); this", "(db]; this"), 'class A { String s = "open; }',
-    "void loose() { if (a) b(); }", "int main(void) { return 0; }", None,
+    SERVICE[:-3],
+    SERVICE + "}",
+    SERVICE + "/* open",
+    SERVICE.replace("(db); this", "(db]; this"),
+    'class A { String s = "open; }',
+    "void loose() { if (a) b(); }",
+    "int main(void) { return 0; }",
+    None,
 )
 
 
 def counts_of(lake, sources):
     lake.put("source_files", [source_file(key, "Source.java", source) for key, source in enumerate(sources)])
     rows = sorted(lake.rows(java_syntax_features), key=lambda row: row["file_id"])
-    return [{name: value for name, value in row.items() if name not in ("file_id", "repo", "file_path")} for row in rows]
+    location = ("file_id", "repo", "file_path")
+    return [{name: value for name, value in row.items() if name not in location} for row in rows]
 
 
 def test_only_real_syntax_is_counted(lake):
@@ -66,5 +73,7 @@ def test_malformed_files_get_zeros(lake):
 
 
 def test_other_kinds_of_file_parse(lake):
-    sources = ["", "package a;", "enum Kind { A, B }", "record Point(int x) {}", "@interface Mark { int size() default 1; }"]
-    assert [(counts["parsed"], counts["method_declarations"]) for counts in counts_of(lake, sources)] == [(True, 0)] * 4 + [(True, 1)]
+    sources = ["", "package a;", "enum Kind { A, B }", "record Point(int x) {}"]
+    sources += ["@interface Mark { int size() default 1; }"]
+    found = [(counts["parsed"], counts["method_declarations"]) for counts in counts_of(lake, sources)]
+    assert found == [(True, 0)] * 4 + [(True, 1)]

@@ -37,7 +37,6 @@ def with_chunks(scan, chunks, key=WINDOW):
 
 def assert_scores_follow_the_code(rows, score="probability"):
     suspicious = rows.code.map(lambda code: any(plain.ANY_LINE_RULE.search(line) for line in code.split("\n")))
-    print("QUALITY scan", rows[score][suspicious].mean(), rows[score][~suspicious].mean(), (rows[score] >= 0.7).mean())
     assert rows[score].between(0, 1).all() and (rows.groupby("code")[score].nunique() == 1).all()
     assert rows[score][suspicious].mean() > rows[score][~suspicious].mean()
 
@@ -58,13 +57,15 @@ def test_two_stage_scan(result, supplied, windows, catalog_severity):
 
 def test_balanced_scan(result, supplied, windows, catalog_severity):
     rows = with_chunks(with_chunks(result("balanced_scan"), result("balanced_rule_cascade")), windows(WEB, 30, 15))
-    assert (rows.verdict == rows.verdict_of_chunk).all() and (rows.probability.notna() == (rows.verdict == "undecided")).all()
+    assert (rows.verdict == rows.verdict_of_chunk).all()
+    assert (rows.probability.notna() == (rows.verdict == "undecided")).all()
     sinks = r"innerHTML\s*=|document\.write\s*\(|eval\s*\([^)]*request|\.html\s*\([^)]*request|dangerouslySetInnerHTML"
     doubtful = (rows.cwe_id == "CWE-79") & (rows.cwe_confidence < 0.8) & ~rows.code.str.contains(sinks, case=False)
     by_rule, by_model = rows.detection_method == "Pattern-based", rows.detection_method == "ML-based"
     assert (by_rule == rows.cwe_id_of_chunk.notna()).all() and (rows.cwe_id == rows.cwe_id_of_chunk)[by_rule].all()
     assert by_model.any() and not doubtful.any() and (rows.confidence == rows.probability)[by_model].all()
-    assert (rows.probability[by_model] >= 0.5).all() and (rows.cwe_confidence[(rows.probability >= 0.5) & ~by_model] < 0.8).all()
+    assert (rows.probability[by_model] >= 0.5).all()
+    assert (rows.cwe_confidence[(rows.probability >= 0.5) & ~by_model] < 0.8).all()
     assert rows.severity.tolist() == catalog_severity(rows.cwe_id)
     assert_reported(rows, by_rule | by_model, "cwe_id", "line_start", True)
     assert len(supplied.report("balanced_scan", "findings")) == rows.reported.sum()
@@ -74,7 +75,8 @@ def test_context_scan(result, supplied, catalog_severity):
     rows = with_chunks(result("context_scan"), result("context_rule_cascade"))
     by_rule, by_model = rows.verdict.isin(["sql", "command"]), rows.probability >= 0.7
     assert (rows.probability.notna() == (rows.verdict_of_chunk == "undecided")).all() and rows.probability.nunique() > 1
-    assert rows.detection_method.tolist() == np.select([by_rule, by_model], ["Pattern-based", "ML-based"], None).tolist()
+    methods = np.select([by_rule, by_model], ["Pattern-based", "ML-based"], None)
+    assert rows.detection_method.tolist() == methods.tolist()
     assert (rows.confidence[by_rule] == 0.95).all() and rows.severity.tolist() == catalog_severity(rows.cwe_id)
     assert sum(count["findings"] for count in supplied.report("context_scan", "by_method")) == rows.cwe_id.notna().sum()
 
@@ -142,7 +144,6 @@ def test_multiclass_scan_with_either_classifier(result, supplied, windows):
         top = max(row.class_probabilities, key=lambda entry: entry["p"])
         unsure = top["label"] != "SAFE" and top["p"] < 0.5
         assert (row.label, row.confidence) == (("SAFE", 1 - top["p"]) if unsure else (top["label"], top["p"]))
-    print("QUALITY multi", rows.reported.mean(), (rows.label == "SAFE").mean())
     assert (rows.label == "SAFE").any()
     assert_reported(rows, rows.label != "SAFE", "label", ["confidence", "line_start"], [False, True])
     java_labels = set(result("java_classifier_training").label)
@@ -153,7 +154,6 @@ def test_c_repository_scan(result, supplied):
     rows = result("c_repository_scan")
     for part in ("c_chunks", "c_weakness_rules", "c_chunk_snippets"):
         rows = with_chunks(rows, result(part), ["file_id", "chunk_index"])
-    print("QUALITY cscan", rows.is_finding.mean())
     assert (rows.snippet == rows.snippet_of_chunk).all() and (rows.line_start == rows.line_start_of_chunk).all()
     assert rows.probable_cwes.map(list).tolist() == rows.probable_cwes_of_chunk.map(list).tolist()
     assert (rows.is_finding == (rows.confidence > 0.65)).all() and 0 < rows.is_finding.mean() < 1

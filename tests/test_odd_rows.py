@@ -1,4 +1,4 @@
-"""The exact jobs against their SQL on tables with nulls at every depth, ties, hot keys and repeats, and on empty ones."""
+"""The exact jobs against their SQL on tables with nulls at every depth, ties and hot keys, and on empty ones."""
 
 import json
 import random

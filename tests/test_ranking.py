@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -25,16 +26,26 @@ def skewed(spark):
 @pytest.mark.parametrize(("by", "order"), [(["label"], ["id"]), ([], ["id"]), (["label"], ["level", "id"])])
 def test_numbering_equals_a_plain_window(skewed, by, order):
     group = Window.partitionBy(*by)
-    plain = skewed.withColumns({"place": F.row_number().over(group.orderBy(*order)), "group_rows": F.count("*").over(group)})
+    place, size = F.row_number().over(group.orderBy(*order)), F.count("*").over(group)
+    plain = skewed.withColumns({"place": place, "group_rows": size})
     assert_same_rows(rows_of(ranking.numbered(skewed, by, order, slice_on="id")), rows_of(plain))
 
 
 def test_running_sums_equal_a_plain_window(skewed):
     group = Window.partitionBy("label")
-    plain = skewed.withColumns({"level_so_far": F.sum("level").over(group.orderBy("id")), "level_total": F.sum("level").over(group)})
+    so_far, total = F.sum("level").over(group.orderBy("id")), F.sum("level").over(group)
+    plain = skewed.withColumns({"level_so_far": so_far, "level_total": total})
     assert_same_rows(rows_of(ranking.running_sums(skewed, ["label"], "id", ["level"])), rows_of(plain))
 
 
+@pytest.mark.parametrize("order", ["by key", "at random"])
+def test_the_hot_group_is_spread_over_all_tasks(skewed, order):
+    rank = ranking.numbered if order == "by key" else partial(ranking.shuffled, seed=1)
+    placed = rank(skewed, ["label"], ["id"]).withColumn("task", F.spark_partition_id())
+    per_task = Counter(row["task"] for row in rows_of(placed) if row["label"] == "hot")
+    assert len(per_task) >= 8 and max(per_task.values()) < 0.25 * per_task.total()
+
+
 @pytest.mark.parametrize("count", [0, 1, 1950, 2000, 5000])
 def test_first_rows(skewed, count):
     assert_same_rows(rows_of(ranking.first_rows(skewed, ["id"], count)), rows_of(skewed.orderBy("id"))[:count])
@@ -45,11 +56,13 @@ def test_ranking_nothing_gives_nothing(skewed):
     assert statistics.median(skewed.limit(0), "id") is None
 
 
-def test_quantiles_equal_numpy(skewed):
+@pytest.mark.parametrize("max_in_memory", [0, statistics.MAX_VALUES_IN_MEMORY])
+def test_quantiles_equal_numpy(skewed, max_in_memory):
     fractions = {"least": 0.0, "q1": 0.25, "median": 0.5, "most": 1.0}
     values = skewed.select("label", (F.col("id") % 50 / 7).alias("score"))
     table = values.toArrow().to_pandas()
-    for label, *found in statistics.quantiles(statistics.value_counts(values, ["label"], "score"), ["label"], fractions).collect():
+    counts = statistics.value_counts(values, ["label"], "score")
+    for label, *found in statistics.quantiles(counts, ["label"], fractions, max_in_memory).collect():
         assert found == pytest.approx(np.quantile(table.score[table.label == label], list(fractions.values())))
 
 
@@ -61,7 +74,8 @@ def test_split_is_exact_even_and_independent_of_storage(skewed):
     assert all((row["split"] == "test") == (row["fold"] is None) for row in dealt)
     first_half = sorted(dealt, key=lambda row: row["id"])[:1000]
     assert 150 < sum(row["split"] == "test" for row in first_half) < 250
-    assert_same_rows(rows_of(sampling.stratified_split(skewed.repartition(3).sortWithinPartitions("level"), "label", ["id"])), dealt)
+    stored_otherwise = skewed.repartition(3).sortWithinPartitions("level")
+    assert_same_rows(rows_of(sampling.stratified_split(stored_otherwise, "label", ["id"])), dealt)
     reseeded = rows_of(sampling.stratified_split(skewed, "label", ["id"], seed=1).where("split = 'test'"))
     assert {row["id"] for row in reseeded} != {row["id"] for row in dealt if row["split"] == "test"}
 

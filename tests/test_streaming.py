@@ -9,7 +9,11 @@ from tests.support import assert_same_rows, cve_file
 from vulnlake.sources.keyed_table import KeyedTable
 from vulnlake.streaming.jobs import stream_advisory_upsert, stream_commit_scan, stream_daily_findings
 
-STREAMS = {"cve_files": stream_advisory_upsert, "source_files": stream_commit_scan, "scan_findings": stream_daily_findings}
+STREAMS = {
+    "cve_files": stream_advisory_upsert,
+    "source_files": stream_commit_scan,
+    "scan_findings": stream_daily_findings,
+}
 
 
 @pytest.mark.parametrize("table", STREAMS)

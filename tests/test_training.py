@@ -8,10 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import f1_of, pairwise_auc, weighted_f1
-from vulnlake.ml.classifiers import load_all
 from vulnlake.ml.featurizers import Featurizer
-from vulnlake.plans.scanning.scoring import SavedModel
-from vulnlake.plans.training.snippets import two_stage_scores
+from vulnlake.ml.saved_models import SavedModel, TwoStageModel
 from vulnlake.sources.workspace import Workspace
 
 
@@ -46,7 +44,7 @@ def test_saved_featurizer_gives_new_advisories_the_same_features(result, supplie
     store = Workspace(supplied.spark, supplied.data).table("advisory_store")
     again = Featurizer.load(supplied.latest("advisory_training_set")).transform(store).orderBy("doc_id").collect()
     assert np.array_equal([row.numeric for row in again], np.stack(expected.numeric_features))
-    assert all(np.array_equal(row.terms.values, weights) for row, weights in zip(again, expected.term_weights))
+    assert all(np.array_equal(row.terms.weights, weights) for row, weights in zip(again, expected.term_weights))
 
 
 def test_risk_models_beat_chance_on_held_out_advisories(result):
@@ -55,7 +53,6 @@ def test_risk_models_beat_chance_on_held_out_advisories(result):
     tested = dict(list(held_out(rows).groupby("model")))
     auc = {name: pairwise_auc(scores.score, scores.label) for name, scores in tested.items()}
     f1 = {name: f1_of(scores.label, scores.predicted, 1) for name, scores in tested.items()}
-    print("QUALITY risk", auc, f1)
     best = max(sorted(f1), key=f1.get)
     assert (rows.is_best == (rows.model == best)).all()
     assert auc[best] >= 0.7 and min(auc.values()) >= 0.55
@@ -64,7 +61,6 @@ def test_risk_models_beat_chance_on_held_out_advisories(result):
 
 def test_assessment_of_reloaded_models_agrees_with_their_training(result, supplied):
     tested, assessment = held_out(result("advisory_risk_training")), result("advisory_model_assessment")
-    print("QUALITY assess", assessment[["model", "f1", "cv_f1_mean", "f1_rank"]].values.tolist())
     for row in assessment.itertuples():
         scores = tested[tested.model == row.model]
         assert row.tp == (scores.label & scores.predicted).sum()
@@ -77,6 +73,23 @@ def test_assessment_of_reloaded_models_agrees_with_their_training(result, suppli
     assert {point["model"] for point in supplied.report("advisory_model_assessment", "curves")} == set(assessment.model)
 
 
+def test_the_best_model_ranks_advisories_from_the_feeds_that_it_has_never_seen(result):
+    best, scores = result("advisory_risk_training").query("is_best").model.iloc[0], result("feed_risk_scoring")
+    assert set(scores.model) == {best} and len(scores) == result("feed_statistics").advisories.sum()
+    assert scores.score.between(0, 1).all() and not scores.is_rated.all()
+    inserted = result("advisory_store_merge").query("action == 'inserted'")[["source", "advisory_id"]]
+    unseen = scores[scores.is_rated].merge(inserted)
+    assert pairwise_auc(unseen.score, unseen.severity.isin(["HIGH", "CRITICAL"]) | (unseen.cvss_score >= 7)) >= 0.7
+
+
+def test_risk_levels_are_learned_from_words_alone(result):
+    rows = result("advisory_level_training")
+    assert_stratified(rows, "risk_level")
+    tested = held_out(rows)
+    always_the_commonest = [rows.risk_level.mode()[0]] * len(tested)
+    assert weighted_f1(tested.risk_level, tested.predicted_level) > weighted_f1(tested.risk_level, always_the_commonest)
+
+
 def test_feature_importances_are_ranked_shares(result):
     result("advisory_risk_training")
     rows = result("feature_importance")
@@ -98,29 +111,30 @@ def test_contributions_add_up_to_each_held_out_score(result):
 
 def test_explanation_summary_ranks_mean_absolute_contributions(result):
     explained, summary = result("prediction_explanations"), result("explanation_summary")
-    impacts = explained.contribution.abs().groupby([explained.model, explained.feature]).sum() / explained.doc_id.nunique()
+    sums = explained.contribution.abs().groupby([explained.model, explained.feature]).sum()
+    impacts = sums / explained.doc_id.nunique()
     for model, listed in summary.groupby("model"):
         assert np.allclose(listed.sort_values("place").mean_impact, impacts[model].nlargest(20))
 
 
-def test_two_stages_detect_and_name_held_out_flaws(result, supplied):
-    rows = result("two_stage_training")
+@pytest.mark.parametrize("job", ["two_stage_training", "segment_model_training"])
+def test_two_stages_detect_and_name_held_out_flaws(result, supplied, job):
+    rows = result(job)
     assert_stratified(rows, "is_vulnerable")
     tested = held_out(rows)
     flawed = tested[tested.is_vulnerable]
-    print("QUALITY two", pairwise_auc(tested.probability, tested.is_vulnerable), (flawed.predicted_cwe == flawed.cwe_id).mean())
     assert pairwise_auc(tested.probability, tested.is_vulnerable) >= 0.75
     assert (flawed.predicted_cwe == flawed.cwe_id).mean() >= 0.4
     assert rows.predicted_cwe.str.startswith("CWE-").all()
-    folds = supplied.report("two_stage_training", "cross_validation")
+    folds = supplied.report(job, "cross_validation")
     assert len(folds) == 5 and sum(fold["rows"] for fold in folds) == len(rows) - len(tested)
-    assert len(supplied.report("two_stage_training", "accuracy")) == 4
+    assert len(supplied.report(job, "accuracy")) == 4
 
 
 def test_reloaded_two_stages_give_the_same_scores(result, supplied):
     trained = result("two_stage_training").set_index("sample_id")
-    saved, samples = supplied.latest("two_stage_training"), Workspace(supplied.spark, supplied.data).table("code_samples")
-    again = two_stage_scores(Featurizer.load(saved).transform(samples), load_all(saved)).toArrow().to_pandas()
+    samples = Workspace(supplied.spark, supplied.data).table("code_samples")
+    again = TwoStageModel.load(supplied.latest("two_stage_training")).score(samples).toArrow().to_pandas()
     again = again.set_index("sample_id").loc[trained.index]
     assert (again.probability == trained.probability).all() and (again.top_cwe == trained.predicted_cwe).all()
 
@@ -128,17 +142,16 @@ def test_reloaded_two_stages_give_the_same_scores(result, supplied):
 def test_every_snippet_detector_beats_chance(result):
     rows = result("snippet_model_comparison")
     auc = {name: pairwise_auc(part.probability, part.is_vulnerable) for name, part in held_out(rows).groupby("model")}
-    print("QUALITY snippet", auc)
     assert len(auc) == 5 and max(auc.values()) >= 0.75 and min(auc.values()) >= 0.55
     assert np.allclose(rows.test_auc, rows.model.map(auc))
 
 
 def test_grid_search_scores_every_snippet_once_per_setting(result, supplied):
     rows = result("detector_grid_search")
-    print("QUALITY grid", rows.groupby("setting").mean_f1.first().to_dict())
     for _, folds in rows.groupby("setting"):
         assert sorted(folds.fold) == [0, 1, 2, 3, 4]
-        assert folds[["tp", "fp", "fn", "tn"]].to_numpy().sum() == len(result("two_stage_training")) == folds.samples.max()
+        scored = folds[["tp", "fp", "fn", "tn"]].to_numpy().sum()
+        assert scored == len(result("two_stage_training")) == folds.samples.max()
         assert np.ptp(folds.tp + folds.fn) <= 1 and np.ptp(folds.fp + folds.tn) <= 1
         assert np.allclose(folds.mean_f1, folds.f1.mean()) and np.allclose(folds.std_f1, folds.f1.std(ddof=0))
     best = rows[rows.is_best]
@@ -152,7 +165,6 @@ def test_best_c_detector_is_chosen_by_weighted_f1(result, supplied):
     assert len(rows) == 4 * len(result("function_corpus_build"))
     assert_stratified(rows[rows.is_best], "vulnerable")
     f1 = {name: weighted_f1(part.vulnerable, part.predicted) for name, part in held_out(rows).groupby("model")}
-    print("QUALITY c", f1, {name: pairwise_auc(part.probability, part.vulnerable) for name, part in held_out(rows).groupby("model")})
     best = held_out(rows[rows.is_best])
     metadata = supplied.latest("c_detector_training").read_document("metadata.json")
     assert set(best.model) == {metadata["best_model"]} and f1[metadata["best_model"]] == pytest.approx(max(f1.values()))
@@ -162,14 +174,14 @@ def test_best_c_detector_is_chosen_by_weighted_f1(result, supplied):
 
 
 def test_mined_classifier_learns_from_the_rebalanced_chunks(result, supplied):
-    mined, rows = result("repository_mining").sort_values(["file_id", "line_start"]), result("mined_classifier_training")
+    mined = result("repository_mining").sort_values(["file_id", "line_start"])
+    rows = result("mined_classifier_training")
     vulnerable = mined.label != "SAFE"
     kept = mined[vulnerable | ((~vulnerable).cumsum() <= 3 * vulnerable.sum())]
     kept = kept[kept.groupby("label").label.transform("size") >= 5]
     key = ["file_id", "line_start", "label"]
     assert sorted(rows[key].values.tolist()) == sorted(kept[key].values.tolist())
     assert_stratified(rows, "label")
-    print("QUALITY mined", supplied.latest("mined_classifier_training").read_document("metadata.json")["test_scores"])
     assert weighted_f1(held_out(rows).label, held_out(rows).predicted) >= 0.68
     assert rows.model.nunique() == 1 and rows.confidence.between(0, 1).all()
 
@@ -180,6 +192,5 @@ def test_java_classifier_beats_the_commonest_label(result, supplied):
     assert_stratified(rows, "label", share=0.3)
     tested = held_out(rows)
     metadata = supplied.latest("java_classifier_training").read_document("metadata.json")
-    print("QUALITY java", metadata["test_scores"], weighted_f1(tested.label, [rows.label.mode()[0]] * len(tested)))
     assert weighted_f1(tested.label, tested.predicted) > weighted_f1(tested.label, [rows.label.mode()[0]] * len(tested))
     assert set(rows.predicted) <= set(metadata["classes"]) and len(metadata["folds"]) == 4 * 3

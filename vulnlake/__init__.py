@@ -1,4 +1,8 @@
-"""Security analytics on Spark: advisory feeds, code corpora, scanners and their models."""
+"""Security analytics on Spark: advisory feeds, code corpora, scanners and their models.
+
+From the bottom up, `functions` holds column expressions, `operators` and `ml` turn DataFrames into
+DataFrames or models, `sources` reads and writes, and `plans` and `streaming` hold the jobs.
+"""
 
 import sys
 

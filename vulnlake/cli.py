@@ -24,19 +24,18 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function of the job packages that takes a session and a data folder and returns a DataFrame."""
+    """Every public function of the job packages that takes a session and a data folder."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                is_job = list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
-                if is_job and not name.startswith("_"):
+                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"] and name[0] != "_":
                     found[name] = function
     return dict(sorted(found.items()))
 
 
 def _option_style(option: inspect.Parameter) -> dict[str, Any]:
+    """How to parse a job's keyword-only parameter, judging by its default."""
     if isinstance(option.default, bool):
         return {"action": argparse.BooleanOptionalAction}
     if isinstance(option.default, tuple):
@@ -50,9 +49,15 @@ def _parser(available: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vulnlake", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in available.items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0].replace("%", "%%"), description=job.__doc__)
+        description = inspect.getdoc(job)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("--data", required=True, help="folder of input tables")
-        command.add_argument("--output", help="folder for results and saved models; without it, the first rows are shown")
+        command.add_argument("--output", help="folder for results and models; without it, the first rows are shown")
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY:
                 flag = f"--{option.name.replace('_', '-')}"

@@ -1 +1 @@
-"""Column expressions: text, dates, features and rules. Nothing here runs a job or leaves the JVM."""
+"""Column expressions: text and date helpers, security rules, features and decisions. Nothing here runs a job."""

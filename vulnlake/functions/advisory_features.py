@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import constant, flag, ladder, lookup, or_empty
+from vulnlake.functions.arrays import or_empty
+from vulnlake.functions.columns import constant, first_match, flag, lookup
 from vulnlake.functions.dates import RECENT_DAYS, age_in_days, parse_time, utc_date
 from vulnlake.functions.text import or_blank, terms_present, word_count
 
@@ -38,6 +39,7 @@ def advisory_text() -> Column:
 
 
 def text_features() -> dict[str, Column]:
+    """The size of the text, one flag per security topic that it mentions, and how urgent it sounds."""
     text = advisory_text()
     lowered = F.lower(text)
     return {
@@ -49,6 +51,7 @@ def text_features() -> dict[str, Column]:
 
 
 def date_features(as_of: str) -> dict[str, Column]:
+    """Calendar parts of the publication date in UTC, with Monday as day 0, and the age at `as_of`."""
     published = parse_time(F.col("published"))
     day, age = utc_date(published), age_in_days(published, as_of)
     return {
@@ -62,10 +65,12 @@ def date_features(as_of: str) -> dict[str, Column]:
 
 
 def score_band(score: Column) -> Column:
-    return ladder(((score > above) & (score <= up_to), band) for band, (above, up_to) in SCORE_BANDS.items())
+    """The CVSS category of a score; null for 0, which stands for an unscored advisory."""
+    return first_match(((score > above) & (score <= up_to), band) for band, (above, up_to) in SCORE_BANDS.items())
 
 
 def severity_features() -> dict[str, Column]:
+    """The severity as a code from 0 (unknown) to 4, and as a risk level from 0 to 3."""
     code = lookup(F.col("severity"), SEVERITY_CODES, 0)
     return {"severity_encoded": code, "risk_level": F.greatest(code - 1, F.lit(0))}
 
@@ -86,7 +91,8 @@ def risk_features(median_score: float | None) -> dict[str, Column]:
 
 
 def weakness_features() -> dict[str, Column]:
-    count = F.size(F.array_compact(or_empty(F.col("cwes"))))
+    """How many weaknesses the advisory names, and whether a dangerous one is among them."""
+    count = F.size(F.array_compact(or_empty("cwes")))
     return {
         "cwe_count": count,
         "has_cwe": flag(count > 0),
@@ -95,4 +101,5 @@ def weakness_features() -> dict[str, Column]:
 
 
 def weakness_flags(cwe_ids: Sequence[str]) -> dict[str, Column]:
+    """One flag per given weakness class that says whether the advisory names it."""
     return {f"cwe:{cwe_id}": flag(F.array_contains("cwes", cwe_id)) for cwe_id in cwe_ids}

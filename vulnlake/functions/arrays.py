@@ -1,95 +1,30 @@
-"""General expression helpers for lists, ladders and constants."""
+"""Helpers for array columns."""
 
 from __future__ import annotations
 
-import json
-import operator
-from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
-from typing import Any
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    conditions = list(conditions)
-    return reduce(operator.or_, conditions) if conditions else F.lit(False)
-
-
-def total(values: Iterable[Column]) -> Column:
-    return reduce(operator.add, values)
-
-
-def flag(condition: Column) -> Column:
-    """1 where the condition holds; 0 where it fails or is unknown."""
-    return F.when(condition, 1).otherwise(0)
-
-
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """A quotient that is 0 where the denominator is 0."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
-def nan_as_null(number: Column) -> Column:
-    return F.nanvl(number, F.lit(None).cast("double"))
-
-
-def ladder(steps: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:
-    """The value of the first step whose condition holds."""
-    first, *rest = steps
-    return reduce(lambda chain, step: chain.when(*step), rest, F.when(*first)).otherwise(otherwise)
-
-
-def graded(number: Column, floors: Mapping[str, float], otherwise: Any = None) -> Column:
-    """The first grade whose floor the number reaches; floors are listed highest first."""
-    return ladder(((number >= floor, grade) for grade, floor in floors.items()), otherwise)
-
-
-def lookup(key: Column, table: Mapping[Any, Any], otherwise: Any = None) -> Column:
-    """Translate through a short fixed table."""
-    entries = F.create_map(*(F.lit(item) for entry in table.items() for item in entry))
-    return F.coalesce(F.try_element_at(entries, key), F.lit(otherwise))
-
-
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
-
-
-def constant(value: Any, data_type: str) -> Column:
-    """A list or record as one literal, however many elements it has."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def once(value: Column) -> Column:
-    """Select an expensive value so that it is computed once per row.
-
-    Catalyst copies an aliased expression into every filter that it pushes below the alias.
-    Filters on a generated column stay above the generator.
-    """
-    return F.explode(F.array(value))
-
-
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once and hand it to `body`, which may use it inside per-element lambdas."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
-
-
-def or_empty(items: Column) -> Column:
+def or_empty(items: Column | str) -> Column:
+    """The array, or an empty one where it is null."""
     return F.coalesce(items, F.array())
 
 
 def flat_map(items: Column, inner: Callable[[Column], Column]) -> Column:
-    """Concatenate the inner lists of a list; null lists at either level count as empty."""
+    """Concatenate the inner arrays of an array; null arrays at either level count as empty."""
     return F.flatten(F.transform(or_empty(items), lambda item: or_empty(inner(item))))
 
 
 def first_where(items: Column, condition: Callable[[Column], Column]) -> Column:
+    """The first element that meets the condition; null if there is none."""
     return F.get(F.filter(items, lambda item: condition(item)), 0)
 
 
 def positions_where(items: Column, condition: Callable[[Column], Column]) -> Column:
-    """The places, counted from 1, of the elements that meet the condition."""
+    """The positions, counted from 1, of the elements that meet the condition."""
     return F.array_compact(F.transform(items, lambda item, index: F.when(condition(item), index + 1)))
 
 
@@ -98,11 +33,17 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
 
 
+def array_sum(numbers: Column) -> Column:
+    """The sum of an array's elements, as a double."""
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+
 def running_totals(counts: Column) -> Column:
     """Prefix sums of non-negative counts, in time linear in their sum.
 
-    A fold would copy its growing result at every step. Here each count is spelled out as that
-    many tallies and a stop, so the n-th stop stands n places after the n-th total.
+    A fold would copy its growing result at every step. Instead each count is written out as that
+    many `false` and one `true`, so the n-th `true` stands n positions after the n-th total.
     """
-    tallies = F.flatten(F.transform(counts, lambda count: F.array_append(F.array_repeat(F.lit(False), count), True)))
-    return F.transform(positions_where(tallies, lambda stop: stop), lambda place, index: place - index - 1)
+    written_out = flat_map(counts, lambda count: F.array_append(F.array_repeat(F.lit(False), count), True))
+    ends = positions_where(written_out, lambda is_end: is_end)
+    return F.transform(ends, lambda position, index: position - index - 1)

@@ -1,13 +1,18 @@
-"""Lexical features of code. Each family maps a text to named numeric expressions."""
+"""Lexical features of code, in four families and a set of whole-file flags.
+
+Each family maps a text to named expressions. Terms are found anywhere, also inside longer words,
+and in comments and strings too, so the features work on fragments in any language.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import flag, total
+from vulnlake.functions.columns import flag, total
 from vulnlake.functions.patterns import Searchable
-from vulnlake.functions.text import line_count, occurrences, terms_present, word_count
+from vulnlake.functions.term_counts import group_counts
+from vulnlake.functions.text import line_count, occurrences, word_count
 
 # Syntax whose occurrences are summed per feature; case matters.
 SYNTAX_MARKS = {
@@ -95,6 +100,10 @@ STRUCTURE_MARKS = {
 }
 
 
+def _word_lists(groups: dict[str, str]) -> dict[str, list[str]]:
+    return {name: words.split() for name, words in groups.items()}
+
+
 def _sizes(code: Searchable) -> dict[str, Column]:
     return {"chars": F.length(code.text), "lines": line_count(code.text), "words": word_count(code.text)}
 
@@ -107,8 +116,8 @@ def keyword_counts(code: Searchable) -> dict[str, Column]:
     """28 counts of size, syntax and security keywords."""
     return {
         **_sizes(code),
-        **{name: occurrences(code.text, *marks) for name, marks in SYNTAX_MARKS.items()},
-        **{name: occurrences(code.folded, *words.split()) for name, words in KEYWORD_GROUPS.items()},
+        **group_counts(code.text, SYNTAX_MARKS),
+        **group_counts(code.folded, _word_lists(KEYWORD_GROUPS)),
         "hardcoded": total(flag(code.has(pattern)) for pattern in CREDENTIAL_ASSIGNMENTS),
     }
 
@@ -143,7 +152,7 @@ def indicator_features(code: Searchable) -> dict[str, Column]:
     return {
         "code_length": F.length(code.text),
         "line_count": lines,
-        "comment_ratio": occurrences(code.text, "//", "/*") / lines,
+        "comment_ratio": (occurrences(code.text, "//") + occurrences(code.text, "/*")) / lines,
         **_flags(indicators),
     }
 
@@ -176,9 +185,9 @@ def category_features(code: Searchable) -> dict[str, Column]:
     }
     return {
         **_sizes(code),
-        **{name: terms_present(code.folded, words.split()) for name, words in TOPIC_TERMS.items()},
-        "indicator_terms": terms_present(code.text, INJECTION_FRAGMENTS),
-        **{name: occurrences(code.text, *marks) for name, marks in STRUCTURE_MARKS.items()},
+        **group_counts(code.folded, _word_lists(TOPIC_TERMS), distinct=True),
+        **group_counts(code.text, {"indicator_terms": INJECTION_FRAGMENTS}, distinct=True),
+        **group_counts(code.text, STRUCTURE_MARKS),
         **_flags(habits),
     }
 

@@ -33,6 +33,7 @@ def _micros_until(time: Column, as_of: str) -> Column:
 
 
 def utc_date(time: Column) -> Column:
+    """The calendar day of a timestamp in UTC."""
     return F.date_from_unix_date(_whole_days(F.unix_micros(time)))
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import graded, lookup, nan_as_null, or_empty
-from vulnlake.functions.vocabulary import UNKNOWN_CWE
+from vulnlake.functions.arrays import or_empty
+from vulnlake.functions.columns import graded, lookup, nan_as_null, record
+from vulnlake.functions.taxonomy import UNKNOWN_CWE
 
 FINDING_THRESHOLD = 0.7
 
@@ -55,7 +56,7 @@ def usable_entries(class_probs: Column) -> Column:
 
 def top_entry(entries: Column) -> Column:
     """The (label, p) entry with the greatest p, ties to the smallest label; null for an empty list."""
-    ranked = F.transform(entries, lambda entry: F.struct((-entry["p"]).alias("order"), entry.alias("entry")))
+    ranked = F.transform(entries, lambda entry: record(order=-entry["p"], entry=entry))
     return F.array_min(ranked)["entry"]
 
 
@@ -71,4 +72,5 @@ def named_weakness(probability: Column, cwe_id: Column, cwe_confidence: Column,
 
 
 def weakness_severity(cwe_id: Column) -> Column:
+    """The built-in severity of a weakness class."""
     return lookup(cwe_id, CWE_SEVERITIES, "LOW")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import bind
+from vulnlake.functions.columns import let
 from vulnlake.functions.text import has_content
 
 
@@ -25,7 +25,7 @@ def json_object(text: Column, layout: str) -> Column:
         is_whole = parsed["complete"] & parsed["rejected"].isNull() & (F.size(parsed["documents"]) == 1)
         return F.when(is_whole, F.get(parsed["documents"], 0))
 
-    return bind(envelope, only_document)
+    return let(envelope, only_document)
 
 
 def json_problem(text: Column, parsed: Column) -> Column:

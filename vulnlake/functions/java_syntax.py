@@ -11,44 +11,51 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import ladder, lookup
+from vulnlake.functions.columns import first_match, lookup, record
 from vulnlake.functions.text import contains_any, occurrences
 
 # Parts of method names that make a call risky.
 RISKY_CALLS = ("executeQuery", "execute", "createStatement", "ProcessBuilder", "eval", "innerHTML", "readObject")
 
-_NAME_CHARACTER = r"[\p{L}\p{N}_$]"
+# Outside comments and literals, any character beyond ASCII belongs to a name.
+_NAME_CHARACTER = r"[\w$\x{80}-\x{10FFFF}]"
 _START = rf"(?<!{_NAME_CHARACTER})"
 _END = rf"(?!{_NAME_CHARACTER})"
 _NAME = rf"{_NAME_CHARACTER}++"
 _DOTTED_NAME = rf"{_NAME}(?:\s*+\.\s*+{_NAME})*+"
-_TYPE_ARGUMENTS = r"<[\p{L}\p{N}_$\s,.?&<>\[\]]*>"
+_TYPE_ARGUMENTS = r"<[\w$\x{80}-\x{10FFFF}\s,.?&<>\[\]]*>"
 
+# What `java_tokens` removes or replaces.
 _COMMENT_OR_LITERAL = (
     r'//[^\n]*+|/\*(?s:.*?)\*/|"""(?:[^"\\]++|\\(?s:.)|"(?!""))*+"""'
-    r"""|"(?:[^"\\\n]++|\\.)*+"|'(?:[^'\\\n]++|\\.)++'|\A﻿"""
+    r"""|"(?:[^"\\\n]++|\\.)*+"|'(?:[^'\\\n]++|\\.)++'|\A\uFEFF"""
 )
 _ANNOTATION = rf"@(?!interface{_END})\s*+{_DOTTED_NAME}"
-_CREATION = rf"{_START}new\s++{_DOTTED_NAME}"
-_RECORD_HEAD = rf"{_START}record\s++{_NAME}(?=\s*+[(<])"
+_CREATION = rf"new(?<!{_NAME_CHARACTER}new)\s++{_DOTTED_NAME}"
+_RECORD_HEAD = rf"record(?<!{_NAME_CHARACTER}record)\s++{_NAME}(?=\s*+[(<])"
+
+# A name before `(` declares a method if a return type precedes it, and otherwise calls one.
 _NOT_A_METHOD = "if|for|while|switch|catch|try|synchronized|return|throw|assert|else|do|case|yield|new|this|super"
 _BEFORE_A_CALL = "return|throw|assert|else|do|case|yield"
 _BEFORE_A_CONSTRUCTOR = "public|protected|private"
 _PARAMETERS = r"\((?:[^()]++|\([^()]*+\))*+\)"
 _BODY_OR_THROWS = rf"\s*+(?:\{{|throws{_END})"
 _RETURN_TYPE = (
-    rf"{_START}(?!(?:{_BEFORE_A_CALL}|{_BEFORE_A_CONSTRUCTOR}){_END}){_NAME}"
+    rf"{_START}(?={_NAME}[\s<\[])(?!(?:{_BEFORE_A_CALL}|{_BEFORE_A_CONSTRUCTOR}){_END}){_NAME}"
     rf"(?:\s*+{_TYPE_ARGUMENTS})?(?:\s*+\[\s*+\])*+"
 )
-_METHOD_NAME = rf"{_START}(?!(?:{_NOT_A_METHOD}){_END}){_NAME}"
+_METHOD_NAME = rf"{_START}(?={_NAME}\s*+\()(?!(?:{_NOT_A_METHOD}){_END}){_NAME}"
 _METHOD_HEAD = rf"{_RETURN_TYPE}\s*+{_METHOD_NAME}(?=\s*+{_PARAMETERS}(?:{_BODY_OR_THROWS}|\s*+(?:;|default{_END})))"
-_CALL = rf"{_METHOD_NAME}(?=\s*+\()(?!\s*+{_PARAMETERS}{_BODY_OR_THROWS})"
+_CALL = rf"{_METHOD_NAME}(?!\s*+{_PARAMETERS}{_BODY_OR_THROWS})"
+
+# The top level of a file, once everything inside brackets has been left out.
 _PREAMBLE = r"\s*+(?:;\s*+|(?:package|import)\s[^;{}()]++;\s*+|@\s*+(?:\(\s*+)?+)*+"
 _TYPE_HEAD = (
     r"(?:(?:public|protected|private|abstract|static|final|strictfp|sealed|non-sealed)\s++|@\s*+(?:\(\s*+)?+)*+"
     r"(?:(?:class|interface|enum)\s|record#)[^;{]*+\{"
 )
 _COMPILATION_UNIT = rf"\A{_PREAMBLE}(?:{_TYPE_HEAD}[\s;]*+)*+\z"
+
 _DECLARED = "\x01"
 _OPENERS = {")": "(", "]": "[", "}": "{"}
 
@@ -62,11 +69,15 @@ def java_tokens(text: Column) -> Column:
 
 
 def is_compilation_unit(tokens: Column) -> Column:
-    """Whether the output of `java_tokens` has the shape of a Java file."""
+    """Whether the output of `java_tokens` has the shape of a Java file.
+
+    A fold over the pieces that end in a bracket keeps the stack of open brackets, which becomes
+    null at the first mismatch, and gathers the text that lies outside all brackets.
+    """
 
     def step(state: Column, piece: Column) -> Column:
         bracket, open_brackets = F.substring(piece, -1, 1), state["open"]
-        after = ladder(
+        after = first_match(
             [
                 (bracket.isin(*_OPENERS.values()), F.concat(bracket, open_brackets)),
                 (~bracket.isin(*_OPENERS), open_brackets),
@@ -74,11 +85,11 @@ def is_compilation_unit(tokens: Column) -> Column:
             ]
         )
         top_level = F.when(open_brackets == "", F.concat(state["top"], piece)).otherwise(state["top"])
-        return F.struct(after.alias("open"), top_level.alias("top"))
+        return record(open=after, top=top_level)
 
     well_formed = F.aggregate(
         F.regexp_extract_all(tokens, F.lit(r"[^(){}\[\]]*+[(){}\[\]]?"), 0),
-        F.struct(F.lit("").alias("open"), F.lit("").alias("top")),
+        record(open=F.lit(""), top=F.lit("")),
         step,
         lambda state: (state["open"] == "") & state["top"].rlike(_COMPILATION_UNIT),
     )
@@ -99,7 +110,7 @@ def syntax_counts(marked: Column, calls: Column) -> dict[str, Column]:
     """Nine counts from the outputs of `mark_declarations` and `called_methods`."""
 
     def keyword(word: str, followed_by: str = _END) -> Column:
-        return F.regexp_count(marked, F.lit(rf"{word}(?<![\p{{L}}\p{{N}}_$.]{word}){followed_by}"))
+        return F.regexp_count(marked, F.lit(rf"{word}(?<![.{_NAME_CHARACTER}]{word}){followed_by}"))
 
     return {
         "method_declarations": occurrences(marked, _DECLARED),

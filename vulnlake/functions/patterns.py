@@ -1,30 +1,36 @@
-"""Searching text with rule patterns.
+r"""Searching text with rule patterns.
 
-In a rule, `.` is any character but LF, `^` and `$` are the ends of the text, and `\\b`, `\\w`, `\\s`
-and `\\d` are ASCII. The JVM reads some of these differently, and it backtracks badly on a pattern
-like `a.*b.*c` when a minified file puts everything on one line. Rules stay plainly written;
-this module turns them into expressions that mean the same and stay fast.
+In a rule, `.` is any character but LF, `^` and `$` are the ends of the text, and `\b`, `\w`, `\s`
+and `\d` are ASCII. Rules are written plainly, and `Search.of` prepares them for Spark in three ways:
+
+- It spells `$` and `\b` so that the JVM reads them as above.
+- It finds *hints*, plain texts of which every match holds one. Most code holds none, and looking
+  for a plain text is many times faster than running the pattern.
+- It stops a pattern like `a.*b.*c` from backtracking, which on a minified file takes minutes.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from itertools import permutations
+from itertools import pairwise, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import any_of, once
-from vulnlake.functions.text import fold_case
+from vulnlake.functions.columns import any_of, computed_once
+from vulnlake.functions.text import contains_any, fold_case
+
+# A hint of this length is rare enough; among such hints, fewer alternatives are better.
+SELECTIVE_HINT_LENGTH = 4
 
 _CHARACTER_SET = r"\[\^?\]?(?:\\.|[^\]\\])*\]"
-_TOKEN = re.compile(rf"\\Q.*?(?:\\E|\Z)|\\.|{_CHARACTER_SET}|\.\*\??(?!\+)|\{{[\d,]+\}}|.", re.DOTALL)
+_TOKEN = re.compile(rf"\\Q.*?(?:\\E|\Z)|\\x\w\w|\\.|{_CHARACTER_SET}|\.\*\??(?!\+)|\{{[\d,]+\}}|.", re.DOTALL)
 _CHARACTER = r"(?:\\[^A-Za-z0-9\n]|[^\\.^$|?*+()\[\]{}\n])"
 _FIXED_RUN = re.compile(rf"(?:{_CHARACTER}|\[[\w\"']+\])+")
 _WORD_CHOICE = re.compile(rf"\({_CHARACTER}+(?:\|{_CHARACTER}+)+\)")
-# Inline flags, look-arounds, back-references and multi-character escapes: such patterns run as written.
-_ADVANCED = re.compile(r"\(\?(?!:)|\\(?![bBdDsSwWnrt])[A-Za-z0-9]")
+# Inline flags, look-arounds, back-references, nested sets and rare escapes: such patterns run as written.
+_ADVANCED = re.compile(r"\(\?(?!:)|\\(?![bBdDsSwWnrt]|x\w\w)[A-Za-z0-9]|(?<!\\)\[[^\]]*\[|[^\x00-\x7f]")
 _JVM_SPELLING = {
     "$": r"\z",
     r"\b": r"(?:(?<=\w)(?!\w)|(?<!\w)(?=\w))",
@@ -32,12 +38,6 @@ _JVM_SPELLING = {
 }
 
 
-def jvm_pattern(pattern: str, ignore_case: bool = False) -> str:
-    """The rule pattern as the JVM has to be told it."""
-    flags = "(?di)" if ignore_case else "(?d)"
-    return flags + "".join(_JVM_SPELLING.get(token, token) for token in _TOKEN.findall(pattern))
-
-
 def _atoms(pattern: str) -> list[str]:
     """The tokens of a pattern, with each outermost group as one."""
     atoms, depth = [], 0
@@ -51,6 +51,7 @@ def _atoms(pattern: str) -> list[str]:
 
 
 def _split(pattern: str, *separators: str) -> list[str]:
+    """Split a pattern at the given tokens, except inside groups."""
     pieces = [""]
     for atom in _atoms(pattern):
         if atom in separators:
@@ -76,31 +77,57 @@ def _without_backtracking(branch: str) -> str:
     return head + "".join(f"(?>.*?{piece})" if _first_match_is_best(piece) else f".*?{piece}" for piece in others)
 
 
-def _required_text(branch: str) -> str:
-    """The longest plain text that every match of the branch holds."""
-    atoms, runs = _atoms(branch), [""]
-    for atom, following in zip(atoms, [*atoms[1:], " "]):
-        if re.fullmatch(_CHARACTER, atom) and following[0] not in "?*{":
-            runs[-1] += atom[-1]
-        else:
-            runs.append("")
-    return max(runs, key=len)
+def _hints(pattern: str) -> list[str]:
+    """Plain texts of which every match holds at least one. Where none can be named, the empty text is among them."""
+    hints = []
+    for branch in _split(pattern, "|"):
+        options = [[""]]
+        for atom, following in pairwise([*_atoms(branch), " "]):
+            is_required = following[0] not in "?*{"
+            if is_required and re.fullmatch(_CHARACTER, atom):
+                options[-1][0] += atom[-1]
+                continue
+            if is_required and atom.startswith("("):
+                options.append(_hints(atom[1:-1].removeprefix("?:")))
+            options.append([""])
+        options.sort(key=lambda texts: (min(SELECTIVE_HINT_LENGTH, *map(len, texts)), -len(texts)))
+        hints += options[-1]
+    return hints
+
+
+def jvm_pattern(pattern: str, ignore_case: bool = False) -> str:
+    """The rule pattern in the spelling that gives it the same meaning on the JVM."""
+    flags = "(?di)" if ignore_case else "(?d)"
+    return flags + "".join(_JVM_SPELLING.get(token, token) for token in _TOKEN.findall(pattern))
+
+
+@dataclass(frozen=True)
+class Search:
+    """A valid rule pattern, prepared for Spark: `regex` only has to run on text that holds one of the `hints`."""
+
+    regex: str
+    hints: list[str]
 
+    @classmethod
+    def of(cls, pattern: str, ignore_case: bool) -> Search:
+        if _ADVANCED.search(pattern):
+            return cls(jvm_pattern(pattern, ignore_case), [""])
+        regex = "|".join(_without_backtracking(branch) for branch in _split(pattern, "|"))
+        return cls(jvm_pattern(regex, ignore_case), _hints(pattern))
 
-def _branch_found(branch: str, text: Column, folded: Column | None) -> Column:
-    """Look for the branch's plain text first, and start the regex engine only where that is present."""
-    required = _required_text(branch)
-    present = text.contains(required) if folded is None else folded.contains(required.lower())
-    if re.fullmatch(f"{_CHARACTER}*", branch):
-        return present
-    found = text.rlike(jvm_pattern(_without_backtracking(branch), folded is not None))
-    return present & found if required else found
+    def lower_case_hints(self) -> list[str]:
+        return [hint.lower() for hint in self.hints]
 
 
 def _found(pattern: str, text: Column, folded: Column | None = None) -> Column:
-    if _ADVANCED.search(pattern) or not pattern.isascii():
-        return text.rlike(jvm_pattern(pattern, folded is not None))
-    return any_of(_branch_found(branch, text, folded) for branch in _split(pattern, "|"))
+    """Search each alternative of the pattern by itself, ignoring case if the `folded` text is given."""
+    conditions = []
+    for branch in [pattern] if _ADVANCED.search(pattern) else _split(pattern, "|"):
+        search = Search.of(branch, ignore_case=folded is not None)
+        hinted = contains_any(text, search.hints) if folded is None else contains_any(folded, search.lower_case_hints())
+        is_plain_text = re.fullmatch(f"{_CHARACTER}*", branch) and not _ADVANCED.search(branch)
+        conditions.append(hinted if is_plain_text else hinted & text.rlike(search.regex))
+    return any_of(conditions)
 
 
 def matches(text: Column, *patterns: str) -> Column:
@@ -110,7 +137,7 @@ def matches(text: Column, *patterns: str) -> Column:
 
 @dataclass(frozen=True)
 class Searchable:
-    """A text beside its case-folded twin, which all searches that ignore case share."""
+    """A text beside its case-folded copy, which all searches that ignore case share."""
 
     text: Column
     folded: Column
@@ -125,6 +152,8 @@ class Searchable:
 
 
 def searchable(rows: DataFrame, column: str = "code") -> tuple[DataFrame, Searchable]:
-    """Fold a column's case once per row. The handle is valid on the returned rows."""
-    folded = f"{column}_folded"
-    return rows.withColumn(folded, once(fold_case(F.col(column)))), Searchable(F.col(column), F.col(folded))
+    """Fold a column's case once per row, unless that has been done. The `Searchable` is valid on the returned rows."""
+    folded = f"_{column}_folded"
+    if folded not in rows.columns:
+        rows = rows.withColumn(folded, computed_once(fold_case(F.col(column))))
+    return rows, Searchable(F.col(column), F.col(folded))

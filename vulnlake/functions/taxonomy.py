@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import first_where, lookup
+from vulnlake.functions.arrays import first_where
+from vulnlake.functions.columns import lookup
 
 SAFE = "SAFE"
 UNKNOWN_CWE = "CWE-Unknown"
@@ -15,6 +16,7 @@ GENERAL_ADVICE = "Review code and apply security best practices"
 
 
 def is_cwe(value: Column) -> Column:
+    """Whether a value is a weakness id rather than a placeholder such as NVD-CWE-noinfo."""
     return value.startswith("CWE-")
 
 
@@ -31,4 +33,4 @@ def cwe_from(text: Column, number_pattern: str) -> Column:
 
 def level_order(level: Column) -> Column:
     """A sort key that puts CRITICAL first and anything unknown last."""
-    return lookup(level, {name: place for place, name in enumerate(LEVELS)}, len(LEVELS))
+    return lookup(level, {name: rank for rank, name in enumerate(LEVELS)}, len(LEVELS))

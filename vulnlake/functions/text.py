@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import any_of, flag, total
+from vulnlake.functions.columns import any_of, flag, or_default, total
 
 WHITE_SPACE = " \t\n\r\f\v"
 
@@ -17,46 +17,48 @@ UTF8_SEQUENCE = (
     r"|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|\xED[\x80-\x9F][\x80-\xBF]"
     r"|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2}"
 )
+# The only letters outside A to Z whose lower case holds an ASCII letter.
+_LOWER_TO_ASCII = "[\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}]"
 
 
 def or_blank(text: Column | str) -> Column:
-    return F.coalesce(text, F.lit(""))
+    """The text, or '' where it is null."""
+    return or_default(text, "")
 
 
 def trimmed(text: Column) -> Column:
+    """The text without white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def trimmed_length(text: Column) -> Column:
-    return F.length(trimmed(text))
-
-
-def has_content(text: Column) -> Column:
-    """Whether the text holds anything but white space."""
-    return text.rlike(r"\S")
+def has_content(text: Column, min_length: int = 1) -> Column:
+    """Whether the trimmed text has at least `min_length` characters."""
+    return text.rlike(rf"(?s)\A\s*+.{{{min_length - 1}}}\s*+\S")
 
 
 def word_count(text: Column) -> Column:
+    """The number of runs of characters other than white space."""
     return F.regexp_count(text, F.lit(r"\S+"))
 
 
-def occurrences(text: Column, *terms: str) -> Column:
-    """The summed non-overlapping counts of the terms, each counted on its own."""
-    size = F.octet_length(text)
-    counts = ((size - F.octet_length(F.replace(text, F.lit(term)))) / len(term.encode()) for term in terms)
-    return total(counts).cast("int")
+def occurrences(text: Column, term: str) -> Column:
+    """How often the term occurs in the text, without overlaps."""
+    removed_bytes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(term)))
+    return (removed_bytes / len(term.encode())).cast("int")
 
 
 def terms_present(text: Column, terms: Iterable[str]) -> Column:
-    """How many of the terms occur at all."""
+    """How many of the terms occur in the text at all."""
     return total(flag(text.contains(term)) for term in terms)
 
 
 def contains_any(text: Column, terms: Iterable[str]) -> Column:
+    """Whether any of the terms occurs in the text."""
     return any_of(text.contains(term) for term in terms)
 
 
 def ends_with_any(text: Column, endings: Iterable[str]) -> Column:
+    """Whether the text has any of the endings."""
     return any_of(text.endswith(ending) for ending in endings)
 
 
@@ -66,19 +68,15 @@ def split_lines(text: Column) -> Column:
 
 
 def line_count(text: Column) -> Column:
+    """The number of lines that `split_lines` gives."""
     return occurrences(text, "\n") + 1
 
 
 def fold_case(text: Column) -> Column:
-    """Text for searches that ignore the case of A to Z only.
-
-    The dotted capital I and the Kelvin sign are the only other letters that lower-case into
-    ASCII, so they are masked first.
-    """
-    mask = F.lit("\N{REPLACEMENT CHARACTER}")
-    for letter in ("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "\N{KELVIN SIGN}"):
-        text = F.replace(text, F.lit(letter), mask)
-    return F.lower(text)
+    """The text in lower case, for searches that ignore the case of A to Z and of no other letter."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    masked = F.regexp_replace(text, _LOWER_TO_ASCII, "\N{REPLACEMENT CHARACTER}")
+    return F.lower(F.when(is_ascii, text).otherwise(masked))
 
 
 def abbreviated(text: Column, limit: int) -> Column:
@@ -88,9 +86,11 @@ def abbreviated(text: Column, limit: int) -> Column:
 
 def decode_dropping_invalid(raw: Column) -> Column:
     """Read bytes as UTF-8, leaving out every byte that is not part of a well-formed sequence."""
-    valid = F.regexp_replace(F.decode(raw, "ISO-8859-1"), rf"(?=[\x80-\xFF])(?:({UTF8_SEQUENCE})|[\x80-\xFF])", "$1")
+    one_character_per_byte = F.decode(raw, "ISO-8859-1")
+    valid = F.regexp_replace(one_character_per_byte, rf"(?=[\x80-\xFF])(?:({UTF8_SEQUENCE})|[\x80-\xFF])", "$1")
     return F.encode(valid, "ISO-8859-1").cast("string")
 
 
 def unix_newlines(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    """The text with every CRLF and lone CR turned into LF."""
+    return F.when(text.contains("\r"), F.regexp_replace(text, "\r\n?", "\n")).otherwise(text)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import any_of, bind, ladder, lookup, names_where
+from vulnlake.functions.arrays import names_where
 from vulnlake.functions.code_features import risk_conditions
+from vulnlake.functions.columns import any_of, first_match, let, lookup
 from vulnlake.functions.patterns import Searchable, matches
+from vulnlake.functions.taxonomy import SAFE, UNKNOWN_CWE
 from vulnlake.functions.text import occurrences, or_blank, split_lines
-from vulnlake.functions.vocabulary import SAFE, UNKNOWN_CWE
 
 # Signs of seven web weaknesses in any language, found in any case.
 WEB_WEAKNESS_SIGNS = {
@@ -86,7 +87,7 @@ def _unchecked_dereference(code: Searchable) -> Column:
         tested = any_of(matches(or_blank(F.get(lines, index - back)), "if|null|==|!=") for back in (1, 2, 3))
         return (index > 0) & line.contains("->") & ~tested
 
-    return code.text.contains("->") & bind(
+    return code.text.contains("->") & let(
         split_lines(code.folded),
         lambda lines: F.array_contains(F.transform(lines, lambda line, index: unchecked(lines, line, index)), True),
     )
@@ -107,7 +108,7 @@ def c_weakness_conditions(code: Searchable) -> dict[str, Column]:
 
 def c_weaknesses(code: Searchable) -> Column:
     """The probable weaknesses of C code; just CWE-Unknown if no rule applies."""
-    return bind(
+    return let(
         names_where(c_weakness_conditions(code)),
         lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(UNKNOWN_CWE))),
     )
@@ -124,7 +125,7 @@ def java_weakness(code: Searchable) -> Column:
         (code.has(r"""password\s*=\s*["'][a-z0-9]{8,}["']"""), "CWE-798"),
         (code.has("readobject|unserialize"), "CWE-502"),
     ]
-    return ladder(steps, SAFE)
+    return first_match(steps, SAFE)
 
 
 def flaw_type(code: Searchable) -> Column:
@@ -140,7 +141,7 @@ def flaw_type(code: Searchable) -> Column:
         (risk["has_path_traversal"], "Path Traversal"),
         (code.has("xss|innerhtml"), "Cross-Site Scripting (XSS)"),
     ]
-    return ladder(steps, UNTYPED_FLAW)
+    return first_match(steps, UNTYPED_FLAW)
 
 
 def server_flaw_type(code: Searchable) -> Column:
@@ -155,8 +156,9 @@ def server_flaw_type(code: Searchable) -> Column:
         (risk["has_password"] & risk["has_hardcoded_string"], "Hard-coded Secrets"),
         (code.has("md5|sha1"), "Weak Cryptography"),
     ]
-    return ladder(steps, UNTYPED_FLAW)
+    return first_match(steps, UNTYPED_FLAW)
 
 
 def flaw_cwe(kind: Column) -> Column:
+    """The weakness class of a kind of flaw; CWE-Unknown for an untyped one."""
     return lookup(kind, FLAW_CWES, UNKNOWN_CWE)

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import ladder, lookup
-from vulnlake.functions.patterns import Searchable
-from vulnlake.functions.text import trimmed_length
+from vulnlake.functions.columns import first_match, lookup, or_default
+from vulnlake.functions.patterns import Searchable, matches
+from vulnlake.functions.text import has_content
 
 KEEP = "keep"
 UNDECIDED = "undecided"
@@ -38,7 +37,13 @@ STRICT_SQL = (
 )
 STRICT_COMMAND = (r"ProcessBuilder.*\+", r"""exec\(["'].*\+""")
 # Calls that write unescaped text into a page.
-PAGE_SINKS = r"innerHTML\s*=|document\.write\s*\(|eval\s*\([^)]*request|\.html\s*\([^)]*request|dangerouslySetInnerHTML"
+PAGE_SINKS = (
+    r"innerHTML\s*=",
+    r"document\.write\s*\(",
+    r"eval\s*\([^)]*request",
+    r"\.html\s*\([^)]*request",
+    r"dangerouslySetInnerHTML",
+)
 # Framework boilerplate.
 CONFIGURATION = r"@Configuration|@Bean\s+public|@EnableJpaRepositories|@ComponentScan|@SpringBootApplication"
 ENTITY = r"@Entity|@Table|@Id\s+@GeneratedValue|@Data\s+@Builder"
@@ -46,11 +51,13 @@ TEMPLATE_VALUE = r"model\.addAttribute"
 GETTER = r"public\s+\w+\s+get\w+\(\)\s*\{\s*return\s+\w+;\s*\}"
 TRIVIAL_LINE = rf'(^|\n)\s*({GETTER}|return\s+"[\w-]+";|\}})\s*(\n|$)'
 
+# The weakness class that each rule verdict stands for, and how far it is trusted.
 VERDICT_CWES = {"sql": "CWE-89", "command": "CWE-78", "path": "CWE-22", "credentials": "CWE-798"}
 VERDICT_CONFIDENCE = {"sql": 0.95, "command": 0.95, "path": 0.9, "credentials": 0.85}
 
 
 def only_closing_braces(text: Column) -> Column:
+    """Whether the text holds nothing but white space and `}`."""
     return ~text.rlike(r"[^\s}]")
 
 
@@ -59,13 +66,13 @@ def noise_reason(code: Searchable) -> Column:
     has_statement_line = code.text.rlike(r"(?dm)^[^\S\n]*+(?!//|#|/\*|\*)\S")
     has_logic = code.exact(r"(if|for|while|switch)\s*\(") | code.has("query|execute|select|insert")
     steps = [
-        (trimmed_length(code.text) < 15, "short"),
+        (~has_content(code.text, 15), "short"),
         (only_closing_braces(code.text), "braces"),
         (code.exact(r"^\s*(import|package)\s+\S"), "imports"),
         (~has_statement_line, "comments"),
         (code.exact("@Configuration|@Bean|@EnableJpa") & ~has_logic, "config"),
     ]
-    return ladder(steps, KEEP)
+    return first_match(steps, KEEP)
 
 
 def balanced_verdict(code: Searchable) -> Column:
@@ -77,13 +84,13 @@ def balanced_verdict(code: Searchable) -> Column:
         (code.has(*BROAD_PATH), "path"),
         (code.has(*BROAD_CREDENTIALS) & ~code.has("// example|# example"), "credentials"),
     ]
-    return ladder(steps, UNDECIDED)
+    return first_match(steps, UNDECIDED)
 
 
 def context_verdict(code: Searchable) -> Column:
     """The kind of boilerplate that the window is, else the strict rule that it meets, else 'undecided'."""
     steps = [
-        (trimmed_length(code.text) < 10, "short"),
+        (~has_content(code.text, 10), "short"),
         (only_closing_braces(code.text), "braces"),
         (code.exact(CONFIGURATION), "config"),
         (code.exact(ENTITY), "entity"),
@@ -92,23 +99,25 @@ def context_verdict(code: Searchable) -> Column:
         (code.has(*STRICT_SQL), "sql"),
         (code.exact(*STRICT_COMMAND), "command"),
     ]
-    return ladder(steps, UNDECIDED)
+    return first_match(steps, UNDECIDED)
 
 
 def verdict_cwe(verdict: Column) -> Column:
+    """The weakness class behind a rule verdict; null for any other verdict."""
     return lookup(verdict, VERDICT_CWES)
 
 
 def verdict_confidence(verdict: Column) -> Column:
+    """The confidence of a rule verdict; null for any other verdict."""
     return lookup(verdict, VERDICT_CONFIDENCE)
 
 
 def xss_without_sink(code: Searchable, cwe_id: Column, cwe_confidence: Column) -> Column:
     """Whether a model hesitantly names XSS for code that never writes into a page."""
-    return (cwe_id == "CWE-79") & (cwe_confidence < 0.8) & ~code.has(PAGE_SINKS)
+    return (cwe_id == "CWE-79") & (cwe_confidence < 0.8) & ~code.has(*PAGE_SINKS)
 
 
-def xss_in_boilerplate(code: Searchable, cwe_id: Column, cwe_confidence: Column) -> Column:
+def xss_in_boilerplate(code: Column, cwe_id: Column, cwe_confidence: Column) -> Column:
     """Whether a model names XSS for a plain getter, or hesitantly for a value that a template escapes."""
-    escaped = (cwe_confidence < 0.6) & code.exact(TEMPLATE_VALUE) & ~code.exact("innerHTML|eval")
-    return F.coalesce((cwe_id == "CWE-79") & (code.exact(rf"^\s*{GETTER}\s*(\n|$)") | escaped), F.lit(False))
+    escaped = (cwe_confidence < 0.6) & matches(code, TEMPLATE_VALUE) & ~matches(code, "innerHTML|eval")
+    return or_default((cwe_id == "CWE-79") & (matches(code, rf"^\s*{GETTER}\s*(\n|$)") | escaped), False)

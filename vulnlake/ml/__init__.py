@@ -1 +1 @@
-"""Fitted things: scalers, vocabularies, classifiers, clusterings and explanations, with saving and loading."""
+"""Fitted feature steps and models. MLlib does the training wherever it has the algorithm."""

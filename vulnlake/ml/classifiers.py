@@ -1,37 +1,29 @@
-"""One interface over MLlib's classifiers: any number of classes in, one probability per class out.
-
-Rows carry `numeric`, a list of scaled features, and optionally `terms`, a sparse TF-IDF vector.
-Training rows also carry `label`.
-"""
+"""One interface over MLlib's classifiers: any number of classes in, one probability per class out."""
 
 from __future__ import annotations
 
-import math
 import threading
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.ml import Model
 from pyspark.ml import classification as mllib
-from pyspark.ml.feature import ElementwiseProduct, VectorAssembler, VectorSlicer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import Interaction
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnlake.errors import InputError
-from vulnlake.functions.arrays import constant, total
+from vulnlake.functions.arrays import array_sum
+from vulnlake.functions.columns import constant, let
+from vulnlake.ml.training_sets import Classes, ModelInputs, TrainingSet, nominal, sized_vector
 from vulnlake.operators.sampling import SEED
-from vulnlake.session import checkpointed, concurrently
+from vulnlake.session import concurrently
 from vulnlake.sources.folders import Folder
 
-MAX_CLASSES = 5000
-TERMS_PER_MODEL = 256
-MAX_ROWS_PER_TASK = 200_000
-
-_ALGORITHMS = {
+# The MLlib estimator and model behind each kind of learner.
+ALGORITHMS = {
     "forest": (mllib.RandomForestClassifier, mllib.RandomForestClassificationModel),
     "tree": (mllib.DecisionTreeClassifier, mllib.DecisionTreeClassificationModel),
     "boosting": (mllib.GBTClassifier, mllib.GBTClassificationModel),
@@ -39,203 +31,167 @@ _ALGORITHMS = {
     "logistic": (mllib.LogisticRegression, mllib.LogisticRegressionModel),
     "network": (mllib.MultilayerPerceptronClassifier, mllib.MultilayerPerceptronClassificationModel),
 }
-_BINARY_ONLY = ("boosting", "svm")
 # Every running fit caches its own copy of the rows, so only this many run at once.
 _FIT_SLOTS = threading.Semaphore(12)
 
 
-def laid_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fix partitions and row order from the keys alone. MLlib draws random numbers per partition, so fits then repeat."""
-    count = rows.count()
-    tasks = max(2, math.isqrt(count) // 50, count // MAX_ROWS_PER_TASK)
-    return checkpointed(rows.repartition(tasks, *keys).sortWithinPartitions(*keys))
+def _with_bias(features: Column) -> Column:
+    return F.array_append(vector_to_array(features), 1.0)
 
 
-def _sized(vector: Column, name: str, size: int) -> Column:
-    return vector.alias(name, metadata={"ml_attr": {"num_attrs": size}})
+def _one_block_per_class(training: TrainingSet) -> DataFrame:
+    """Pose all one-against-rest problems of a linear model as a single problem of two classes.
 
-
-@dataclass(frozen=True)
-class Inputs:
-    """What a model sees: all numeric features, then the chosen terms, scaled so that a typical weight is 1."""
-
-    numeric: int
-    term_ids: list[int]
-    term_scales: list[float]
-
-    def assemble(self, rows: DataFrame) -> DataFrame:
-        """Add the vector `features`."""
-        numeric = array_to_vector(F.col("numeric"))
-        if not self.term_ids:
-            return rows.select("*", _sized(numeric, "features", self.numeric))
-        sliced = VectorSlicer(inputCol="terms", outputCol="_sliced", indices=self.term_ids).transform(rows)
-        scales = ElementwiseProduct(scalingVec=Vectors.dense(self.term_scales), inputCol="_sliced", outputCol="_scaled")
-        parts = scales.transform(sliced).select(
-            *rows.columns, _sized(numeric, "_numeric", self.numeric), _sized(F.col("_scaled"), "_terms", len(self.term_ids))
-        )
-        joined = VectorAssembler(inputCols=["_numeric", "_terms"], outputCol="features").transform(parts)
-        return joined.select(*rows.columns, _sized(F.col("features"), "features", self.numeric + len(self.term_ids)))
-
-
-def _telling_terms(indexed: DataFrame, class_rows: list[int], limit: int) -> list[tuple[int, float]]:
-    """The terms whose weight varies most with the class (one-way analysis of variance), each with its scale.
-
-    MLlib's trees and networks treat every input as dense, so a whole vocabulary would cost
-    kilobytes per row while most of it tells nothing.
+    Each row is repeated per `candidate` class, with its features in that class's own block of a
+    sparse vector. The blocks share no weights, so one series of passes solves all the problems.
     """
-    terms, weight = F.unwrap_udt(F.col("terms")), F.col("weight")
-    size = F.get(constant(class_rows, "array<double>"), F.col("label"))
-    baseline = F.sum("sum") ** 2 / sum(class_rows)
-    explained = F.try_divide(F.sum(F.col("sum") ** 2 / size) - baseline, F.sum("squares") - baseline)
-    ranked = (
-        indexed.select("label", F.inline(F.arrays_zip(terms["indices"], terms["values"])).alias("term", "weight"))
-        .groupBy("term", "label")
-        .agg(F.sum(weight).alias("sum"), F.sum(weight * weight).alias("squares"), F.count("*").alias("rows"))
-        .groupBy("term")
-        .agg(F.round(explained, 9).alias("explained"), F.round(F.sum("rows") / F.sum("sum"), 3).alias("scale"))
-        .orderBy(F.desc_nulls_last("explained"), "term")
+    count, candidate = len(training.classes.labels), F.col("candidate")
+    repeated = training.rows.withColumn("candidate", F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).select(
+        "target",
+        nominal(candidate, "candidate", count),
+        sized_vector(_with_bias(F.col("features")), "block", training.inputs.size + 1),
     )
-    return sorted((row.term, row.scale) for row in ranked.take(limit))
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Assembled `features` and class indices, shared by all learners that are fitted on the same rows."""
-
-    rows: DataFrame
-    inputs: Inputs
-    classes: list[Any]
-    class_rows: list[int]
-    label_type: str
-
-    @classmethod
-    def of(cls, rows: DataFrame, terms_per_model: int = TERMS_PER_MODEL) -> TrainingSet:
-        sizes = rows.groupBy("label").agg(F.count("*").alias("rows"), F.max(F.size("numeric")).alias("width"))
-        found = sorted(sizes.orderBy("label").take(MAX_CLASSES + 1))
-        if not 0 < len(found) <= MAX_CLASSES:
-            raise InputError(f"Training needs labelled rows of 1 to {MAX_CLASSES} classes.")
-        classes, class_rows = [row.label for row in found], [row.rows for row in found]
-        label_type = rows.schema["label"].dataType.simpleString()
-        index = (F.array_position(constant(classes, f"array<{label_type}>"), F.col("label")) - 1).cast("int")
-        indexed = rows.withColumn("label", index)
-        terms = _telling_terms(indexed, class_rows, terms_per_model) if "terms" in rows.columns else []
-        inputs = Inputs(found[0].width, [term for term, _ in terms], [scale for _, scale in terms])
-        return cls(checkpointed(inputs.assemble(indexed).select("label", "features")), inputs, classes, class_rows, label_type)
-
-    def class_weights(self, weighting: str) -> list[float]:
-        """'balanced' gives every class the same total weight; 'complement' weighs a row by the other classes' share."""
-        rows = sum(self.class_rows)
-        if weighting == "balanced":
-            return [rows / (len(self.classes) * size) for size in self.class_rows]
-        return [(rows - size) / rows for size in self.class_rows]
+    return Interaction(inputCols=["candidate", "block"], outputCol="features").transform(repeated)
 
 
 @dataclass(frozen=True)
 class Learner:
-    """A kind of classifier with its MLlib settings; a network's `layers` are the hidden ones only."""
+    """A kind of classifier with its settings.
+
+    Attributes:
+        kind: One of the `ALGORITHMS`.
+        settings: Parameters of the MLlib estimator. A network's `layers` are the hidden ones only.
+        weighting: 'balanced' gives every class the same total weight; 'complement' weighs each row
+            by the share of the other classes.
+    """
 
     kind: str
     settings: Mapping[str, Any] = field(default_factory=dict)
-    weighting: str | None = None
+    weighting: Literal["balanced", "complement"] | None = None
 
     def tuned(self, settings: Mapping[str, Any]) -> Learner:
+        """This learner with some settings replaced."""
         return replace(self, settings={**self.settings, **settings})
 
-    def _fit_one(self, training: TrainingSet, target: Column, classes: int) -> Model:
-        estimator = _ALGORITHMS[self.kind][0](**self.settings)
+    def _class_weights(self, class_rows: list[int]) -> list[float]:
+        rows = sum(class_rows)
+        if self.weighting == "balanced":
+            return [rows / (len(class_rows) * max(size, 1)) for size in class_rows]
+        return [(rows - size) / rows for size in class_rows]
+
+    def _fit_model(self, training: TrainingSet, label: Column, label_count: int) -> Model:
+        estimator = ALGORITHMS[self.kind][0](**self.settings)
         if estimator.hasParam("seed"):
-            estimator.setSeed(SEED)
+            estimator.setSeed(self.settings.get("seed", SEED))
         if self.kind == "network":
-            width = training.inputs.numeric + len(training.inputs.term_ids)
-            estimator.setLayers([width, *self.settings["layers"], classes])
-        columns = [target.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})]
+            estimator.setLayers([training.inputs.size, *self.settings["layers"], label_count])
+        columns = [F.col("features"), nominal(label, "label", label_count)]
         if self.weighting:
-            weights = constant(training.class_weights(self.weighting), "array<double>")
-            columns.append(F.get(weights, F.col("label")).alias("weight"))
+            weights = constant(self._class_weights(training.class_rows), "array<double>")
+            columns.append(F.get(weights, "target").alias("weight"))
             estimator.setWeightCol("weight")
         with _FIT_SLOTS:
-            return estimator.fit(training.rows.select("features", *columns))
+            return estimator.fit(training.rows.select(*columns))
+
+    def _fit_models(self, training: TrainingSet) -> list[Model]:
+        """MLlib's boosting and SVM know two classes only; with more, each class is fitted against the rest."""
+        count, target = len(training.classes.labels), F.col("target")
+        if count > 2 and self.kind == "svm":
+            blocks = replace(training, rows=_one_block_per_class(training))
+            return [self._fit_model(blocks, target == F.col("candidate"), 2)]
+        if count > 2 and self.kind == "boosting":
+            fits = [partial(self._fit_model, training, target == index, 2) for index in range(count)]
+            return concurrently(training.rows.sparkSession, *fits)
+        return [self._fit_model(training, target, count)]
 
     def fit(self, training: TrainingSet) -> Classifier:
-        """Fit one model, or one per class against the rest where MLlib's algorithm knows only two classes."""
-        classes, label = len(training.classes), F.col("label")
-        if classes == 1:
-            fits = []
-        elif classes > 2 and self.kind in _BINARY_ONLY:
-            fits = [partial(self._fit_one, training, label == index, 2) for index in range(classes)]
-        else:
-            fits = [partial(self._fit_one, training, label, classes)]
-        models = concurrently(training.rows.sparkSession, fits)
-        return Classifier(self.kind, training.inputs, training.classes, training.label_type, models)
+        """Fit on a training set. With a single class or no inputs there is nothing to learn, and no model."""
+        sizes = training.class_rows if any(training.class_rows) else [1] * len(training.class_rows)
+        can_learn = training.inputs.size > 0 and sum(size > 0 for size in training.class_rows) > 1
+        models = self._fit_models(training) if can_learn else []
+        return Classifier(self.kind, training.inputs, training.classes, [size / sum(sizes) for size in sizes], models)
+
+
+def _logistic(margins: Column) -> Column:
+    """An SVM has no probabilities of its own; this gives a row on its margin about 0.88."""
+    return F.transform(margins, lambda margin: 1 / (1 + F.exp(-2 * margin)))
+
+
+def _as_shares(votes: Column) -> Column:
+    """Scale one-against-rest probabilities so that they sum to 1."""
+    positive = F.transform(votes, lambda vote: F.greatest(vote, F.lit(1e-300)))
+    return let(positive, lambda parts: let(array_sum(parts), lambda whole: F.transform(parts, lambda p: p / whole)))
+
+
+def _with_output(rows: DataFrame, model: Model, parameter: str, output: str) -> DataFrame:
+    """Add one of the model's vector outputs as an array, and skip computing the others."""
+    outputs = [name for name in ("predictionCol", "rawPredictionCol", "probabilityCol") if model.hasParam(name)]
+    scored = model.transform(rows, {model.getParam(name): output if name == parameter else "" for name in outputs})
+    return scored.withColumn(output, vector_to_array(F.col(output)))
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted `Learner`. With a single class there is no model, and that class is certain."""
+    """A fitted `Learner`. Without `models` it answers the `class_shares` of its training rows."""
 
     kind: str
-    inputs: Inputs
-    classes: list[Any]
-    label_type: str
+    inputs: ModelInputs
+    classes: Classes
+    class_shares: list[float]
     models: list[Model]
 
-    def _outputs(self, model: Model, rows: DataFrame, output: str) -> DataFrame:
-        """A linear SVM has no probabilities of its own; its margin goes through the logistic function."""
-        if self.kind == "svm":
-            scored = model.transform(rows, {model.predictionCol: "", model.rawPredictionCol: output})
-            margins = vector_to_array(F.col(output))
-            return scored.withColumn(output, F.transform(margins, lambda margin: 1 / (1 + F.exp(-2 * margin))))
-        columns = {model.predictionCol: "", model.rawPredictionCol: "", model.probabilityCol: output}
-        return model.transform(rows, columns).withColumn(output, vector_to_array(F.col(output)))
+    def _block_margins(self) -> Column:
+        """The margin of each class under a model that was fitted on `_one_block_per_class`."""
+        (model,) = self.models
+        blocks = model.coefficients.toArray().reshape(len(self.classes.labels), -1)
+        weights, intercept = constant(blocks.tolist(), "array<array<double>>"), model.intercept
 
-    def score_assembled(self, rows: DataFrame, output: str) -> DataFrame:
+        def margin(block: Column, features: Column) -> Column:
+            return intercept + array_sum(F.zip_with(block, features, lambda weight, value: weight * value))
+
+        return let(_with_bias(F.col("features")), lambda values: F.transform(weights, lambda own: margin(own, values)))
+
+    def with_probabilities(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the array of class probabilities to rows that have this classifier's `features`."""
         if not self.models:
-            return rows.withColumn(output, F.array(F.lit(1.0)))
+            return rows.withColumn(output, constant(self.class_shares, "array<double>"))
+        if self.kind == "svm" and len(self.classes.labels) > 2:
+            return rows.withColumn(output, _as_shares(_logistic(self._block_margins())))
+        if self.kind == "svm":
+            margins = _with_output(rows, self.models[0], "rawPredictionCol", output)
+            return margins.withColumn(output, _logistic(F.col(output)))
         if len(self.models) == 1:
-            return self._outputs(self.models[0], rows, output)
+            return _with_output(rows, self.models[0], "probabilityCol", output)
         names = [f"_against_rest_{index}" for index in range(len(self.models))]
         for model, name in zip(self.models, names):
-            rows = self._outputs(model, rows, name)
-        votes = [F.greatest(F.col(name)[1], F.lit(1e-300)) for name in names]
-        shares = F.transform(F.array(*votes), lambda vote: vote / total(votes))
-        return rows.withColumn(output, shares).drop(*names)
-
-    def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the list of class probabilities, in the order of `classes`."""
-        return self.score_assembled(self.inputs.assemble(rows), output).drop("features")
-
-    def probability_of(self, probabilities: Column, label: Any) -> Column:
-        return probabilities[self.classes.index(label)] if label in self.classes else F.lit(0.0)
-
-    def labels(self) -> Column:
-        return constant(self.classes, f"array<{self.label_type}>")
-
-    def top_class(self, probabilities: Column) -> Column:
-        """The most probable class, ties to the first."""
-        return F.element_at(self.labels(), F.array_position(probabilities, F.array_max(probabilities)).cast("int"))
+            rows = _with_output(rows, model, "probabilityCol", name)
+        return rows.withColumn(output, _as_shares(F.array(*(F.col(name)[1] for name in names)))).drop(*names)
 
     def save(self, folder: Folder) -> None:
-        concurrently(
-            folder.spark, [partial(model.save, (folder / f"model-{place}").path) for place, model in enumerate(self.models)]
-        )
-        folder.write_document("classifier.json", {**vars(self), "inputs": vars(self.inputs), "models": len(self.models)})
+        saves = [partial(model.save, (folder / f"model-{index}").path) for index, model in enumerate(self.models)]
+        concurrently(folder.spark, *saves)
+        description = {
+            "kind": self.kind,
+            "inputs": asdict(self.inputs),
+            "classes": asdict(self.classes),
+            "class_shares": self.class_shares,
+            "models": len(self.models),
+        }
+        folder.write_document("classifier.json", description)
 
     @classmethod
     def load(cls, folder: Folder) -> Classifier:
         saved = folder.read_document("classifier.json")
-        load = _ALGORITHMS[saved["kind"]][1].load
-        loads = [partial(load, (folder / f"model-{place}").path) for place in range(saved["models"])]
-        return cls(**{**saved, "inputs": Inputs(**saved["inputs"]), "models": concurrently(folder.spark, loads)})
-
-
-def save_all(classifiers: Mapping[str, Classifier], folder: Folder) -> None:
-    concurrently(folder.spark, [partial(one.save, folder / "models" / name) for name, one in classifiers.items()])
-
-
-def load_all(folder: Folder, names: Sequence[str] | None = None) -> dict[str, Classifier]:
-    saved = (folder / "models").names()
-    missing = set(names or ()) - set(saved)
-    if missing:
-        raise InputError(f"No model {', '.join(sorted(missing))} in {folder.path}; it holds {', '.join(saved)}.")
-    names = names or saved
-    return dict(zip(names, concurrently(folder.spark, [partial(Classifier.load, folder / "models" / n) for n in names])))
+        load_model = ALGORITHMS[saved["kind"]][1].load
+        loads = [partial(load_model, (folder / f"model-{index}").path) for index in range(saved["models"])]
+        inputs, classes = ModelInputs(**saved["inputs"]), Classes(**saved["classes"])
+        return cls(saved["kind"], inputs, classes, saved["class_shares"], concurrently(folder.spark, *loads))
+
+
+def score(rows: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:
+    """Replace the feature columns by one array of class probabilities per classifier, named by its key."""
+    shared = ModelInputs.covering(classifier.inputs for classifier in classifiers.values())
+    rows = shared.assemble(rows)
+    for output, classifier in classifiers.items():
+        rows = classifier.with_probabilities(shared.select(rows, classifier.inputs), output)
+    return rows.drop("inputs", "features")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any
@@ -11,33 +11,38 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import named
-from vulnlake.ml.classifiers import Classifier, Learner, TrainingSet
-from vulnlake.operators.metrics import class_measures, label_pair_counts, support_weighted
+from vulnlake.errors import InputError
+from vulnlake.functions.columns import aliased, record
+from vulnlake.ml.classifiers import Classifier, Learner, score
+from vulnlake.ml.training_sets import Classes, TrainingSet
+from vulnlake.operators import metrics
 from vulnlake.session import checkpointed, concurrently
 
 log = logging.getLogger(__name__)
 
-# MLlib settings per model name, laid over a job's own.
+# MLlib settings per model name, which replace a job's own.
 Overrides = Mapping[str, Mapping[str, Any]]
 
 
 def tuned(learners: Mapping[str, Learner], overrides: Overrides | None) -> dict[str, Learner]:
-    unknown = set(overrides or ()) - set(learners)
+    """The learners with a user's settings applied."""
+    overrides = overrides or {}
+    unknown = sorted(set(overrides) - set(learners))
     if unknown:
-        raise ValueError(f"Settings for {', '.join(sorted(unknown))} match none of the models {', '.join(learners)}.")
-    return {name: learner.tuned((overrides or {}).get(name, {})) for name, learner in learners.items()}
+        raise InputError(f"Settings for {', '.join(unknown)} match none of the models {', '.join(learners)}.")
+    return {name: learner.tuned(overrides.get(name, {})) for name, learner in learners.items()}
 
 
 @dataclass(frozen=True)
 class Fits:
+    """The classifiers that could be fitted, and the error message of each that could not."""
+
     classifiers: dict[str, Classifier]
     failures: dict[str, str]
 
 
-def fit_all(train: DataFrame, learners: Mapping[str, Learner]) -> Fits:
-    """Fit the learners side by side. One that fails is reported and left out, unless all of them fail."""
-    training = TrainingSet.of(train)
+def fit_all(training: TrainingSet, learners: Mapping[str, Learner]) -> Fits:
+    """Fit the learners concurrently. One that fails is reported and left out, unless all of them fail."""
 
     def attempt(name: str) -> Classifier | Exception:
         try:
@@ -46,54 +51,68 @@ def fit_all(train: DataFrame, learners: Mapping[str, Learner]) -> Fits:
             log.error("Fitting %s failed: %s", name, error)
             return error
 
-    outcomes = dict(zip(learners, concurrently(train.sparkSession, [partial(attempt, name) for name in learners])))
+    attempts = concurrently(training.rows.sparkSession, *(partial(attempt, name) for name in learners))
+    outcomes = dict(zip(learners, attempts))
     classifiers = {name: outcome for name, outcome in outcomes.items() if isinstance(outcome, Classifier)}
     if not classifiers:
-        raise RuntimeError("No model could be fitted.") from next(iter(outcomes.values()))
+        raise RuntimeError("No model could be fitted.") from attempts[0]
     return Fits(classifiers, {name: str(outcome) for name, outcome in outcomes.items() if name not in classifiers})
 
 
-def score_all(rows: DataFrame, classifiers: Mapping[str, Classifier], keep: Sequence[str]) -> DataFrame:
-    """One row per input row and `model`, with its `probabilities` and `predicted_label`.
+def shared_classes(classifiers: Mapping[str, Classifier]) -> Classes:
+    """The classes of classifiers that were fitted on one training set."""
+    return next(iter(classifiers.values())).classes
 
-    The classifiers come from one `fit_all`, so the features are assembled once for all of them.
-    """
-    first = next(iter(classifiers.values()))
-    rows, results = first.inputs.assemble(rows), []
-    for place, (name, classifier) in enumerate(classifiers.items()):
-        rows = classifier.score_assembled(rows, f"_scores_{place}")
-        results.append(F.struct(F.lit(name).alias("model"), F.col(f"_scores_{place}").alias("probabilities")))
-    scored = rows.select(*keep, F.inline(F.array(*results)))
-    return scored.withColumn("predicted_label", first.top_class(F.col("probabilities")))
 
+def _outputs(classifiers: Mapping[str, Classifier]) -> dict[str, Classifier]:
+    """A model's name may hold dots, so its probabilities go to a numbered column."""
+    return {f"_probabilities_{index}": classifier for index, classifier in enumerate(classifiers.values())}
+
+
+def _one_row_per_model(scored: DataFrame, classifiers: Mapping[str, Classifier], keep: Sequence[str]) -> DataFrame:
+    outputs = zip(classifiers, _outputs(classifiers))
+    results = F.array(*(record(model=F.lit(name), probabilities=F.col(output)) for name, output in outputs))
+    predicted = shared_classes(classifiers).most_probable(F.col("probabilities"))
+    return scored.select(*keep, F.inline(results)).withColumn("predicted_label", predicted)
 
-def pair_counts(scored: DataFrame, *by: str) -> DataFrame:
-    return label_pair_counts(scored.withColumnRenamed("label", "true_label"), *by)
 
+def score_all(rows: DataFrame, classifiers: Mapping[str, Classifier], keep: Sequence[str]) -> DataFrame:
+    """One row per featurised row and `model`, with its `probabilities` and `predicted_label`."""
+    return _one_row_per_model(score(rows, _outputs(classifiers)), classifiers, keep)
+
+
+def pair_counts(scored: DataFrame, *by: str) -> DataFrame:
+    """From `score_all`: the `rows` per model, `true_label` and `predicted_label`."""
+    return metrics.label_pair_counts(scored.withColumnRenamed("label", "true_label"), *by)
 
-def cross_validate(
-    train: DataFrame,
-    learners: Mapping[str, Learner],
-    refit_features: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Per model and `fold`, the counts of true against predicted labels under a fit on the other folds.
 
-    `refit_features` is given the rows of the other folds and returns all rows with features fitted on those.
-    """
-    fold = F.col("fold")
-    folds = sorted(row.fold for row in train.select(fold).distinct().collect())
-    if len(folds) < 2:
-        return pair_counts(train.limit(0).withColumns({"model": F.lit(""), "predicted_label": F.col("label")}), "fold")
+def validate(training: TrainingSet, learners: Mapping[str, Learner]) -> DataFrame:
+    """Fit the learners, and give the `pair_counts` of the fold that the training set holds out."""
+    classifiers, rows = fit_all(training, learners).classifiers, training.held_out
+    for output, classifier in _outputs(classifiers).items():
+        rows = classifier.with_probabilities(rows, output)
+    return checkpointed(pair_counts(_one_row_per_model(rows, classifiers, ["fold", "label"]), "fold"))
 
-    def validate(held_out: int) -> DataFrame:
-        rows = refit_features(train.where(fold != held_out)) if refit_features else train
-        classifiers = fit_all(rows.where(fold != held_out), learners).classifiers
-        return checkpointed(pair_counts(score_all(rows.where(fold == held_out), classifiers, ["fold", "label"]), "fold"))
 
-    return reduce(DataFrame.union, concurrently(train.sparkSession, [partial(validate, number) for number in folds]))
+def cross_validate(folds: Sequence[TrainingSet], learners: Mapping[str, Learner]) -> DataFrame:
+    """`validate` each fold, concurrently."""
+    counts = concurrently(folds[0].rows.sparkSession, *(partial(validate, fold, learners) for fold in folds))
+    return reduce(DataFrame.union, counts)
 
 
 def quality(counts: DataFrame, *by: str) -> DataFrame:
     """From `pair_counts`: the number of rows, accuracy and support-weighted F1 per model."""
-    measures = {"rows": F.sum("support"), "accuracy": support_weighted("recall"), "f1": support_weighted("f1")}
-    return class_measures(counts, *by).groupBy("model", *by).agg(*named(measures))
+    measures = {
+        "rows": F.sum("support"),
+        "accuracy": metrics.support_weighted("recall"),
+        "f1": metrics.support_weighted("f1"),
+    }
+    return metrics.class_measures(counts, *by).groupBy("model", *by).agg(*aliased(measures))
+
+
+def fold_outcomes(counts: DataFrame, positive: Any) -> DataFrame:
+    """From `cross_validate`: per model and fold, the `rows`, the four outcomes and the `f1` of the positive label."""
+    is_positive, is_flagged = F.col("true_label") == positive, F.col("predicted_label") == positive
+    outcomes = metrics.outcome_counts(is_positive, is_flagged, weight=F.col("rows"))
+    per_fold = counts.groupBy("model", "fold").agg(F.sum("rows").alias("rows"), *aliased(outcomes))
+    return per_fold.withColumn("f1", metrics.binary_measures()["f1"])

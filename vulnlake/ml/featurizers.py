@@ -1,9 +1,13 @@
-"""Fitted feature steps that give new rows the same `numeric` and `terms` columns as the training rows."""
+"""Fitted feature steps that give new rows the same `numeric` and `terms` columns as the training rows.
+
+Featurising has two halves. A recipe *measures* a row, which needs no fitting. A `Featurizer` then
+scales the measures and weighs the text, with statistics that come from training rows alone.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +17,7 @@ from vulnlake.functions.patterns import searchable
 from vulnlake.functions.text import or_blank
 from vulnlake.functions.weakness_rules import c_weakness_conditions
 from vulnlake.ml.scaling import Scaling, feature_array
-from vulnlake.ml.tfidf import Vocabulary
+from vulnlake.ml.tfidf import WORD_PHRASES, Analyzer, Vocabulary
 from vulnlake.session import concurrently
 from vulnlake.sources.folders import Folder
 
@@ -26,19 +30,21 @@ CODE_FAMILIES = {
 }
 
 
-def _measured(rows: DataFrame, keep: Sequence[str], text: Column, features: dict[str, Column]) -> DataFrame:
+def _measured(rows: DataFrame, keep: Sequence[str], text: Column, features: Mapping[str, Column]) -> DataFrame:
     """The names of the features travel as metadata of the column that holds their values."""
-    return rows.select(*keep, text.alias("text"), feature_array(features).alias("measures", metadata={"names": list(features)}))
+    measures = feature_array(features).alias("measures", metadata={"names": list(features)})
+    return rows.select(*keep, text.alias("text"), measures)
 
 
 @dataclass(frozen=True)
 class CodeRecipe:
-    """Which families of lexical features, and which kind of terms, to take from the column `code`."""
+    """Which of the `CODE_FAMILIES`, and which kind of terms if any, to take from the column `code`."""
 
     families: Sequence[str]
-    analyzer: str | None = None
+    analyzer: Analyzer | None = None
 
     def measure(self, rows: DataFrame) -> DataFrame:
+        """Add the `text` to weigh and the unscaled `measures`."""
         prepared, code = searchable(rows.withColumn("text", or_blank("code")), "text")
         features = {
             f"{family}.{name}": value for family in self.families for name, value in CODE_FAMILIES[family](code).items()
@@ -52,9 +58,10 @@ class AdvisoryRecipe:
 
     cwe_ids: Sequence[str]
     as_of: str
-    analyzer: str | None = "words"
+    analyzer: Analyzer | None = WORD_PHRASES
 
     def measure(self, rows: DataFrame) -> DataFrame:
+        """Add the `text` to weigh and the unscaled `measures`."""
         features = {
             **advisory_features.text_features(),
             **advisory_features.weakness_features(),
@@ -64,6 +71,7 @@ class AdvisoryRecipe:
         return _measured(rows, rows.columns, advisory_features.advisory_text(), features)
 
 
+Recipe = CodeRecipe | AdvisoryRecipe
 _RECIPES = {recipe.__name__: recipe for recipe in (CodeRecipe, AdvisoryRecipe)}
 
 
@@ -71,25 +79,29 @@ _RECIPES = {recipe.__name__: recipe for recipe in (CodeRecipe, AdvisoryRecipe)}
 class Featurizer:
     """A recipe with the scaling and vocabulary that were fitted for it."""
 
-    recipe: CodeRecipe | AdvisoryRecipe
+    recipe: Recipe
     scaling: Scaling
     vocabulary: Vocabulary | None
 
     @classmethod
-    def fit(cls, measured: DataFrame, recipe: CodeRecipe | AdvisoryRecipe) -> Featurizer:
+    def fit(cls, measured: DataFrame, recipe: Recipe) -> Featurizer:
         """Fit on rows that went through `recipe.measure`."""
-        fits = [
+        scaling, vocabulary = concurrently(
+            measured.sparkSession,
             lambda: Scaling.fit(measured, "measures", measured.schema["measures"].metadata["names"]),
             lambda: Vocabulary.fit(measured, F.col("text"), recipe.analyzer) if recipe.analyzer else None,
-        ]
-        return cls(recipe, *concurrently(measured.sparkSession, fits))
+        )
+        return cls(recipe, scaling, vocabulary)
 
     def finish(self, measured: DataFrame) -> DataFrame:
         """Turn the outputs of `recipe.measure` into `numeric` and, if there is a vocabulary, `terms`."""
-        rows = self.vocabulary.vectors(measured, F.col("text")) if self.vocabulary else measured
-        return rows.withColumn("numeric", self.scaling.apply(F.col("measures"))).drop("text", "measures")
+        features = {"numeric": self.scaling.apply(F.col("measures"))}
+        if self.vocabulary:
+            features["terms"] = self.vocabulary.vector(F.col("text"))
+        return measured.withColumns(features).drop("text", "measures")
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the feature columns to new rows."""
         return self.finish(self.recipe.measure(rows))
 
     def input_names(self, term_ids: Sequence[int]) -> list[str]:
@@ -97,13 +109,14 @@ class Featurizer:
         return [*self.scaling.names, *(f"term:{self.vocabulary.terms[term]}" for term in term_ids)]
 
     def save(self, folder: Folder) -> None:
-        folder.write_document("recipe.json", {"kind": type(self.recipe).__name__, **vars(self.recipe)})
-        folder.write_document("scaling.json", vars(self.scaling))
+        folder.write_document("recipe.json", {"kind": type(self.recipe).__name__, **asdict(self.recipe)})
+        self.scaling.save(folder)
         if self.vocabulary:
             self.vocabulary.save(folder)
 
     @classmethod
     def load(cls, folder: Folder) -> Featurizer:
         saved = folder.read_document("recipe.json")
-        recipe = _RECIPES[saved.pop("kind")](**saved)
-        return cls(recipe, Scaling(**folder.read_document("scaling.json")), Vocabulary.load(folder) if recipe.analyzer else None)
+        vocabulary = Vocabulary.load(folder) if saved.pop("analyzer") else None
+        recipe = _RECIPES[saved.pop("kind")](**saved, analyzer=vocabulary.analyzer if vocabulary else None)
+        return cls(recipe, Scaling.load(folder), vocabulary)

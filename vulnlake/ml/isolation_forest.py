@@ -1,7 +1,7 @@
 """Isolation forest (Liu, Ting and Zhou, 2008): rows that few random splits set apart are unusual.
 
-Each tree is grown in its own task from a small sample. The finished forest has a fixed size and
-scores all rows without a shuffle.
+MLlib has none. As the method prescribes, each tree is grown from a small sample, here in its own
+group. The finished forest has a fixed size and scores all rows without a shuffle.
 """
 
 from __future__ import annotations
@@ -14,13 +14,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnlake.ml.batches import SparseRows, matrix
+from vulnlake.functions.batches import SparseRows, as_matrix
 from vulnlake.operators.ranking import top_k
 from vulnlake.operators.sampling import SEED
 from vulnlake.session import parallelism
 from vulnlake.sources.folders import Folder
 
-ROWS_PER_STEP = 1024
+TREES = 100
+ROWS_PER_TREE = 256
+BLOCK_ROWS = 256
+
+_TREE_ARRAYS = ("features", "thresholds", "path_lengths")
 
 
 def _expected_depth(rows: int) -> float:
@@ -28,25 +32,33 @@ def _expected_depth(rows: int) -> float:
     return 2 * (math.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows if rows > 2 else rows - 1
 
 
-def _grow(sample: SparseRows, depth: int, random: np.random.Generator) -> dict[str, np.ndarray]:
+def _grow(sample: SparseRows, depth: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
     """A complete binary tree in heap order. Below a node that cannot split, every row goes left."""
-    columns = np.unique(sample.columns)
-    values, inner_nodes = sample.dense(columns), 2**depth - 1
+    columns, inner_nodes = np.unique(sample.columns), 2**depth - 1
     features, thresholds = np.zeros(inner_nodes, np.int64), np.full(inner_nodes, np.finfo(float).max)
     path_lengths = np.zeros(2**depth)
-    pending = [(0, 0, values)]
+    pending = [(0, 0, sample.dense(columns))]
     while pending:
         node, level, rows = pending.pop()
         low, high = rows.min(axis=0), rows.max(axis=0)
         if level == depth or not (low < high).any():
-            path_lengths[((node + 1) << (depth - level)) - 1 - inner_nodes] = level + _expected_depth(len(rows))
+            leftmost_leaf = ((node + 1) << (depth - level)) - 1 - inner_nodes
+            path_lengths[leftmost_leaf] = level + _expected_depth(len(rows))
             continue
         column = random.choice(np.flatnonzero(low < high))
         threshold = min(random.uniform(low[column], high[column]), np.nextafter(high[column], -np.inf))
         features[node], thresholds[node] = columns[column], threshold
         right = rows[:, column] > threshold
         pending += [(2 * node + 1, level + 1, rows[~right]), (2 * node + 2, level + 1, rows[right])]
-    return {"features": features, "thresholds": thresholds, "path_lengths": path_lengths}
+    return features, thresholds, path_lengths
+
+
+def _samples(vectors: DataFrame, key: str, count: int, trees: int, sample_rows: int) -> DataFrame:
+    """Exactly `sample_rows` rows per `tree`, chosen by hashes of their keys from a pool of bounded size."""
+    pool = vectors.where(F.pmod(F.xxhash64(F.lit(SEED), key), F.lit(count)) < 2 * trees * sample_rows)
+    candidates = pool.select(key, F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"))
+    drawn = top_k(candidates, ["tree"], [F.xxhash64(F.lit(SEED), "tree", key), key], sample_rows)
+    return pool.join(F.broadcast(drawn), key).repartition(min(trees, parallelism(vectors.sparkSession)), "tree")
 
 
 @dataclass(frozen=True)
@@ -59,45 +71,41 @@ class IsolationForest:
     sample_rows: int
 
     @classmethod
-    def fit(cls, vectors: DataFrame, key: str, trees: int = 100, sample_rows: int = 256, seed: int = SEED) -> IsolationForest:
-        """Fit on rows of `indices` and `values`; the samples depend only on the seed and the keys."""
+    def fit(cls, vectors: DataFrame, key: str, trees: int = TREES) -> IsolationForest:
+        """Fit on rows with a sparse `vector`. The forest depends on the keys, not on how the rows are stored."""
         count = vectors.count()
-        sample_rows = min(sample_rows, count)
+        sample_rows = min(ROWS_PER_TREE, count)
         depth = max(1, math.ceil(math.log2(sample_rows)))
-        pool = vectors.where(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(count)) < 2 * trees * sample_rows)
-        candidates = pool.select(key, F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"))
-        drawn = top_k(candidates, ["tree"], [F.xxhash64(F.lit(seed), "tree", key), key], sample_rows)
-
-        def grow(rows: pa.Table) -> pa.Table:
-            tree, sample = rows["tree"][0].as_py(), rows.sort_by("place").combine_chunks().to_batches()[0]
-            grown = _grow(SparseRows.of(sample["indices"], sample["values"]), depth, np.random.default_rng([seed, tree]))
-            return pa.table({"tree": [tree], **{name: [nodes] for name, nodes in grown.items()}})
-
-        layout = "tree bigint, features array<bigint>, thresholds array<double>, path_lengths array<double>"
-        samples = drawn.join(pool, key).repartition(min(trees, parallelism(vectors.sparkSession)), "tree")
-        forest = samples.groupBy("tree").applyInArrow(grow, layout).toArrow().sort_by("tree")
-        return cls(*(matrix(forest[name]) for name in ("features", "thresholds", "path_lengths")), sample_rows)
-
-    def _scores(self, batch: SparseRows) -> np.ndarray:
-        columns, slots = np.unique(self.features, return_inverse=True)
-        values, trees, inner_nodes = batch.dense(columns), np.arange(len(self.features)), self.features.shape[1]
-        nodes = np.zeros((batch.size, len(trees)), np.intp)
-        for _ in range(inner_nodes.bit_length()):
-            right = np.take_along_axis(values, slots[trees, nodes], axis=1) > self.thresholds[trees, nodes]
-            nodes = 2 * nodes + 1 + right
-        mean_length = self.path_lengths[trees, nodes - inner_nodes].mean(axis=1)
-        return 2.0 ** (-mean_length / max(_expected_depth(self.sample_rows), 1))
-
-    def score(self, indices: Column, values: Column) -> Column:
+
+        def grow_tree(rows: pa.Table) -> pa.Table:
+            tree = rows["tree"][0].as_py()
+            sample = SparseRows.from_arrow(rows.sort_by("place")["vector"].combine_chunks())
+            grown = _grow(sample, depth, np.random.default_rng([SEED, tree]))
+            return pa.table({"tree": [tree], **{name: [nodes] for name, nodes in zip(_TREE_ARRAYS, grown)}})
+
+        schema = "tree bigint, features array<bigint>, thresholds array<double>, path_lengths array<double>"
+        samples = _samples(vectors, key, count, trees, sample_rows)
+        forest = samples.groupBy("tree").applyInArrow(grow_tree, schema).toArrow().sort_by("tree")
+        return cls(*(as_matrix(forest[name]) for name in _TREE_ARRAYS), sample_rows)
+
+    def score(self, vector: Column) -> Column:
         """Above 0 and at most 1; higher is more unusual."""
+        used_columns, column_of_node = np.unique(self.features, return_inverse=True)
+        trees, inner_nodes = np.arange(len(self.features)), self.features.shape[1]
+
+        def mean_path_lengths(block: SparseRows) -> np.ndarray:
+            values, nodes = block.dense(used_columns), np.zeros((block.size, len(trees)), np.intp)
+            for _ in range(inner_nodes.bit_length()):
+                tested = np.take_along_axis(values, column_of_node[trees, nodes], axis=1)
+                nodes = 2 * nodes + 1 + (tested > self.thresholds[trees, nodes])
+            return self.path_lengths[trees, nodes - inner_nodes].mean(axis=1)
 
         @F.arrow_udf("double")
-        def anomaly_score(batch_indices: pa.Array, batch_values: pa.Array) -> pa.Array:
-            steps = [slice(start, start + ROWS_PER_STEP) for start in range(0, len(batch_indices), ROWS_PER_STEP)]
-            scores = [self._scores(SparseRows.of(batch_indices[step], batch_values[step])) for step in steps]
-            return pa.array(np.concatenate(scores))
+        def anomaly_score(vectors: pa.Array) -> pa.Array:
+            lengths = np.concatenate([mean_path_lengths(block) for block in SparseRows.in_blocks(vectors, BLOCK_ROWS)])
+            return pa.array(2.0 ** (-lengths / max(_expected_depth(self.sample_rows), 1)))
 
-        return anomaly_score(indices, values)
+        return anomaly_score(vector)
 
     def save(self, folder: Folder) -> None:
         folder.write_document("forest.json", {name: np.asarray(value).tolist() for name, value in vars(self).items()})
@@ -105,4 +113,4 @@ class IsolationForest:
     @classmethod
     def load(cls, folder: Folder) -> IsolationForest:
         saved = folder.read_document("forest.json")
-        return cls(*(np.array(saved[name]) for name in ("features", "thresholds", "path_lengths")), saved["sample_rows"])
+        return cls(*(np.array(saved[name]) for name in _TREE_ARRAYS), saved["sample_rows"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,59 +10,67 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import constant
+from vulnlake.functions.arrays import array_sum
+from vulnlake.functions.columns import constant
+from vulnlake.ml.training_sets import laid_out
 from vulnlake.operators.sampling import SEED
 
-MAX_ROUNDS = 300
+MAX_ITERATIONS = 300
 
 
 @dataclass(frozen=True)
 class Cluster:
+    """A cluster's size, its mean, and the sum of its rows' squared distances from that mean."""
+
     rows: int
     mean: list[float]
     squared_error: float
 
 
-def _assign(points: DataFrame, k: int, output: str, fit_on: Column) -> DataFrame:
+def _with_features(points: DataFrame, key: str) -> DataFrame:
+    return laid_out(points.withColumn("features", array_to_vector(F.col("coordinates"))), [key], points.count())
+
+
+def _assign(vectors: DataFrame, fit_on: DataFrame, k: int, output: str) -> DataFrame:
     """With one seeding step per centre, far outliers cannot use up the draws and leave a cluster empty."""
-    vectors = points.withColumn("features", array_to_vector(F.col("coordinates")))
-    model = KMeans(k=k, maxIter=MAX_ROUNDS, initSteps=k, seed=SEED, predictionCol=output).fit(vectors.where(fit_on))
-    return model.transform(vectors).drop("features")
+    estimator = KMeans(k=k, maxIter=MAX_ITERATIONS, initSteps=k, seed=SEED, predictionCol=output)
+    return estimator.fit(fit_on).transform(vectors)
 
 
-def describe(assigned: DataFrame, column: str) -> dict[int, Cluster]:
-    """The size, mean and summed squared distance to the mean of each cluster in `column`."""
-    measures = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(F.col("coordinates")))
-    summaries = assigned.groupBy(column).agg(measures).collect()
+def _describe(assigned: DataFrame, column: str) -> dict[int, Cluster]:
+    measures = Summarizer.metrics("count", "mean", "variance").summary(F.col("features"))
     return {
         number: Cluster(count, mean.toArray().tolist(), float(variance.toArray().sum()) * (count - 1))
-        for number, (count, mean, variance) in sorted(summaries)
+        for number, (count, mean, variance) in sorted(assigned.groupBy(column).agg(measures).collect())
     }
 
 
-def distance(left: Column, right: Column) -> Column:
-    squares = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+def _distance(left: Column, right: Column) -> Column:
+    return F.sqrt(array_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b))))
+
 
+def kmeans(points: DataFrame, key: str, k: int) -> tuple[DataFrame, dict[int, Cluster]]:
+    """The rows with their `cluster`, the `cluster_size` and their `distance` from its mean; and the clusters."""
+    vectors = _with_features(points, key)
+    assigned = _assign(vectors, vectors, k, "cluster")
+    clusters = _describe(assigned, "cluster")
+    listed = [asdict(clusters[number]) if number in clusters else None for number in range(k)]
+    own = F.get(constant(listed, "array<struct<rows: bigint, mean: array<double>>>"), "cluster")
+    measures = {"cluster_size": own["rows"], "distance": _distance(F.col("coordinates"), own["mean"])}
+    return assigned.withColumns(measures).drop("features"), clusters
 
-def kmeans(points: DataFrame, k: int) -> tuple[DataFrame, dict[int, Cluster]]:
-    """Add each row's `cluster`, the `cluster_size` and its `distance` from the cluster's mean."""
-    assigned = _assign(points, k, "cluster", fit_on=F.lit(True))
-    clusters = describe(assigned, "cluster")
-    listed = [vars(clusters[number]) if number in clusters else None for number in range(k)]
-    own = F.get(constant(listed, "array<struct<rows: bigint, mean: array<double>>>"), F.col("cluster"))
-    measures = {"cluster_size": own["rows"], "distance": distance(F.col("coordinates"), own["mean"])}
-    return assigned.withColumns(measures), clusters
 
+def cluster_tree(points: DataFrame, key: str, leaves: int) -> DataFrame:
+    """Add `cluster_2` to `cluster_<leaves>`, each level halving the cluster with the greatest squared error.
 
-def cluster_tree(points: DataFrame, leaves: int) -> DataFrame:
-    """Add `cluster_2` to `cluster_<leaves>`, each level halving the cluster with the greatest squared error."""
-    tree = points.withColumn("cluster_1", F.lit(0))
+    MLlib's `BisectingKMeans` works alike, but it only tells the leaves and not the levels above them.
+    """
+    tree = _with_features(points, key).withColumn("cluster_1", F.lit(0))
     for size in range(2, leaves + 1):
         before = F.col(f"cluster_{size - 1}")
-        clusters = describe(tree, f"cluster_{size - 1}")
+        clusters = _describe(tree, f"cluster_{size - 1}")
         widest = max(clusters, key=lambda number: clusters[number].squared_error)
-        halves = _assign(tree, 2, "_half", fit_on=before == widest)
+        halves = _assign(tree, tree.where(before == widest), 2, "_half")
         moved = (before == widest) & (F.col("_half") == 1)
         tree = halves.withColumn(f"cluster_{size}", F.when(moved, size - 1).otherwise(before)).drop("_half")
-    return tree.drop("cluster_1")
+    return tree.drop("cluster_1", "features")

@@ -1,21 +1,25 @@
-"""Standardising numeric features by their mean and population deviation."""
+"""Standardising numeric features by their mean and population deviation.
+
+MLlib's `StandardScaler` divides by the sample deviation instead.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import constant
+from vulnlake.functions.columns import constant, ratio
+from vulnlake.sources.folders import Folder
 
 
 def feature_array(features: Mapping[str, Column]) -> Column:
-    """The features as one list of doubles, nulls as 0."""
+    """The features as one array of doubles, nulls as 0."""
     zero = F.lit(0.0)
     return F.array(*(F.coalesce(value.cast("double"), zero) for value in features.values())).cast("array<double>")
 
@@ -43,9 +47,17 @@ class Scaling:
         return cls(list(names), summary["mean"].toArray().tolist(), deviations)
 
     def apply(self, values: Column) -> Column:
+        """Standardise a `feature_array` of the same features."""
         moments = [{"mean": mean, "deviation": deviation} for mean, deviation in zip(self.means, self.deviations)]
         return F.zip_with(
             values,
             constant(moments, "array<struct<mean: double, deviation: double>>"),
-            lambda value, moment: F.coalesce(F.try_divide(value - moment["mean"], moment["deviation"]), F.lit(0.0)),
+            lambda value, moment: ratio(value - moment["mean"], moment["deviation"]),
         )
+
+    def save(self, folder: Folder) -> None:
+        folder.write_document("scaling.json", asdict(self))
+
+    @classmethod
+    def load(cls, folder: Folder) -> Scaling:
+        return cls(**folder.read_document("scaling.json"))

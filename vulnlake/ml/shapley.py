@@ -9,7 +9,7 @@ polynomial, which Gauss-Legendre quadrature gives exactly.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
-from vulnlake.ml.batches import as_lists, matrix
+from vulnlake.functions.batches import as_lists, as_matrix
 from vulnlake.ml.classifiers import Classifier
 from vulnlake.sources.folders import Folder
 
@@ -33,13 +33,24 @@ class Leaf:
     shares: list[float]
 
 
-def _leaves(nodes: dict[int, Row], weight: float, is_regression: bool) -> Iterator[Leaf]:
+def _saved_trees(classifier: Classifier, folder: Folder) -> dict[int, dict[int, Row]]:
+    """The nodes of each tree by id. PySpark shows them only in the saved model, whose size its settings bound."""
+    saved = folder.spark.read.parquet((folder / "model-0" / "data").path)
+    nodes = saved.withColumn("treeID", F.lit(0)) if classifier.kind == "tree" else saved.select("treeID", "nodeData.*")
+    trees = defaultdict(dict)
+    for node in nodes.collect():
+        trees[node.treeID][node.id] = node
+    return trees
+
+
+def _leaves(nodes: Mapping[int, Row], weight: float, is_regression: bool) -> Iterator[Leaf]:
     pending = [(nodes[0], {})]
     while pending:
         node, path = pending.pop()
         if node.leftChild < 0:
             value = node.prediction if is_regression else node.impurityStats[1] / sum(node.impurityStats)
-            yield Leaf(weight * value, list(path), *([bounds[part] for bounds in path.values()] for part in range(3)))
+            lows, highs, shares = ([bounds[part] for bounds in path.values()] for part in range(3))
+            yield Leaf(weight * value, list(path), lows, highs, shares)
             continue
         feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
         low, high, share = path.get(feature, (-np.inf, np.inf, 1.0))
@@ -58,18 +69,17 @@ class TreeExplainer:
 
     @classmethod
     def load(cls, classifier: Classifier, folder: Folder) -> TreeExplainer:
-        """Read the nodes from the folder that the classifier was saved to; their number is fixed by its settings."""
+        """Read the trees from the folder that the classifier was saved to."""
         if not classifier.models:
             return cls([], "probability")
-        saved = folder.spark.read.parquet((folder / "model-0" / "data").path)
-        nodes = saved.withColumn("treeID", F.lit(0)) if classifier.kind == "tree" else saved.select("treeID", "nodeData.*")
-        trees = defaultdict(dict)
-        for node in nodes.collect():
-            trees[node.treeID][node.id] = node
-        boosted = classifier.kind == "boosting"
-        weights = [2 * weight for weight in classifier.models[0].treeWeights] if boosted else [1 / len(trees)] * len(trees)
-        leaves = [leaf for number, weight in enumerate(weights) for leaf in _leaves(trees[number], weight, boosted)]
-        return cls(leaves, "log_odds" if boosted else "probability")
+        trees, is_boosted = _saved_trees(classifier, folder), classifier.kind == "boosting"
+        if is_boosted:
+            # MLlib's boosting predicts half the log-odds.
+            weights = [2 * weight for weight in classifier.models[0].treeWeights]
+        else:
+            weights = [1 / len(trees)] * len(trees)
+        leaves = [leaf for number, weight in enumerate(weights) for leaf in _leaves(trees[number], weight, is_boosted)]
+        return cls(leaves, "log_odds" if is_boosted else "probability")
 
     def base_value(self) -> float:
         """The output when no feature is known."""
@@ -77,24 +87,29 @@ class TreeExplainer:
 
     def values(self, rows: np.ndarray) -> np.ndarray:
         """Each feature's contribution for each row; with the base value they add up to the row's output."""
-        points, weights = np.polynomial.legendre.leggauss(max((len(leaf.features) for leaf in self.leaves), default=0) // 2 + 1)
-        known_chance, weights = (points + 1) / 2, weights / 2
+        longest_path = max((len(leaf.features) for leaf in self.leaves), default=0)
+        points, weights = np.polynomial.legendre.leggauss(longest_path // 2 + 1)
+        chance_known, weights = (points + 1) / 2, weights / 2
         by_feature = np.ascontiguousarray(rows.T)
         contributions = np.zeros_like(by_feature)
         for leaf in self.leaves:
             lows, highs, shares = (np.array(part)[:, None] for part in (leaf.lows, leaf.highs, leaf.shares))
             seen = by_feature[leaf.features]
-            satisfied = (seen > lows) & (seen <= highs)
-            if_not = shares * (1 - known_chance)
-            if_so = if_not + known_chance
-            products = weights[:, None] * np.exp(np.log(if_so / if_not).T @ satisfied + np.log(if_not).sum(axis=0)[:, None])
-            gains, losses = ((1 - shares) / if_so) @ products, (shares / if_not) @ products
-            contributions[leaf.features] += leaf.value * np.where(satisfied, gains, -losses)
+            satisfied = ((seen > lows) & (seen <= highs)).astype(float)
+            # A feature's expected factor at each quadrature point, if the row fails or meets its conditions.
+            if_failed = shares * (1 - chance_known)
+            if_met = if_failed + chance_known
+            log_products = np.log(if_met / if_failed).T @ satisfied + np.log(if_failed).sum(axis=0)[:, None]
+            products = (leaf.value * weights)[:, None] * np.exp(log_products)
+            gain, loss = (1 - shares) / if_met, shares / if_failed
+            contributions[leaf.features] += satisfied * ((gain + loss) @ products) - loss @ products
         return contributions.T
 
     def contributions(self, features: Column) -> Column:
+        """`values` for a column of feature arrays."""
+
         @F.arrow_udf("array<double>")
         def shapley_values(batch: pa.Array) -> pa.Array:
-            return as_lists(self.values(matrix(batch)))
+            return as_lists(self.values(as_matrix(batch)))
 
         return shapley_values(features)

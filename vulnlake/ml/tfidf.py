@@ -1,25 +1,25 @@
 """TF-IDF over word phrases or character sequences.
 
-Fitting counts terms with one pre-aggregated shuffle and keeps a vocabulary of bounded size.
-Weighing carries that vocabulary to the texts and needs no shuffle at all.
+Fitting counts terms in one pre-aggregated shuffle and keeps a vocabulary of bounded size. Weighing
+carries that vocabulary to the texts and needs no shuffle at all. MLlib's `CountVectorizer` and
+`IDF` are not used because they break ties arbitrarily and use another formula.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
+from typing import Literal
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import bind, constant, once
-from vulnlake.functions.text import or_blank
+from vulnlake.functions.batches import SPARSE_VECTOR, SparseRows
+from vulnlake.functions.columns import constant
+from vulnlake.functions.term_counts import count_ngrams, count_terms
+from vulnlake.functions.text import has_content, or_blank
 from vulnlake.sources.folders import Folder
 
 MAX_TERMS = 5000
@@ -32,170 +32,111 @@ STOP_WORDS = (
 )
 
 
-class WordPhrases:
-    """Terms are one to three consecutive words of two or more characters, stop words left out."""
-
-    def terms(self, text: Column) -> Column:
-        def phrases(words: Column, length: int) -> Column:
-            last_words = F.slice(words, length, F.size(words))
-            return F.transform(last_words, lambda _, index: F.array_join(F.slice(words, index + 1, length), " "))
-
-        tokens = F.regexp_extract_all(F.lower(or_blank(text)), F.lit(r"[\p{L}\p{N}_]{2,}"), 0)
-        return bind(
-            F.filter(tokens, lambda token: ~token.isin(*STOP_WORDS)),
-            lambda words: F.concat(words, phrases(words, 2), phrases(words, 3)),
-        )
-
-    def count(self, rows: DataFrame, text: Column, vocabulary: list[str], output: str) -> DataFrame:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_terms", outputCol=output)
-        counted = counter.transform(rows.withColumn("_terms", self.terms(text)))
-        return counted.withMetadata(output, {}).drop("_terms")
-
-
 @dataclass(frozen=True)
-class CharacterGrams:
-    """Terms are all runs of `shortest` to `longest` characters, optionally only within space-padded words."""
+class Analyzer:
+    """What a term is: a run of `shortest` to `longest` units of the lower-cased text.
+
+    The unit 'word' is a run of two or more letters, digits or underscores that is no stop word. With
+    'character', longer stretches of white space shrink to one space. With 'character_in_word', terms
+    stay inside one word, which is padded with a space on each side.
+    """
 
+    unit: Literal["word", "character", "character_in_word"]
     shortest: int
     longest: int
-    within_words: bool = False
 
-    def _normalised(self, text: Column) -> Column:
+    def normalised(self, text: Column) -> Column:
+        """The text in a form in which every term is a substring, spelled as `spelling` says."""
         lowered = F.lower(or_blank(text))
-        if self.within_words:
-            return F.regexp_replace(F.regexp_replace(lowered, r"\s+", "\n"), r"\S+", " $0 ")
-        return F.regexp_replace(lowered, r"\s\s+", " ")
-
-    def terms(self, text: Column) -> Column:
-        character = r"[^\n]" if self.within_words else "(?s:.)"
-        patterns = [f"(?=({character}{{{length}}})){character}" for length in range(self.shortest, self.longest + 1)]
-        return bind(
-            self._normalised(text),
-            lambda plain: F.concat(*(F.regexp_extract_all(plain, F.lit(pattern), 1) for pattern in patterns)),
-        )
+        if self.unit == "character":
+            return F.regexp_replace(lowered, r"\s\s+", " ")
+        if self.unit == "character_in_word":
+            return F.when(has_content(text), F.regexp_replace(lowered, r"\s*+(\S++)\s*+", " $1 \n")).otherwise("")
+        tokens = F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}_]{2,}"), 0)
+        words = F.filter(tokens, lambda token: ~token.isin(*STOP_WORDS))
+        return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+    def spelling(self, term: str) -> str:
+        return f" {term} " if self.unit == "word" else term
+
+    def partial_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From batches of normalised texts, the (term, df, occurrences) of each batch."""
+        lengths = range(self.shortest, self.longest + 1)
+        for batch in batches:
+            texts = batch[0].to_pylist()
+            if self.unit == "word":
+                yield from count_ngrams([text.split() for text in texts], lengths, joiner=" ")
+            else:
+                yield from count_ngrams(texts, lengths, joiner="", boundary=None if self.unit == "character" else "\n")
 
-    def count(self, rows: DataFrame, text: Column, vocabulary: list[str], output: str) -> DataFrame:
-        """Count by walking a trie over whole Arrow batches; building every gram as a string is far slower."""
-
-        @F.arrow_udf(VectorUDT())
-        def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            trie = _TermTrie(vocabulary)
-            for texts in batches:
-                yield trie.count_vectors(texts.to_pylist())
-
-        return rows.withColumn(output, counts(self._normalised(text)))
-
-
-class _TermTrie:
-    """The prefixes of a vocabulary, one lookup table per length, stepped through for all text positions at once."""
-
-    CHARACTERS_PER_STEP = 1 << 16
-    _CODE_POINTS = 0x110001
-
-    def __init__(self, vocabulary: list[str]):
-        self.size = len(vocabulary)
-        term_ids = {term: place for place, term in enumerate(vocabulary)}
-        self.levels, parents = [], {"": 0}
-        for length in range(1, max(map(len, vocabulary)) + 1):
-            prefixes = sorted({term[:length] for term in vocabulary if len(term) >= length})
-            edges = pd.Index([parents[prefix[:-1]] * self._CODE_POINTS + ord(prefix[-1]) for prefix in prefixes])
-            self.levels.append((edges, np.array([term_ids.get(prefix, -1) for prefix in prefixes])))
-            parents = {prefix: place for place, prefix in enumerate(prefixes)}
-
-    def _occurrences(self, texts: list[str]) -> np.ndarray:
-        """One number per occurrence of a term: the text's place times the vocabulary size, plus the term's id."""
-        lengths = np.array([len(text) + 1 for text in texts])
-        characters = np.frombuffer(("\0".join(texts) + "\0").encode("utf-32-le"), np.uint32).astype(np.int64)
-        characters[np.cumsum(lengths) - 1] = self._CODE_POINTS - 1
-        owners = np.repeat(np.arange(len(texts)) * self.size, lengths)
-        places, nodes, found = np.arange(len(characters)), 0, [np.empty(0, np.int64)]
-        for edges, term_ids in self.levels:
-            nodes = edges.get_indexer(nodes * self._CODE_POINTS + characters[places])
-            places, nodes = places[nodes >= 0], nodes[nodes >= 0]
-            terms = term_ids[nodes]
-            found.append((owners[places] + terms)[terms >= 0])
-            places = places + 1
-        return np.concatenate(found)
-
-    def count_vectors(self, texts: list[str]) -> pa.Array:
-        """Sparse vectors of term counts, in the storage layout of Spark's vector type."""
-        steps = np.cumsum([len(text) + 1 for text in texts]) // self.CHARACTERS_PER_STEP
-        bounds = [0, *(np.flatnonzero(np.diff(steps)) + 1), len(texts)]
-        parts = [
-            np.unique(self._occurrences(texts[start:stop]) + start * self.size, return_counts=True)
-            for start, stop in zip(bounds, bounds[1:])
-        ]
-        cells, counts = (np.concatenate(column) for column in zip(*parts))
-        offsets = pa.array(np.searchsorted(cells, np.arange(len(texts) + 1) * self.size), pa.int32())
-        fields = {
-            "type": pa.array(np.zeros(len(texts), np.int8)),
-            "size": pa.array(np.full(len(texts), self.size, np.int32)),
-            "indices": pa.ListArray.from_arrays(offsets, (cells % self.size).astype(np.int32)),
-            "values": pa.ListArray.from_arrays(offsets, counts.astype(np.float64)),
-        }
-        return pa.StructArray.from_arrays(fields.values(), list(fields))
-
-
-ANALYZERS = {
-    "words": WordPhrases(),
-    "characters": CharacterGrams(2, 5),
-    "word_characters": CharacterGrams(1, 3, within_words=True),
-}
+
+WORD_PHRASES = Analyzer("word", 1, 3)
+CHARACTER_RUNS = Analyzer("character", 2, 5)
+RUNS_IN_WORDS = Analyzer("character_in_word", 1, 3)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Terms in text order, whose places are their ids, with the number of documents that hold each."""
+    """Terms in text order, whose positions are their ids, with the number of documents that hold each."""
 
-    analyzer: str
+    analyzer: Analyzer
     terms: list[str]
     frequencies: list[int]
     documents: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, text: Column, analyzer: str, max_terms: int = MAX_TERMS) -> Vocabulary:
+    def fit(cls, rows: DataFrame, text: Column, analyzer: Analyzer, max_terms: int = MAX_TERMS) -> Vocabulary:
         """Keep the most frequent terms among those that are neither in one document only nor in nearly all."""
         documents = rows.count()
-        terms = F.col("terms")
         kept = (
-            rows.select(once(ANALYZERS[analyzer].terms(text)).alias("terms"))
-            .select(F.posexplode(F.array(terms, F.array_distinct(terms))).alias("is_distinct", "terms"))
-            .select("is_distinct", F.explode(terms).alias("term"))
+            rows.select(analyzer.normalised(text).alias("text"))
+            .mapInArrow(analyzer.partial_counts, "term string, df bigint, occurrences bigint")
             .groupBy("term")
-            .agg(F.sum("is_distinct").alias("df"), F.sum(1 - F.col("is_distinct")).alias("occurrences"))
+            .agg(F.sum("df").alias("df"), F.sum("occurrences").alias("occurrences"))
             .where(F.col("df").between(MIN_DOCUMENTS, MAX_DOCUMENT_SHARE * documents))
             .orderBy(F.desc("occurrences"), "term")
             .limit(max_terms)
         )
         entries = sorted(kept.select("term", "df").collect())
-        return cls(analyzer, [term for term, _ in entries], [frequency for _, frequency in entries], documents)
-
-    def _weighed(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
-        # Vectors cannot be empty, so an empty vocabulary gets one term that never occurs.
-        idf = [math.log((1 + self.documents) / (1 + frequency)) + 1 for frequency in self.frequencies] or [0.0]
-        counted = ANALYZERS[self.analyzer].count(rows, text, self.terms or [""], "_counts")
-        scaled = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_counts", outputCol="_scaled")
-        return Normalizer(inputCol="_scaled", outputCol=output).transform(scaled.transform(counted)).drop("_scaled")
-
-    def vectors(self, rows: DataFrame, text: Column, output: str = "terms") -> DataFrame:
-        """Add each text's TF-IDF weights as a sparse vector of length 1."""
-        return self._weighed(rows, text, output).drop("_counts")
-
-    def weights(self, rows: DataFrame, key: str, text: Column) -> DataFrame:
-        """One row per document and vocabulary term in it: its count `tf`, its `df` and its `weight`."""
-        counts, weights = F.unwrap_udt(F.col("_counts")), F.unwrap_udt(F.col("_weights"))
-        entries = F.arrays_zip(counts["indices"], counts["values"], weights["values"])
-        return self._weighed(rows, text, "_weights").select(key, F.inline(entries).alias("id", "tf", "weight")).select(
-            key,
-            F.get(constant(self.terms, "array<string>"), F.col("id")).alias("term"),
-            F.col("tf").cast("int"),
-            F.get(constant(self.frequencies, "array<bigint>"), F.col("id")).alias("df"),
-            "weight",
-        )
+        return cls(analyzer, [entry.term for entry in entries], [entry.df for entry in entries], documents)
+
+    def _counts(self, texts: pa.Array) -> SparseRows:
+        return count_terms(texts, [self.analyzer.spelling(term) for term in self.terms])
+
+    def _weights(self, counts: SparseRows) -> np.ndarray:
+        """tf * (ln((1 + N) / (1 + df)) + 1), scaled so that each document's squared weights sum to 1."""
+        idf = np.log((1 + self.documents) / (1 + np.array(self.frequencies))) + 1
+        unscaled = counts.values * idf.take(counts.columns)
+        return unscaled / np.sqrt(np.bincount(counts.rows, unscaled * unscaled)).take(counts.rows)
+
+    def vector(self, text: Column) -> Column:
+        """The text's TF-IDF weights as a `SPARSE_VECTOR`."""
+
+        @F.arrow_udf(SPARSE_VECTOR)
+        def tfidf_vector(texts: pa.Array) -> pa.Array:
+            counts = self._counts(texts)
+            return replace(counts, values=self._weights(counts)).to_arrow()
+
+        return tfidf_vector(self.analyzer.normalised(text))
+
+    def term_rows(self, rows: DataFrame, key: str, text: Column) -> DataFrame:
+        """One row per document and vocabulary `term` in it, with its count `tf`, its `df` and its `weight`."""
+
+        @F.arrow_udf("array<struct<id: int, tf: int, weight: double>>")
+        def tfidf_entries(texts: pa.Array) -> pa.Array:
+            counts = self._counts(texts)
+            fields = [counts.columns.astype(np.int32), counts.values.astype(np.int32), self._weights(counts)]
+            return counts.per_row(pa.StructArray.from_arrays(fields, ["id", "tf", "weight"]))
+
+        entries = rows.select(key, F.inline(tfidf_entries(self.analyzer.normalised(text))))
+        term = F.get(constant(self.terms, "array<string>"), F.col("id"))
+        frequency = F.get(constant(self.frequencies, "array<bigint>"), F.col("id"))
+        return entries.select(key, term.alias("term"), "tf", frequency.alias("df"), "weight")
 
     def save(self, folder: Folder) -> None:
-        folder.write_document("vocabulary.json", vars(self))
+        folder.write_document("vocabulary.json", asdict(self))
 
     @classmethod
     def load(cls, folder: Folder) -> Vocabulary:
-        return cls(**folder.read_document("vocabulary.json"))
+        saved = folder.read_document("vocabulary.json")
+        return cls(Analyzer(**saved.pop("analyzer")), **saved)

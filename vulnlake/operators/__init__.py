@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps that the jobs are built from."""
+"""Transformations from DataFrames to DataFrames. They know no paths; reading and writing is left to the jobs."""

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.functions.advisory_features import SCORE_BANDS, score_band
-from vulnlake.functions.arrays import named, ratio, total
+from vulnlake.functions.columns import aliased, ratio, record, total
 from vulnlake.functions.dates import parse_time, utc_date
+from vulnlake.operators.counting import with_overall
 from vulnlake.operators.ranking import top_k
-from vulnlake.operators.statistics import quantiles, value_counts, with_overall
+from vulnlake.operators.statistics import quantiles, value_counts
 
 SEVERITIES = ("LOW", "MEDIUM", "HIGH", "CRITICAL", "UNKNOWN")
 SOURCE_COLUMNS = {"cve_rows": "CVE", "nvd_rows": "NVD", "github_rows": "GitHub"}
@@ -43,7 +44,7 @@ def summary(advisories: DataFrame) -> DataFrame:
     medians = quantiles(value_counts(facts, ["source"], "cvss_score"), ["source"], {"median_score": 0.5})
     return (
         facts.groupBy("source")
-        .agg(*named(before_median), *named(after_median))
+        .agg(*aliased(before_median), *aliased(after_median))
         .join(medians, "source", "left")
         .select("source", *before_median, "median_score", *after_median)
     )
@@ -59,26 +60,32 @@ def severity_shares(advisories: DataFrame) -> DataFrame:
     )
     rated = total(map(F.col, SEVERITIES))
     shares = [
-        {"severity": F.lit(name), "place": F.lit(place), "advisories": F.col(name), "percent": ratio(100 * F.col(name), rated)}
+        record(
+            severity=F.lit(name), place=F.lit(place), advisories=F.col(name), percent=ratio(100 * F.col(name), rated)
+        )
         for place, name in enumerate(SEVERITIES, 1)
     ]
-    return counts.select("source", F.inline(F.array(*(F.struct(*named(share)) for share in shares))), "source_total")
+    return counts.select("source", F.inline(F.array(*shares)), "source_total")
 
 
 def top_weaknesses(advisories: DataFrame, limit: int) -> DataFrame:
-    """The most often named weakness classes, with the number of advisories that name each."""
-    cwes = F.array_compact("cwes")
-    mentions = advisories.select(
-        "source", F.posexplode(F.array(cwes, F.array_distinct(cwes))).alias("is_distinct", "cwes")
-    ).select("source", "is_distinct", F.explode("cwes").alias("cwe_id"))
+    """The most often named weakness classes, with the number of advisories that name each.
+
+    An advisory counts at its first mention of a class, which saves a distinct count over all ids.
+    """
+    is_first = F.array_position("cwes", F.col("cwe_id")) == F.col("index") + 1
+    mentions = (
+        advisories.select("source", "cwes", F.posexplode("cwes").alias("index", "cwe_id"))
+        .where(F.col("cwe_id").isNotNull())
+        .select("source", "cwe_id", is_first.alias("is_first"))
+    )
     counts = (
         with_overall(mentions, "source")
         .groupBy("source", "cwe_id")
-        .agg(F.sum(1 - F.col("is_distinct")).alias("mentions"), F.sum("is_distinct").alias("advisories"))
-    )
-    return top_k(counts, ["source"], [F.desc("mentions"), "cwe_id"], limit).select(
-        "source", "cwe_id", "place", "mentions", "advisories"
+        .agg(F.count("*").alias("mentions"), F.count_if("is_first").alias("advisories"))
     )
+    ranked = top_k(counts, ["source"], [F.desc("mentions"), "cwe_id"], limit)
+    return ranked.select("source", "cwe_id", "place", "mentions", "advisories")
 
 
 def commonest_cwes(advisories: DataFrame, limit: int = 20) -> list[str]:
@@ -91,4 +98,4 @@ def monthly_counts(advisories: DataFrame) -> DataFrame:
     """Advisories per UTC month of publication; rows without a valid date are left out."""
     month = F.trunc(utc_date(parse_time(F.col("published"))), "month")
     per_source = {name: F.count_if(F.col("source") == source) for name, source in SOURCE_COLUMNS.items()}
-    return advisories.groupBy(month.alias("month")).agg(F.count("*").alias("advisories"), *named(per_source)).dropna()
+    return advisories.groupBy(month.alias("month")).agg(F.count("*").alias("advisories"), *aliased(per_source)).dropna()

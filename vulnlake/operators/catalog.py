@@ -1,38 +1,42 @@
-"""Using the catalog of weakness classes: lookups by id, and suggestions by keyword."""
+"""Using the catalog of weakness classes: lookups by id, and suggestions by keyword.
+
+Joins with the catalog carry no hint: Spark broadcasts it after checking the size of its files.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import constant, once, or_empty
-from vulnlake.operators.batched_lookup import in_batches
+from vulnlake.functions.arrays import or_empty
+from vulnlake.functions.columns import computed_once, constant, or_default, record
+from vulnlake.operators.lookups import in_batches
 
 DEFAULT_SEVERITY = "MEDIUM"
 ENTRIES_PER_PASS = 2000
 EXCERPT_LENGTH = 200
 
 
-def with_severity(findings: DataFrame, catalog: DataFrame, cwe_column: str = "cwe_id") -> DataFrame:
+def with_severity(findings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the catalog's `severity`: MEDIUM for a class that it lacks, null for rows without a class."""
-    severities = catalog.select(F.col("cwe_id").alias(cwe_column), "severity")
-    severity = F.when(F.col(cwe_column).isNotNull(), F.coalesce("severity", F.lit(DEFAULT_SEVERITY)))
-    return findings.join(severities, cwe_column, "left").select(*findings.columns, severity.alias("severity"))
+    severities = catalog.select("cwe_id", "severity")
+    severity = F.when(F.col("cwe_id").isNotNull(), or_default("severity", DEFAULT_SEVERITY))
+    return findings.join(severities, "cwe_id", "left").select(*findings.columns, severity.alias("severity"))
 
 
 def keyword_matches(advisories: DataFrame, catalog: DataFrame, entries_per_pass: int = ENTRIES_PER_PASS) -> DataFrame:
     """One row per advisory and catalog entry with a keyword that the description contains, in any case."""
     keywords = F.filter(F.transform(or_empty(F.col("keywords")), lambda word: F.lower(word)), lambda word: word != "")
     entries = catalog.select("cwe_id", F.sort_array(F.array_distinct(keywords)).alias("keywords"))
-    texts = advisories.select("doc_id", "cwes", once(F.lower("description")).alias("text"))
+    texts = advisories.select("doc_id", "cwes", computed_once(F.lower("description")).alias("text"))
 
     def match(batch: list[Row]) -> DataFrame:
         listed = constant([entry.asDict() for entry in batch], "array<struct<cwe_id: string, keywords: array<string>>>")
         hits = F.transform(
             listed,
-            lambda entry: F.struct(
-                entry["cwe_id"].alias("cwe_id"),
-                F.filter(entry["keywords"], lambda word: F.col("text").contains(word)).alias("keywords_hit"),
+            lambda entry: record(
+                cwe_id=entry["cwe_id"],
+                keywords_hit=F.filter(entry["keywords"], lambda word: F.col("text").contains(word)),
             ),
         )
         return texts.select("*", F.inline(F.filter(hits, lambda hit: F.size(hit["keywords_hit"]) > 0))).select(
@@ -40,7 +44,7 @@ def keyword_matches(advisories: DataFrame, catalog: DataFrame, entries_per_pass:
             "cwe_id",
             "keywords_hit",
             F.substring("text", 1, EXCERPT_LENGTH).alias("excerpt"),
-            F.coalesce(F.array_contains("cwes", F.col("cwe_id")), F.lit(False)).alias("declared"),
+            or_default(F.array_contains("cwes", F.col("cwe_id")), False).alias("declared"),
         )
 
     return in_batches(entries, entries_per_pass, match)

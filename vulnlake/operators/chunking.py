@@ -1,7 +1,8 @@
 """Cutting source files into chunks.
 
-A cutter maps a file's text and lines to a list of chunks, using array expressions inside the
-file's own row. Cutting therefore needs no shuffle and no Python, and lines never become rows.
+A cutter maps a file's text and lines to an array of chunks, each with `line_start`, `line_end` and
+`code`. It works with array expressions inside the file's own row, so cutting needs no shuffle and
+no Python, and lines never become rows.
 """
 
 from __future__ import annotations
@@ -11,17 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import bind, positions_where, running_totals
-from vulnlake.functions.patterns import matches
-from vulnlake.functions.text import (
-    abbreviated,
-    contains_any,
-    fold_case,
-    has_content,
-    occurrences,
-    split_lines,
-    trimmed_length,
-)
+from vulnlake.functions.arrays import positions_where, running_totals
+from vulnlake.functions.columns import let, or_default, record
+from vulnlake.functions.patterns import jvm_pattern, matches
+from vulnlake.functions.text import abbreviated, contains_any, fold_case, has_content, occurrences, split_lines
 
 Cutter = Callable[[Column, Column], Column]
 
@@ -39,9 +33,16 @@ DECLARATION = (
 )
 JAVA_DECLARATION = r"(public|private|protected|static|void|class|interface)\s"
 PYTHON_DEFINITION = r"^(def|class)\s"
-# What makes a line of C worth showing in a report.
+# The lines of C that a report's excerpt skips, and those that make it worth showing.
+C_PREAMBLE_LINE = r"\A\s*(//|/\*|\*|#include|\z)"
 C_STATEMENT = r"[=({]|malloc|free|memcpy|strcpy|printf|scanf|if|for|while"
 
+# A C file's code is looked for in these lines; whatever comes before it is taken for a licence header.
+C_HEADER_ENDS_IN = range(7, 31)
+# A class starts a segment of its own, and a brace block may end, only after this many lines.
+MIN_BLOCK_LINES = 5
+SNIPPET_LINES, SNIPPET_LENGTH = 15, 300
+
 
 def cut(files: DataFrame, cutter: Cutter) -> DataFrame:
     """One row per chunk: the file's columns, with the chunk's fields in place of `text`."""
@@ -51,61 +52,59 @@ def cut(files: DataFrame, cutter: Cutter) -> DataFrame:
 
 
 def _chunk(lines: Column, first: Column, last: Column) -> Column:
-    code = F.array_join(F.slice(lines, first, last - first + 1), "\n")
-    return F.struct(first.alias("line_start"), last.alias("line_end"), code.alias("code"))
+    return record(line_start=first, line_end=last, code=F.array_join(F.slice(lines, first, last - first + 1), "\n"))
+
+
+def _starts_where(lines: Column, begins: Callable[[Column], Column]) -> Column:
+    """Line 1 and every line that begins a new segment."""
+    return F.array_union(F.array(F.lit(1)), positions_where(lines, begins))
 
 
 def _ends(starts: Column, lines: Column) -> Column:
-    """For ascending first lines, the last line of each piece."""
+    """For the ascending first lines of adjacent segments, the last line of each."""
     return F.transform(starts, lambda _, index: F.coalesce(F.get(starts, index + 1) - 1, F.size(lines)))
 
 
-def _pieces(lines: Column, starts: Column) -> Column:
-    """The chunks that begin at the given ascending lines and reach to the next."""
-    return bind(starts, lambda firsts: F.zip_with(firsts, _ends(firsts, lines), lambda a, b: _chunk(lines, a, b)))
+def _segments(lines: Column, starts: Column) -> Column:
+    return F.zip_with(starts, _ends(starts, lines), lambda first, last: _chunk(lines, first, last))
 
 
-def _starts_where(lines: Column, begins: Callable[[Column], Column]) -> Column:
-    return F.array_union(F.array(F.lit(1)), positions_where(lines, begins))
-
+def _at_least(chunks: Column, characters: int) -> Column:
+    return F.filter(chunks, lambda chunk: has_content(chunk["code"], characters))
 
-def _windows(lines: Column, size: int, step: int, first: Column | int = 1) -> Column:
-    starts = F.sequence(F.lit(first), F.size(lines), F.lit(step))
-    chunks = F.transform(starts, lambda start: _chunk(lines, start, F.least(start + (size - 1), F.size(lines))))
-    return F.filter(chunks, lambda chunk: has_content(chunk["code"]))
 
+def _windows(lines: Column, size: int, step: int, first_line: Column | int = 1, min_length: int = 1) -> Column:
+    starts = F.sequence(F.lit(first_line), F.size(lines), F.lit(step))
+    windows = F.transform(starts, lambda start: _chunk(lines, start, F.least(start + (size - 1), F.size(lines))))
+    return _at_least(windows, min_length)
 
-def _at_least(chunks: Column, characters: int) -> Column:
-    return F.filter(chunks, lambda chunk: trimmed_length(chunk["code"]) >= characters)
 
-
-def _labelled(chunks: Column, kind: str) -> Column:
+def _of_kind(chunks: Column, kind: str) -> Column:
     """Add each chunk's `chunk_index`, from 0, and its `kind`."""
-    return F.transform(chunks, lambda chunk, index: chunk.withField("chunk_index", index).withField("kind", F.lit(kind)))
+    return F.transform(
+        chunks, lambda chunk, index: chunk.withField("chunk_index", index).withField("kind", F.lit(kind))
+    )
 
 
 def _located(text: Column, pattern: str, found: Column) -> Column:
-    """The pattern's matches as chunks. Counting the LFs in and between them places equal matches apart."""
+    """The pattern's matches as chunks. Counting the LFs in and between them tells equal matches apart."""
+
+    def chunk(code: Column, breaks_so_far: Column) -> Column:
+        return record(line_start=breaks_so_far + 1 - occurrences(code, "\n"), line_end=breaks_so_far + 1, code=code)
+
     gaps = F.slice(F.split(text, pattern), 1, F.size(found))
     breaks = F.zip_with(gaps, found, lambda gap, code: occurrences(gap, "\n") + occurrences(code, "\n"))
-    return F.zip_with(
-        found,
-        running_totals(breaks),
-        lambda code, before_end: F.struct(
-            (before_end + 1 - occurrences(code, "\n")).alias("line_start"),
-            (before_end + 1).alias("line_end"),
-            code.alias("code"),
-        ),
-    )
+    return F.zip_with(found, running_totals(breaks), chunk)
 
 
-def _functions_or(text: Column, pattern: str, needed: int, fallback: Column) -> Column:
-    return bind(
-        F.regexp_extract_all(text, F.lit(pattern), 0),
-        lambda found: F.when(F.size(found) >= needed, _labelled(_located(text, pattern, found), "function")).otherwise(
-            fallback
-        ),
-    )
+def _functions_or(fallback: Column, text: Column, pattern: str, min_functions: int) -> Column:
+    """The pattern's matches as chunks of kind 'function', or the fallback if there are too few."""
+
+    def choose(found: Column) -> Column:
+        functions = _of_kind(_located(text, pattern, found), "function")
+        return F.when(F.size(found) >= min_functions, functions).otherwise(fallback)
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), choose)
 
 
 def line_windows(size: int, step: int) -> Cutter:
@@ -116,120 +115,127 @@ def line_windows(size: int, step: int) -> Cutter:
 
 
 def c_functions(text: Column, lines: Column) -> Column:
-    """C functions if there are more than three; else overlapping windows that skip a long file header."""
-    code_lines = positions_where(F.slice(lines, 7, 24), lambda line: contains_any(fold_case(line), C_CODE_START))
-    two_before_code = F.coalesce(F.get(code_lines, 0) + 6 - 2, F.lit(1))
-    windows = _labelled(_at_least(_windows(lines, 70, 50, two_before_code), 101), "window")
-    return _at_least(_functions_or(text, C_FUNCTION, 4, windows), 50)
+    """C functions, each up to its first `}`; if there are under four, overlapping windows that skip the header."""
+    head = F.slice(lines, C_HEADER_ENDS_IN.start, len(C_HEADER_ENDS_IN))
+    code_in_head = F.get(positions_where(head, lambda line: contains_any(fold_case(line), C_CODE_START)), 0)
+    first_code_line = code_in_head + (C_HEADER_ENDS_IN.start - 1)
+    windows = _windows(lines, size=70, step=50, first_line=or_default(first_code_line - 2, 1), min_length=101)
+    return _at_least(_functions_or(_of_kind(windows, "window"), text, C_FUNCTION, min_functions=4), characters=50)
 
 
-def def_functions(text: Column, lines: Column) -> Column:
-    """`def` functions up to the next top-level definition; else groups of five non-blank lines."""
+def _non_blank_groups(lines: Column, size: int) -> Column:
+    """Chunks of `size` non-blank lines each; the blank lines between them are left out."""
 
-    def group(numbers: Column) -> Column:
+    def chunk(numbers: Column) -> Column:
         code = F.array_join(F.transform(numbers, lambda number: F.element_at(lines, number)), "\n")
-        return F.struct(F.array_min(numbers).alias("line_start"), F.array_max(numbers).alias("line_end"), code.alias("code"))
+        return record(line_start=F.array_min(numbers), line_end=F.array_max(numbers), code=code)
+
+    def grouped(numbers: Column) -> Column:
+        groups = F.transform(numbers, lambda _, index: F.when(index % size == 0, F.slice(numbers, index + 1, size)))
+        return F.transform(F.array_compact(groups), chunk)
 
-    def in_fives(filled: Column) -> Column:
-        heads = F.transform(filled, lambda _, index: F.when(index % 5 == 0, F.slice(filled, index + 1, 5)))
-        return F.transform(F.array_compact(heads), group)
+    return let(positions_where(lines, has_content), grouped)
 
-    groups = _labelled(bind(positions_where(lines, has_content), in_fives), "lines")
-    return _at_least(_functions_or(text, DEF_FUNCTION, 1, groups), 20)
+
+def def_functions(text: Column, lines: Column) -> Column:
+    """`def` functions, each up to the next top-level definition; if there are none, groups of five non-blank lines."""
+    groups = _of_kind(_non_blank_groups(lines, size=5), "lines")
+    return _at_least(_functions_or(groups, text, DEF_FUNCTION, min_functions=1), characters=20)
 
 
 def marker_segments(text: Column, lines: Column) -> Column:
-    """Segments that begin at function and route markers, and at a class once five lines have passed."""
+    """Segments that begin at function and route markers, and at a class once five lines have passed.
+
+    A file that is left without a segment of more than ten characters is one segment as a whole.
+    """
+
+    def add_if_far_enough(starts: Column, number: Column) -> Column:
+        is_far_enough = number - F.element_at(starts, -1) >= MIN_BLOCK_LINES
+        return F.when(is_far_enough, F.array_append(starts, number)).otherwise(starts)
 
-    def with_classes(first: Column, last: Column) -> Column:
+    def split_at_classes(first: Column, last: Column) -> Column:
         classes = F.filter(F.sequence(first, last), lambda number: F.element_at(lines, number).contains("class "))
-        return F.aggregate(
-            classes,
-            F.array(first).cast("array<int>"),
-            lambda starts, number: F.when(
-                number - F.element_at(starts, -1) >= 5, F.array_append(starts, number)
-            ).otherwise(starts),
-        )
-
-    starts = bind(
-        _starts_where(lines, lambda line: contains_any(line, FUNCTION_MARKERS)),
-        lambda marked: F.flatten(F.zip_with(marked, _ends(marked, lines), with_classes)),
-    )
-    whole_file = F.array(_chunk(lines, F.lit(1), F.size(lines)))
-    return bind(_at_least(_pieces(lines, starts), 11), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(whole_file))
+        return F.aggregate(classes, F.array(first).cast("array<int>"), add_if_far_enough)
+
+    marked = _starts_where(lines, lambda line: contains_any(line, FUNCTION_MARKERS))
+    starts = let(marked, lambda firsts: F.flatten(F.zip_with(firsts, _ends(firsts, lines), split_at_classes)))
+    segments = _at_least(let(starts, lambda firsts: _segments(lines, firsts)), characters=11)
+    whole_file = F.array(record(line_start=F.lit(1), line_end=F.size(lines), code=text))
+    return let(segments, lambda kept: F.when(F.size(kept) > 0, kept).otherwise(whole_file))
 
 
 def declaration_segments(text: Column, lines: Column) -> Column:
-    """Segments that begin at declarations; eight-line windows if these are too few or any is too long."""
+    """Segments that begin at declarations; eight-line windows if there are under three or any exceeds 20 lines."""
 
     def choose(starts: Column) -> Column:
         longest = F.array_max(F.zip_with(starts, _ends(starts, lines), lambda first, last: last - first + 1))
-        usable = (F.size(starts) > 2) & (longest <= 20)
-        return F.when(usable, _labelled(_pieces(lines, starts), "segment")).otherwise(
-            _labelled(_windows(lines, 8, 8), "window")
-        )
+        segments = _of_kind(_segments(lines, starts), "segment")
+        windows = _of_kind(_windows(lines, size=8, step=8), "window")
+        return F.when((F.size(starts) >= 3) & (longest <= 20), segments).otherwise(windows)
 
-    return bind(_starts_where(lines, lambda line: matches(line, DECLARATION)), choose)
+    return let(_starts_where(lines, lambda line: line.rlike(jvm_pattern(DECLARATION))), choose)
 
 
 def brace_blocks(text: Column, lines: Column) -> Column:
-    """Blocks of more than five lines that hold a declaration and end where the braces balance."""
+    """Blocks of more than five lines that hold a declaration and end where the braces balance.
+
+    A fold over the lines tracks the brace depth, whether the open block has a declaration yet, and
+    the first line of every block so far. Lines after the last closed block are dropped.
+    """
 
-    def progress(depth: Column, declared: Column, starts: Column) -> Column:
-        return F.struct(depth.alias("depth"), declared.alias("declared"), starts.alias("starts"))
+    def after_block(starts: Column) -> Column:
+        return record(depth=F.lit(0), declared=F.lit(False), starts=starts)
 
-    def step(state: Column, number: Column) -> Column:
+    def read_line(state: Column, number: Column) -> Column:
         line, starts = F.element_at(lines, number), state["starts"]
         depth = state["depth"] + occurrences(line, "{") - occurrences(line, "}")
         declared = state["declared"] | matches(line, JAVA_DECLARATION)
-        ended = (depth == 0) & (number - F.element_at(starts, -1) >= 5) & declared
-        return F.when(ended, progress(F.lit(0), F.lit(False), F.array_append(starts, number + 1))).otherwise(
-            progress(depth, declared, starts)
-        )
-
-    beginning = progress(F.lit(0), F.lit(False), F.array(F.lit(1)))
-    return F.aggregate(
-        F.sequence(F.lit(1), F.size(lines)),
-        beginning.cast("struct<depth: int, declared: boolean, starts: array<int>>"),
-        step,
-        lambda state: F.transform(
-            F.slice(state["starts"], 2, F.size(lines)),
-            lambda following, index: _chunk(lines, F.get(state["starts"], index), following - 1),
-        ),
-    )
+
+        def close_if_complete(block: Column) -> Column:
+            is_long_enough = number - F.element_at(starts, -1) >= MIN_BLOCK_LINES
+            is_complete = (block["depth"] == 0) & block["declared"] & is_long_enough
+            return F.when(is_complete, after_block(F.array_append(starts, number + 1))).otherwise(block)
+
+        return let(record(depth=depth, declared=declared, starts=starts), close_if_complete)
+
+    def closed_blocks(state: Column) -> Column:
+        next_starts = F.slice(state["starts"], 2, F.size(lines))
+        return F.transform(next_starts, lambda start, index: _chunk(lines, F.get(state["starts"], index), start - 1))
+
+    beginning = after_block(F.array(F.lit(1))).cast("struct<depth: int, declared: boolean, starts: array<int>>")
+    return F.aggregate(F.sequence(F.lit(1), F.size(lines)), beginning, read_line, closed_blocks)
+
+
+def _every_other_in_runs(numbers: Column) -> Column:
+    """The first, third, fifth and so on of each run of consecutive numbers."""
+    run_starts = F.array_except(numbers, F.transform(numbers, lambda number: number + 1))
+    run_ends = F.array_except(numbers, F.transform(numbers, lambda number: number - 1))
+    return F.flatten(F.zip_with(run_starts, run_ends, lambda first, last: F.sequence(first, last, F.lit(2))))
 
 
 def indented_blocks(text: Column, lines: Column) -> Column:
     """Top-level Python definitions, each ending where its indentation does.
 
     After the first definition, an unindented statement closes the open block and is dropped, and
-    one that finds no open block opens one. In a run of such statements every other one is dropped.
+    one that finds no open block opens one. So in a run of such statements every other one is dropped,
+    and the blocks are what lies between definitions and dropped lines.
     """
 
     def dropped_lines(definitions: Column) -> Column:
-        unindented = F.array_except(positions_where(lines, lambda line: line.rlike(r"\A\S")), definitions)
-
-        def every_other(numbers: Column) -> Column:
-            run_starts = F.array_except(numbers, F.transform(numbers, lambda number: number + 1))
-            run_ends = F.array_except(numbers, F.transform(numbers, lambda number: number - 1))
-            return F.flatten(F.zip_with(run_starts, run_ends, lambda first, last: F.sequence(first, last, F.lit(2))))
-
-        return bind(F.filter(unindented, lambda number: number > F.get(definitions, 0)), every_other)
+        statements = F.array_except(positions_where(lines, lambda line: line.rlike(r"\A\S")), definitions)
+        return let(F.filter(statements, lambda number: number > F.get(definitions, 0)), _every_other_in_runs)
 
     def blocks(definitions: Column, dropped: Column) -> Column:
+        def kept_segments(starts: Column) -> Column:
+            firsts, lasts = F.array_except(starts, dropped), F.array_except(_ends(starts, lines), dropped)
+            return F.zip_with(firsts, lasts, lambda first, last: _chunk(lines, first, last))
+
         borders = F.concat(F.array(F.lit(1)), definitions, dropped, F.transform(dropped, lambda number: number + 1))
-        return bind(
-            F.array_remove(F.sort_array(F.array_distinct(borders)), F.size(lines) + 1),
-            lambda starts: F.zip_with(
-                F.array_except(starts, dropped),
-                F.array_except(_ends(starts, lines), dropped),
-                lambda first, last: _chunk(lines, first, last),
-            ),
-        )
-
-    return bind(
-        positions_where(lines, lambda line: matches(line, PYTHON_DEFINITION)),
-        lambda definitions: bind(dropped_lines(definitions), lambda dropped: blocks(definitions, dropped)),
+        return let(F.array_remove(F.sort_array(F.array_distinct(borders)), F.size(lines) + 1), kept_segments)
+
+    return let(
+        positions_where(lines, lambda line: line.rlike(jvm_pattern(PYTHON_DEFINITION))),
+        lambda definitions: let(dropped_lines(definitions), lambda dropped: blocks(definitions, dropped)),
     )
 
 
@@ -237,18 +243,16 @@ def with_snippets(chunks: DataFrame) -> DataFrame:
     """Add a `snippet` for reports that starts just before a C chunk's first statement, and its `snippet_line`."""
 
     def excerpt(lines: Column) -> Column:
-        def start_from(first_code: Column) -> Column:
+        def line_before_statement(first_code: Column) -> Column:
             rest = F.slice(lines, first_code, F.size(lines))
             statement = first_code - 1 + F.get(positions_where(rest, lambda line: matches(line, C_STATEMENT)), 0)
             return F.greatest(F.coalesce(statement - 1, first_code), F.lit(1))
 
-        code_lines = positions_where(lines, lambda line: line.rlike(r"\A\s*+(?!//|/\*|\*|#include)\S"))
-        return bind(
-            bind(F.coalesce(F.get(code_lines, 0), F.lit(1)), start_from),
-            lambda start: F.struct(
-                (F.col("line_start") + start - 1).alias("snippet_line"),
-                abbreviated(F.array_join(F.slice(lines, start, 15), "\n"), 300).alias("snippet"),
-            ),
-        )
+        def starting_at(start: Column) -> Column:
+            shown = F.array_join(F.slice(lines, start, SNIPPET_LINES), "\n")
+            return record(snippet_line=F.col("line_start") + start - 1, snippet=abbreviated(shown, SNIPPET_LENGTH))
+
+        first_code_line = or_default(F.get(positions_where(lines, lambda line: ~line.rlike(C_PREAMBLE_LINE)), 0), 1)
+        return let(let(first_code_line, line_before_statement), starting_at)
 
-    return chunks.select("*", F.inline(F.transform(F.array(split_lines(F.col("code"))), excerpt)))
+    return chunks.select("*", F.inline(F.array(let(split_lines(F.col("code")), excerpt))))

@@ -1,4 +1,4 @@
-"""Connected components in a logarithmic number of rounds (large-star and small-star; Kiveris et al., 2014)."""
+"""Connected components in a logarithmic number of passes (large-star and small-star; Kiveris et al., 2014)."""
 
 from __future__ import annotations
 
@@ -14,8 +14,8 @@ from vulnlake.session import checkpointed
 
 def local_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For edges that fit in memory: every node, and the smallest node that it is connected to."""
-    nodes, places = np.unique(np.concatenate([left, right]), return_inverse=True)
-    (a, b), root = np.split(places, 2), np.arange(len(nodes))
+    nodes, positions = np.unique(np.concatenate([left, right]), return_inverse=True)
+    (a, b), root = np.split(positions, 2), np.arange(len(nodes))
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(root, root[root]):
@@ -26,6 +26,7 @@ def local_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the edges of each batch by stars that connect the same nodes, which saves whole passes."""
     for batch in batches:
         nodes, roots = local_roots(batch["node"].to_numpy(), batch["root"].to_numpy())
         yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
@@ -44,17 +45,22 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     downwards = edges.toDF("centre", "neighbour")
-    return _to_smallest_neighbour(downwards, downwards.withColumn("neighbour", F.explode(F.array("centre", "neighbour"))))
+    with_centres = downwards.withColumn("neighbour", F.explode(F.array("centre", "neighbour")))
+    return _to_smallest_neighbour(downwards, with_centres)
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has two roots and no root has a root of its own."""
-    roles = edges.select(F.posexplode(F.array("node", "root")).alias("is_root", "node")).groupBy("node")
-    return roles.agg(F.min("is_root").alias("only_root"), F.count("*").alias("edges")).where("only_root = 0 AND edges > 1").isEmpty()
+    ends = edges.select(F.posexplode(F.array("node", "root")).alias("is_root", "node"))
+    roles = ends.groupBy("node").agg(F.min("is_root").alias("only_root"), F.count("*").alias("edges"))
+    return roles.where("only_root = 0 AND edges > 1").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From two columns of node ids: (node, root) for every node but the smallest of its component, which is the root."""
+    """From two columns of node ids: (node, root), where the root is the smallest node of the component.
+
+    Roots themselves get no row.
+    """
     edges = edges.toDF("node", "root").where("node != root")
     while True:
         edges = checkpointed(edges.distinct().mapInArrow(_contract, "node bigint, root bigint"))

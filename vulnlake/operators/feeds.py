@@ -1,19 +1,26 @@
-"""Flattening the three advisory feeds.
+"""The three advisory feeds: CVE record files, pages of the national database, and package advisories.
 
-Each function gives one row per delivered record. A record that cannot be used says why in
-`problem`, so that callers can quarantine it and go on.
+A feed delivers the same advisory many times, sometimes late and sometimes broken. `Feed.unpack`
+gives one row per delivery with its key and its `raw` content; a delivery that cannot be used says
+why in `problem`, so that callers can quarantine it and go on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import first_where, flat_map, graded, ladder, named, nan_as_null, once, or_empty
+from vulnlake.functions.arrays import first_where, flat_map, or_empty
+from vulnlake.functions.columns import computed_once, first_match, graded, nan_as_null, or_default, record
+from vulnlake.functions.dates import parse_time
 from vulnlake.functions.documents import json_object, json_problem
 from vulnlake.functions.patterns import matches
+from vulnlake.functions.taxonomy import UNKNOWN_LEVEL, is_cwe
 from vulnlake.functions.text import or_blank
-from vulnlake.functions.vocabulary import UNKNOWN_LEVEL, is_cwe
+from vulnlake.operators.ranking import newest
 from vulnlake.sources.schemas import CVE_RECORD, LEGACY_CVE_RECORD
 
 CVE_RECORD_PATH = r"^\d{4}/(.*/)?CVE-[^/]*\.json$"
@@ -22,16 +29,55 @@ PATCH_LINK = r"github\.com|commit|patch"
 V2_SEVERITY_FLOORS = {"HIGH": 7.0, "MEDIUM": 4.0}
 
 
-def usable(records: DataFrame) -> DataFrame:
-    return records.where(F.col("problem").isNull()).drop("problem")
+@dataclass(frozen=True)
+class Feed:
+    """How to read one feed.
+
+    Attributes:
+        table: The input table that the feed lands in.
+        key: The column that identifies an advisory.
+        recency: The columns that make one delivery newer than another, starting with its time.
+        unpack: Turns the input table into deliveries.
+        fields: The flat columns, as expressions over a delivery.
+        date_texts: Those fields that hold dates as text.
+    """
+
+    table: str
+    key: str
+    recency: tuple[str, ...]
+    unpack: Callable[[DataFrame], DataFrame]
+    fields: Callable[[], dict[str, Column]]
+    date_texts: tuple[str, ...] = ()
+
+    def flatten(self, deliveries: DataFrame) -> DataFrame:
+        """Add the flat columns, with dates as timestamps."""
+        fields = self.fields()
+        dates = {name: parse_time(fields[name]) for name in self.date_texts}
+        return deliveries.withColumns({**fields, **dates}).drop("record")
+
+    def newest_records(self, deliveries: DataFrame) -> DataFrame:
+        """The newest usable delivery of each advisory, raw and flat. Only the winners are flattened."""
+        return self.flatten(newest(usable(deliveries), [self.key], self.recency))
+
+    def newest_fields(self, landed: DataFrame, *columns: str | Column) -> DataFrame:
+        """From the input table: some flat columns of each advisory's newest delivery. Only these are shuffled."""
+        flat = self.flatten(usable(self.unpack(landed)))
+        return newest(flat.select(self.key, *self.recency, *columns), [self.key], self.recency)
+
 
+def usable(deliveries: DataFrame) -> DataFrame:
+    """The deliveries that have no problem."""
+    return deliveries.where(F.col("problem").isNull()).drop("problem")
 
-def rejected(records: DataFrame, *columns: str) -> DataFrame:
-    return records.where(F.col("problem").isNotNull()).select(*columns, "problem")
 
+def rejected(deliveries: DataFrame) -> DataFrame:
+    """The unusable deliveries: where each came from, its raw content and its `problem`."""
+    return deliveries.where(F.col("problem").isNotNull()).drop("record")
 
-def _or(value: Column, default: object) -> Column:
-    return F.coalesce(value, F.lit(default))
+
+def intake_counts(deliveries: DataFrame) -> DataFrame:
+    """One row with the numbers of `processed` and `skipped` deliveries."""
+    return deliveries.agg(F.count_if(F.col("problem").isNull()).alias("processed"), F.count("problem").alias("skipped"))
 
 
 def _non_empty(values: Column) -> Column:
@@ -46,22 +92,38 @@ def _english(texts: Column) -> Column:
     return or_blank(first_where(texts, lambda text: text["lang"] == "en")["value"])
 
 
-def _file_stem() -> Column:
-    return F.regexp_extract("file_path", r"([^/]*)\.json\z", 1)
+def _rating(score: Column, severity: Column, is_v2: Column) -> dict[str, Column]:
+    """An advisory without a CVSS rating gets the score 0 and the severity UNKNOWN."""
+    score = or_default(nan_as_null(score), 0.0)
+    level = F.when(is_v2, graded(score, V2_SEVERITY_FLOORS, "LOW")).otherwise(or_default(severity, UNKNOWN_LEVEL))
+    return {"severity": level, "cvss_score": score}
 
 
-def _missing_id(identifier: Column) -> Column:
-    return F.when(or_blank(identifier) == "", "missing id")
+def _parsed_files(files: DataFrame, layout: str) -> DataFrame:
+    """Files as deliveries whose `record` is the parsed body and whose `cve_id` is the file name."""
+    body = F.col("body")
+    return files.withColumn("record", computed_once(json_object(body, layout))).select(
+        F.regexp_extract("file_path", r"([^/]*)\.json\z", 1).alias("cve_id"),
+        "file_id",
+        "file_path",
+        "collected_at",
+        body.alias("raw"),
+        "record",
+        json_problem(body, F.col("record")).alias("problem"),
+    )
 
 
-def _rating(score: Column, severity: Column, is_v2: Column) -> dict[str, Column]:
-    score = _or(nan_as_null(score), 0.0)
-    level = F.when(is_v2, graded(score, V2_SEVERITY_FLOORS, "LOW")).otherwise(_or(severity, UNKNOWN_LEVEL))
-    return {"severity": level, "cvss_score": score}
+def _requiring_id(deliveries: DataFrame, key: str) -> DataFrame:
+    return deliveries.withColumn("problem", F.when(or_blank(key) == "", "missing id"))
+
 
+def _cve_deliveries(files: DataFrame) -> DataFrame:
+    parsed = _parsed_files(files.where(matches(F.col("file_path"), CVE_RECORD_PATH)), CVE_RECORD)
+    return parsed.withColumn("cve_id", F.coalesce("record.cveMetadata.cveId", "cve_id"))
 
-def cve_records(files: DataFrame) -> DataFrame:
-    """Flatten CVE record files. The first listed metric with any CVSS version gives the rating."""
+
+def _cve_fields() -> dict[str, Column]:
+    """The first listed metric with any CVSS version gives the rating."""
 
     def v3(metric: Column) -> Column:
         return F.coalesce(metric["cvssV3_1"], metric["cvssV3_0"])
@@ -70,63 +132,60 @@ def cve_records(files: DataFrame) -> DataFrame:
         return F.coalesce(v3(metric), metric["cvssV2_0"])
 
     def product(entry: Column) -> Column:
-        versions = F.transform(or_empty(entry["versions"]), lambda version: _or(version["version"], "Unknown"))
-        names = {field: _or(entry[field], "Unknown") for field in ("vendor", "product")}
-        return F.struct(*named(names), versions.alias("versions"))
-
-    meta, cna, metric = F.col("record.cveMetadata"), F.col("record.containers.cna"), F.col("metric")
-    cvss = any_version(metric)
-    fields = {
-        "cve_id": F.coalesce(meta["cveId"], _file_stem()),
+        return record(
+            vendor=or_default(entry["vendor"], "Unknown"),
+            product=or_default(entry["product"], "Unknown"),
+            versions=F.transform(or_empty(entry["versions"]), lambda item: or_default(item["version"], "Unknown")),
+        )
+
+    metadata, cna = F.col("record.cveMetadata"), F.col("record.containers.cna")
+    rated = first_where(cna["metrics"], lambda metric: any_version(metric).isNotNull())
+    cvss = any_version(rated)
+    return {
         "description": or_blank(F.get(cna["descriptions"], 0)["value"]),
         "english_description": _english(cna["descriptions"]),
-        **_rating(cvss["baseScore"], cvss["baseSeverity"], metric.isNotNull() & v3(metric).isNull()),
-        "v3_severity": v3(first_where(cna["metrics"], lambda entry: v3(entry).isNotNull()))["baseSeverity"],
+        **_rating(cvss["baseScore"], cvss["baseSeverity"], is_v2=rated.isNotNull() & v3(rated).isNull()),
+        "v3_severity": v3(first_where(cna["metrics"], lambda metric: v3(metric).isNotNull()))["baseSeverity"],
         "cwes": _non_empty(flat_map(cna["problemTypes"], lambda kind: kind["descriptions"]["cweId"])),
         "products": F.transform(or_empty(cna["affected"]), product),
         "ref_urls": _urls(cna["references"]),
-        "published": meta["datePublished"],
-        "updated": meta["dateUpdated"],
-        "problem": json_problem(F.col("body"), F.col("record")),
+        "published": metadata["datePublished"],
+        "updated": metadata["dateUpdated"],
     }
-    return (
-        files.where(matches(F.col("file_path"), CVE_RECORD_PATH))
-        .withColumn("record", once(json_object(F.col("body"), CVE_RECORD)))
-        .withColumn("metric", first_where(cna["metrics"], lambda entry: any_version(entry).isNotNull()))
-        .select("file_id", "file_path", "collected_at", F.col("body").alias("raw"), *named(fields))
-    )
 
 
-def legacy_cve_records(files: DataFrame) -> DataFrame:
-    """Flatten CVE files in the older layout, which carry their id only in their name."""
-    path, cve = F.col("file_path"), F.col("record.cve")
+def _legacy_deliveries(files: DataFrame) -> DataFrame:
+    path = F.col("file_path")
+    return _parsed_files(files.where(path.startswith("legacy/") & path.endswith(".json")), LEGACY_CVE_RECORD)
+
+
+def _legacy_fields() -> dict[str, Column]:
+    cve = F.col("record.cve")
     weaknesses = flat_map(cve["problemtype"]["problemtype_data"], lambda kind: kind["description"]["value"])
-    links = _urls(cve["references"]["reference_data"])
-    fields = {
-        "cve_id": _file_stem(),
+    return {
         "cwes": F.filter(weaknesses, is_cwe),
         "description": _english(cve["description"]["description_data"]),
-        "patch_urls": F.filter(links, lambda url: matches(url, PATCH_LINK)),
-        "problem": json_problem(F.col("body"), F.col("record")),
+        "patch_urls": F.filter(_urls(cve["references"]["reference_data"]), lambda url: matches(url, PATCH_LINK)),
     }
-    return (
-        files.where(path.startswith("legacy/") & path.endswith(".json"))
-        .withColumn("record", once(json_object(F.col("body"), LEGACY_CVE_RECORD)))
-        .select("file_id", "file_path", "collected_at", *named(fields))
-    )
 
 
-def nvd_records(pages: DataFrame) -> DataFrame:
-    """Unpack and flatten pages of the national database. The newest CVSS version present gives the rating."""
+def _nvd_deliveries(pages: DataFrame) -> DataFrame:
+    items = pages.select("page_id", "fetched_at", F.posexplode("vulnerabilities").alias("page_place", "item"))
     item = F.col("item.cve")
+    deliveries = items.select(item["id"].alias("cve_id"), "page_id", "fetched_at", "page_place", item.alias("raw"))
+    return _requiring_id(deliveries, "cve_id")
+
+
+def _nvd_fields() -> dict[str, Column]:
+    """The newest CVSS version present gives the rating, wherever it is listed."""
+    item = F.col("raw")
     v31, v30, v2 = (item["metrics"][f"cvss_metric_{version}"] for version in ("v31", "v30", "v2"))
-    cvss = ladder((F.size(metrics) > 0, F.get(metrics, 0)["cvss_data"]) for metrics in (v31, v30, v2))
-    is_v2 = ladder([(F.size(v31) > 0, False), (F.size(v30) > 0, False), (F.size(v2) > 0, True)], False)
+    cvss = first_match((F.size(metrics) > 0, F.get(metrics, 0)["cvss_data"]) for metrics in (v31, v30, v2))
+    is_v2 = first_match([(F.size(v31) > 0, False), (F.size(v30) > 0, False), (F.size(v2) > 0, True)], False)
     weaknesses = flat_map(item["weaknesses"], lambda weakness: weakness["description"])
     nodes = flat_map(item["configurations"], lambda configuration: configuration["nodes"])
     platforms = flat_map(nodes, lambda node: node["cpe_match"])
-    fields = {
-        "cve_id": item["id"],
+    return {
         "description": _english(item["descriptions"]),
         **_rating(cvss["base_score"], cvss["base_severity"], is_v2),
         "vector_string": or_blank(cvss["vector_string"]),
@@ -135,38 +194,74 @@ def nvd_records(pages: DataFrame) -> DataFrame:
         "ref_urls": _urls(item["refs"]),
         "published": item["published"],
         "last_modified": item["last_modified"],
-        "vuln_status": _or(item["vuln_status"], "Unknown"),
-        "raw": item,
-        "problem": _missing_id(item["id"]),
+        "vuln_status": or_default(item["vuln_status"], "Unknown"),
     }
-    items = pages.select("page_id", "fetched_at", F.posexplode("vulnerabilities").alias("page_place", "item"))
-    return items.select("page_id", "fetched_at", "page_place", *named(fields))
 
 
-def ghsa_records(feed: DataFrame) -> DataFrame:
-    """Flatten package advisories. One without a CVSS rating is kept, with a null score."""
+def _ghsa_deliveries(feed: DataFrame) -> DataFrame:
+    advisory = F.struct(*feed.drop("fetch_id", "fetched_at").columns)
+    return _requiring_id(feed.select("ghsa_id", "fetch_id", "fetched_at", advisory.alias("raw")), "ghsa_id")
+
+
+def _ghsa_fields() -> dict[str, Column]:
+    """A package advisory without a CVSS rating is kept, with a null score."""
 
     def package(entry: Column) -> Column:
-        parts = {
-            "ecosystem": entry["package"]["ecosystem"],
-            "name": entry["package"]["name"],
-            "vulnerable_versions": entry["vulnerable_version_range"],
-            "patched_versions": entry["patched_versions"],
-            "first_patched": entry["first_patched_version"],
-        }
-        return F.struct(*(or_blank(value).alias(name) for name, value in parts.items()))
-
-    fields = {
-        "severity": _or(F.upper("severity"), UNKNOWN_LEVEL),
-        "cvss_score": nan_as_null(F.col("cvss.score")),
-        "cvss_vector": F.col("cvss.vector_string"),
-        "cwes": _non_empty(F.col("cwes.cwe_id")),
-        "packages": F.transform(or_empty(F.col("vulnerabilities")), package),
-        "ref_urls": _urls(F.col("refs")),
-        "published": F.col("published_at"),
-        "updated": F.col("updated_at"),
-        "withdrawn": F.col("withdrawn_at"),
-        "raw": F.struct(*feed.drop("fetch_id", "fetched_at").columns),
-        "problem": _missing_id(F.col("ghsa_id")),
+        return record(
+            ecosystem=or_blank(entry["package"]["ecosystem"]),
+            name=or_blank(entry["package"]["name"]),
+            vulnerable_versions=or_blank(entry["vulnerable_version_range"]),
+            patched_versions=or_blank(entry["patched_versions"]),
+            first_patched=or_blank(entry["first_patched_version"]),
+        )
+
+    advisory = F.col("raw")
+    return {
+        "cve_id": advisory["cve_id"],
+        "summary": advisory["summary"],
+        "description": advisory["description"],
+        "severity": or_default(F.upper(advisory["severity"]), UNKNOWN_LEVEL),
+        "cvss_score": nan_as_null(advisory["cvss"]["score"]),
+        "cvss_vector": advisory["cvss"]["vector_string"],
+        "cwes": _non_empty(advisory["cwes"]["cwe_id"]),
+        "packages": F.transform(or_empty(advisory["vulnerabilities"]), package),
+        "ref_urls": _urls(advisory["refs"]),
+        "published": advisory["published_at"],
+        "updated": advisory["updated_at"],
+        "withdrawn": advisory["withdrawn_at"],
     }
-    return feed.select("fetch_id", "fetched_at", "ghsa_id", "cve_id", "summary", "description", *named(fields))
+
+
+CVE_FEED = Feed(
+    table="cve_files",
+    key="cve_id",
+    recency=("collected_at", "file_id"),
+    unpack=_cve_deliveries,
+    fields=_cve_fields,
+    date_texts=("published", "updated"),
+)
+LEGACY_CVE_FEED = Feed(
+    table="cve_files",
+    key="cve_id",
+    recency=("collected_at", "file_id"),
+    unpack=_legacy_deliveries,
+    fields=_legacy_fields,
+)
+NVD_FEED = Feed(
+    table="nvd_pages",
+    key="cve_id",
+    recency=("fetched_at", "page_id", "page_place"),
+    unpack=_nvd_deliveries,
+    fields=_nvd_fields,
+    date_texts=("published", "last_modified"),
+)
+GHSA_FEED = Feed(
+    table="ghsa_feed",
+    key="ghsa_id",
+    recency=("fetched_at", "fetch_id"),
+    unpack=_ghsa_deliveries,
+    fields=_ghsa_fields,
+    date_texts=("published", "updated", "withdrawn"),
+)
+# The feed behind each `source` of the advisory store.
+SOURCE_FEEDS = {"CVE": CVE_FEED, "NVD": NVD_FEED, "GitHub": GHSA_FEED}

@@ -1,4 +1,4 @@
-"""Exact quality measures of classifiers.
+"""Quality measures of classifiers.
 
 Rows are first counted per distinct score or pair of labels. Curves and areas then come from
 sliced running sums, so one model's scores never meet in a single task.
@@ -6,21 +6,27 @@ sliced running sums, so one model's scores never meet in a single task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import flag, named, ratio
+from vulnlake.functions.arrays import array_sum
+from vulnlake.functions.columns import aliased, constant, flag, or_default, ratio, record
 from vulnlake.operators.ranking import running_sums
 from vulnlake.session import checkpointed
 
 OUTCOMES = ("tp", "fp", "fn", "tn")
 CLASS_MEASURES = ("precision", "recall", "f1", "auc")
+# With this many quantiles of each class, at this sketch accuracy, the estimated AUC is within 0.0025.
+AUC_QUANTILES = 500
+SKETCH_ACCURACY = 10_000
 
 
-def outcome_counts(positive: Column, flagged: Column) -> dict[str, Column]:
-    """Aggregates that count true and false positives and negatives."""
+def outcome_counts(positive: Column, flagged: Column, weight: Column | int = 1) -> dict[str, Column]:
+    """Aggregates that count true and false positives and negatives; each row counts `weight` times."""
     cases = (positive & flagged, ~positive & flagged, positive & ~flagged, ~positive & ~flagged)
-    return {name: F.count_if(case) for name, case in zip(OUTCOMES, cases)}
+    return {name: or_default(F.sum(F.when(case, weight)), 0) for name, case in zip(OUTCOMES, cases)}
 
 
 def binary_measures() -> dict[str, Column]:
@@ -41,7 +47,7 @@ def score_counts(scored: DataFrame) -> DataFrame:
     """From (model, score, positive) rows: the `positives` and `negatives` of each model's distinct scores."""
     positive = F.col("positive")
     counts = {"positives": F.count_if(positive), "negatives": F.count_if(~positive)}
-    return checkpointed(scored.groupBy("model", "score").agg(*named(counts)))
+    return checkpointed(scored.groupBy("model", "score").agg(*aliased(counts)))
 
 
 def _ranked(counts: DataFrame, by: list[str]) -> DataFrame:
@@ -65,7 +71,7 @@ def curves(counts: DataFrame) -> DataFrame:
         "false_positive_rate": F.try_divide(fp, F.col("negatives_total")),
         "precision": tp / (tp + fp),
     }
-    return _ranked(counts, ["model"]).select("model", *named(points))
+    return _ranked(counts, ["model"]).select("model", *aliased(points))
 
 
 def leaderboard(counts: DataFrame, flagged: Column) -> DataFrame:
@@ -83,8 +89,8 @@ def leaderboard(counts: DataFrame, flagged: Column) -> DataFrame:
     return (
         _ranked(counts, ["model"])
         .groupBy("model")
-        .agg(*named(outcomes), _area_under_roc().alias("roc_auc"))
-        .select("model", *OUTCOMES, *named(binary_measures()), "roc_auc")
+        .agg(*aliased(outcomes), _area_under_roc().alias("roc_auc"))
+        .select("model", *OUTCOMES, *aliased(binary_measures()), "roc_auc")
         .withColumn("f1_rank", F.row_number().over(Window.orderBy(F.desc("f1"), "model")))
     )
 
@@ -95,7 +101,10 @@ def label_pair_counts(predictions: DataFrame, *by: str) -> DataFrame:
 
 
 def confusion_matrix(pair_counts: DataFrame) -> DataFrame:
-    """From `label_pair_counts`: each model's full matrix over its classes, zeros included."""
+    """From `label_pair_counts`: each model's full matrix over its classes, zeros included.
+
+    The self-join pairs a model's classes, not its rows, and gives exactly the cells of the result.
+    """
     classes = pair_counts.select("model", F.explode(F.array("true_label", "predicted_label")).alias("label")).distinct()
     cells = classes.toDF("model", "true_label").join(classes.toDF("model", "predicted_label"), "model")
     return cells.join(pair_counts, cells.columns, "left").fillna(0, ["rows"])
@@ -113,7 +122,7 @@ def class_measures(pair_counts: DataFrame, *by: str) -> DataFrame:
         "f1": ratio(2 * right, support + predicted),
     }
     sides = pair_counts.withColumn("label", F.explode(F.array_distinct(F.array("true_label", "predicted_label"))))
-    return sides.groupBy("model", *by, "label").agg(*named(measures))
+    return sides.groupBy("model", *by, "label").agg(*aliased(measures))
 
 
 def support_weighted(measure: str) -> Column:
@@ -123,7 +132,11 @@ def support_weighted(measure: str) -> Column:
 
 
 def _one_against_rest_auc(predictions: DataFrame, classes: DataFrame) -> DataFrame:
-    """Only listed probabilities become rows. All rows that list none for a class join its score 0 as one count."""
+    """The AUC per model and class, where a row that lists no probability for a class scores 0 for it.
+
+    Only listed probabilities become rows. The others are counted at score 0 by subtraction: all
+    rows of the model, less those that list the class.
+    """
     entries = F.sort_array("class_probs")
     greatest_per_label = F.filter(
         "entries", lambda entry, index: ~entry["label"].eqNullSafe(F.get("entries", index + 1)["label"])
@@ -153,14 +166,46 @@ def classification_report(predictions: DataFrame) -> DataFrame:
 
     `predictions` has model, true_label, predicted_label and `class_probs`, a list of (label, p).
     """
-    classes = class_measures(label_pair_counts(predictions))
+    classes = checkpointed(class_measures(label_pair_counts(predictions)))
     per_class = checkpointed(classes.join(_one_against_rest_auc(predictions, classes), ["model", "label"], "left"))
 
-    def summary(kind: str, mean) -> Column:
+    def summary(kind: str, mean: Callable[[str], Column]) -> Column:
         means = {measure: mean(measure) for measure in CLASS_MEASURES}
-        return F.struct(*named({"kind": F.lit(kind), "label": F.lit(""), "support": F.sum("support"), **means}))
+        return record(kind=F.lit(kind), label=F.lit(""), support=F.sum("support"), **means)
 
     averages = F.array(summary("macro", F.avg), summary("weighted", support_weighted))
     return per_class.select("model", F.lit("class").alias("kind"), "label", "support", *CLASS_MEASURES).unionByName(
         per_class.groupBy("model").agg(averages.alias("averages")).select("model", F.inline("averages"))
     )
+
+
+def _share_outranking(higher: Column, lower: Column) -> Column:
+    """Among all pairs from two arrays of `AUC_QUANTILES` values, the share in which the first is strictly greater."""
+
+    def tagged(values: Column, side: int) -> Column:
+        return F.transform(values, lambda value: record(value=value, side=F.lit(side)))
+
+    merged = F.sort_array(F.concat(tagged(higher, 0), tagged(lower, 1)))
+    rank_sum = array_sum(F.transform(merged, lambda item, rank: (1 - item["side"]) * rank))
+    return (rank_sum - AUC_QUANTILES * (AUC_QUANTILES - 1) // 2) / AUC_QUANTILES**2
+
+
+def estimated_auc(scored: DataFrame) -> DataFrame:
+    """From (model, score, positive) rows: each model's ROC AUC and score quartiles, estimated without a sort.
+
+    Evenly spaced quantiles of the positive and of the negative scores stand in for the rows. Unlike
+    fixed bins, they keep their accuracy however closely the scores are bunched.
+    """
+    score, positive = F.col("score"), F.col("positive")
+    grid = constant([(step + 0.5) / AUC_QUANTILES for step in range(AUC_QUANTILES)], "array<double>")
+    sketched = scored.groupBy("model").agg(
+        F.count_if(positive).alias("positives"),
+        F.count_if(~positive).alias("negatives"),
+        F.percentile_approx(F.when(positive, score), grid, SKETCH_ACCURACY).alias("of_positives"),
+        F.percentile_approx(F.when(~positive, score), grid, SKETCH_ACCURACY).alias("of_negatives"),
+        F.percentile_approx(score, [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias("quartiles"),
+    )
+    right = _share_outranking(F.col("of_positives"), F.col("of_negatives"))
+    wrong = _share_outranking(F.col("of_negatives"), F.col("of_positives"))
+    quartiles = [F.col("quartiles")[index].alias(name) for index, name in enumerate(("q1", "median", "q3"))]
+    return sketched.select("model", "positives", "negatives", ((1 + right - wrong) / 2).alias("approx_auc"), *quartiles)

@@ -1,8 +1,10 @@
 """Ordering within groups, where one group may hold a third of all rows.
 
-A plain window sends a whole group to one task. `newest` and `top_k` shrink each group before
-the shuffle. `numbered` and `running_sums` cut each group into ordered slices, work on the slices
-in parallel, and add the totals of the earlier slices.
+A plain window sends a whole group to one task. `newest` and `top_k` avoid that by shrinking each
+group before the shuffle. `numbered`, `shuffled` and `running_sums` cut each group into ordered
+slices, run a window per slice, and add the totals of the earlier slices as an offset.
+
+The sliced operators read their input more than once; checkpoint it first if it is costly.
 """
 
 from __future__ import annotations
@@ -15,19 +17,24 @@ from pyspark.sql import functions as F
 
 from vulnlake.session import parallelism
 
-SLICES_PER_TASK = 2
+# Slices are hashed to tasks, so each task needs several for the load to even out.
+SLICES_PER_TASK = 8
 _SLICE = "_slice"
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that is greatest by the `order` columns."""
+    """Per key, the row that is greatest by the `order` columns. Each task shuffles only its own winners."""
     others = [name for name in rows.columns if name not in keys]
     winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row"))
     return winners.select(*keys, "_row.*").select(*rows.columns)
 
 
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first `k` rows of each group, with their `place`. Every task keeps only its own first `k` per group."""
+    """The first `k` rows of each group, with their `place`.
+
+    Each task shuffles only its own first `k` per group, as long as `k` is within Spark's
+    `spark.sql.optimizer.windowGroupLimitThreshold` (1,000 by default).
+    """
     if not by:
         rows = rows.orderBy(*order).limit(k)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
@@ -41,40 +48,47 @@ def _slice_count(rows: DataFrame) -> int:
 def _sliced_by_quantiles(rows: DataFrame, column: str) -> DataFrame:
     """Cut a numeric column into ranges of about equally many rows. The cuts are fixed up front, so retries agree."""
     slices = _slice_count(rows)
-    cuts = rows.approxQuantile(column, [step / slices for step in range(1, slices)], 0.25 / slices)
+    cuts = rows.approxQuantile(column, [step / slices for step in range(1, slices)], 0.5 / slices)
     splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
     sliced = Bucketizer(splits=splits, inputCol=column, outputCol=_SLICE).transform(rows)
     return sliced.withColumn(_SLICE, F.col(_SLICE).cast("int"))
 
 
-def _accumulate(sliced: DataFrame, by: Sequence[str], leading: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    piece = [*by, *leading, _SLICE]
-    group = Window.partitionBy(*by)
-    earlier = group.orderBy(*leading, _SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+def _accumulate(
+    sliced: DataFrame, by: Sequence[str], slice_order: Sequence[str], row_order: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """Add `<amount>_so_far` and `<amount>_total` to rows whose groups are cut into slices by `slice_order`."""
+    slice_key = [*by, *slice_order]
+    whole_group = Window.partitionBy(*by)
+    earlier_slices = whole_group.orderBy(*slice_order).rowsBetween(Window.unboundedPreceding, -1)
+    slice_so_far = Window.partitionBy(*slice_key).orderBy(*row_order).rowsBetween(Window.unboundedPreceding, 0)
     offsets = (
-        sliced.groupBy(*piece)
+        sliced.groupBy(*slice_key)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
-            *piece,
-            *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_offset") for name in amounts),
-            *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
+            *slice_key,
+            *(F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"{name}_offset") for name in amounts),
+            *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts),
         )
     )
-    return sliced.join(offsets, piece).select(
+    within_slices = sliced.repartition(parallelism(sliced.sparkSession), *slice_key).withColumns(
+        {f"{name}_in_slice": F.sum(name).over(slice_so_far) for name in amounts}
+    )
+    # The window leaves the rows partitioned and sorted by slice, so a merge join moves only the offsets.
+    return within_slices.join(offsets.hint("merge"), slice_key).select(
         *(name for name in sliced.columns if name != _SLICE),
-        *((F.col(f"{name}_offset") + F.sum(name).over(within)).alias(f"{name}_so_far") for name in amounts),
+        *((F.col(f"{name}_offset") + F.col(f"{name}_in_slice")).alias(f"{name}_so_far") for name in amounts),
         *(f"{name}_total" for name in amounts),
     )
 
 
 def running_sums(rows: DataFrame, by: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
     """Add `<amount>_so_far` and `<amount>_total` per group, ascending by a numeric column unique in the group."""
-    return _accumulate(_sliced_by_quantiles(rows, order), by, [], [order], amounts)
+    return _accumulate(_sliced_by_quantiles(rows, order), by, [_SLICE], [order], amounts)
 
 
-def _counted(sliced: DataFrame, by: Sequence[str], leading: Sequence[str], order: Sequence[str]) -> DataFrame:
-    counted = _accumulate(sliced.withColumn("_row", F.lit(1)), by, leading, order, ["_row"])
+def _counted(sliced: DataFrame, by: Sequence[str], slice_order: Sequence[str], row_order: Sequence[str]) -> DataFrame:
+    counted = _accumulate(sliced.withColumn("_row", F.lit(1)), by, slice_order, row_order, ["_row"])
     return counted.drop("_row").withColumnsRenamed({"_row_so_far": "place", "_row_total": "group_rows"})
 
 
@@ -85,24 +99,27 @@ def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str], slice_on:
     before it must have few values. Neither they nor the group columns may be null.
     """
     slice_on = slice_on or order[0]
-    cut = list(order).index(slice_on)
-    return _counted(_sliced_by_quantiles(rows, slice_on), by, order[:cut], order[cut:])
+    leading = list(order).index(slice_on)
+    return _counted(_sliced_by_quantiles(rows, slice_on), by, [*order[:leading], _SLICE], order[leading:])
 
 
 def shuffled(rows: DataFrame, by: Sequence[str], keys: Sequence[str], seed: int) -> DataFrame:
-    """Like `numbered`, in a pseudo-random order that depends only on the seed and the rows' unique keys."""
+    """Like `numbered`, in a pseudo-random order that depends only on the seed and the rows' unique keys.
+
+    The order is that of a hash, whose leading bits give even slices without a pass for quantiles.
+    """
     slice_bits = (_slice_count(rows) - 1).bit_length()
-    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *keys))
-    sliced = drawn.withColumn(_SLICE, F.shiftright("_draw", 64 - slice_bits))
-    return _counted(sliced, by, [], ["_draw", *keys]).drop("_draw")
+    hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed), *keys))
+    sliced = hashed.withColumn(_SLICE, F.shiftright("_hash", 64 - slice_bits))
+    return _counted(sliced, by, [_SLICE], ["_hash", *keys]).drop("_hash")
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first `count` rows by unique numeric keys; only the keys are shuffled to find the last of them."""
     if count <= 0:
         return rows.limit(0)
-    last = numbered(rows.select(*order), [], order).where(F.col("place") == count).first()
-    if last is None:
+    last = numbered(rows.select(*order), [], order).where(F.col("place") == count).collect()
+    if not last:
         return rows
-    bound = F.struct(*(F.lit(last[name]).cast(rows.schema[name].dataType).alias(name) for name in order))
+    bound = F.struct(*(F.lit(last[0][name]).cast(rows.schema[name].dataType).alias(name) for name in order))
     return rows.where(F.struct(*order) <= bound)

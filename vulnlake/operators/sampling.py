@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnlake.functions.vocabulary import SAFE
-from vulnlake.operators.ranking import first_rows, numbered, shuffled
-from vulnlake.operators.statistics import count_by
+from vulnlake.functions.taxonomy import SAFE
+from vulnlake.operators.counting import count_by
+from vulnlake.operators.lookups import broadcast_if_small
+from vulnlake.operators.ranking import first_rows, numbered, shuffled, top_k
+from vulnlake.session import checkpointed
 
 SEED = 42
 TRAIN, TEST = "train", "test"
 MIN_CLASS_ROWS = 5
+TEST_SHARE = 0.2
+FOLDS = 5
 
 
 def equal_classes(
@@ -32,14 +36,29 @@ def with_safe_ratio(rows: DataFrame, order: Sequence[str], safe_per_vulnerable:
     return vulnerable.unionByName(first_rows(safe, order, safe_per_vulnerable * vulnerable.count()))
 
 
+def with_label_sizes(rows: DataFrame) -> DataFrame:
+    """Add the number of rows that have each row's `label` as `label_rows`."""
+    sizes = broadcast_if_small(checkpointed(count_by(rows, "label", name="label_rows")))
+    return rows.join(sizes, "label").select(*rows.columns, "label_rows")
+
+
 def without_rare_labels(rows: DataFrame, min_rows: int = MIN_CLASS_ROWS) -> DataFrame:
     """Drop labels too rare to learn, and add the size of each remaining one as `label_rows`."""
-    sizes = count_by(rows, "label", name="label_rows").where(F.col("label_rows") >= min_rows)
-    return rows.join(sizes, "label").select(*rows.columns, "label_rows")
+    return with_label_sizes(rows).where(F.col("label_rows") >= min_rows)
+
+
+def within_quotas(rows: DataFrame, quotas: DataFrame, group: str, order: Sequence[str], max_quota: int) -> DataFrame:
+    """The first rows of each group up to its `quota`, with their `place`. Groups without a quota give nothing."""
+    return top_k(rows, [group], order, max_quota).join(quotas, group).where(F.col("place") <= F.col("quota"))
 
 
 def stratified_split(
-    rows: DataFrame, label: str, keys: Sequence[str], test_share: float = 0.2, folds: int = 5, seed: int = SEED
+    rows: DataFrame,
+    label: str,
+    keys: Sequence[str],
+    test_share: float = TEST_SHARE,
+    folds: int = FOLDS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Add `label_rows`, a `split` with the exact test share of each label, and for train rows an even `fold`."""
     test_rows = F.floor(F.col("group_rows") * test_share + 0.5)
@@ -53,7 +72,10 @@ def stratified_split(
 
 
 def class_weights(rows: DataFrame) -> DataFrame:
-    """Per `label`: its index in text order, its size and share, and two weights that offset imbalance."""
+    """Per `label`: its index in text order, its size and share, and two weights that offset imbalance.
+
+    The windows run after the aggregation and see one row per class.
+    """
     labels = Window.orderBy("label")
     all_labels = labels.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     samples, total, classes = F.col("samples"), F.sum("samples").over(all_labels), F.count("*").over(all_labels)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import ladder, once
+from vulnlake.functions.columns import computed_once, first_match
 from vulnlake.functions.text import contains_any, decode_dropping_invalid, ends_with_any, line_count, unix_newlines
 from vulnlake.operators.ranking import newest
 
@@ -26,14 +26,17 @@ LANGUAGE_ENDINGS = {
     "c": (".c",),
     "cpp": (".cpp", ".cc"),
 }
+# Parts of a path that mark installed or generated code.
 DEPENDENCY_FOLDERS = ("venv", "node_modules", "__pycache__")
 
 
 def is_readable() -> Column:
+    """Whether the file came with text or with bytes."""
     return F.col("content").isNotNull() | F.col("raw_bytes").isNotNull()
 
 
 def is_scannable(endings: Sequence[str] = SCANNABLE_ENDINGS) -> Column:
+    """Whether the file has one of the endings and lies outside dependency and version-control folders."""
     path = F.col("file_path")
     return ends_with_any(path, endings) & ~contains_any(path, (*DEPENDENCY_FOLDERS, ".git"))
 
@@ -44,32 +47,33 @@ def file_text() -> Column:
 
 
 def texts(files: DataFrame, endings: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """The id, place and `text` of each readable file, optionally only of those with the given endings."""
+    """The id, repository, path and `text` of each readable file, or of those with the given endings."""
     if endings is not None:
         files = files.where(ends_with_any(F.col("file_path"), endings))
-    return files.where(is_readable()).select("file_id", "repo", "file_path", *keep, once(file_text()).alias("text"))
+    text = computed_once(file_text()).alias("text")
+    return files.where(is_readable()).select("file_id", "repo", "file_path", *keep, text)
 
 
 def unreadable(files: DataFrame) -> DataFrame:
+    """The files that have no text, for jobs to record instead of passing over them in silence."""
     return files.where(~is_readable()).select("file_id", "repo", "file_path")
 
 
 def listing(files: DataFrame, endings: Sequence[str] = SCANNABLE_ENDINGS) -> DataFrame:
     """Every scannable file with its ending, how well it could be read, its text and its size."""
-    text = F.col("text")
-    return files.where(is_scannable(endings)).withColumn("text", file_text()).select(
+    decoded, text = files.where(is_scannable(endings)).withColumn("text", file_text()), F.col("text")
+    return decoded.select(
         "file_id",
         "repo",
         "file_path",
-        ladder((F.col("file_path").endswith(ending), ending) for ending in endings).alias("extension"),
-        ladder([(F.col("content").isNotNull(), "ok"), (is_readable(), "repaired")], "unreadable").alias("status"),
+        first_match((F.col("file_path").endswith(ending), ending) for ending in endings).alias("extension"),
+        first_match([(F.col("content").isNotNull(), "ok"), (is_readable(), "repaired")], "unreadable").alias("status"),
         text,
         F.length(text).alias("chars"),
         line_count(text).alias("line_count"),
     )
 
 
-def current_ids(files: DataFrame) -> DataFrame:
-    """The `file_id` of each path's latest commit, beside its `repo`. File contents stay out of the shuffle."""
-    versions = files.select("repo", "file_path", "committed_at", "file_id")
-    return newest(versions, ["repo", "file_path"], ["committed_at", "file_id"]).select("repo", "file_id")
+def current_versions(versions: DataFrame) -> DataFrame:
+    """The latest commit of each path, whichever version arrived last."""
+    return newest(versions, ["repo", "file_path"], ["committed_at", "file_id"])

@@ -4,49 +4,77 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import constant
-from vulnlake.operators.ranking import running_sums
+from vulnlake.functions.columns import aliased, constant, constant_rows, record
+from vulnlake.operators.counting import count_by
+from vulnlake.operators.ranking import numbered, running_sums
 from vulnlake.session import checkpointed
 
-OVERALL = "ALL"
+# Spark's exact percentile holds a group's distinct values in memory; it is used up to this many.
+MAX_VALUES_IN_MEMORY = 100_000
 FENCE_TOLERANCE = 1e-9
 SMALLEST_DENSITY = 1e-12
 
 
-def with_overall(rows: DataFrame, group: str) -> DataFrame:
-    """Count every row under its own group and once more under 'ALL'."""
-    return rows.withColumn(group, F.explode(F.array(group, F.lit(OVERALL))))
-
-
 def value_counts(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """Per group, each distinct non-null `value` with its number of `rows`, computed once for reuse."""
     values = rows.select(*by, F.col(column).alias("value")).where(F.col("value").isNotNull())
-    return checkpointed(values.groupBy(*by, "value").agg(F.count("*").alias("rows")))
+    return checkpointed(count_by(values, *by, "value", name="rows"))
 
 
-def quantiles(counts: DataFrame, by: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """Exact, linearly interpolated quantiles per group, from `value_counts`."""
+def _interpolated(fraction: float) -> Column:
+    """An aggregate over `running_sums` of value counts: the value at that fraction of the sorted rows."""
+    position = (F.col("rows_total") - 1) * fraction
+    below = F.min(F.when(F.col("rows_so_far") > F.floor(position), F.col("value")))
+    above = F.min(F.when(F.col("rows_so_far") > F.ceil(position), F.col("value")))
+    share = F.max(position - F.floor(position))
+    return F.when(below == above, below).otherwise(below * (1 - share) + above * share)
 
-    def quantile(fraction: float) -> Column:
-        position = (F.col("rows_total") - 1) * fraction
-        below = F.min(F.when(F.col("rows_so_far") > F.floor(position), F.col("value")))
-        above = F.min(F.when(F.col("rows_so_far") > F.ceil(position), F.col("value")))
-        share = F.max(position - F.floor(position))
-        return F.when(below == above, below).otherwise(below * (1 - share) + above * share)
 
-    ranked = running_sums(counts, by, "value", ["rows"])
-    return ranked.groupBy(*by).agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
+def quantiles(
+    counts: DataFrame, by: Sequence[str], fractions: Mapping[str, float], max_in_memory: int = MAX_VALUES_IN_MEMORY
+) -> DataFrame:
+    """From `value_counts`: exact, linearly interpolated quantiles per group, one column per named fraction."""
+    if counts.count() <= max_in_memory:
+        measures = {name: F.percentile("value", fraction, F.col("rows")) for name, fraction in fractions.items()}
+    else:
+        counts = running_sums(counts, by, "value", ["rows"])
+        measures = {name: _interpolated(fraction) for name, fraction in fractions.items()}
+    return counts.groupBy(*by).agg(*aliased(measures))
 
 
 def median(rows: DataFrame, column: str) -> float | None:
+    """The exact median of a column's non-null values; None if there are none."""
     return quantiles(value_counts(rows, [], column), [], {"median": 0.5}).first()["median"]
 
 
+@dataclass(frozen=True)
+class CutOff:
+    """Where the rows with the highest scores end: at this score, and among rows tied there, at this key."""
+
+    score: float
+    key: int
+
+    @classmethod
+    def after(cls, count: int, rows: DataFrame, score: str, key: str) -> CutOff:
+        """The cut-off that exactly `count` rows reach. Tied rows are ranked in a second step, as they may be many."""
+        ranked = running_sums(value_counts(rows, [], score), [], "value", ["rows"])
+        higher = F.col("rows_total") - F.col("rows_so_far")
+        holds_the_last = (higher < count) & (higher + F.col("rows") >= count)
+        ((last_score, above),) = ranked.where(holds_the_last).select("value", higher).collect()
+        tied = numbered(rows.where(F.col(score) == last_score).select(key), [], [key])
+        (last,) = tied.where(F.col("place") == count - above).collect()
+        return cls(last_score, last[key])
+
+    def reached(self, score: Column, key: Column) -> Column:
+        return (score > self.score) | ((score == self.score) & (key <= self.key))
+
+
 def box_plot(rows: DataFrame, group: str, column: str) -> DataFrame:
     """Per group: quartiles, the whiskers within 1.5 interquartile ranges, and the outliers beyond them."""
     counts = value_counts(rows, [group], column)
@@ -70,15 +98,15 @@ def box_plot(rows: DataFrame, group: str, column: str) -> DataFrame:
 
 def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
     """The `rows` in each of `bins` equally wide bins over the column's range; the last bin includes its end."""
-    values = rows.select(column).dropna()
+    spark, values = rows.sparkSession, rows.select(column).dropna()
     low, high = values.agg(F.min(column), F.max(column)).first()
     if low is None:
-        return rows.sparkSession.createDataFrame([], "bin int, bin_start double, bin_end double, rows bigint")
+        return constant_rows(spark, [], "bin int, bin_start double, bin_end double, rows bigint")
     if low == high:
         low, high = low - 0.5, high + 0.5
-    place = F.least(F.floor((bins * (F.col(column) - low)) / (high - low)), F.lit(bins - 1))
-    every_bin = rows.sparkSession.range(bins, numPartitions=1).select(F.col("id").alias("bin"), F.lit(0).alias("rows"))
-    counts = every_bin.union(values.select(place, F.lit(1))).groupBy("bin").agg(F.sum("rows").alias("rows"))
+    bin_of_value = F.least(F.floor((bins * (F.col(column) - low)) / (high - low)), F.lit(bins - 1))
+    every_bin = spark.range(bins, numPartitions=1).select(F.col("id").alias("bin"), F.lit(0).alias("rows"))
+    counts = every_bin.union(values.select(bin_of_value, F.lit(1))).groupBy("bin").agg(F.sum("rows").alias("rows"))
     return counts.select(
         F.col("bin").cast("int"),
         (low + F.col("bin") * (high - low) / bins).alias("bin_start"),
@@ -88,18 +116,20 @@ def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
 
 
 def density_curve(rows: DataFrame, column: str, points: int) -> DataFrame:
-    """A Gaussian kernel density with Scott's bandwidth, on a grid twice as wide as the column's range."""
+    """A Gaussian kernel density with Scott's bandwidth, on a grid twice as wide as the column's range.
+
+    Equal values are counted first, so the kernel is evaluated per distinct value and not per row.
+    """
     values = rows.select(column).dropna()
     count, low, high, deviation = values.agg(F.count("*"), F.min(column), F.max(column), F.stddev_samp(column)).first()
     if low == high:
-        return rows.sparkSession.createDataFrame([], "point int, x double, density double")
+        return constant_rows(rows.sparkSession, [], "point int, x double, density double")
     width, bandwidth = high - low, deviation * count**-0.2
     x = low - width / 2 + 2 * width * F.col("point") / (points - 1)
     distance = (x - F.col(column)) / bandwidth
-    density = F.sum(F.col("count") * F.exp(-0.5 * distance * distance)) / (count * bandwidth * math.sqrt(math.tau))
+    density = F.sum(F.col("rows") * F.exp(-0.5 * distance * distance)) / (count * bandwidth * math.sqrt(math.tau))
     return (
-        values.groupBy(column)
-        .count()
+        count_by(values, column, name="rows")
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .groupBy("point")
         .agg(F.when(density >= SMALLEST_DENSITY, density).otherwise(0.0).alias("density"))
@@ -110,17 +140,17 @@ def density_curve(rows: DataFrame, column: str, points: int) -> DataFrame:
 def correlations(features: DataFrame) -> DataFrame:
     """Pearson's correlation of every two columns, each over the rows where both are present, in one pass."""
     names = features.columns
-    slots = [{"a": a, "b": b} for a, b in combinations_with_replacement(range(len(names)), 2)]
+    upper_half = [{"a": a, "b": b} for a, b in combinations_with_replacement(range(len(names)), 2)]
     vectors = features.select(F.array(*(F.col(name).cast("double") for name in names)).alias("values"))
     # A row without values keeps every two columns in the result even if the input is empty.
-    placeholder = features.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("array<double>"))
+    placeholder = constant_rows(features.sparkSession, [{}], "values array<double>")
     x, y = F.get("values", F.col("a")), F.get("values", F.col("b"))
     both = x.isNotNull() & y.isNotNull()
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    upper_half = (
+    measured = (
         vectors.union(placeholder)
-        .select("values", F.inline(constant(slots, "array<struct<a: int, b: int>>")))
+        .select("values", F.inline(constant(upper_half, "array<struct<a: int, b: int>>")))
         .select("a", "b", F.when(both, x).alias("x"), F.when(both, y).alias("y"))
         .groupBy("a", "b")
         .agg(
@@ -128,16 +158,6 @@ def correlations(features: DataFrame) -> DataFrame:
             F.when(varies, F.when(F.col("a") == F.col("b"), 1.0).otherwise(pearson)).alias("correlation"),
         )
     )
-    a, b = (F.get(constant(names, "array<string>"), F.col(slot)) for slot in "ab")
-    mirrored = F.array(*(F.struct(p.alias("feature_a"), q.alias("feature_b")) for p, q in ((a, b), (b, a))))
-    return upper_half.select(F.inline(F.array_distinct(mirrored)), "pairs", "correlation")
-
-
-def count_by(rows: DataFrame, *columns: str | Column, name: str = "findings") -> DataFrame:
-    return rows.groupBy(*columns).agg(F.count("*").alias(name))
-
-
-def count_with_zeros(rows: DataFrame, column: str, always: Sequence[str], name: str = "findings") -> DataFrame:
-    """Count rows per value; the values in `always` are listed even if they never occur."""
-    zeros = rows.sparkSession.range(1, numPartitions=1).select(F.explode(constant(always, "array<string>")), F.lit(0))
-    return rows.select(column, F.lit(1).alias(name)).union(zeros).groupBy(column).agg(F.sum(name).alias(name))
+    a, b = (F.get(constant(names, "array<string>"), F.col(side)) for side in "ab")
+    both_orders = F.array_distinct(F.array(record(feature_a=a, feature_b=b), record(feature_a=b, feature_b=a)))
+    return measured.select(F.inline(both_orders), "pairs", "correlation")

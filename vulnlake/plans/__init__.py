@@ -1,5 +1,9 @@
-"""The jobs. Each takes a session and the folder of input tables, and returns its result as a DataFrame.
+"""The batch jobs, one package per area of work.
 
-Jobs that write also take `output_dir`. A `.sql` file beside a job states the same result
-independently, in DuckDB's dialect; `vulnlake.plans.specifications` assembles these for the tests.
+A job takes a session and the folder of input tables, and returns its result as a DataFrame. Jobs
+that write also take `output_dir`, and publish a new version under `<output_dir>/<job name>`. A job
+that needs a saved training set or model builds it first if that folder has none. Keyword-only
+parameters become options of the command line.
+
+A `.sql` file beside a job states the same result independently; see `specifications`.
 """

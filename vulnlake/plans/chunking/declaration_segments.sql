@@ -1,7 +1,8 @@
 -- uses: file_lines
 WITH marked AS (
     SELECT *, sum((line_no = 1 OR regexp_matches(line,
-        '^\s*((def|function|public|private|protected|class)\s|const\s+\w+\s*=\s*\(|(get|post)\s+[''"]|app\.(get|post|put))'
+        '^\s*((def|function|public|private|protected|class)\s|const\s+\w+\s*=\s*\('
+        || '|(get|post)\s+[''"]|app\.(get|post|put))'
     ))::INT) OVER (PARTITION BY file_id ORDER BY line_no) AS segment
     FROM file_lines
     WHERE regexp_matches(file_path, '\.(py|js|java|php|rb|go)$')

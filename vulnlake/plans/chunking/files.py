@@ -1,4 +1,8 @@
-"""Loading source trees and cutting their files in each of the ways that the scanners and miners use."""
+"""Loading source trees and cutting their files in each of the ways that the scanners and miners use.
+
+All of these jobs read `source_files`, and every version or copy of a file counts by itself. Line
+ends are unified first, lines are numbered from 1, and an unreadable file gives no chunks.
+"""
 
 from __future__ import annotations
 
@@ -29,7 +33,14 @@ def own_function_chunks(workspace: Workspace) -> DataFrame:
 def source_tree_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, extensions: Sequence[str] = SCANNABLE_ENDINGS
 ) -> DataFrame:
-    """Pick the scannable files outside dependency folders, decode them, and record the unreadable ones."""
+    """Pick the files that a scan should look at, and decode each to clean text.
+
+    Dependency and version-control folders are skipped. Bytes that are not UTF-8 are dropped, which
+    gives the file the `status` 'repaired'.
+
+    Output: `unreadable`, the picked files that have no text.
+    Result: one row per picked file, with its text and size.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     files = workspace.table("source_files")
     with workspace.publish("source_tree_load") as folder:
@@ -38,44 +49,70 @@ def source_tree_load(
 
 
 def line_windows(spark: SparkSession, data_dir: str, *, size: int = 30, step: int = 15) -> DataFrame:
-    """Cut every source file into overlapping windows of lines."""
+    """Cut every source file into windows of lines, which overlap so that no flaw falls between two.
+
+    Result: one row per window that is not blank; the last windows of a file may be shorter than `size`.
+    """
     return chunks_of(Workspace(spark, data_dir), chunking.line_windows(size, step)).select(*_SPAN, "code")
 
 
 def c_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut C and C++ files into functions, or into line windows where too few functions are found."""
+    """Cut C and C++ files into functions, or into 70-line windows where fewer than four are found.
+
+    Result: one row per chunk of at least 50 characters. Shorter ones leave gaps in `chunk_index`.
+    """
     chunks = chunks_of(Workspace(spark, data_dir), chunking.c_functions, C_ENDINGS)
     return chunks.select("file_id", "chunk_index", "kind", "line_start", "line_end", "code")
 
 
 def c_chunk_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick from each C chunk a short excerpt for reports that skips leading comments and includes."""
+    """Pick from each C chunk a short excerpt for reports that skips leading comments and includes.
+
+    Result: one row per chunk of `c_chunks`, with the excerpt and the line of the file at which it starts.
+    """
     chunks = chunks_of(Workspace(spark, data_dir), chunking.c_functions, C_ENDINGS)
     return chunking.with_snippets(chunks).select("file_id", "chunk_index", "snippet_line", "snippet")
 
 
 def function_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut server code into `def` functions, or into groups of five lines where there are none."""
+    """Cut a project's own server code into `def` functions, or into groups of five lines where there are none.
+
+    Result: one row per chunk of at least 20 characters. Shorter ones leave gaps in `chunk_index`.
+    """
     chunks = own_function_chunks(Workspace(spark, data_dir))
     return chunks.select("file_id", "chunk_index", "kind", "line_start", "code")
 
 
 def marker_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split any source file at lines that mark a function, a route or a class."""
+    """Split any source file, whatever its language, at lines that mark a function, a route or a class.
+
+    Result: one row per segment. Segments do not overlap, and every readable file has at least one.
+    """
     return chunks_of(Workspace(spark, data_dir), chunking.marker_segments).select(*_SPAN, "code")
 
 
 def declaration_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split server code at declarations, or into eight-line windows where that gives too few or too long pieces."""
+    """Split server code at declarations, or into eight-line windows where that gives too few or too long pieces.
+
+    Result: one row per chunk; all chunks of a file have the same `kind`.
+    """
     chunks = chunks_of(Workspace(spark, data_dir), chunking.declaration_segments, SERVER_ENDINGS)
     return chunks.select(*_SPAN, "kind", "code")
 
 
 def java_brace_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut Java files into top-level blocks whose braces balance."""
+    """Cut Java files into top-level blocks whose braces balance.
+
+    Braces in strings and comments count too, so a file that never balances gives no block.
+
+    Result: one row per block.
+    """
     return chunks_of(Workspace(spark, data_dir), chunking.brace_blocks, [".java"]).select(*_SPAN, "code")
 
 
 def python_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut Python files into top-level functions and classes that end where the indentation does."""
+    """Cut Python files into top-level functions and classes that end where the indentation does.
+
+    Result: one row per block, including the code before the first definition and blank blocks.
+    """
     return chunks_of(Workspace(spark, data_dir), chunking.indented_blocks, [".py"]).select(*_SPAN, "code")

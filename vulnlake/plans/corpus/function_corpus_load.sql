@@ -1,5 +1,6 @@
 SELECT line_id, code,
-    if(vulnerable, 'CWE-' || coalesce(nullif(regexp_extract(record ->> 'cwe', '[0-9]+'), ''), 'Unknown'), 'SAFE') AS label,
+    if(vulnerable, 'CWE-' || coalesce(nullif(regexp_extract(record ->> 'cwe', '[0-9]+'), ''), 'Unknown'), 'SAFE')
+        AS label,
     coalesce(record ->> 'project', '') AS project, vulnerable
 FROM (
     SELECT *, record ->> 'func' AS code, coalesce(try_cast(record ->> 'target' AS DOUBLE) = 1, false) AS vulnerable

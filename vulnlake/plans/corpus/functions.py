@@ -1,109 +1,95 @@
-"""Training samples from labelled C functions and from the records of fixing commits."""
+"""Training samples from labelled C functions and from the records of fixing commits.
+
+A sample has `code`, a boolean `vulnerable`, and a `label`: SAFE, a weakness id, or CWE-Unknown.
+Repeated texts are kept, even where their labels disagree.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import named, once
-from vulnlake.functions.documents import json_object, json_problem
-from vulnlake.functions.text import has_content, or_blank
-from vulnlake.functions.vocabulary import SAFE, UNKNOWN_CWE, cwe_from, is_cwe
-from vulnlake.operators.sampling import equal_classes
-from vulnlake.operators.statistics import count_by
+from vulnlake.operators import corpus
+from vulnlake.operators.counting import count_by
+from vulnlake.operators.sampling import with_label_sizes
 from vulnlake.session import checkpointed
-from vulnlake.sources.landed import require_fix_fields
-from vulnlake.sources.schemas import LABELLED_FUNCTION
 from vulnlake.sources.workspace import Workspace
 
-MIN_FUNCTION_LENGTH = 50
-MIN_FIXED_FUNCTION_LENGTH = 51
-MIN_SUMMARY_LENGTH = 101
-_TOO_SHORT = "too short"
-
 
 def _parsed_lines(workspace: Workspace) -> DataFrame:
-    """Every non-blank line as a sample, parsed once; `problem` says why one cannot be used."""
-    line, record = F.col("line"), F.col("record")
-    vulnerable = record["target"].eqNullSafe(1.0)
-    too_short = F.when(F.length(or_blank(record["func"])) < MIN_FUNCTION_LENGTH, _TOO_SHORT)
-    fields = {
-        "code": record["func"],
-        "label": F.when(vulnerable, cwe_from(record["cwe"], r"(\d+)")).otherwise(SAFE),
-        "project": or_blank(record["project"]),
-        "vulnerable": vulnerable,
-        "problem": F.coalesce(json_problem(line, record), too_short),
-        "malformed_line": F.when(record.isNull(), line),
-    }
-    lines = workspace.table("function_lines").where(has_content(line))
-    parsed = lines.withColumn("record", once(json_object(line, LABELLED_FUNCTION)))
-    return checkpointed(parsed.select("line_id", *named(fields)))
-
-
-def _samples(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("problem").isNull()).select("line_id", "code", "label", "project", "vulnerable")
+    return checkpointed(corpus.parse_function_lines(workspace.table("function_lines")))
+
+
+def balanced_corpus(workspace: Workspace) -> DataFrame:
+    """Equally many vulnerable and safe samples from the labelled functions and the flaw summaries."""
+    functions = corpus.function_samples(_parsed_lines(workspace))
+    return corpus.balanced_corpus(functions, corpus.summary_samples(workspace.table("fix_records")))
+
+
+def _save_samples(workspace: Workspace, job: str, samples: DataFrame) -> DataFrame:
+    with workspace.publish(job) as folder:
+        saved = folder.write_table("samples", samples)
+        folder.write_reports(counts=count_by(saved, "vulnerable", "label", name="samples"))
+    return saved
 
 
 def function_corpus_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read labelled C functions from JSON Lines into clean samples, and quarantine the malformed lines."""
+    """Read labelled C functions from JSON Lines into clean samples.
+
+    Input: `function_lines`.
+    Output: `quarantine` of lines that are no JSON object; `counts` that account for every non-blank line.
+    Result: one row per function of at least 50 characters.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     parsed = _parsed_lines(workspace)
-    is_sample, vulnerable = F.col("problem").isNull(), F.col("vulnerable")
-    counts = {
-        "vulnerable": F.count_if(is_sample & vulnerable),
-        "safe": F.count_if(is_sample & ~vulnerable),
-        "too_short": F.count_if(F.col("problem") == _TOO_SHORT),
-        "malformed": F.count("malformed_line"),
-    }
-    quarantine = parsed.select("line_id", F.col("malformed_line").alias("line"), "problem").dropna()
     with workspace.publish("function_corpus_load") as folder:
-        folder.write_reports(quarantine=quarantine, counts=parsed.agg(*named(counts)))
-    return _samples(parsed)
+        folder.write_reports(quarantine=corpus.malformed_lines(parsed), counts=corpus.load_counts(parsed))
+    return corpus.function_samples(parsed)
 
 
-def balanced_corpus(workspace: Workspace) -> DataFrame:
-    """Equally many vulnerable and safe samples: functions first, then summaries of fixed flaws."""
-    functions = _samples(_parsed_lines(workspace)).select(
-        F.lit("functions").alias("origin"), F.col("line_id").alias("origin_id"), "code", "label", "vulnerable"
-    )
-    summaries = (
-        workspace.table("fix_records")
-        .where(F.length("summary") >= MIN_SUMMARY_LENGTH)
-        .select(F.lit("summaries"), "record_id", "summary", cwe_from(F.col("cwe_id"), r"CWE-(\d+)"), F.lit(True))
-    )
-    return equal_classes(functions.union(summaries), "vulnerable", ["origin", "origin_id"], slice_on="origin_id")
+def function_corpus_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Combine labelled functions and flaw summaries into one corpus with balanced classes.
 
+    Vulnerable functions are scarce, so the summaries of fixed flaws follow them as further
+    vulnerable samples. The larger class is then cut to the size of the smaller, in input order.
 
-def function_corpus_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Combine labelled functions and flaw summaries into one saved corpus with balanced classes."""
+    Input: `function_lines`, `fix_records`.
+    Output: `samples`, `totals` and `labels`; each run supersedes the corpus before it.
+    Result: one row per sample, with its position in its class and the size of its label.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
-    totals = {
-        "samples": F.count("*"),
-        "vulnerable": F.count_if("vulnerable"),
-        "safe": F.count_if(~F.col("vulnerable")),
-        "sources": F.sort_array(F.collect_set("origin")),
-    }
     with workspace.publish("function_corpus_build") as folder:
-        corpus = folder.write_table("samples", balanced_corpus(workspace))
-        labels = count_by(corpus, "label", name="label_rows")
-        folder.write_reports(totals=corpus.agg(*named(totals)), labels=labels)
-    return corpus.join(labels, "label").select(*corpus.columns, "label_rows")
+        samples = folder.write_table("samples", balanced_corpus(workspace))
+        totals = samples.agg(
+            F.count("*").alias("samples"),
+            F.count_if("vulnerable").alias("vulnerable"),
+            F.count_if(~F.col("vulnerable")).alias("safe"),
+            F.sort_array(F.collect_set("origin")).alias("sources"),
+        )
+        folder.write_reports(totals=totals, labels=count_by(samples, "label", name="samples"))
+    return with_label_sizes(samples)
 
 
 def fix_function_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the records of fixing commits into saved samples of each function as it was before the fix."""
+    """Turn the records of fixing commits into samples of each function as it was before the fix.
+
+    Stops with an `InputError` if the records lack the column `func_before` or `vul`.
+
+    Input: `fix_records`.
+    Output: `samples` and their `counts` per class.
+    Result: one row per record with a clear verdict and more than 50 characters of code.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    samples = corpus.fixed_function_samples(workspace.table("fix_records"))
+    return _save_samples(workspace, "fix_function_extract", samples)
+
+
+def fix_summary_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the flaw summaries of fixing commits into samples, with their weakness ids cleaned up.
+
+    Input: `fix_records`.
+    Output: `samples` and their `counts` per class.
+    Result: one row per record whose summary has more than 100 characters.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
-    stored = workspace.data / "fix_records.parquet"
-    if stored.exists():
-        require_fix_fields(spark.read.parquet(stored.path).columns, stored)
-    code, cwe_id, vulnerable = F.col("func_before"), F.col("cwe_id"), F.col("vul") == "1"
-    label = F.when(~vulnerable, SAFE).when(is_cwe(cwe_id), cwe_id).otherwise(UNKNOWN_CWE)
-    extracted = (
-        workspace.table("fix_records")
-        .where(F.col("vul").isin("0", "1") & (F.length(code) >= MIN_FIXED_FUNCTION_LENGTH))
-        .select("record_id", code.alias("code"), label.alias("label"), vulnerable.alias("vulnerable"))
-    )
-    with workspace.publish("fix_function_extract") as folder:
-        samples = folder.write_table("samples", extracted)
-        folder.write_reports(counts=count_by(samples, "vulnerable", "label", name="samples"))
-    return samples
+    return _save_samples(workspace, "fix_summary_extract", corpus.summary_samples(workspace.table("fix_records")))

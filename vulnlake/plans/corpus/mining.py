@@ -1,88 +1,53 @@
-"""Training samples mined from repositories and labelled by rules."""
+"""Training sets mined from `source_files`, with rules standing in for human labels."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import any_of, named, once
 from vulnlake.functions.code_features import indicator_features
+from vulnlake.functions.columns import aliased
 from vulnlake.functions.patterns import searchable
-from vulnlake.functions.text import ends_with_any, trimmed_length
-from vulnlake.functions.vocabulary import SAFE
-from vulnlake.functions.weakness_rules import java_weakness, web_weaknesses
-from vulnlake.operators import chunking
-from vulnlake.operators.sampling import with_safe_ratio
-from vulnlake.operators.source_trees import LANGUAGE_ENDINGS, texts, unreadable
-from vulnlake.operators.statistics import count_by
-from vulnlake.session import checkpointed
+from vulnlake.functions.taxonomy import SAFE
+from vulnlake.operators.counting import count_by
+from vulnlake.operators.mining import java_windows, minable_files, mined_samples
+from vulnlake.operators.source_trees import unreadable
 from vulnlake.sources.workspace import Workspace
 
-# Paths that hold no production code.
-UNMINED_PATHS = r"(?i)test|example|sample|\.git"
-MIN_CHUNK_LENGTH = 51
 
+def repository_mining(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mine the production code of repositories into samples labelled by the web weakness rules.
 
-def _minable_files(files: DataFrame) -> DataFrame:
-    path, language = F.col("file_path"), F.col("repo_language")
-    in_own_language = any_of((language == name) & ends_with_any(path, ends) for name, ends in LANGUAGE_ENDINGS.items())
-    return files.where(in_own_language & ~path.rlike(UNMINED_PATHS))
-
-
-def _cut_by_language(text: Column, lines: Column) -> Column:
-    language = F.col("repo_language")
-    return (
-        F.when(language == "java", chunking.brace_blocks(text, lines))
-        .when(language == "python", chunking.indented_blocks(text, lines))
-        .otherwise(chunking.line_windows(60, 30)(text, lines))
-    )
-
-
-def _substantial(chunks: DataFrame) -> DataFrame:
-    return chunks.where(trimmed_length(F.col("code")) >= MIN_CHUNK_LENGTH)
-
-
-def mined_samples(workspace: Workspace) -> DataFrame:
-    """One row per chunk and weakness that the rules find in it, or one row labelled SAFE."""
-    files = texts(_minable_files(workspace.table("source_files", spread=True)), keep=["repo_language"])
-    chunks, code = searchable(_substantial(chunking.cut(files, _cut_by_language)))
-    return (
-        chunks.withColumn("cwes", once(web_weaknesses(code)))
-        .withColumn("label", F.explode_outer("cwes"))
-        .fillna(SAFE, ["label"])
-        .select("file_id", "line_start", "label", "repo", "line_end", "cwes", "code", "file_path", "repo_language")
-    )
-
+    Only files in the repository's declared language are used, and no tests or examples. Java and
+    Python are cut into top-level blocks, other languages into half-overlapping 60-line windows.
 
-def repository_mining(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Mine repositories into a saved training set: chunks cut by language and labelled by weakness rules."""
+    Output: `samples` with repository, path and language; `totals`; `by_cwe`; `unreadable` files.
+    Result: one row per chunk and weakness found in it, or a single row labelled SAFE.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     vulnerable = F.col("label") != SAFE
     with workspace.publish("repository_mining") as folder:
-        samples = folder.write_table("samples", mined_samples(workspace).withColumnRenamed("repo_language", "language"))
+        samples = folder.write_table("samples", mined_samples(workspace.table("source_files", spread=True)))
         folder.write_reports(
             totals=samples.agg(F.count_if(vulnerable).alias("vulnerable"), F.count_if(~vulnerable).alias("safe")),
             by_cwe=count_by(samples.where(vulnerable), "label", name="samples"),
-            unreadable=unreadable(_minable_files(workspace.table("source_files"))),
+            unreadable=unreadable(minable_files(workspace.table("source_files"))),
         )
     return samples.drop("file_path", "language")
 
 
-def java_windows(workspace: Workspace) -> DataFrame:
-    """The windows of Java files under their file's label: all with a weakness, and as many safe ones."""
-    files, text = searchable(texts(workspace.table("source_files", spread=True), [".java"]), "text")
-    labelled = files.select("file_id", once(java_weakness(text)).alias("label"), "text")
-    windows = _substantial(chunking.cut(labelled, chunking.line_windows(60, 40)))
-    kept = checkpointed(windows.select("file_id", "line_start", "line_end", "label", "code"))
-    return with_safe_ratio(kept, ["file_id", "line_start"], safe_per_vulnerable=1)
+def java_dataset_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build a balanced set of 60-line Java windows, each labelled with the first weakness of its whole file.
 
+    All windows of flawed files are kept, and as many windows of safe files, in file order.
 
-def java_dataset_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build a saved, balanced set of rule-labelled Java windows with their indicator features."""
+    Output: `windows` with their indicator features; `counts` per label.
+    Result: one row per kept window.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
-    windows = java_windows(workspace)
+    windows = java_windows(workspace.table("source_files", spread=True))
     rows, code = searchable(windows)
     with workspace.publish("java_dataset_build") as folder:
-        written = folder.write_table("windows", rows.select(*windows.columns, *named(indicator_features(code))))
-        folder.write_reports(counts=count_by(written, "label", name="windows"))
-    return written.select(*windows.columns)
+        saved = folder.write_table("windows", rows.select(*windows.columns, *aliased(indicator_features(code))))
+        folder.write_reports(counts=count_by(saved, "label", name="windows"))
+    return saved.select(*windows.columns)

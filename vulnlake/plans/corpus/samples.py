@@ -1,4 +1,8 @@
-"""Sampling, splitting and weighing the labelled snippets."""
+"""Sampling, splitting and weighing the labelled snippets of `code_samples`.
+
+"First" always means by `sample_id`, and "random" by a seeded hash of it, so results never depend
+on how the table is stored. Snippets without the label that a job needs are left out.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,9 @@ from pyspark.sql import functions as F
 from vulnlake.functions.text import has_content
 from vulnlake.operators import sampling
 from vulnlake.operators.catalog import keyword_matches
-from vulnlake.operators.ranking import shuffled, top_k
-from vulnlake.operators.statistics import count_by
+from vulnlake.operators.counting import count_by
+from vulnlake.operators.ranking import shuffled
+from vulnlake.operators.sampling import FOLDS, MIN_CLASS_ROWS, SEED, TEST_SHARE
 from vulnlake.session import checkpointed
 from vulnlake.sources.workspace import Workspace
 
@@ -20,46 +25,62 @@ def _class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark, data_dir).table("code_samples").select("sample_id", F.col("cwe_id").alias("label")).dropna()
 
 
-def balanced_shuffled_sample(
-    spark: SparkSession, data_dir: str, *, size: int = 20_000, seed: int = sampling.SEED
-) -> DataFrame:
-    """Take equally many vulnerable and safe snippets, at most `size` in all, in a repeatable shuffled order."""
+def balanced_shuffled_sample(spark: SparkSession, data_dir: str, *, size: int = 20_000, seed: int = SEED) -> DataFrame:
+    """Take the first vulnerable and safe snippets, equally many and at most `size` in all, and shuffle them.
+
+    Result: one row per chosen snippet, with its position in its class and in the shuffled order.
+    """
     samples = Workspace(spark, data_dir).table("code_samples").select("sample_id", "is_vulnerable")
     chosen = checkpointed(sampling.equal_classes(samples, "is_vulnerable", ["sample_id"], per_class=size // 2))
     return shuffled(chosen, [], ["sample_id"], seed).select(*chosen.columns, F.col("place").alias("shuffle_position"))
 
 
 def ratio_sample(
-    spark: SparkSession, data_dir: str, *, safe_per_vulnerable: int = 3, min_rows: int = sampling.MIN_CLASS_ROWS
+    spark: SparkSession, data_dir: str, *, safe_per_vulnerable: int = 3, min_rows: int = MIN_CLASS_ROWS
 ) -> DataFrame:
-    """Keep all vulnerable snippets and a few safe ones for each, then drop classes too rare to learn."""
+    """Keep all vulnerable snippets and the first few safe ones for each, then drop classes too rare to learn.
+
+    Result: one row per kept snippet, with its label and the size of that label.
+    """
     kept = sampling.with_safe_ratio(_class_labels(spark, data_dir), ["sample_id"], safe_per_vulnerable)
     return sampling.without_rare_labels(kept, min_rows)
 
 
 def quota_sample(spark: SparkSession, data_dir: str, *, least: int = 50, most: int = 200) -> DataFrame:
-    """Take snippets per weakness class in proportion to how often advisories hint at it, within bounds."""
+    """Take snippets per weakness class in proportion to how often real advisories hint at that class.
+
+    A catalog class gets one snippet per ten advisories that use its keywords, but between `least`
+    and `most`. A class with too few snippets gives all that it has.
+
+    Input: also `advisory_store` and `cwe_catalog`.
+    Result: one row per chosen snippet, with its class's quota and its place in the class.
+    """
     workspace = Workspace(spark, data_dir)
     catalog = workspace.table("cwe_catalog")
-    hints = count_by(keyword_matches(workspace.table("advisory_store", spread=True), catalog), "cwe_id", name="advisories")
+    hints = keyword_matches(workspace.table("advisory_store", spread=True), catalog)
+    hinted = catalog.select("cwe_id").join(count_by(hints, "cwe_id", name="advisories"), "cwe_id", "left").fillna(0)
     quota = F.least(F.greatest(F.floor(F.col("advisories") / ADVISORIES_PER_SAMPLE), F.lit(least)), F.lit(most))
-    quotas = catalog.select("cwe_id").join(hints, "cwe_id", "left").fillna(0).withColumn("quota", quota.cast("int"))
+    quotas = hinted.withColumn("quota", quota.cast("int"))
     candidates = workspace.table("code_samples").where(has_content(F.col("code"))).select("sample_id", "cwe_id")
-    return (
-        top_k(candidates, ["cwe_id"], ["sample_id"], most)
-        .join(quotas, "cwe_id")
-        .where(F.col("place") <= F.col("quota"))
-        .select("sample_id", "cwe_id", "advisories", "quota", "place")
-    )
+    chosen = sampling.within_quotas(candidates, quotas, "cwe_id", ["sample_id"], max_quota=most)
+    return chosen.select("sample_id", "cwe_id", "advisories", "quota", "place")
 
 
 def stratified_split(
-    spark: SparkSession, data_dir: str, *, test_share: float = 0.2, folds: int = 5, seed: int = sampling.SEED
+    spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """Split the snippets of each class into train and test rows, and deal the train rows into folds."""
+    """Split the snippets of each class at random into train and test rows, and the train rows into folds.
+
+    Sizes are exact: every class gives its share of test rows, and its folds differ by at most one row.
+
+    Result: one row per snippet; `fold` is null for test rows.
+    """
     return sampling.stratified_split(_class_labels(spark, data_dir), "label", ["sample_id"], test_share, folds, seed)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the classes of the snippets and give their sizes and training weights."""
+    """Number the classes of the snippets, and give the training weights that offset their imbalance.
+
+    Result: one row per class, with its size, its share and two kinds of weight.
+    """
     return sampling.class_weights(_class_labels(spark, data_dir))

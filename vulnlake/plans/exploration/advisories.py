@@ -1,4 +1,8 @@
-"""The profile of the advisory store and the distributions behind it."""
+"""The profile of the advisory store and the distributions behind it.
+
+All of these jobs read `advisory_store`. An advisory that several sources report counts under each
+of them, and the source 'ALL' stands for the whole store.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.errors import InputError
 from vulnlake.operators import advisory_profile, statistics
+from vulnlake.operators.counting import with_overall
 from vulnlake.session import concurrently
 from vulnlake.sources.folders import Folder
 from vulnlake.sources.workspace import Workspace
@@ -16,11 +21,12 @@ LISTED_CWES = 20
 SUMMARY_CWES = 10
 
 
-def filled_store(workspace: Workspace, spread: bool = False) -> DataFrame:
+def filled_store(workspace: Workspace) -> DataFrame:
     """The advisory store, for jobs that make no sense without advisories."""
-    if workspace.table("advisory_store").isEmpty():
+    store = workspace.table("advisory_store")
+    if store.isEmpty():
         raise InputError(f"The advisory store in {workspace.data.path} is empty; collect advisories first.")
-    return workspace.table("advisory_store", spread)
+    return store
 
 
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,63 +37,88 @@ def _score_histogram(store: DataFrame, bins: int) -> DataFrame:
     return statistics.histogram(store, "cvss_score", bins).withColumnRenamed("rows", "advisories")
 
 
+def _as_map(ranked: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """A source's few ranked rows as one map, in the order of their `place`."""
+    entries = F.sort_array(F.collect_list(F.struct("place", F.struct(key, value).alias("entry"))))
+    return ranked.groupBy("source").agg(F.map_from_entries(entries["entry"]).alias(name))
+
+
 def explore(workspace: Workspace, folder: Folder) -> DataFrame:
-    """Write the profile, four distributions, and a JSON summary that joins the main figures."""
+    """Write the profile, four distributions and the JSON summary into the folder, and return the profile."""
     store = filled_store(workspace)
     profile, severities, cwes, *_ = concurrently(
         workspace.spark,
-        [
-            lambda: folder.write_table("profile", advisory_profile.summary(store)),
-            lambda: folder.write_table("severities", advisory_profile.severity_shares(store)),
-            lambda: folder.write_table("cwes", advisory_profile.top_weaknesses(store, LISTED_CWES)),
-            lambda: folder.write_table("scores", _score_histogram(store, SCORE_BINS)),
-            lambda: folder.write_table("months", advisory_profile.monthly_counts(store)),
-        ],
+        lambda: folder.write_table("profile", advisory_profile.summary(store)),
+        lambda: folder.write_table("severities", advisory_profile.severity_shares(store)),
+        lambda: folder.write_table("cwes", advisory_profile.top_weaknesses(store, LISTED_CWES)),
+        lambda: folder.write_table("scores", _score_histogram(store, SCORE_BINS)),
+        lambda: folder.write_table("months", advisory_profile.monthly_counts(store)),
     )
-
-    def as_map(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
-        entries = F.sort_array(F.collect_list(F.struct("place", F.struct(key, value).alias("entry"))))
-        return rows.groupBy("source").agg(F.map_from_entries(entries["entry"]).alias(name))
-
-    severity_counts = as_map(severities, "severity", "advisories", "severity_counts")
-    commonest = as_map(cwes.where(F.col("place") <= SUMMARY_CWES), "cwe_id", "mentions", "top_cwes")
+    severity_counts = _as_map(severities, "severity", "advisories", "severity_counts")
+    commonest = _as_map(cwes.where(F.col("place") <= SUMMARY_CWES), "cwe_id", "mentions", "top_cwes")
     folder.write_reports(summary=profile.join(severity_counts, "source").join(commonest, "source", "left"))
     return profile
 
 
 def advisory_exploration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Profile the advisories of each source and write the data behind the exploration report."""
+    """Profile the advisories of each source, as a first look at the data before any model is trained.
+
+    Stops with an `InputError` if the store is empty.
+
+    Output: `summary` as JSON; the tables `profile`, `severities`, `scores`, `months` and `cwes` for charts.
+    Result: one row per source, with its size, distinct ids, date range, score statistics and CVSS categories.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     with workspace.publish("advisory_exploration") as folder:
         return explore(workspace, folder)
 
 
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each source's advisories over the five severities, with shares."""
+    """Count each source's advisories over the five severities, with shares.
+
+    Severities are compared in upper case. Any other value shows only in `source_total`.
+
+    Result: five rows per source, from LOW to CRITICAL and then UNKNOWN, zeros kept.
+    """
     return advisory_profile.severity_shares(_store(spark, data_dir))
 
 
 def top_cwes(spark: SparkSession, data_dir: str, *, limit: int = LISTED_CWES) -> DataFrame:
-    """Rank the most often named weakness classes per source and overall."""
+    """Rank the most often named weakness classes of each source.
+
+    Result: up to `limit` rows per source, with all `mentions` of the class and the `advisories` that make them.
+    """
     return advisory_profile.top_weaknesses(_store(spark, data_dir), limit)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the advisories published in each calendar month."""
+    """Count the advisories published in each calendar month, in all and per source.
+
+    Result: one row per UTC month that has any; advisories without a valid date are left out.
+    """
     return advisory_profile.monthly_counts(_store(spark, data_dir))
 
 
 def cvss_histogram(spark: SparkSession, data_dir: str, *, bins: int = SCORE_BINS) -> DataFrame:
-    """Count advisory scores in bins of equal width."""
+    """Count advisory scores in bins of equal width between the least and the greatest score.
+
+    Result: one row per bin, empty ones included; none if no advisory has a score.
+    """
     return _score_histogram(_store(spark, data_dir), bins)
 
 
 def cvss_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact quartiles, whiskers and outlier counts of scores per source and overall."""
+    """Give the exact figures of a box plot of each source's scores.
+
+    Result: one row per source with scores: quartiles, whiskers, and the number of outliers on either side.
+    """
     scores = _store(spark, data_dir).select("source", "cvss_score")
-    return statistics.box_plot(statistics.with_overall(scores, "source"), "source", "cvss_score")
+    return statistics.box_plot(with_overall(scores, "source"), "source", "cvss_score")
 
 
 def cvss_density(spark: SparkSession, data_dir: str, *, points: int = 1000) -> DataFrame:
-    """Estimate the smooth density curve of advisory scores."""
+    """Estimate the smooth density curve of advisory scores with a Gaussian kernel.
+
+    Result: one row per point of an even grid; none if there are fewer than two distinct scores.
+    """
     return statistics.density_curve(_store(spark, data_dir), "cvss_score", points)

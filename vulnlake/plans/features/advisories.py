@@ -1,4 +1,8 @@
-"""Feature tables with one row per stored advisory."""
+"""Feature tables of the stored advisories.
+
+All of these jobs read `advisory_store`. An advisory's text is its description, followed for
+package advisories by their summary.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions import advisory_features as features
-from vulnlake.functions.arrays import named, once
+from vulnlake.functions.columns import aliased, computed_once
 from vulnlake.functions.dates import DEFAULT_AS_OF
 from vulnlake.ml.scaling import Scaling, feature_array
-from vulnlake.ml.tfidf import MAX_TERMS, Vocabulary
+from vulnlake.ml.tfidf import MAX_TERMS, WORD_PHRASES, Vocabulary
 from vulnlake.operators.advisory_profile import commonest_cwes
 from vulnlake.operators.statistics import correlations, median
+from vulnlake.session import checkpointed
 from vulnlake.sources.workspace import Workspace
 
 MAIN_FEATURES = (
@@ -31,51 +36,79 @@ def _main_features(median_score: float | None, as_of: str) -> dict[str, Column]:
 
 
 def advisory_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive length, keyword and urgency features from each advisory's text."""
-    return Workspace(spark, data_dir).table("advisory_store").select("doc_id", *named(features.text_features()))
+    """Derive length, keyword and urgency features from each advisory's text.
+
+    Result: one row per advisory, with its characters and words, 16 topic flags, and an urgency from 0 to 5.
+    """
+    return Workspace(spark, data_dir).table("advisory_store").select("doc_id", *aliased(features.text_features()))
 
 
 def advisory_risk_features(spark: SparkSession, data_dir: str, *, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Derive date, score and severity features and the high-risk label; the median fills missing scores."""
+    """Derive date, score and severity features, and the high-risk label that the advisory models learn.
+
+    The exact median of all scores stands in for a missing one. An advisory is high-risk
+    (`is_vulnerable`) if its severity is HIGH or CRITICAL or its score is at least 7.
+
+    Result: one row per advisory; ages count up to `as_of`.
+    """
     store = Workspace(spark, data_dir).table("advisory_store")
     risk = features.risk_features(median(store, "cvss_score"))
-    return store.select("doc_id", *named(features.date_features(as_of)), *named(risk))
+    return store.select("doc_id", *aliased(features.date_features(as_of)), *aliased(risk))
 
 
 def advisory_cwe_features(spark: SparkSession, data_dir: str, *, flags: int = 20) -> DataFrame:
-    """Derive weakness features, with one flag for each of the commonest classes."""
+    """Derive weakness features, with one flag for each of the store's commonest classes.
+
+    Result: one row per advisory; `top_cwe_flags` starts with the commonest class.
+    """
     store = Workspace(spark, data_dir).table("advisory_store")
     held = F.array(*features.weakness_flags(commonest_cwes(store, flags)).values()).cast("array<int>")
-    return store.select("doc_id", *named(features.weakness_features()), held.alias("top_cwe_flags"))
+    return store.select("doc_id", *aliased(features.weakness_features()), held.alias("top_cwe_flags"))
 
 
 def advisory_scaled_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Standardise the main numeric features, and save their means and deviations for later rows."""
+    """Standardise the eight main numeric features to mean 0 and deviation 1.
+
+    Missing values count as 0, and a feature that never varies becomes 0 everywhere.
+
+    Output: `scaling.json` with each feature's mean and deviation, for later rows.
+    Result: one row per advisory.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     store = workspace.table("advisory_store")
-    raw = store.select("doc_id", feature_array(_main_features(median(store, "cvss_score"), as_of)).alias("values"))
-    scaling = Scaling.fit(raw, "values", MAIN_FEATURES)
+    values = feature_array(_main_features(median(store, "cvss_score"), as_of))
+    unscaled = checkpointed(store.select("doc_id", values.alias("values")))
+    scaling = Scaling.fit(unscaled, "values", MAIN_FEATURES)
     with workspace.publish("advisory_scaled_features") as folder:
-        folder.write_document("scaling.json", vars(scaling))
-    scaled = raw.select("doc_id", once(scaling.apply(F.col("values"))).alias("values"))
-    return scaled.select("doc_id", *(F.col("values")[place].alias(name) for place, name in enumerate(MAIN_FEATURES)))
+        scaling.save(folder)
+    scaled = unscaled.select("doc_id", computed_once(scaling.apply(F.col("values"))).alias("values"))
+    return scaled.select("doc_id", *(F.col("values")[index].alias(name) for index, name in enumerate(MAIN_FEATURES)))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str, *, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Compute the correlation matrix of the main numeric features, leaving missing scores missing."""
+    """Compute the correlation matrix of the eight main numeric features, to spot redundant ones.
+
+    Missing values stay missing: every two features are compared over the advisories that have both.
+
+    Result: one row per ordered pair of features; the correlation is null where either never varies.
+    """
     store = Workspace(spark, data_dir).table("advisory_store")
-    return correlations(store.select(*named(_main_features(None, as_of))))
+    return correlations(store.select(*aliased(_main_features(None, as_of))))
 
 
 def advisory_word_tfidf(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_terms: int = MAX_TERMS
 ) -> DataFrame:
-    """Weigh each advisory's words and short phrases by TF-IDF, and save the vocabulary for later texts."""
+    """Weigh each advisory's words and phrases of up to three words by TF-IDF.
+
+    Output: `vocabulary.json` with the terms and their document frequencies, for later texts.
+    Result: one row per advisory and vocabulary term in its text.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     store, text = workspace.table("advisory_store", spread=True), features.advisory_text()
-    vocabulary = Vocabulary.fit(store, text, "words", max_terms)
+    vocabulary = Vocabulary.fit(store, text, WORD_PHRASES, max_terms)
     with workspace.publish("advisory_word_tfidf") as folder:
         vocabulary.save(folder)
-    return vocabulary.weights(store, "doc_id", text)
+    return vocabulary.term_rows(store, "doc_id", text)

@@ -1,4 +1,4 @@
-"""Feature tables with one row per labelled snippet or Java file."""
+"""Feature tables of code. All jobs but the one on Java syntax read `code_samples`; missing code counts as empty."""
 
 from __future__ import annotations
 
@@ -8,75 +8,115 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions import code_features, java_syntax
-from vulnlake.functions.arrays import named, once
+from vulnlake.functions.columns import aliased, computed_once
 from vulnlake.functions.patterns import Searchable, searchable
 from vulnlake.functions.text import or_blank
-from vulnlake.ml.tfidf import MAX_TERMS, Vocabulary
+from vulnlake.ml.tfidf import MAX_TERMS, Analyzer, Vocabulary
 from vulnlake.operators.source_trees import file_text
 from vulnlake.sources.workspace import Workspace
 
 
-def searchable_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Searchable]:
-    """All labelled snippets, missing code read as empty."""
-    samples = Workspace(spark, data_dir).table("code_samples", spread=True)
-    return searchable(samples.withColumn("code", or_blank("code")))
+def searchable_samples(workspace: Workspace) -> tuple[DataFrame, Searchable]:
+    """All labelled snippets, ready for rule patterns."""
+    return searchable(workspace.table("code_samples", spread=True).withColumn("code", or_blank("code")))
 
 
-def _sample_features(spark: SparkSession, data_dir: str, family: Callable[[Searchable], dict[str, Column]]) -> DataFrame:
-    samples, code = searchable_samples(spark, data_dir)
-    return samples.select("sample_id", *named(family(code)))
+def _sample_features(workspace: Workspace, family: Callable[[Searchable], dict[str, Column]]) -> DataFrame:
+    samples, code = searchable_samples(workspace)
+    return samples.select("sample_id", *aliased(family(code)))
 
 
 def code_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count 28 size, syntax and security-keyword features per snippet."""
-    return _sample_features(spark, data_dir, code_features.keyword_counts)
+    """Count 28 size, syntax and security-keyword features, on which the two-stage models are trained.
+
+    Result: one row per snippet.
+    """
+    return _sample_features(Workspace(spark, data_dir), code_features.keyword_counts)
 
 
 def code_indicator_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive three sizes and 22 weakness indicators per snippet."""
-    return _sample_features(spark, data_dir, code_features.indicator_features)
+    """Derive three sizes and 22 signs of weaknesses, on which the C and Java models are trained.
+
+    Result: one row per snippet; signs are 1 or 0.
+    """
+    return _sample_features(Workspace(spark, data_dir), code_features.indicator_features)
 
 
 def code_flag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive three sizes and 13 risk flags per snippet."""
-    return _sample_features(spark, data_dir, code_features.flag_features)
+    """Derive three sizes and 13 risk flags, on which the snippet detectors are trained.
+
+    Result: one row per snippet; flags are 1 or 0.
+    """
+    return _sample_features(Workspace(spark, data_dir), code_features.flag_features)
 
 
 def code_category_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive keyword-topic, punctuation and string-handling features per snippet."""
-    return _sample_features(spark, data_dir, code_features.category_features)
+    """Derive keyword-topic, punctuation and string-handling features, on which the segment models are trained.
+
+    Result: one row per snippet.
+    """
+    return _sample_features(Workspace(spark, data_dir), code_features.category_features)
 
 
-def _code_tfidf(workspace: Workspace, job: str, analyzer: str, max_terms: int) -> DataFrame:
+def _code_tfidf(workspace: Workspace, job: str, analyzer: Analyzer, max_terms: int) -> DataFrame:
     samples, code = workspace.table("code_samples", spread=True), F.col("code")
     vocabulary = Vocabulary.fit(samples, code, analyzer, max_terms)
     with workspace.publish(job) as folder:
         vocabulary.save(folder)
-    return vocabulary.weights(samples, "sample_id", code)
+    return vocabulary.term_rows(samples, "sample_id", code)
 
 
 def code_char_tfidf(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_terms: int = MAX_TERMS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    shortest: int = 2,
+    longest: int = 5,
+    max_terms: int = MAX_TERMS,
 ) -> DataFrame:
-    """Weigh each snippet's runs of two to five characters by TF-IDF, and save the vocabulary."""
-    return _code_tfidf(Workspace(spark, data_dir, output_dir), "code_char_tfidf", "characters", max_terms)
+    """Weigh each snippet's short runs of characters by TF-IDF, which needs no tokenizer for its language.
+
+    Output: `vocabulary.json` with the terms and their document frequencies, for later code.
+    Result: one row per snippet and vocabulary term in it.
+    """
+    analyzer = Analyzer("character", shortest, longest)
+    return _code_tfidf(Workspace(spark, data_dir, output_dir), "code_char_tfidf", analyzer, max_terms)
 
 
 def code_word_char_tfidf(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_terms: int = MAX_TERMS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    shortest: int = 1,
+    longest: int = 3,
+    max_terms: int = MAX_TERMS,
 ) -> DataFrame:
-    """Weigh each snippet's runs of one to three characters within words by TF-IDF, and save the vocabulary."""
-    return _code_tfidf(Workspace(spark, data_dir, output_dir), "code_word_char_tfidf", "word_characters", max_terms)
+    """Weigh each snippet's short runs of characters within words by TF-IDF, so that layout plays no role.
+
+    Output: `vocabulary.json` with the terms and their document frequencies, for later code.
+    Result: one row per snippet and vocabulary term in it.
+    """
+    analyzer = Analyzer("character_in_word", shortest, longest)
+    return _code_tfidf(Workspace(spark, data_dir, output_dir), "code_word_char_tfidf", analyzer, max_terms)
 
 
 def java_syntax_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the methods, classes, branches, loops, try blocks and calls of each Java file; zeros if it is malformed."""
+    """Count the methods, classes, branches, loops, try blocks and calls of each Java file.
+
+    Comments and literals do not count. A file that is unreadable or not shaped like Java has
+    `parsed` false and zeros; see `functions.java_syntax` for what is checked.
+
+    Input: `source_files`.
+    Result: one row per file that ends with .java.
+    """
     files = Workspace(spark, data_dir).table("source_files", spread=True).where(F.col("file_path").endswith(".java"))
     tokens, parsed, marked = F.col("tokens"), F.col("parsed"), F.col("marked")
     return (
-        files.select("file_id", "repo", "file_path", once(java_syntax.java_tokens(file_text())).alias("tokens"))
-        .withColumn("parsed", once(java_syntax.is_compilation_unit(tokens)))
-        .withColumn("marked", once(F.when(parsed, java_syntax.mark_declarations(tokens)).otherwise("")))
-        .withColumn("calls", once(java_syntax.called_methods(marked)))
-        .select("file_id", "repo", "file_path", parsed, *named(java_syntax.syntax_counts(marked, F.col("calls"))))
+        files.withColumn("tokens", computed_once(java_syntax.java_tokens(file_text())))
+        .withColumn("parsed", computed_once(java_syntax.is_compilation_unit(tokens)))
+        .withColumn("marked", computed_once(F.when(parsed, java_syntax.mark_declarations(tokens)).otherwise("")))
+        .withColumn("calls", computed_once(java_syntax.called_methods(marked)))
+        .select("file_id", "repo", "file_path", parsed, *aliased(java_syntax.syntax_counts(marked, F.col("calls"))))
     )

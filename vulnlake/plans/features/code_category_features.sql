@@ -15,9 +15,11 @@ SELECT sample_id,
     list_sum([contains(lowered, t)::INT
         FOR t IN ['password', 'secret', 'key', 'token', 'api_key', 'credential']])::INT AS secret_terms,
     list_sum([contains(lowered, t)::INT
-        FOR t IN ['eval', 'exec', 'system', 'sql', 'query', 'select', 'insert', 'update', 'delete', 'password', 'secret', 'md5', 'sha1', 'pickle']])::INT AS danger_terms,
+        FOR t IN ['eval', 'exec', 'system', 'sql', 'query', 'select', 'insert', 'update', 'delete', 'password',
+            'secret', 'md5', 'sha1', 'pickle']])::INT AS danger_terms,
     list_sum([contains(text, t)::INT
-        FOR t IN ['${', '%s', '%d', '#{', '../', '..\', '<script', 'innerHTML', 'document.', 'pickle.loads', 'unserialize', 'eval(']])::INT AS indicator_terms,
+        FOR t IN ['${', '%s', '%d', '#{', '../', '..\', '<script', 'innerHTML', 'document.', 'pickle.loads',
+            'unserialize', 'eval(']])::INT AS indicator_terms,
     list_sum([len(string_split(text, t)) - 1 FOR t IN ['+']])::INT AS pluses,
     list_sum([len(string_split(text, t)) - 1 FOR t IN ['"']])::INT AS double_quotes,
     list_sum([len(string_split(text, t)) - 1 FOR t IN ['''']])::INT AS single_quotes,

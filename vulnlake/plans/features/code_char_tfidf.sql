@@ -12,5 +12,6 @@ WITH documents AS (
     ORDER BY count(*) DESC, term
     LIMIT 5000
 )
-SELECT sample_id, term, tf::INT AS tf, df, tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY sample_id)) AS weight
+SELECT sample_id, term, tf::INT AS tf, df,
+    tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY sample_id)) AS weight
 FROM (SELECT sample_id, term, count(*) AS tf FROM occurrences GROUP BY ALL) JOIN vocabulary USING (term)

@@ -14,16 +14,19 @@ SELECT sample_id,
     list_sum([len(string_split(lowered, t)) - 1
         FOR t IN ['if', 'else', 'for', 'while', 'switch', 'case', 'try', 'catch', 'finally']])::INT AS control,
     list_sum([len(string_split(lowered, t)) - 1
-        FOR t IN ['select', 'insert', 'update', 'delete', 'drop', 'create', 'alter', 'where', 'from']])::INT AS sql_words,
+        FOR t IN ['select', 'insert', 'update', 'delete', 'drop', 'create', 'alter', 'where',
+            'from']])::INT AS sql_words,
     list_sum([len(string_split(lowered, t)) - 1
-        FOR t IN ['exec', 'eval', 'system', 'popen', 'subprocess', 'runtime', 'processbuilder', 'shell']])::INT AS exec_words,
+        FOR t IN ['exec', 'eval', 'system', 'popen', 'subprocess', 'runtime', 'processbuilder',
+            'shell']])::INT AS exec_words,
     list_sum([len(string_split(lowered, t)) - 1
         FOR t IN ['open', 'file', 'read', 'write', 'path', 'sendfile', 'readfile']])::INT AS file_words,
     list_sum([len(string_split(lowered, t)) - 1 FOR t IN ['md5', 'sha1', 'des', 'rc4']])::INT AS weak_crypto,
     list_sum([len(string_split(lowered, t)) - 1
         FOR t IN ['sha256', 'sha512', 'bcrypt', 'argon2', 'aes256']])::INT AS strong_crypto,
     list_sum([len(string_split(lowered, t)) - 1
-        FOR t IN ['escape', 'sanitize', 'validate', 'filter', 'whitelist', 'prepare', 'parameterized']])::INT AS sanitizers,
+        FOR t IN ['escape', 'sanitize', 'validate', 'filter', 'whitelist', 'prepare',
+            'parameterized']])::INT AS sanitizers,
     list_sum([len(string_split(lowered, t)) - 1
         FOR t IN ['request', 'input', 'argv', 'query', 'params', 'form', 'body', 'cookie', 'header']])::INT AS inputs,
     list_sum([len(string_split(lowered, t)) - 1

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import constant
-from vulnlake.functions.dates import DEFAULT_AS_OF, RECENT_DAYS, age_in_days, parse_time, within_days
+from vulnlake.functions.columns import constant
+from vulnlake.functions.dates import DEFAULT_AS_OF, RECENT_DAYS, age_in_days, within_days
 from vulnlake.operators import feeds
-from vulnlake.operators.ranking import newest, top_k
+from vulnlake.operators.feeds import CVE_FEED, GHSA_FEED, NVD_FEED, Feed
+from vulnlake.operators.ranking import top_k
 from vulnlake.session import checkpointed, concurrently
 from vulnlake.sources.keyed_table import KeyedTable
 from vulnlake.sources.workspace import Workspace
@@ -19,81 +19,82 @@ from vulnlake.sources.workspace import Workspace
 MAIN_ECOSYSTEMS = ("npm", "pip", "maven", "composer", "nuget")
 
 
-@dataclass(frozen=True)
-class Feed:
-    """An input table, how to flatten it, and what makes one record of a key newer than another."""
-
-    table: str
-    flatten: Callable[[DataFrame], DataFrame]
-    key: str
-    recency: tuple[str, ...]
-    date_texts: tuple[str, ...]
-
-    def records(self, workspace: Workspace) -> DataFrame:
-        return self.flatten(workspace.table(self.table))
-
-    def latest(self, records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The newest usable record per key, with dates as times. Only `columns` are shuffled, if given."""
-        timed = feeds.usable(records).withColumns({name: parse_time(F.col(name)) for name in self.date_texts})
-        return newest(timed.select(self.key, *self.recency, *columns) if columns else timed, [self.key], self.recency)
-
-
-CVE_FEED = Feed("cve_files", feeds.cve_records, "cve_id", ("collected_at", "file_id"), ("published", "updated"))
-NVD_FEED = Feed(
-    "nvd_pages", feeds.nvd_records, "cve_id", ("fetched_at", "page_id", "page_place"), ("published", "last_modified")
-)
-GHSA_FEED = Feed(
-    "ghsa_feed", feeds.ghsa_records, "ghsa_id", ("fetched_at", "fetch_id"), ("published", "updated", "withdrawn")
-)
-
-
-def intake_counts(records: DataFrame) -> DataFrame:
-    return records.agg(F.count_if(F.col("problem").isNull()).alias("processed"), F.count("problem").alias("skipped"))
-
-
-def ingest(workspace: Workspace, job: str, feed: Feed) -> DataFrame:
-    """Parse a feed once, upsert it into `<job>/table`, quarantine the rest, and return the stored table."""
-    records = checkpointed(feed.records(workspace))
+def _ingest(workspace: Workspace, job: str, feed: Feed, deliveries: DataFrame) -> DataFrame:
+    """Upsert the usable deliveries into `<job>/table`, quarantine the rest, and return the stored table."""
     table = KeyedTable(workspace.output / job / "table", [feed.key], feed.recency)
-    origin = [name for name in (*feed.recency, "file_path", "raw") if name in records.columns]
-    with workspace.publish(job) as run:
-        steps = [
-            lambda: table.upsert(feed.latest(records)),
-            lambda: run.write_reports(quarantine=feeds.rejected(records, *origin), counts=intake_counts(records)),
-        ]
-        concurrently(workspace.spark, steps)
+    with workspace.publish(job) as folder:
+        concurrently(
+            workspace.spark,
+            lambda: table.upsert(feed.newest_records(deliveries)),
+            lambda: folder.write_reports(quarantine=feeds.rejected(deliveries), counts=feeds.intake_counts(deliveries)),
+        )
     return table.read()
 
 
 def cve_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flatten CVE record files and keep the newest version of each record in a stored table."""
-    return ingest(Workspace(spark, data_dir, output_dir), "cve_ingest", CVE_FEED).select(
+    """Flatten CVE record files and keep the newest version of each record in a stored table.
+
+    Records are collected again whenever they change, and files may arrive late. The file collected
+    last wins, whichever run brought it, so the job can be repeated at will. A file that is no JSON
+    object replaces nothing. A record without an id takes the name of its file.
+
+    Input: `cve_files` under YEAR/.../CVE-*.json.
+    Output: `table`, keyed by CVE id and with the raw body; `quarantine`; `counts`.
+    Result: one row per CVE in the stored table.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    parsed = checkpointed(CVE_FEED.unpack(workspace.table("cve_files", spread=True)))
+    return _ingest(workspace, "cve_ingest", CVE_FEED, parsed).select(
         "cve_id", "file_id", "description", "severity", "cvss_score", "cwes", "products", "ref_urls", "published",
         "updated", "collected_at",
     )
 
 
 def nvd_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack pages of the national database and keep the newest version of each item in a stored table."""
-    return ingest(Workspace(spark, data_dir, output_dir), "nvd_ingest", NVD_FEED).select(
+    """Unpack pages of the national database and keep the newest version of each item in a stored table.
+
+    An item may be on several pages, or twice on one; the page fetched last wins, and on that page
+    the last copy. Of an item's platforms only the vulnerable ones are listed.
+
+    Input: `nvd_pages`.
+    Output: `table`, keyed by CVE id and with the raw item; `quarantine` of items without an id; `counts`.
+    Result: one row per CVE in the stored table.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    return _ingest(workspace, "nvd_ingest", NVD_FEED, NVD_FEED.unpack(workspace.table("nvd_pages"))).select(
         "cve_id", "page_id", "description", "severity", "cvss_score", "vector_string", "cwes", "cpes", "ref_urls",
         "published", "last_modified", "vuln_status", "fetched_at",
     )
 
 
 def ghsa_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flatten package advisories and keep the newest version of each in a stored table."""
-    return ingest(Workspace(spark, data_dir, output_dir), "ghsa_ingest", GHSA_FEED).select(
+    """Flatten package advisories and keep the newest version of each in a stored table.
+
+    The version fetched last replaces all earlier ones as a whole. Withdrawn advisories and those
+    without a CVSS rating are kept.
+
+    Input: `ghsa_feed`.
+    Output: `table`, keyed by advisory id and with the raw advisory; `quarantine` of rows without an id; `counts`.
+    Result: one row per advisory in the stored table.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    return _ingest(workspace, "ghsa_ingest", GHSA_FEED, GHSA_FEED.unpack(workspace.table("ghsa_feed"))).select(
         "ghsa_id", "fetch_id", "cve_id", "summary", "description", "severity", "cvss_score", "cvss_vector", "cwes",
         "packages", "ref_urls", "published", "updated", "withdrawn", "fetched_at",
     )
 
 
 def nvd_recent(spark: SparkSession, data_dir: str, *, as_of: str = DEFAULT_AS_OF, days: int = RECENT_DAYS) -> DataFrame:
-    """List the national database items whose newest version was published in the days up to a moment."""
-    records = NVD_FEED.records(Workspace(spark, data_dir)).withColumn("cpe_count", F.size("cpes"))
-    items = NVD_FEED.latest(records, ["published", "severity", "cvss_score", "cpe_count"])
-    published = F.col("published")
+    """List the national database items that were published in the days up to a moment.
+
+    Only an item's newest version counts, so the date filter has to follow the deduplication. Both
+    ends of the period are included.
+
+    Input: `nvd_pages`.
+    Result: one row per recent CVE, with its age in whole days and its number of vulnerable platforms.
+    """
+    pages, published = Workspace(spark, data_dir).table("nvd_pages"), F.col("published")
+    items = NVD_FEED.newest_fields(pages, published, "severity", "cvss_score", F.size("cpes").alias("cpe_count"))
     return items.where(within_days(published, as_of, days)).select(
         "cve_id", published, "severity", "cvss_score", age_in_days(published, as_of).alias("age_days"), "cpe_count"
     )
@@ -102,22 +103,35 @@ def nvd_recent(spark: SparkSession, data_dir: str, *, as_of: str = DEFAULT_AS_OF
 def ghsa_ecosystem_latest(
     spark: SparkSession, data_dir: str, *, ecosystems: Sequence[str] = MAIN_ECOSYSTEMS, limit: int = 200
 ) -> DataFrame:
-    """List the newest advisories of each package ecosystem, with the packages that they affect there."""
-    records = GHSA_FEED.records(Workspace(spark, data_dir))
+    """List the newest advisories of each package ecosystem, for the teams that depend on it.
+
+    An advisory appears under every ecosystem in which it affects a package. Those without a valid
+    publication date come last.
+
+    Input: `ghsa_feed`.
+    Result: up to `limit` rows per ecosystem, each with the names of the packages affected there.
+    """
+    feed = Workspace(spark, data_dir).table("ghsa_feed")
     affected = F.array_intersect(F.col("packages.ecosystem"), constant(list(ecosystems), "array<string>"))
-    listed = GHSA_FEED.latest(records, ["published", "severity", "packages"]).withColumn("ecosystem", F.explode(affected))
+    advisories = GHSA_FEED.newest_fields(feed, "published", "severity", "packages")
+    listed = advisories.withColumn("ecosystem", F.explode(affected))
     names = F.filter("packages", lambda package: package["ecosystem"] == F.col("ecosystem"))["name"]
-    return top_k(listed, ["ecosystem"], [F.desc_nulls_last("published"), "ghsa_id"], limit).select(
-        "ecosystem", "ghsa_id", "place", "published", "severity",
-        F.sort_array(F.array_distinct(names)).alias("package_names"),
+    return (
+        top_k(listed, ["ecosystem"], [F.desc_nulls_last("published"), "ghsa_id"], limit)
+        .withColumn("package_names", F.sort_array(F.array_distinct(names)))
+        .select("ecosystem", "ghsa_id", "place", "published", "severity", "package_names")
     )
 
 
 def top_ecosystems(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
-    """Rank the package ecosystems by their number of affected packages."""
-    advisories = GHSA_FEED.latest(GHSA_FEED.records(Workspace(spark, data_dir)), ["packages"])
+    """Rank the package ecosystems by how many affected packages the current advisories list.
+
+    Input: `ghsa_feed`.
+    Result: up to `limit` ecosystems, with their listings, advisories and distinct package names.
+    """
     counts = (
-        advisories.select("ghsa_id", F.inline("packages"))
+        GHSA_FEED.newest_fields(Workspace(spark, data_dir).table("ghsa_feed"), "packages")
+        .select("ghsa_id", F.inline("packages"))
         .groupBy("ecosystem")
         .agg(
             F.count("*").alias("affected_packages"),
@@ -125,6 +139,5 @@ def top_ecosystems(spark: SparkSession, data_dir: str, *, limit: int = 10) -> Da
             F.count_distinct("name").alias("distinct_packages"),
         )
     )
-    return top_k(counts, [], [F.desc("affected_packages"), "ecosystem"], limit).select(
-        "ecosystem", "place", "affected_packages", "advisories", "distinct_packages"
-    )
+    ranked = top_k(counts, [], [F.desc("affected_packages"), "ecosystem"], limit)
+    return ranked.select("ecosystem", "place", "affected_packages", "advisories", "distinct_packages")

@@ -1,107 +1,78 @@
-"""Merging all three feeds into the advisory store."""
+"""Jobs over all three feeds at once: merging them into the advisory store, and summing them up."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.arrays import or_empty
 from vulnlake.functions.dates import parse_time
-from vulnlake.operators.ranking import shuffled
-from vulnlake.plans.ingest.feeds import CVE_FEED, GHSA_FEED, NVD_FEED
+from vulnlake.operators import advisory_store
+from vulnlake.operators.advisory_profile import SEVERITIES
+from vulnlake.operators.feeds import SOURCE_FEEDS
 from vulnlake.session import checkpointed, concurrently
 from vulnlake.sources.folders import Folder
 from vulnlake.sources.workspace import Workspace
 
-SOURCES = {"CVE": CVE_FEED, "NVD": NVD_FEED, "GitHub": GHSA_FEED}
 # Named like an input table, so that a merge's folder can serve as the data folder of other jobs.
 MERGED_STORE = "advisory_store.parquet"
 
-_KEY = ("source", "advisory_id")
-_CONTENT = ("cve_id", "summary", "description", "severity", "cvss_score", "cwes", "published", "collected_at")
-
-
-def _deliveries(workspace: Workspace) -> DataFrame:
-    """Every delivered record in the store's shape; `arrival` orders those that came at the same time."""
-    parts = []
-    for source, feed in SOURCES.items():
-        time, *arrival = feed.recency
-        records = feed.records(workspace).withColumnRenamed(time, "collected_at")
-        parts.append(
-            records.select(
-                F.lit(source).alias("source"),
-                F.col(feed.key).alias("advisory_id"),
-                *(name for name in _CONTENT if name in records.columns),
-                F.array(*arrival).alias("arrival"),
-                "problem",
-            )
-        )
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def _last_writes(store: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Resolve stored and delivered rows in one shuffle. Unusable deliveries collapse into one row per source."""
-    is_stored, is_skipped = F.col("doc_id").isNotNull(), F.col("problem").isNotNull()
-    recency = F.struct("collected_at", ~is_stored, "arrival")
-    action = (
-        F.when(F.col("advisory_id").isNull(), "skipped")
-        .when(F.col("doc_id").isNull(), "inserted")
-        .when(F.col("row.is_stored"), "kept")
-        .otherwise("updated")
-    )
-    return (
-        store.withColumn("arrival", F.array("doc_id"))
-        .unionByName(deliveries, allowMissingColumns=True)
-        .groupBy("source", F.when(~is_skipped, F.col("advisory_id")).alias("advisory_id"))
-        .agg(
-            F.max_by(F.struct(*_CONTENT, is_stored.alias("is_stored")), recency).alias("row"),
-            F.max_by("doc_id", F.when(is_stored, recency)).alias("doc_id"),
-            F.count_if(is_skipped).alias("skipped"),
-        )
-        .select("doc_id", *_KEY, *(f"row.{name}" for name in _CONTENT), action.alias("action"), "skipped")
-    )
-
 
-def _require_unique_keys(store: DataFrame) -> None:
-    repeated = store.groupBy(*_KEY).count().where(F.col("count") > 1).first()
-    if repeated:
-        raise RuntimeError(f"The merged store holds {repeated.source} {repeated.advisory_id} more than once.")
+def all_deliveries(workspace: Workspace) -> DataFrame:
+    """Every delivery of the three feeds, in the shape of the advisory store."""
+    landed = {source: workspace.table(feed.table) for source, feed in SOURCE_FEEDS.items()}
+    return advisory_store.store_deliveries(landed)
 
 
 def merge_store(workspace: Workspace, folder: Folder) -> DataFrame:
-    """Write the merged store and its counts per source. Inserted rows get ids above all stored ones."""
-    store = workspace.table("advisory_store")
-    resolved, last_id = concurrently(
-        workspace.spark,
-        [
-            lambda: checkpointed(_last_writes(store, _deliveries(workspace))),
-            lambda: store.agg(F.max("doc_id")).first()[0] or 0,
-        ],
+    """Write the merged store and its counts per source into the folder, and return the store."""
+    spark, store = workspace.spark, workspace.table("advisory_store")
+    writes, last_id = concurrently(
+        spark,
+        lambda: checkpointed(advisory_store.last_writes(store, all_deliveries(workspace))),
+        lambda: store.agg(F.max("doc_id")).first()[0] or 0,
     )
-    action, columns = F.col("action"), [*store.columns, "action"]
-    inserted = shuffled(resolved.where(action == "inserted"), [], _KEY, seed=0)
-    merged = inserted.withColumn("doc_id", F.col("place") + last_id).select(*columns).unionByName(
-        resolved.where(action.isin("updated", "kept")).select(*columns)
+    merged, _ = concurrently(
+        spark,
+        lambda: folder.write_table(MERGED_STORE, advisory_store.merged_rows(writes, last_id)),
+        lambda: folder.write_reports(counts=advisory_store.merge_counts(writes)),
     )
-    counts = resolved.groupBy("source").agg(
-        *(F.count_if(action == name).alias(name) for name in ("inserted", "updated", "kept")),
-        F.sum("skipped").alias("skipped"),
-    )
-    written, _ = concurrently(
-        workspace.spark, [lambda: folder.write_table(MERGED_STORE, merged), lambda: folder.write_reports(counts=counts)]
-    )
-    _require_unique_keys(written)
-    return written
+    advisory_store.require_unique_keys(merged)
+    return merged
 
 
 def advisory_store_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the three feeds into a new copy of the advisory store; the last write of a key wins."""
+    """Merge the three feeds into a new copy of the advisory store; the last write of a key wins.
+
+    A delivery replaces the stored advisory as a whole unless it is older. Stored advisories keep
+    their `doc_id`, new ones get unused ids, and nothing is deleted. The input store is never
+    touched, and the new one counts as published only after its keys have been checked.
+
+    Input: `cve_files`, `nvd_pages`, `ghsa_feed`, `advisory_store`.
+    Output: `advisory_store.parquet`; `counts` of inserted, updated, kept and skipped rows per source.
+    Result: one row per source and advisory, with the `action` that the merge took.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     with workspace.publish("advisory_store_merge") as folder:
         merged = merge_store(workspace, folder)
-    return merged.select(
-        *_KEY, "action", "description", "severity", "cvss_score", or_empty(F.col("cwes")).alias("cwes"),
-        parse_time(F.col("published")).alias("published"), "collected_at",
+    return merged.withColumns({"cwes": or_empty("cwes"), "published": parse_time(F.col("published"))}).select(
+        "source", "advisory_id", "action", "description", "severity", "cvss_score", "cwes", "published", "collected_at"
+    )
+
+
+def feed_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up what each feed has collected, as a check before it is merged into the store.
+
+    Only the newest usable delivery of each advisory counts.
+
+    Input: `cve_files`, `nvd_pages`, `ghsa_feed`.
+    Result: one row per source, with its advisories in all and by severity, and their mean, least and greatest score.
+    """
+    advisories = advisory_store.newest_deliveries(all_deliveries(Workspace(spark, data_dir)), "severity", "cvss_score")
+    return advisories.groupBy("source").agg(
+        F.count("*").alias("advisories"),
+        *(F.count_if(F.col("severity") == severity).alias(severity.lower()) for severity in SEVERITIES),
+        F.avg("cvss_score").alias("mean_score"),
+        F.min("cvss_score").alias("min_score"),
+        F.max("cvss_score").alias("max_score"),
     )

@@ -5,159 +5,108 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import constant, first_where, lookup, names_where, once, total
-from vulnlake.functions.text import contains_any, or_blank
-from vulnlake.functions.vocabulary import LEVELS, primary_cwe
-from vulnlake.operators import feeds
-from vulnlake.operators.catalog import DEFAULT_SEVERITY, EXCERPT_LENGTH, keyword_matches
-from vulnlake.operators.ranking import newest, numbered, top_k
-from vulnlake.operators.statistics import count_by
-from vulnlake.plans.ingest.feeds import CVE_FEED, intake_counts
+from vulnlake.operators import feeds, knowledge
+from vulnlake.operators.catalog import keyword_matches
+from vulnlake.operators.feeds import LEGACY_CVE_FEED
 from vulnlake.session import checkpointed
 from vulnlake.sources.workspace import Workspace
 
-# Words in a description that tell how a flaw comes about.
-TELLING_KEYWORDS = (
-    "eval", "exec", "system", "shell", "command", "query", "sql", "inject", "deserialize", "unserialize", "pickle",
-    "yaml.load", "password", "secret", "api.key", "token", "credential", "md5", "sha1", "des", "rc4", "ecb",
-    "file.read", "file.write", "path.join", "open(", "request.", "input", "param", "user.supplied", "concatenat",
-    "format.string", "template", "reflection", "dynamic.code", "unsafe", "xxe", "xml.parse", "entity", "redirect",
-    "forward", "sendredirect",
-)
-# The classes that the pattern index always lists.
-FOCUS_CWES = ("CWE-89", "CWE-78", "CWE-79", "CWE-22", "CWE-798", "CWE-327", "CWE-502", "CWE-352", "CWE-611", "CWE-94")
-# Frequent description words that say nothing about a class.
-FILLER_WORDS = ("that", "this", "with", "from", "have", "been", "allows", "could", "would", "through")
-# The keywords of each flaw category, and how many examples to keep of those that have a limit.
-CATEGORY_KEYWORDS = {
-    "sql": ("sql", "injection"),
-    "exec": ("exec", "command", "eval"),
-    "hardcoded": ("password", "credential", "secret"),
-    "crypto": ("md5", "sha1", "weak"),
-    "file": ("path", "directory", "traversal"),
-}
-CATEGORY_EXAMPLES = {"sql": 50, "exec": 50, "crypto": 30, "file": 30}
-SAMPLE_DESCRIPTIONS = 10
-
 
 def _cve_advisories(workspace: Workspace) -> DataFrame:
     return workspace.table("advisory_store").where(F.col("source") == "CVE")
 
 
+def _knowledge_base(workspace: Workspace) -> DataFrame:
+    return knowledge.knowledge_base(_cve_advisories(workspace), workspace.table("cwe_catalog"))
+
+
 def legacy_cve_mining(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Mine CVE files in the older layout for weakness classes, English descriptions and links to fixes."""
+    """Mine CVE files in the older layout for weakness classes, English descriptions and links to fixes.
+
+    Input: `cve_files` under legacy/.
+    Output: `counts` of processed and skipped files; `skipped`, the malformed files.
+    Result: one row per CVE whose newest well-formed file names a weakness.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
-    records = checkpointed(feeds.legacy_cve_records(workspace.table("cve_files")))
+    parsed = checkpointed(LEGACY_CVE_FEED.unpack(workspace.table("cve_files")).drop("raw"))
     with workspace.publish("legacy_cve_mining") as folder:
-        folder.write_reports(counts=intake_counts(records), skipped=feeds.rejected(records, "file_id", "file_path"))
+        folder.write_reports(counts=feeds.intake_counts(parsed), skipped=feeds.rejected(parsed))
     return (
-        newest(feeds.usable(records), ["cve_id"], CVE_FEED.recency)
+        LEGACY_CVE_FEED.newest_records(parsed)
         .where(F.size("cwes") > 0)
         .select("cve_id", "file_id", F.get("cwes", 0).alias("primary_cwe"), "cwes", "description", "patch_urls")
     )
 
 
-def _knowledge(advisories: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Keywords travel as one bit each, so a class of any size aggregates into a single number."""
-    lowered = F.col("lowered")
-    keywords = sorted(TELLING_KEYWORDS)
-    bits = total(F.shiftleft(lowered.contains(word).cast("bigint"), bit) for bit, word in enumerate(keywords))
-    mentions = (
-        advisories.withColumn("description", or_blank("description"))
-        .withColumn("lowered", F.lower("description"))
-        .withColumn("keyword_bits", bits)
-        .withColumn("cwe_id", F.explode(F.array_distinct("cwes")))
-    )
-    totals = mentions.groupBy("cwe_id").agg(
-        F.count("*").alias("total_cves"), F.avg("cvss_score").alias("avg_score"), F.bit_or("keyword_bits").alias("bits")
-    )
-    examples = (
-        top_k(mentions.select("cwe_id", "doc_id", "description"), ["cwe_id"], ["doc_id"], SAMPLE_DESCRIPTIONS)
-        .groupBy("cwe_id")
-        .agg(F.sort_array(F.collect_list(F.struct("doc_id", "description")))["description"].alias("sample_descriptions"))
-    )
-    found = F.filter(constant(keywords, "array<string>"), lambda _, bit: F.bit_get("bits", bit) == 1)
-    return catalog.join(totals, "cwe_id").join(examples, "cwe_id").select(
-        "cwe_id", "name", "total_cves", "avg_score", "sample_descriptions", found.alias("keywords")
-    )
-
-
-def _inverse_index(knowledge: DataFrame) -> DataFrame:
-    by_keyword = knowledge.select("name", F.explode("keywords").alias("keyword")).groupBy("keyword")
-    return by_keyword.agg(F.sort_array(F.collect_set("name")).alias("names"))
-
-
 def cwe_knowledge_base(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save per weakness class its frequency, mean score, telling keywords and example descriptions."""
+    """Gather what CVE advisories say about each weakness class, as material for writing rules.
+
+    Input: `advisory_store`, `cwe_catalog`.
+    Output: `knowledge_base` and its `keyword_index`, as JSON.
+    Result: one row per catalog class that a CVE names, with its frequency, mean score, ten example
+    descriptions, and the telling keywords in any of its descriptions.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
-    knowledge = checkpointed(_knowledge(_cve_advisories(workspace), workspace.table("cwe_catalog")))
+    classes = checkpointed(_knowledge_base(workspace))
     with workspace.publish("cwe_knowledge_base") as folder:
-        folder.write_reports(knowledge_base=knowledge, keyword_index=_inverse_index(knowledge))
-    return knowledge
+        folder.write_reports(knowledge_base=classes, keyword_index=knowledge.inverse_index(classes))
+    return classes
 
 
 def keyword_inverse_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for each telling keyword the names of the weakness classes whose advisories use it."""
-    workspace = Workspace(spark, data_dir)
-    return _inverse_index(_knowledge(_cve_advisories(workspace), workspace.table("cwe_catalog")))
+    """List for each telling keyword the weakness classes whose CVE advisories use it.
+
+    Input: `advisory_store`, `cwe_catalog`.
+    Result: one row per keyword in use, with the sorted catalog names of those classes.
+    """
+    return knowledge.inverse_index(_knowledge_base(Workspace(spark, data_dir)))
 
 
 def cwe_pattern_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Index the newest CVE records by their primary weakness class, and count them by severity."""
+    """Index the newest CVE records by their primary weakness class, to look up real cases of a class.
+
+    Records need an English description. Their severity is that of CVSS 3, or MEDIUM without one.
+
+    Input: `cve_files`.
+    Output: `index`, with one row per record.
+    Result: one row per class, with its records counted by severity; ten focus classes are always listed.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
-    records = CVE_FEED.latest(CVE_FEED.records(workspace), ["cwes", "english_description", "v3_severity"])
-    entries = records.select(
-        primary_cwe(F.col("cwes")).alias("cwe_id"),
-        "cve_id",
-        F.coalesce("v3_severity", F.lit(DEFAULT_SEVERITY)).alias("severity"),
-        F.col("english_description").alias("description"),
-    ).where(F.col("cwe_id").isNotNull() & (F.col("description") != ""))
+    entries = knowledge.pattern_index(workspace.table("cve_files"))
     with workspace.publish("cwe_pattern_index") as folder:
         index = folder.write_table("index", entries.sortWithinPartitions("cwe_id", "cve_id"))
-    in_focus = spark.range(1, numPartitions=1).select(F.explode(constant(FOCUS_CWES, "array<string>")).alias("cwe_id"))
-    return (
-        index.unionByName(in_focus, allowMissingColumns=True)
-        .groupBy("cwe_id", F.col("cwe_id").isin(*FOCUS_CWES).alias("in_focus"))
-        .agg(
-            F.count("cve_id").alias("cves"),
-            *(F.count_if(F.col("severity") == level).alias(level.lower()) for level in LEVELS),
-        )
-    )
+    return knowledge.pattern_counts(index)
 
 
 def cwe_top_keywords(spark: SparkSession, data_dir: str, *, limit: int = 15) -> DataFrame:
-    """Find the most frequent description words of each weakness class."""
-    store = Workspace(spark, data_dir).table("advisory_store", spread=True)
-    plain_words = r"(?<![\p{L}\p{N}_])[a-z]{4,}+(?![\p{L}\p{N}_])"
-    words = (
-        store.select(primary_cwe(F.col("cwes")).alias("cwe_id"), "description")
-        .dropna()
-        .select("cwe_id", F.explode(F.regexp_extract_all(F.lower("description"), F.lit(plain_words), 0)).alias("word"))
-    )
-    counts = count_by(words.where(~F.col("word").isin(*FILLER_WORDS)), "cwe_id", "word", name="occurrences")
-    ranked = top_k(counts, ["cwe_id"], [F.desc("occurrences"), "word"], limit)
-    return ranked.select("cwe_id", "word", "place", "occurrences")
+    """Find the most frequent description words of each weakness class, as candidates for its keywords.
+
+    An advisory counts under its first weakness id only.
+
+    Input: `advisory_store`.
+    Result: up to `limit` words of four or more letters per class.
+    """
+    return knowledge.top_words(Workspace(spark, data_dir).table("advisory_store", spread=True), limit)
 
 
 def keyword_cwe_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest weakness classes for advisories from the catalog keywords in their descriptions."""
+    """Suggest weakness classes for advisories from the catalog keywords in their descriptions.
+
+    Input: `advisory_store`, `cwe_catalog`.
+    Result: one row per advisory and suggested class, with the keywords found and whether the
+    advisory has `declared` that class itself.
+    """
     workspace = Workspace(spark, data_dir)
     return keyword_matches(workspace.table("advisory_store", spread=True), workspace.table("cwe_catalog"))
 
 
 def category_keyword_mining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort CVE descriptions into five flaw categories by keywords, and keep the first examples of each."""
-    text = F.col("text")
-    categories = names_where({name: contains_any(text, words) for name, words in CATEGORY_KEYWORDS.items()})
-    members = (
-        _cve_advisories(Workspace(spark, data_dir))
-        .withColumn("cwe_id", first_where(F.col("cwes"), lambda value: value != ""))
-        .where(F.col("cwe_id").isNotNull())
-        .withColumn("text", once(F.lower("description")))
-        .select("doc_id", "cwe_id", F.substring(text, 1, EXCERPT_LENGTH).alias("excerpt"), F.explode(categories).alias("category"))
-    )
-    return (
-        numbered(checkpointed(members), ["category"], ["doc_id"])
-        .where(F.col("place") <= lookup(F.col("category"), CATEGORY_EXAMPLES, F.col("group_rows")))
-        .select("category", "doc_id", "place", "cwe_id", "excerpt", F.col("group_rows").alias("category_rows"))
-    )
+    """Sort CVE descriptions into five flaw categories by keywords, and keep the first examples of each.
+
+    A description may fall into several categories. See `operators.knowledge` for their keywords
+    and how many examples each keeps.
+
+    Input: `advisory_store`.
+    Result: one row per category and kept advisory, with the size of the category before the cut.
+    """
+    return knowledge.category_examples(_cve_advisories(Workspace(spark, data_dir)))

@@ -6,7 +6,8 @@ WITH counts AS (
         count(*) FILTER (NOT positive AND p_code < 0.5) AS tn,
         sum(mid_rank) FILTER (positive) AS rank_sum
     FROM (
-        SELECT *, rank() OVER (PARTITION BY model ORDER BY p_code) + (count(*) OVER (PARTITION BY model, p_code) - 1) / 2
+        SELECT *, rank() OVER (PARTITION BY model ORDER BY p_code)
+            + (count(*) OVER (PARTITION BY model, p_code) - 1) / 2
             AS mid_rank
         FROM reviewed_scores
     )

@@ -1,124 +1,89 @@
-"""Decisions and quality measures from the log of scores that deployed models gave to code chunks."""
+"""Decisions and quality measures from `model_scores`, the log of what deployed models said about code chunks.
+
+Rows that were logged twice count once. Quality is measured on the chunks that have a
+`reviewed_label`, and a chunk is positive if that label is anything but SAFE.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.functions import decisions
-from vulnlake.functions.arrays import constant, named, once
-from vulnlake.functions.vocabulary import SAFE
-from vulnlake.operators import metrics
+from vulnlake.functions.decisions import FINDING_THRESHOLD
+from vulnlake.operators import metrics, score_log
 from vulnlake.session import checkpointed
 from vulnlake.sources.workspace import Workspace
 
-# With this many quantiles of each class, at this sketch accuracy, the estimated AUC is within 0.0025.
-AUC_QUANTILES = 500
-SKETCH_ACCURACY = 10_000
-
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark, data_dir).table("model_scores")
 
 
-def _reviewed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reviewed and scored chunk once, as (model, score, positive)."""
-    positive = F.col("reviewed_label") != SAFE
-    log = _log(spark, data_dir).where(F.col("reviewed_label").isNotNull() & F.col("p_code").isNotNull())
-    return log.select("score_id", "model", F.col("p_code").alias("score"), positive.alias("positive")).distinct()
+def score_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fuse the code model's and the advisory model's scores into one decision and severity per chunk.
 
+    The surer the code model is, the less the advisory model counts.
 
-def _reviewed_predictions(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    """Each reviewed chunk that has a predicted class, once."""
-    return (
-        _log(spark, data_dir)
-        .where(F.col("reviewed_label").isNotNull())
-        .withColumn("class_probs", once(decisions.usable_entries(F.col("class_probs"))))
-        .where(F.size("class_probs") > 0)
-        .withColumn("predicted_label", decisions.top_entry(F.col("class_probs"))["label"])
-        .select("score_id", "model", F.col("reviewed_label").alias("true_label"), "predicted_label", *extra)
-        .distinct()
-    )
+    Result: one row per chunk that the code model scored.
+    """
+    return score_log.fused_decisions(_log(spark, data_dir))
 
 
-def score_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fuse the code model's and the advisory model's scores into one decision and severity per chunk."""
-    scores = [F.col(name) for name in ("p_code", "p_text", "text_class")]
-    log = _log(spark, data_dir).where(F.col("p_code").isNotNull()).select("score_id", *scores).distinct()
-    return log.select("score_id", *named(decisions.fused_decision(*scores)))
+def two_stage_decisions(spark: SparkSession, data_dir: str, *, threshold: float = FINDING_THRESHOLD) -> DataFrame:
+    """Turn logged scores into findings, under a strict and a lenient rule for naming the weakness.
 
+    The strict rule names the most probable weakness above probability 0.5, the lenient one above 0.4.
 
-def two_stage_decisions(
-    spark: SparkSession, data_dir: str, *, threshold: float = decisions.FINDING_THRESHOLD
-) -> DataFrame:
-    """Turn logged scores into findings, under a strict and a lenient rule for naming the weakness."""
-    weaknesses = F.filter(decisions.usable_entries(F.col("class_probs")), lambda entry: entry["label"] != SAFE)
-    scores = (F.col("p_code"), F.col("top.label"), F.col("top.p"))
-    strict_cwe, _ = decisions.named_weakness(*scores, lenient=False)
-    lenient_cwe, lenient_confidence = decisions.named_weakness(*scores, lenient=True)
-    findings = {
-        "cwe_id": strict_cwe,
-        "severity": decisions.weakness_severity(strict_cwe),
-        "lenient_cwe_id": lenient_cwe,
-        "lenient_confidence": lenient_confidence,
-    }
-    flagged = _log(spark, data_dir).where(F.col("p_code") >= threshold)
-    return flagged.withColumn("top", decisions.top_entry(weaknesses)).select("score_id", *named(findings)).distinct()
+    Result: one row per chunk whose code score reaches the threshold.
+    """
+    return score_log.named_findings(_log(spark, data_dir), threshold)
 
 
 def model_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = 0.5
 ) -> DataFrame:
-    """Rank the deployed detectors by their exact quality measures on reviewed chunks."""
-    counts = metrics.score_counts(_reviewed_scores(spark, data_dir))
+    """Rank the deployed detectors by F1, counting a chunk as flagged from the threshold on.
+
+    Output: `comparison` as CSV, best first.
+    Result: one row per model, with its outcomes, accuracy, precision, recall, F1, kappa, MCC and exact ROC AUC.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    counts = metrics.score_counts(score_log.reviewed_scores(workspace.table("model_scores")))
     board = checkpointed(metrics.leaderboard(counts, F.col("score") >= threshold))
-    with Workspace(spark, data_dir, output_dir).publish("model_leaderboard") as folder:
+    with workspace.publish("model_leaderboard") as folder:
         folder.write_ranking("comparison", board, "f1_rank")
     return board
 
 
 def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the full ROC and precision-recall curves of each deployed detector, for choosing a threshold."""
-    return metrics.curves(metrics.score_counts(_reviewed_scores(spark, data_dir)))
+    """Give the full ROC and precision-recall curves of each deployed detector, for choosing a threshold.
+
+    Result: one row per model and distinct score, with the outcome of flagging from that score on.
+    """
+    return metrics.curves(metrics.score_counts(score_log.reviewed_scores(_log(spark, data_dir))))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count true against predicted weakness classes for each deployed model, zeros kept."""
-    observed = checkpointed(metrics.label_pair_counts(_reviewed_predictions(spark, data_dir)))
+    """Count true against predicted weakness classes, to show which classes each deployed model mixes up.
+
+    Result: one row per model and ordered pair of its classes, zeros kept.
+    """
+    observed = checkpointed(metrics.label_pair_counts(score_log.reviewed_predictions(_log(spark, data_dir))))
     return metrics.confusion_matrix(observed).withColumnRenamed("rows", "chunks")
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give precision, recall, F1 and one-against-rest AUC per model and class, with their averages."""
-    return metrics.classification_report(checkpointed(_reviewed_predictions(spark, data_dir, "class_probs")))
-
+    """Give precision, recall, F1 and one-against-rest AUC per deployed model and weakness class.
 
-def _share_outranking(higher: Column, lower: Column) -> Column:
-    """Among pairs from two equally long lists, the share in which the first list's value is strictly greater."""
-
-    def tagged(values: Column, side: int) -> Column:
-        return F.transform(values, lambda value: F.struct(value.alias("value"), F.lit(side).alias("side")))
-
-    merged = F.sort_array(F.concat(tagged(higher, 0), tagged(lower, 1)))
-    ranks = F.transform(merged, lambda item, rank: (1 - item["side"]) * rank)
-    rank_sum = F.aggregate(ranks, F.lit(0), lambda so_far, rank: so_far + rank)
-    return (rank_sum - AUC_QUANTILES * (AUC_QUANTILES - 1) // 2) / AUC_QUANTILES**2
+    Result: one row per model and class, and two more per model with the 'macro' and the 'weighted' means.
+    """
+    predictions = score_log.reviewed_predictions(_log(spark, data_dir), "class_probs")
+    return metrics.classification_report(checkpointed(predictions))
 
 
 def approx_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each detector's ROC AUC and score quartiles from quantile sketches, without sorting the log."""
-    score, positive = F.col("score"), F.col("positive")
-    grid = constant([(step + 0.5) / AUC_QUANTILES for step in range(AUC_QUANTILES)], "array<double>")
-    sketches = {
-        "positives": F.count_if(positive),
-        "negatives": F.count_if(~positive),
-        "of_positives": F.percentile_approx(F.when(positive, score), grid, SKETCH_ACCURACY),
-        "of_negatives": F.percentile_approx(F.when(~positive, score), grid, SKETCH_ACCURACY),
-        "quartiles": F.percentile_approx(score, [0.25, 0.5, 0.75], SKETCH_ACCURACY),
-    }
-    right = _share_outranking(F.col("of_positives"), F.col("of_negatives"))
-    wrong = _share_outranking(F.col("of_negatives"), F.col("of_positives"))
-    return _reviewed_scores(spark, data_dir).groupBy("model").agg(*named(sketches)).select(
-        "model", "positives", "negatives", ((1 + right - wrong) / 2).alias("approx_auc"),
-        *(F.col("quartiles")[place].alias(name) for place, name in enumerate(("q1", "median", "q3"))),
-    )
+    """Estimate each detector's ROC AUC and score quartiles from sketches, for cheap routine monitoring.
+
+    Result: one row per model, with exact class counts and an AUC within 0.0025 of the exact one.
+    """
+    return metrics.estimated_auc(score_log.reviewed_scores(_log(spark, data_dir)))

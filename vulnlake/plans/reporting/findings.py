@@ -1,188 +1,115 @@
-"""Reports on uploaded findings. No code is scanned again, and a report uploaded twice counts once."""
+"""Reports on `scan_findings`, the uploaded results of past scans. No code is scanned again.
+
+Scanners spell their fields differently; `functions.findings` says how they are unified. A report
+that was uploaded twice counts once.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from vulnlake.functions.arrays import named
-from vulnlake.functions.findings import finding_cwe, finding_cwes, finding_level, finding_score
-from vulnlake.functions.text import abbreviated
-from vulnlake.functions.vocabulary import GENERAL_ADVICE, LEVELS, level_order
-from vulnlake.operators.ranking import numbered, top_k
-from vulnlake.operators.statistics import count_by
+from vulnlake.errors import InputError
+from vulnlake.operators import findings
+from vulnlake.operators.counting import count_by
+from vulnlake.operators.report_pages import LAYOUTS, report_pages
 from vulnlake.session import checkpointed
 from vulnlake.sources.workspace import Workspace
 
-UNNAMED = "Unknown"
-SNIPPET_LENGTH = 200
-# 2 to this power sketch registers keep distinct counts within about 1%.
-SKETCH_PRECISION = 14
-
-
-def _findings(workspace: Workspace, *columns: str, **derived: Column) -> DataFrame:
-    """Each finding once. Rows with one id are copies, so only the needed columns have to be compared."""
-    return workspace.table("scan_findings").select("finding_id", *columns, *named(derived)).distinct()
-
-
-def _catalog(workspace: Workspace) -> DataFrame:
-    return workspace.table("cwe_catalog").select(F.col("cwe_id").alias("cwe"), "name", "recommendation")
-
-
-def unified_findings(workspace: Workspace) -> DataFrame:
-    """Every finding in one spelling, with advice and its `place` in its scan, most severe first."""
-    fields = {
-        "level": finding_level(),
-        "score": finding_score(),
-        "cwe": finding_cwe(),
-        "snippet": abbreviated(F.col("code_snippet"), SNIPPET_LENGTH),
-    }
-    findings = _findings(workspace, "scan_id", "repo", "file_path", "line_start", "vuln_type", **fields)
-    ordered = checkpointed(findings.withColumn("level_order", level_order(F.col("level"))))
-    return (
-        numbered(ordered, ["scan_id"], ["level_order", "finding_id"], slice_on="finding_id")
-        .join(_catalog(workspace), "cwe", "left")
-        .select(
-            "finding_id", "scan_id", "repo", "file_path", "line_start", "level", "score", "cwe",
-            F.coalesce("vuln_type", "name", F.lit(UNNAMED)).alias("title"),
-            F.coalesce("recommendation", F.lit(GENERAL_ADVICE)).alias("recommendation"),
-            "snippet",
-            F.col("place").cast("int"),
-        )
-    )
+
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Workspace(spark, data_dir).table("scan_findings")
+
+
+def _unified(workspace: Workspace) -> DataFrame:
+    return checkpointed(findings.unified(workspace.table("scan_findings"), workspace.table("cwe_catalog")))
 
 
 def findings_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unify the findings of past scans, add advice, and write them with a summary per scan."""
+    """Bring the findings of all scanners into one form, add the catalog's advice, and order them by severity.
+
+    Input: also `cwe_catalog`.
+    Output: `findings` in order of scan and place, and their counts `by_level` and `by_title`, as JSON.
+    Result: one row per finding, with its `place` in its scan.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
-    findings = checkpointed(unified_findings(workspace))
+    unified = _unified(workspace)
     with workspace.publish("findings_report") as folder:
         folder.write_reports(
-            findings=findings.orderBy("scan_id", "place"),
-            by_level=count_by(findings, "scan_id", "level"),
-            by_title=count_by(findings, "scan_id", "title"),
+            findings=unified.orderBy("scan_id", "place"),
+            by_level=count_by(unified, "scan_id", "level"),
+            by_title=count_by(unified, "scan_id", "title"),
         )
-    return findings
+    return unified
+
+
+def findings_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, layout: str = "html", page_size: int = 100
+) -> DataFrame:
+    """Render each scan's findings as 'html' or 'markdown' pages for people to read, most severe first.
+
+    Input: also `cwe_catalog`.
+    Output: `pages`, a table from which a web front end or a build step can fetch a scan's report.
+    Result: one row per scan and page of up to `page_size` findings, with the complete `document`.
+    """
+    if layout not in LAYOUTS:
+        raise InputError(f"There is no layout {layout}; choose {' or '.join(LAYOUTS)}.")
+    workspace = Workspace(spark, data_dir, output_dir)
+    pages = report_pages(_unified(workspace), LAYOUTS[layout], page_size)
+    with workspace.publish("findings_pages") as folder:
+        return folder.write_table("pages", pages)
 
 
 def findings_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each scan's findings to one per file and weakness, naming the first and the surest."""
-    findings = _findings(
-        Workspace(spark, data_dir), "scan_id", "file_path", "line_start", cwe=finding_cwe(), score=finding_score()
-    )
-    line, score = F.col("line_start"), F.col("score")
-    by_position = (line.isNull(), line, "finding_id")
-    return findings.groupBy("scan_id", "file_path", "cwe").agg(
-        F.count("*").alias("findings"),
-        F.min_by("finding_id", F.struct(*by_position)).alias("first_finding_id"),
-        F.min_by("finding_id", F.struct(score.isNull(), -score, *by_position)).alias("best_finding_id"),
-        F.max(score).alias("best_score"),
-    )
+    """Reduce each scan's findings to one per file and weakness, since overlapping windows report a flaw repeatedly.
+
+    Result: one row per scan, file and weakness, naming both the first and the surest of its findings.
+    """
+    return findings.one_per_file_and_weakness(_uploads(spark, data_dir))
 
 
 def findings_by_cwe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each repository's findings per weakness class; a finding counts under every class that it names."""
+    """Count each repository's findings per weakness class.
+
+    A finding counts under every class that it names, so a repository's percentages may exceed 100.
+
+    Input: also `cwe_catalog`.
+    Result: one row per repository and class, ranked within the repository.
+    """
     workspace = Workspace(spark, data_dir)
-    counts = (
-        _findings(workspace, "repo", cwes=finding_cwes())
-        .select("repo", F.posexplode("cwes").alias("position", "cwe"))
-        .groupBy("repo", "cwe")
-        .agg(F.count("*").alias("findings"), F.count_if(F.col("position") == 0).alias("named_first"))
-    )
-    classes_of_repo = Window.partitionBy("repo")
-    return counts.join(_catalog(workspace), "cwe", "left").select(
-        "repo",
-        "cwe",
-        F.coalesce("name", F.lit(UNNAMED)).alias("name"),
-        "findings",
-        (100 * F.col("findings") / F.sum("named_first").over(classes_of_repo)).alias("percent"),
-        F.row_number().over(classes_of_repo.orderBy(F.desc("findings"), "cwe")).alias("place"),
-    )
+    return findings.by_weakness(workspace.table("scan_findings"), workspace.table("cwe_catalog"))
 
 
 def findings_top_files(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
-    """List the files with the most findings in each repository."""
-    counts = (
-        _findings(Workspace(spark, data_dir), "repo", "file_path", "scan_id")
-        .groupBy("repo", "file_path")
-        .agg(F.count("*").alias("findings"), F.count_distinct("scan_id").alias("scans"))
-    )
-    badge = F.when(F.col("findings") > 2, "high").otherwise("medium")
-    return top_k(counts, ["repo"], [F.desc("findings"), "file_path"], limit).select(
-        "repo", "file_path", "place", "findings", "scans", badge.alias("badge")
-    )
+    """List the files with the most findings in each repository, as the places to start fixing.
+
+    Result: up to `limit` files per repository.
+    """
+    return findings.top_files(_uploads(spark, data_dir), limit)
 
 
 def findings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each repository's findings by risk level, by type and by detection method."""
-    dimensions = {
-        "level": finding_level(),
-        "type": F.coalesce("vuln_type", F.lit(UNNAMED)),
-        "method": F.coalesce("detection_method", F.lit(UNNAMED)),
-    }
-
-    def cell(dimension: str, category: Column, findings: Column) -> Column:
-        return F.struct(F.lit(dimension).alias("dimension"), category.alias("category"), findings.alias("findings"))
-
-    counted = [cell(name, F.col(name), F.col("findings")) for name in dimensions]
-    always_listed = [cell("level", F.lit(level), F.lit(0)) for level in LEVELS]
-    return (
-        count_by(_findings(Workspace(spark, data_dir), "repo", **dimensions), "repo", *dimensions)
-        .select("repo", F.inline(F.array(*counted, *always_listed)))
-        .groupBy("repo", "dimension", "category")
-        .agg(F.sum("findings").alias("findings"))
-    )
+    """Count each repository's findings by risk level, by type and by detection method.
+
+    Result: one row per repository, dimension and category; the four levels are listed even at zero.
+    """
+    return findings.summary(_uploads(spark, data_dir))
 
 
 def scan_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each scan with the same scanner's previous scan of the repository: new, fixed and lasting issues."""
-    series = ["repo", "scanner"]
-    scan = [*series, "scan_id"]
-    issues = checkpointed(
-        Workspace(spark, data_dir)
-        .table("scan_findings")
-        .groupBy(*scan, "file_path", finding_cwe().alias("cwe"))
-        .agg(F.min(F.unix_micros("scanned_at")).alias("time"))
-    )
-    scans = checkpointed(issues.groupBy(*scan).agg(F.min("time").alias("time"), F.count("*").alias("issues")))
-    ordered = numbered(scans, series, ["time", "scan_id"])
-    earlier = ordered.select(
-        *series,
-        (F.col("place") + 1).alias("place"),
-        F.col("scan_id").alias("previous_scan_id"),
-        F.col("issues").alias("previous_issues"),
-    )
-    linked = checkpointed(ordered.join(earlier, [*series, "place"], "left"))
-    earlier_issues = issues.drop("time").withColumnRenamed("scan_id", "previous_scan_id")
-    lasting = (
-        issues.join(linked.select(*scan, "previous_scan_id"), scan)
-        .join(earlier_issues, earlier_issues.columns, "left_semi")
-    )
-    persisting = F.col("persisting")
-    return (
-        linked.join(count_by(lasting, *scan, name="persisting"), scan, "left")
-        .fillna(0, ["persisting", "previous_issues"])
-        .select(
-            *scan, F.timestamp_micros("time").alias("scanned_at"), "previous_scan_id", "issues", persisting,
-            (F.col("issues") - persisting).alias("introduced"),
-            (F.col("previous_issues") - persisting).alias("resolved"),
-        )
-    )
+    """Compare each scan with the same scanner's previous scan of the repository, to follow its progress.
+
+    An issue is a file and a weakness, so it persists when its line moves. Scans are ordered by
+    their own time, however late their reports arrived.
+
+    Result: one row per scan, with its persisting, introduced and resolved issues.
+    """
+    return findings.compare_scans(_uploads(spark, data_dir))
 
 
 def approx_findings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per scanner, from fixed-size sketches, how widely it finds things and how sure it is."""
-
-    def distinct(*columns: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_PRECISION))
-
-    scores = F.percentile_approx(finding_score(), [0.5, 0.9], 2000)
-    estimates = {
-        "logged_rows": F.count("*"),
-        "repos": distinct("repo"),
-        "scans": distinct("scan_id"),
-        "files": distinct("repo", "file_path"),
-        "median_score": scores[0],
-        "p90_score": scores[1],
-    }
-    return Workspace(spark, data_dir).table("scan_findings").groupBy("scanner").agg(*named(estimates))
+    """Estimate in one cheap pass how widely each scanner finds things and how sure it is.
+
+    Result: one row per scanner. Distinct counts are within about 1%; repeated uploads count in
+    `logged_rows` and in the score quantiles.
+    """
+    return findings.scanner_profiles(_uploads(spark, data_dir))

@@ -9,47 +9,46 @@ from vulnlake.functions.patterns import searchable
 from vulnlake.functions.text import ends_with_any
 from vulnlake.functions.weakness_rules import c_weaknesses
 from vulnlake.operators import chunking
+from vulnlake.operators.counting import count_by
+from vulnlake.operators.repositories import scan_statistics
 from vulnlake.operators.source_trees import C_ENDINGS, unreadable
-from vulnlake.operators.statistics import count_by
 from vulnlake.plans.chunking.files import chunks_of
-from vulnlake.plans.scanning.scoring import SavedModel
-from vulnlake.plans.training.corpora import C_DETECTOR, train_c_detector
-from vulnlake.session import checkpointed
+from vulnlake.plans.training.corpora import saved_c_detector
 from vulnlake.sources.workspace import Workspace
 
 
-def _repository_statistics(files: DataFrame, by_file: DataFrame, by_cwe: DataFrame) -> DataFrame:
-    found = by_file.groupBy("repo").agg(F.count("*").alias("files_with_findings"), F.sum("findings").alias("findings"))
-    return (
-        count_by(files, "repo", name="files")
-        .join(found, "repo", "left")
-        .join(count_by(by_cwe, "repo", name="unique_cwes"), "repo", "left")
-        .fillna(0)
-    )
+def c_repository_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = 0.65
+) -> DataFrame:
+    """Score every C chunk with the best detector of `c_detector_training`, and let rules name its weaknesses.
 
+    The detector is trained first if none is saved. A chunk is a finding above the threshold.
 
-def c_repository_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = 0.65) -> DataFrame:
-    """Score every C chunk with the best detector, name its probable weaknesses, and write the scan report."""
+    Input: `source_files`.
+    Output: the table `chunks`; the `findings` with the model's name; their counts `by_repo`,
+    `by_file` and `by_cwe`; the `unreadable` files.
+    Result: one row per chunk of `c_chunks`, finding or not.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
-    detector = SavedModel.load(workspace.saved(C_DETECTOR, train_c_detector))
-    chunks = chunking.with_snippets(chunks_of(workspace, chunking.c_functions, C_ENDINGS))
-    scored, code = searchable(detector.detect(chunks, "confidence"))
-    results = checkpointed(
-        scored.select(
-            "file_id", "chunk_index", "repo", "file_path", "line_start", "line_end", c_weaknesses(code).alias("probable_cwes"),
-            "snippet", "confidence", (F.col("confidence") > threshold).alias("is_finding"),
-        )
+    detector = saved_c_detector(workspace)
+    functions = chunking.with_snippets(chunks_of(workspace, chunking.c_functions, C_ENDINGS))
+    scored, code = searchable(detector.detect(functions, "confidence"))
+    verdict = {"probable_cwes": c_weaknesses(code), "is_finding": F.col("confidence") > threshold}
+    decided = scored.withColumns(verdict).select(
+        "file_id", "chunk_index", "repo", "file_path", "line_start", "line_end", "probable_cwes", "snippet",
+        "confidence", "is_finding",
     )
     files = workspace.table("source_files").where(ends_with_any(F.col("file_path"), C_ENDINGS))
-    findings = results.where("is_finding").drop("is_finding")
-    by_file = count_by(findings, "repo", "file_id", "file_path")
-    by_cwe = count_by(findings.withColumn("cwe_id", F.explode("probable_cwes")), "repo", "cwe_id")
     with workspace.publish("c_repository_scan") as folder:
+        chunks = folder.write_table("chunks", decided)
+        findings = chunks.where("is_finding").drop("is_finding")
+        by_file = count_by(findings, "repo", "file_id", "file_path")
+        by_cwe = count_by(findings.withColumn("cwe_id", F.explode("probable_cwes")), "repo", "cwe_id")
         folder.write_reports(
             findings=findings.withColumn("model", F.lit(detector.name)),
-            by_repo=_repository_statistics(files, by_file, by_cwe),
+            by_repo=scan_statistics(files, by_file, by_cwe),
             by_file=by_file,
             by_cwe=by_cwe,
             unreadable=unreadable(files),
         )
-    return results.drop("file_path")
+    return chunks.drop("file_path")

@@ -1,33 +1,22 @@
-"""Line-by-line scans for continuous integration, the quality gate, and exposure to published weaknesses."""
+"""Line-by-line scans of `source_files` for continuous integration, and what follows from them per repository."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import lookup, named, once
-from vulnlake.functions.dates import DEFAULT_AS_OF, RECENT_DAYS, parse_time, within_days
-from vulnlake.functions.vocabulary import GENERAL_ADVICE, LEVELS
-from vulnlake.operators import line_scan, source_trees
+from vulnlake.functions.dates import DEFAULT_AS_OF
+from vulnlake.functions.taxonomy import LEVELS
+from vulnlake.operators import line_scan, repositories, source_trees
 from vulnlake.operators.catalog import DEFAULT_SEVERITY, with_severity
+from vulnlake.operators.counting import count_by, count_with_zeros
 from vulnlake.operators.source_trees import SCANNABLE_ENDINGS, is_scannable
-from vulnlake.operators.statistics import count_by, count_with_zeros
 from vulnlake.session import checkpointed, concurrently
 from vulnlake.sources.workspace import Workspace
 
 
-def advice(cwe_id: Column) -> Column:
-    """What to do about a weakness, for scans that run without the catalog."""
-    return lookup(cwe_id, {group.cwe_id: group.recommendation for group in line_scan.BUILT_IN_RULES}, GENERAL_ADVICE)
-
-
-def _explained(findings: DataFrame) -> DataFrame:
-    description = F.format_string("%s: line %d matches built-in rule %d.", "vuln_type", "line_no", "rule_no")
-    return findings.withColumns({"description": description, "recommendation": advice(F.col("cwe_id"))})
-
-
 def _rule_findings(workspace: Workspace, extensions: Sequence[str] = SCANNABLE_ENDINGS) -> DataFrame:
     files = workspace.table("source_files", spread=True).where(is_scannable(extensions))
     return line_scan.rule_findings(source_trees.texts(files))
@@ -36,12 +25,20 @@ def _rule_findings(workspace: Workspace, extensions: Sequence[str] = SCANNABLE_E
 def ci_rule_scan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, extensions: Sequence[str] = SCANNABLE_ENDINGS
 ) -> DataFrame:
-    """Scan every line of the source trees with the built-in security rules, and write the findings report."""
+    """Scan every line of the source trees with the 15 built-in security rules.
+
+    The scan needs no model. It covers all versions of the files that `source_tree_load` picks,
+    comments and strings included.
+
+    Output: `findings` with a description and advice, their counts `by_risk_level` and `by_type`,
+    and the `unreadable` files, as JSON.
+    Result: one row per file, line and matching rule.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     findings = checkpointed(_rule_findings(workspace, extensions))
     with workspace.publish("ci_rule_scan") as folder:
         folder.write_reports(
-            findings=_explained(findings),
+            findings=line_scan.explained(findings),
             by_risk_level=count_with_zeros(findings, "risk_level", LEVELS),
             by_type=count_by(findings, "vuln_type"),
             unreadable=source_trees.unreadable(workspace.table("source_files").where(is_scannable(extensions))),
@@ -54,42 +51,36 @@ def ci_quality_gate(
 ) -> DataFrame:
     """Pass or fail the current tree of each repository on its critical rule findings.
 
-    Files are scanned where they lie and only their findings are joined to the current versions,
-    which is far cheaper than moving file contents to drop the superseded ones first.
+    Only the latest commit of each path counts, so a flaw that has been fixed blocks nothing. On the
+    command line, the job ends with status 1 after writing its output if any repository fails.
+
+    Output: the table `verdicts`, and the `findings` behind them as JSON.
+    Result: one row per repository, even one with nothing to scan.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    scanned = (
-        workspace.table("source_files", spread=True)
-        .where(is_scannable(extensions))
-        .select("file_id", "file_path", once(source_trees.file_text()).alias("text"))
-        .select("file_id", "file_path", F.col("text").isNotNull().alias("readable"), line_scan.rule_hits(F.col("text")).alias("hits"))
-    )
-    tree = checkpointed(source_trees.current_ids(workspace.table("source_files")).join(scanned, "file_id", "left"))
-    at_level = {level.lower(): F.count_if(F.col("hit.risk_level") == level) for level in ("CRITICAL", "HIGH", "MEDIUM")}
-    first_of_file = F.coalesce("place", F.lit(0)) == 0
-    statistics = {
-        "total_files": F.count_if(first_of_file & F.col("readable").isNotNull()),
-        "scanned_files": F.count_if(first_of_file & F.col("readable")),
-        "files_with_findings": F.count_if(F.col("place") == 0),
-        "findings": F.count("hit"),
-        "unique_cwes": F.size(F.collect_set("hit.cwe_id")).cast("bigint"),
-        **at_level,
-        "passed": at_level["critical"] == 0,
-    }
-    hits = tree.select("repo", "readable", F.posexplode_outer("hits").alias("place", "hit"))
+    # Scanning every version where it lies is cheaper than shuffling file contents to drop the old ones first.
+    versions = repositories.scanned_versions(workspace.table("source_files", spread=True), extensions)
+    current = checkpointed(source_trees.current_versions(versions))
+    verdicts = repositories.gate_verdicts(current, workspace.table("source_files").select("repo"))
     with workspace.publish("ci_quality_gate") as folder:
-        verdicts, _ = concurrently(
+        saved, _ = concurrently(
             spark,
-            [
-                lambda: folder.write_table("verdicts", hits.groupBy("repo").agg(*named(statistics))),
-                lambda: folder.write_reports(findings=_explained(line_scan.as_findings(tree, F.col("hits")))),
-            ],
+            lambda: folder.write_table("verdicts", verdicts),
+            lambda: folder.write_reports(findings=line_scan.explained(line_scan.as_findings(current, F.col("hits")))),
         )
-    return verdicts
+    return saved
 
 
 def custom_rule_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Scan every source line against the rules that users wrote, after reporting the invalid ones."""
+    """Scan every source line against the rules that users wrote.
+
+    A rule may be limited to some file endings, and may name a text that clears a line. A rule that
+    does not compile is reported and otherwise ignored, so one typo cannot stop everyone's scan.
+
+    Input: also `scan_rules` and `cwe_catalog`.
+    Output: `invalid_rules`, with the reason for each.
+    Result: one row per file, line and hitting rule, with the catalog's severity or else MEDIUM.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     rules = workspace.table("scan_rules")
     with workspace.publish("custom_rule_scan") as folder:
@@ -99,30 +90,13 @@ def custom_rule_scan(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def weakness_exposure(spark: SparkSession, data_dir: str, *, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Set each repository's rule findings beside what advisories say about the same weakness classes."""
+    """Set each repository's rule findings beside what advisories say about the same weakness classes.
+
+    This shows which of a repository's weaknesses are common, severe or current in the wild. The
+    mean score leaves out unscored advisories, and "recent" means the 30 days up to `as_of`.
+
+    Input: also `advisory_store`.
+    Result: one row per repository and class that `ci_rule_scan` finds there.
+    """
     workspace = Workspace(spark, data_dir)
-    found = (
-        _rule_findings(workspace)
-        .groupBy("repo", "cwe_id")
-        .agg(F.count("*").alias("findings"), F.count_distinct("file_path").alias("paths"))
-    )
-    score = F.col("cvss_score")
-    published = (
-        workspace.table("advisory_store")
-        .withColumn("cwe_id", F.explode(F.array_distinct("cwes")))
-        .where(F.col("cwe_id").isin(*(group.cwe_id for group in line_scan.BUILT_IN_RULES)))
-        .groupBy("cwe_id")
-        .agg(
-            F.count("*").alias("advisories"),
-            F.count_if(within_days(parse_time(F.col("published")), as_of, RECENT_DAYS)).alias("recent_advisories"),
-            F.avg(F.when(score > 0, score)).alias("mean_score"),
-        )
-    )
-    # Both the broadcast side and each repository's window hold at most one row per built-in rule group.
-    order = Window.partitionBy("repo").orderBy(F.desc("findings"), F.desc("advisories"), "cwe_id")
-    return (
-        found.join(F.broadcast(published), "cwe_id", "left")
-        .fillna(0, ["advisories", "recent_advisories"])
-        .withColumn("place", F.row_number().over(order))
-        .select("repo", "cwe_id", "place", "findings", "paths", "advisories", "recent_advisories", "mean_score")
-    )
+    return repositories.exposure(_rule_findings(workspace), workspace.table("advisory_store"), as_of)

@@ -1,4 +1,4 @@
-"""Verdicts and labels that rules alone give to chunks and snippets."""
+"""Verdicts and labels that rules alone give to chunks of `source_files` and to the snippets of `code_samples`."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions import weakness_rules, window_rules
-from vulnlake.functions.arrays import named, once, ratio
+from vulnlake.functions.columns import computed_once, ratio, record
 from vulnlake.functions.patterns import Searchable, searchable
 from vulnlake.operators import chunking
 from vulnlake.operators.metrics import OUTCOMES, binary_measures, outcome_counts
@@ -15,77 +15,112 @@ from vulnlake.plans.chunking.files import chunks_of
 from vulnlake.plans.features.code import searchable_samples
 from vulnlake.sources.workspace import Workspace
 
+OVERLAPPING_WINDOWS = chunking.line_windows(size=30, step=15)
+ADJACENT_WINDOWS = chunking.line_windows(size=30, step=30)
 
-def _web_windows(workspace: Workspace, step: int) -> tuple[DataFrame, Searchable]:
-    return searchable(chunks_of(workspace, chunking.line_windows(30, step), WEB_ENDINGS))
 
+def _web_windows(workspace: Workspace, cutter: chunking.Cutter) -> tuple[DataFrame, Searchable]:
+    return searchable(chunks_of(workspace, cutter, WEB_ENDINGS))
 
-def balanced_verdicts(workspace: Workspace) -> tuple[DataFrame, Searchable]:
+
+def balanced_verdicts(workspace: Workspace) -> DataFrame:
     """Half-overlapping windows of web code, each with the `verdict` of the noise filter and the broad rules."""
-    windows, code = _web_windows(workspace, step=15)
-    return windows.withColumn("verdict", once(window_rules.balanced_verdict(code))), code
+    windows, code = _web_windows(workspace, OVERLAPPING_WINDOWS)
+    return windows.withColumn("verdict", computed_once(window_rules.balanced_verdict(code)))
 
 
 def context_verdicts(workspace: Workspace) -> DataFrame:
     """Adjacent windows of web code, each with the `verdict` of the boilerplate filter and the strict rules."""
-    windows, code = _web_windows(workspace, step=30)
-    return windows.withColumn("verdict", once(window_rules.context_verdict(code)))
+    windows, code = _web_windows(workspace, ADJACENT_WINDOWS)
+    return windows.withColumn("verdict", computed_once(window_rules.context_verdict(code)))
 
 
 def window_noise_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark the code windows that are not worth scanning: scraps, imports, comments and plain configuration."""
-    windows, code = _web_windows(Workspace(spark, data_dir), step=15)
+    """Mark the windows of web code that are not worth scanning: scraps, imports, comments and plain configuration.
+
+    Result: one row per half-overlapping 30-line window, with the `reason` to skip it, or 'keep'.
+    """
+    windows, code = _web_windows(Workspace(spark, data_dir), OVERLAPPING_WINDOWS)
     return windows.select("file_id", "line_start", window_rules.noise_reason(code).alias("reason"))
 
 
 def balanced_rule_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each code window the verdict of the first broad rule that it meets, after the noise filter."""
-    windows, _ = balanced_verdicts(Workspace(spark, data_dir))
+    """Give each window of web code the verdict of the first broad rule that it meets, after the noise filter.
+
+    The rules look for SQL injection, command injection, path traversal and credentials, in this
+    order. They favour recall; what they leave 'undecided' is for the models of `balanced_scan`.
+
+    Result: one row per half-overlapping 30-line window.
+    """
     verdict = F.col("verdict")
-    return windows.select(
-        "file_id", "line_start", verdict, window_rules.verdict_cwe(verdict).alias("cwe_id"),
+    return balanced_verdicts(Workspace(spark, data_dir)).select(
+        "file_id",
+        "line_start",
+        verdict,
+        window_rules.verdict_cwe(verdict).alias("cwe_id"),
         window_rules.verdict_confidence(verdict).alias("confidence"),
     )
 
 
 def context_rule_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clear framework boilerplate, then give each code window the verdict of two strict injection rules."""
-    cwe_id = window_rules.verdict_cwe(F.col("verdict"))
-    return context_verdicts(Workspace(spark, data_dir)).select("file_id", "line_start", "verdict", cwe_id.alias("cwe_id"))
+    """Clear framework boilerplate, then give each window of web code the verdict of two strict injection rules.
+
+    This cascade favours precision; what it leaves 'undecided' is for the models of `context_scan`.
+
+    Result: one row per 30-line window.
+    """
+    cwe_id = window_rules.verdict_cwe(F.col("verdict")).alias("cwe_id")
+    return context_verdicts(Workspace(spark, data_dir)).select("file_id", "line_start", "verdict", cwe_id)
 
 
 def c_weakness_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the probable memory and input weaknesses of each C chunk."""
+    """Name the probable memory and input weaknesses of each C chunk, which a detector alone cannot tell.
+
+    Result: one row per chunk of `c_chunks`, with the classes whose rule it meets, or just CWE-Unknown.
+    """
     chunks, code = searchable(chunks_of(Workspace(spark, data_dir), chunking.c_functions, C_ENDINGS))
     return chunks.select("file_id", "chunk_index", weakness_rules.c_weaknesses(code).alias("probable_cwes"))
 
 
 def snippet_weakness_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each snippet with the web weaknesses that it shows and does not handle."""
-    samples, code = searchable_samples(spark, data_dir)
+    """Label each snippet with the web weaknesses that it shows and does not visibly handle.
+
+    Result: one row per snippet, with up to seven classes.
+    """
+    samples, code = searchable_samples(Workspace(spark, data_dir))
     return samples.select("sample_id", weakness_rules.web_weaknesses(code).alias("cwes"))
 
 
 def vulnerability_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the most likely kind of flaw in each snippet, by two orders of priority."""
-    samples, code = searchable_samples(spark, data_dir)
-    return samples.withColumn("vuln_type", once(weakness_rules.flaw_type(code))).select(
-        "sample_id", "vuln_type", weakness_rules.flaw_cwe(F.col("vuln_type")).alias("cwe_id"),
+    """Name the most likely kind of flaw in each snippet, by two orders of priority.
+
+    Result: one row per snippet. `vuln_type` and `cwe_id` follow the order of `hybrid_scan`, and
+    `alt_type` that of `function_model_scan`.
+    """
+    samples, code = searchable_samples(Workspace(spark, data_dir))
+    return samples.withColumn("vuln_type", computed_once(weakness_rules.flaw_type(code))).select(
+        "sample_id",
+        "vuln_type",
+        weakness_rules.flaw_cwe(F.col("vuln_type")).alias("cwe_id"),
         weakness_rules.server_flaw_type(code).alias("alt_type"),
     )
 
 
 def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well each web weakness rule agrees with the labels of the snippets."""
-    samples, code = searchable_samples(spark, data_dir)
-    labelled = samples.where(F.col("cwe_id").isNotNull()).withColumn("cwes", once(weakness_rules.web_weaknesses(code)))
-    outcomes = [
-        {"cwe_id": F.lit(rule), **outcome_counts(F.col("cwe_id") == rule, F.array_contains("cwes", rule))}
+    """Measure each web weakness rule against the labels of the snippets, to know how far mined labels can be trusted.
+
+    Result: one row for each of the seven rules, with its outcomes, precision, recall, F1 and false positive rate.
+    """
+    samples, code = searchable_samples(Workspace(spark, data_dir))
+    label, measures = F.col("cwe_id"), binary_measures()
+    per_rule = [
+        record(cwe_id=F.lit(rule), **outcome_counts(label == rule, F.array_contains("cwes", rule)))
         for rule in weakness_rules.WEB_WEAKNESS_SIGNS
     ]
-    measures = binary_measures()
     return (
-        labelled.agg(F.array(*(F.struct(*named(counts)) for counts in outcomes)).alias("rules"))
+        samples.where(label.isNotNull())
+        .withColumn("cwes", computed_once(weakness_rules.web_weaknesses(code)))
+        .agg(F.array(*per_rule).alias("rules"))
         .select(F.inline("rules"))
         .select(
             "cwe_id",

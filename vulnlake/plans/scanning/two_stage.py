@@ -1,131 +1,166 @@
-"""Scans with the two-stage models: a detector decides, and a classifier names the weakness."""
+"""Scans of `source_files` with two-stage models: a detector decides, and a classifier names the weakness.
 
-from __future__ import annotations
+The scans differ in how they trade missed flaws against false alarms. Each loads the saved models,
+training them on `code_samples` first if there are none, and keeps what it scored as the table `chunks`.
+"""
 
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions import decisions, window_rules
-from vulnlake.functions.arrays import named
+from vulnlake.functions.columns import aliased
+from vulnlake.functions.decisions import FINDING_THRESHOLD
 from vulnlake.functions.patterns import searchable
-from vulnlake.functions.text import trimmed_length
-from vulnlake.ml.classifiers import load_all
-from vulnlake.ml.featurizers import Featurizer
+from vulnlake.functions.taxonomy import level_order
+from vulnlake.functions.text import has_content
+from vulnlake.ml.saved_models import TwoStageModel
 from vulnlake.operators import chunking
 from vulnlake.operators.catalog import with_severity
+from vulnlake.operators.counting import count_by
 from vulnlake.operators.source_trees import SERVER_ENDINGS, WEB_ENDINGS
-from vulnlake.operators.statistics import count_by
 from vulnlake.plans.chunking.files import chunks_of
 from vulnlake.plans.scanning.rules import balanced_verdicts, context_verdicts
-from vulnlake.plans.scanning.scoring import LOCATION, excerpt, first_per_file
-from vulnlake.plans.training import snippets
-from vulnlake.functions.vocabulary import level_order
-from vulnlake.session import checkpointed
-from vulnlake.sources.folders import Folder
+from vulnlake.plans.scanning.scoring import LOCATION, LONG_EXCERPT, excerpt, mark_reported
+from vulnlake.plans.training.two_stage import saved_segment_model, saved_window_model
 from vulnlake.sources.workspace import Workspace
 
 BY_RULE, BY_MODEL = "Pattern-based", "ML-based"
+_SCORES = ("probability", "top_cwe", "cwe_confidence")
 _FINDING = ("cwe_id", "confidence", "detection_method", "severity")
 
 
-def _saved_stages(workspace: Workspace) -> Folder:
-    return workspace.saved(snippets.TWO_STAGE, snippets.train_two_stages)
-
-
-def _scored(chunks: DataFrame, models: Folder) -> DataFrame:
-    return snippets.two_stage_scores(Featurizer.load(models).transform(chunks), load_all(models))
-
+def _scored_if_undecided(windows: DataFrame, model: TwoStageModel) -> DataFrame:
+    """Score only what the rules left open.
 
-def _scored_if_undecided(windows: DataFrame, models: Folder) -> DataFrame:
-    """Score only what the rules left open. Decided windows pass through the models as empty code, at next to no cost."""
+    Decided windows pass through the models as empty code, which costs less than cutting the files twice.
+    """
     undecided = F.col("verdict") == window_rules.UNDECIDED
-    masked = windows.withColumn("window", F.col("code")).withColumn("code", F.when(undecided, F.col("code")))
-    scores = {name: F.when(undecided, F.col(name)) for name in ("probability", "top_cwe", "cwe_confidence")}
-    return _scored(masked, models).withColumns({**scores, "code": F.col("window")})
+    masked = windows.withColumns({"window": F.col("code"), "code": F.when(undecided, F.col("code"))})
+    scores = {name: F.when(undecided, F.col(name)) for name in _SCORES}
+    return model.score(masked).withColumns({**scores, "code": F.col("window")})
 
 
-def _rule_or_model_findings(workspace: Workspace, windows: DataFrame, by_model: Column) -> DataFrame:
+def _rule_or_model_findings(windows: DataFrame, by_model: Column, catalog: DataFrame) -> DataFrame:
     """Give each window the finding of its rule verdict, else the models' where `by_model` holds, else none."""
-    rule_cwe = window_rules.verdict_cwe(F.col("verdict"))
-    method = F.col("detection_method")
-    finding = {
-        "cwe_id": F.when(method == BY_MODEL, F.col("top_cwe")).otherwise(rule_cwe),
-        "confidence": F.when(method == BY_MODEL, F.col("probability")).otherwise(window_rules.verdict_confidence(F.col("verdict"))),
-    }
-    decided = windows.withColumn("detection_method", F.when(rule_cwe.isNotNull(), BY_RULE).when(by_model, BY_MODEL)).select(
-        *LOCATION, "verdict", "probability", "cwe_confidence", *named(finding), method, excerpt(method.isNotNull(), 200)
+    verdict, method = F.col("verdict"), F.col("detection_method")
+    rule_cwe, rule_confidence = window_rules.verdict_cwe(verdict), window_rules.verdict_confidence(verdict)
+    decided = windows.withColumn("detection_method", F.when(rule_cwe.isNotNull(), BY_RULE).when(by_model, BY_MODEL))
+    findings = decided.select(
+        *LOCATION,
+        verdict,
+        "probability",
+        "cwe_confidence",
+        F.when(method == BY_MODEL, F.col("top_cwe")).otherwise(rule_cwe).alias("cwe_id"),
+        F.when(method == BY_MODEL, F.col("probability")).otherwise(rule_confidence).alias("confidence"),
+        method,
+        excerpt(method.isNotNull()),
     )
-    return with_severity(decided, workspace.table("cwe_catalog"))
+    return with_severity(findings, catalog)
+
 
+def balanced_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = 0.5
+) -> DataFrame:
+    """Scan web code with noise filters, then broad rules, then the models; report the first finding of each kind.
 
-def balanced_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = 0.5) -> DataFrame:
-    """Scan web code with noise filters, then rules, then the models; report the first finding per file and weakness."""
+    The models judge only what `balanced_rule_cascade` leaves undecided. A hesitant verdict of
+    cross-site scripting counts only if the code really writes into a page.
+
+    Input: also `cwe_catalog`, for severities.
+    Output: the reported `findings`, one per file and weakness, and their counts `by_method`.
+    Result: one row per window; the finding's columns are null where there is none.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
-    windows, code = balanced_verdicts(workspace)
+    scored, code = searchable(_scored_if_undecided(balanced_verdicts(workspace), saved_window_model(workspace)))
     doubtful = window_rules.xss_without_sink(code, F.col("top_cwe"), F.col("cwe_confidence"))
-    scored = _scored_if_undecided(windows, _saved_stages(workspace))
-    findings = _rule_or_model_findings(workspace, scored, (F.col("probability") >= threshold) & ~doubtful)
-    results = checkpointed(findings.withColumn("reported", first_per_file(F.col("cwe_id").isNotNull(), "cwe_id", ["line_start"])))
-    reported = results.where("reported").select(*LOCATION, *_FINDING, "code_snippet")
+    by_model = (F.col("probability") >= threshold) & ~doubtful
     with workspace.publish("balanced_scan") as folder:
+        chunks = folder.write_table("chunks", _rule_or_model_findings(scored, by_model, workspace.table("cwe_catalog")))
+        marked = mark_reported(chunks, F.col("cwe_id").isNotNull(), "cwe_id", ["line_start"])
+        reported = marked.where("reported").select(*LOCATION, *_FINDING, "code_snippet")
         folder.write_reports(findings=reported, by_method=count_by(reported, "detection_method"))
-    return results.select("file_id", "line_start", "verdict", "probability", "cwe_confidence", *_FINDING, "reported")
+    return marked.select("file_id", "line_start", "verdict", "probability", "cwe_confidence", *_FINDING, "reported")
 
 
 def context_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = decisions.FINDING_THRESHOLD
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = FINDING_THRESHOLD
 ) -> DataFrame:
-    """Scan web code cautiously: drop boilerplate, apply two strict rules, and trust only sure model verdicts."""
+    """Scan web code with few false alarms: drop boilerplate, apply two strict rules, and trust only sure models.
+
+    The models judge only what `context_rule_cascade` leaves undecided. Windows do not overlap, so
+    every finding is reported.
+
+    Input: also `cwe_catalog`, for severities.
+    Output: the `findings` and their counts `by_method`.
+    Result: one row per window; the finding's columns are null where there is none.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
-    scored = _scored_if_undecided(context_verdicts(workspace), _saved_stages(workspace))
-    results = checkpointed(_rule_or_model_findings(workspace, scored, F.col("probability") >= threshold))
-    findings = results.where(F.col("cwe_id").isNotNull()).select(*LOCATION, *_FINDING, "code_snippet")
+    scored = _scored_if_undecided(context_verdicts(workspace), saved_window_model(workspace))
+    by_model = F.col("probability") >= threshold
     with workspace.publish("context_scan") as folder:
+        chunks = folder.write_table("chunks", _rule_or_model_findings(scored, by_model, workspace.table("cwe_catalog")))
+        findings = chunks.where(F.col("cwe_id").isNotNull()).select(*LOCATION, *_FINDING, "code_snippet")
         folder.write_reports(findings=findings, by_method=count_by(findings, "detection_method"))
-    return results.select("file_id", "line_start", "verdict", "probability", *_FINDING)
+    return chunks.select("file_id", "line_start", "verdict", "probability", *_FINDING)
+
 
+def two_stage_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = 0.5
+) -> DataFrame:
+    """Score all server and browser code in 20-line windows, without any rules, and name the weakness of each hit.
 
-def two_stage_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = 0.5) -> DataFrame:
-    """Score all server and browser code in 20-line windows, name the weakness of each hit, and write the report."""
+    Input: also `cwe_catalog`, for severities.
+    Output: the `findings`, most severe first, and their counts `by_severity` and `by_cwe`.
+    Result: one row per window; weakness and severity are null below the threshold.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
-    windows = chunks_of(workspace, chunking.line_windows(20, 20), (*SERVER_ENDINGS, ".ts", ".jsx", ".tsx"))
-    is_finding = F.col("probability") >= threshold
+    windows = chunks_of(workspace, chunking.line_windows(size=20, step=20), (*SERVER_ENDINGS, ".ts", ".jsx", ".tsx"))
+    scored, is_finding = saved_window_model(workspace).score(windows), F.col("probability") >= threshold
     decision = {
         "is_finding": is_finding,
         "cwe_id": F.when(is_finding, F.col("top_cwe")),
         "cwe_confidence": F.when(is_finding, F.col("cwe_confidence")),
     }
-    decided = _scored(windows, _saved_stages(workspace)).select(*LOCATION, "probability", *named(decision), excerpt(is_finding, 200))
-    results = checkpointed(with_severity(decided, workspace.table("cwe_catalog")))
-    findings = results.where("is_finding").drop("is_finding")
+    decided = scored.select(*LOCATION, "probability", *aliased(decision), excerpt(is_finding))
     with workspace.publish("two_stage_scan") as folder:
+        chunks = folder.write_table("chunks", with_severity(decided, workspace.table("cwe_catalog")))
+        findings = chunks.where("is_finding").drop("is_finding")
         folder.write_reports(
             findings=findings.orderBy(level_order(F.col("severity")), "file_id", "line_start"),
             by_severity=count_by(findings, "severity"),
             by_cwe=count_by(findings, "cwe_id"),
         )
-    return results.drop("repo", "file_path", "code_snippet")
+    return chunks.drop("repo", "file_path", "code_snippet")
+
 
+def overlap_model_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = 0.4
+) -> DataFrame:
+    """Scan web code so as to miss little: models alone, a low threshold, and every line in three windows.
+
+    A verdict of cross-site scripting is dropped for plain getters and, if hesitant, for values that
+    a template escapes.
 
-def overlap_model_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = 0.4) -> DataFrame:
-    """Scan web code with the models alone, in strongly overlapping windows; report the surest per file and weakness."""
+    Output: the reported `findings`, the surest per file and weakness.
+    Result: one row per 50-line window that holds more than scraps.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
-    windows = chunks_of(workspace, chunking.line_windows(50, 16), (*WEB_ENDINGS, ".jsp"))
-    windows = windows.where((trimmed_length(F.col("code")) >= 5) & ~window_rules.only_closing_braces(F.col("code")))
-    scored, code = searchable(_scored(windows, _saved_stages(workspace)).withColumnRenamed("top_cwe", "cwe_id"))
-    harmless = window_rules.xss_in_boilerplate(code, F.col("cwe_id"), F.col("cwe_confidence"))
+    windows = chunks_of(workspace, chunking.line_windows(size=50, step=16), (*WEB_ENDINGS, ".jsp"))
+    windows = windows.where(has_content(F.col("code"), 5) & ~window_rules.only_closing_braces(F.col("code")))
+    scored = saved_window_model(workspace).score(windows).withColumnRenamed("top_cwe", "cwe_id")
+    harmless = window_rules.xss_in_boilerplate(F.col("code"), F.col("cwe_id"), F.col("cwe_confidence"))
     is_finding = F.col("is_finding")
-    results = checkpointed(
-        scored.withColumn("is_finding", (F.col("probability") >= threshold) & ~harmless)
-        .select(*LOCATION, "probability", "cwe_id", "cwe_confidence", is_finding, excerpt(is_finding, 300))
-        .withColumn("reported", first_per_file(is_finding, "cwe_id", [F.desc("probability"), "line_start"]))
+    decided = scored.withColumn("is_finding", (F.col("probability") >= threshold) & ~harmless).select(
+        *LOCATION, "probability", "cwe_id", "cwe_confidence", is_finding, excerpt(is_finding, LONG_EXCERPT)
     )
-    reported = results.where("reported").drop("is_finding", "reported")
     with workspace.publish("overlap_model_scan") as folder:
+        chunks = folder.write_table("chunks", decided)
+        marked = mark_reported(chunks, is_finding, "cwe_id", [F.desc("probability"), "line_start"])
+        reported = marked.where("reported").drop("is_finding", "reported")
         folder.write_reports(findings=reported.withColumn("severity", decisions.weakness_severity(F.col("cwe_id"))))
-    return results.drop("repo", "file_path", "line_end", "code_snippet")
+    return marked.drop("repo", "file_path", "line_end", "code_snippet")
 
 
 def segment_model_scan(
@@ -133,22 +168,30 @@ def segment_model_scan(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    threshold: float = decisions.FINDING_THRESHOLD,
+    threshold: float = FINDING_THRESHOLD,
     lenient: bool = False,
 ) -> DataFrame:
-    """Score function-sized segments of any source file, and name the weakness only when the classifier is sure."""
+    """Score function-sized segments of files in any language, and name the weakness only when sure of it.
+
+    It uses the models of `segment_model_training`. With `lenient`, less certainty is enough to name
+    a weakness, as in `two_stage_decisions`.
+
+    Output: the `findings`.
+    Result: one row per segment of `marker_segments`; weakness and severity are null below the threshold.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
-    models = workspace.saved(snippets.SEGMENT_TWO_STAGE, partial(snippets.train_two_stages, recipe=snippets.CATEGORY_RECIPE))
-    scores = [F.col(name) for name in ("probability", "top_cwe", "cwe_confidence")]
+    scored = saved_segment_model(workspace).score(chunks_of(workspace, chunking.marker_segments))
     is_finding = F.col("probability") >= threshold
-    cwe_id, confidence = decisions.named_weakness(*scores, lenient)
+    cwe_id, confidence = decisions.named_weakness(*map(F.col, _SCORES), lenient)
     finding = {"cwe_id": cwe_id, "severity": decisions.weakness_severity(cwe_id), "confidence": confidence}
-    results = checkpointed(
-        _scored(chunks_of(workspace, chunking.marker_segments), models).select(
-            *LOCATION, *scores, is_finding.alias("is_finding"),
-            *(F.when(is_finding, value).alias(name) for name, value in finding.items()), excerpt(is_finding, 200),
-        )
+    decided = scored.select(
+        *LOCATION,
+        *_SCORES,
+        is_finding.alias("is_finding"),
+        *(F.when(is_finding, value).alias(name) for name, value in finding.items()),
+        excerpt(is_finding),
     )
     with workspace.publish("segment_model_scan") as folder:
-        folder.write_reports(findings=results.where("is_finding").select(*LOCATION, *finding, "code_snippet"))
-    return results.drop("repo", "file_path", "confidence", "code_snippet")
+        chunks = folder.write_table("chunks", decided)
+        folder.write_reports(findings=chunks.where("is_finding").select(*LOCATION, *finding, "code_snippet"))
+    return chunks.drop("repo", "file_path", "confidence", "code_snippet")

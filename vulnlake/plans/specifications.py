@@ -22,7 +22,8 @@ SHORTHANDS = {
 
 
 def _expanded(statement: str) -> str:
-    return re.sub(rf"\b({'|'.join(SHORTHANDS)})\(([\w.]+)\)", lambda use: SHORTHANDS[use[1]].replace("$1", use[2]), statement)
+    call = rf"\b({'|'.join(SHORTHANDS)})\(([\w.]+)\)"
+    return re.sub(call, lambda use: SHORTHANDS[use[1]].replace("$1", use[2]), statement)
 
 
 @cache
@@ -39,6 +40,7 @@ def _used_by(name: str) -> list[str]:
 
 
 def specified() -> list[str]:
+    """The names of all statements, those that only serve others included."""
     return list(_files())
 
 

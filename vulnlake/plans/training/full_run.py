@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vulnlake.errors import InputError
-from vulnlake.functions.arrays import constant
+from vulnlake.functions.columns import constant_rows
 from vulnlake.functions.dates import DEFAULT_AS_OF
 from vulnlake.ml.comparison import Overrides
 from vulnlake.plans.exploration.advisories import explore
@@ -20,7 +19,7 @@ from vulnlake.sources.folders import Folder
 from vulnlake.sources.workspace import Workspace
 
 ALL_PHASES = "all"
-_RECEIPT = "phase.json"
+_LOG_ENTRY = "phase.json"
 
 
 @dataclass(frozen=True)
@@ -31,18 +30,22 @@ class RunConfig:
     models: Overrides = field(default_factory=dict)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str | None) -> RunConfig:
-        if path is None:
-            return cls()
+    def load(cls, spark: SparkSession, path: str) -> RunConfig:
         parent, _, name = str(path).rpartition("/")
         folder = Folder(spark, parent or ".")
         if not (folder / name).exists():
             raise InputError(f"The configuration file {path} does not exist.")
-        return cls(**folder.read_document(name))
+        members = folder.read_document(name)
+        unknown = sorted(set(members) - {member.name for member in fields(cls)})
+        if unknown:
+            raise InputError(f"The configuration file {path} has unknown members: {', '.join(unknown)}.")
+        return cls(**members)
 
 
 @dataclass(frozen=True)
 class Phase:
+    """A step of the run: the `job` that it publishes as, the phase that it `reads`, and the work itself."""
+
     name: str
     job: str
     reads: str | None
@@ -60,48 +63,67 @@ def _phases(config: RunConfig) -> dict[str, Phase]:
     return {phase.name: phase for phase in phases}
 
 
-class AdvisoryRun:
-    """A run's folder. A phase is finished once its results are sealed and stem from its input's latest results."""
+@dataclass(frozen=True)
+class _Run:
+    """The input tables of a run, the folder that it works in, and its phases."""
 
-    def __init__(self, workspace: Workspace, config: RunConfig):
-        self.data = workspace.data
-        self.home = workspace.resumable("advisory_full_run")
-        self.phases = _phases(config)
+    data: Folder
+    home: Folder
+    phases: dict[str, Phase]
 
-    def _input(self, phase: Phase) -> Folder | None:
+    def _input_of(self, phase: Phase) -> Folder | None:
         return self.finished(self.phases[phase.reads]) if phase.reads else self.data
 
     def finished(self, phase: Phase) -> Folder | None:
-        results, source = (self.home / phase.job).latest(), self._input(phase)
-        return results if results and source and results.read_document(_RECEIPT)["input"] == source.name else None
+        """The phase's latest results, provided that they stem from the latest results of the phase that it reads."""
+        results, source = (self.home / phase.job).latest(), self._input_of(phase)
+        return results if results and source and results.read_document(_LOG_ENTRY)["input"] == source.name else None
 
-    def run(self, phase: Phase) -> Folder:
-        source = self._input(phase)
+    def execute(self, phase: Phase) -> Folder:
+        """Run the phase; all but the first see the merged store as their input table."""
+        source = self._input_of(phase)
         if source is None:
             raise InputError(f"Phase {phase.name} reads the results of phase {phase.reads}; run that first.")
         data = self.finished(self.phases["sample"]) if phase.reads else self.data
         workspace = Workspace(self.home.spark, data.path, self.home.path)
         with workspace.publish(phase.job) as results:
             rows = phase.build(workspace, results).count()
-            results.write_document(_RECEIPT, {"phase": phase.name, "input": source.name, "status": "done", "rows_out": rows})
+            results.write_document(_LOG_ENTRY, {"input": source.name, "status": "done", "rows_out": rows})
         return results
 
 
 def advisory_full_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, phase: str = ALL_PHASES, config: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    phase: str = ALL_PHASES,
+    config: str | None = None,
 ) -> DataFrame:
-    """Run the phases sample, explore, modify, model and assess, or just the named one, and return their log.
+    """Go from the raw feeds to assessed risk classifiers in five phases, or run just the named one.
+
+    'sample' does `advisory_store_merge`; 'explore' and 'modify' do `advisory_exploration` and
+    `advisory_training_set` on the merged store; 'model' does `advisory_risk_training`, and 'assess'
+    `advisory_model_assessment`. `config` is the path of a JSON file with the members of `RunConfig`.
+
+    A full run skips the phases that `output_dir` already holds, so a stopped run is simply started
+    again. A named phase always runs, and the phases that read its results then count as unfinished.
 
-    A full run skips the phases that `output_dir` already holds. A named phase always runs, and the
-    phases that read its results then count as unfinished.
+    Input: `cve_files`, `nvd_pages`, `ghsa_feed`, `advisory_store`.
+    Output: that of the five jobs, each in a folder of its name.
+    Result: the log, with one row per phase and the number of rows that its job gave.
     """
-    run = AdvisoryRun(Workspace(spark, data_dir, output_dir), RunConfig.load(spark, config))
-    if phase != ALL_PHASES and phase not in run.phases:
-        raise InputError(f"There is no phase {phase}; choose {', '.join(run.phases)} or {ALL_PHASES}.")
-    log = []
-    for number, step in enumerate(run.phases.values(), 1):
-        if phase in (ALL_PHASES, step.name):
-            results = (phase == ALL_PHASES and run.finished(step)) or run.run(step)
-            log.append({**results.read_document(_RECEIPT), "phase_no": number})
-    entries = constant(log, "array<struct<phase: string, phase_no: int, status: string, rows_out: bigint>>")
-    return spark.range(1, numPartitions=1).select(F.inline(entries))
+    phases = _phases(RunConfig.load(spark, config) if config else RunConfig())
+    if phase != ALL_PHASES and phase not in phases:
+        raise InputError(f"There is no phase {phase}; choose {', '.join(phases)} or {ALL_PHASES}.")
+    workspace = Workspace(spark, data_dir, output_dir)
+    run, log = _Run(workspace.data, workspace.resumable("advisory_full_run"), phases), []
+    for number, step in enumerate(phases.values(), 1):
+        if phase == ALL_PHASES:
+            results = run.finished(step) or run.execute(step)
+        elif phase == step.name:
+            results = run.execute(step)
+        else:
+            continue
+        log.append({"phase": step.name, "phase_no": number, **results.read_document(_LOG_ENTRY)})
+    return constant_rows(spark, log, "phase string, phase_no int, status string, rows_out bigint")

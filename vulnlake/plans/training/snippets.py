@@ -1,185 +1,168 @@
-"""Models learned from the labelled snippets: the two-stage pair, five detectors side by side, and a tuned detector."""
+"""Detectors of vulnerable code, learned from the snippets of `code_samples` that have code and a verdict."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from itertools import product
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vulnlake.errors import InputError
-from vulnlake.functions.arrays import flag, named
 from vulnlake.functions.text import has_content
-from vulnlake.functions.vocabulary import is_cwe
 from vulnlake.ml import comparison
-from vulnlake.ml.classifiers import Classifier, Learner, TrainingSet, laid_out, save_all
+from vulnlake.ml.classifiers import Classifier, Learner
 from vulnlake.ml.comparison import Overrides
 from vulnlake.ml.featurizers import CodeRecipe, Featurizer
+from vulnlake.ml.preparation import Prepared, in_split, split_and_measure
+from vulnlake.ml.saved_models import SavedModel, save_classifiers
+from vulnlake.ml.tfidf import RUNS_IN_WORDS
+from vulnlake.ml.training_sets import NO_FOLD, TrainingSet, training_sets
 from vulnlake.operators import metrics
-from vulnlake.operators.sampling import TEST, TRAIN
-from vulnlake.plans.training.preparation import in_split, prepare, split_and_measure
+from vulnlake.operators.sampling import FOLDS, TEST
 from vulnlake.session import checkpointed, concurrently
 from vulnlake.sources.folders import Folder
 from vulnlake.sources.workspace import Workspace
 
-TWO_STAGE, SEGMENT_TWO_STAGE, SNIPPET_MODELS = "two_stage_training", "segment_training", "snippet_model_comparison"
+SNIPPET_MODELS = "snippet_model_comparison"
+SNIPPET_KEYS = ["sample_id"]
 
-KEYWORD_RECIPE = CodeRecipe(["keywords"], "characters")
-CATEGORY_RECIPE = CodeRecipe(["categories"], "characters")
-FLAG_RECIPE = CodeRecipe(["flags"], "word_characters")
-
-TWO_STAGE_LEARNERS = {
-    "detector": Learner("boosting", {"maxIter": 12, "maxDepth": 4, "stepSize": 0.25, "minInstancesPerNode": 5}, "complement"),
-    "weakness": Learner("forest", {"numTrees": 40, "maxDepth": 12}, "balanced"),
-}
+FLAG_RECIPE = CodeRecipe(["flags"], RUNS_IN_WORDS)
 SNIPPET_LEARNERS = {
     "random_forest": Learner("forest", {"numTrees": 50, "maxDepth": 10}),
     "decision_tree": Learner("tree", {"maxDepth": 10, "minInstancesPerNode": 5}),
-    "gradient_boosting": Learner("boosting", {"maxIter": 16, "maxDepth": 4, "stepSize": 0.25, "minInstancesPerNode": 5}),
+    "gradient_boosting": Learner(
+        "boosting", {"maxIter": 16, "maxDepth": 4, "stepSize": 0.25, "minInstancesPerNode": 5}
+    ),
     "svm": Learner("svm", {"maxIter": 25, "regParam": 0.05}),
     "neural_network": Learner("network", {"layers": [24], "maxIter": 40}),
 }
 DEFAULT_GRID = {"numTrees": (15, 40), "maxDepth": (4, 8)}
 GRID_LEARNER = Learner("forest", {"minInstancesPerNode": 3, "featureSubsetStrategy": "0.15"}, "balanced")
 
-_KEYS = ["sample_id"]
 
-
-def _snippets(workspace: Workspace) -> DataFrame:
+def labelled_snippets(workspace: Workspace) -> DataFrame:
+    """The snippets to learn from; `label` says whether one is vulnerable."""
     samples = workspace.table("code_samples").withColumnRenamed("is_vulnerable", "label")
     return samples.where(has_content(F.col("code")) & F.col("label").isNotNull())
 
 
-def two_stage_scores(rows: DataFrame, stages: Mapping[str, Classifier]) -> DataFrame:
-    """Replace the feature columns by the detector's `probability`, and stage two's `top_cwe` and `cwe_confidence`."""
-    detector, weakness = stages["detector"], stages["weakness"]
-    scores = {
-        "probability": detector.probability_of(F.col("_detector"), True),
-        "top_cwe": weakness.top_class(F.col("_weakness")),
-        "cwe_confidence": F.array_max("_weakness"),
-    }
-    scored = weakness.score(detector.score(rows, "_detector"), "_weakness")
-    return scored.withColumns(scores).drop("_detector", "_weakness", "numeric", "terms")
-
-
-def train_two_stages(
-    workspace: Workspace, folder: Folder, recipe: CodeRecipe = KEYWORD_RECIPE, settings: Overrides | None = None
-) -> DataFrame:
-    spark, learners = workspace.spark, comparison.tuned(TWO_STAGE_LEARNERS, settings)
-    prepared = prepare(_snippets(workspace), _KEYS, recipe, keep=["cwe_id"])
-    prepared.featurizer.save(folder)
-    train = laid_out(in_split(prepared.rows, TRAIN), _KEYS)
-    names_weakness = F.col("label") & is_cwe(F.col("cwe_id"))
-    stage_rows = {"detector": train, "weakness": train.where(names_weakness).withColumn("label", F.col("cwe_id"))}
-
-    def fit_and_report() -> DataFrame:
-        fits = [lambda name=name: learners[name].fit(TrainingSet.of(stage_rows[name])) for name in learners]
-        stages = dict(zip(learners, concurrently(spark, fits)))
-        scored, _ = concurrently(
-            spark, [lambda: checkpointed(two_stage_scores(prepared.rows, stages)), lambda: save_all(stages, folder)]
+def _score_and_report(rows: DataFrame, classifiers: Mapping[str, Classifier], folder: Folder) -> DataFrame:
+    score = comparison.shared_classes(classifiers).probability_of(True, F.col("probabilities"))
+    scored = checkpointed(
+        comparison.score_all(rows, classifiers, ["sample_id", "label", "split"]).select(
+            "model", "sample_id", F.col("label").alias("positive"), "split", score.alias("score")
         )
-        scored = scored.withColumn("predicted", F.col("probability") >= 0.5)
-        first = scored.select(F.lit("detector"), "split", F.col("label").cast("string"), F.col("predicted").cast("string"))
-        second = scored.where(names_weakness).select(F.lit("weakness"), "split", "cwe_id", "top_cwe")
-        counts = comparison.pair_counts(first.union(second).toDF("model", "split", "label", "predicted_label"), "split")
-        folder.write_reports(accuracy=comparison.quality(counts, "split"), per_class=metrics.class_measures(counts, "split"))
-        return scored
-
-    def validate() -> None:
-        counts = comparison.cross_validate(train, {"detector": learners["detector"]})
-        folder.write_reports(cross_validation=comparison.quality(counts, "fold"))
-
-    return concurrently(spark, [fit_and_report, validate])[0]
-
-
-def two_stage_training(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Overrides | None = None
-) -> DataFrame:
-    """Train and save the scanners' two models: a detector of vulnerable code and a classifier of its weakness."""
-    workspace = Workspace(spark, data_dir, output_dir)
-    with workspace.publish(TWO_STAGE) as folder:
-        scored = train_two_stages(workspace, folder, settings=settings)
-    return scored.select(
-        "sample_id", F.col("label").alias("is_vulnerable"), "cwe_id", "split", "probability", "predicted",
-        F.col("top_cwe").alias("predicted_cwe"), "cwe_confidence",
+    )
+    predicted = F.col("score") > 0.5
+    one_row_per_model = checkpointed(metrics.leaderboard(metrics.score_counts(in_split(scored, TEST)), predicted))
+    folder.write_reports(test_quality=one_row_per_model)
+    return scored.join(F.broadcast(one_row_per_model), "model", "left").select(
+        "model",
+        "sample_id",
+        F.col("positive").alias("is_vulnerable"),
+        "split",
+        F.col("score").alias("probability"),
+        predicted.alias("predicted"),
+        F.col("roc_auc").alias("test_auc"),
     )
 
 
-def train_snippet_models(workspace: Workspace, folder: Folder, settings: Overrides | None = None) -> DataFrame:
-    prepared = prepare(_snippets(workspace), _KEYS, FLAG_RECIPE)
+def _train_detectors(workspace: Workspace, folder: Folder, settings: Overrides | None = None) -> DataFrame:
+    learners = comparison.tuned(SNIPPET_LEARNERS, settings)
+    prepared = Prepared.of(split_and_measure(labelled_snippets(workspace), SNIPPET_KEYS, FLAG_RECIPE), FLAG_RECIPE)
     prepared.featurizer.save(folder)
-    train = laid_out(in_split(prepared.rows, TRAIN), _KEYS)
-    classifiers = comparison.fit_all(train, comparison.tuned(SNIPPET_LEARNERS, settings)).classifiers
+    fits = comparison.fit_all(TrainingSet.of(prepared.train, SNIPPET_KEYS), learners)
+    folder.write_document("failures.json", fits.failures)
+    scored, _ = concurrently(
+        workspace.spark,
+        lambda: _score_and_report(prepared.rows, fits.classifiers, folder),
+        lambda: save_classifiers(fits.classifiers, folder),
+    )
+    return scored
 
-    def score_and_report() -> DataFrame:
-        score = next(iter(classifiers.values())).probability_of(F.col("probabilities"), True)
-        scored = comparison.score_all(prepared.rows, classifiers, ["sample_id", "label", "split"])
-        scored = checkpointed(scored.select("model", "sample_id", F.col("label").alias("positive"), "split", score.alias("score")))
-        board = checkpointed(metrics.leaderboard(metrics.score_counts(in_split(scored, TEST)), F.col("score") > 0.5))
-        folder.write_reports(test_quality=board)
-        return scored.join(F.broadcast(board), "model", "left")
 
-    return concurrently(workspace.spark, [score_and_report, lambda: save_all(classifiers, folder)])[0]
+def saved_snippet_detector(workspace: Workspace, name: str) -> SavedModel:
+    """The latest snippet detector of that name; all of them are trained first if there are none."""
+    return SavedModel.load(workspace.saved(SNIPPET_MODELS, _train_detectors), name)
 
 
 def snippet_model_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Overrides | None = None
 ) -> DataFrame:
-    """Train and save five kinds of detector on the labelled snippets, and score every snippet with each."""
+    """Train five kinds of detector on the same snippets, so that a scan can choose among them.
+
+    They see the features of `code_flag_features` and `code_word_char_tfidf`. A fifth of each label
+    is held out from all fitting.
+
+    Output: all `models` with their scaling and vocabulary; `test_quality` per model.
+    Result: one row per model and snippet, with the model's ROC AUC on the held-out snippets.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     with workspace.publish(SNIPPET_MODELS) as folder:
-        scored = train_snippet_models(workspace, folder, settings)
-    return scored.select(
-        "model", "sample_id", F.col("positive").alias("is_vulnerable"), "split", F.col("score").alias("probability"),
-        (F.col("score") > 0.5).alias("predicted"), F.col("roc_auc").alias("test_auc"),
-    )
+        return _train_detectors(workspace, folder, settings)
 
 
-def _fold_results(counts: DataFrame) -> DataFrame:
-    positive, flagged = F.col("true_label"), F.col("predicted_label")
-    cases = (positive & flagged, ~positive & flagged, positive & ~flagged, ~positive & ~flagged)
-    outcomes = {name: F.sum(flag(case) * F.col("rows")) for name, case in zip(metrics.OUTCOMES, cases)}
-    folds = Window.partitionBy("setting").orderBy("fold").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        counts.groupBy(F.col("model").alias("setting"), "fold")
-        .agg(F.sum("rows").alias("rows"), *named(outcomes))
-        .withColumn("f1", metrics.binary_measures()["f1"])
-        .select(
-            "setting", "fold", F.sum("rows").over(folds).alias("samples"), *metrics.OUTCOMES, "f1",
-            F.avg("f1").over(folds).alias("mean_f1"), F.stddev_pop("f1").over(folds).alias("std_f1"),
-        )
+def _grid_learners(grid: Mapping[str, Sequence[Any]]) -> dict[str, Learner]:
+    combinations = [dict(zip(grid, values)) for values in product(*grid.values())]
+    return {
+        ", ".join(f"{name}={value}" for name, value in settings.items()): GRID_LEARNER.tuned(settings)
+        for settings in combinations
+    }
+
+
+def _refitted_without(fold: int, measured: DataFrame) -> tuple[Featurizer, TrainingSet]:
+    featurizer = Featurizer.fit(measured.where(F.col("fold") != fold), FLAG_RECIPE)
+    (training,) = training_sets(featurizer.finish(measured), SNIPPET_KEYS, held_out=[fold])
+    return featurizer, training
+
+
+def _cross_validate_grid(measured: DataFrame, learners: Mapping[str, Learner]) -> DataFrame:
+    def validate(fold: int) -> DataFrame:
+        _, training = _refitted_without(fold, measured)
+        return comparison.validate(training, learners)
+
+    counts = concurrently(measured.sparkSession, *(partial(validate, fold) for fold in range(FOLDS)))
+    # Summing in the order of the folds gives equal settings exactly equal means.
+    in_order = Window.partitionBy("model").orderBy("fold")
+    all_folds = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return comparison.fold_outcomes(reduce(DataFrame.union, counts), positive=True).select(
+        F.col("model").alias("setting"),
+        "fold",
+        F.sum("rows").over(all_folds).alias("samples"),
+        *metrics.OUTCOMES,
+        "f1",
+        F.avg("f1").over(all_folds).alias("mean_f1"),
+        F.stddev_pop("f1").over(all_folds).alias("std_f1"),
     )
 
 
 def detector_grid_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, grid: Mapping[str, Sequence[Any]] = DEFAULT_GRID
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    grid: Mapping[str, Sequence[Any]] = DEFAULT_GRID,
 ) -> DataFrame:
     """Cross-validate a forest detector at every combination of the grid's settings, and save the best.
 
-    Scaling and vocabulary are fitted anew for each fold, so nothing of a fold leaks into its own score.
-    """
-    workspace = Workspace(spark, data_dir, output_dir)
-    combinations = [dict(zip(grid, values)) for values in product(*grid.values())]
-    learners = {", ".join(f"{k}={v}" for k, v in setting.items()): GRID_LEARNER.tuned(setting) for setting in combinations}
-    measured = laid_out(split_and_measure(_snippets(workspace), _KEYS, FLAG_RECIPE, test_share=0.0), _KEYS)
-
-    def refit_features(fit_on: DataFrame) -> DataFrame:
-        return checkpointed(Featurizer.fit(fit_on, FLAG_RECIPE).finish(measured))
+    The grid maps parameters of MLlib's random forest to the values to try. Scaling and vocabulary are
+    fitted anew for each fold, so nothing of a fold leaks into its own score.
 
-    def on_all_samples() -> tuple[Featurizer, TrainingSet]:
-        fitted = Featurizer.fit(measured, FLAG_RECIPE)
-        return fitted, TrainingSet.of(checkpointed(fitted.finish(measured)))
-
-    results, (featurizer, all_samples) = concurrently(
-        spark, [lambda: checkpointed(_fold_results(comparison.cross_validate(measured, learners, refit_features))), on_all_samples]
+    Output: the setting with the best mean F1, refitted on all snippets; `best.json`.
+    Result: one row per setting and fold.
+    """
+    workspace, learners = Workspace(spark, data_dir, output_dir), _grid_learners(grid)
+    measured = split_and_measure(labelled_snippets(workspace), SNIPPET_KEYS, FLAG_RECIPE, test_share=0.0)
+    results, (featurizer, all_snippets) = concurrently(
+        spark,
+        lambda: checkpointed(_cross_validate_grid(measured, learners)),
+        lambda: _refitted_without(NO_FOLD, measured),
     )
-    best = results.orderBy(F.desc("mean_f1"), "setting").first()
-    if best is None:
-        raise InputError("There are too few labelled snippets to cross-validate.")
+    best = results.orderBy(F.desc("mean_f1"), "setting").select("setting", "mean_f1", "std_f1").first()
     with workspace.publish("detector_grid_search") as folder:
         featurizer.save(folder)
-        save_all({"detector": learners[best.setting].fit(all_samples)}, folder)
-        folder.write_document("best.json", {"setting": best.setting, "mean_f1": best.mean_f1, "std_f1": best.std_f1})
+        save_classifiers({"detector": learners[best.setting].fit(all_snippets)}, folder)
+        folder.write_document("best.json", best.asDict())
     return results.withColumn("is_best", F.col("setting") == best.setting)

@@ -1,7 +1,7 @@
 """Places on the cluster's file system, and versioned results in them.
 
-Nothing here overwrites or deletes. Every run writes a new version folder and seals it last, so
-readers see either the previous result or the complete new one.
+Nothing here overwrites or deletes. Every run writes a new version folder and marks it as
+complete last, so readers see either the previous result or the complete new one.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from vulnlake.session import concurrently
 
-_SEAL = "_SEALED"
+_COMPLETE = "_COMPLETE"
 _SCHEMA = "_schema.json"
 _VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 
@@ -40,6 +40,7 @@ class Folder:
         return self.path.rstrip("/").rpartition("/")[2]
 
     def _locate(self) -> tuple[Any, Any]:
+        """Hadoop's file system and path objects, which know the same schemes and credentials as Spark."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
@@ -81,13 +82,14 @@ class Folder:
         return self.read_table(name)
 
     def read_table(self, name: str) -> DataFrame:
+        """Read what `write_table` wrote, with the saved schema, so that even an empty table has its columns."""
         table = self / name
         schema = StructType.fromJson(table.read_document(_SCHEMA))
         return self.spark.read.schema(schema).parquet(table.path).select(*schema.names)
 
     def write_reports(self, **reports: DataFrame) -> None:
         """Write each DataFrame as JSON Lines under its keyword."""
-        concurrently(self.spark, [partial(rows.write.json, (self / name).path) for name, rows in reports.items()])
+        concurrently(self.spark, *(partial(rows.write.json, (self / name).path) for name, rows in reports.items()))
 
     def write_ranking(self, name: str, rows: DataFrame, rank: str) -> None:
         """Write a short ranking, such as one row per model, as a single CSV file in rank order."""
@@ -103,6 +105,7 @@ class Folder:
             stream.close()
 
     def read_document(self, name: str) -> Any:
+        """Read a small JSON file."""
         system, path = (self / name)._locate()
         stream = system.open(path)
         try:
@@ -116,13 +119,14 @@ class Folder:
         taken = [int(match[1]) for match in map(_VERSION_NAME.fullmatch, self.names()) if match]
         version = self / f"v{max(taken, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}"
         yield version
-        version.write_document(_SEAL, {})
+        version.write_document(_COMPLETE, {})
 
     def versions(self) -> Iterator[Folder]:
-        """The sealed versions, newest first."""
+        """The complete versions, newest first."""
         for name in reversed(self.names()):
-            if _VERSION_NAME.fullmatch(name) and (self / name / _SEAL).exists():
+            if _VERSION_NAME.fullmatch(name) and (self / name / _COMPLETE).exists():
                 yield self / name
 
     def latest(self) -> Folder | None:
+        """The newest complete version; None if there is none."""
         return next(self.versions(), None)

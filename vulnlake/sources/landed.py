@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vulnlake.errors import InputError
-from vulnlake.functions.arrays import ladder
+from vulnlake.functions.columns import first_match
 from vulnlake.functions.text import ends_with_any
 from vulnlake.operators.source_trees import LANGUAGE_ENDINGS
 from vulnlake.session import checkpointed
@@ -44,7 +44,7 @@ def source_tree(root: Folder, repo: str | None = None) -> DataFrame:
     """
     path, text = F.col("path"), _valid_text(F.col("content"))
     owner_and_name = F.regexp_extract(path, r"\A([^/]+(?:/[^/]+)?)/", 1)
-    language = ladder((ends_with_any(path, endings), name) for name, endings in LANGUAGE_ENDINGS.items())
+    language = first_match((ends_with_any(path, endings), name) for name, endings in LANGUAGE_ENDINGS.items())
     return _tree(root).select(
         "file_id",
         (F.lit(repo) if repo else owner_and_name).alias("repo"),
@@ -109,6 +109,7 @@ def function_line_files(root: Folder) -> DataFrame:
 
 
 def require_fix_fields(columns: list[str], place: Folder) -> None:
+    """Refuse fix records without the code or its verdict."""
     missing = [name for name in REQUIRED_FIX_FIELDS if name not in columns]
     if missing:
         raise InputError(f"The fix records in {place.path} lack {' and '.join(missing)}.")

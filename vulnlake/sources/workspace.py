@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.errors import InputError
-from vulnlake.functions.arrays import nan_as_null
+from vulnlake.functions.columns import nan_as_null
 from vulnlake.session import shared_dir
 from vulnlake.sources import landed
 from vulnlake.sources.folders import Folder
@@ -57,6 +57,9 @@ class Workspace:
         for file_format in ("parquet", "json"):
             place = self.data / f"{name}.{file_format}"
             if place.exists():
+                if name == "fix_records":
+                    # A declared schema would read the missing columns as nulls and hide the mistake.
+                    landed.require_fix_fields(self.spark.read.format(file_format).load(place.path).columns, place)
                 return place, self.spark.read.schema(TABLES[name]).format(file_format).load(place.path)
         entry, reader = LANDED_FORMS.get(name, (None, None))
         if entry and (self.data / entry).exists():
@@ -64,15 +67,14 @@ class Workspace:
         raise InputError(f"The table {name} is missing from {self.data.path}.")
 
     def table(self, name: str, spread: bool = False) -> DataFrame:
-        """Read an input table with its declared schema; NaN becomes null.
+        """Read an input table with its declared schema; a CVSS score of NaN becomes null.
 
         `spread` is for jobs that work hard on every row. It deals a small table out to all cores,
         and leaves a large one unshuffled because its files already give enough tasks.
         """
         place, rows = self._open(name)
-        numbers = {column: nan_as_null(F.col(column)) for column, kind in rows.dtypes if kind == "double"}
-        if numbers:
-            rows = rows.withColumns(numbers)
+        if "cvss_score" in rows.columns:
+            rows = rows.withColumn("cvss_score", nan_as_null(F.col("cvss_score")))
         cores = self.spark.sparkContext.defaultParallelism
         if spread and place.size() < cores * SPREAD_BELOW_BYTES_PER_CORE:
             return rows.repartition(cores, rows.columns[0])

@@ -1,21 +1,25 @@
 """The three streaming jobs.
 
-Each keeps an aggregate whose result does not depend on order or batching, so late rows need no
-watermark. A run catches up with what has arrived and stops; the next run with the same
-`output_dir` goes on from there.
+Each keeps an aggregate whose result depends neither on order nor on batching, so no row is ever too
+late and there is no watermark. A run works through what has arrived in about `batches` steps and
+stops. The next run with the same `output_dir` goes on from there, without losing or doubling a row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import named, once
 from vulnlake.functions.dates import utc_date
 from vulnlake.functions.findings import finding_level
 from vulnlake.operators import feeds
-from vulnlake.operators.line_scan import rule_hits
-from vulnlake.operators.source_trees import file_text, is_scannable
+from vulnlake.operators.feeds import CVE_FEED
+from vulnlake.operators.line_scan import built_in_risk
+from vulnlake.operators.repositories import scanned_versions
+from vulnlake.operators.source_trees import SCANNABLE_ENDINGS
 from vulnlake.sources.keyed_table import KeyedTable
 from vulnlake.sources.workspace import Workspace
 from vulnlake.streaming.runner import DEFAULT_BATCHES, appending, arrivals, catch_up, stored_rows, upserting
@@ -24,25 +28,31 @@ from vulnlake.streaming.runner import DEFAULT_BATCHES, appending, arrivals, catc
 def stream_advisory_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Keep the table of CVE records current while their files arrive, and quarantine the malformed ones."""
+    """Keep the table of CVE records current while their files arrive.
+
+    As in `cve_ingest`, the file collected last wins: a late or malformed file replaces nothing.
+
+    Input: `cve_files`.
+    Output: `table`, keyed by CVE id; `quarantine`.
+    Result: one row per CVE, with how often it was delivered and when first.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     home = workspace.resumable("stream_advisory_upsert")
-    records = feeds.cve_records(arrivals(workspace, "cve_files", home, batches))
+    deliveries = CVE_FEED.unpack(arrivals(workspace, "cve_files", home, batches))
     content = ("description", "severity", "cvss_score", "cwes")
     current = (
-        feeds.usable(records)
+        CVE_FEED.flatten(feeds.usable(deliveries))
         .groupBy("cve_id")
         .agg(
-            F.max(F.struct("collected_at", "file_id", *content)).alias("newest"),
+            F.max(F.struct(*CVE_FEED.recency, *content)).alias("newest"),
             F.min("collected_at").alias("first_collected_at"),
             F.count("*").alias("deliveries"),
         )
-        .select("cve_id", "newest.*", "first_collected_at", "deliveries")
+        .select("*", "newest.*")
         .select("cve_id", "file_id", "collected_at", "first_collected_at", *content, "deliveries")
     )
     table = KeyedTable(home / "table", ["cve_id"])
-    quarantine = feeds.rejected(records, "file_id", "file_path", "collected_at", "raw")
-    catch_up(spark, upserting(current, home, table), appending(quarantine, home, "quarantine"))
+    catch_up(spark, upserting(current, home, table), appending(feeds.rejected(deliveries), home, "quarantine"))
     return stored_rows(table, current)
 
 
@@ -51,22 +61,22 @@ def stream_commit_scan(
 ) -> DataFrame:
     """Scan files with the built-in rules as commits arrive, and keep the findings of each path's current version.
 
-    One stream scans each version once into the table `versions`. A second follows that table,
-    so neither file contents nor snippets reach a shuffle or the state store.
+    One stream scans each version once. A second follows its output, so neither file contents nor
+    snippets reach a shuffle or the state store.
+
+    Input: `source_files`.
+    Output: `versions`, with the findings of every version; `table`, keyed by repository and path.
+    Result: one row per scannable path, describing its latest commit.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     home = workspace.resumable("stream_commit_scan")
-    versions = (
-        arrivals(workspace, "source_files", home, batches)
-        .where(is_scannable())
-        .withColumn("text", once(file_text()))
-        .select("repo", "file_path", "file_id", "committed_at", rule_hits(F.col("text")).alias("hits"))
-    )
+    versions = scanned_versions(arrivals(workspace, "source_files", home, batches), SCANNABLE_ENDINGS)
     catch_up(spark, appending(versions, home, "versions"))
+    cwes = F.col("hits.cwe_id")
     summary = {
-        "findings": F.size("hits").cast("bigint"),
-        "critical": F.size(F.filter("hits.risk_level", lambda level: level == "CRITICAL")).cast("bigint"),
-        "cwes": F.sort_array(F.array_distinct("hits.cwe_id")),
+        "findings": F.size(cwes).cast("bigint"),
+        "critical": F.size(F.filter(cwes, lambda cwe_id: built_in_risk(cwe_id) == "CRITICAL")).cast("bigint"),
+        "cwes": F.sort_array(F.array_distinct(cwes)),
     }
     current = (
         spark.readStream.schema(versions.schema)
@@ -74,7 +84,7 @@ def stream_commit_scan(
         .withColumns(summary)
         .groupBy("repo", "file_path")
         .agg(F.max(F.struct("committed_at", "file_id", *summary)).alias("newest"), F.count("*").alias("versions"))
-        .select("repo", "file_path", "newest.*", "versions")
+        .select("*", "newest.*")
         .select("repo", "file_path", "file_id", "committed_at", "versions", *summary)
     )
     table = KeyedTable(home / "table", ["repo", "file_path"])
@@ -82,25 +92,38 @@ def stream_commit_scan(
     return stored_rows(table, current)
 
 
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's `dropDuplicates` has no step before its shuffle, so all copies of a row would meet in one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def stream_daily_findings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Keep daily finding counts per repository current while reports arrive, some late and some twice."""
+    """Keep daily finding counts per repository current while reports arrive, some late and some twice.
+
+    A finding counts once, on the UTC day of its scan. To recognise a copy however late it comes,
+    the state keeps every finding's id.
+
+    Input: `scan_findings`.
+    Output: `table`, keyed by repository and day.
+    Result: one row per repository and day with findings; `blocked` if any of them is critical.
+    """
     workspace = Workspace(spark, data_dir, output_dir)
     home = workspace.resumable("stream_daily_findings")
-    level = F.col("level")
-    counts = {
-        "findings": F.count("*"),
-        "critical": F.count_if(level == "CRITICAL"),
-        "high": F.count_if(level == "HIGH"),
-        "last_scanned_at": F.max("scanned_at"),
-    }
+    uploads = arrivals(workspace, "scan_findings", home, batches)
+    findings = uploads.select("finding_id", "repo", "scanned_at", finding_level().alias("level"))
     daily = (
-        arrivals(workspace, "scan_findings", home, batches)
-        .select("finding_id", "repo", "scanned_at", finding_level().alias("level"))
+        findings.mapInArrow(_distinct_per_batch, findings.schema)
         .dropDuplicates(["finding_id"])
         .groupBy("repo", utc_date(F.col("scanned_at")).alias("scan_day"))
-        .agg(*named(counts))
+        .agg(
+            F.count("*").alias("findings"),
+            F.count_if(F.col("level") == "CRITICAL").alias("critical"),
+            F.count_if(F.col("level") == "HIGH").alias("high"),
+            F.max("scanned_at").alias("last_scanned_at"),
+        )
         .withColumn("blocked", F.col("critical") > 0)
     )
     table = KeyedTable(home / "table", ["repo", "scan_day"])
