@@ -59,10 +59,11 @@ class OneClassSvm:
 
     def score(self, coordinates: Column) -> Column:
         """How far a point lies outside the margin: negative inside, and about 1 far from all training rows."""
+        frequencies, weights = self.frequencies, self.weights
 
         @F.arrow_udf("double")
         def outlier_score(points: pa.Array) -> pa.Array:
-            return pa.array(1 - (_fourier_features(points, self.frequencies) * self.weights).sum(axis=1))
+            return pa.array(1 - (_fourier_features(points, frequencies) * weights).sum(axis=1))
 
         return outlier_score(coordinates)
 
