@@ -6,6 +6,7 @@ from math import comb
 
 import numpy as np
 import pytest
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import functions as F
 
 from vulnlake.errors import InputError
@@ -55,10 +56,13 @@ def test_a_single_class_is_certain_and_no_class_is_refused(blobs):
         TrainingSet.of(blobs.limit(0), ["id"])
 
 
-def test_a_failing_learner_does_not_stop_the_others(blobs):
+def test_a_failing_learner_is_tolerated_only_on_request(blobs):
     learners = {"good": LEARNERS["tree"], "too_deep": LEARNERS["tree"].tuned({"maxDepth": 99})}
-    fits = comparison.fit_all(TrainingSet.of(blobs, ["id"]), learners)
-    assert list(fits.classifiers) == ["good"] and "maxDepth" in fits.failures["too_deep"]
+    training = TrainingSet.of(blobs, ["id"])
+    classifiers, failures = comparison.try_fit_all(training, learners)
+    assert list(classifiers) == ["good"] and "maxDepth" in failures["too_deep"]
+    with pytest.raises(IllegalArgumentException, match="maxDepth"):
+        comparison.fit_all(training, learners)
 
 
 def test_cross_validation_never_sees_the_fold_that_it_scores(blobs):

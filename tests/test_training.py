@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import f1_of, pairwise_auc, weighted_f1
 from vulnlake.ml.featurizers import Featurizer
 from vulnlake.ml.saved_models import SavedModel, TwoStageModel
+from vulnlake.plans.training.two_stage import two_stage_training
 from vulnlake.sources.workspace import Workspace
 
 
@@ -139,6 +140,20 @@ def test_reloaded_two_stages_give_the_same_scores(result, supplied):
     assert (again.probability == trained.probability).all() and (again.top_cwe == trained.predicted_cwe).all()
 
 
+def test_a_long_tail_of_one_row_classes_does_not_drown_the_real_ones(lake):
+    kinds = {"SAFE": "return total + {}", "CWE-78": "os.system(command + '{}')", "CWE-502": "pickle.loads(body[{}:])"}
+    labels = [label for label in kinds for _ in range(150)]
+    snippets = [(kinds[label].format(key), label) for key, label in enumerate(labels)]
+    snippets += [(kinds["CWE-78"].format(key), f"CWE-{1000 + key}") for key in range(150, 300)]
+    rows = [{"code": code, "cwe_id": label, "is_vulnerable": label != "SAFE"} for code, label in snippets]
+    lake.put("code_samples", [{"sample_id": key, **row} for key, row in enumerate(rows)])
+    scored = lake.rows(two_stage_training, settings={"detector": {"maxIter": 1}})
+    assert len(scored) == len(rows)
+    assert all(row["predicted_cwe"] == row["cwe_id"] for row in scored if row["cwe_id"] in ("CWE-78", "CWE-502"))
+    rare = lake.report("two_stage_training", "rare_classes")
+    assert len(rare) == sum(row["split"] == "train" and row["cwe_id"] not in kinds for row in scored)
+
+
 def test_every_snippet_detector_beats_chance(result):
     rows = result("snippet_model_comparison")
     auc = {name: pairwise_auc(part.probability, part.is_vulnerable) for name, part in held_out(rows).groupby("model")}

@@ -57,16 +57,26 @@ class SparseRows:
         fields = [self.per_row(self.columns.astype(np.int32)), self.per_row(self.values)]
         return pa.StructArray.from_arrays(fields, ["ids", "weights"])
 
-    def dense(self, columns: Sequence[int]) -> np.ndarray:
-        """The given distinct columns as a dense matrix."""
+    def to_mllib(self, width: int) -> pa.StructArray:
+        """The rows as a batch of MLlib's sparse vectors, in the form in which Spark stores them."""
+        ids, weights = self.to_arrow().flatten()
+        is_dense, sizes = np.zeros(self.size, np.int8), np.full(self.size, width, np.int32)
+        return pa.StructArray.from_arrays([is_dense, sizes, ids, weights], ["type", "size", "indices", "values"])
+
+    def select(self, columns: Sequence[int]) -> SparseRows:
+        """Only the given ascending columns, numbered anew from 0."""
         columns = np.asarray(columns, np.intp)
-        unwanted = len(columns)
-        slots = np.full(max(columns.max(initial=0), self.columns.max(initial=0)) + 1, unwanted)
-        slots[columns] = np.arange(len(columns))
-        matrix = np.zeros((self.size, len(columns) + 1))
-        matrix[self.rows, slots[self.columns]] = self.values
-        return matrix[:, :unwanted]
+        new_numbers = np.full(max(columns.max(initial=0), self.columns.max(initial=0)) + 1, -1)
+        new_numbers[columns] = np.arange(len(columns))
+        kept = np.flatnonzero((new_numbers >= 0)[self.columns])
+        return SparseRows(self.size, self.rows[kept], new_numbers[self.columns[kept]], self.values[kept])
+
+    def dense(self, columns: Sequence[int]) -> np.ndarray:
+        """The given ascending columns as a dense matrix."""
+        selected, matrix = self.select(columns), np.zeros((self.size, len(columns)))
+        matrix[selected.rows, selected.columns] = selected.values
+        return matrix
 
     def dot(self, vector: np.ndarray) -> np.ndarray:
         """Each row's product with a dense vector. A row's result never depends on the rest of its batch."""
-        return np.bincount(self.rows, self.values * vector.take(self.columns), self.size)
+        return np.bincount(self.rows, self.values * vector[self.columns], self.size)

@@ -56,16 +56,16 @@ class _Trie:
 
     def matches(self, data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each term length: the positions at which terms of that length end, and their ids."""
-        letters = self.letters.take(np.frombuffer(data + _END_OF_TEXT, np.uint8))
-        positions, nodes = np.arange(len(letters)), self.children.take(letters)
+        letters = np.frombuffer((data + _END_OF_TEXT).translate(self.letters), np.uint8)
+        positions, nodes = np.arange(len(letters)), self.children[letters]
         while len(positions):
             alive = np.flatnonzero(nodes > 0)
-            positions, nodes = positions.take(alive), nodes.take(alive).astype(np.intp)
-            ids = self.term_ids.take(nodes)
+            positions, nodes = positions[alive], nodes[alive].astype(np.intp)
+            ids = self.term_ids[nodes]
             found = np.flatnonzero(ids != _NONE)
-            yield positions.take(found), ids.take(found)
+            yield positions[found], ids[found]
             positions += 1
-            nodes = self.children.take(nodes * self.width + letters.take(positions))
+            nodes = self.children[nodes * self.width + letters[positions]]
 
 
 def count_terms(texts: pa.Array, terms: Sequence[str]) -> SparseRows:
@@ -75,7 +75,7 @@ def count_terms(texts: pa.Array, terms: Sequence[str]) -> SparseRows:
     for start, stop in _steps(encoded, BYTES_PER_STEP):
         step = encoded[start:stop]
         rows = np.repeat(np.arange(start, stop) << id_bits, [len(text) + 1 for text in step])
-        found = [rows.take(positions) + ids for positions, ids in trie.matches(_END_OF_TEXT.join(step))]
+        found = [rows[positions] + ids for positions, ids in trie.matches(_END_OF_TEXT.join(step))]
         step_cells, step_counts = np.unique(np.concatenate(found), return_counts=True)
         cells.append(step_cells)
         counts.append(step_counts)

@@ -11,13 +11,13 @@ from typing import Any, Literal
 from pyspark.ml import Model
 from pyspark.ml import classification as mllib
 from pyspark.ml.feature import Interaction
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.functions.arrays import array_sum
 from vulnlake.functions.columns import constant, let
-from vulnlake.ml.training_sets import Classes, ModelInputs, TrainingSet, nominal, sized_vector
+from vulnlake.ml.training_sets import Classes, ModelInputs, TrainingSet, nominal
 from vulnlake.operators.sampling import SEED
 from vulnlake.session import concurrently
 from vulnlake.sources.folders import Folder
@@ -46,10 +46,12 @@ def _one_block_per_class(training: TrainingSet) -> DataFrame:
     sparse vector. The blocks share no weights, so one series of passes solves all the problems.
     """
     count, candidate = len(training.classes.labels), F.col("candidate")
+    # `Interaction` refuses a vector without a list of attributes; an empty list stands for all numeric.
+    all_numeric = {"ml_attr": {"num_attrs": training.inputs.size + 1, "attrs": {}}}
     repeated = training.rows.withColumn("candidate", F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).select(
         "target",
         nominal(candidate, "candidate", count),
-        sized_vector(_with_bias(F.col("features")), "block", training.inputs.size + 1),
+        array_to_vector(_with_bias(F.col("features"))).alias("block", metadata=all_numeric),
     )
     return Interaction(inputCols=["candidate", "block"], outputCol="features").transform(repeated)
 

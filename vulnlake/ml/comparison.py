@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any
 
@@ -33,16 +32,14 @@ def tuned(learners: Mapping[str, Learner], overrides: Overrides | None) -> dict[
     return {name: learner.tuned(overrides.get(name, {})) for name, learner in learners.items()}
 
 
-@dataclass(frozen=True)
-class Fits:
-    """The classifiers that could be fitted, and the error message of each that could not."""
+def fit_all(training: TrainingSet, learners: Mapping[str, Learner]) -> dict[str, Classifier]:
+    """Fit the learners concurrently."""
+    fits = [partial(learner.fit, training) for learner in learners.values()]
+    return dict(zip(learners, concurrently(training.rows.sparkSession, *fits)))
 
-    classifiers: dict[str, Classifier]
-    failures: dict[str, str]
 
-
-def fit_all(training: TrainingSet, learners: Mapping[str, Learner]) -> Fits:
-    """Fit the learners concurrently. One that fails is reported and left out, unless all of them fail."""
+def try_fit_all(training: TrainingSet, learners: Mapping[str, Learner]) -> tuple[dict[str, Classifier], dict[str, str]]:
+    """The classifiers that could be fitted, and the error message of each that could not. Raises if all fail."""
 
     def attempt(name: str) -> Classifier | Exception:
         try:
@@ -56,7 +53,7 @@ def fit_all(training: TrainingSet, learners: Mapping[str, Learner]) -> Fits:
     classifiers = {name: outcome for name, outcome in outcomes.items() if isinstance(outcome, Classifier)}
     if not classifiers:
         raise RuntimeError("No model could be fitted.") from attempts[0]
-    return Fits(classifiers, {name: str(outcome) for name, outcome in outcomes.items() if name not in classifiers})
+    return classifiers, {name: str(outcome) for name, outcome in outcomes.items() if name not in classifiers}
 
 
 def shared_classes(classifiers: Mapping[str, Classifier]) -> Classes:
@@ -88,7 +85,7 @@ def pair_counts(scored: DataFrame, *by: str) -> DataFrame:
 
 def validate(training: TrainingSet, learners: Mapping[str, Learner]) -> DataFrame:
     """Fit the learners, and give the `pair_counts` of the fold that the training set holds out."""
-    classifiers, rows = fit_all(training, learners).classifiers, training.held_out
+    classifiers, rows = fit_all(training, learners), training.held_out
     for output, classifier in _outputs(classifiers).items():
         rows = classifier.with_probabilities(rows, output)
     return checkpointed(pair_counts(_one_row_per_model(rows, classifiers, ["fold", "label"]), "fold"))

@@ -106,8 +106,8 @@ class Vocabulary:
     def _weights(self, counts: SparseRows) -> np.ndarray:
         """tf * (ln((1 + N) / (1 + df)) + 1), scaled so that each document's squared weights sum to 1."""
         idf = np.log((1 + self.documents) / (1 + np.array(self.frequencies))) + 1
-        unscaled = counts.values * idf.take(counts.columns)
-        return unscaled / np.sqrt(np.bincount(counts.rows, unscaled * unscaled)).take(counts.rows)
+        unscaled = counts.values * idf[counts.columns]
+        return unscaled / np.sqrt(np.bincount(counts.rows, unscaled * unscaled))[counts.rows]
 
     def vector(self, text: Column) -> Column:
         """The text's TF-IDF weights as a `SPARSE_VECTOR`."""

@@ -9,18 +9,19 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.errors import InputError
-from vulnlake.functions.batches import SparseRows, as_lists
+from vulnlake.functions.batches import SparseRows
 from vulnlake.functions.columns import constant
 from vulnlake.operators.counting import count_by
 from vulnlake.operators.ranking import top_k
@@ -45,9 +46,13 @@ def laid_out(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return checkpointed(rows.repartition(tasks, *keys).sortWithinPartitions(*keys))
 
 
+def _with_size(vector: Column, name: str, size: int) -> Column:
+    return vector.alias(name, metadata={"ml_attr": {"num_attrs": size}})
+
+
 def sized_vector(values: Column, name: str, size: int) -> Column:
     """An array as a vector column that states its size, which saves MLlib a job to find it out."""
-    return array_to_vector(values).alias(name, metadata={"ml_attr": {"num_attrs": size}})
+    return _with_size(array_to_vector(values), name, size)
 
 
 def nominal(index: Column, name: str, values: int) -> Column:
@@ -104,15 +109,22 @@ class ModelInputs:
         Term weights are rounded up to hundredths, which spares the trees sorting a million distinct
         values, and multiplied by ten, which brings them to the size of the scaled features.
         """
-        values, term_ids = F.col("numeric"), self.term_ids
+        term_ids = self.term_ids
+        if not term_ids:
+            return rows.select("*", sized_vector(F.col("numeric"), "inputs", self.size)).drop("numeric", "terms")
 
-        @F.arrow_udf("array<double>")
+        @F.arrow_udf(VectorUDT())
         def chosen_terms(terms: pa.Array) -> pa.Array:
-            return as_lists(np.ceil(SparseRows.from_arrow(terms).dense(term_ids) * 100) / 10)
+            chosen = SparseRows.from_arrow(terms).select(term_ids)
+            return replace(chosen, values=np.ceil(chosen.values * 100) / 10).to_mllib(len(term_ids))
 
-        if term_ids:
-            values = F.concat(values, chosen_terms("terms"))
-        return rows.select("*", sized_vector(values, "inputs", self.size)).drop("numeric", "terms")
+        parts = rows.select(
+            "*",
+            sized_vector(F.col("numeric"), "_numeric", self.numeric),
+            _with_size(chosen_terms("terms"), "_terms", len(term_ids)),
+        )
+        joined = VectorAssembler(inputCols=["_numeric", "_terms"], outputCol="_joined").transform(parts)
+        return joined.select(*rows.drop("numeric", "terms").columns, _with_size(F.col("_joined"), "inputs", self.size))
 
     def select(self, assembled: DataFrame, wanted: ModelInputs) -> DataFrame:
         """Add the vector `features` with the part of these inputs that one model wants."""

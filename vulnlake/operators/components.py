@@ -25,7 +25,7 @@ def local_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return nodes, nodes[root]
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges of each batch by stars that connect the same nodes, which saves whole passes."""
     for batch in batches:
         nodes, roots = local_roots(batch["node"].to_numpy(), batch["root"].to_numpy())
@@ -63,7 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.toDF("node", "root").where("node != root")
     while True:
-        edges = checkpointed(edges.distinct().mapInArrow(_contract, "node bigint, root bigint"))
+        edges = checkpointed(edges.distinct().mapInArrow(_as_stars, "node bigint, root bigint"))
         if _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))

@@ -73,12 +73,11 @@ def _train_detectors(workspace: Workspace, folder: Folder, settings: Overrides |
     learners = comparison.tuned(SNIPPET_LEARNERS, settings)
     prepared = Prepared.of(split_and_measure(labelled_snippets(workspace), SNIPPET_KEYS, FLAG_RECIPE), FLAG_RECIPE)
     prepared.featurizer.save(folder)
-    fits = comparison.fit_all(TrainingSet.of(prepared.train, SNIPPET_KEYS), learners)
-    folder.write_document("failures.json", fits.failures)
+    classifiers = comparison.fit_all(TrainingSet.of(prepared.train, SNIPPET_KEYS), learners)
     scored, _ = concurrently(
         workspace.spark,
-        lambda: _score_and_report(prepared.rows, fits.classifiers, folder),
-        lambda: save_classifiers(fits.classifiers, folder),
+        lambda: _score_and_report(prepared.rows, classifiers, folder),
+        lambda: save_classifiers(classifiers, folder),
     )
     return scored
 

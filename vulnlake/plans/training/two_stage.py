@@ -3,6 +3,10 @@
 Most code is safe, so one model for all classes would mostly learn to say so. Stage one, boosted
 trees, only tells vulnerable from safe. Stage two, a forest, learns the weakness classes from the
 vulnerable snippets alone.
+
+Stage two gives every class the same weight. A growing corpus gathers hundreds of classes with a row
+or two each, and together these would outweigh all real ones. Classes below `min_class_share` of the
+vulnerable train rows are therefore not learned; their snippets are still scored.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from vulnlake.ml.saved_models import TwoStageModel
 from vulnlake.ml.tfidf import CHARACTER_RUNS
 from vulnlake.ml.training_sets import NO_FOLD, TrainingSet, training_sets
 from vulnlake.operators import metrics
+from vulnlake.operators.counting import count_by
+from vulnlake.operators.lookups import broadcast_if_small
 from vulnlake.operators.sampling import FOLDS
 from vulnlake.plans.training.snippets import SNIPPET_KEYS, labelled_snippets
 from vulnlake.session import checkpointed, concurrently
@@ -38,6 +44,7 @@ STAGE_LEARNERS = {
     ),
     "weakness": Learner("forest", {"numTrees": 40, "maxDepth": 12}, "balanced"),
 }
+MIN_CLASS_SHARE = 0.005
 
 
 def _has_known_weakness() -> Column:
@@ -54,9 +61,13 @@ def _fit_detector(train: DataFrame, learner: Learner, folder: Folder) -> Classif
     return detector
 
 
-def _fit_weakness(train: DataFrame, learner: Learner) -> Classifier:
+def _fit_weakness(train: DataFrame, learner: Learner, min_class_share: float, folder: Folder) -> Classifier:
+    """Fit stage two, and write which classes were too rare for it."""
     flawed = train.where(_has_known_weakness()).withColumn("label", F.col("cwe_id"))
-    return learner.fit(TrainingSet.of(flawed, SNIPPET_KEYS))
+    sizes = count_by(flawed, "label", name="train_rows")
+    rare = checkpointed(sizes.where(F.col("train_rows") < min_class_share * flawed.count()))
+    folder.write_reports(rare_classes=rare)
+    return learner.fit(TrainingSet.of(flawed.join(broadcast_if_small(rare), "label", "left_anti"), SNIPPET_KEYS))
 
 
 def _score_and_report(rows: DataFrame, model: TwoStageModel, folder: Folder) -> DataFrame:
@@ -72,14 +83,20 @@ def _score_and_report(rows: DataFrame, model: TwoStageModel, folder: Folder) ->
     )
 
 
-def _train(workspace: Workspace, folder: Folder, recipe: CodeRecipe, settings: Overrides | None = None) -> DataFrame:
+def _train(
+    workspace: Workspace,
+    folder: Folder,
+    recipe: CodeRecipe,
+    settings: Overrides | None = None,
+    min_class_share: float = MIN_CLASS_SHARE,
+) -> DataFrame:
     spark, learners = workspace.spark, comparison.tuned(STAGE_LEARNERS, settings)
     measured = split_and_measure(labelled_snippets(workspace), SNIPPET_KEYS, recipe, keep=["cwe_id"])
     prepared = Prepared.of(measured, recipe)
     detector, weakness = concurrently(
         spark,
         lambda: _fit_detector(prepared.train, learners["detector"], folder),
-        lambda: _fit_weakness(prepared.train, learners["weakness"]),
+        lambda: _fit_weakness(prepared.train, learners["weakness"], min_class_share, folder),
     )
     model = TwoStageModel(prepared.featurizer, detector, weakness)
     scored, _ = concurrently(spark, lambda: _score_and_report(prepared.rows, model, folder), lambda: model.save(folder))
@@ -97,7 +114,12 @@ def saved_segment_model(workspace: Workspace) -> TwoStageModel:
 
 
 def two_stage_training(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Overrides | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Overrides | None = None,
+    min_class_share: float = MIN_CLASS_SHARE,
 ) -> DataFrame:
     """Train the detector and the weakness classifier that the window scans use.
 
@@ -105,16 +127,21 @@ def two_stage_training(
     and of the safe snippets is held out from all fitting.
 
     Output: both `models` with their scaling and vocabulary; `accuracy` and `per_class` figures of
-    both stages on both splits; the detector's `cross_validation` over five folds.
+    both stages on both splits; the detector's `cross_validation` over five folds; `rare_classes`.
     Result: one row per snippet, with the answers of both stages.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     with workspace.publish(WINDOW_MODEL) as folder:
-        return _train(workspace, folder, WINDOW_RECIPE, settings)
+        return _train(workspace, folder, WINDOW_RECIPE, settings, min_class_share)
 
 
 def segment_model_training(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Overrides | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Overrides | None = None,
+    min_class_share: float = MIN_CLASS_SHARE,
 ) -> DataFrame:
     """Train the detector and the weakness classifier that `segment_model_scan` uses.
 
@@ -125,4 +152,4 @@ def segment_model_training(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     with workspace.publish(SEGMENT_MODEL) as folder:
-        return _train(workspace, folder, SEGMENT_RECIPE, settings)
+        return _train(workspace, folder, SEGMENT_RECIPE, settings, min_class_share)

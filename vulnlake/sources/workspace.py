@@ -69,7 +69,7 @@ class Workspace:
     def table(self, name: str, spread: bool = False) -> DataFrame:
         """Read an input table with its declared schema; a CVSS score of NaN becomes null.
 
-        `spread` is for jobs that work hard on every row. It deals a small table out to all cores,
+        `spread` is for jobs that work hard on every row. It spreads a small table over all cores,
         and leaves a large one unshuffled because its files already give enough tasks.
         """
         place, rows = self._open(name)

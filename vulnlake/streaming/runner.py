@@ -24,7 +24,7 @@ def arrivals(workspace: Workspace, table: str, home: Folder, batches: int) -> Da
     """A table as a stream that works through the present backlog in about `batches` steps.
 
     A folder of Parquet files is read in place, and files added later arrive with the next run.
-    A table in any other form cannot grow like that; it is dealt into deliveries once and replayed.
+    A table in any other form cannot grow like that; it is copied into several files once, and these are replayed.
     """
     spark, source = workspace.spark, workspace.data / f"{table}.parquet"
     if not source.is_folder():
@@ -64,7 +64,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Run streams side by side until they have processed everything that has arrived."""
+    """Run streams concurrently until they have processed everything that has arrived."""
     queries = []
     try:
         with _state_on_disk(spark):
