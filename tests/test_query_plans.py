@@ -9,7 +9,6 @@ from vulnlake.ml.saved_models import TwoStageModel
 from vulnlake.operators import chunking, findings, line_scan, mining, score_log, source_trees
 from vulnlake.operators.catalog import keyword_matches
 from vulnlake.operators.feeds import GHSA_FEED
-from vulnlake.operators.lookups import broadcast_if_small
 from vulnlake.sources.workspace import Workspace
 
 
@@ -56,8 +55,3 @@ def test_filters_and_columns_reach_the_files(table):
 def test_groups_shrink_before_they_are_shuffled(table):
     assert "partial_max_by" in plan_of(GHSA_FEED.newest_fields(table("ghsa_feed"), "severity"))
     assert "row_number(), 10, Partial" in plan_of(findings.top_files(table("scan_findings"), 10))
-
-
-@pytest.mark.parametrize(("max_rows", "join"), [(5, "BroadcastHashJoin"), (4, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_within_its_bound(spark, max_rows, join):
-    assert join in plan_of(spark.range(100).join(broadcast_if_small(spark.range(5), max_rows), "id"))

@@ -1,7 +1,4 @@
-"""Using the catalog of weakness classes: lookups by id, and suggestions by keyword.
-
-Joins with the catalog carry no hint: Spark broadcasts it after checking the size of its files.
-"""
+"""Using the catalog of weakness classes: lookups by id, and suggestions by keyword."""
 
 from __future__ import annotations
 
@@ -10,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.arrays import or_empty
 from vulnlake.functions.columns import computed_once, constant, or_default, record
-from vulnlake.operators.lookups import in_batches
+from vulnlake.operators.lookups import in_batches, lookup_join
 
 DEFAULT_SEVERITY = "MEDIUM"
 ENTRIES_PER_PASS = 2000
@@ -19,9 +16,9 @@ EXCERPT_LENGTH = 200
 
 def with_severity(findings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the catalog's `severity`: MEDIUM for a class that it lacks, null for rows without a class."""
-    severities = catalog.select("cwe_id", "severity")
+    joined = lookup_join(findings, catalog.select("cwe_id", "severity"), ["cwe_id"], "left")
     severity = F.when(F.col("cwe_id").isNotNull(), or_default("severity", DEFAULT_SEVERITY))
-    return findings.join(severities, "cwe_id", "left").select(*findings.columns, severity.alias("severity"))
+    return joined.select(*findings.columns, severity.alias("severity"))
 
 
 def keyword_matches(advisories: DataFrame, catalog: DataFrame, entries_per_pass: int = ENTRIES_PER_PASS) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vulnlake.operators.lookups import lookup_join
 from vulnlake.session import checkpointed
 
 
@@ -34,8 +35,9 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _to_smallest_neighbour(arcs: DataFrame, moved: DataFrame) -> DataFrame:
     """Link the far end of each moved arc to the smallest of its centre and that centre's neighbours."""
-    smallest = arcs.groupBy("centre").agg(F.least(F.min("neighbour"), "centre").alias("root"))
-    return moved.join(smallest, "centre").select(F.col("neighbour").alias("node"), "root").where("node != root")
+    smallest = checkpointed(arcs.groupBy("centre").agg(F.least(F.min("neighbour"), "centre").alias("root")))
+    linked = lookup_join(moved, smallest, ["centre"])
+    return linked.select(F.col("neighbour").alias("node"), "root").where("node != root")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

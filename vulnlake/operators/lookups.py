@@ -2,24 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from vulnlake.session import checkpointed
+from vulnlake.operators.counting import count_by
+from vulnlake.session import checkpointed, parallelism
 
 MAX_BROADCAST_ROWS = 100_000
 
 
-def broadcast_if_small(entries: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow rows for a broadcast join if they are few, so that hot keys on the other side are never shuffled.
+def lookup_join(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Join rows whose keys may be hot to narrow entries that are unique by key, without a hot key meeting in one task.
 
-    Otherwise the join is a sort-merge join, whose skewed partitions adaptive execution splits.
+    Up to `max_rows` entries are broadcast. Beyond that the join is split. Keys with more than one
+    task's share of the rows are fewer than the tasks, so their entries are still broadcast; only
+    the rows of the other keys are shuffled. Both sides may be read several times.
     """
-    return F.broadcast(entries) if entries.count() <= max_rows else entries.hint("merge")
+    keys = list(keys)
+    if entries.count() <= max_rows:
+        return rows.join(F.broadcast(entries), keys, how)
+    # As a struct, a null key equals itself and can be found to be hot like any other.
+    key, fair_share = F.struct(*keys), rows.count() / parallelism(rows.sparkSession)
+    sizes = count_by(rows, key.alias("_hot_key"), name="_rows")
+    hot_keys = F.broadcast(checkpointed(sizes.where(F.col("_rows") > fair_share)))
+    is_hot = key == F.col("_hot_key")
+    hot_entries = F.broadcast(entries.join(hot_keys, is_hot, "left_semi"))
+    hot_part = rows.join(hot_keys, is_hot, "left_semi").join(hot_entries, keys, how)
+    return hot_part.union(rows.join(hot_keys, is_hot, "left_anti").join(entries.hint("merge"), keys, how))
 
 
 def in_batches(entries: DataFrame, batch_size: int, match: Callable[[list[Row]], DataFrame]) -> DataFrame:

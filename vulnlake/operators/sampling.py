@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.taxonomy import SAFE
 from vulnlake.operators.counting import count_by
-from vulnlake.operators.lookups import broadcast_if_small
+from vulnlake.operators.lookups import lookup_join
 from vulnlake.operators.ranking import first_rows, numbered, shuffled, top_k
 from vulnlake.session import checkpointed
 
@@ -38,8 +38,8 @@ def with_safe_ratio(rows: DataFrame, order: Sequence[str], safe_per_vulnerable:
 
 def with_label_sizes(rows: DataFrame) -> DataFrame:
     """Add the number of rows that have each row's `label` as `label_rows`."""
-    sizes = broadcast_if_small(checkpointed(count_by(rows, "label", name="label_rows")))
-    return rows.join(sizes, "label").select(*rows.columns, "label_rows")
+    sizes = checkpointed(count_by(rows, "label", name="label_rows"))
+    return lookup_join(rows, sizes, ["label"]).select(*rows.columns, "label_rows")
 
 
 def without_rare_labels(rows: DataFrame, min_rows: int = MIN_CLASS_ROWS) -> DataFrame:

@@ -22,7 +22,7 @@ from vulnlake.operators.counting import count_by
 from vulnlake.operators.source_trees import SERVER_ENDINGS, WEB_ENDINGS
 from vulnlake.plans.chunking.files import chunks_of
 from vulnlake.plans.scanning.rules import balanced_verdicts, context_verdicts
-from vulnlake.plans.scanning.scoring import LOCATION, LONG_EXCERPT, excerpt, mark_reported
+from vulnlake.plans.scanning.scoring import LOCATION, LONG_EXCERPT, SHORT_EXCERPT, excerpt, mark_reported
 from vulnlake.plans.training.two_stage import saved_segment_model, saved_window_model
 from vulnlake.sources.workspace import Workspace
 
@@ -42,12 +42,12 @@ def _scored_if_undecided(windows: DataFrame, model: TwoStageModel) -> DataFrame:
     return model.score(masked).withColumns({**scores, "code": F.col("window")})
 
 
-def _rule_or_model_findings(windows: DataFrame, by_model: Column, catalog: DataFrame) -> DataFrame:
+def _rule_or_model_findings(windows: DataFrame, by_model: Column, excerpt_length: int | None) -> DataFrame:
     """Give each window the finding of its rule verdict, else the models' where `by_model` holds, else none."""
     verdict, method = F.col("verdict"), F.col("detection_method")
     rule_cwe, rule_confidence = window_rules.verdict_cwe(verdict), window_rules.verdict_confidence(verdict)
     decided = windows.withColumn("detection_method", F.when(rule_cwe.isNotNull(), BY_RULE).when(by_model, BY_MODEL))
-    findings = decided.select(
+    return decided.select(
         *LOCATION,
         verdict,
         "probability",
@@ -55,9 +55,8 @@ def _rule_or_model_findings(windows: DataFrame, by_model: Column, catalog: DataF
         F.when(method == BY_MODEL, F.col("top_cwe")).otherwise(rule_cwe).alias("cwe_id"),
         F.when(method == BY_MODEL, F.col("probability")).otherwise(rule_confidence).alias("confidence"),
         method,
-        excerpt(method.isNotNull()),
+        excerpt(method.isNotNull(), excerpt_length),
     )
-    return with_severity(findings, catalog)
 
 
 def balanced_scan(
@@ -75,9 +74,9 @@ def balanced_scan(
     workspace = Workspace(spark, data_dir, output_dir)
     scored, code = searchable(_scored_if_undecided(balanced_verdicts(workspace), saved_window_model(workspace)))
     doubtful = window_rules.xss_without_sink(code, F.col("top_cwe"), F.col("cwe_confidence"))
-    by_model = (F.col("probability") >= threshold) & ~doubtful
+    decided = _rule_or_model_findings(scored, (F.col("probability") >= threshold) & ~doubtful, SHORT_EXCERPT)
     with workspace.publish("balanced_scan") as folder:
-        chunks = folder.write_table("chunks", _rule_or_model_findings(scored, by_model, workspace.table("cwe_catalog")))
+        chunks = folder.write_table("chunks", with_severity(decided, workspace.table("cwe_catalog")))
         marked = mark_reported(chunks, F.col("cwe_id").isNotNull(), "cwe_id", ["line_start"])
         reported = marked.where("reported").select(*LOCATION, *_FINDING, "code_snippet")
         folder.write_reports(findings=reported, by_method=count_by(reported, "detection_method"))
@@ -93,14 +92,14 @@ def context_scan(
     every finding is reported.
 
     Input: also `cwe_catalog`, for severities.
-    Output: the `findings` and their counts `by_method`.
+    Output: the `findings` with their whole code, and their counts `by_method`.
     Result: one row per window; the finding's columns are null where there is none.
     """
     workspace = Workspace(spark, data_dir, output_dir)
     scored = _scored_if_undecided(context_verdicts(workspace), saved_window_model(workspace))
-    by_model = F.col("probability") >= threshold
+    decided = _rule_or_model_findings(scored, F.col("probability") >= threshold, excerpt_length=None)
     with workspace.publish("context_scan") as folder:
-        chunks = folder.write_table("chunks", _rule_or_model_findings(scored, by_model, workspace.table("cwe_catalog")))
+        chunks = folder.write_table("chunks", with_severity(decided, workspace.table("cwe_catalog")))
         findings = chunks.where(F.col("cwe_id").isNotNull()).select(*LOCATION, *_FINDING, "code_snippet")
         folder.write_reports(findings=findings, by_method=count_by(findings, "detection_method"))
     return chunks.select("file_id", "line_start", "verdict", "probability", *_FINDING)

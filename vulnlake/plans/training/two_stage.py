@@ -27,7 +27,7 @@ from vulnlake.ml.tfidf import CHARACTER_RUNS
 from vulnlake.ml.training_sets import NO_FOLD, TrainingSet, training_sets
 from vulnlake.operators import metrics
 from vulnlake.operators.counting import count_by
-from vulnlake.operators.lookups import broadcast_if_small
+from vulnlake.operators.lookups import lookup_join
 from vulnlake.operators.sampling import FOLDS
 from vulnlake.plans.training.snippets import SNIPPET_KEYS, labelled_snippets
 from vulnlake.session import checkpointed, concurrently
@@ -67,7 +67,7 @@ def _fit_weakness(train: DataFrame, learner: Learner, min_class_share: float, fo
     sizes = count_by(flawed, "label", name="train_rows")
     rare = checkpointed(sizes.where(F.col("train_rows") < min_class_share * flawed.count()))
     folder.write_reports(rare_classes=rare)
-    return learner.fit(TrainingSet.of(flawed.join(broadcast_if_small(rare), "label", "left_anti"), SNIPPET_KEYS))
+    return learner.fit(TrainingSet.of(lookup_join(flawed, rare, ["label"], "left_anti"), SNIPPET_KEYS))
 
 
 def _score_and_report(rows: DataFrame, model: TwoStageModel, folder: Folder) -> DataFrame:
