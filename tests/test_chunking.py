@@ -1,11 +1,12 @@
 """Chunkers and rule scans on awkward files, against line-by-line versions and SQL."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests import plain
+from tests import brute_force
 from tests.support import Lake, assert_same_rows, day, source_file
 from vulnlake.cli import jobs
 from vulnlake.functions.arrays import running_totals
@@ -58,7 +59,7 @@ def awkward(spark, tmp_path_factory, supplied):
 @pytest.mark.parametrize("tables", ["awkward", "supplied"])
 def test_chunker_equals_a_walk_through_the_lines(request, tables, name):
     lake = request.getfixturevalue(tables)
-    expected = plain.chunk_rows(files_for(name, lake.table("source_files")), getattr(plain, name))
+    expected = brute_force.chunk_rows(files_for(name, lake.table("source_files")), getattr(brute_force, name))
     assert expected
     assert_same_rows(lake.rows(getattr(files, name)), expected)
 
@@ -94,7 +95,8 @@ def test_awkward_files_give_what_the_sql_says(awkward, name):
 
 @pytest.mark.parametrize(("size", "step"), [(1, 1), (8, 8), (50, 16), (3, 7)])
 def test_windows_of_any_size_and_step(awkward, size, step):
-    expected = plain.chunk_rows(awkward.table("source_files"), lambda text: plain.line_windows(text, size, step))
+    cutter = partial(brute_force.line_windows, size=size, step=step)
+    expected = brute_force.chunk_rows(awkward.table("source_files"), cutter)
     assert_same_rows(awkward.rows(files.line_windows, size=size, step=step), expected)
 
 
@@ -132,13 +134,14 @@ def test_mining_cuts_by_language_and_labels_each_chunk(lake):
 
 def test_mining_of_the_supplied_repositories_equals_plain_chunks_under_the_snippet_rules(supplied, lake):
     endings = dict(java=".java", python=".py", javascript=".js", php=".php", csharp=".cs", c=".c", cpp=(".cpp", ".cc"))
-    cutters, chunks = {"java": plain.java_brace_blocks, "python": plain.python_blocks}, []
+    cutters, chunks = {"java": brute_force.java_brace_blocks, "python": brute_force.python_blocks}, []
     for file in supplied.table("source_files"):
         language, path = file["repo_language"], file["file_path"]
         is_skipped = any(word in path.lower() for word in ("test", "example", "sample", ".git"))
         if path.endswith(endings.get(language, ())) and not is_skipped:
-            chunks += plain.chunk_rows([file], cutters.get(language, lambda text: plain.line_windows(text, 60, 30)))
-    chunks = [chunk for chunk in chunks if len(plain.trim(chunk["code"])) > 50]
+            cutter = cutters.get(language, partial(brute_force.line_windows, size=60, step=30))
+            chunks += brute_force.chunk_rows([file], cutter)
+    chunks = [chunk for chunk in chunks if len(brute_force.trim(chunk["code"])) > 50]
     lake.put("code_samples", [{"sample_id": place, "code": chunk["code"]} for place, chunk in enumerate(chunks)])
     labelled = lake.specified_rows("snippet_weakness_labels")
     expected = [{**chunks[row["sample_id"]], "label": label} for row in labelled for label in row["cwes"] or ["SAFE"]]

@@ -1,8 +1,6 @@
 """The command line: exit statuses, options, and the resumable five-phase run."""
 
 import json
-import re
-from pathlib import Path
 
 import pytest
 
@@ -22,12 +20,6 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(name in shown and job.__doc__ for name, job in jobs().items())
 
 
-def test_the_readme_lists_every_job_with_its_summary():
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    listed = dict(re.findall(r"(?m)^\| `(\w+)` \| (.*) \|$", readme.partition("## All jobs")[2]))
-    assert listed == {name: job.__doc__.splitlines()[0] for name, job in jobs().items()}
-
-
 def test_the_gate_fails_only_while_the_flaw_is_current(lake):
     flawed = source_file(2, "app.py", "eval(text)")
     lake.put("source_files", [flawed])

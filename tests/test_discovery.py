@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests import plain
+from tests import brute_force
 from vulnlake.functions.batches import SPARSE_VECTOR
 from vulnlake.ml.dbscan import blocks_of, dbscan, tiles
 from vulnlake.ml.isolation_forest import IsolationForest
@@ -83,7 +83,7 @@ def test_five_distinct_points_give_five_clusters_however_uneven(spark):
 
 def test_density_clusters_of_advisories_equal_brute_force(result):
     rows = result("advisory_density_clusters")
-    expected = plain.dbscan(rows.doc_id.to_numpy(), np.stack(rows.coordinates), 0.5, 5)
+    expected = brute_force.dbscan(rows.doc_id.to_numpy(), np.stack(rows.coordinates), 0.5, 5)
     found = {row.doc_id: (row.role, None if row.role == "noise" else row.cluster_id) for row in rows.itertuples()}
     assert found == expected
 
@@ -103,7 +103,7 @@ def test_dbscan_equals_brute_force_across_cells(spark, block_rows):
     points = mixed_shapes()
     ids = np.random.default_rng(3).permutation(len(points)) - 100
     rows = dbscan(points_frame(spark, points, ids), "doc_id", 0.5, 5, block_rows).collect()
-    expected = plain.dbscan(ids, points, 0.5, 5)
+    expected = brute_force.dbscan(ids, points, 0.5, 5)
     assert {role for role, _ in expected.values()} == {"core", "border", "noise"}
     assert {row.doc_id: (row.role, row.cluster_id) for row in rows} == expected
 

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests import plain
+from tests import brute_force
 from vulnlake.plans.scanning.detectors import function_model_scan, multiclass_scan
 from vulnlake.plans.scanning.two_stage import segment_model_scan
 
@@ -18,7 +18,7 @@ WEB = (".py", ".js", ".java", ".php")
 def windows(supplied):
     def cut(endings, size, step):
         files = [file for file in supplied.table("source_files") if file["file_path"].endswith(endings)]
-        return pd.DataFrame(plain.chunk_rows(files, lambda text: plain.line_windows(text, size, step)))
+        return pd.DataFrame(brute_force.chunk_rows(files, lambda text: brute_force.line_windows(text, size, step)))
 
     return cut
 
@@ -36,7 +36,7 @@ def with_chunks(scan, chunks, key=WINDOW):
 
 
 def assert_scores_follow_the_code(rows, score="probability"):
-    suspicious = rows.code.map(lambda code: any(plain.ANY_LINE_RULE.search(line) for line in code.split("\n")))
+    suspicious = rows.code.map(lambda code: any(brute_force.ANY_LINE_RULE.search(line) for line in code.split("\n")))
     assert rows[score].between(0, 1).all() and (rows.groupby("code")[score].nunique() == 1).all()
     assert rows[score][suspicious].mean() > rows[score][~suspicious].mean()
 
@@ -83,7 +83,8 @@ def test_context_scan(result, supplied, catalog_severity):
 
 def test_overlap_model_scan(result, windows):
     chunks = windows((*WEB, ".jsp"), 50, 16)
-    worthwhile = chunks.code.map(lambda code: len(plain.trim(code)) >= 5 and bool(re.search(r"[^\s}]", code, re.ASCII)))
+    long_enough = chunks.code.map(brute_force.trim).str.len() >= 5
+    worthwhile = long_enough & chunks.code.str.contains(r"[^\s}]", flags=re.ASCII)
     rows = with_chunks(result("overlap_model_scan"), chunks[worthwhile])
     assert_scores_follow_the_code(rows)
     assert (rows.is_finding == (rows.probability >= 0.4))[rows.cwe_id != "CWE-79"].all()
@@ -137,7 +138,7 @@ def test_hybrid_scan(result, supplied):
 def test_multiclass_scan_with_either_classifier(result, supplied, windows):
     labels = sorted(set(result("mined_classifier_training").label))
     chunks = windows(".java", 60, 30)
-    rows = with_chunks(result("multiclass_scan"), chunks[chunks.code.map(plain.trim).str.len() >= 20])
+    rows = with_chunks(result("multiclass_scan"), chunks[chunks.code.map(brute_force.trim).str.len() >= 20])
     for row in rows.itertuples():
         assert [entry["label"] for entry in row.class_probabilities] == labels
         assert sum(entry["p"] for entry in row.class_probabilities) == pytest.approx(1)

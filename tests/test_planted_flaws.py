@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from tests import plain
+from tests import brute_force
 from tests.support import Lake, day, pairwise_auc, source_file
 from vulnlake.cli import jobs
 from vulnlake.errors import InputError
@@ -18,7 +18,7 @@ STATEMENTS = {
     "CWE-502": "new ObjectInputStream({name}).readObject()",
 }
 C_STATEMENTS = {True: "strcpy(buffer, {name});", False: "count += length_of({name});"}
-ODD_TEXTS = (None, "", " \n\t", "\0﻿\U0001f600", "x" * 40_000, "}\n" * 100)
+ODD_TEXTS = (None, "", " \n\t", "\0\ufeff\U0001f600", "x" * 40_000, "}\n" * 100)
 ODD_IDS = range(1000, 1000 + len(ODD_TEXTS))
 
 SMALL_MODELS = {"random_forest": {"numTrees": 5}, "gradient_boosting": {"maxIter": 2}, "svm": {"maxIter": 3}}
@@ -145,7 +145,7 @@ def test_risk_models_tell_held_out_advisories_apart_and_score_the_odd_ones(plant
 
 def test_copies_of_an_advisory_form_dense_clusters_and_the_odd_ones_are_anomalies(planted):
     rows = run(planted, "advisory_density_clusters")
-    expected = plain.dbscan(rows.doc_id.to_numpy(), np.stack(rows.coordinates), 0.5, 5)
+    expected = brute_force.dbscan(rows.doc_id.to_numpy(), np.stack(rows.coordinates), 0.5, 5)
     assert dict(zip(rows.doc_id, rows.role)) == {key: role for key, (role, _) in expected.items()}
     assert (rows.query("doc_id < 200").role == "core").all()
     for job in ("advisory_anomalies", "advisory_svm_anomalies"):
