@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import source_file
-from vulnlake.session import checkpointed, shared_dir
+from vulnlake.session import SHUFFLE_PARTITIONS, checkpointed, parallelism, shared_dir
 from vulnlake.sources.workspace import Workspace
 
 
@@ -23,6 +23,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_dir(cluster)
 
 
+def test_wide_steps_follow_the_setting_or_else_the_local_cores(spark):
+    session = spark.newSession()
+    session.conf.set(SHUFFLE_PARTITIONS, "4000")
+    assert parallelism(session) == 4000
+    session.conf.unset(SHUFFLE_PARTITIONS)
+    assert parallelism(session) == spark.sparkContext.defaultParallelism
+
+
 def test_a_failed_run_leaves_the_previous_version_in_place(lake):
     workspace = Workspace(lake.spark, lake.data, lake.output)
     with workspace.publish("job") as folder:

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from vulnlake.session import SHUFFLE_PARTITIONS, parallelism
 from vulnlake.sources.folders import Folder
 from vulnlake.sources.keyed_table import KeyedTable
 from vulnlake.sources.schemas import TABLES
@@ -51,23 +52,27 @@ def upserting(aggregate: DataFrame, home: Folder, table: KeyedTable) -> DataStre
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """No row is ever too late, so state is never dropped; keep it off the heap unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for the streams started in this block, where the session has made no choice of its own.
+
+    State is never dropped, so it is kept off the heap. Its partitions are never coalesced either.
+    """
+    defaults = {_STATE_STORE: _ROCKSDB, SHUFFLE_PARTITIONS: str(parallelism(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run streams concurrently until they have processed everything that has arrived."""
     queries = []
     try:
-        with _state_on_disk(spark):
+        with _stream_defaults(spark):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
