@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from vulnlake.operators.lookups import lookup_join
 from vulnlake.session import checkpointed
 
+EDGES_PER_TASK = 500_000
+
 
 def local_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For edges that fit in memory: every node, and the smallest node that it is connected to."""
@@ -26,11 +28,22 @@ def local_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return nodes, nodes[root]
 
 
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    edges = pa.Table.from_batches(batches)
+    nodes, roots = local_roots(edges["node"].to_numpy(), edges["root"].to_numpy())
+    return pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
+
+
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the edges of each batch by stars that connect the same nodes, which saves whole passes."""
+    """Replace as many edges as fit in memory by stars that connect the same nodes, which saves whole passes."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        nodes, roots = local_roots(batch["node"].to_numpy(), batch["root"].to_numpy())
-        yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
+        held.append(batch)
+        if sum(map(len, held)) >= EDGES_PER_TASK:
+            yield _stars(held)
+            held = []
+    if held:
+        yield _stars(held)
 
 
 def _to_smallest_neighbour(arcs: DataFrame, moved: DataFrame) -> DataFrame:
@@ -58,14 +71,16 @@ def _are_stars(edges: DataFrame) -> bool:
     return roles.where("only_root = 0 AND edges > 1").isEmpty()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """From two columns of node ids: (node, root), where the root is the smallest node of the component.
 
     Roots themselves get no row.
     """
     edges = edges.toDF("node", "root").where("node != root")
     while True:
-        edges = checkpointed(edges.distinct().mapInArrow(_as_stars, "node bigint, root bigint"))
-        if _are_stars(edges):
+        edges = checkpointed(edges.distinct())
+        tasks = edges.count() // min(edges_per_task, EDGES_PER_TASK) + 1
+        edges = checkpointed(edges.repartition(tasks).mapInArrow(_as_stars, "node bigint, root bigint"))
+        if tasks == 1 or _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
