@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.llm.batches import whole_text
 from vulnlake.llm.byte_pairs import BytePairCodec
+from vulnlake.llm.decontamination import find_leaks
 from vulnlake.llm.exact_duplicates import duplicate_groups
+from vulnlake.llm.languages import MAX_TEXTS, LanguageModel
+from vulnlake.llm.license_rules import COMMON_NAMES, RULES
+from vulnlake.llm.licenses import scan_licenses
+from vulnlake.llm.main_text import MainTextModel
 from vulnlake.llm.near_duplicates import near_duplicate_groups
+from vulnlake.llm.page_layouts import generated_pages
+from vulnlake.llm.personal_data import PersonalDataModel
+from vulnlake.llm.personal_examples import generated_sentences
 from vulnlake.llm.pieces import vocabulary_file
-from vulnlake.llm.tables import read_table
+from vulnlake.llm.tables import held_out, read_table
 from vulnlake.llm.token_counts import token_count
+from vulnlake.llm.toxicity import MAX_TEXTS_PER_CLASS, THRESHOLD, ToxicityModel
 
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 
@@ -35,6 +44,67 @@ def token_counts(
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the documents that quote a benchmark item, and tell for each the item of which it has the most."""
+    searched = find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    ranked = F.transform("leaks", lambda leak: F.struct((-leak["coverage"]).alias("rank"), leak.alias("leak")))
+    return searched.select(
+        "row.doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("bigint").alias("n_items"),
+        F.array_min(ranked)["leak"].alias("main"),
+    ).select("doc_id", "contaminated", "n_items", "main.*")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licenses that each document states, and count its plain mentions of the three commonest."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    scanned = _documents(spark, data_dir).select("doc_id", scan_licenses("text").alias("scan"))
+    base = F.filter("scan.detections", lambda found: found["priority"].isin(*map(RULES.index, COMMON_NAMES)))
+    return scanned.select(
+        "doc_id",
+        "scan.n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        listed(base["label"]).alias("base_labels"),
+        listed(F.concat(base["label"], "scan.licenses.label")).alias("labels"),
+        "scan.score",
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each web page, without its menus, notices, adverts, comments and markup."""
+    pages = read_table(spark, data_dir, "pages", spread=True)
+    model = MainTextModel.fit(generated_pages(spark))
+    extracted = pages.select("page_id", "url", model.extract("html").alias("text"))
+    return extracted.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the personal data and secrets of each document, and count those that their format proves."""
+
+    def listed(spans: Column | str) -> Column:
+        places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(places, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(proven, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    docs, model = _documents(spark, data_dir), PersonalDataModel.fit(generated_sentences(spark))
+    proven = F.filter("found", lambda span: span["proven"])
+    return docs.select("doc_id", model.find("text").alias("found")).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(proven), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
+        F.size("found").cast("bigint").alias("n_spans"),
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts are equal but for white space, and mark the one of each group that stays."""
     return duplicate_groups(_documents(spark, data_dir), digest_all=True)
@@ -49,6 +119,23 @@ def byte_pair_round_trip(
     return audited.select("doc_id", "audit.*")
 
 
+def language_id(spark: SparkSession, data_dir: str, *, max_texts: int = MAX_TEXTS) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict that of every document from its text."""
+    model = LanguageModel.fit(read_table(spark, data_dir, "documents").where(~held_out()), max_texts=max_texts)
+    found = _documents(spark, data_dir).select("doc_id", model.identify("text").alias("found"))
+    return found.select("doc_id", held_out().alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
+
+
 def jaccard_join(spark: SparkSession, data_dir: str, *, words: int = 5, similarity: float = 0.75) -> DataFrame:
     """Link documents with similar sets of word shingles, and name each group of near copies by its first document."""
     return near_duplicate_groups(_documents(spark, data_dir), words=words, similarity=similarity)
+
+
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD, max_texts_per_class: int = MAX_TEXTS_PER_CLASS
+) -> DataFrame:
+    """Learn what is toxic from three quarters of the labels, and score every document by its text."""
+    docs, labels = _documents(spark, data_dir), read_table(spark, data_dir, "labels").where(~held_out())
+    model = ToxicityModel.fit(docs, labels, max_texts_per_class)
+    scored = docs.select("doc_id", held_out().alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
