@@ -8,7 +8,6 @@ A text scores as its worst word does, so one insult is not diluted by a long tex
 from __future__ import annotations
 
 import string
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,13 +23,14 @@ from vulnlake.session import checkpointed
 
 THRESHOLD = 0.3
 MAX_TEXTS_PER_CLASS, MAX_WORDS, MAX_INSULTS = 12_000, 150_000, 3_000
-LANDMARKS, MINING_PASSES, NEGATIVES_PER_PASS = 768, 4, 1_000
+LANDMARKS, MINING_PASSES, NEGATIVES_PER_PASS = 1_024, 4, 600
 # The share of toxic texts among those that use an insult, and the cost of a margin violation.
 INSULT_PURITY, COST = 0.9, 10.0
-WORD_CHARS, STEM_CHARS, SPELLED_FROM = 32, 6, 3
+WORD_CHARS, STEM_CHARS, SPELLED_FROM = 32, (5, 6, 7), 3
 TEXT_BLOCK_BYTES = 8 << 20
 
 _INNER_MARKS = r"[^\pL\pN\pM]+"
+_INDIFFERENT = KernelMachine(np.empty(0, np.uint32), np.empty(0, np.float32), -1.0)
 
 
 def _flattened(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -96,12 +96,12 @@ def _word_labels(words: list[str], toxic: np.ndarray, clean: np.ndarray) -> tupl
     base = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
     purity = max(INSULT_PURITY, (1 + base) / 2)
     evidence = toxic * np.log(purity / base) + clean * np.log((1 - purity) / (1 - base))
-    by_stem: Counter[str] = Counter()
-    for word, weight in zip(words, evidence.tolist()):
-        by_stem[word[:STEM_CHARS]] += weight
-    backed = np.maximum(evidence, [by_stem[word[:STEM_CHARS]] for word in words])
+    backed, spelled = evidence, pa.array(words)
+    for chars in STEM_CHARS:
+        stems = pc.utf8_slice_codeunits(spelled, 0, chars).dictionary_encode().indices.to_numpy()
+        backed = np.maximum(backed, np.bincount(stems, evidence)[stems])
     insults = np.flatnonzero((evidence > 0) & (backed >= min(np.log(len(words)), evidence.max() / 2)))
-    return insults[np.argsort(-evidence[insults], kind="stable")][:MAX_INSULTS], np.flatnonzero(backed < 0)
+    return insults[np.argsort(-evidence[insults], kind="stable")][:MAX_INSULTS], np.flatnonzero(evidence < 0)
 
 
 def _fit_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray) -> KernelMachine:
@@ -110,25 +110,19 @@ def _fit_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray) -> Kern
     if not insults:
         return _INDIFFERENT
     disguised = [f"{word[: len(word) // 2]}*{word[len(word) // 2 :]}" for word in insults]
-    chosen = np.arange(len(harmless)) < NEGATIVES_PER_PASS
-    suspects = np.arange(len(harmless))
-    for number in range(MINING_PASSES):
-        if number:
-            suspects = np.argsort(-machine.margins(harmless), kind="stable")
-            chosen[suspects[~chosen[suspects]][:NEGATIVES_PER_PASS]] = True
-        negatives = [harmless[suspect] for suspect in suspects[chosen[suspects]]]
-        if number < 2:
-            anchors = (insults[: LANDMARKS // 2] + negatives)[: LANDMARKS * 3 // 4]
-        landmarks = Landmarks(list(dict.fromkeys(anchors + negatives))[:LANDMARKS])
+    machine, negatives, landmarks = None, [], insults[: LANDMARKS // 2]
+    for _ in range(MINING_PASSES):
+        if machine:
+            harmless = [harmless[number] for number in np.argsort(-machine.margins(harmless), kind="stable")]
+        negatives += harmless[:NEGATIVES_PER_PASS]
+        landmarks += harmless[: LANDMARKS // 2 // MINING_PASSES]
+        harmless = harmless[NEGATIVES_PER_PASS:]
         sizes = [len(insults), len(disguised), len(negatives)]
         signs, costs = np.repeat([1.0, 1.0, -1.0], sizes), np.repeat([COST, COST / 4, COST], sizes)
-        machine = KernelMachine.fit(insults + disguised + negatives, signs, costs, landmarks)
+        machine = KernelMachine.fit(insults + disguised + negatives, signs, costs, Landmarks(landmarks))
     return machine
 
 
-_INDIFFERENT = KernelMachine(np.empty(0, np.uint32), np.empty(0, np.float32), -1.0)
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A kernel machine on words, and the calibration of a text's worst margin."""
