@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from vulnlake.errors import InputError
 from vulnlake.ml import comparison
 from vulnlake.ml.classifiers import Classifier, Learner, score
+from vulnlake.ml.featurizers import CodeRecipe, Featurizer
 from vulnlake.ml.shapley import TreeExplainer
-from vulnlake.ml.tfidf import WORD_PHRASES, Vocabulary
+from vulnlake.ml.tfidf import CHARACTER_RUNS
 from vulnlake.ml.training_sets import TrainingSet, laid_out, training_sets
 from vulnlake.sources.folders import Folder
 
@@ -72,27 +73,16 @@ def test_cross_validation_never_sees_the_fold_that_it_scores(blobs):
     assert comparison.quality(counts).select("rows", "accuracy").first() == (120, 0.0)
 
 
-def weighed(spark, texts):
-    rows = spark.createDataFrame(texts, "id bigint, fold int, label int, text string")
-    vocabulary = Vocabulary.fit(rows, F.col("text"), WORD_PHRASES)
-    return rows.withColumns({"numeric": F.array(F.lit(0.0)), "terms": vocabulary.vector(F.col("text"))}), vocabulary
-
-
-def test_the_terms_that_tell_the_classes_apart_are_chosen(spark):
-    texts = [(key, 0, key % 2, f"{'leak' if key % 2 else 'fine'} filler{key % 3}") for key in range(60)]
-    rows, vocabulary = weighed(spark, texts)
-    chosen = TrainingSet.of(rows, ["id"], terms_per_model=2).inputs.term_ids
-    assert [vocabulary.terms[term] for term in chosen] == ["fine", "leak"]
-
-
-def test_a_held_out_fold_has_no_say_in_the_choice_of_terms(spark):
-    """Each fold marks its positive rows with a word of its own."""
-    texts = [(key, key // 30, key % 2, ("early", "late")[key // 30] if key % 2 else "") for key in range(60)]
-    rows, vocabulary = weighed(spark, texts)
-    folds = training_sets(rows, ["id"], held_out=[0, 1], terms_per_model=1)
-    assert [[vocabulary.terms[term] for term in fold.inputs.term_ids] for fold in folds] == [["late"], ["early"]]
-    assert all(row.features[1] == 10 * row.label for row in folds[0].rows.collect())
-    assert not any(row.features[1] for row in folds[0].held_out.collect())
+def test_a_model_sees_the_scaled_features_and_the_unaltered_weights_of_the_whole_vocabulary(spark):
+    code, label = F.concat(F.sha2((F.col("id") % 20).cast("string"), 256), F.repeat(F.lit(" x"), "id")), F.col("id") % 2
+    recipe = CodeRecipe(["flags"], CHARACTER_RUNS)
+    measured = recipe.measure(spark.range(60).withColumns({"code": code, "label": label}))
+    featurizer = Featurizer.fit(measured, recipe)
+    featurised, terms = featurizer.finish(measured), len(featurizer.vocabulary.terms)
+    seen = {row.id: row.features.toArray() for row in TrainingSet.of(featurised, ["id"]).rows.collect()}
+    assert terms > 2000 and len(featurizer.input_names()) == 16 + terms
+    for row in featurised.collect():
+        assert seen[row.id].tolist() == row.numeric + np.bincount(row.terms.ids, row.terms.weights, terms).tolist()
 
 
 def expected_output(leaves, point, known):

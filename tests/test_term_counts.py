@@ -32,13 +32,14 @@ def any_step_size(request, monkeypatch):
 def test_terms_are_counted_with_overlaps_and_never_across_texts(any_step_size):
     texts = random_texts(200)
     terms = sorted({run for text in texts for run in runs(text, range(1, 5))})[::3]
-    counts = term_counts.count_terms(pa.array([*texts, None]), terms).dense(range(len(terms)))
+    counts = term_counts.count_terms(pa.array([*texts, None]), term_counts.TermTrie(terms)).dense(range(len(terms)))
     expected = [Counter(runs(text, range(1, 5))) for text in [*texts, ""]]
     assert counts.tolist() == [[found[term] for term in terms] for found in expected]
 
 
 def test_without_terms_nothing_is_found():
-    assert term_counts.count_terms(pa.array(["abc"]), []).to_arrow().to_pylist() == [{"ids": [], "weights": []}]
+    counts = term_counts.count_terms(pa.array(["abc"]), term_counts.TermTrie([]))
+    assert counts.to_arrow().to_pylist() == [{"ids": [], "weights": []}]
 
 
 @pytest.mark.parametrize(("split", "joiner", "boundary"), [(list, "", None), (list, "", "\n"), (str.split, " ", None)])

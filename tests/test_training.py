@@ -127,6 +127,8 @@ def test_two_stages_detect_and_name_held_out_flaws(result, supplied, job):
     assert pairwise_auc(tested.probability, tested.is_vulnerable) >= 0.75
     assert (flawed.predicted_cwe == flawed.cwe_id).mean() >= 0.4
     assert rows.predicted_cwe.str.startswith("CWE-").all()
+    learned_from = rows[(rows.split == "train") & rows.is_vulnerable & rows.cwe_id.str.startswith("CWE-", na=False)]
+    assert TwoStageModel.load(supplied.latest(job)).weakness.classes.labels == sorted(set(learned_from.cwe_id))
     folds = supplied.report(job, "cross_validation")
     assert len(folds) == 5 and sum(fold["rows"] for fold in folds) == len(rows) - len(tested)
     assert len(supplied.report(job, "accuracy")) == 4
@@ -140,20 +142,30 @@ def test_reloaded_two_stages_give_the_same_scores(result, supplied):
     assert (again.probability == trained.probability).all() and (again.top_cwe == trained.predicted_cwe).all()
 
 
-def test_a_long_tail_of_one_row_classes_does_not_drown_the_real_ones(lake):
+def test_a_long_tail_of_one_row_classes_can_be_left_out_on_request(lake):
     kinds = {"SAFE": "return total + {}", "CWE-78": "os.system(command + '{}')", "CWE-502": "pickle.loads(body[{}:])"}
     labels = [label for label in kinds for _ in range(150)]
     snippets = [(kinds[label].format(key), label) for key, label in enumerate(labels)]
     snippets += [(kinds["CWE-78"].format(key), f"CWE-{1000 + key}") for key in range(150, 300)]
     rows = [{"code": code, "cwe_id": label, "is_vulnerable": label != "SAFE"} for code, label in snippets]
     lake.put("code_samples", [{"sample_id": key, **row} for key, row in enumerate(rows)])
-    scored = lake.rows(two_stage_training, settings={"detector": {"maxIter": 1}})
+    scored = lake.rows(two_stage_training, settings={"detector": {"maxIter": 1}}, min_class_share=0.005)
     assert len(scored) == len(rows)
     assert all(row["predicted_cwe"] == row["cwe_id"] for row in scored if row["cwe_id"] in ("CWE-78", "CWE-502"))
     rare = lake.report("two_stage_training", "rare_classes")
     assert len(rare) == sum(row["split"] == "train" and row["cwe_id"] not in kinds for row in scored)
 
 
+def test_hundreds_of_even_classes_are_all_learned(lake):
+    labels = [f"CWE-{key % 300}" if key < 900 else "SAFE" for key in range(1000)]
+    rows = [{"code": f"call('{label}')", "cwe_id": label, "is_vulnerable": label != "SAFE"} for label in labels]
+    lake.put("code_samples", [{"sample_id": key, **row} for key, row in enumerate(rows)])
+    scored = lake.rows(two_stage_training, settings={"detector": {"maxIter": 1}, "weakness": {"numTrees": 3}})
+    learned_from = {row["cwe_id"] for row in scored if row["split"] == "train" and row["is_vulnerable"]}
+    assert len(learned_from) > 290
+    assert TwoStageModel.load(lake.latest("two_stage_training")).weakness.classes.labels == sorted(learned_from)
+
+
 def test_every_snippet_detector_beats_chance(result):
     rows = result("snippet_model_comparison")
     auc = {name: pairwise_auc(part.probability, part.is_vulnerable) for name, part in held_out(rows).groupby("model")}

@@ -34,11 +34,11 @@ def _steps(texts: Sequence[Sized], step_length: int) -> Iterator[tuple[int, int]
     return pairwise([0, *(np.flatnonzero(np.diff(step_numbers)) + 1), len(texts)])
 
 
-class _Trie:
+class TermTrie:
     """The terms' UTF-8 bytes as a transition table, walked from all positions of a text at the same time."""
 
     def __init__(self, terms: Sequence[str]):
-        encoded = [term.encode() for term in terms]
+        encoded, self.size = [term.encode() for term in terms], len(terms)
         alphabet = sorted(set(b"".join(encoded)))
         self.width = len(alphabet) + 1
         self.letters = np.zeros(256, np.uint8)
@@ -68,10 +68,10 @@ class _Trie:
             nodes = self.children[nodes * self.width + letters[positions]]
 
 
-def count_terms(texts: pa.Array, terms: Sequence[str]) -> SparseRows:
+def count_terms(texts: pa.Array, trie: TermTrie) -> SparseRows:
     """How often each text (row) holds each of the distinct terms (column), overlapping occurrences included."""
-    trie, encoded = _Trie(terms), texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    id_bits, cells, counts = len(terms).bit_length(), [], []
+    encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    id_bits, cells, counts = trie.size.bit_length(), [], []
     for start, stop in _steps(encoded, BYTES_PER_STEP):
         step = encoded[start:stop]
         rows = np.repeat(np.arange(start, stop) << id_bits, [len(text) + 1 for text in step])
@@ -83,6 +83,15 @@ def count_terms(texts: pa.Array, terms: Sequence[str]) -> SparseRows:
     return SparseRows(len(texts), cells >> id_bits, cells & ((1 << id_bits) - 1), np.concatenate(counts))
 
 
+def _symbols(documents: Sequence[Sequence[str]]) -> pa.DictionaryArray:
+    """All symbols in order. Characters are read from a buffer, so that none but the distinct ones become objects."""
+    if not all(isinstance(document, str) for document in documents):
+        return pa.array(list(chain.from_iterable(documents)), pa.string()).dictionary_encode()
+    points = pa.array(np.frombuffer("".join(documents).encode("utf-32-le"), "<u4")).dictionary_encode()
+    alphabet = pa.array(map(chr, points.dictionary.to_pylist()), pa.string())
+    return pa.DictionaryArray.from_arrays(points.indices, alphabet)
+
+
 def count_ngrams(
     documents: Sequence[Sequence[str]], lengths: range, joiner: str, boundary: str | None = None
 ) -> Iterator[pa.RecordBatch]:
@@ -93,7 +102,7 @@ def count_ngrams(
     """
     for start, stop in _steps(documents, SYMBOLS_PER_STEP):
         sizes = np.array([len(document) for document in documents[start:stop]], np.intp)
-        coded = pa.array(list(chain.from_iterable(documents[start:stop])), pa.string()).dictionary_encode()
+        coded = _symbols(documents[start:stop])
         alphabet = coded.dictionary
         symbols = np.insert(coded.indices.to_numpy(), np.cumsum(sizes), _NONE)
         symbols[symbols == alphabet.index(boundary).as_py()] = _NONE
@@ -125,10 +134,11 @@ def group_counts(text: Column, groups: Mapping[str, Sequence[str]], distinct: bo
     """
     terms = sorted(set(chain.from_iterable(groups.values())))
     membership = np.array([[term in group for group in groups.values()] for term in terms], float)
+    trie = TermTrie(terms)
 
     @F.arrow_udf("array<int>")
     def term_group_counts(texts: pa.Array) -> pa.Array:
-        counts = count_terms(texts, terms).dense(range(len(terms)))
+        counts = count_terms(texts, trie).dense(range(len(terms)))
         for column, term in enumerate(terms):
             repeated = np.flatnonzero(counts[:, column] > 1)
             if distinct:

@@ -32,7 +32,10 @@ ALGORITHMS = {
     "network": (mllib.MultilayerPerceptronClassifier, mllib.MultilayerPerceptronClassificationModel),
 }
 # Every running fit caches its own copy of the rows, so only this many run at once.
-_FIT_SLOTS = threading.Semaphore(12)
+_FIT_SLOTS = threading.Semaphore(8)
+# Trees keep statistics per node, input and bin. These settings keep them small beside a vocabulary of thousands.
+WIDE_TREES = {"maxBins": 16, "maxMemoryInMB": 32}
+WIDE_BOOSTING = {**WIDE_TREES, "featureSubsetStrategy": "0.1", "stepSize": 0.25}
 
 
 def _with_bias(features: Column) -> Column:
@@ -191,9 +194,8 @@ class Classifier:
 
 
 def score(rows: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:
-    """Replace the feature columns by one array of class probabilities per classifier, named by its key."""
-    shared = ModelInputs.covering(classifier.inputs for classifier in classifiers.values())
-    rows = shared.assemble(rows)
+    """Replace the feature columns by the class probabilities of each classifier, all behind one featurizer."""
+    rows = next(iter(classifiers.values())).inputs.assemble(rows)
     for output, classifier in classifiers.items():
-        rows = classifier.with_probabilities(shared.select(rows, classifier.inputs), output)
-    return rows.drop("inputs", "features")
+        rows = classifier.with_probabilities(rows, output)
+    return rows.drop("features")

@@ -95,18 +95,19 @@ class Featurizer:
 
     def finish(self, measured: DataFrame) -> DataFrame:
         """Turn the outputs of `recipe.measure` into `numeric` and, if there is a vocabulary, `terms`."""
-        features = {"numeric": self.scaling.apply(F.col("measures"))}
+        features = [self.scaling.apply(F.col("measures")).alias("numeric")]
         if self.vocabulary:
-            features["terms"] = self.vocabulary.vector(F.col("text"))
-        return measured.withColumns(features).drop("text", "measures")
+            width = len(self.vocabulary.terms)
+            features.append(self.vocabulary.vector(F.col("text")).alias("terms", metadata={"width": width}))
+        return measured.select("*", *features).drop("text", "measures")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the feature columns to new rows."""
         return self.finish(self.recipe.measure(rows))
 
-    def input_names(self, term_ids: Sequence[int]) -> list[str]:
-        """Readable names of the numeric features and the given terms, in the order a model sees them."""
-        return [*self.scaling.names, *(f"term:{self.vocabulary.terms[term]}" for term in term_ids)]
+    def input_names(self) -> list[str]:
+        """Readable names of the numeric features and the terms, in the order a model sees them."""
+        return [*self.scaling.names, *(f"term:{term}" for term in (self.vocabulary.terms if self.vocabulary else ()))]
 
     def save(self, folder: Folder) -> None:
         folder.write_document("recipe.json", {"kind": type(self.recipe).__name__, **asdict(self.recipe)})

@@ -34,11 +34,7 @@ def split_and_measure(
 
 @dataclass(frozen=True)
 class Prepared:
-    """Featurised `rows` of both splits, and the step that made their features.
-
-    The rows are not stored: a snippet's term weights take twenty times the room of its text, and
-    computing them again is cheaper than reading them back.
-    """
+    """Featurised `rows` of both splits, stored once for all fits and scores, and the step that made their features."""
 
     rows: DataFrame
     featurizer: Featurizer
@@ -47,7 +43,7 @@ class Prepared:
     def of(cls, measured: DataFrame, recipe: Recipe) -> Prepared:
         """From `split_and_measure`: fit scaling and vocabulary on the train rows, and apply them to all."""
         featurizer = Featurizer.fit(in_split(measured, TRAIN), recipe)
-        return cls(featurizer.finish(measured), featurizer)
+        return cls(checkpointed(featurizer.finish(measured)), featurizer)
 
     @property
     def train(self) -> DataFrame:

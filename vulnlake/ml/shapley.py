@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +81,12 @@ class TreeExplainer:
         leaves = [leaf for number, weight in enumerate(weights) for leaf in _leaves(trees[number], weight, is_boosted)]
         return cls(leaves, "log_odds" if is_boosted else "probability")
 
+    def narrowed(self) -> tuple[list[int], TreeExplainer]:
+        """The features that the trees split on, since no other can contribute, and the explainer of just these."""
+        used = sorted({feature for leaf in self.leaves for feature in leaf.features}) or [0]
+        leaves = [replace(leaf, features=np.searchsorted(used, leaf.features).tolist()) for leaf in self.leaves]
+        return used, replace(self, leaves=leaves)
+
     def base_value(self) -> float:
         """The output when no feature is known."""
         return float(sum(leaf.value * np.prod(leaf.shares) for leaf in self.leaves))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.batches import SPARSE_VECTOR, SparseRows
 from vulnlake.functions.columns import constant
-from vulnlake.functions.term_counts import count_ngrams, count_terms
+from vulnlake.functions.term_counts import TermTrie, count_ngrams, count_terms
 from vulnlake.functions.text import has_content, or_blank
 from vulnlake.sources.folders import Folder
 
@@ -100,8 +100,11 @@ class Vocabulary:
         entries = sorted(kept.select("term", "df").collect())
         return cls(analyzer, [entry.term for entry in entries], [entry.df for entry in entries], documents)
 
-    def _counts(self, texts: pa.Array) -> SparseRows:
-        return count_terms(texts, [self.analyzer.spelling(term) for term in self.terms])
+    def _counts(self, texts: pa.Array, trie_of_task: list[TermTrie]) -> SparseRows:
+        """Each task gets its own empty copy of the list, so it builds the trie once, for its first batch."""
+        if not trie_of_task:
+            trie_of_task.append(TermTrie([self.analyzer.spelling(term) for term in self.terms]))
+        return count_terms(texts, trie_of_task[0])
 
     def _weights(self, counts: SparseRows) -> np.ndarray:
         """tf * (ln((1 + N) / (1 + df)) + 1), scaled so that each document's squared weights sum to 1."""
@@ -111,20 +114,22 @@ class Vocabulary:
 
     def vector(self, text: Column) -> Column:
         """The text's TF-IDF weights as a `SPARSE_VECTOR`."""
+        trie_of_task: list[TermTrie] = []
 
         @F.arrow_udf(SPARSE_VECTOR)
         def tfidf_vector(texts: pa.Array) -> pa.Array:
-            counts = self._counts(texts)
+            counts = self._counts(texts, trie_of_task)
             return replace(counts, values=self._weights(counts)).to_arrow()
 
         return tfidf_vector(self.analyzer.normalised(text))
 
     def term_rows(self, rows: DataFrame, key: str, text: Column) -> DataFrame:
         """One row per document and vocabulary `term` in it, with its count `tf`, its `df` and its `weight`."""
+        trie_of_task: list[TermTrie] = []
 
         @F.arrow_udf("array<struct<id: int, tf: int, weight: double>>")
         def tfidf_entries(texts: pa.Array) -> pa.Array:
-            counts = self._counts(texts)
+            counts = self._counts(texts, trie_of_task)
             fields = [counts.columns.astype(np.int32), counts.values.astype(np.int32), self._weights(counts)]
             return counts.per_row(pa.StructArray.from_arrays(fields, ["id", "tf", "weight"]))
 

@@ -1,20 +1,20 @@
-"""Getting featurised rows ready for MLlib: class indices, a choice of terms, and one vector per row.
+"""Getting featurised rows ready for MLlib: class indices, and one vector per row.
 
 Featurised rows carry `numeric`, an array of scaled features, and optionally `terms`, a sparse
-TF-IDF vector. Training rows also carry `label` and, for cross-validation, `fold`.
+TF-IDF vector whose column states its `width`. Training rows also carry `label` and, for cross-validation, `fold`.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import VectorAssembler, VectorSlicer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -24,25 +24,24 @@ from vulnlake.errors import InputError
 from vulnlake.functions.batches import SparseRows
 from vulnlake.functions.columns import constant
 from vulnlake.operators.counting import count_by
-from vulnlake.operators.ranking import top_k
 from vulnlake.session import checkpointed
 
-# MLlib's trees and networks treat every input as dense, so a whole vocabulary would cost tens of
-# kilobytes per row while most of it tells nothing. A model sees only this many terms.
-TERMS_PER_MODEL = 256
-MAX_CLASSES_TIMES_FOLDS = 25_000
-MAX_ROWS_PER_TASK = 200_000
+MAX_CLASSES_TIMES_FOLDS = 250_000
+# MLlib's trees and networks hold every input densely, so a task's share is bounded in values as well as in rows.
+MAX_ROWS_PER_TASK, MAX_VALUES_PER_TASK = 200_000, 12_000_000
+TASKS_SETTING = "spark.vulnlake.training.tasks"
 # Holding out this fold holds out nothing.
 NO_FOLD = -1
 
 
-def laid_out(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """Checkpoint `count` rows with partitions and row order that follow from the keys alone.
+def laid_out(rows: DataFrame, keys: Sequence[str], count: int, width: int = 1) -> DataFrame:
+    """Checkpoint `count` rows of `width` inputs with partitions and row order that follow from the keys alone.
 
     MLlib draws its random numbers per partition, so fits then repeat. It also runs a job per
-    iteration, which is why few rows get few tasks.
+    iteration, which is why few rows get few tasks, unless the session's `TASKS_SETTING` names a number.
     """
-    tasks = max(2, math.isqrt(count) // 50, count // MAX_ROWS_PER_TASK)
+    tasks = max(2, math.isqrt(count) // 50, count // MAX_ROWS_PER_TASK, count * width // MAX_VALUES_PER_TASK)
+    tasks = int(rows.sparkSession.conf.get(TASKS_SETTING, str(tasks)))
     return checkpointed(rows.repartition(tasks, *keys).sortWithinPartitions(*keys))
 
 
@@ -88,51 +87,30 @@ class Classes:
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """What a model sees: all of the `numeric` features, then the weights of the chosen terms."""
+    """What a model sees: all of the `numeric` features, then the weights of all `terms` of the vocabulary."""
 
     numeric: int
-    term_ids: list[int]
+    terms: int
 
     @property
     def size(self) -> int:
-        return self.numeric + len(self.term_ids)
-
-    @classmethod
-    def covering(cls, several: Iterable[ModelInputs]) -> ModelInputs:
-        """The inputs that hold those of several models, so that their rows are assembled only once."""
-        several = list(several)
-        return cls(several[0].numeric, sorted({term for inputs in several for term in inputs.term_ids}))
+        return self.numeric + self.terms
 
     def assemble(self, rows: DataFrame) -> DataFrame:
-        """Replace the feature columns by the vector `inputs`.
-
-        Term weights are rounded up to hundredths, which spares the trees sorting a million distinct
-        values, and multiplied by ten, which brings them to the size of the scaled features.
-        """
-        term_ids = self.term_ids
-        if not term_ids:
-            return rows.select("*", sized_vector(F.col("numeric"), "inputs", self.size)).drop("numeric", "terms")
+        """Replace the feature columns by the vector `features`."""
+        width = self.terms
+        if not width:
+            return rows.select("*", sized_vector(F.col("numeric"), "features", self.size)).drop("numeric", "terms")
 
         @F.arrow_udf(VectorUDT())
-        def chosen_terms(terms: pa.Array) -> pa.Array:
-            chosen = SparseRows.from_arrow(terms).select(term_ids)
-            return replace(chosen, values=np.ceil(chosen.values * 100) / 10).to_mllib(len(term_ids))
-
-        parts = rows.select(
-            "*",
-            sized_vector(F.col("numeric"), "_numeric", self.numeric),
-            _with_size(chosen_terms("terms"), "_terms", len(term_ids)),
-        )
-        joined = VectorAssembler(inputCols=["_numeric", "_terms"], outputCol="_joined").transform(parts)
-        return joined.select(*rows.drop("numeric", "terms").columns, _with_size(F.col("_joined"), "inputs", self.size))
+        def as_vector(terms: pa.Array) -> pa.Array:
+            return SparseRows.from_arrow(terms).to_mllib(width)
 
-    def select(self, assembled: DataFrame, wanted: ModelInputs) -> DataFrame:
-        """Add the vector `features` with the part of these inputs that one model wants."""
-        if wanted == self:
-            return assembled.withColumn("features", F.col("inputs"))
-        indices = [*range(self.numeric), *(self.numeric + self.term_ids.index(term) for term in wanted.term_ids)]
-        slicer = VectorSlicer(inputCol="inputs", outputCol="features", indices=indices)
-        return slicer.transform(assembled.drop("features"))
+        numeric = sized_vector(F.col("numeric"), "_numeric", self.numeric)
+        parts = rows.select("*", numeric, _with_size(as_vector("terms"), "_terms", width))
+        joined = VectorAssembler(inputCols=["_numeric", "_terms"], outputCol="_joined").transform(parts)
+        others = rows.drop("numeric", "terms").columns
+        return joined.select(*others, _with_size(F.col("_joined"), "features", self.size))
 
 
 @dataclass(frozen=True)
@@ -146,68 +124,30 @@ class TrainingSet:
     class_rows: list[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], terms_per_model: int = TERMS_PER_MODEL) -> TrainingSet:
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> TrainingSet:
         """A training set of all the rows."""
-        return training_sets(rows.withColumn("fold", F.lit(0)), keys, [NO_FOLD], terms_per_model)[0]
+        return training_sets(rows.withColumn("fold", F.lit(0)), keys, [NO_FOLD])[0]
 
 
-def _telling_terms(
-    indexed: DataFrame, held_out: Sequence[int], class_rows: list[list[int]], limit: int
-) -> list[list[int]]:
-    """Per training set, the terms whose weight varies most with the class (one-way analysis of variance).
-
-    One pass sums the weights per fold, class and term. Each set then adds up only its own folds.
-    """
-    weight, entries = F.col("weight"), F.arrays_zip("terms.ids", "terms.weights")
-    size_of_class = F.get(F.get(constant(class_rows, "array<array<double>>"), "set"), "target")
-    size_of_set = F.get(constant([sum(sizes) for sizes in class_rows], "array<double>"), "set")
-    baseline = F.sum("sum") ** 2 / size_of_set
-    explained = F.try_divide(F.sum(F.col("sum") ** 2 / size_of_class) - baseline, F.sum("squares") - baseline)
-    shares = (
-        indexed.select("fold", "target", F.inline(entries).alias("term", "weight"))
-        .groupBy("fold", "target", "term")
-        .agg(F.sum(weight).alias("sum"), F.sum(weight * weight).alias("squares"))
-        .select("*", F.posexplode(constant(list(held_out), "array<int>")).alias("set", "held_out"))
-        .where(F.col("fold") != F.col("held_out"))
-        .repartition("set")
-        .groupBy("set", "target", "term")
-        .agg(F.sum("sum").alias("sum"), F.sum("squares").alias("squares"))
-        .groupBy("set", "term")
-        .agg(F.round(explained, 9).alias("explained"))
-    )
-    best = top_k(shares, ["set"], [F.desc_nulls_last("explained"), "term"], limit).collect()
-    return [sorted(row.term for row in best if row.set == number) for number in range(len(held_out))]
-
-
-def training_sets(
-    rows: DataFrame, keys: Sequence[str], held_out: Sequence[int], terms_per_model: int = TERMS_PER_MODEL
-) -> list[TrainingSet]:
-    """One training set for each fold to hold out. All read one checkpoint, but each has its own choice of terms."""
+def training_sets(rows: DataFrame, keys: Sequence[str], held_out: Sequence[int]) -> list[TrainingSet]:
+    """One training set for each fold to hold out. All read the same checkpoint of vectors."""
     sizes = count_by(rows, "fold", "label", name="rows").take(MAX_CLASSES_TIMES_FOLDS + 1)
-    if not 0 < len(sizes) <= MAX_CLASSES_TIMES_FOLDS:
-        raise InputError("There are no labelled rows to train on, or their labels are too many to be classes.")
+    if not sizes:
+        raise InputError("There are no labelled rows to train on.")
+    if len(sizes) > MAX_CLASSES_TIMES_FOLDS:
+        raise InputError(f"The labels are too many to be classes: over {MAX_CLASSES_TIMES_FOLDS} in all folds together.")
     classes = Classes(sorted({size.label for size in sizes}), rows.schema["label"].dataType.simpleString())
-
-    def class_rows_without(fold: int) -> list[int]:
-        totals = Counter()
+    terms = rows.schema["terms"].metadata["width"] if "terms" in rows.columns else 0
+    inputs = ModelInputs(rows.select(F.size("numeric")).first()[0], terms)
+    indexed = inputs.assemble(rows.withColumn("target", classes.index_of(F.col("label"))))
+    needed = indexed.select(*dict.fromkeys([*keys, "fold", "label", "target", "features"]))
+    assembled = laid_out(needed, keys, sum(size.rows for size in sizes), inputs.size)
+
+    def without(fold: int) -> TrainingSet:
+        totals, is_held_out = Counter(), F.col("fold") == fold
         for size in sizes:
             totals[size.label] += size.rows if size.fold != fold else 0
-        return [totals[label] for label in classes.labels]
-
-    class_rows = [class_rows_without(fold) for fold in held_out]
-    indexed = rows.withColumn("target", classes.index_of(F.col("label")))
-    has_terms = "terms" in rows.columns
-    terms = _telling_terms(indexed, held_out, class_rows, terms_per_model) if has_terms else [[] for _ in held_out]
-    numeric = rows.select(F.size("numeric")).first()[0]
-    inputs = [ModelInputs(numeric, term_ids) for term_ids in terms]
-    shared = ModelInputs.covering(inputs)
-    needed = shared.assemble(indexed).select(*dict.fromkeys([*keys, "fold", "label", "target", "inputs"]))
-    assembled = laid_out(needed, keys, sum(size.rows for size in sizes))
-
-    def training_set(fold: int, own_inputs: ModelInputs, own_class_rows: list[int]) -> TrainingSet:
-        selected, is_held_out = shared.select(assembled, own_inputs), F.col("fold") == fold
-        return TrainingSet(
-            selected.where(~is_held_out), selected.where(is_held_out), own_inputs, classes, own_class_rows
-        )
-
-    return list(map(training_set, held_out, inputs, class_rows))
+        class_rows = [totals[label] for label in classes.labels]
+        return TrainingSet(assembled.where(~is_held_out), assembled.where(is_held_out), inputs, classes, class_rows)
+
+    return list(map(without, held_out))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial, reduce
 
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,16 +45,14 @@ class _TreeModels:
         classifiers = load_classifiers(models, [name for name in classifier_names(models) if name in TREE_MODELS])
         return cls(models, classifiers, Featurizer.load(training_set), in_split(training_set.read_table("rows"), TEST))
 
-    def feature_names(self, name: str) -> list[str]:
-        return self.featurizer.input_names(self.classifiers[name].inputs.term_ids)
-
     def _contributions_of(self, name: str) -> DataFrame:
         classifier = self.classifiers[name]
-        explainer = TreeExplainer.load(classifier, classifier_folder(self.folder, name))
-        base_value, features = F.lit(explainer.base_value()), constant(self.feature_names(name), "array<string>")
+        used, explainer = TreeExplainer.load(classifier, classifier_folder(self.folder, name)).narrowed()
+        names, slicer = self.featurizer.input_names(), VectorSlicer(inputCol="features", outputCol="used", indices=used)
+        base_value, features = F.lit(explainer.base_value()), constant([names[at] for at in used], "array<string>")
         return (
-            classifier.inputs.assemble(self.test_rows)
-            .select("doc_id", explainer.contributions(vector_to_array(F.col("inputs"))).alias("contributions"))
+            slicer.transform(classifier.inputs.assemble(self.test_rows))
+            .select("doc_id", explainer.contributions(vector_to_array(F.col("used"))).alias("contributions"))
             .withColumn("prediction", base_value + array_sum(F.col("contributions")))
             .select("doc_id", "prediction", F.posexplode("contributions").alias("input", "contribution"))
             .where(F.col("contribution") != 0)
@@ -85,7 +84,7 @@ def feature_importance(
         {"model": name, "feature": feature, "importance": importance}
         for name, classifier in trees.classifiers.items()
         for model in classifier.models
-        for feature, importance in zip(trees.feature_names(name), model.featureImportances.toArray())
+        for feature, importance in zip(trees.featurizer.input_names(), model.featureImportances.toArray())
     ]
     listed = constant_rows(spark, shares, "model string, feature string, importance double")
     ranked = top_k(listed, ["model"], [F.desc("importance"), "feature"], limit)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.text import has_content
 from vulnlake.ml import comparison
-from vulnlake.ml.classifiers import Classifier, Learner
+from vulnlake.ml.classifiers import WIDE_BOOSTING, WIDE_TREES, Classifier, Learner
 from vulnlake.ml.comparison import Overrides
 from vulnlake.ml.featurizers import CodeRecipe, Featurizer
 from vulnlake.ml.preparation import Prepared, in_split, split_and_measure
@@ -30,16 +30,14 @@ SNIPPET_KEYS = ["sample_id"]
 
 FLAG_RECIPE = CodeRecipe(["flags"], RUNS_IN_WORDS)
 SNIPPET_LEARNERS = {
-    "random_forest": Learner("forest", {"numTrees": 50, "maxDepth": 10}),
-    "decision_tree": Learner("tree", {"maxDepth": 10, "minInstancesPerNode": 5}),
-    "gradient_boosting": Learner(
-        "boosting", {"maxIter": 16, "maxDepth": 4, "stepSize": 0.25, "minInstancesPerNode": 5}
-    ),
-    "svm": Learner("svm", {"maxIter": 25, "regParam": 0.05}),
-    "neural_network": Learner("network", {"layers": [24], "maxIter": 40}),
+    "random_forest": Learner("forest", {**WIDE_TREES, "numTrees": 50, "maxDepth": 10}),
+    "decision_tree": Learner("tree", {**WIDE_TREES, "maxDepth": 10, "minInstancesPerNode": 5}),
+    "gradient_boosting": Learner("boosting", {**WIDE_BOOSTING, "maxIter": 16, "maxDepth": 4, "minInstancesPerNode": 5}),
+    "svm": Learner("svm", {"maxIter": 25, "regParam": 0.5}),
+    "neural_network": Learner("network", {"layers": [32, 16], "maxIter": 40}),
 }
 DEFAULT_GRID = {"numTrees": (15, 40), "maxDepth": (4, 8)}
-GRID_LEARNER = Learner("forest", {"minInstancesPerNode": 3, "featureSubsetStrategy": "0.15"}, "balanced")
+GRID_LEARNER = Learner("forest", {**WIDE_TREES, "minInstancesPerNode": 3, "featureSubsetStrategy": "0.05"}, "balanced")
 
 
 def labelled_snippets(workspace: Workspace) -> DataFrame:

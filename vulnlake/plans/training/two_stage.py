@@ -4,9 +4,8 @@ Most code is safe, so one model for all classes would mostly learn to say so. St
 trees, only tells vulnerable from safe. Stage two, a forest, learns the weakness classes from the
 vulnerable snippets alone.
 
-Stage two gives every class the same weight. A growing corpus gathers hundreds of classes with a row
-or two each, and together these would outweigh all real ones. Classes below `min_class_share` of the
-vulnerable train rows are therefore not learned; their snippets are still scored.
+Stage two learns every class, each with the same weight. Where hundreds of classes with a row or two
+would outweigh the real ones, `min_class_share` can leave out those below a share of its rows.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.taxonomy import is_cwe
 from vulnlake.ml import comparison
-from vulnlake.ml.classifiers import Classifier, Learner
+from vulnlake.ml.classifiers import WIDE_BOOSTING, WIDE_TREES, Classifier, Learner
 from vulnlake.ml.comparison import Overrides
 from vulnlake.ml.featurizers import CodeRecipe
 from vulnlake.ml.preparation import Prepared, split_and_measure
@@ -38,13 +37,11 @@ WINDOW_MODEL, SEGMENT_MODEL = "two_stage_training", "segment_model_training"
 
 WINDOW_RECIPE = CodeRecipe(["keywords"], CHARACTER_RUNS)
 SEGMENT_RECIPE = CodeRecipe(["categories"], CHARACTER_RUNS)
+DETECTOR = Learner("boosting", {**WIDE_BOOSTING, "maxIter": 12, "maxDepth": 4, "minInstancesPerNode": 5}, "complement")
 STAGE_LEARNERS = {
-    "detector": Learner(
-        "boosting", {"maxIter": 12, "maxDepth": 4, "stepSize": 0.25, "minInstancesPerNode": 5}, "complement"
-    ),
-    "weakness": Learner("forest", {"numTrees": 40, "maxDepth": 12}, "balanced"),
+    "detector": DETECTOR,
+    "weakness": Learner("forest", {**WIDE_TREES, "numTrees": 60, "maxDepth": 12}, "balanced"),
 }
-MIN_CLASS_SHARE = 0.005
 
 
 def _has_known_weakness() -> Column:
@@ -62,12 +59,14 @@ def _fit_detector(train: DataFrame, learner: Learner, folder: Folder) -> Classif
 
 
 def _fit_weakness(train: DataFrame, learner: Learner, min_class_share: float, folder: Folder) -> Classifier:
-    """Fit stage two, and write which classes were too rare for it."""
+    """Fit stage two. If a least share is asked for, write which classes are too rare for it."""
     flawed = train.where(_has_known_weakness()).withColumn("label", F.col("cwe_id"))
-    sizes = count_by(flawed, "label", name="train_rows")
-    rare = checkpointed(sizes.where(F.col("train_rows") < min_class_share * flawed.count()))
-    folder.write_reports(rare_classes=rare)
-    return learner.fit(TrainingSet.of(lookup_join(flawed, rare, ["label"], "left_anti"), SNIPPET_KEYS))
+    if min_class_share:
+        sizes = count_by(flawed, "label", name="train_rows")
+        rare = checkpointed(sizes.where(F.col("train_rows") < min_class_share * flawed.count()))
+        folder.write_reports(rare_classes=rare)
+        flawed = lookup_join(flawed, rare, ["label"], "left_anti")
+    return learner.fit(TrainingSet.of(flawed, SNIPPET_KEYS))
 
 
 def _score_and_report(rows: DataFrame, model: TwoStageModel, folder: Folder) -> DataFrame:
@@ -88,7 +87,7 @@ def _train(
     folder: Folder,
     recipe: CodeRecipe,
     settings: Overrides | None = None,
-    min_class_share: float = MIN_CLASS_SHARE,
+    min_class_share: float = 0.0,
 ) -> DataFrame:
     spark, learners = workspace.spark, comparison.tuned(STAGE_LEARNERS, settings)
     measured = split_and_measure(labelled_snippets(workspace), SNIPPET_KEYS, recipe, keep=["cwe_id"])
@@ -119,7 +118,7 @@ def two_stage_training(
     output_dir: str | None = None,
     *,
     settings: Overrides | None = None,
-    min_class_share: float = MIN_CLASS_SHARE,
+    min_class_share: float = 0.0,
 ) -> DataFrame:
     """Train the detector and the weakness classifier that the window scans use.
 
@@ -141,7 +140,7 @@ def segment_model_training(
     output_dir: str | None = None,
     *,
     settings: Overrides | None = None,
-    min_class_share: float = MIN_CLASS_SHARE,
+    min_class_share: float = 0.0,
 ) -> DataFrame:
     """Train the detector and the weakness classifier that `segment_model_scan` uses.
 
