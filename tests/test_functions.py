@@ -3,6 +3,7 @@
 import json
 import random
 import re
+import time
 from datetime import datetime, timezone
 
 import pytest
@@ -22,6 +23,8 @@ PATTERNS = [
     r"^x.*x$", r"xk?x", r"xk*=", r"k{2}", r"xk{0,1}", r"x+k", r"(xk|k)x", r"(execute|xe).*cute", r"(k).*\1", r"x\Bk",
     r"[.*|]x", r"x\.*k", r"k|", r"\x22x", r"(?:x|k)=.*\(", r".*", r"x.*", r"x.k", r"\bk\b", r"[A-Z]x", r"[^a-z\s]\S",
     r"(eval|)\(", r"(exec|eval)?x", r"((os\.)?system|File)\(", r"x\x22?k", r"[\x22']x.*\x0ak", r"(xk){0}=", "é_",
+    *window_rules.STRICT_COMMAND, *window_rules.PAGE_SINKS, r'f\s*\([^"]*=[^"]*\)', r'x\([^)]*".*k', r"xk?[^)]*k",
+    r"x+[^=]*x\(", r"x\s*[^k]*\+[^k]*=.*x", r"x[^\n)]*=.*k", r"(?:x|k)\s*.*x.*\(", r"x[^k]*k[^k]*=", r"x{1,2}[^(]*xk",
 ]
 FRAGMENTS = (
     "select", "SELECT ", "Query", "execute", "exec", "eval", "system", "os.", "File", "path", "request", "request.",
@@ -54,6 +57,27 @@ def test_gap_patterns_finish_on_a_very_long_line(spark):
     assert rows.select(found).first()[0] is False
 
 
+@pytest.mark.parametrize(
+    ("unit", "ending", "rule", "verdicts"),
+    [
+        ("printf(a % b, ", ")", weakness_rules.c_weaknesses, [["CWE-Unknown"], ["CWE-134"]]),
+        ("malloc(n, ", "*", weakness_rules.c_weaknesses, [["CWE-Unknown"], ["CWE-190"]]),
+        ('a="b";', "+", window_rules.context_verdict, ["undecided", "sql"]),
+        ('a="b";', "+", window_rules.balanced_verdict, ["undecided", "sql"]),
+        ("select a, ", "+b", window_rules.balanced_verdict, ["undecided", "sql"]),
+        ("exec (a, ", "+", window_rules.balanced_verdict, ["undecided", "command"]),
+        ('execute(s"', "select", weakness_rules.web_weaknesses, [[], ["CWE-89"]]),
+        ("open(a, ", "+", weakness_rules.web_weaknesses, [[], ["CWE-22"]]),
+    ],
+)
+def test_rules_read_a_line_of_a_megabyte_to_its_end_in_seconds(spark, unit, ending, rule, verdicts):
+    line = unit * (1_000_000 // len(unit))
+    rows, code = searchable(spark.createDataFrame([(line,), (line + ending,)], "code string"))
+    started = time.monotonic()
+    assert [row[0] for row in rows.select(rule(code)).collect()] == verdicts
+    assert time.monotonic() - started < 60
+
+
 def test_invalid_bytes_are_dropped_as_python_drops_them(spark):
     draw = random.Random(2)
     # Valid and deliberately corrupted byte sequences, made up for the test.

@@ -53,6 +53,23 @@ def test_more_rules_than_fit_one_pass_give_the_same_hits(with_rules):
     assert [row["rule_id"] for row in rows_of(line_scan.invalid_rules(rules, rules_per_pass=2))] == [6]
 
 
+def test_rules_that_repeat_a_group_survive_a_very_long_line(with_rules):
+    literal = '"' + "a\\n" * 14_000 + '"'
+    with_rules.put("source_files", [*FILES, source_file(4, "a.js", f'run(x)\nx = {literal}\n"open\n"k"\v"K" // checked')])
+    with_rules.put(
+        "scan_rules",
+        [
+            RULES[0],
+            {"rule_id": 8, "regex": r'"(\\.|[^"])*"'},
+            {"rule_id": 9, "regex": r'(?<== )"(\\.|[^"])*"$', "extensions": [".js"]},
+            {"rule_id": 10, "regex": r'^("k"\s){2}', "ignore_case": True},
+            {"rule_id": 11, "regex": "(k|cmd)+", "unless_text": "checked", "extensions": [None, ".py"]},
+        ],
+    )
+    expected = [(1, 1, 1), (1, 1, 11), (1, 4, 11), (2, 1, 1), (4, 1, 1), (4, 2, 8), (4, 2, 9), (4, 4, 8), (4, 4, 10)]
+    assert as_hits(with_rules.rows(custom_rule_scan)) == expected
+
+
 def test_the_built_in_scan_explains_its_findings_and_records_unreadable_files(lake):
     lake.put("source_files", [source_file(1, "a.py", "x = 1\n  EVAL (md5(x))\n"), source_file(2, "gone.py", None)])
     found = sorted((row["line_no"], row["rule_no"], row["code_snippet"]) for row in lake.rows(ci_rule_scan))

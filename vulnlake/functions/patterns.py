@@ -6,7 +6,8 @@ and `\d` are ASCII. Rules are written plainly, and `Search.of` prepares them for
 - It spells `$` and `\b` so that the JVM reads them as above.
 - It finds *hints*, plain texts of which every match holds one. Most code holds none, and looking
   for a plain text is many times faster than running the pattern.
-- It stops a pattern like `a.*b.*c` from backtracking, which on a minified file takes minutes.
+- It stops a pattern like `a.*b.*c` or `a[^)]*b` from scanning the same stretch again for every `a`,
+  which on a minified file takes minutes.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ _JVM_SPELLING = {
     r"\b": r"(?:(?<=\w)(?!\w)|(?<!\w)(?=\w))",
     r"\B": r"(?:(?<=\w)(?=\w)|(?<!\w)(?!\w))",
 }
+_RE2_CLASSES = {r"\s": "[:space:]", r"\S": "[:^space:]"}
 
 
 def _atoms(pattern: str) -> list[str]:
@@ -68,13 +70,74 @@ def _first_match_is_best(piece: str) -> bool:
     return bool(_FIXED_RUN.fullmatch(piece))
 
 
+def _pieces_and_gaps(branch: str) -> tuple[list[str], list[str]]:
+    """Split a branch at its gaps, `.*` and `[^...]*`. Each gap is given as its one-character pattern."""
+    atoms, pieces, gaps = _atoms(branch), [""], []
+    while atoms:
+        atom = atoms.pop(0)
+        is_starred_set = atom.startswith("[^") and atoms[:1] == ["*"] and atoms[1:2] != ["+"]
+        if is_starred_set:
+            del atoms[: 1 + (atoms[1:2] == ["?"])]
+        if is_starred_set or atom in (".*", ".*?"):
+            gaps.append(atom if is_starred_set else ".")
+            pieces.append("")
+        else:
+            pieces[-1] += atom
+    return pieces, gaps
+
+
+def _short_of(prefix: str, piece: str) -> str:
+    """A pattern for those matches of `prefix` within which no match of `piece` starts. It repeats without recursion."""
+    tokens = _TOKEN.findall(prefix)
+    parts: list[str] = []
+    for before, token, following in zip(["", *tokens], tokens, [*tokens[1:], ""]):
+        if token in ("*", "+") and before not in ("*", "+", "?") and following not in ("?", "+"):
+            parts.append(token if before.startswith("{") else f"{token}?")
+        elif token in "()|^$?*+" or token in _JVM_SPELLING or token.startswith("{") or parts[-2:] == ["(", "?"]:
+            parts.append(token)
+        else:
+            character, repeat = (".", "*?") if token.startswith(".*") else (token, "")
+            is_start = not parts and not repeat and following[:1] not in ("*", "+", "{")
+            parts.append(character if is_start else f"(?:(?={character})(?!{piece}){character}){repeat}")
+    return "".join(parts)
+
+
 def _without_backtracking(branch: str) -> str:
-    """Commit to the first match of each piece between `.*` gaps, wherever a later one cannot do better."""
-    first, *others = _split(branch, ".*", ".*?")
-    if not others:
-        return branch
-    head = f"(?m:^)(?>.*?{first})" if _first_match_is_best(first) else first
-    return head + "".join(f"(?>.*?{piece})" if _first_match_is_best(piece) else f".*?{piece}" for piece in others)
+    """A branch that is found in the same texts, but crosses no stretch of a gap more than a few times.
+
+    A piece is committed to at its first match wherever a later one cannot do better. Where the branch may start at
+    many places, a gap ends at the next match of all that precedes it, since the search from there covers the rest.
+    """
+    (prefix, *pieces), gaps = _pieces_and_gaps(branch)
+    starts_once = set(gaps) == {"."} and _first_match_is_best(prefix)
+    rewritten = f"(?m:^)(?>.*?{prefix})" if starts_once else prefix
+    for gap, piece, next_gap in zip(gaps, pieces, [*gaps[1:], None]):
+        is_guarded = not starts_once and piece and "" not in _hints(prefix)
+        step = f"(?:(?!{_short_of(prefix, piece)}){gap})" if is_guarded else gap
+        lies_in_gap = gap == "." or re.fullmatch(_CHARACTER, piece) and re.fullmatch(gap, piece[-1], re.IGNORECASE)
+        if _first_match_is_best(piece) and (next_gap is None or next_gap == gap and lies_in_gap):
+            rewritten += f"(?>{step}*?{piece})"
+        elif _first_match_is_best(piece) and next_gap == ".":
+            rewritten += rf"(?:{step}*?(?=\n){step})??(?>(?:(?!\n){step})*?{piece})"
+        else:
+            rewritten += f"{step}*?{piece}"
+        prefix += f"{gap}*?{piece}"
+    return rewritten
+
+
+def repeats_a_group(pattern: str) -> bool:
+    """Whether the JVM may match the pattern by recursion, which overflows its stack on a long line."""
+    return any(token == ")" and following[0] in "*+{" for token, following in pairwise(_TOKEN.findall(pattern)))
+
+
+def re2_pattern(pattern: str) -> str | None:
+    """The rule pattern in the spelling of RE2, whose `\\s` lacks VT; None if it may mean something else there."""
+
+    def spelled(token: str) -> str:
+        in_set = re.sub(r"\\.", lambda escape: _RE2_CLASSES.get(escape[0], escape[0]), token)
+        return f"[{in_set}]" if token in _RE2_CLASSES else in_set
+
+    return None if _ADVANCED.search(pattern) else "".join(map(spelled, _TOKEN.findall(pattern)))
 
 
 def _hints(pattern: str) -> list[str]:

@@ -13,7 +13,7 @@ UNDECIDED = "undecided"
 
 # Broad signs of four weaknesses, found in any case.
 BROAD_SQL = (
-    r"(select|insert|update|delete|drop)\s+.*\+\s*\w",
+    r"(select|insert|update|delete|drop)\s++.*\+\s*\w",
     r"""=\s*["'][^"']*["'].*\+""",
     r"""executeQuery\s*\(["'][^"']*\+""",
     r"createStatement\(\).*executeQuery",
@@ -30,7 +30,7 @@ BROAD_CREDENTIALS = (
 )
 # Strict signs of injection. SQL is found in any case; for commands case matters.
 STRICT_SQL = (
-    r"(select|insert|update|delete|drop)\s+.*\+\s*\w",
+    r"(select|insert|update|delete|drop)\s++.*\+\s*\w",
     r"""=\s*["'].*["'].*\+""",
     r"""executeQuery\(["'].*\+""",
     r"createStatement\(\).*executeQuery\(",

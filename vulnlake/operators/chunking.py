@@ -19,10 +19,10 @@ from vulnlake.functions.text import abbreviated, contains_any, fold_case, has_co
 
 Cutter = Callable[[Column, Column], Column]
 
-# How functions, blocks and declarations begin.
-C_FUNCTION = r"(?:void|int|char|float|double|struct|static|extern)\s+\*?\w+\s*\([^)]*\)\s*\{[^}]*\}"
+# How functions, blocks and declarations begin. A function is a head, which runs up to the first `)`, and a rest.
+C_FUNCTION = (r"(?:void|int|char|float|double|struct|static|extern)\s+\*?\w+\s*\([^)]*+", r"\)\s*\{[^}]*\}")
 C_CODE_START = ("int main", "void ", "struct ", "#include")
-DEF_FUNCTION = r"def\s+\w+\([^)]*\):(?s:.*?)(?=\n(?:def|class)\s|\z)"
+DEF_FUNCTION = (r"def\s+\w+\([^)]*+", r"\):(?s:.*?)(?=\n(?:def|class)\s|\z)")
 FUNCTION_MARKERS = (
     "def ", "function ", "public ", "private ", "protected ", "@app.", "@GetMapping", "@PostMapping", "app.get(",
     "app.post(",
@@ -97,14 +97,19 @@ def _located(text: Column, pattern: str, found: Column) -> Column:
     return F.zip_with(found, running_totals(breaks), chunk)
 
 
-def _functions_or(fallback: Column, text: Column, pattern: str, min_functions: int) -> Column:
-    """The pattern's matches as chunks of kind 'function', or the fallback if there are too few."""
+def _functions_or(fallback: Column, text: Column, function: tuple[str, str], min_functions: int) -> Column:
+    """The functions as chunks of kind 'function', or the fallback if there are too few.
 
-    def choose(found: Column) -> Column:
-        functions = _of_kind(_located(text, pattern, found), "function")
-        return F.when(F.size(found) >= min_functions, functions).otherwise(fallback)
-
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), choose)
+    A head without a rest is matched too, and then dropped. All heads within it end at the same `)` and would fail
+    alike, so passing over them keeps the search linear.
+    """
+    head, rest = function
+    pattern = f"{head}(?:{rest})?"
+    located = let(F.regexp_extract_all(text, F.lit(pattern), 0), lambda found: _located(text, pattern, found))
+    return let(
+        F.filter(located, lambda chunk: chunk["code"].contains(")")),
+        lambda whole: F.when(F.size(whole) >= min_functions, _of_kind(whole, "function")).otherwise(fallback),
+    )
 
 
 def line_windows(size: int, step: int) -> Cutter:
@@ -120,7 +125,9 @@ def c_functions(text: Column, lines: Column) -> Column:
     code_in_head = F.get(positions_where(head, lambda line: contains_any(fold_case(line), C_CODE_START)), 0)
     first_code_line = code_in_head + (C_HEADER_ENDS_IN.start - 1)
     windows = _windows(lines, size=70, step=50, first_line=or_default(first_code_line - 2, 1), min_length=101)
-    return _at_least(_functions_or(_of_kind(windows, "window"), text, C_FUNCTION, min_functions=4), characters=50)
+    up_to_last_brace = F.regexp_extract(text, r"(?s)\A.*\}", 0)
+    chunks = let(up_to_last_brace, lambda code: _functions_or(_of_kind(windows, "window"), code, C_FUNCTION, 4))
+    return _at_least(chunks, characters=50)
 
 
 def _non_blank_groups(lines: Column, size: int) -> Column:
@@ -143,8 +150,8 @@ def def_functions(text: Column, lines: Column) -> Column:
     return _at_least(_functions_or(groups, text, DEF_FUNCTION, min_functions=1), characters=20)
 
 
-def marker_segments(text: Column, lines: Column) -> Column:
-    """Segments that begin at function and route markers, and at a class once five lines have passed.
+def marker_segments(text: Column, lines: Column, at_classes: bool = True) -> Column:
+    """Segments that begin at function and route markers, and `at_classes` once five lines have passed.
 
     A file that is left without a segment of more than ten characters is one segment as a whole.
     """
@@ -159,7 +166,7 @@ def marker_segments(text: Column, lines: Column) -> Column:
 
     marked = _starts_where(lines, lambda line: contains_any(line, FUNCTION_MARKERS))
     starts = let(marked, lambda firsts: F.flatten(F.zip_with(firsts, _ends(firsts, lines), split_at_classes)))
-    segments = _at_least(let(starts, lambda firsts: _segments(lines, firsts)), characters=11)
+    segments = _at_least(let(starts if at_classes else marked, lambda firsts: _segments(lines, firsts)), 11)
     whole_file = F.array(record(line_start=F.lit(1), line_end=F.size(lines), code=text))
     return let(segments, lambda kept: F.when(F.size(kept) > 0, kept).otherwise(whole_file))
 
