@@ -115,13 +115,12 @@ def test_near_copies_are_never_compared_with_each_other(spark):
     assert blocks.count() == 2000 and tiles(blocks).count().isEmpty()
 
 
-def test_components_of_long_chains_and_a_hub(spark):
+@pytest.mark.parametrize("edges_per_task", [100, 100_000])
+def test_components_of_long_chains_and_a_hub(spark, edges_per_task):
     nodes = np.random.default_rng(5).permutation(900).tolist()
     groups = [nodes[:400], nodes[400:600], nodes[600:]]
     edges = [*zip(groups[0], groups[0][1:]), *zip(groups[1], groups[1][1:]), *((groups[2][0], n) for n in groups[2])]
-    session = spark.newSession()
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
-    roots = dict(connected_components(session.createDataFrame(edges, "a bigint, b bigint")).collect())
+    roots = dict(connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), edges_per_task).collect())
     assert roots == {node: min(group) for group in groups for node in group if node != min(group)}
 
 

@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnlake.session import parallelism
+from vulnlake.session import checkpointed, parallelism
 
 # Slices are hashed to tasks, so each task needs several for the load to even out.
 SLICES_PER_TASK = 8
@@ -103,6 +103,12 @@ def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str], slice_on:
     return _counted(_sliced_by_quantiles(rows, slice_on), by, [*order[:leading], _SLICE], order[leading:])
 
 
+def numbered_throughout(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Like `numbered` for one group and order columns of any type. The checkpoint fixes the sampled ranges."""
+    sliced = checkpointed(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    return _counted(sliced, [], [_SLICE], order)
+
+
 def shuffled(rows: DataFrame, by: Sequence[str], keys: Sequence[str], seed: int) -> DataFrame:
     """Like `numbered`, in a pseudo-random order that depends only on the seed and the rows' unique keys.
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.functions.taxonomy import SAFE
 from vulnlake.operators.counting import count_by
 from vulnlake.operators.lookups import lookup_join
-from vulnlake.operators.ranking import first_rows, numbered, shuffled, top_k
+from vulnlake.operators.ranking import first_rows, numbered, numbered_throughout, shuffled, top_k
 from vulnlake.session import checkpointed
 
 SEED = 42
@@ -72,16 +72,12 @@ def stratified_split(
 
 
 def class_weights(rows: DataFrame) -> DataFrame:
-    """Per `label`: its index in text order, its size and share, and two weights that offset imbalance.
-
-    The windows run after the aggregation and see one row per class.
-    """
-    labels = Window.orderBy("label")
-    all_labels = labels.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    samples, total, classes = F.col("samples"), F.sum("samples").over(all_labels), F.count("*").over(all_labels)
-    return count_by(rows, "label", name="samples").select(
+    """Per `label`: its index in text order, its size and share, and two weights that offset imbalance."""
+    sizes = checkpointed(count_by(rows, "label", name="samples"))
+    samples, classes, total = F.col("samples"), F.col("group_rows"), sizes.agg(F.sum("samples")).first()[0] or 0
+    return numbered_throughout(sizes, ["label"]).select(
         "label",
-        (F.row_number().over(labels) - 1).alias("label_index"),
+        (F.col("place") - 1).cast("int").alias("label_index"),
         samples,
         (samples / total).alias("share"),
         (total / (classes * samples)).alias("balanced_weight"),
