@@ -1,12 +1,13 @@
 """The command line: exit statuses, options, and the resumable five-phase run."""
 
 import json
+import shutil
 
 import pytest
 
-from tests.support import day, source_file
+from tests.support import cve_file, day, land, source_file
 from vulnlake.cli import BAD_INPUT, GATE_FAILED, jobs, main
-from vulnlake.plans.training.full_run import advisory_full_run
+from vulnlake.plans.training.full_run import INPUT_TABLES, advisory_full_run
 
 
 def command(lake, job, *options):
@@ -29,6 +30,14 @@ def test_the_gate_fails_only_while_the_flaw_is_current(lake):
     assert command(lake, "ci_quality_gate") == 0
 
 
+def test_the_gate_runs_on_a_plain_directory(lake, tmp_path):
+    land(tmp_path / "shop/src/app.py", "eval(text)")
+    assert main(["ci_quality_gate", "--checkout", str(tmp_path / "shop"), "--output", str(lake.output)]) == GATE_FAILED
+    (finding,) = lake.report("ci_quality_gate", "findings")
+    assert (finding["repo"], finding["file_path"]) == ("shop", "src/app.py")
+    assert main(["ci_quality_gate", "--checkout", str(tmp_path / "missing")]) == BAD_INPUT
+
+
 def test_options_reach_the_job_and_the_result_is_stored(lake):
     lake.put("source_files", [source_file(1, "notes.txt", "a\nb\nc")])
     assert command(lake, "line_windows", "--size", "2", "--step", "2") == 0
@@ -58,3 +67,18 @@ def test_phases_need_their_input_and_a_restart_skips_finished_ones(lake, data_ro
     assert lake.latest("advisory_full_run/advisory_model_assessment") == assessed
     assert command(lake, "advisory_full_run", "--phase", "sample") == 0
     assert command(lake, "advisory_full_run", "--phase", "assess") == BAD_INPUT
+
+
+def test_a_phase_is_unfinished_once_its_tables_or_settings_change(lake, data_root, tmp_path):
+    def status(phase, *options):
+        return command(lake, "advisory_full_run", "--phase", phase, *options)
+
+    for table in INPUT_TABLES:
+        shutil.copyfile(data_root / f"sf0.001/{table}.parquet", lake.data / f"{table}.parquet")
+    assert (status("sample"), status("modify")) == (0, 0)
+    land(tmp_path / "later.json", json.dumps({"as_of": "2031-01-01T00:00:00Z"}))
+    assert status("model", "--config", str(tmp_path / "later.json")) == BAD_INPUT
+    assert status("explore", "--data", str(shutil.copytree(lake.data, tmp_path / "february/data"))) == BAD_INPUT
+    assert status("explore", "--config", str(tmp_path / "later.json")) == 0
+    lake.put("cve_files", [cve_file(1, "CVE-2025-1", "new", 0)])
+    assert status("explore") == BAD_INPUT

@@ -8,23 +8,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Lake, assert_same_rows, cve_file, rows_of
+from tests.support import Lake, assert_same_rows, cve_file, land, rows_of
 from vulnlake.errors import InputError
 from vulnlake.plans.chunking.files import source_tree_load
 from vulnlake.plans.corpus.functions import fix_function_extract, function_corpus_load
 from vulnlake.plans.ingest.feeds import cve_ingest, ghsa_ingest, nvd_ingest
 from vulnlake.plans.ingest.store_merge import MERGED_STORE, advisory_store_merge
 from vulnlake.plans.reporting.findings import findings_report
+from vulnlake.plans.scanning.lines import ci_quality_gate, ci_rule_scan
+from vulnlake.plans.scanning.rules import balanced_rule_cascade
+from vulnlake.sources import file_tree
 from vulnlake.sources.folders import Folder
 from vulnlake.sources.keyed_table import KeyedTable
 from vulnlake.sources.workspace import Workspace
 
 
-def land(path, content):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(content if isinstance(content, bytes) else content.encode())
-
-
 def test_later_runs_upsert_and_late_or_broken_files_replace_nothing(lake):
     lake.put("cve_files", [cve_file(1, "CVE-2025-1", "first", 5), cve_file(2, "CVE-2025-2", "first", 5)])
     first = lake.rows(cve_ingest)
@@ -52,6 +50,15 @@ def test_keyed_table_compacts_and_survives_a_failed_upsert(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_small_changes_to_a_large_keyed_table_are_merged_without_rewriting_it(spark, tmp_path):
+    table = KeyedTable(Folder(spark, str(tmp_path)), ["id"], max_changes=2)
+    table.upsert(spark.range(50_000).withColumn("version", F.lit(0)))
+    for version in range(1, 7):
+        table.upsert(spark.range(version, version + 2, numPartitions=1).withColumn("version", F.lit(version)))
+    assert len(list(tmp_path.glob("*/snapshot"))) == 1 and table.read().count() == 50_000
+    assert dict(table.read().where("version > 0").collect()) == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 6, 7: 6}
+
+
 def test_merging_the_same_feeds_again_changes_nothing(supplied, lake):
     supplied.run(advisory_store_merge)
     merged = rows_of(supplied.latest("advisory_store_merge").read_table(MERGED_STORE).drop("action"))
@@ -91,6 +98,40 @@ def test_feed_pages_as_they_were_served(lake):
     assert found == [("LOW", ["https://example.org"]), ("UNKNOWN", [])]
 
 
+@pytest.mark.parametrize(
+    ("job", "folder", "page"),
+    [
+        (nvd_ingest, "nvd_pages", {"vulnerabilities": [{"cve": {"id": "CVE-2025-1"}}]}),
+        (ghsa_ingest, "ghsa_feed", [{"ghsa_id": "GHSA-1"}]),
+    ],
+)
+def test_a_cut_off_page_file_is_counted_and_quarantined(lake, job, folder, page):
+    # A deliberately corrupted page, made up for the test.
+    cut_off = json.dumps(page)[:-4]
+    land(lake.data / folder / "good.json", json.dumps(page))
+    land(lake.data / folder / "cut.json", cut_off)
+    assert len(lake.rows(job)) == 1
+    assert lake.report(job.__name__, "counts") == [{"processed": 1, "skipped": 1}]
+    quarantined = [(row["problem"], row["unparsed"]) for row in lake.report(job.__name__, "quarantine")]
+    assert quarantined == [("malformed page", cut_off)]
+
+
+@pytest.mark.parametrize("job", [source_tree_load, ci_rule_scan, ci_quality_gate, balanced_rule_cascade])
+def test_a_scan_opens_the_files_that_it_wants_once_and_no_others(lake, tmp_path, monkeypatch, job):
+    for path in ("app.py", "lib/util.js", ".git/objects/pack", "logo.png", "node_modules/left/README.md"):
+        land(lake.data / "source_files/shop/web" / path, "")
+    log = str(tmp_path / "opened")
+
+    def logged_content(system, path):
+        with open(log, "a") as opened:
+            opened.write(path.rpartition("/")[2] + "\n")
+        return b"result = eval(text)"
+
+    monkeypatch.setattr(file_tree, "_content", logged_content)
+    assert lake.rows(job)
+    assert sorted(Path(log).read_text().split()) == ["app.py", "util.js"]
+
+
 def test_source_files_from_checkouts(lake):
     checkout = lake.data / "source_files/shop/web"
     for path, content in {

@@ -1,11 +1,12 @@
 """Streams give the same tables for any batching and order, and after a stop in the middle of a batch."""
 
+import os
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, cve_file
+from tests.support import assert_same_rows, cve_file, land
 from vulnlake.sources.keyed_table import KeyedTable
 from vulnlake.streaming.jobs import stream_advisory_upsert, stream_commit_scan, stream_daily_findings
 
@@ -39,6 +40,26 @@ def test_a_restart_neither_loses_nor_doubles(supplied, lake, monkeypatch, table)
         assert versions.selectExpr("sum(size(hits))").first()[0] == len(supplied.specified_rows("ci_rule_scan"))
 
 
+@pytest.mark.parametrize("table", STREAMS)
+def test_a_table_file_that_was_replaced_by_a_larger_one_is_followed(supplied, lake, table):
+    job, rows = STREAMS[table], supplied.table(table)[:200]
+    for arrived in (rows[:50], rows):
+        lake.put(table, arrived)
+        assert_same_rows(lake.rows(job, batches=1), lake.specified_rows(job.__name__))
+
+
+def test_new_and_changed_files_of_a_checkout_are_followed(lake):
+    checkout = lake.data / "source_files/shop/web"
+    land(checkout / "fixed.py", "eval(text)")
+    land(checkout / "same.py", "md5(text)")
+    os.utime(checkout / "fixed.py", (0, 0))
+    lake.run(stream_commit_scan, batches=1)
+    land(checkout / "fixed.py", "int(text)")
+    land(checkout / "__init__.py", "eval(text)")
+    found = {row["file_path"]: (row["versions"], row["cwes"]) for row in lake.rows(stream_commit_scan, batches=1)}
+    assert found == {"fixed.py": (2, []), "same.py": (1, ["CWE-327"]), "__init__.py": (1, ["CWE-78"])}
+
+
 def test_malformed_files_are_quarantined_once(lake):
     # A deliberately corrupted record, made up for the test.
     lake.put("cve_files", [cve_file(1, "CVE-2025-1", "good", 0), {**cve_file(2, "CVE-2025-1", "", 1), "body": "[]"}])

@@ -9,6 +9,7 @@ import json
 import pkgutil
 import sys
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -19,18 +20,26 @@ from vulnlake.session import build_session
 from vulnlake.sources.workspace import Workspace
 
 GATE_FAILED, BAD_INPUT = 1, 2
+GATES = ("ci_quality_gate", "ci_combined_scan")
 
 Job = Callable[..., DataFrame]
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """Every public function of a module that takes a session and a data folder."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"] and name[0] != "_"
+    }
+
+
 def jobs() -> dict[str, Job]:
-    """Every public function of the job packages that takes a session and a data folder."""
+    """The jobs of all modules in the job packages."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"] and name[0] != "_":
-                    found[name] = function
+            found |= jobs_of(importlib.import_module(module.name))
     return dict(sorted(found.items()))
 
 
@@ -56,7 +65,7 @@ def _parser(available: Mapping[str, Job]) -> argparse.ArgumentParser:
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.add_argument("--data", required=True, help="folder of input tables")
+        command.add_argument("--data", default=".", help="folder of input tables; default: the working folder")
         command.add_argument("--output", help="folder for results and models; without it, the first rows are shown")
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY:
@@ -65,9 +74,9 @@ def _parser(available: Mapping[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The status is 1 if a repository fails the quality gate, and 2 if an input is unusable."""
-    available = jobs()
+def main(arguments: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> int:
+    """Run one job. The status is 1 if a repository fails a gate, and 2 if an input is unusable."""
+    available = available or jobs()
     options = vars(_parser(available).parse_args(arguments))
     name, data_dir, output_dir = options.pop("job"), options.pop("data"), options.pop("output")
     job, spark = available[name], build_session()
@@ -84,7 +93,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"The result is in {(folder / 'rows').path}")
     else:
         rows.show()
-    if name == "ci_quality_gate" and not rows.where("NOT passed").isEmpty():
+    if name in GATES and not rows.where("NOT passed").isEmpty():
         print("At least one repository has critical findings.", file=sys.stderr)
         return GATE_FAILED
     return 0

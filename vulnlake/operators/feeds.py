@@ -27,6 +27,8 @@ CVE_RECORD_PATH = r"^\d{4}/(.*/)?CVE-[^/]*\.json$"
 PATCH_LINK = r"github\.com|commit|patch"
 # CVSS version 2 has no severity of its own; these are the lowest scores of each.
 V2_SEVERITY_FLOORS = {"HIGH": 7.0, "MEDIUM": 4.0}
+# Tables read from page files have this further column, with the text of each page that could not be parsed.
+UNPARSED = "unparsed"
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ class Feed:
 
 def usable(deliveries: DataFrame) -> DataFrame:
     """The deliveries that have no problem."""
-    return deliveries.where(F.col("problem").isNull()).drop("problem")
+    return deliveries.where(F.col("problem").isNull()).drop("problem", UNPARSED)
 
 
 def rejected(deliveries: DataFrame) -> DataFrame:
@@ -113,8 +115,13 @@ def _parsed_files(files: DataFrame, layout: str) -> DataFrame:
     )
 
 
+def _unparsed(rows: DataFrame) -> list[str]:
+    return [UNPARSED] if UNPARSED in rows.columns else []
+
+
 def _requiring_id(deliveries: DataFrame, key: str) -> DataFrame:
-    return deliveries.withColumn("problem", F.when(or_blank(key) == "", "missing id"))
+    problems = [(F.isnotnull(name), "malformed page") for name in _unparsed(deliveries)]
+    return deliveries.withColumn("problem", first_match([*problems, (or_blank(key) == "", "missing id")]))
 
 
 def _cve_deliveries(files: DataFrame) -> DataFrame:
@@ -170,10 +177,11 @@ def _legacy_fields() -> dict[str, Column]:
 
 
 def _nvd_deliveries(pages: DataFrame) -> DataFrame:
-    items = pages.select("page_id", "fetched_at", F.posexplode("vulnerabilities").alias("page_place", "item"))
-    item = F.col("item.cve")
-    deliveries = items.select(item["id"].alias("cve_id"), "page_id", "fetched_at", "page_place", item.alias("raw"))
-    return _requiring_id(deliveries, "cve_id")
+    """A malformed page counts as one delivery without an item."""
+    page = ["page_id", "fetched_at", *_unparsed(pages)]
+    listed = F.coalesce("vulnerabilities", *(F.when(F.isnotnull(name), F.array(F.lit(None))) for name in page[2:]))
+    items, item = pages.select(*page, F.posexplode(listed).alias("page_place", "item")), F.col("item.cve")
+    return _requiring_id(items.select(item["id"].alias("cve_id"), *page, "page_place", item.alias("raw")), "cve_id")
 
 
 def _nvd_fields() -> dict[str, Column]:
@@ -199,8 +207,8 @@ def _nvd_fields() -> dict[str, Column]:
 
 
 def _ghsa_deliveries(feed: DataFrame) -> DataFrame:
-    advisory = F.struct(*feed.drop("fetch_id", "fetched_at").columns)
-    return _requiring_id(feed.select("ghsa_id", "fetch_id", "fetched_at", advisory.alias("raw")), "ghsa_id")
+    fetch = ["fetch_id", "fetched_at", *_unparsed(feed)]
+    return _requiring_id(feed.select("ghsa_id", *fetch, F.struct(*feed.drop(*fetch).columns).alias("raw")), "ghsa_id")
 
 
 def _ghsa_fields() -> dict[str, Column]:

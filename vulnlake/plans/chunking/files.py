@@ -42,10 +42,10 @@ def source_tree_load(
     Result: one row per picked file, with its text and size.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    files = workspace.table("source_files")
+    files = checkpointed(source_trees.listing(workspace.table("source_files"), extensions))
     with workspace.publish("source_tree_load") as folder:
-        folder.write_reports(unreadable=source_trees.unreadable(files.where(source_trees.is_scannable(extensions))))
-    return source_trees.listing(files, extensions)
+        folder.write_reports(unreadable=files.where(F.isnull("text")).select("file_id", "repo", "file_path"))
+    return files
 
 
 def line_windows(spark: SparkSession, data_dir: str, *, size: int = 30, step: int = 15) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Line-by-line scans of `source_files` for continuous integration, and what follows from them per repository."""
+"""Line-by-line scans of `source_files` for continuous integration, and what follows from them per repository.
+
+With `checkout`, a job scans that plain folder as one repository instead.
+"""
 
 from __future__ import annotations
 
@@ -17,13 +20,13 @@ from vulnlake.session import checkpointed, concurrently
 from vulnlake.sources.workspace import Workspace
 
 
-def _rule_findings(workspace: Workspace, extensions: Sequence[str] = SCANNABLE_ENDINGS) -> DataFrame:
-    files = workspace.table("source_files", spread=True).where(is_scannable(extensions))
-    return line_scan.rule_findings(source_trees.texts(files))
-
-
 def ci_rule_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, extensions: Sequence[str] = SCANNABLE_ENDINGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    checkout: str | None = None,
+    extensions: Sequence[str] = SCANNABLE_ENDINGS,
 ) -> DataFrame:
     """Scan every line of the source trees with the 15 built-in security rules.
 
@@ -34,20 +37,26 @@ def ci_rule_scan(
     and the `unreadable` files, as JSON.
     Result: one row per file, line and matching rule.
     """
-    workspace = Workspace(spark, data_dir, output_dir)
-    findings = checkpointed(_rule_findings(workspace, extensions))
+    workspace = Workspace(spark, data_dir, output_dir, checkout)
+    versions = checkpointed(repositories.scanned_versions(workspace.table("source_files", spread=True), extensions))
+    findings = line_scan.as_findings(versions, F.col("hits"))
     with workspace.publish("ci_rule_scan") as folder:
         folder.write_reports(
             findings=line_scan.explained(findings),
             by_risk_level=count_with_zeros(findings, "risk_level", LEVELS),
             by_type=count_by(findings, "vuln_type"),
-            unreadable=source_trees.unreadable(workspace.table("source_files").where(is_scannable(extensions))),
+            unreadable=repositories.unreadable_versions(versions),
         )
     return findings
 
 
 def ci_quality_gate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, extensions: Sequence[str] = SCANNABLE_ENDINGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    checkout: str | None = None,
+    extensions: Sequence[str] = SCANNABLE_ENDINGS,
 ) -> DataFrame:
     """Pass or fail the current tree of each repository on its critical rule findings.
 
@@ -57,11 +66,11 @@ def ci_quality_gate(
     Output: the table `verdicts`, and the `findings` behind them as JSON.
     Result: one row per repository, even one with nothing to scan.
     """
-    workspace = Workspace(spark, data_dir, output_dir)
+    workspace = Workspace(spark, data_dir, output_dir, checkout)
     # Scanning every version where it lies is cheaper than shuffling file contents to drop the old ones first.
     versions = repositories.scanned_versions(workspace.table("source_files", spread=True), extensions)
     current = checkpointed(source_trees.current_versions(versions))
-    verdicts = repositories.gate_verdicts(current, workspace.table("source_files").select("repo"))
+    verdicts = repositories.gate_verdicts(current, workspace.source_paths().select("repo"))
     with workspace.publish("ci_quality_gate") as folder:
         saved, _ = concurrently(
             spark,
@@ -71,7 +80,9 @@ def ci_quality_gate(
     return saved
 
 
-def custom_rule_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def custom_rule_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, checkout: str | None = None
+) -> DataFrame:
     """Scan every source line against the rules that users wrote.
 
     A rule may be limited to some file endings, and may name a text that clears a line. A rule that
@@ -81,7 +92,7 @@ def custom_rule_scan(spark: SparkSession, data_dir: str, output_dir: str | None
     Output: `invalid_rules`, with the reason for each.
     Result: one row per file, line and hitting rule, with the catalog's severity or else MEDIUM.
     """
-    workspace = Workspace(spark, data_dir, output_dir)
+    workspace = Workspace(spark, data_dir, output_dir, checkout)
     rules = workspace.table("scan_rules")
     with workspace.publish("custom_rule_scan") as folder:
         folder.write_reports(invalid_rules=line_scan.invalid_rules(rules))
@@ -99,4 +110,5 @@ def weakness_exposure(spark: SparkSession, data_dir: str, *, as_of: str = DEFAUL
     Result: one row per repository and class that `ci_rule_scan` finds there.
     """
     workspace = Workspace(spark, data_dir)
-    return repositories.exposure(_rule_findings(workspace), workspace.table("advisory_store"), as_of)
+    files = source_trees.texts(workspace.table("source_files", spread=True).where(is_scannable()))
+    return repositories.exposure(line_scan.rule_findings(files), workspace.table("advisory_store"), as_of)

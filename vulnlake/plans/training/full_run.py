@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field, fields
-from functools import partial
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from vulnlake.sources.folders import Folder
 from vulnlake.sources.workspace import Workspace
 
 ALL_PHASES = "all"
+INPUT_TABLES = ("cve_files", "nvd_pages", "ghsa_feed", "advisory_store")
 _LOG_ENTRY = "phase.json"
 
 
@@ -44,20 +46,21 @@ class RunConfig:
 
 @dataclass(frozen=True)
 class Phase:
-    """A step of the run: the `job` that it publishes as, the phase that it `reads`, and the work itself."""
+    """A step of the run: the `job` that it publishes as, the phase that it `reads`, the work and its settings."""
 
     name: str
     job: str
     reads: str | None
-    build: Callable[[Workspace, Folder], DataFrame]
+    build: Callable[..., DataFrame]
+    settings: dict[str, Any] = field(default_factory=dict)
 
 
 def _phases(config: RunConfig) -> dict[str, Phase]:
     phases = (
         Phase("sample", "advisory_store_merge", None, merge_store),
         Phase("explore", "advisory_exploration", "sample", explore),
-        Phase("modify", advisories.TRAINING_SET, "sample", partial(advisories.build_training_set, as_of=config.as_of)),
-        Phase("model", advisories.RISK_MODELS, "modify", partial(advisories.train_risk_models, settings=config.models)),
+        Phase("modify", advisories.TRAINING_SET, "sample", advisories.build_training_set, {"as_of": config.as_of}),
+        Phase("model", advisories.RISK_MODELS, "modify", advisories.train_risk_models, {"settings": config.models}),
         Phase("assess", advisories.ASSESSMENT, "model", advisories.assess_risk_models),
     )
     return {phase.name: phase for phase in phases}
@@ -67,28 +70,36 @@ def _phases(config: RunConfig) -> dict[str, Phase]:
 class _Run:
     """The input tables of a run, the folder that it works in, and its phases."""
 
-    data: Folder
+    inputs: Workspace
     home: Folder
     phases: dict[str, Phase]
 
-    def _input_of(self, phase: Phase) -> Folder | None:
-        return self.finished(self.phases[phase.reads]) if phase.reads else self.data
+    @cached_property
+    def _input_state(self) -> dict[str, list[int]]:
+        return self.inputs.state(*INPUT_TABLES)
+
+    def _origin(self, phase: Phase) -> dict[str, Any] | None:
+        """All that the phase's results depend on; None while the phase that it reads is unfinished."""
+        if not phase.reads:
+            return {"input": self._input_state, "settings": phase.settings}
+        source = self.finished(self.phases[phase.reads])
+        return source and {"input": source.name, "settings": phase.settings}
 
     def finished(self, phase: Phase) -> Folder | None:
-        """The phase's latest results, provided that they stem from the latest results of the phase that it reads."""
-        results, source = (self.home / phase.job).latest(), self._input_of(phase)
-        return results if results and source and results.read_document(_LOG_ENTRY)["input"] == source.name else None
+        """The phase's latest results, provided that they stem from its present input and settings."""
+        results, origin = (self.home / phase.job).latest(), self._origin(phase)
+        return results if results and origin and results.read_document(_LOG_ENTRY).get("origin") == origin else None
 
     def execute(self, phase: Phase) -> Folder:
         """Run the phase; all but the first see the merged store as their input table."""
-        source = self._input_of(phase)
-        if source is None:
+        origin = self._origin(phase)
+        if origin is None:
             raise InputError(f"Phase {phase.name} reads the results of phase {phase.reads}; run that first.")
-        data = self.finished(self.phases["sample"]) if phase.reads else self.data
+        data = self.finished(self.phases["sample"]) if phase.reads else self.inputs.data
         workspace = Workspace(self.home.spark, data.path, self.home.path)
         with workspace.publish(phase.job) as results:
-            rows = phase.build(workspace, results).count()
-            results.write_document(_LOG_ENTRY, {"input": source.name, "status": "done", "rows_out": rows})
+            rows = phase.build(workspace, results, **phase.settings).count()
+            results.write_document(_LOG_ENTRY, {"origin": origin, "status": "done", "rows_out": rows})
         return results
 
 
@@ -106,8 +117,9 @@ def advisory_full_run(
     `advisory_training_set` on the merged store; 'model' does `advisory_risk_training`, and 'assess'
     `advisory_model_assessment`. `config` is the path of a JSON file with the members of `RunConfig`.
 
-    A full run skips the phases that `output_dir` already holds, so a stopped run is simply started
-    again. A named phase always runs, and the phases that read its results then count as unfinished.
+    A full run skips the phases that `output_dir` already holds for the same input files and settings,
+    so a stopped run is simply started again. A named phase always runs, and the phases that read its
+    results then count as unfinished.
 
     Input: `cve_files`, `nvd_pages`, `ghsa_feed`, `advisory_store`.
     Output: that of the five jobs, each in a folder of its name.
@@ -117,7 +129,7 @@ def advisory_full_run(
     if phase != ALL_PHASES and phase not in phases:
         raise InputError(f"There is no phase {phase}; choose {', '.join(phases)} or {ALL_PHASES}.")
     workspace = Workspace(spark, data_dir, output_dir)
-    run, log = _Run(workspace.data, workspace.resumable("advisory_full_run"), phases), []
+    run, log = _Run(workspace, workspace.resumable("advisory_full_run"), phases), []
     for number, step in enumerate(phases.values(), 1):
         if phase == ALL_PHASES:
             results = run.finished(step) or run.execute(step)

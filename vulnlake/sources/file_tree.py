@@ -2,7 +2,8 @@
 
 Spark's own file sources skip empty files and all names that start with '_' or '.', so a scanner
 built on them would never see an `__init__.py`. They also list the whole tree in one place. Here
-tasks list the tree level by level and then read the files.
+tasks list the tree level by level. Contents are a column on that listing, so a job's filters on
+paths and times take effect before any file is opened.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vulnlake.functions.columns import computed_once
 from vulnlake.session import checkpointed, parallelism
 from vulnlake.sources.folders import Folder
 
@@ -31,7 +33,8 @@ def _uri(root: Folder) -> str:
     return quote(re.sub(r"^s3[an]:", "s3:", root.qualified_path()), safe="/:@")
 
 
-def _listing(root: Folder) -> DataFrame:
+def list_tree(root: Folder) -> DataFrame:
+    """Each file's `path` relative to the root, and its modification `time`."""
     uri, tasks = _uri(root), parallelism(root.spark)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +52,7 @@ def _listing(root: Folder) -> DataFrame:
         levels.append(checkpointed(folders.repartition(tasks, "path").mapInArrow(list_folders, _ENTRY)))
         folders = levels[-1].where("is_folder").select("path")
     files = reduce(DataFrame.union, levels).where("NOT is_folder")
-    return files.select(F.substr(F.col("path"), F.lit(2)).alias("path"), "time")
+    return files.select(F.substr(F.col("path"), F.lit(2)).alias("path"), "time").repartition(tasks, "path")
 
 
 def _is_link(system: fs.FileSystem, path: str) -> bool:
@@ -57,23 +60,23 @@ def _is_link(system: fs.FileSystem, path: str) -> bool:
     return isinstance(system, fs.LocalFileSystem) and os.path.islink(path)
 
 
-def read_tree(root: Folder) -> DataFrame:
-    """Each file's `path` relative to the root, its modification `time`, and its `content`, null if unreadable."""
+def file_content(root: Folder, path: Column) -> Column:
+    """The bytes of the file at a path below the root, read once however often they are used; null if unreadable."""
     uri = _uri(root)
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("binary")
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         system, base = fs.FileSystem.from_uri(uri)
-        for batch in batches:
+        for paths in batches:
             contents, size = [], 0
-            for done, path in enumerate(batch["path"].to_pylist(), 1):
-                contents.append(_content(system, f"{base}/{path}"))
+            for done, name in enumerate(paths.to_pylist(), 1):
+                contents.append(_content(system, f"{base}/{name}"))
                 size += len(contents[-1] or b"")
-                if size >= BYTES_PER_BATCH or done == len(batch):
-                    yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
+                if size >= BYTES_PER_BATCH or done == len(paths):
+                    yield pa.array(contents, pa.binary())
                     contents, size = [], 0
 
-    dealt = _listing(root).repartition(parallelism(root.spark), "path")
-    return dealt.mapInArrow(read_files, "path string, time timestamp, content binary")
+    return computed_once(read_files(path))
 
 
 def _content(system: fs.FileSystem, path: str) -> bytes | None:

@@ -74,6 +74,13 @@ class Folder:
         status = system.getFileStatus(path)
         return status.getLen(), status.getModificationTime()
 
+    def fingerprint(self) -> list[int]:
+        """Numbers that change when a file at or below this path is added, removed or rewritten. No file is opened."""
+        if not self.is_folder():
+            return list(self.stamp() or ())
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        return [self.size(), files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0]
+
     def write_table(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write Parquet and return the written rows, whose lineage now starts at the files."""
         table = self / name

@@ -13,7 +13,7 @@ from vulnlake.errors import InputError
 from vulnlake.operators.ranking import newest
 from vulnlake.sources.folders import Folder
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOT, _MERGED, _CHANGES = "snapshot", "merged", "changes"
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,8 @@ class KeyedTable:
     """One row per key: the greatest by `order`, and among equals the one written last.
 
     An upsert adds a version holding only the changed rows, and a read lays the changes over the
-    last snapshot. After `max_changes` upserts the next one writes a new snapshot. Repeating an
+    last snapshot. After `max_changes` upserts the next one merges them. It writes a new snapshot
+    only once the changes have grown to half the size of the old one. Repeating an
     upsert leaves the table as it was, so a stopped job can simply run again.
     """
 
@@ -31,13 +32,15 @@ class KeyedTable:
     max_changes: int = 16
 
     def _layers(self) -> list[tuple[Folder, str]]:
-        layers = []
+        layers, is_superseded = [], False
         for version in self.folder.versions():
-            is_snapshot = (version / _SNAPSHOT).exists()
-            layers.append((version, _SNAPSHOT if is_snapshot else _CHANGES))
-            if is_snapshot:
-                break
-        return layers[::-1]
+            name = next(name for name in (_CHANGES, _MERGED, _SNAPSHOT) if (version / name).exists())
+            if name == _SNAPSHOT:
+                return [(version, name), *reversed(layers)]
+            if not is_superseded:
+                layers.append((version, name))
+            is_superseded |= name == _MERGED
+        return []
 
     def _merged(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) == 1:
@@ -48,11 +51,13 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Merge in rows that are unique by key."""
         layers = self._layers()
+        if 0 < len(layers) <= self.max_changes:
+            name, absorbed = _CHANGES, []
+        else:
+            sizes = [(old / kind).size() for old, kind in layers]
+            name, absorbed = (_MERGED, layers[1:]) if 3 * sum(sizes[1:]) < sum(sizes) else (_SNAPSHOT, layers)
         with self.folder.new_version() as version:
-            if 0 < len(layers) <= self.max_changes:
-                version.write_table(_CHANGES, rows)
-            else:
-                version.write_table(_SNAPSHOT, self._merged([*(old.read_table(name) for old, name in layers), rows]))
+            version.write_table(name, self._merged([*(old.read_table(kind) for old, kind in absorbed), rows]))
 
     def read(self) -> DataFrame:
         layers = self._layers()

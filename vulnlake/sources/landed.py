@@ -9,18 +9,23 @@ from pyspark.sql.types import StructType
 from vulnlake.errors import InputError
 from vulnlake.functions.columns import first_match
 from vulnlake.functions.text import ends_with_any
+from vulnlake.operators.feeds import UNPARSED
 from vulnlake.operators.source_trees import LANGUAGE_ENDINGS
 from vulnlake.session import checkpointed
 from vulnlake.sources import schemas
-from vulnlake.sources.file_tree import read_tree
+from vulnlake.sources.file_tree import file_content, list_tree
 from vulnlake.sources.folders import Folder
 
 REQUIRED_FIX_FIELDS = ("func_before", "vul")
 
 
 def _tree(root: Folder) -> DataFrame:
-    """Every file below a folder: an id from its relative path, that path, its time and its bytes."""
-    return read_tree(root).withColumn("file_id", F.xxhash64("path"))
+    """Every file below a folder: an id from its relative path, that path and its time."""
+    return list_tree(root).withColumn("file_id", F.xxhash64("path"))
+
+
+def _with_bytes(files: DataFrame, root: Folder) -> DataFrame:
+    return files.withColumn("bytes", file_content(root, F.col("path")))
 
 
 def _valid_text(content: Column) -> Column:
@@ -29,20 +34,20 @@ def _valid_text(content: Column) -> Column:
 
 def cve_tree(root: Folder) -> DataFrame:
     """A folder with YEAR/BUCKET/CVE-….json and legacy/… files, as `cve_files`."""
-    return _tree(root).select(
+    return _with_bytes(_tree(root), root).select(
         "file_id",
         F.col("path").alias("file_path"),
         F.col("time").alias("collected_at"),
-        _valid_text(F.col("content")).alias("body"),
+        _valid_text(F.col("bytes")).alias("body"),
     )
 
 
-def source_tree(root: Folder, repo: str | None = None) -> DataFrame:
-    """Checkouts under OWNER/NAME/, or the single checkout `repo`, as `source_files`.
+def source_listing(root: Folder, repo: str | None = None) -> DataFrame:
+    """The files of the checkouts under OWNER/NAME/, or of the single checkout `repo`, without their contents.
 
     A checkout declares no language, so each file gets the language of its own ending.
     """
-    path, text = F.col("path"), _valid_text(F.col("content"))
+    path = F.col("path")
     owner_and_name = F.regexp_extract(path, r"\A([^/]+(?:/[^/]+)?)/", 1)
     language = first_match((ends_with_any(path, endings), name) for name, endings in LANGUAGE_ENDINGS.items())
     return _tree(root).select(
@@ -51,29 +56,39 @@ def source_tree(root: Folder, repo: str | None = None) -> DataFrame:
         language.alias("repo_language"),
         (path if repo else F.regexp_replace(path, r"\A(?:[^/]+/){1,2}", "")).alias("file_path"),
         F.col("time").alias("committed_at"),
-        text.alias("content"),
-        F.when(text.isNull(), F.col("content")).alias("raw_bytes"),
+        path,
     )
 
 
-def _json_documents(root: Folder, layout: str) -> DataFrame:
-    return root.spark.read.schema(layout).options(multiLine=True, recursiveFileLookup=True).json(root.path)
+def source_tree(root: Folder, listing: DataFrame) -> DataFrame:
+    """The files of a `source_listing` as `source_files`."""
+    text = _valid_text(F.col("bytes"))
+    contents = {"content": text, "raw_bytes": F.when(text.isNull(), F.col("bytes"))}
+    return _with_bytes(listing, root).withColumns(contents).drop("path", "bytes")
+
+
+def _json_documents(root: Folder, layout: str, essential: str) -> DataFrame:
+    """A file so broken that its essential member cannot be read gives a row with its text as `unparsed`."""
+    reader = root.spark.read.schema(f"{layout}, {UNPARSED} string").option("columnNameOfCorruptRecord", UNPARSED)
+    documents = reader.options(multiLine=True, recursiveFileLookup=True).json(root.path)
+    return documents.withColumn(UNPARSED, F.when(F.isnull(essential), F.col(UNPARSED)))
 
 
 def nvd_page_files(root: Folder) -> DataFrame:
     """Saved responses of the national database, one page per file, as `nvd_pages`."""
-    return _json_documents(root, schemas.SERVED_NVD_PAGE).select(
+    return _json_documents(root, schemas.SERVED_NVD_PAGE, "vulnerabilities").select(
         F.xxhash64("_metadata.file_path").alias("page_id"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("startIndex").alias("start_index"),
         F.col("totalResults").alias("total_results"),
         F.col("vulnerabilities").cast(schemas.NVD_ITEMS),
+        UNPARSED,
     )
 
 
 def ghsa_page_files(root: Folder) -> DataFrame:
     """Saved package advisories, one or a list of them per file, as `ghsa_feed`."""
-    advisories = _json_documents(root, f"{schemas.GHSA_FIELDS}, references array<string>")
+    advisories = _json_documents(root, f"{schemas.GHSA_FIELDS}, references array<string>", "ghsa_id")
     return advisories.select(
         F.xxhash64("_metadata.file_path", *advisories.columns).alias("fetch_id"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),

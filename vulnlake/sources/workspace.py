@@ -26,7 +26,6 @@ LANDED_FORMS = {
     "cve_files": ("cve_files", landed.cve_tree),
     "nvd_pages": ("nvd_pages", landed.nvd_page_files),
     "ghsa_feed": ("ghsa_feed", landed.ghsa_page_files),
-    "source_files": ("source_files", landed.source_tree),
     "function_lines": ("function_lines.jsonl", landed.function_line_files),
     "fix_records": ("fix_records.csv", landed.fix_record_files),
 }
@@ -37,22 +36,47 @@ class Workspace:
 
     Each job publishes versions under `<output_dir>/<job>`, where later jobs find saved training
     sets and models. Without `output_dir`, results go below the cluster's shared folder, in a place
-    that belongs to this application and this state of the input.
+    that belongs to this application and this state of the input. `checkout` is the plain folder
+    of one repository, which then stands in for `source_files`.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None, checkout: str | None = None):
         self.spark = spark
         self.data = Folder(spark, str(data_dir))
         self._output_dir = output_dir
+        self._checkout = checkout and Folder(spark, Folder(spark, str(checkout)).qualified_path())
 
     @cached_property
     def output(self) -> Folder:
         if self._output_dir:
             return Folder(self.spark, str(self._output_dir))
-        inputs = [(name, (self.data / name).stamp()) for name in self.data.names() if name.split(".")[0] in TABLES]
+        inputs = [(name, (self.data / name).stamp()) for name in self._entries(*TABLES)]
         digest = hashlib.sha256(repr((self.data.qualified_path(), inputs)).encode()).hexdigest()[:16]
         return Folder(self.spark, shared_dir(self.spark)) / "vulnlake" / self.spark.sparkContext.applicationId / digest
 
+    @cached_property
+    def _source_tree(self) -> tuple[Folder, DataFrame] | None:
+        """The folder of checked-out files and its listing, which is made once; None if `source_files` is a table."""
+        if self._checkout:
+            if not self._checkout.is_folder():
+                raise InputError(f"The checkout {self._checkout.path} is no folder.")
+            return self._checkout, landed.source_listing(self._checkout, repo=self._checkout.name)
+        if self._entries("source_files") == ["source_files"]:
+            return self.data / "source_files", landed.source_listing(self.data / "source_files")
+        return None
+
+    def _entries(self, *tables: str) -> list[str]:
+        return [name for name in self.data.names() if name.split(".")[0] in tables]
+
+    def state(self, *tables: str) -> dict[str, list[int]]:
+        """Where the named input tables are and how they stand, to tell later whether they have changed."""
+        return {(self.data / name).qualified_path(): (self.data / name).fingerprint() for name in self._entries(*tables)}
+
+    def source_paths(self) -> DataFrame:
+        """Every row of `source_files` with its place and time alone, for which no file of a checkout is opened."""
+        files = self._source_tree[1] if self._source_tree else self.table("source_files")
+        return files.select("file_id", "repo", "file_path", "committed_at")
+
     def _open(self, name: str) -> tuple[Folder, DataFrame]:
         for file_format in ("parquet", "json"):
             place = self.data / f"{name}.{file_format}"
@@ -72,6 +96,8 @@ class Workspace:
         `spread` is for jobs that work hard on every row. It spreads a small table over all cores,
         and leaves a large one unshuffled because its files already give enough tasks.
         """
+        if name == "source_files" and self._source_tree:
+            return landed.source_tree(*self._source_tree)
         place, rows = self._open(name)
         if "cvss_score" in rows.columns:
             rows = rows.withColumn("cvss_score", nan_as_null(F.col("cvss_score")))

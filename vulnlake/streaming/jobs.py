@@ -1,8 +1,9 @@
 """The three streaming jobs.
 
 Each keeps an aggregate whose result depends neither on order nor on batching, so no row is ever too
-late and there is no watermark. A run works through what has arrived in about `batches` steps and
-stops. The next run with the same `output_dir` goes on from there, without losing or doubling a row.
+late and there is no watermark. A run works through what has arrived in steps of at most
+`batch_megabytes`, and at least `batches` of them for a whole table, and stops. The next run with the
+same `output_dir` goes on from there, without losing or doubling a row.
 """
 
 from __future__ import annotations
@@ -12,21 +13,34 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from vulnlake.functions.dates import utc_date
 from vulnlake.functions.findings import finding_level
 from vulnlake.operators import feeds
 from vulnlake.operators.feeds import CVE_FEED
-from vulnlake.operators.line_scan import built_in_risk
-from vulnlake.operators.repositories import scanned_versions
+from vulnlake.operators.repositories import hit_summary, scanned_versions
 from vulnlake.operators.source_trees import SCANNABLE_ENDINGS
 from vulnlake.sources.keyed_table import KeyedTable
 from vulnlake.sources.workspace import Workspace
-from vulnlake.streaming.runner import DEFAULT_BATCHES, appending, arrivals, catch_up, stored_rows, upserting
+from vulnlake.streaming.runner import (
+    BATCH_MEGABYTES,
+    DEFAULT_BATCHES,
+    appending,
+    arrivals,
+    catch_up,
+    stored_rows,
+    upserting,
+)
 
 
 def stream_advisory_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    batch_megabytes: int = BATCH_MEGABYTES,
 ) -> DataFrame:
     """Keep the table of CVE records current while their files arrive.
 
@@ -38,7 +52,7 @@ def stream_advisory_upsert(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     home = workspace.resumable("stream_advisory_upsert")
-    deliveries = CVE_FEED.unpack(arrivals(workspace, "cve_files", home, batches))
+    deliveries = CVE_FEED.unpack(arrivals(workspace, "cve_files", home, batches, batch_megabytes))
     content = ("description", "severity", "cvss_score", "cwes")
     current = (
         CVE_FEED.flatten(feeds.usable(deliveries))
@@ -56,8 +70,24 @@ def stream_advisory_upsert(
     return stored_rows(table, current)
 
 
+def _current_paths(versions: DataFrame) -> DataFrame:
+    summary = hit_summary()
+    return (
+        versions.withColumns(summary)
+        .groupBy("repo", "file_path")
+        .agg(F.max(F.struct("committed_at", "file_id", *summary)).alias("newest"), F.count("*").alias("versions"))
+        .select("*", "newest.*")
+        .select("repo", "file_path", "file_id", "committed_at", "versions", *summary)
+    )
+
+
 def stream_commit_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    batch_megabytes: int = BATCH_MEGABYTES,
 ) -> DataFrame:
     """Scan files with the built-in rules as commits arrive, and keep the findings of each path's current version.
 
@@ -70,26 +100,15 @@ def stream_commit_scan(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     home = workspace.resumable("stream_commit_scan")
-    versions = scanned_versions(arrivals(workspace, "source_files", home, batches), SCANNABLE_ENDINGS)
-    catch_up(spark, appending(versions, home, "versions"))
-    cwes = F.col("hits.cwe_id")
-    summary = {
-        "findings": F.size(cwes).cast("bigint"),
-        "critical": F.size(F.filter(cwes, lambda cwe_id: built_in_risk(cwe_id) == "CRITICAL")).cast("bigint"),
-        "cwes": F.sort_array(F.array_distinct(cwes)),
-    }
-    current = (
-        spark.readStream.schema(versions.schema)
-        .parquet((home / "versions").path)
-        .withColumns(summary)
-        .groupBy("repo", "file_path")
-        .agg(F.max(F.struct("committed_at", "file_id", *summary)).alias("newest"), F.count("*").alias("versions"))
-        .select("*", "newest.*")
-        .select("repo", "file_path", "file_id", "committed_at", "versions", *summary)
-    )
+    versions = scanned_versions(arrivals(workspace, "source_files", home, batches, batch_megabytes), SCANNABLE_ENDINGS)
     table = KeyedTable(home / "table", ["repo", "file_path"])
-    catch_up(spark, upserting(current, home, table))
-    return stored_rows(table, current)
+
+    def follow_versions() -> DataStreamWriter:
+        scanned = spark.readStream.schema(versions.schema).option("maxBytesPerTrigger", batch_megabytes * 1_000_000)
+        return upserting(_current_paths(scanned.parquet((home / "versions").path)), home, table)
+
+    catch_up(spark, appending(versions, home, "versions"), follower=follow_versions)
+    return stored_rows(table, _current_paths(versions))
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +118,12 @@ def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def stream_daily_findings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    batch_megabytes: int = BATCH_MEGABYTES,
 ) -> DataFrame:
     """Keep daily finding counts per repository current while reports arrive, some late and some twice.
 
@@ -112,7 +136,7 @@ def stream_daily_findings(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     home = workspace.resumable("stream_daily_findings")
-    uploads = arrivals(workspace, "scan_findings", home, batches)
+    uploads = arrivals(workspace, "scan_findings", home, batches, batch_megabytes)
     findings = uploads.select("finding_id", "repo", "scanned_at", finding_level().alias("level"))
     daily = (
         findings.mapInArrow(_distinct_per_batch, findings.schema)

@@ -15,27 +15,35 @@ from vulnlake.sources.keyed_table import KeyedTable
 from vulnlake.sources.schemas import TABLES
 from vulnlake.sources.workspace import Workspace
 
-DEFAULT_BATCHES = 3
+DEFAULT_BATCHES = 2
+BATCH_MEGABYTES = 64_000
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def arrivals(workspace: Workspace, table: str, home: Folder, batches: int) -> DataFrame:
-    """A table as a stream that works through the present backlog in about `batches` steps.
+def _taken_in(workspace: Workspace, table: str, inbox: Folder) -> Folder:
+    """Append to the inbox the rows whose id and time it lacks. Of a folder tree, only those files are opened."""
+    rows = workspace.table(table, spread=True)
+    if inbox.exists():
+        keys = [rows.columns[0], *(name for name, kind in rows.dtypes if kind == "timestamp")]
+        known = workspace.spark.read.schema(TABLES[table]).parquet(inbox.path).select(*keys)
+        rows = rows.join(known, keys, "left_anti")
+    rows.write.mode("append").parquet(inbox.path)
+    return inbox
 
-    A folder of Parquet files is read in place, and files added later arrive with the next run.
-    A table in any other form cannot grow like that; it is copied into several files once, and these are replayed.
+
+def arrivals(workspace: Workspace, table: str, home: Folder, batches: int, batch_megabytes: int) -> DataFrame:
+    """A table as a stream whose steps read at most one in `batches` parts of it, and at most `batch_megabytes`.
+
+    A folder of Parquet files is read in place, and files added later arrive with the next run. Spark cannot follow
+    a file that is replaced or a checkout that changes, so each run first adds their new rows to a folder that it can.
     """
-    spark, source = workspace.spark, workspace.data / f"{table}.parquet"
+    source = workspace.data / f"{table}.parquet"
     if not source.is_folder():
-        if (home / "replay").latest() is None:
-            with (home / "replay").new_version() as version:
-                version.write_table("deliveries", workspace.table(table, spread=True))
-        source = (home / "replay").latest() / "deliveries"
-    files = len(spark.read.schema(TABLES[table]).parquet(source.path).inputFiles())
-    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", max(1, math.ceil(files / batches)))
-    return reader.parquet(source.path)
+        source = _taken_in(workspace, table, home / "inbox")
+    step = max(1, min(math.ceil(source.size() / batches), batch_megabytes * 1_000_000))
+    return workspace.spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", step).parquet(source.path)
 
 
 def appending(rows: DataFrame, home: Folder, name: str) -> DataStreamWriter:
@@ -68,15 +76,26 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Run streams concurrently until they have processed everything that has arrived."""
+def catch_up(
+    spark: SparkSession, *writers: DataStreamWriter, follower: Callable[[], DataStreamWriter] | None = None
+) -> None:
+    """Run streams concurrently until they have processed everything that has arrived.
+
+    `follower` makes a stream that reads their output. It keeps pace with them, and ends once it has read all of it.
+    """
     queries = []
     try:
         with _stream_defaults(spark):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
+            if follower:
+                queries.append(follower().trigger(processingTime="500 milliseconds").start())
+        for query in queries[: len(writers)]:
             query.awaitTermination()
+        if follower:
+            # The first call may return for a look at the source that began before the last output was written.
+            queries[-1].processAllAvailable()
+            queries[-1].processAllAvailable()
     finally:
         for query in queries:
             query.stop()
