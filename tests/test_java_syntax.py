@@ -48,8 +48,33 @@ MALFORMED = (
     'class A { String s = "open; }',
     "void loose() { if (a) b(); }",
     "int main(void) { return 0; }",
+    "class A { void f() { if if if ; for ; try ; int = = ; } }",
+    "class A { this is not java at all }",
+    "class A { if (a) b(); }",
+    "class A { int a; System.out.println(a); }",
+    "class A { run(1); }",
+    *(
+        f"class A {{ void f() {{ {statements} }} }}"
+        for statements in ("a() b();", "a()", "int x = 1", "x = ;", "a(1,);", "x = 1 else y = 2;", 'print "a";', "int;")
+    ),
     None,
 )
+MODERN = """
+sealed interface Shape permits Square { default int sides() { return 0; } }
+non-sealed class Square implements Shape {
+    static int[][] grid = { {1, 2}, {3}, };
+    static { load(new int[] {1, -2}); }
+    java.util.List<? super Integer> sizes; int a, b[];
+    @Inject Square(@Named({"a", "b"}) String... names) throws Exception { this(1.); }
+    <T> T pick(Object o) {
+        outer: for (;;) { if (o instanceof String s && o.getClass() == String.class) break outer; }
+        int n = switch (a) { case 1, 2 -> b[0]--; default -> { yield (int) o; } };
+        switch (n) { case 1: default: }
+        Runnable r = () -> { }; var record = int[]::new;
+        synchronized (this) { n <<= 2; } return (T) Square.<T>make(n > 0 ? 'x' : .5f);
+    }
+}
+"""
 
 
 def counts_of(lake, sources):
@@ -77,3 +102,16 @@ def test_other_kinds_of_file_parse(lake):
     sources += ["@interface Mark { int size() default 1; }"]
     found = [(counts["parsed"], counts["method_declarations"]) for counts in counts_of(lake, sources)]
     assert found == [(True, 0)] * 4 + [(True, 1)]
+
+
+def test_rarely_used_syntax_parses(lake):
+    assert [counts["parsed"] for counts in counts_of(lake, [MODERN])] == [True]
+
+
+def test_enum_constants_are_no_calls(lake):
+    sources = [
+        "enum K { A(1), B(2); K(int x) {} }",
+        "enum K { @Old(1) eval(size()), B(2) { void f() { run(); } }, C; K(int x) { eval(x); } }",
+    ]
+    found = [(counts["parsed"], counts["method_calls"], counts["risky_calls"]) for counts in counts_of(lake, sources)]
+    assert found == [(True, 0, 0), (True, 3, 1)]

@@ -2,8 +2,9 @@
 
 Comments and literals are blanked first, so that only real syntax is counted. No tree is built: the
 counted constructs can be told apart by the tokens around them. A file counts as parsed if its
-literals and comments are closed, its brackets nest, and its top level holds nothing but package,
-import and type declarations. Errors inside a statement are not noticed.
+literals and comments are closed, its brackets nest, its top level holds nothing but package, import
+and type declarations, its class bodies hold members, its statements end, and no two tokens follow
+each other that the grammar keeps apart. Errors that only a wider view reveals are not noticed.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vulnlake.functions.columns import first_match, lookup, record
+from vulnlake.functions.arrays import or_empty
+from vulnlake.functions.columns import any_of, first_match, let, lookup, or_default, record
 from vulnlake.functions.text import contains_any, occurrences
 
 # Parts of method names that make a call risky.
@@ -26,10 +28,8 @@ _DOTTED_NAME = rf"{_NAME}(?:\s*+\.\s*+{_NAME})*+"
 _TYPE_ARGUMENTS = r"<[\w$\x{80}-\x{10FFFF}\s,.?&<>\[\]]*>"
 
 # What `java_tokens` removes or replaces.
-_COMMENT_OR_LITERAL = (
-    r'//[^\n]*+|/\*(?s:.*?)\*/|"""(?:[^"\\]++|\\(?s:.)|"(?!""))*+"""'
-    r"""|"(?:[^"\\\n]++|\\.)*+"|'(?:[^'\\\n]++|\\.)++'|\A\uFEFF"""
-)
+_COMMENT = r"//[^\n]*+|/\*(?s:.*?)\*/|\A\uFEFF"
+_LITERAL = r'"""(?:[^"\\]++|\\(?s:.)|"(?!""))*+"""' r"""|"(?:[^"\\\n]++|\\.)*+"|'(?:[^'\\\n]++|\\.)++'"""
 _ANNOTATION = rf"@(?!interface{_END})\s*+{_DOTTED_NAME}"
 _CREATION = rf"new(?<!{_NAME_CHARACTER}new)\s++{_DOTTED_NAME}"
 _RECORD_HEAD = rf"record(?<!{_NAME_CHARACTER}record)\s++{_NAME}(?=\s*+[(<])"
@@ -56,62 +56,129 @@ _TYPE_HEAD = (
 )
 _COMPILATION_UNIT = rf"\A{_PREAMBLE}(?:{_TYPE_HEAD}[\s;]*+)*+\z"
 
+# Java's keywords: the modifiers, the other reserved words but for types and values, and the contextual ones.
+_MODIFIERS = "public|protected|private|abstract|static|final|strictfp|native|synchronized|transient|volatile|default"
+_RESERVED = (
+    "assert|break|case|catch|class|continue|do|else|enum|extends|finally|for|if|implements|import|instanceof"
+    "|interface|new|package|return|super|switch|throw|throws|try|while"
+)
+_CONTEXTUAL = "sealed|non|permits|yield|when|record"
+_PRIMITIVES = "boolean|byte|char|short|int|long|float|double|void"
+_PLAIN = rf"{_START}(?={_NAME_CHARACTER})(?!(?:{_MODIFIERS}|{_RESERVED}|{_CONTEXTUAL}){_END}){_NAME}"
+
+# Tokens that may follow each other nowhere.
+_IMPOSSIBLE_SEQUENCES = (
+    r"""["'`\x02\x03]|/\*|#(?<!record#)|\\(?!u)""",
+    rf"{_START}(?:(?:if|for|while|switch|catch){_END}(?!\s*+\()|try{_END}(?!\s*+[({{])|finally{_END}(?!\s*+\{{))",
+    rf"[^;}}\s]\s*+{_START}else{_END}|[^}}\s]\s*+{_START}(?:catch|finally){_END}",
+    r"(?:[=/%&|^!~]|\*(?<![.\s]\*)|\+(?<!\+\+)|-(?<!--)|\.(?<!\d\.))\s*+[;,)\]}]|,\s*+[,)\]]",
+    r"[;{(\[,]\s*+[=*/%&|^]|=\s++=|[(\[;]\s*+,",
+    rf"{_START}(?:(?:{_MODIFIERS}|{_RESERVED})\s*+=(?!=)|(?:{_PRIMITIVES})\s*+[=;])",
+    rf"{_START}(?={_NAME}\s++{_NAME})(?:{_PLAIN}\s++(?:\d|{_PLAIN}\s++{_PLAIN})|(?:this|\d\w*+)\s++{_PLAIN})",
+)
+
+# Brackets are told apart by a letter: C a class body, E the constants of an enum, L a list of values, N the arguments
+# of an enum constant, K a constructor's parameters, M those of a method or call. Each other one stands for itself.
+# The patterns below see a piece of text up to the next bracket after two letters: that of the bracket around it, and
+# that of the bracket closed just before it, or `<` at the start.
+_CLOSERS = {**dict.fromkeys("{CEL", "}"), **dict.fromkeys("(NKM", ")"), "[": "]"}
+_AT_MEMBER = r"(?s)\A(?:C[<{CE]|[CE].*;)\s*+"
+_BRACE_KINDS = {
+    "C": rf"(?:class|interface)(?<![.{_NAME_CHARACTER}]class)(?<!{_NAME_CHARACTER}interface)\s++{_NAME}[^;]*+\z",
+    "E": rf"{_START}enum\s[^;]*+\z",
+    "L": r"(?:[=,]|default|\A[(LM]<|\A.\[)\s*+\{\z",
+}
+_PARENTHESIS_KINDS = {
+    "N": rf"\AE.[^;]*{_NAME_CHARACTER}\s*+\(\z",
+    "K": rf"{_AT_MEMBER}(?:@\s*+|(?:{_MODIFIERS})\s++)*+{_PLAIN}\s*+\(\z",
+    "M": rf"(?s)\A...*{_START}(?={_NAME}\s*+\(\z){_PLAIN}",
+}
+_MEMBER = (
+    rf"(?:{_MODIFIERS}|{_CONTEXTUAL}|class|interface|enum|instanceof){_END}"
+    rf"|(?={_PLAIN})(?:{_NAME}\s*+\(|{_DOTTED_NAME}\s*+(?:[<\[@.]|{_NAME}))"
+)
+_MISPLACED = "|".join(
+    (
+        rf"\A.K(?!{_BODY_OR_THROWS})",
+        rf"\A.M\s*+(?!(?:throws|default|instanceof|when){_END}){_NAME}",
+        r"(?s:\A[{C](?:[(M\[]|..*[^;:\s])\s*+\}\z)",
+        rf"{_AT_MEMBER}(?={_NAME})(?!{_MEMBER})",
+    )
+)
+
 _DECLARED = "\x01"
-_OPENERS = {")": "(", "]": "[", "}": "{"}
 
 
-def java_tokens(text: Column) -> Column:
-    """The text without comments, literals and the names that look like calls but are none."""
-    bare = F.regexp_replace(text, _COMMENT_OR_LITERAL, " ")
-    for pattern, stand_in in ((_ANNOTATION, "@ "), (_CREATION, "new"), (_RECORD_HEAD, "record#")):
+def _tokens(text: Column) -> Column:
+    """The text without comments, with 0 for each literal, and without the names that look like calls but are none."""
+    bare = F.regexp_replace(text, rf"""{_COMMENT}|(?=(["']))(?:{_LITERAL})""", "\x02$1\x03")
+    stand_ins = {"\x02\x03": " ", "\x02.\x03": " 0 ", _ANNOTATION: "@ ", _CREATION: "new", _RECORD_HEAD: "record#"}
+    for pattern, stand_in in stand_ins.items():
         bare = F.regexp_replace(bare, pattern, stand_in)
     return bare
 
 
-def is_compilation_unit(tokens: Column) -> Column:
-    """Whether the output of `java_tokens` has the shape of a Java file.
+def _after_piece(state: Column, piece: Column, seen: Column) -> Column:
+    """One step of `_structure`; `seen` is the piece after its two letters."""
+
+    def kind_among(kinds: dict[str, str]) -> Column:
+        return first_match(((seen.rlike(pattern), kind) for kind, pattern in kinds.items()), bracket)
+
+    bracket, around, outer = F.substring(piece, -1, 1), F.substring(seen, 1, 1), F.substr(state["open"], F.lit(2))
+    kinds_by_bracket = {"{": kind_among(_BRACE_KINDS), "(": kind_among(_PARENTHESIS_KINDS), "[": bracket}
+    opened = first_match((bracket == opener, kind) for opener, kind in kinds_by_bracket.items())
+    inner = F.when((around == "E") & piece.contains(";"), "C").otherwise(around)
+    # A constant with a body is not taken for a call anyway.
+    has_body = (state["last"] == "N") & piece.rlike(r"\A\s*+\{")
+    constants = F.when(has_body, F.filter(state["constants"], lambda _, at: at > 0)).otherwise(state["constants"])
+    name = F.regexp_extract(piece, rf"{_START}({_NAME})\s*+\(\z", 1)
+
+    def advance(kind: Column) -> Column:
+        steps = [
+            (seen.rlike(_MISPLACED), None),
+            (kind.isNotNull(), F.concat(kind, inner, outer)),
+            (~bracket.isin(*")]}"), state["open"]),
+            (lookup(around, _CLOSERS) == bracket, outer),
+        ]
+        return record(
+            open=first_match(steps),
+            last=F.when(kind.isNull(), around).otherwise("<"),
+            top=F.when(around == "T", F.concat(state["top"], piece)).otherwise(state["top"]),
+            constants=F.when(kind == "N", F.concat(F.array(name), constants)).otherwise(constants),
+        )
+
+    return let(opened, advance)
+
+
+def _structure(tokens: Column) -> Column:
+    """The names of a file's enum constants that take arguments; null unless the tokens have the shape of Java.
 
     A fold over the pieces that end in a bracket keeps the stack of open brackets, which becomes
-    null at the first mismatch, and gathers the text that lies outside all brackets.
+    null at the first error, and gathers the text that lies outside all brackets.
     """
 
     def step(state: Column, piece: Column) -> Column:
-        bracket, open_brackets = F.substring(piece, -1, 1), state["open"]
-        after = first_match(
-            [
-                (bracket.isin(*_OPENERS.values()), F.concat(bracket, open_brackets)),
-                (~bracket.isin(*_OPENERS), open_brackets),
-                (open_brackets.startswith(lookup(bracket, _OPENERS)), F.substr(open_brackets, F.lit(2))),
-            ]
-        )
-        top_level = F.when(open_brackets == "", F.concat(state["top"], piece)).otherwise(state["top"])
-        return record(open=after, top=top_level)
+        seen = F.concat(F.substring(state["open"], 1, 1), state["last"], F.lit(" "), piece)
+        return F.when(state["open"].isNotNull(), let(seen, lambda both: _after_piece(state, piece, both)))
 
-    well_formed = F.aggregate(
+    folded = F.aggregate(
         F.regexp_extract_all(tokens, F.lit(r"[^(){}\[\]]*+[(){}\[\]]?"), 0),
-        record(open=F.lit(""), top=F.lit("")),
+        record(open=F.lit("T"), last=F.lit("<"), top=F.lit(""), constants=F.array().cast("array<string>")),
         step,
-        lambda state: (state["open"] == "") & state["top"].rlike(_COMPILATION_UNIT),
+        lambda state: F.when((state["open"] == "T") & state["top"].rlike(_COMPILATION_UNIT), state["constants"]),
     )
-    return F.coalesce(~contains_any(tokens, ['"', "'", "/*"]) & well_formed, F.lit(False))
-
-
-def mark_declarations(tokens: Column) -> Column:
-    """Replace the return type and name of each method by a marker, which leaves only calls as `name(`."""
-    return F.regexp_replace(tokens, _METHOD_HEAD, _DECLARED)
+    return F.when(~any_of(tokens.rlike(sequence) for sequence in _IMPOSSIBLE_SEQUENCES), folded)
 
 
-def called_methods(marked: Column) -> Column:
-    """The name in each method call of the output of `mark_declarations`."""
-    return F.regexp_extract_all(marked, F.lit(_CALL), 0)
-
-
-def syntax_counts(marked: Column, calls: Column) -> dict[str, Column]:
-    """Nine counts from the outputs of `mark_declarations` and `called_methods`."""
+def _counts(marked: Column, calls: Column, constants: Column) -> dict[str, Column]:
+    """In `marked`, a marker stands for the return type and name of each method, which leaves only calls as `name(`."""
 
     def keyword(word: str, followed_by: str = _END) -> Column:
         return F.regexp_count(marked, F.lit(rf"{word}(?<![.{_NAME_CHARACTER}]{word}){followed_by}"))
 
+    def risky(names: Column) -> Column:
+        return F.size(F.filter(names, lambda name: contains_any(name, RISKY_CALLS) | (name == "exec")))
+
     return {
         "method_declarations": occurrences(marked, _DECLARED),
         "class_declarations": keyword("class", rf"\s++{_NAME}"),
@@ -119,7 +186,23 @@ def syntax_counts(marked: Column, calls: Column) -> dict[str, Column]:
         "for_loops": keyword("for"),
         "while_loops": F.greatest(keyword("while") - keyword("do"), F.lit(0)),
         "try_blocks": keyword("try"),
-        "method_calls": F.size(calls),
-        "risky_calls": F.size(F.filter(calls, lambda name: contains_any(name, RISKY_CALLS) | (name == "exec"))),
+        "method_calls": F.size(calls) - or_default(F.array_size(constants), 0),
+        "risky_calls": risky(calls) - risky(or_empty(constants)),
         "concatenations": occurrences(marked, "+") - 2 * occurrences(marked, "++"),
     }
+
+
+def java_syntax(text: Column) -> Column:
+    """A struct of whether the text is `parsed` as a Java file, and its nine counts, which are 0 if it is not."""
+
+    def counted(tokens: Column, constants: Column) -> Column:
+        parsed = constants.isNotNull()
+        return let(
+            F.when(parsed, F.regexp_replace(tokens, _METHOD_HEAD, _DECLARED)).otherwise(""),
+            lambda marked: let(
+                F.regexp_extract_all(marked, F.lit(_CALL), 0),
+                lambda calls: record(parsed=parsed, **_counts(marked, calls, constants)),
+            ),
+        )
+
+    return let(_tokens(text), lambda tokens: let(_structure(tokens), lambda constants: counted(tokens, constants)))

@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.functions import code_features, java_syntax
+from vulnlake.functions import code_features
 from vulnlake.functions.columns import aliased, computed_once
+from vulnlake.functions.java_syntax import java_syntax
 from vulnlake.functions.patterns import Searchable, searchable
 from vulnlake.functions.text import or_blank
 from vulnlake.ml.tfidf import MAX_TERMS, Analyzer, Vocabulary
@@ -112,11 +113,5 @@ def java_syntax_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Result: one row per file that ends with .java.
     """
     files = Workspace(spark, data_dir).table("source_files", spread=True).where(F.col("file_path").endswith(".java"))
-    tokens, parsed, marked = F.col("tokens"), F.col("parsed"), F.col("marked")
-    return (
-        files.withColumn("tokens", computed_once(java_syntax.java_tokens(file_text())))
-        .withColumn("parsed", computed_once(java_syntax.is_compilation_unit(tokens)))
-        .withColumn("marked", computed_once(F.when(parsed, java_syntax.mark_declarations(tokens)).otherwise("")))
-        .withColumn("calls", computed_once(java_syntax.called_methods(marked)))
-        .select("file_id", "repo", "file_path", parsed, *aliased(java_syntax.syntax_counts(marked, F.col("calls"))))
-    )
+    counted = files.withColumn("syntax", computed_once(java_syntax(file_text())))
+    return counted.select("file_id", "repo", "file_path", "syntax.*")
