@@ -95,9 +95,10 @@ class LanguageModel:
         totals = np.zeros((len(texts), len(self.languages)))
         for rows, is_real, probabilities in self._labelled_windows(texts):
             np.add.at(totals, rows, (probabilities * is_real[:, None]).sum(axis=0).T)
-        best = pc.if_else(pc.match_substring_regex(texts, _LETTER), pc.take(self.languages, totals.argmax(1)), UNDETERMINED)
-        shares = totals.max(axis=1) / np.maximum(totals.sum(axis=1), 1e-9)
-        return pa.StructArray.from_arrays([best, pc.if_else(pc.equal(best, UNDETERMINED), 0.0, shares)], ["lang", "score"])
+        has_letter = pc.match_substring_regex(texts, _LETTER)
+        best = pc.if_else(has_letter, pa.array(self.languages).take(totals.argmax(axis=1)), UNDETERMINED)
+        score = pc.if_else(pc.equal(best, UNDETERMINED), 0.0, totals.max(axis=1) / np.maximum(totals.sum(axis=1), 1e-9))
+        return pa.StructArray.from_arrays([best, score], ["lang", "score"])
 
     def _runs(self, texts: pa.Array) -> pa.Array:
         offsets = as_bytes(texts)[1]
@@ -105,8 +106,8 @@ class LanguageModel:
         labels = np.concatenate([np.empty(0, np.intp), *found])
         edges = np.union1d(run_offsets(labels), offsets)
         origins = offsets[np.searchsorted(offsets, edges[:-1], "right") - 1]
-        names = pc.take(self.languages, labels[edges[:-1]])
-        return as_records(np.searchsorted(edges, offsets), lang=names, start=edges[:-1] - origins, end=edges[1:] - origins)
+        names, firsts = pa.array(self.languages).take(labels[edges[:-1]]), np.searchsorted(edges, offsets)
+        return as_records(firsts, lang=names, start=edges[:-1] - origins, end=edges[1:] - origins)
 
     def identify(self, text: Column | str) -> Column:
         """(lang, score): the language of highest mean probability over all bytes of a text, however long.

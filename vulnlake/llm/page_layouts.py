@@ -136,11 +136,12 @@ class _Layout:
         return self._maybe(0.02, lambda: self._box(None, self._tagged("p span", 3, 900), True)) or page
 
 
-def generated_pages(spark: SparkSession, count: int = 1500) -> DataFrame:
-    """`count` annotated pages in the column `html`; always the same ones."""
+def generated_pages(spark: SparkSession, count: int = 1500, first_seed: int = 0) -> DataFrame:
+    """`count` annotated pages in the column `html`; one per seed."""
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"html": [_Layout(seed).page() for seed in batch["id"].to_pylist()]})
 
-    return spark.range(count, numPartitions=count // 250 + 1).mapInArrow(render, "html string")
+    seeds = spark.range(first_seed, first_seed + count, numPartitions=count // 250 + 1)
+    return seeds.mapInArrow(render, "html string")

@@ -86,6 +86,8 @@ class PassageIndex:
     def __init__(self, item_ids: pa.Array, item_texts: pa.Array, tolerance: Tolerance):
         self.item_ids, self.tolerance, self.folding = item_ids, tolerance, _folding()
         items = _Folded.of(item_texts, self.folding)
+        if len(items.codes) + tolerance.window >= 1 << _PLACE_BITS:
+            raise InputError(f"An index holds fewer than {1 << _PLACE_BITS} characters.")
         self.codes, self.starts, lengths = items.codes, items.offsets[:-1], np.diff(items.offsets)
         self.lengths = lengths - (np.append(0, items.codes)[items.offsets[1:]] == _SPACE)
         self.widths = np.minimum(self.lengths, tolerance.window)
@@ -130,7 +132,8 @@ class PassageIndex:
 
         items = self._items_at(hits & place_mask)
         widths = self.widths[items]
-        completing = np.append(hits, 1 << 62).take(np.arange(len(hits)) + tolerance.shared_grams(widths) - 1, mode="clip")
+        enough_at = np.arange(len(hits)) + tolerance.shared_grams(widths) - 1
+        completing = np.append(hits, 1 << 62).take(enough_at, mode="clip")
         item_starts = (hits & ~place_mask) + self.starts[items]
         first = np.maximum(completing + tolerance.q - widths, item_starts)
         last = np.minimum(hits, item_starts + self.lengths[items] - widths)

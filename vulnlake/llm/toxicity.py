@@ -56,23 +56,28 @@ def _readings(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
     parts, owners = _flattened(pc.split_pattern_regex(bare.take(marked), _INNER_MARKS))
     words = pa.concat_arrays([bare.take(plain), pc.replace_substring_regex(bare.take(marked), _INNER_MARKS, ""), parts])
     owners, sizes = np.concatenate([plain, marked, marked[owners]]), pc.utf8_length(words).to_numpy()
-    fit, long, step = (sizes > 0) & (sizes <= WORD_CHARS), sizes > WORD_CHARS, WORD_CHARS // 4
-    cuts = [[word[at : at + 2 * step] for at in range(0, len(word) - step, step)] for word in as_objects(words.filter(long))]
+    fit, long, step = (sizes > 0) & (sizes <= WORD_CHARS), sizes > WORD_CHARS, WORD_CHARS // 3
+    too_long = as_objects(words.filter(long))
+    cuts = [[word[at : at + 2 * step] for at in range(0, len(word) - step, step)] for word in too_long]
     windows, cut_from = _flattened(pa.array(cuts, pa.list_(words.type)))
     return pa.concat_arrays([words.filter(fit), windows]), np.append(owners[fit], owners[long][cut_from])
 
 
-def _distinct_words(texts: pa.Array) -> pa.Array:
+def _word_bags(texts: pa.Array) -> pa.Array:
+    """Each text's distinct words, longest first, with spaces between them."""
     tokens, rows = _tokens(texts)
     tokens = tokens.dictionary_encode()
     words, owners = _readings(tokens.dictionary)
     words = words.take(np.argsort(owners)).dictionary_encode()
+    sized = pa.table({"size": pc.utf8_length(words.dictionary), "word": words.dictionary})
+    order = pc.sort_indices(sized, [("size", "descending"), ("word", "ascending")]).to_numpy()
     counts, used = np.bincount(owners, minlength=len(tokens.dictionary)), tokens.indices.to_numpy()
-    numbers = words.indices.to_numpy()[ranges(offsets_from(counts)[used], counts[used])]
-    pairs = np.sort(np.repeat(rows, counts[used]) << 32 | numbers)
+    places = np.argsort(order)[words.indices.to_numpy()][ranges(offsets_from(counts)[used], counts[used])]
+    pairs = np.sort(np.repeat(rows, counts[used]) << 32 | places)
     pairs = pairs[run_offsets(pairs)[:-1]]
     offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, words.dictionary.take(pairs & 0xFFFFFFFF))
+    bags = pa.ListArray.from_arrays(offsets, words.dictionary.take(order[pairs & 0xFFFFFFFF]))
+    return pc.binary_join(bags, pa.scalar(" ", texts.type))
 
 
 def _worst_margins(machine: KernelMachine, texts: pa.Array) -> np.ndarray:
@@ -146,16 +151,15 @@ class ToxicityModel:
         """
         known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
         known = checkpointed(known.agg(F.max("toxic").cast("int").alias("toxic")))
-        clean, toxic = (bounded_sample(known.where(f"toxic = {label}"), max_texts_per_class, "doc_id") for label in "01")
+        clean, toxic = (bounded_sample(known.where(f"toxic = {one}"), max_texts_per_class, "doc_id") for one in (0, 1))
         sample = texts.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-        words = block_function(lambda: _distinct_words, "array<string>")(whole_text("text"))
+        bags = sample.select("toxic", block_function(lambda: _word_bags, "string")(whole_text("text")).alias("words"))
         # Near copies would make all their rare words look like insults. They mostly share their two longest words.
-        longest = F.slice(F.sort_array(F.transform(words, lambda word: F.struct(F.length(word), word)), False), 1, 2)
-        bags = sample.select("toxic", F.xxhash64(longest).alias("family"), F.array_join(words, " ").alias("words"))
-        bags = checkpointed(bags.where("words != ''").groupBy("toxic", "family").agg(F.max("words").alias("words")))
+        families = bags.groupBy("toxic", F.substring_index("words", " ", 2).alias("family"))
+        bags = checkpointed(families.agg(F.max("words").alias("words")))
 
-        uses = bags.select("toxic", F.explode(F.split("words", " ")).alias("word")).groupBy("word")
-        counts = uses.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
+        uses = bags.select("toxic", F.explode(F.split("words", " ")).alias("word")).where("word != ''")
+        counts = uses.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
         vocabulary = counts.orderBy(F.desc("texts"), F.xxhash64("word")).limit(max_words).toArrow()
         in_toxic = vocabulary["toxic"].to_numpy()
         in_clean = vocabulary["texts"].to_numpy() - in_toxic
