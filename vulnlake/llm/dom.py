@@ -49,7 +49,7 @@ _UNSHOWN_END = {
     tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE)
     for tag in "script style title textarea noscript template iframe select svg video audio canvas object".split()
 }
-_BREAKS, _EMPTY = {"br", "hr"}, set("img input meta link wbr source embed area col base html head body".split())
+_BREAKS, _EMPTY = {"br", "hr"}, set("img input meta link wbr source embed area col base html head".split())
 _PHRASING_ONLY = set("p h1 h2 h3 h4 h5 h6 label button".split())
 _ENDS_SIBLINGS = {
     **dict.fromkeys(["dt", "dd"], ("dt", "dd")),
@@ -62,7 +62,8 @@ _MARKUP = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)>?|!--.*?(?:-->|\Z)|[!?/][^>]*>?)""", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD, _INVISIBLE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])"), re.compile(r"display:\s*none|visibility:\s*hidden")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_INVISIBLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -112,7 +113,7 @@ def _traits(tag: str, attributes: str, mark: int) -> tuple[int, int, int]:
             for word in _NAME_WORD.findall(value):
                 cues |= _CUE_OF.get(word.lower(), 0)
             style += value * (name == "class")
-        elif name == "hidden" or (name, value) == ("aria-hidden", "true") or name == "style" and _INVISIBLE.search(value):
+        elif name == "hidden" or (name, value) == ("aria-hidden", "true") or _INVISIBLE.search(value):
             cues |= CUE["hidden"]
         elif name == LABEL_ATTRIBUTE:
             mark = int(value == "1")
@@ -184,6 +185,8 @@ class _PageReader:
             self._push(tag, _KIND_OF[tag], *_traits(tag, attributes, self.open[-1][2]))
         elif tag in _BREAKS:
             self._end_run()
+        elif tag == "body":
+            self.open[1] = (*self.open[1][:2], _traits(tag, attributes, 0)[2])
         elif tag not in _EMPTY:
             cues, style, mark = _traits(tag, attributes, self.open[-1][2])
             if cues > CUE["content"] and not self.run and _KIND_OF.get(self.open[-1][0]) != KIND["paragraph"]:

@@ -18,7 +18,7 @@ from vulnlake.llm.dom_features import node_features
 from vulnlake.llm.learning import BoostedTrees, bounded_sample
 from vulnlake.session import checkpointed
 
-MAX_NODES, TREES, DEPTH = 50_000, 70, 5
+MAX_NODES, TREES, DEPTH = 60_000, 80, 6
 PAGE_BLOCK_BYTES = 1 << 20
 
 
@@ -34,11 +34,16 @@ def consistent_choice(parents: np.ndarray, margins: np.ndarray) -> np.ndarray:
     return np.array(kept, bool)
 
 
+def _has_vote(forest: Forest) -> np.ndarray:
+    """A node with a single child is not rated, since it would only repeat that child's vote."""
+    return np.bincount(forest.parents + 1, minlength=len(forest.parents) + 1)[1:] != 1
+
+
 def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in blocks(batch["html"], PAGE_BLOCK_BYTES)):
         forest = Forest.of(as_objects(block))
-        holds_main_text = forest.below(forest.marks * forest.chars) > 0
-        yield pa.record_batch({"features": as_lists(node_features(forest)), "label": holds_main_text})
+        holds_main_text, rated = forest.below(forest.marks * forest.chars) > 0, _has_vote(forest)
+        yield pa.record_batch({"features": as_lists(node_features(forest)[rated]), "label": holds_main_text[rated]})
 
 
 @dataclass(frozen=True)
@@ -59,7 +64,10 @@ class MainTextModel:
 
     def _main_texts(self, pages: pa.Array) -> pa.Array:
         forest = Forest.of(as_objects(pages))
-        kept = consistent_choice(forest.parents, self.trees.margins(node_features(forest)))
+        has_vote = _has_vote(forest)
+        margins = np.zeros(len(has_vote))
+        margins[has_vote] = self.trees.margins(node_features(forest)[has_vote])
+        kept = consistent_choice(forest.parents, margins)
         runs = np.flatnonzero(kept & (forest.kinds == KIND["text"]))
         texts, offsets = [forest.texts[run] for run in runs.tolist()], [*np.searchsorted(runs, forest.roots), len(runs)]
         return pa.array([b"\n".join(texts[start:end]) for start, end in pairwise(offsets)], pa.string())

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vulnlake.llm.dom import CUES, LABEL_ATTRIBUTE
 
-_TAGS = {"content": "article", "header": "header", "menu": "nav", "footer": "footer", "sidebar": "aside", "form": "form"}
+_TAGS = dict(content="article", header="header", menu="nav", footer="footer", sidebar="aside", form="form")
 _FILLER = "lorem ipsum dolor sit amet, sed do eiusmod tempor ut labore et dolore magna aliqua. " * 60
 
 
@@ -22,6 +22,7 @@ class _Layout:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
         self.tag_share, self.name_share = self.random.choice([(1, 1), (0.7, 0.9), (0, 1), (0, 0.85), (0, 0), (1, 0)])
+        self.opaque_names = self.random.choice([1, 50])
 
     def _maybe(self, chance: float, part: Callable[[], str]) -> str:
         return part() if self.random.random() < chance else ""
@@ -36,14 +37,16 @@ class _Layout:
         tag, words = self.random.choice(tags.split()), self._words(least, most)
         return f"<{tag}>{words}</{tag}>"
 
-    def _box(self, cue: str | None, inner: str, is_main: bool | None = None, is_named: bool = False) -> str:
-        tag, name = self.random.choice(["div", "div", "div", "section"]), f"x{self.random.randrange(50)}"
+    def _box(self, cue: str | None, inner: str, is_main: bool = True, is_named: bool = False) -> str:
+        number = self.random.randrange(self.opaque_names)
+        tag, name = "section" if number % 4 == 3 else "div", f"x{number}"
         if cue in _TAGS and self.random.random() < self.tag_share:
             tag = _TAGS[cue]
         elif cue and (is_named or self.random.random() < self.name_share):
             name = self._maybe(0.2, lambda: "post-") + self.random.choice(CUES[cue].split())
-        mark = "" if is_main is None else f' {LABEL_ATTRIBUTE}="{is_main:d}"'
-        return f'<{tag} class="{name}"{mark}>{inner}</{tag}>'
+        mark = "" if is_main else f' {LABEL_ATTRIBUTE}="0"'
+        wrappers = self.random.choices([0, 1, 2, 12], [90, 6, 3, 1])[0]
+        return f'{"<div>" * wrappers}<{tag} class="{name}"{mark}>{inner}</{tag}>{"</div>" * wrappers}'
 
     def _link(self, most: int = 16) -> str:
         return f'<a href="/">{self._words(3, most)}</a> '
@@ -77,7 +80,7 @@ class _Layout:
         contents = {
             "menu": [self._links],
             "social": [self._links],
-            "header": [self._links, lambda: self._tagged("h1 div p", 5, 40) + self._maybe(0.6, lambda: self._part("menu"))],
+            "header": [self._links, lambda: self._tagged("h1 div p", 5, 40) + self._parts(menu=0.6)],
             "footer": [self._blurb, lambda: self._links() + self._blurb()],
             "sidebar": [self._teasers, self._blurb, lambda: self._links(70), lambda: self._blurb() + self._links(40)],
             "form": [lambda: self._maybe(0.7, self._blurb) + self._tagged("label button", 4, 30)],
@@ -111,32 +114,43 @@ class _Layout:
 
     def _article(self) -> str:
         paragraph = self.random.choices(["<p>{}</p>", "<div>{}</div>", "{}<br>"], [8, 1, 1])[0]
-        longest, most = self.random.choice([(60, 2), (400, 4), (900, 10), (1500, 16), (4000, 8)][self.name_share == 0 :])
+        sizes = [(60, 2), (400, 4), (900, 10), (1500, 16), (4000, 8)]
+        longest, most = self.random.choice(sizes if self.name_share else sizes[1:])
 
         def blocks() -> str:
-            return paragraph.format(self._words(8, longest)) + self._some(0, most, lambda: self._block(paragraph, longest))
+            lead = paragraph.format(self._words(8, longest))
+            return lead + self._some(0, most, lambda: self._block(paragraph, longest))
 
         body = self._maybe(0.15, lambda: self._some(2, 4, lambda: f"<section>{blocks()}</section>")) or blocks()
-        body = self._maybe(0.3, lambda: f'<div class="{"body" * (self.name_share > 0)}">{body}</div>') or body
+        name = "body" if self.name_share else "y"
+        body = self._maybe(0.3, lambda: f'<div class="{name}">{body}</div>') or body
         title = self._maybe(0.9, lambda: self._tagged("h1 h1 h1 h1 h2", 4, 90))
         title = self._maybe(0.2, lambda: self._box("header", title)) or title
         ending = self._parts(True, social=0.2, footer=0.15, sidebar=0.1, comments=0.15, form=0.05)
-        return self._box("content", self._parts(True, menu=0.1, advert=0.05) + title + body + ending, True)
+        return self._parts(True, menu=0.1, advert=0.05) + title + body + ending
 
     def page(self) -> str:
+        """A few pages have their article, or just some words, directly in the body."""
+
+        def bare() -> str:
+            return self._parts(True, menu=0.5, header=0.3) + self._article() + self._parts(True, footer=0.5)
+
+        kinds = {self._framed: 90, bare: 6, lambda: self._tagged("p span span div", 3, 4000): 4}
+        return f'<body {LABEL_ATTRIBUTE}="1">{self.random.choices(list(kinds), list(kinds.values()))[0]()}'
+
+    def _framed(self) -> str:
         """Wrappers may carry a misleading name, as "with-sidebar" does, and some pages have no article at all."""
-        middle = self._article() if self.name_share < 1 else self._maybe(0.93, self._article)
+        middle = self._maybe(0.93 if self.name_share == 1 else 1, lambda: self._box("content", self._article()))
         for extras in (self._parts(advert=0.2, comments=0.4, form=0.1), self._parts(sidebar=0.6, advert=0.2)):
             middle = middle + extras if "comment" in extras or self.random.random() < 0.8 else extras + middle
             cue = self.random.choices([None, "content", "sidebar"], [10, 6, self.tag_share == 0])[0]
             middle = self._maybe(0.5, lambda: self._box(cue, middle)) or middle
         top = self._parts(notice=0.3, header=0.7, menu=0.7, advert=0.4) + self._parts(True, hidden=0.1)
         page = top + middle + self._parts(form=0.15, footer=0.9, notice=0.15)
-        page = self._maybe(0.3, lambda: self._box(self.random.choices([None, "form"], [8, 1])[0], page)) or page
-        return self._maybe(0.02, lambda: self._box(None, self._tagged("p span", 3, 900), True)) or page
+        return self._maybe(0.3, lambda: self._box(self.random.choices([None, "form"], [8, 1])[0], page)) or page
 
 
-def generated_pages(spark: SparkSession, count: int = 1500, first_seed: int = 0) -> DataFrame:
+def generated_pages(spark: SparkSession, count: int = 2000, first_seed: int = 0) -> DataFrame:
     """`count` annotated pages in the column `html`; one per seed."""
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
