@@ -112,7 +112,14 @@ def test_near_copies_are_never_compared_with_each_other(spark):
     copies = points_frame(spark, np.random.default_rng(0).normal(0, 0.01, (2000, 5))).toDF("id", "coordinates")
     partitioner = Partitioner(radius=0.5, min_weight=5, cell_rows=50)
     blocks = blocks_of(partitioner.place(copies.withColumn("weight", F.lit(1).cast("bigint"))), block_rows=50)
-    assert blocks.count() == 2000 and tiles(blocks).count().isEmpty()
+    assert blocks.count() == 2000 and tiles(blocks, radius=0.5).count().isEmpty()
+
+
+def test_blocks_of_an_uncut_cell_meet_only_those_at_a_similar_distance_from_the_pivot(spark):
+    cloud = points_frame(spark, np.random.default_rng(0).normal(0, 1, (2000, 50))).toDF("id", "coordinates")
+    one_cell = cloud.selectExpr("*", "1L AS weight", "bigint(NULL) AS region", "'' AS cell", "true AS is_home")
+    tile_rows = tiles(blocks_of(one_cell, block_rows=50), radius=0.5).count().agg(F.sum("count")).first()[0]
+    assert tile_rows < 0.35 * 2000 * 40
 
 
 @pytest.mark.parametrize("edges_per_task", [100, 100_000])
