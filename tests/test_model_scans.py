@@ -7,11 +7,17 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
+from tests.support import Lake, day, land, source_file
+from vulnlake.cli import GATE_FAILED, main
+from vulnlake.plans.reporting.findings import findings_dedupe, findings_pages, findings_report, scan_comparison
 from vulnlake.plans.scanning.detectors import function_model_scan, multiclass_scan
-from vulnlake.plans.scanning.two_stage import segment_model_scan
+from vulnlake.plans.scanning.logged import ci_scan_history
+from vulnlake.plans.scanning.rules import vulnerability_types
+from vulnlake.plans.scanning.two_stage import is_overlap_finding, paired_model_scan, segment_model_scan
 
 WINDOW = ["file_id", "line_start"]
 WEB = (".py", ".js", ".java", ".php")
+GETTER = r"\s*public\s+\w+\s+get\w+\(\)\s*\{\s*return\s+\w+;\s*\}\s*(?:\n|\Z)"
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +52,16 @@ def assert_reported(rows, is_finding, weakness, order, ascending):
     assert len(firsts) and sorted(rows.index[rows.reported]) == sorted(firsts.index)
 
 
+def is_harmless_xss(code, cwe_id, cwe_confidence):
+    escaped = (cwe_confidence < 0.6) & code.str.contains(r"model\.addAttribute") & ~code.str.contains("innerHTML|eval")
+    return (cwe_id == "CWE-79") & (code.str.match(GETTER) | escaped)
+
+
+def types_of(lake, code):
+    lake.put("code_samples", [{"sample_id": key, "code": text} for key, text in enumerate(code)])
+    return pd.DataFrame(lake.specified_rows(vulnerability_types.__name__)).set_index("sample_id").sort_index()
+
+
 def test_two_stage_scan(result, supplied, windows, catalog_severity):
     rows = with_chunks(result("two_stage_scan"), windows((*WEB, ".rb", ".go", ".ts", ".jsx", ".tsx"), 20, 20))
     assert_scores_follow_the_code(rows)
@@ -87,10 +103,23 @@ def test_overlap_model_scan(result, windows):
     worthwhile = long_enough & chunks.code.str.contains(r"[^\s}]", flags=re.ASCII)
     rows = with_chunks(result("overlap_model_scan"), chunks[worthwhile])
     assert_scores_follow_the_code(rows)
-    assert (rows.is_finding == (rows.probability >= 0.4))[rows.cwe_id != "CWE-79"].all()
+    harmless = is_harmless_xss(rows.code, rows.cwe_id, rows.cwe_confidence)
+    assert (rows.is_finding == (rows.probability >= 0.4) & ~harmless).all()
     assert_reported(rows, rows.is_finding, "cwe_id", ["probability", "line_start"], [False, True])
 
 
+def test_the_overlap_scan_excuses_xss_in_getters_and_hesitant_xss_in_templates(spark):
+    getter, template = " public int getA() { return a; }\nrun();", 'model.addAttribute("a", a);'
+    cases = [
+        *((getter, "CWE-79", 0.9, False), (getter, "CWE-89", 0.9, True), (f"x\n{getter}", "CWE-79", 0.9, True)),
+        *((template, "CWE-79", 0.59, False), (template, "CWE-79", 0.6, True), (template, "CWE-22", 0.1, True)),
+        *((f"{template} eval(a)", "CWE-79", 0.1, True), (f"{template} innerHTML", "CWE-79", 0.1, True)),
+    ]
+    rows = spark.createDataFrame(cases, "code string, top_cwe string, cwe_confidence double, expected boolean")
+    found = rows.selectExpr("*", "0.4D AS probability").select(is_overlap_finding(rows["code"])).collect()
+    assert [row[0] for row in found] == [case[3] for case in cases]
+
+
 def test_segment_model_scan_under_both_naming_rules(result, supplied):
     rows = with_chunks(result("segment_model_scan"), result("marker_segments"))
     assert_scores_follow_the_code(rows)
@@ -115,9 +144,10 @@ def test_ci_model_scan(result, supplied):
     assert len(supplied.report("ci_model_scan", "findings")) == rows.risk_level.notna().sum()
 
 
-def test_function_model_scan_takes_a_model_and_a_threshold(result, supplied):
+def test_function_model_scan_takes_a_model_and_a_threshold(result, supplied, lake):
     rows = with_chunks(result("function_model_scan"), result("function_chunks"), ["file_id", "chunk_index"])
     assert_scores_follow_the_code(rows)
+    assert rows.vuln_type.tolist() == types_of(lake, rows.code).alt_type.tolist() and rows.vuln_type.nunique() > 3
     floors = [rows.probability >= floor for floor in (0.9, 0.8, 0.7)]
     assert rows.risk_level.tolist() == np.select(floors, ["CRITICAL", "HIGH", "MEDIUM"], None).tolist()
     other = supplied.run(function_model_scan, model="svm", threshold=0.3).toArrow().to_pandas()
@@ -125,13 +155,18 @@ def test_function_model_scan_takes_a_model_and_a_threshold(result, supplied):
     assert other.probability.sum() != pytest.approx(rows.probability.sum())
 
 
-def test_hybrid_scan(result, supplied):
+def test_hybrid_scan(result, supplied, lake):
     rows = with_chunks(result("hybrid_scan"), result("declaration_segments"))
     assert_scores_follow_the_code(rows, "p_code")
     code, text = rows.p_code, rows.p_text
     fused = np.select([code >= 0.85, code >= 0.7], [code, code * 0.9 + text * 0.1], code * 0.7 + text * 0.3)
     assert (rows.fused == fused).all() and (rows.is_vulnerable == (fused >= 0.7)).all()
     assert rows.text_class.between(0, 3).all() and text.between(0, 1).all() and text.nunique() > 1
+    by_text = np.array(["LOW", "MEDIUM", "HIGH", "CRITICAL"])[rows.text_class]
+    severity = np.select([code >= 0.9, code >= 0.8, code >= 0.7], ["CRITICAL", "HIGH", "MEDIUM"], by_text)
+    assert (rows.severity == severity).all() and (rows.models_agree == ((code - text).abs() < 0.3)).all()
+    named = ["vuln_type", "cwe_id"]
+    assert rows[named].values.tolist() == types_of(lake, rows.code)[named].values.tolist()
     assert len(supplied.report("hybrid_scan", "findings")) == rows.is_vulnerable.sum()
 
 
@@ -162,3 +197,76 @@ def test_c_repository_scan(result, supplied):
     found = rows[rows.is_finding].groupby("repo").file_id.nunique().to_dict()
     listed = {repo["repo"]: repo["files_with_findings"] for repo in supplied.report("c_repository_scan", "by_repo")}
     assert {repo: files for repo, files in listed.items() if files} == found
+
+
+def test_paired_model_scan_names_only_its_hits(result, supplied):
+    rows, with_classes = result("paired_model_scan"), result("segment_model_scan")
+    assert set(rows.file_id) == set(with_classes.file_id) and len(rows) < len(with_classes)
+    assert_scores_follow_the_code(rows.merge(result("marker_segments"), on=[*WINDOW, "line_end"]))
+    hits, others = rows[rows.probability >= 0.7], rows[rows.probability < 0.7]
+    assert hits.is_finding.all() and not others.is_finding.any() and others.iloc[:, 5:].isna().all(axis=None)
+    sure = hits.cwe_confidence > 0.4
+    assert (hits.cwe_id == hits.top_cwe.where(sure, "CWE-Unknown")).all()
+    assert (hits.confidence == hits.probability.mask(sure, (hits.probability + hits.cwe_confidence) / 2)).all()
+    both = hits.merge(with_classes, on=[*WINDOW, "line_end"])
+    assert len(both) and (both.cwe_confidence_x == both.cwe_confidence_y).all()
+    assert len(supplied.report("paired_model_scan", "findings")) == len(hits)
+    assert {figures["split"] for figures in supplied.report("flag_detector", "accuracy")} == {"train", "test"}
+    alone = [row["cwe_id"] for row in supplied.rows(paired_model_scan, detector_only=True) if row["is_finding"]]
+    assert alone == ["CWE-Unknown"] * len(hits)
+
+
+def test_scanner_accuracy(result, supplied):
+    snippets = pd.DataFrame(supplied.table("code_samples"))[["sample_id", "code"]]
+    trained = result("two_stage_training").merge(snippets).set_index("sample_id").sort_index()
+    scanners = {name: rows.set_index("sample_id").sort_index() for name, rows in result("scanner_accuracy").groupby("scanner")}
+    by_rules = trained.code.map(lambda code: any(map(brute_force.ANY_LINE_RULE.search, code.split("\n"))))
+    harmless = is_harmless_xss(trained.code, trained.predicted_cwe, trained.cwe_confidence)
+    assert (scanners["ci_rule_scan"].flagged == by_rules).all()
+    assert (scanners["two_stage_scan"].flagged == trained.predicted).all()
+    assert (scanners["overlap_model_scan"].flagged == (trained.probability >= 0.4) & ~harmless).all()
+    for rows in scanners.values():
+        tested = rows[rows.split == "test"]
+        found = tested[tested.flagged & tested.is_vulnerable]
+        assert (rows.probability == trained.probability).all() and (rows.tp == len(found)).all()
+        assert np.allclose(rows.false_positive_rate, tested.flagged[~tested.is_vulnerable].mean())
+        assert np.allclose(rows.cwe_accuracy, (found.found_cwe == found.cwe_id).mean())
+    assert len(scanners) == 5 and max(rows.f1.max() for rows in scanners.values()) >= 0.5
+    assert len(supplied.report("scanner_accuracy", "misses")) == sum(rows.fn.max() for rows in scanners.values())
+
+
+def test_the_combined_scan_has_both_kinds_of_finding_and_gates_on_both(result, supplied, tmp_path):
+    rows, files = result("ci_combined_scan"), pd.DataFrame(supplied.table("source_files"))
+    current = files.sort_values(["committed_at", "file_id"]).groupby(["repo", "file_path"]).tail(1)[["file_id"]]
+    for method, scan, columns in (
+        ("Pattern-based", "ci_rule_scan", result("ci_rule_scan").columns),
+        ("ML-based", "ci_model_scan", ["file_id", "probability", "risk_level"]),
+    ):
+        own, expected = rows[rows.detection_method == method][columns], result(scan).merge(current)[columns]
+        assert sorted(own.values.tolist()) == sorted(expected.values.tolist())
+    critical = (rows.risk_level == "CRITICAL").groupby(rows.repo).transform("sum")
+    assert (rows.repo_critical == critical).all() and (rows.passed == (critical == 0)).all()
+    assert (rows.repo_findings == rows.is_finding.groupby(rows.repo).transform("sum")).all()
+    assert len(supplied.report("ci_combined_scan", "report")) == rows.is_finding.sum()
+    assert supplied.latest("ci_combined_scan").read_table("verdicts").count() == files.repo.nunique()
+
+    land(tmp_path / "app.py", "eval(text)")
+    options = ["--checkout", str(tmp_path), "--output", str(supplied.output), "--layout", "markdown"]
+    assert main(["ci_combined_scan", *options]) == GATE_FAILED
+    assert "Command Injection" in supplied.latest("ci_combined_scan").read_table("report").first().document
+
+
+def test_the_reports_read_the_log_of_monthly_scans(lake):
+    contents = {0: "eval(a)\nmd5(a)", 31: "sha1(a)", 32: "eval(a)\neval(b)\nyaml.load(a)", 70: "pass"}
+    lake.put("source_files", [source_file(key, "a.py", text, committed_at=day(key)) for key, text in contents.items()])
+    scans = sorted(lake.rows(ci_scan_history), key=lambda scan: scan["scanned_at"])
+    assert [tuple(scan.values())[1:] for scan in scans] == [
+        (day(0), None, 1, 2, 1, False, 2, 0, 2, 0),
+        (day(32), day(0), 1, 3, 3, False, 2, 1, 1, 1),
+        (day(70), day(32), 1, 0, 0, True, 0, 0, 0, 2),
+    ]
+    log = Lake(lake.spark, lake.latest("ci_scan_history").path, lake.output)
+    compared = sorted(log.rows(scan_comparison), key=lambda scan: scan["scanned_at"])
+    assert [tuple(scan.values())[-4:] for scan in compared] == [(2, 0, 2, 0), (2, 1, 1, 1)]
+    assert sorted(page["findings"] for page in log.rows(findings_pages)) == [2, 3]
+    assert (len(log.rows(findings_report)), len(log.rows(findings_dedupe))) == (5, 4)

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import plan_of
 from vulnlake.ml.saved_models import TwoStageModel
-from vulnlake.operators import chunking, findings, line_scan, mining, score_log, source_trees
+from vulnlake.operators import chunking, findings, line_scan, mining, sampling, score_log, source_trees
 from vulnlake.operators.catalog import keyword_matches
 from vulnlake.operators.feeds import GHSA_FEED
 from vulnlake.sources.workspace import Workspace
@@ -42,6 +42,19 @@ def test_model_scoring_needs_no_shuffle_and_one_trip_to_python(table, supplied,
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
 
 
+def test_stage_two_runs_only_under_the_condition_that_stage_one_found_something(table, supplied, result):
+    result("two_stage_training")
+    scored = TwoStageModel.load(supplied.latest("two_stage_training")).score(table("code_samples"), named_from=0.5)
+    plan = plan_of(scored.select("probability", "top_cwe", "cwe_confidence"))
+    assert len(re.findall(r"CASE WHEN \(probability#\d+ >= 0.5\) THEN UDF\(UDF\(features", plan)) == 1
+    assert plan.count("UDF(features") == 2
+
+
+def test_classes_are_numbered_within_slices(table):
+    plan = plan_of(sampling.class_weights(table("code_samples").withColumnRenamed("cwe_id", "label")))
+    assert re.search(r"windowspecdefinition\(_slice#\d+, label#", plan) and "windowspecdefinition(label" not in plan
+
+
 def test_filters_and_columns_reach_the_files(table):
     flagged = score_log.named_findings(table("model_scores"), threshold=0.7)
     assert columns_read(flagged) == {"score_id", "p_code", "class_probs"}

@@ -10,6 +10,7 @@ from vulnlake.functions.columns import graded, lookup, nan_as_null, record
 from vulnlake.functions.taxonomy import UNKNOWN_CWE
 
 FINDING_THRESHOLD = 0.7
+BY_RULE, BY_MODEL = "Pattern-based", "ML-based"
 
 # Severity by weakness class, for scanners that do not consult the catalog; other classes are LOW.
 CWE_SEVERITIES = {
@@ -17,6 +18,13 @@ CWE_SEVERITIES = {
     "CWE-79": "HIGH", "CWE-22": "HIGH", "CWE-798": "HIGH", "CWE-611": "HIGH",
     "CWE-327": "MEDIUM", "CWE-352": "MEDIUM",
 }
+# The usual names of those classes.
+CWE_NAMES = {
+    "CWE-89": "SQL Injection", "CWE-78": "OS Command Injection", "CWE-94": "Code Injection",
+    "CWE-502": "Deserialization of Untrusted Data", "CWE-79": "Cross-site Scripting", "CWE-22": "Path Traversal",
+    "CWE-798": "Use of Hard-coded Credentials", "CWE-611": "XML External Entity Reference",
+    "CWE-327": "Broken or Risky Cryptographic Algorithm", "CWE-352": "Cross-Site Request Forgery",
+}
 # Severity by the advisory model's class; other classes are LOW.
 TEXT_CLASS_SEVERITIES = {3: "CRITICAL", 2: "HIGH", 1: "MEDIUM"}
 
@@ -74,3 +82,8 @@ def named_weakness(probability: Column, cwe_id: Column, cwe_confidence: Column,
 def weakness_severity(cwe_id: Column) -> Column:
     """The built-in severity of a weakness class."""
     return lookup(cwe_id, CWE_SEVERITIES, "LOW")
+
+
+def weakness_name(cwe_id: Column) -> Column:
+    """The built-in name of a weakness class, or else its id."""
+    return F.coalesce(lookup(cwe_id, CWE_NAMES), cwe_id)

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.functions import advisory_features, code_features
+from vulnlake.functions.columns import computed_once
+from vulnlake.functions.java_syntax import java_syntax
 from vulnlake.functions.patterns import searchable
 from vulnlake.functions.text import or_blank
 from vulnlake.functions.weakness_rules import c_weakness_conditions
@@ -38,10 +40,11 @@ def _measured(rows: DataFrame, keep: Sequence[str], text: Column, features: Mapp
 
 @dataclass(frozen=True)
 class CodeRecipe:
-    """Which of the `CODE_FAMILIES`, and which kind of terms if any, to take from the column `code`."""
+    """Which of the `CODE_FAMILIES`, which kind of terms if any, and whether Java syntax counts to take from `code`."""
 
     families: Sequence[str]
     analyzer: Analyzer | None = None
+    java_counts: bool = False
 
     def measure(self, rows: DataFrame) -> DataFrame:
         """Add the `text` to weigh and the unscaled `measures`."""
@@ -49,6 +52,10 @@ class CodeRecipe:
         features = {
             f"{family}.{name}": value for family in self.families for name, value in CODE_FAMILIES[family](code).items()
         }
+        if self.java_counts:
+            prepared = prepared.withColumn("_syntax", computed_once(java_syntax(code.text)))
+            _, *counts = prepared.schema["_syntax"].dataType.names
+            features |= {f"java.{name}": F.col("_syntax")[name] for name in counts}
         return _measured(prepared, rows.columns, code.text, features)
 
 

@@ -6,10 +6,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.errors import InputError
+from vulnlake.functions.columns import computed_once
 from vulnlake.ml.classifiers import Classifier, score
 from vulnlake.ml.featurizers import Featurizer
 from vulnlake.ml.training_sets import Classes
@@ -44,6 +45,11 @@ def load_classifiers(folder: Folder, names: Sequence[str] | None = None) -> dict
     return dict(zip(names, concurrently(folder.spark, *loads)))
 
 
+def top_weakness(classes: Classes, probabilities: Column) -> dict[str, Column]:
+    """The most probable class as `top_cwe`, and its probability as `cwe_confidence`."""
+    return {"top_cwe": classes.most_probable(probabilities), "cwe_confidence": F.array_max(probabilities)}
+
+
 @dataclass(frozen=True)
 class SavedModel:
     """One classifier behind its featurizer. Scoring is a projection: it needs no shuffle."""
@@ -87,16 +93,21 @@ class TwoStageModel:
         self.featurizer.save(folder)
         save_classifiers({"detector": self.detector, "weakness": self.weakness}, folder)
 
-    def score_featurised(self, rows: DataFrame) -> DataFrame:
+    def score_featurised(self, rows: DataFrame, named_from: float = 0.0, only: Column | None = None) -> DataFrame:
         """Like `score`, for rows that already have their feature columns."""
-        scores = {
-            "probability": self.detector.classes.probability_of(True, F.col("_detector")),
-            "top_cwe": self.weakness.classes.most_probable(F.col("_weakness")),
-            "cwe_confidence": F.array_max("_weakness"),
-        }
-        stages = {"_detector": self.detector, "_weakness": self.weakness}
-        return score(rows, stages).withColumns(scores).drop(*stages)
-
-    def score(self, chunks: DataFrame) -> DataFrame:
-        """Add the detector's `probability` for each chunk's `code`, and stage two's `top_cwe` and `cwe_confidence`."""
-        return self.score_featurised(self.featurizer.transform(chunks))
+        # Each model's output is used once, inside its condition, so Spark evaluates the model only where that holds.
+        probability = self.detector.classes.probability_of(True, F.col("_detector"))
+        rows = self.detector.with_probabilities(self.detector.inputs.assemble(rows), "_detector")
+        probability = probability if only is None else F.when(only, probability)
+        rows = rows.withColumn("_detector", probability).withColumn("probability", computed_once(F.col("_detector")))
+        rows = self.weakness.with_probabilities(rows, "_weakness")
+        rows = rows.withColumn("_weakness", F.when(F.col("probability") >= named_from, F.col("_weakness")))
+        named = rows.withColumns(top_weakness(self.weakness.classes, F.col("_weakness")))
+        return named.drop("features", "_detector", "_weakness")
+
+    def score(self, chunks: DataFrame, named_from: float = 0.0, only: Column | None = None) -> DataFrame:
+        """Add the detector's `probability` for each chunk's `code`, and stage two's `top_cwe` and `cwe_confidence`.
+
+        Stage two runs from the probability `named_from` on, and no model where `only` fails; the scores are then null.
+        """
+        return self.score_featurised(self.featurizer.transform(chunks), named_from, only)

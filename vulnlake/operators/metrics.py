@@ -43,6 +43,12 @@ def binary_measures() -> dict[str, Column]:
     }
 
 
+def alarm_measures() -> dict[str, Column]:
+    """Of the `binary_measures` those that matter for a scanner, and its false positive rate."""
+    measures = {name: value for name, value in binary_measures().items() if name in ("precision", "recall", "f1")}
+    return {**measures, "false_positive_rate": ratio(F.col("fp"), F.col("fp") + F.col("tn"))}
+
+
 def score_counts(scored: DataFrame) -> DataFrame:
     """From (model, score, positive) rows: the `positives` and `negatives` of each model's distinct scores."""
     positive = F.col("positive")

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.code_features import indicator_features
-from vulnlake.functions.columns import aliased
+from vulnlake.functions.columns import aliased, computed_once
+from vulnlake.functions.java_syntax import java_syntax
 from vulnlake.functions.patterns import searchable
 from vulnlake.functions.taxonomy import SAFE
+from vulnlake.ml.scaling import feature_array
 from vulnlake.operators.counting import count_by
 from vulnlake.operators.mining import java_windows, minable_files, mined_samples
 from vulnlake.operators.source_trees import unreadable
@@ -36,6 +38,27 @@ def repository_mining(spark: SparkSession, data_dir: str, output_dir: str | None
     return samples.drop("file_path", "language")
 
 
+def mined_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the model input of every mined chunk: nine Java syntax counts, three sizes and 22 signs of weaknesses.
+
+    A chunk is read as a whole Java file whatever its language; unless it is `parsed`, its syntax counts are 0.
+
+    Output: the table `features`; `feature_names.json`, in the order of the values; the counts `by_label`.
+    Result: one row per row of `repository_mining`, with its 34 unscaled features ordered by name.
+    """
+    workspace = Workspace(spark, data_dir, output_dir)
+    samples, code = searchable(mined_samples(workspace.table("source_files", spread=True)))
+    samples = samples.withColumn("syntax", computed_once(java_syntax(code.text)))
+    _, *counts = samples.schema["syntax"].dataType.names
+    features = {**indicator_features(code), **{name: F.col("syntax")[name] for name in counts}}
+    values = feature_array({name: features[name] for name in sorted(features)}).alias("features")
+    with workspace.publish("mined_feature_matrix") as folder:
+        rows = folder.write_table("features", samples.select("file_id", "line_start", "label", "syntax.parsed", values))
+        folder.write_document("feature_names.json", sorted(features))
+        folder.write_reports(by_label=count_by(rows, "label", name="samples"))
+    return rows
+
+
 def java_dataset_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a balanced set of 60-line Java windows, each labelled with the first weakness of its whole file.
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions import weakness_rules, window_rules
-from vulnlake.functions.columns import computed_once, ratio, record
+from vulnlake.functions.columns import aliased, computed_once, record
 from vulnlake.functions.patterns import Searchable, searchable
 from vulnlake.operators import chunking
-from vulnlake.operators.metrics import OUTCOMES, binary_measures, outcome_counts
+from vulnlake.operators.metrics import OUTCOMES, alarm_measures, outcome_counts
 from vulnlake.operators.source_trees import C_ENDINGS, WEB_ENDINGS
 from vulnlake.plans.chunking.files import chunks_of
 from vulnlake.plans.features.code import searchable_samples
@@ -112,7 +112,7 @@ def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     Result: one row for each of the seven rules, with its outcomes, precision, recall, F1 and false positive rate.
     """
     samples, code = searchable_samples(Workspace(spark, data_dir))
-    label, measures = F.col("cwe_id"), binary_measures()
+    label = F.col("cwe_id")
     per_rule = [
         record(cwe_id=F.lit(rule), **outcome_counts(label == rule, F.array_contains("cwes", rule)))
         for rule in weakness_rules.WEB_WEAKNESS_SIGNS
@@ -122,10 +122,5 @@ def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("cwes", computed_once(weakness_rules.web_weaknesses(code)))
         .agg(F.array(*per_rule).alias("rules"))
         .select(F.inline("rules"))
-        .select(
-            "cwe_id",
-            *OUTCOMES,
-            *(measures[name].alias(name) for name in ("precision", "recall", "f1")),
-            ratio(F.col("fp"), F.col("fp") + F.col("tn")).alias("false_positive_rate"),
-        )
+        .select("cwe_id", *OUTCOMES, *aliased(alarm_measures()))
     )

@@ -6,16 +6,18 @@ training them on `code_samples` first if there are none, and keeps what it score
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions import decisions, window_rules
 from vulnlake.functions.columns import aliased
-from vulnlake.functions.decisions import FINDING_THRESHOLD
-from vulnlake.functions.patterns import searchable
+from vulnlake.functions.decisions import BY_MODEL, BY_RULE, FINDING_THRESHOLD
+from vulnlake.functions.patterns import Searchable, searchable
 from vulnlake.functions.taxonomy import level_order
 from vulnlake.functions.text import has_content
-from vulnlake.ml.saved_models import TwoStageModel
+from vulnlake.ml.saved_models import TwoStageModel, top_weakness
 from vulnlake.operators import chunking
 from vulnlake.operators.catalog import with_severity
 from vulnlake.operators.counting import count_by
@@ -23,23 +25,44 @@ from vulnlake.operators.source_trees import SERVER_ENDINGS, WEB_ENDINGS
 from vulnlake.plans.chunking.files import chunks_of
 from vulnlake.plans.scanning.rules import balanced_verdicts, context_verdicts
 from vulnlake.plans.scanning.scoring import LOCATION, LONG_EXCERPT, SHORT_EXCERPT, excerpt, mark_reported
-from vulnlake.plans.training.two_stage import saved_segment_model, saved_window_model
+from vulnlake.plans.training.two_stage import (
+    saved_flag_detector,
+    saved_segment_model,
+    saved_segment_namer,
+    saved_window_model,
+)
 from vulnlake.sources.workspace import Workspace
 
-BY_RULE, BY_MODEL = "Pattern-based", "ML-based"
+EVEN_THRESHOLD, LOW_THRESHOLD = 0.5, 0.4
 _SCORES = ("probability", "top_cwe", "cwe_confidence")
 _FINDING = ("cwe_id", "confidence", "detection_method", "severity")
 
 
-def _scored_if_undecided(windows: DataFrame, model: TwoStageModel) -> DataFrame:
-    """Score only what the rules left open.
+def is_balanced_model_finding(code: Searchable, threshold: float = EVEN_THRESHOLD) -> Column:
+    """Whether `balanced_scan` takes the scores of an undecided window for a finding."""
+    doubtful = window_rules.xss_without_sink(code, F.col("top_cwe"), F.col("cwe_confidence"))
+    return (F.col("probability") >= threshold) & ~doubtful
+
+
+def is_more_than_scraps(code: Column) -> Column:
+    """Whether `overlap_model_scan` scores a window at all."""
+    return has_content(code, 5) & ~window_rules.only_closing_braces(code)
+
 
-    Decided windows pass through the models as empty code, which costs less than cutting the files twice.
+def is_overlap_finding(code: Column, threshold: float = LOW_THRESHOLD) -> Column:
+    """Whether `overlap_model_scan` takes a window's scores for a finding."""
+    harmless = window_rules.xss_in_boilerplate(code, F.col("top_cwe"), F.col("cwe_confidence"))
+    return (F.col("probability") >= threshold) & ~harmless
+
+
+def _scored_if_undecided(windows: DataFrame, model: TwoStageModel, threshold: float) -> DataFrame:
+    """Score only what the rules left open, and name the weakness only from the threshold on.
+
+    Decided windows are featurised as empty code, which costs less than cutting the files twice, and meet no model.
     """
     undecided = F.col("verdict") == window_rules.UNDECIDED
     masked = windows.withColumns({"window": F.col("code"), "code": F.when(undecided, F.col("code"))})
-    scores = {name: F.when(undecided, F.col(name)) for name in _SCORES}
-    return model.score(masked).withColumns({**scores, "code": F.col("window")})
+    return model.score(masked, threshold, only=undecided).withColumn("code", F.col("window"))
 
 
 def _rule_or_model_findings(windows: DataFrame, by_model: Column, excerpt_length: int | None) -> DataFrame:
@@ -60,7 +83,7 @@ def _rule_or_model_findings(windows: DataFrame, by_model: Column, excerpt_length
 
 
 def balanced_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = 0.5
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = EVEN_THRESHOLD
 ) -> DataFrame:
     """Scan web code with noise filters, then broad rules, then the models; report the first finding of each kind.
 
@@ -72,9 +95,8 @@ def balanced_scan(
     Result: one row per window; the finding's columns are null where there is none.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    scored, code = searchable(_scored_if_undecided(balanced_verdicts(workspace), saved_window_model(workspace)))
-    doubtful = window_rules.xss_without_sink(code, F.col("top_cwe"), F.col("cwe_confidence"))
-    decided = _rule_or_model_findings(scored, (F.col("probability") >= threshold) & ~doubtful, SHORT_EXCERPT)
+    scored, code = searchable(_scored_if_undecided(balanced_verdicts(workspace), saved_window_model(workspace), 0.0))
+    decided = _rule_or_model_findings(scored, is_balanced_model_finding(code, threshold), SHORT_EXCERPT)
     with workspace.publish("balanced_scan") as folder:
         chunks = folder.write_table("chunks", with_severity(decided, workspace.table("cwe_catalog")))
         marked = mark_reported(chunks, F.col("cwe_id").isNotNull(), "cwe_id", ["line_start"])
@@ -96,7 +118,7 @@ def context_scan(
     Result: one row per window; the finding's columns are null where there is none.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    scored = _scored_if_undecided(context_verdicts(workspace), saved_window_model(workspace))
+    scored = _scored_if_undecided(context_verdicts(workspace), saved_window_model(workspace), threshold)
     decided = _rule_or_model_findings(scored, F.col("probability") >= threshold, excerpt_length=None)
     with workspace.publish("context_scan") as folder:
         chunks = folder.write_table("chunks", with_severity(decided, workspace.table("cwe_catalog")))
@@ -106,7 +128,7 @@ def context_scan(
 
 
 def two_stage_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = 0.5
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = EVEN_THRESHOLD
 ) -> DataFrame:
     """Score all server and browser code in 20-line windows, without any rules, and name the weakness of each hit.
 
@@ -116,12 +138,8 @@ def two_stage_scan(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     windows = chunks_of(workspace, chunking.line_windows(size=20, step=20), (*SERVER_ENDINGS, ".ts", ".jsx", ".tsx"))
-    scored, is_finding = saved_window_model(workspace).score(windows), F.col("probability") >= threshold
-    decision = {
-        "is_finding": is_finding,
-        "cwe_id": F.when(is_finding, F.col("top_cwe")),
-        "cwe_confidence": F.when(is_finding, F.col("cwe_confidence")),
-    }
+    scored, is_finding = saved_window_model(workspace).score(windows, threshold), F.col("probability") >= threshold
+    decision = {"is_finding": is_finding, "cwe_id": F.col("top_cwe"), "cwe_confidence": F.col("cwe_confidence")}
     decided = scored.select(*LOCATION, "probability", *aliased(decision), excerpt(is_finding))
     with workspace.publish("two_stage_scan") as folder:
         chunks = folder.write_table("chunks", with_severity(decided, workspace.table("cwe_catalog")))
@@ -135,7 +153,7 @@ def two_stage_scan(
 
 
 def overlap_model_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = 0.4
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = LOW_THRESHOLD
 ) -> DataFrame:
     """Scan web code so as to miss little: models alone, a low threshold, and every line in three windows.
 
@@ -147,11 +165,10 @@ def overlap_model_scan(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     windows = chunks_of(workspace, chunking.line_windows(size=50, step=16), (*WEB_ENDINGS, ".jsp"))
-    windows = windows.where(has_content(F.col("code"), 5) & ~window_rules.only_closing_braces(F.col("code")))
-    scored = saved_window_model(workspace).score(windows).withColumnRenamed("top_cwe", "cwe_id")
-    harmless = window_rules.xss_in_boilerplate(F.col("code"), F.col("cwe_id"), F.col("cwe_confidence"))
+    scored = saved_window_model(workspace).score(windows.where(is_more_than_scraps(F.col("code"))))
+    decision = {"is_finding": is_overlap_finding(F.col("code"), threshold), "cwe_id": F.col("top_cwe")}
     is_finding = F.col("is_finding")
-    decided = scored.withColumn("is_finding", (F.col("probability") >= threshold) & ~harmless).select(
+    decided = scored.withColumns(decision).select(
         *LOCATION, "probability", "cwe_id", "cwe_confidence", is_finding, excerpt(is_finding, LONG_EXCERPT)
     )
     with workspace.publish("overlap_model_scan") as folder:
@@ -194,3 +211,40 @@ def segment_model_scan(
         chunks = folder.write_table("chunks", decided)
         folder.write_reports(findings=chunks.where("is_finding").select(*LOCATION, *finding, "code_snippet"))
     return chunks.drop("repo", "file_path", "confidence", "code_snippet")
+
+
+def paired_model_scan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    threshold: float = FINDING_THRESHOLD,
+    detector_only: bool = False,
+) -> DataFrame:
+    """Scan segments of any file with a detector and a weakness classifier that come from different trainings.
+
+    The detector sees risk flags and runs of up to three characters; its `accuracy` on both splits is
+    saved with it under `flag_detector`. Only its hits go on to stage two of `segment_model_training`,
+    which has features of its own. With `detector_only`, all findings stay CWE-Unknown.
+
+    Output: the `findings` with the name of their weakness.
+    Result: one row per segment between function markers; all after `is_finding` is null unless that is true.
+    """
+    workspace, is_finding = Workspace(spark, data_dir, output_dir), F.col("probability") >= threshold
+    segments = chunks_of(workspace, partial(chunking.marker_segments, at_classes=False))
+    detected = saved_flag_detector(workspace).detect(segments).withColumn("code", F.when(is_finding, F.col("code")))
+    cwe_id, confidence = decisions.named_weakness(*map(F.col, _SCORES), lenient=True)
+    finding = {"cwe_id": cwe_id, "confidence": confidence, "severity": decisions.weakness_severity(cwe_id)}
+    with workspace.publish("paired_model_scan") as folder:
+        chunks = folder.write_table("chunks", detected.select(*LOCATION, "probability", "code"))
+        hits = chunks.where(is_finding)
+        if detector_only:
+            hits = hits.selectExpr("*", "string(NULL) AS top_cwe", "double(NULL) AS cwe_confidence")
+        else:
+            namer = saved_segment_namer(workspace)
+            hits = namer.probabilities(hits, "shares").withColumns(top_weakness(namer.classes, F.col("shares")))
+        hits = folder.write_table("hits", hits.select(*LOCATION, *_SCORES, *aliased(finding), excerpt(is_finding)))
+        folder.write_reports(findings=hits.withColumn("weakness", decisions.weakness_name(F.col("cwe_id"))))
+    everything = hits.unionByName(chunks.where(~is_finding), allowMissingColumns=True)
+    span = ("file_id", "line_start", "line_end")
+    return everything.select(*span, "probability", is_finding.alias("is_finding"), *_SCORES[1:], *finding)

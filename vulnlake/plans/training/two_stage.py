@@ -21,8 +21,8 @@ from vulnlake.ml.classifiers import WIDE_BOOSTING, WIDE_TREES, Classifier, Learn
 from vulnlake.ml.comparison import Overrides
 from vulnlake.ml.featurizers import CodeRecipe
 from vulnlake.ml.preparation import Prepared, split_and_measure
-from vulnlake.ml.saved_models import TwoStageModel
-from vulnlake.ml.tfidf import CHARACTER_RUNS
+from vulnlake.ml.saved_models import SavedModel, TwoStageModel, save_classifiers
+from vulnlake.ml.tfidf import CHARACTER_RUNS, Analyzer
 from vulnlake.ml.training_sets import NO_FOLD, TrainingSet, training_sets
 from vulnlake.operators import metrics
 from vulnlake.operators.counting import count_by
@@ -33,10 +33,11 @@ from vulnlake.session import checkpointed, concurrently
 from vulnlake.sources.folders import Folder
 from vulnlake.sources.workspace import Workspace
 
-WINDOW_MODEL, SEGMENT_MODEL = "two_stage_training", "segment_model_training"
+WINDOW_MODEL, SEGMENT_MODEL, FLAG_DETECTOR = "two_stage_training", "segment_model_training", "flag_detector"
 
 WINDOW_RECIPE = CodeRecipe(["keywords"], CHARACTER_RUNS)
 SEGMENT_RECIPE = CodeRecipe(["categories"], CHARACTER_RUNS)
+FLAG_DETECTOR_RECIPE = CodeRecipe(["flags"], Analyzer("character", 1, 3))
 DETECTOR = Learner("boosting", {**WIDE_BOOSTING, "maxIter": 12, "maxDepth": 4, "minInstancesPerNode": 5}, "complement")
 STAGE_LEARNERS = {
     "detector": DETECTOR,
@@ -70,7 +71,8 @@ def _fit_weakness(train: DataFrame, learner: Learner, min_class_share: float, fo
 
 
 def _score_and_report(rows: DataFrame, model: TwoStageModel, folder: Folder) -> DataFrame:
-    scored = checkpointed(model.score_featurised(rows)).withColumn("predicted", F.col("probability") >= 0.5)
+    scored = folder.write_table("scores", model.score_featurised(rows))
+    scored = scored.withColumn("predicted", F.col("probability") >= 0.5)
     first = scored.select(F.lit("detector"), "split", F.col("label").cast("string"), F.col("predicted").cast("string"))
     second = scored.where(_has_known_weakness()).select(F.lit("weakness"), "split", "cwe_id", "top_cwe")
     counts = comparison.pair_counts(first.union(second).toDF("model", "split", "label", "predicted_label"), "split")
@@ -102,14 +104,45 @@ def _train(
     return scored
 
 
+def _train_flag_detector(workspace: Workspace, folder: Folder) -> None:
+    """The split follows from labels and keys alone, so these are the train rows of the two-stage models."""
+    measured = split_and_measure(labelled_snippets(workspace), SNIPPET_KEYS, FLAG_DETECTOR_RECIPE)
+    prepared = Prepared.of(measured, FLAG_DETECTOR_RECIPE)
+    classifiers = {"detector": DETECTOR.fit(TrainingSet.of(prepared.train, SNIPPET_KEYS))}
+    prepared.featurizer.save(folder)
+    save_classifiers(classifiers, folder)
+    scored = comparison.score_all(prepared.rows, classifiers, ["label", "split"])
+    folder.write_reports(accuracy=comparison.quality(comparison.pair_counts(scored, "split"), "split"))
+
+
+def _saved(workspace: Workspace, job: str) -> Folder:
+    recipe = {WINDOW_MODEL: WINDOW_RECIPE, SEGMENT_MODEL: SEGMENT_RECIPE}[job]
+    return workspace.saved(job, partial(_train, recipe=recipe))
+
+
 def saved_window_model(workspace: Workspace) -> TwoStageModel:
     """The latest model of `two_stage_training`, which is trained first if there is none."""
-    return TwoStageModel.load(workspace.saved(WINDOW_MODEL, partial(_train, recipe=WINDOW_RECIPE)))
+    return TwoStageModel.load(_saved(workspace, WINDOW_MODEL))
+
+
+def saved_window_scores(workspace: Workspace) -> DataFrame:
+    """Each snippet's label, split and scores under `saved_window_model`."""
+    return _saved(workspace, WINDOW_MODEL).read_table("scores")
 
 
 def saved_segment_model(workspace: Workspace) -> TwoStageModel:
     """The latest model of `segment_model_training`, which is trained first if there is none."""
-    return TwoStageModel.load(workspace.saved(SEGMENT_MODEL, partial(_train, recipe=SEGMENT_RECIPE)))
+    return TwoStageModel.load(_saved(workspace, SEGMENT_MODEL))
+
+
+def saved_segment_namer(workspace: Workspace) -> SavedModel:
+    """Stage two of `saved_segment_model` by itself, to name the findings of any detector."""
+    return SavedModel.load(_saved(workspace, SEGMENT_MODEL), "weakness")
+
+
+def saved_flag_detector(workspace: Workspace) -> SavedModel:
+    """The latest detector on risk flags and runs of up to three characters, trained first if there is none."""
+    return SavedModel.load(workspace.saved(FLAG_DETECTOR, _train_flag_detector))
 
 
 def two_stage_training(
@@ -126,7 +159,7 @@ def two_stage_training(
     and of the safe snippets is held out from all fitting.
 
     Output: both `models` with their scaling and vocabulary; `accuracy` and `per_class` figures of
-    both stages on both splits; the detector's `cross_validation` over five folds; `rare_classes`.
+    both stages on both splits; the detector's `cross_validation` over five folds; the table `scores`.
     Result: one row per snippet, with the answers of both stages.
     """
     workspace = Workspace(spark, data_dir, output_dir)

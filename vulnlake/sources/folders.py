@@ -92,7 +92,8 @@ class Folder:
         """Read what `write_table` wrote, with the saved schema, so that even an empty table has its columns."""
         table = self / name
         schema = StructType.fromJson(table.read_document(_SCHEMA))
-        return self.spark.read.schema(schema).parquet(table.path).select(*schema.names)
+        quoted = (f"`{column.replace('`', '``')}`" for column in schema.names)
+        return self.spark.read.schema(schema).parquet(table.path).select(*quoted)
 
     def write_reports(self, **reports: DataFrame) -> None:
         """Write each DataFrame as JSON Lines under its keyword."""
