@@ -66,7 +66,7 @@ def _candidate_sets(texts: DataFrame, docs: DataFrame, candidates: DataFrame, wo
     return checkpointed(sets.dropDuplicates(["key"]))
 
 
-def _links(tiled: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _links(tiled: DataFrame, threshold: Fraction) -> DataFrame:
     """Join the sets of each (cell, tile) through their R-tree, and return links between their labels."""
 
     def join_tile(tile: pa.Table) -> pa.Table:
@@ -74,13 +74,16 @@ def _links(tiled: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
         links = np.array(list(spanning_links(shingles, tile["label"].to_numpy(), threshold)), np.int64).reshape(-1, 2)
         return pa.table({"node": links[:, 0], "root": links[:, 1]})
 
-    return tiled.join(sets, "key").groupBy("cell", "tile").applyInArrow(join_tile, "node bigint, root bigint")
+    return tiled.groupBy("cell", "tile").applyInArrow(join_tile, "node bigint, root bigint")
 
 
-def _single_tiles(candidates: DataFrame) -> DataFrame:
-    every_tile = F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)
-    tiles = F.when(F.col("is_centre"), every_tile).otherwise(F.array(F.pmod("key", "tiles")))
-    return candidates.select("cell", F.explode(tiles).alias("tile"), "key", F.col("key").alias("label"))
+def _single_tiles(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each set in one tile of each of its cells. The centre of a large cell is a hot key, since it goes to all."""
+    labelled, is_copied = candidates.withColumn("label", F.col("key")), F.col("is_centre") & (F.col("tiles") > 1)
+    members = labelled.where(~is_copied).select("cell", F.pmod("key", "tiles").alias("tile"), "key", "label")
+    every_tile = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)).alias("tile")
+    centres = labelled.where(is_copied).select("cell", every_tile, "key", "label")
+    return members.join(sets, "key").unionByName(salted_lookup(centres, sets, "key", "tile"))
 
 
 def _tile_pairs(candidates: DataFrame, stars: DataFrame, tile_load: int) -> DataFrame:
@@ -111,9 +114,9 @@ def _labelled(docs: DataFrame, id_column: str, text_column: str, words: int, sim
     rows = described.select(F.inline("docs"))
     candidates = _candidates(shingle_cells.cell_members(texts, described, words, threshold), threshold, tile_load)
     sets = _candidate_sets(texts, rows, candidates, words)
-    stars = connected_components(_links(_single_tiles(candidates), sets, threshold))
+    stars = connected_components(_links(_single_tiles(candidates, sets), threshold))
     if candidates.where("tiles > 1").count() and (pairs := _tile_pairs(candidates, stars, tile_load)).count():
-        stars = connected_components(stars.union(_links(pairs, sets, threshold)))
+        stars = connected_components(stars.union(_links(salted_lookup(pairs, sets, "key", "tile"), threshold)))
     linked = salted_lookup(rows, stars.toDF("key", "root"), "key", "id", "left")
     return checkpointed(linked.select("id", "digest", "size", F.coalesce("root", "key").alias("label")))
 
