@@ -29,7 +29,8 @@ def evaluate(spark, texts, function):
 def kept(frame):
     """The (doc_id, text) of rows that still have all their columns, in a fixed order."""
     rows = rows_of(frame)
-    assert frame.columns == ["doc_id", "text", *CLASHING] and all(row[name] == name for row in rows for name in CLASHING)
+    assert frame.columns == ["doc_id", "text", *CLASHING]
+    assert all(row[name] == name for row in rows for name in CLASHING)
     return sorted(((row["doc_id"], row["text"]) for row in rows), key=repr)
 
 

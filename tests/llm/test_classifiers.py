@@ -51,8 +51,8 @@ def test_every_byte_of_a_text_counts_towards_its_language(spark):
     rows = [(prose(seed, 30, letters), name) for name, letters in ALPHABETS.items() for seed in range(20)]
     rows += [(None, "one"), ("123", "digits"), ("abc", None), *[rows[0]] * 200]
     model = LanguageModel.fit(spark.createDataFrame(rows, "text string, lang string"))
-    head = prose(98, 8000, ALPHABETS["one"])
-    texts = [*(prose(99, 6, letters) for letters in ALPHABETS.values()), f"{head} {prose(97, 12_000, ALPHABETS['two'])}"]
+    head, tail = prose(98, 8000, ALPHABETS["one"]), prose(97, 12_000, ALPHABETS["two"])
+    texts = [*(prose(99, 6, letters) for letters in ALPHABETS.values()), f"{head} {tail}"]
     found = evaluate(spark, [*texts, None, "", "12 😀 !"], model.identify)
     assert [one["lang"] for one in found] == [*ALPHABETS, "two", "und", "und", "und"]
     assert [one["score"] for one in found[3:]] == pytest.approx([0.6, 0, 0, 0], abs=0.03)
@@ -82,7 +82,8 @@ def test_the_kernel_equals_the_sum_over_shared_subsequences():
 def test_insults_are_learned_from_sentences_and_seen_through_disguises(spark):
     sentences = [f"{prose(key, 6)} {INSULTS[key % 3] * (key < 60)} {prose(key + 500, 5)}." for key in range(400)]
     labels = [*((key, int(key < 60)) for key in range(403)), (0, 1), (1, 0), (None, 1), (70, None), (999, 1)]
-    model = ToxicityModel.fit(documents(spark, sentences + ODD_TEXTS), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    labels = spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    model = ToxicityModel.fit(documents(spark, sentences + ODD_TEXTS), labels)
     toxic = ["You BLOCKHEAD!", "block.h.e.a.d", "a s c o u n d r e l", "nincom7poop", "scouundrel", "you,blockhead,you"]
     toxic.append(f"{prose(1000, 30_000)} scoundrel")
     clean = [*ODD_TEXTS, "a block ahead", "the sound of a drill", prose(1001, 3000)]
@@ -96,7 +97,8 @@ def test_held_out_documents_are_judged_well_without_their_labels(supplied, lake)
     """The held-out labels that the jobs get are deliberately wrong, so any use of them would show."""
     for table, column, wrong in (("documents", "lang", F.lit("wrong")), ("labels", "toxic", 1 - F.col("toxic"))):
         rows = lake.spark.read.parquet(str(supplied.data / f"{table}.parquet"))
-        rows.withColumn(column, F.when(held_out(), wrong).otherwise(rows[column])).write.parquet(f"{lake.data}/{table}.parquet")
+        spoiled = rows.withColumn(column, F.when(held_out(), wrong).otherwise(rows[column]))
+        spoiled.write.parquet(str(lake.data / f"{table}.parquet"))
     languages = pd.DataFrame(lake.rows(jobs.language_id)).merge(pd.DataFrame(supplied.table("documents")))
     assert (languages.lang_pred == languages.lang)[languages.held_out].mean() >= 0.98
     assert languages.score.between(0, 1).all() and languages.held_out.mean() == pytest.approx(0.25, abs=0.02)

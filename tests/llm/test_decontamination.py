@@ -13,7 +13,8 @@ from vulnlake.llm.decontamination import drop_contaminated, find_leaks
 from vulnlake.llm.qgram_filter import PassageIndex, Tolerance
 
 ITEM, SHORT_ITEM = prose(1, 60), "wie viele füße hat ein tausendfüßler wirklich"
-ITEMS = [(1, ITEM), (1, ITEM), (None, f"¿{SHORT_ITEM}?"), (3, None), (4, "yes"), *((k, prose(k, 50)) for k in range(5, 9))]
+ITEMS = [(1, ITEM), (1, ITEM), (None, f"¿{SHORT_ITEM}?"), (3, None), (4, "yes")]
+ITEMS += [(key, prose(key, 50)) for key in range(5, 9)]
 
 
 def least_edits(window, text):
@@ -48,12 +49,13 @@ def test_the_filter_loses_no_window_within_the_edit_budget(monkeypatch, hits_at_
 
 @pytest.mark.parametrize("shard_chars", [900, 100_000])
 def test_planted_passages_are_found_with_their_place(spark, shard_chars):
-    lead, long = "Ünrelated words: ", prose(20, 200_000)
-    leaking = [lead + ITEM, ITEM.upper().replace(" ", "!!\n"), f"{ITEM[90:140]}xx{ITEM[143:200]}", f"{long} {SHORT_ITEM}"]
+    lead, long, edited = "Ünrelated words: ", prose(20, 200_000), f"{ITEM[90:140]}xx{ITEM[143:200]}"
+    leaking = [lead + ITEM, ITEM.upper().replace(" ", "!!\n"), edited, f"{long} {SHORT_ITEM}"]
     docs = documents(spark, [*leaking, ITEM[:60], ITEM[60:120], "yes", *ODD_TEXTS])
     searched = find_leaks(docs, spark.createDataFrame(ITEMS, "item_id bigint, text string"), shard_chars=shard_chars)
     found = {key: leaks for key, leaks in searched.select("row.doc_id", "leaks").collect() if leaks}
-    assert {key: [leak.item_id for leak in leaks] for key, leaks in found.items()} == {0: [1], 1: [1], 2: [1], 3: [None]}
+    items = {key: [leak.item_id for leak in leaks] for key, leaks in found.items()}
+    assert items == {0: [1], 1: [1], 2: [1], 3: [None]}
     assert tuple(found[0][0])[:3] == (1, 0, 1.0) and leaking[0][found[0][0].start : found[0][0].end] == ITEM
     assert found[2][0].edits == 3 and found[3][0].start == len(long) + 1
 

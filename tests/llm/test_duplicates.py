@@ -45,7 +45,8 @@ def test_one_row_of_equal_texts_is_kept_and_only_suspects_are_hashed(spark):
 
 
 def test_dropping_copies_keeps_whole_rows(spark):
-    assert kept(drop_duplicates(documents(spark, COPIES))) == sorted((COPIES[at] for at in (1, 4, 5, 6, 7, 9, 11, 12)), key=repr)
+    firsts = [COPIES[at] for at in (1, 4, 5, 6, 7, 9, 11, 12)]
+    assert kept(drop_duplicates(documents(spark, COPIES))) == sorted(firsts, key=repr)
 
 
 def shingles(text):
@@ -91,7 +92,7 @@ def test_dropping_near_copies_keeps_one_whole_row_of_each_group_and_all_blank_te
 
 def test_the_tree_finds_exactly_the_points_whose_bound_is_high_enough():
     draw = np.random.default_rng(0)
-    sets = [np.unique(draw.integers(0, 60, draw.integers(1, 200)).astype(np.uint64) * np.uint64(7919)) for _ in range(700)]
+    sets = [np.unique(draw.integers(0, 60, size) * 7919).astype(np.uint64) for size in draw.integers(1, 200, 700)]
     points = count_vectors(sets).astype(np.int64)
     tree, sizes = CountTree(count_vectors(sets)), points.sum(axis=1)
     assert len(tree.levels) == 2

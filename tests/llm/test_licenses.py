@@ -22,7 +22,7 @@ STATEMENTS = {
     "BSD-3-Clause or the MIT license": ["bsd-3-clause", "mit"],
     "Kaffee mit Milch; submit license; MİT license; the general public licensed it": [],
 }
-FRAGMENTS = "GNU |Lesser |General Public License|, |version 3 |v2.1 |MIT |License |Apache-|under |CC BY|-NC |GPL |é|\n".split("|")
+FRAGMENTS = "GNU |Lesser |General Public License|, |version 3 |v2.1 |MIT |License |Apache-|under |CC BY|-NC |GPL |é|\n"
 
 
 def words_of(text):
@@ -48,7 +48,7 @@ def test_overlapping_detections_resolve_to_the_most_specific_license(spark):
 
 def test_scan_equals_brute_force(spark):
     patterns = [re.compile(rf"(?<![^ ])(?:{rule.pattern.replace('~', '[^ ]+')})(?![^ ])") for rule in RULES]
-    texts = [*ODD_TEXTS, *STATEMENTS, *mixtures(FRAGMENTS, 300, 40), *(rule.pattern for rule in RULES)]
+    texts = [*ODD_TEXTS, *STATEMENTS, *mixtures(FRAGMENTS.split("|"), 300, 40), *(rule.pattern for rule in RULES)]
     for text, scan in zip(texts, evaluate(spark, texts, scan_licenses)):
         spans = ([tuple(found.values())[:3] for found in scan[part]] for part in ("detections", "licenses"))
         assert (scan["n_words"], *spans) == brute_force(text, patterns), text

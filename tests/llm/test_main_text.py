@@ -27,7 +27,7 @@ PAGES = [
     f"<div class=a1>{LINKS}</div><div class=b2><div class=c3><h1>Title</h1>{BODY}</div><div class=d4><h3>More</h3>"
     f"<ul><li>{LINKS}<li>{LINKS}</ul></div></div><div class=e5><div class=f><b>ann</b><p>{NOISE}</p></div>"
     f"<div class=f><b>bob</b><p>{NOISE}</p></div></div><div class=g6>&copy; Example</div>",
-    f"<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td><h1>Title</h1>{A}<br><br>{B}<br>{C}<tr><td>&copy; 2020</table>",
+    f"<table><tr><td>{LINKS}<tr><td>{LINKS}<td><h1>Title</h1>{A}<br><br>{B}<br>{C}<tr><td>&copy; 2020</table>",
     f'<BODY class="has-sidebar"><FORM id=page><DIV role=navigation>{LINKS}</DIV><DIV role=main><H1>Title</H1>{BODY}'
     f'<p style="display: none">{NOISE}</p></DIV><DIV role=contentinfo>{NOISE}</DIV></FORM>',
     f"<title>Site</title><script>if (a<b) x='</p>{NOISE}'</script><!-- <p>{NOISE} --><h1 title='a>b'>Title</h1>{BODY}",
@@ -51,7 +51,9 @@ def test_odd_pages_have_a_defined_text(spark, model):
         "": "",
         f"<nav>{LINKS}</nav><footer>{A}</footer>": "",
         A: A,
-        "<article><p>1 < 2 &amp;&#x20AC; &lt;b&gt;\n\t un<b>bro</b>ken&nbsp;<i hidden>no</i>!<p": "1 < 2 &€ <b> unbroken\xa0!",
+        "<article><p>1 < 2 &amp;&#x20AC; &lt;b&gt;\n\t un<b>bro</b>ken&nbsp;<i hidden>no</i>!<p": (
+            "1 < 2 &€ <b> unbroken\xa0!"
+        ),
         "<article>" + f"<p>{C}" * 20_000: "\n".join([C] * 20_000),
         "<div>" * 20_000 + BODY: f"{A}\n{B}\n{C}",
     }

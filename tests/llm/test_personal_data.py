@@ -17,7 +17,8 @@ REDACTIONS = {
     "my mobile is 2025550143": "my mobile is [PHONE]",
     "then +1 (202) 555-0143 4111111111111111 came": "then [PHONE] [CARD] came",
     "SSN 219-09-9999, born 1984-03-12, of 12 Maple Street": "SSN [SSN], born [BIRTH_DATE], of [ADDRESS]",
-    'use password=9f8d3be313175c3ae3 and token = "0641917ea4e9feb9cda83477b57ac265"': 'use password=[SECRET] and token = "[SECRET]"',
+    "use password=9f8d3be313175c3ae3 here": "use password=[SECRET] here",
+    'token = "0641917ea4e9feb9cda83477b57ac265"': 'token = "[SECRET]"',
     "pay to DE89 3704 0044 0532 0130 00 soon": "pay to [IBAN] soon",
 }
 HARMLESS = [
@@ -26,7 +27,7 @@ HARMLESS = [
     "Set password=$PASSWORD and compare 999.300.400.500 with 0.1234567891",
     prose(0, 300),
 ]
-FRAGMENTS = ["a", "_", "@", "@b.c", ".", ".1", "255", "256", "007", "+", "+1 (", ") ", "-", " ", "é", "4111", "1111", "٣"]
+FRAGMENTS = "a|_|@|@b.c|.|.1|255|256|007|+|+1 (|) |-| |é|4111|1111|٣".split("|")
 
 
 def passes_luhn(digits):

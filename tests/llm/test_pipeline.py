@@ -2,8 +2,6 @@
 
 import hashlib
 
-import pytest
-
 import corpus_pipeline
 from tests.llm.support import documents, kept, prose
 from tests.support import rows_of
@@ -24,7 +22,8 @@ def put(lake, name, rows):
 
 
 def test_each_stage_drops_its_planted_cases_and_nothing_else(lake):
-    clean = [*((key, prose(key, 60)) for key in range(100)), (None, prose(200, 60)), (201, None), (202, prose(202, 30_000))]
+    clean = [(key, prose(key, 60)) for key in range(100)]
+    clean += [(None, prose(200, 60)), (201, None), (202, prose(202, 30_000))]
     # The insult marks made-up toxic documents.
     planted = {
         "toxicity": [(key, f"{prose(key, 30)} blockhead {prose(key + 500, 9)}") for key in range(300, 330)],

@@ -20,10 +20,8 @@ from vulnlake.llm.byte_pairs import PRE_TOKEN, BytePairCodec, RankQueue
 from vulnlake.llm.pieces import vocabulary_file
 from vulnlake.llm.token_counts import token_count
 
-FRAGMENTS = [
-    *(" ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", " ", " ", " ", "　", "▁", "́"),
-    *("the", "É", "Σ", "'s", "'", "ll", "12", "!", ";", "。", "漢字", "😀", "<|endoftext|>", "<|startoftext|>", "<s>"),
-]
+SPACINGS = [" ", " ", "  ", "\r\n", *"\n\t\x1c\x85\xa0\u1680\u2003\u2028\u3000\u2581\u0301"]
+FRAGMENTS = [*SPACINGS, *"the É Σ 's ' ll 12 ! ; 。 漢字 😀 <|endoftext|> <|startoftext|> <s>".split()]
 TEXTS = [*ODD_TEXTS, *mixtures(FRAGMENTS, 1500, 25), prose(0, 20_000), "same text", "same text"]
 
 
@@ -75,7 +73,8 @@ def library_encoding(name):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, name):
     codec, texts = BytePairCodec(spark, vocabulary_file(name)), [*TEXTS, prose(2, 6000).replace(" ", "")]
-    assert evaluate(spark, texts, codec.encode) == library_encoding(name).encode_ordinary_batch([t or "" for t in texts])
+    expected = library_encoding(name).encode_ordinary_batch([text or "" for text in texts])
+    assert evaluate(spark, texts, codec.encode) == expected
     assert evaluate(spark, texts, lambda text: codec.decode(codec.encode(text))) == [(t or "").encode() for t in texts]
 
 

@@ -34,7 +34,7 @@ CUES = {
     "footer": "footer foot ftr bottom copyright legal contentinfo colophon imprint",
     "sidebar": "aside sidebar side rail widget widgets complementary related recommended popular trending teaser tags",
     "notice": "cookie cookies consent gdpr notice alert dialog modal popup overlay disclaimer paywall notification",
-    "advert": "ad ads adv advert adverts advertisement advertising adslot adsbygoogle sponsor sponsored promo promotion",
+    "advert": "ad ads adv advert adverts advertisement advertising adslot adunit sponsor sponsored promo promotion",
     "form": "form fieldset button btn label legend newsletter subscribe signup login search",
     "social": "share sharing social follow",
     "comments": "comment comments cmt reply replies respond response responses discussion disqus thread feedback",

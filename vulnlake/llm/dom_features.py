@@ -55,18 +55,19 @@ def node_features(forest: Forest) -> np.ndarray:
 
     _, group, group_sizes = np.unique(parents << 32 | forest.styles, return_inverse=True, return_counts=True)
     siblings, alike = of_children(1)[parents], group_sizes[group]
+    paragraphs_beside = of_children(kinds == KIND["paragraph"])[parents]
     before = np.cumsum(forest.chars) - forest.chars
     page_chars = np.maximum(chars[root], 1)
-    features = [
-        *(kinds == kind for kind in KIND.values()),
-        *(forest.above((forest.cues & cue > 0) & ~holds(core)) for cue in CUE.values()),
-        *(is_boilerplate, is_content, boilerplate_above, apart, articles_above),
-        *(chars, runs, link_density, chars / (tags + 1), chars / np.maximum(runs, 1), chars / page_chars),
-        *(depth, depth - junction_depth, depth[core] - junction_depth, forest.above(is_container & ~holds(core))),
-        *(siblings, alike, chars[parents] / np.maximum(siblings, 1), chars / np.maximum(chars[parents], 1)),
-        *(link_density[parents], kinds[parents], forest.above((alike > 1) & is_container & ~holds(core))),
-        *((before - before[root]) / page_chars, nodes < headline, nodes >= ends[core]),
-        *(holds(core), lies_in(core), holds(headline), lies_in(headline), lies_in(story), story == root),
-        *(lies_in(article) & (article != root), article != root, link_density[story], forest.above(link_density > 0.5)),
-    ]
-    return np.array(features, np.float32).T
+    names = [forest.above((forest.cues & cue > 0) & ~holds(core)) for cue in CUE.values()]
+    names += [is_boilerplate, is_content, boilerplate_above, apart, articles_above, kinds[parents]]
+    names += [kinds == kind for kind in KIND.values()]
+    densities = [chars, runs, chars / (tags + 1), chars / np.maximum(runs, 1), chars / page_chars]
+    densities += [link_density, link_density[parents], link_density[story], forest.above(link_density > 0.5)]
+    depths = [depth, depth - junction_depth, depth[core] - junction_depth, forest.above(is_container & ~holds(core))]
+    company = [siblings, chars[parents] / np.maximum(siblings, 1), chars / np.maximum(chars[parents], 1)]
+    company += [alike, alike[parents], paragraphs_beside, paragraphs_beside[parents]]
+    company += [forest.above((alike > 1) & is_container & ~holds(core))]
+    places = [(before - before[root]) / page_chars, nodes < headline, nodes >= ends[core], holds(core), lies_in(core)]
+    places += [holds(headline), lies_in(headline), lies_in(story), story == root, lies_in(story) & (story != root)]
+    places += [lies_in(article) & (article != root), article != root]
+    return np.array([*names, *densities, *depths, *company, *places], np.float32).T

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DRAWS = 1 << 40
-BINS, DAMPING, ROW_SHARE, FEATURE_SHARE = 32, 1.0, 0.4, 0.6
+BINS, DAMPING, ROW_SHARE, FEATURE_SHARE = 32, 4.0, 0.4, 0.6
 
 
 def draw(*columns: Column | str) -> Column:

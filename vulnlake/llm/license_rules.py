@@ -22,7 +22,8 @@ _PUBLIC = f"public {_LICENSE}"
 _LATER = "(?:or (?:at your option )?(?:any )?(?:later|newer)(?: version)?)"
 _CC_VERSION = "(?: [1-4] [05])?"
 _ATTRIBUTION = "creative commons attribution"
-_NC, _ND, _SA = "(?:non commercial|noncommercial)", "(?:no |no)deriv(?:s|atives|ative works)", "(?:share alike|sharealike)"
+_NC, _SA = "(?:non commercial|noncommercial)", "(?:share alike|sharealike)"
+_ND = "(?:no |no)deriv(?:s|atives|ative works)"
 
 # Sentences from the texts and standard notices of the licenses.
 _WORDING = [
@@ -178,7 +179,7 @@ _VERSIONED_NAMES = [
     ("cc-by-sa", "namensnennung", "namensnennung weitergabe unter gleichen bedingungen"),
     ("cc-by-nc", "namensnennung", "namensnennung (?:nicht |nicht)kommerziell"),
     ("cc-by-sa", "partage", "attribution partage dans les mêmes conditions"),
-    ("cc-by-nc", "commerciale", "attribution pas d[’]?(?: )?utilisation commerciale"),
+    ("cc-by-nc", "commerciale", "attribution pas (?:d |d’)utilisation commerciale"),
     ("cc-by-sa", "compartirigual", "(?:atribución|reconocimiento) compartirigual"),
     ("cc-by-nc", "nocomercial", "(?:atribución|reconocimiento) nocomercial"),
     ("cc0", "cc0", "cc0(?: 1 0)?"),

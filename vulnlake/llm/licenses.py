@@ -34,7 +34,7 @@ def _rule_table(rules: Sequence[Rule]) -> Column:
     def on_numbered_words(pattern: str) -> str:
         return f" (?:{pattern})".replace("~", r"\S++").replace(" ", r" \d++:") + "(?= )"
 
-    rows = [{**rule._asdict(), "priority": at, "regex": on_numbered_words(rule.pattern)} for at, rule in enumerate(rules)]
+    rows = [dict(rule._asdict(), priority=at, regex=on_numbered_words(rule.pattern)) for at, rule in enumerate(rules)]
     return constant(rows, _RULE_TYPE)
 
 

@@ -18,7 +18,7 @@ from vulnlake.llm.dom_features import node_features
 from vulnlake.llm.learning import BoostedTrees, bounded_sample
 from vulnlake.session import checkpointed
 
-MAX_NODES, TREES, DEPTH = 60_000, 80, 6
+MAX_NODES, TREES, DEPTH = 80_000, 90, 5
 PAGE_BLOCK_BYTES = 1 << 20
 
 

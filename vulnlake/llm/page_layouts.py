@@ -109,6 +109,7 @@ class _Layout:
             lambda: f"<figure><img>{self._tagged('figcaption', 10, 120)}</figure>": 0.5,
             lambda: self._part(self.random.choice(["advert", "sidebar", "form", "hidden", "notice"]), True): 3,
             lambda: self._box(None, self._links(70), False): 0.4,
+            lambda: self._box("advert", self._words(10, 120), False): 1.5 * paragraph.startswith("<p>"),
         }
         return self.random.choices(list(kinds), list(kinds.values()))[0]()
 
@@ -138,13 +139,18 @@ class _Layout:
         kinds = {self._framed: 90, bare: 6, lambda: self._tagged("p span span div", 3, 4000): 4}
         return f'<body {LABEL_ATTRIBUTE}="1">{self.random.choices(list(kinds), list(kinds.values()))[0]()}'
 
+    def _wrapped(self, inner: str) -> str:
+        """A wrapper may carry a misleading name, as "with-sidebar" does."""
+        cue = self.random.choices([None, "content", "sidebar"], [10, 6, self.tag_share == 0])[0]
+        return self._maybe(0.5, lambda: self._box(cue, inner)) or inner
+
     def _framed(self) -> str:
-        """Wrappers may carry a misleading name, as "with-sidebar" does, and some pages have no article at all."""
+        """Some of the pages that name all their parts have no article at all."""
         middle = self._maybe(0.93 if self.name_share == 1 else 1, lambda: self._box("content", self._article()))
-        for extras in (self._parts(advert=0.2, comments=0.4, form=0.1), self._parts(sidebar=0.6, advert=0.2)):
-            middle = middle + extras if "comment" in extras or self.random.random() < 0.8 else extras + middle
-            cue = self.random.choices([None, "content", "sidebar"], [10, 6, self.tag_share == 0])[0]
-            middle = self._maybe(0.5, lambda: self._box(cue, middle)) or middle
+        middle = self._wrapped(middle + self._parts(advert=0.2, comments=0.5, form=0.1))
+        columns = [middle, self._parts(sidebar=0.7, advert=0.2)][:: self.random.choice([1, 1, -1])]
+        layout = self.random.choices(["{}{}", "<table><tr><td>{}</td><td>{}</td></tr></table>"], [6, 1])[0]
+        middle = self._wrapped(layout.format(*columns))
         top = self._parts(notice=0.3, header=0.7, menu=0.7, advert=0.4) + self._parts(True, hidden=0.1)
         page = top + middle + self._parts(form=0.15, footer=0.9, notice=0.15)
         return self._maybe(0.3, lambda: self._box(self.random.choices([None, "form"], [8, 1])[0], page)) or page

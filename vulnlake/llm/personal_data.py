@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,23 @@ _FOUND = "array<struct<kind: string, start: bigint, end: bigint, probability: do
 _FOUND_FIELDS = dict(kind=pa.string(), start=pa.int64(), end=pa.int64(), probability=pa.float64(), proven=pa.bool_())
 
 
+class _Found(NamedTuple):
+    kind: str
+    start: int
+    end: int
+    probability: float
+    proven: bool
+
+
+def _selected(rated: list[_Found], text_length: int) -> list[_Found]:
+    taken, chosen = np.zeros(text_length, bool), []
+    for span in sorted(rated, key=lambda span: (not span.proven, -span.probability, span.start - span.end)):
+        if span.proven or not taken[span.start : span.end].all():
+            taken[span.start : span.end] = True
+            chosen.append(span)
+    return sorted(chosen, key=lambda span: (KINDS.index(span.kind), span.start, span.end))
+
+
 def _portions(finder: Finder) -> Iterator[tuple[tuple[int, ...], tuple[Span, ...], np.ndarray]]:
     candidates = finder.candidates()
     while portion := list(islice(candidates, CANDIDATES_AT_ONCE)):
@@ -39,7 +57,8 @@ def _labelled_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         truth = [{Span(**span) for span in spans or () if span} for spans in batch["spans"].to_pylist()]
         for rows, spans, features in _portions(Finder(batch["text"])):
             labels = [span in truth[row] for row, span in zip(rows, spans)]
-            yield pa.record_batch({"kind": [span.kind for span in spans], "features": as_lists(features), "label": labels})
+            kinds = [span.kind for span in spans]
+            yield pa.record_batch({"kind": kinds, "features": as_lists(features), "label": labels})
 
 
 def _cheapest_threshold(probabilities: np.ndarray, labels: np.ndarray) -> float:
@@ -52,9 +71,9 @@ def _cheapest_threshold(probabilities: np.ndarray, labels: np.ndarray) -> float:
     return min((step / 20 for step in range(4, 20)), key=cost)
 
 
-def _masked(text: str, found: list[tuple]) -> str:
+def _masked(text: str, found: list[_Found]) -> str:
     parts, done = [], 0
-    for kind, start, end, *_ in sorted(found, key=lambda span: (span[1], -span[2])):
+    for kind, start, end, *_ in sorted(found, key=lambda span: (span.start, -span.end)):
         if start >= done:
             parts += [text[done:start], f"[{kind.upper()}]"]
         done = max(done, end)
@@ -73,8 +92,8 @@ class PersonalDataModel:
     def fit(cls, annotated: DataFrame, max_candidates: int = MAX_CANDIDATES) -> PersonalDataModel:
         """Learn from at most `max_candidates` candidates, drawn by hash, in rows of (text, spans(kind, start, end))."""
         texts = checkpointed(annotated.select(whole_text("text").alias("text"), "spans"))
-        rated = checkpointed(texts.mapInArrow(_labelled_candidates, "kind string, features array<float>, label boolean"))
-        sample = bounded_sample(rated, max_candidates, "features", "label").toArrow()
+        rated = texts.mapInArrow(_labelled_candidates, "kind string, features array<float>, label boolean")
+        sample = bounded_sample(checkpointed(rated), max_candidates, "features", "label").toArrow()
         if len(sample) < CALIBRATION_STRIDE:
             raise InputError("The annotated texts have too few candidates to learn from.")
         kinds, features, labels = sample["kind"].to_numpy(), as_matrix(sample["features"]), sample["label"].to_numpy()
@@ -85,24 +104,15 @@ class PersonalDataModel:
         chances = calibration(margins)
         return cls(trees, calibration, {k: _cheapest_threshold(chances[kinds == k], labels[kinds == k]) for k in KINDS})
 
-    def _found(self, texts: pa.Array) -> list[list[tuple]]:
+    def _found(self, texts: pa.Array) -> list[list[_Found]]:
         finder, rated = Finder(texts), defaultdict(list)
         for row, span in finder.proven():
-            rated[row].append((*span, 1.0, True))
+            rated[row].append(_Found(*span, 1.0, True))
         for rows, spans, features in _portions(finder):
             for row, span, chance in zip(rows, spans, self.calibration(self.trees.margins(features)).tolist()):
                 if chance >= self.thresholds[span.kind]:
-                    rated[row].append((*span, chance, False))
-        found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for row, spans in rated.items():
-            taken = np.zeros(len(finder.texts[row]), bool)
-            for span in sorted(spans, key=lambda span: (not span[4], -span[3], span[1] - span[2])):
-                _, start, end, _, is_proven = span
-                if is_proven or not taken[start:end].all():
-                    taken[start:end] = True
-                    found[row].append(span)
-            found[row].sort(key=lambda span: (KINDS.index(span[0]), span[1:3]))
-        return found
+                    rated[row].append(_Found(*span, chance, False))
+        return [_selected(rated[row], len(finder.texts[row])) if row in rated else [] for row in range(len(texts))]
 
     def find(self, text: Column | str) -> Column:
         """The spans (kind, start, end, probability, proven) of a whole text of any length, by kind and then by start.
@@ -111,8 +121,11 @@ class PersonalDataModel:
         number is proven and always listed. Other candidates above their kind's threshold are taken likeliest first,
         unless earlier spans already cover them. A null or empty text has none. Nothing is shuffled.
         """
-        spans = block_function(lambda: lambda block: pa.array(self._found(block), pa.list_(pa.struct(_FOUND_FIELDS))), _FOUND)
-        return spans(whole_text(text))
+
+        def spans(block: pa.Array) -> pa.Array:
+            return pa.array(self._found(block), pa.list_(pa.struct(_FOUND_FIELDS)))
+
+        return block_function(lambda: spans, _FOUND)(whole_text(text))
 
     def redact(self, text: Column | str) -> Column:
         """The text with each span of `find` replaced by its kind, as in "[EMAIL]"; overlapping spans become one."""

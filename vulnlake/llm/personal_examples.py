@@ -23,16 +23,22 @@ _ALPHABETS = {
 }
 # Forms that are personal wherever they stand. The part between « and » is the span, if they are given.
 _PERSONAL = {
-    "email": ["{a5}.{a6}@{a6}.com", "{a3}é{a2}@{a5}ü.de", "{a6} [at] {a5} [dot] org", "{a4}(at){a7}.net", "{a5} at {a6} dot com"],
+    "email": [
+        "{a5}.{a6}@{a6}.com", "{a3}é{a2}@{a5}ü.de", "{a6} [at] {a5} [dot] org", "{a4}(at){a7}.net",
+        "{a5} at {a6} dot com", "{a6}.{d2} [at] {a4}{d1} [dot] {a7} [dot] com",
+    ],
     "ip": ["{o}.{o}.{o}.{o}", "2001:{h3}:{h4}::{h4}:{h3}", "2{h3}:{h4}:{h4}:{h4}:{h4}:{h4}:{h4}:{h4}"],
-    "card": ["4{d15}", "5{d15}", "4{d3} {d4} {d4} {d4}", "5{d3}-{d4}-{d4}-{d4}", "37{d2} {d6} {d5}", "{d3}-{d4} «4{d15}»"],
+    "card": [
+        "4{d15}", "5{d15}", "4{d3} {d4} {d4} {d4}", "5{d3}-{d4}-{d4}-{d4}", "37{d2} {d6} {d5}", "{d3}-{d4} «4{d15}»",
+        "«4{d15}» {d2}.{d1}",
+    ],
     "phone": [
-        *("+1 ({n1}{d2}) {d3}-{d4}", "«+1 ({n1}{d2}) {d3}-{d4}» {d9}{d9}{d5}", "+{n2} {d2} {d4} {d4}", "+{n2}{d10}"),
-        *("({n1}{d2}) {d3}-{d4}", "{n1}{d2}-{d3}-{d4}", "{n1}{d2}.{d3}.{d4}", "0{n1} {d2} {d2} {d2} {d2}"),
+        "+1 ({n1}{d2}) {d3}-{d4}", "«+1 ({n1}{d2}) {d3}-{d4}» {d23}", "+{n2} {d2} {d4} {d4}", "+{n2}{d10}",
+        "({n1}{d2}) {d3}-{d4}", "{n1}{d2}-{d3}-{d4}", "{n1}{d2}.{d3}.{d4}", "0{n1} {d2} {d2} {d2} {d2}",
     ],
     "secret": [
-        *("AKIA{U16}", "ghp_{b36}", "AIza{b35}", "sk-{b40}", "xoxb-{d11}-{b24}", "eyJ{b20}.eyJ{b40}.{b43}"),
-        *("password=«{h18}»", "password: «{a6}{d3}!»", 'token = "«{h40}»"', "api_key='«{b32}»'", "pwd=«{b9}»"),
+        "AKIA{U16}", "ghp_{b36}", "AIza{b35}", "sk-{b40}", "xoxb-{d11}-{b24}", "eyJ{b20}.eyJ{b40}.{b43}",
+        "password=«{h18}»", "password: «{a6}{d3}!»", 'token = "«{h40}»"', "api_key='«{b32}»'", "pwd=«{b9}»",
     ],
     "ssn": ["{n1}{d2}-{d2}-{d4}"],
     "iban": ["DE00{d18}", "FR00 {d4} {d4} {d4} {d4} {d4} {d3}", "GB00 WEST {d4} {d4} {d4} {d2}"],
@@ -43,14 +49,17 @@ _AMBIGUOUS = {
     "phone": ["{n1}{d9}", "{n1}{d2} {d3} {d4}", "0{n2} {d7}", "0{n3}/{d6}"],
     "secret": ["{h32}", "{h40}", "{h64}", "{b28}"],
     "ssn": ["{d9}", "{d3} {d2} {d4}"],
-    "birth_date": ["19{d2}-0{n1}-1{d1}", "1{d1}.0{n1}.20{d2}", "{n1}/2{d1}/19{d2}", "March {n1}, 19{d2}", "{n1} May 20{d2}"],
+    "birth_date": [
+        "19{d2}-0{n1}-1{d1}", "1{d1}.0{n1}.20{d2}", "{n1}/2{d1}/19{d2}", "March {n1}, 19{d2}", "{n1} May 20{d2}",
+    ],
 }
 _HARMLESS = [
-    *("{d13}", "{d16}", "{d19}", "978{d10}", "{d4} {d4} {d4} {d4} {d4}", "19{d2} 19{d2} 20{d2}", "0.{d10}", "0{d1}.{d2}"),
-    *("{h8}-{d4}-{d4}-{d4}-{h12}", "{n3}{d1}.{n3}.{d3}.{n3}", "{d1}.{d1}.{d2}.{d1}.{d3}.{d1}", "9{d2}.{d3}.{d3}.{d3}"),
-    *("1{d1}:{d2}:{d2}", "{a5}@{a6}", "{a4}@{n1}x", "{a6} at {a5}.{a4}", "{a22}{d1}", "{a9}/{a6}/{a7}{d2}", "AB{d2}{U12}"),
-    *("password=$PASSWORD", "token = None", "password: <your-password>", "secret = {a6}({a3})", "token: {a7}", "pwd=xxxxxx"),
-    *("sk-{a6}-{a5}-{a7}", "{a3}{d10}{a2}", "{d3}-{d3}-{d4}-{d5}"),
+    "{d13}", "{d16}", "4{d15}", "{d19}", "978{d10}", "{d4} {d4} {d4} {d4} {d4}", "19{d2} 19{d2} 20{d2}", "0.{d10}",
+    "0{d1}.{d2}", "{h8}-{d4}-{d4}-{d4}-{h12}", "{n3}{d1}.{n3}.{d3}.{n3}", "{d1}.{d1}.{d2}.{d1}.{d3}.{d1}",
+    "9{d2}.{d3}.{d3}.{d3}", "1{d1}:{d2}:{d2}", "{a5}@{a6}", "{a4}@{n1}x", "{a6} at {a5}.{a4}", "{a22}{d1}",
+    "{a9}/{a6}/{a7}{d2}", "AB{d2}{U12}", "password=$PASSWORD", "token = None", "password: <your-password>",
+    "secret = {a6}({a3})", "token: {a7}", "pwd=xxxxxx", "sk-{a6}-{a5}-{a7}", "{a3}{d10}{a2}", "{d3}-{d3}-{d4}-{d5}",
+    "+{n1} {d3} {d3}", "+{n2}{d5}", "20{d2}-0{n1}-2{d1} 1{d1}:{d2}",
 ]
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -75,7 +84,8 @@ def _sentence(seed: int) -> dict:
     draws = random.Random(seed)
 
     def filler(most: int) -> str:
-        return "".join("".join(draws.choices("aeinrstuhl", k=draws.randint(2, 8))) + " " for _ in range(draws.randint(0, most)))
+        words = (draws.choices("aeinrstuhl", k=draws.randint(2, 8)) for _ in range(draws.randint(0, most)))
+        return "".join("".join(word) + " " for word in words)
 
     def cue(kind: str) -> str:
         return draws.choice(CUE_WORDS[kind].split()) + draws.choice([": ", " ", " "]) + filler(2)
@@ -88,7 +98,8 @@ def _sentence(seed: int) -> dict:
     announcement = cue(kind) if is_announced else cue("harmless") * (not is_personal and draws.random() < 0.5)
     lead, value = filler(8) + announcement + lead, _with_check_digits(kind, value)
     span = {"kind": kind, "start": len(lead), "end": len(lead) + len(value)}
-    return {"text": lead + value + tail + draws.choice([" ", " ", ", ", "\n"]) + filler(6), "spans": [span] * is_personal}
+    tail += draws.choice([" ", " ", ", ", ". ", "\n"]) + filler(6)
+    return {"text": lead + value + tail, "spans": [span] * is_personal}
 
 
 def generated_sentences(spark: SparkSession, count: int = 12_000) -> DataFrame:

@@ -58,7 +58,8 @@ def luhn_sum(digits: list[int]) -> int:
 
 def iban_remainder(text: str) -> int:
     """1 for a valid account number."""
-    return int("0" + "".join(str(int(char, 36)) for char in text[4:] + text[:4] if char.isascii() and char.isalnum())) % 97
+    numbers = (str(int(char, 36)) for char in text[4:] + text[:4] if char.isascii() and char.isalnum())
+    return int("0" + "".join(numbers)) % 97
 
 
 def _is_well_formed(kind: str, text: str) -> bool:
@@ -92,7 +93,11 @@ GENERATORS = _generators(
     ("email", r"(?i)[\[({<]at[\])}>]| @ | dot ", rf"(?<![\w.-])[\w.-]{{1,64}}+{_AT}[\w-]++(?:{_DOT}[\w-]++){{1,4}}"),
     ("ip", r"\d\.\d+\.\d+\.\d", r"(?<![0-9])(?=(?P<value>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![0-9]))[0-9]"),
     ("ip", r":[0-9A-Fa-f]{0,4}:", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])"),
-    ("card", r"\d([ .-]?\d){12}", r"(?<![0-9])(?=(?P<value>[0-9]{4}([ .-])[0-9]{4,6}(?:\2[0-9]{4,5}){1,2}|[0-9]{13,19})\b)[0-9]"),
+    (
+        "card",
+        r"\d([ .-]?\d){12}",
+        r"(?<![0-9])(?=(?P<value>[0-9]{4}([ .-])[0-9]{4,6}(?:\2[0-9]{4,5}){1,2}|[0-9]{13,19})\b)[0-9]",
+    ),
     ("phone", r"\+\d", r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ ./-]?[0-9]{2,4}){2,4}(?![0-9])"),
     ("phone", r"\d{3}[ .-]?\d{4}", r"(?<![0-9])(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"),
     ("phone", r"0\d+[ ./-]\d\d", r"0(?<![0-9]0)[0-9]{1,4}(?:[ ./-][0-9]{2,8}){1,4}(?![0-9])"),
@@ -126,7 +131,8 @@ class Finder:
         for number, (kind, hint, pattern) in enumerate(generators):
             group = pattern.groupindex.get("value", 0)
             for row in self.rows[np.flatnonzero(pc.match_substring_regex(self.hinted, hint))].tolist():
-                yield from ((row, number, Span(kind, *match.span(group))) for match in pattern.finditer(self.texts[row]))
+                for match in pattern.finditer(self.texts[row]):
+                    yield row, number, Span(kind, *match.span(group))
 
     def proven(self) -> Iterator[tuple[int, Span]]:
         """(row, span) for each kind's leftmost strict matches that pass its check."""

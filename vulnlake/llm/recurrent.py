@@ -69,7 +69,8 @@ class Network(NamedTuple):
         # Units start with memories of different lengths.
         inputs[:, 0] -= np.linspace(0, 1.5, width)
         inputs[:, 0, PADDING] = -100
-        recurrence, outputs = (random.normal(0, 0.5 / width**0.5, (2, *shape, width)) for shape in ((3, width), [classes]))
+        recurrence = random.normal(0, 0.5 / width**0.5, (2, 3, width, width))
+        outputs = random.normal(0, 0.5 / width**0.5, (2, classes, width))
         return cls(*(part.astype(np.float32) for part in (inputs, recurrence, outputs, np.zeros((classes, 1)))))
 
     @classmethod
