@@ -55,7 +55,8 @@ def test_more_rules_than_fit_one_pass_give_the_same_hits(with_rules):
 
 def test_rules_that_repeat_a_group_survive_a_very_long_line(with_rules):
     literal = '"' + "a\\n" * 14_000 + '"'
-    with_rules.put("source_files", [*FILES, source_file(4, "a.js", f'run(x)\nx = {literal}\n"open\n"k"\v"K" // checked')])
+    long_file = source_file(4, "a.js", f'run(x)\nx = {literal}\n"open\n"k"\v"K" // checked')
+    with_rules.put("source_files", [*FILES, long_file])
     with_rules.put(
         "scan_rules",
         [

@@ -219,7 +219,7 @@ def test_paired_model_scan_names_only_its_hits(result, supplied):
 def test_scanner_accuracy(result, supplied):
     snippets = pd.DataFrame(supplied.table("code_samples"))[["sample_id", "code"]]
     trained = result("two_stage_training").merge(snippets).set_index("sample_id").sort_index()
-    scanners = {name: rows.set_index("sample_id").sort_index() for name, rows in result("scanner_accuracy").groupby("scanner")}
+    scanners = dict(list(result("scanner_accuracy").set_index("sample_id").sort_index().groupby("scanner")))
     by_rules = trained.code.map(lambda code: any(map(brute_force.ANY_LINE_RULE.search, code.split("\n"))))
     harmless = is_harmless_xss(trained.code, trained.predicted_cwe, trained.cwe_confidence)
     assert (scanners["ci_rule_scan"].flagged == by_rules).all()

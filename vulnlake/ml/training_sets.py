@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -135,7 +134,7 @@ def training_sets(rows: DataFrame, keys: Sequence[str], held_out: Sequence[int])
     if not sizes:
         raise InputError("There are no labelled rows to train on.")
     if len(sizes) > MAX_CLASSES_TIMES_FOLDS:
-        raise InputError(f"The labels are too many to be classes: over {MAX_CLASSES_TIMES_FOLDS} in all folds together.")
+        raise InputError(f"The labels are too many to be classes: over {MAX_CLASSES_TIMES_FOLDS} in all folds.")
     classes = Classes(sorted({size.label for size in sizes}), rows.schema["label"].dataType.simpleString())
     terms = rows.schema["terms"].metadata["width"] if "terms" in rows.columns else 0
     inputs = ModelInputs(rows.select(F.size("numeric")).first()[0], terms)

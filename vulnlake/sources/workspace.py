@@ -70,7 +70,8 @@ class Workspace:
 
     def state(self, *tables: str) -> dict[str, list[int]]:
         """Where the named input tables are and how they stand, to tell later whether they have changed."""
-        return {(self.data / name).qualified_path(): (self.data / name).fingerprint() for name in self._entries(*tables)}
+        places = [self.data / name for name in self._entries(*tables)]
+        return {place.qualified_path(): place.fingerprint() for place in places}
 
     def source_paths(self) -> DataFrame:
         """Every row of `source_files` with its place and time alone, for which no file of a checkout is opened."""
