@@ -47,7 +47,7 @@ def test_stage_two_runs_only_under_the_condition_that_stage_one_found_something(
     scored = TwoStageModel.load(supplied.latest("two_stage_training")).score(table("code_samples"), named_from=0.5)
     plan = plan_of(scored.select("probability", "top_cwe", "cwe_confidence"))
     assert len(re.findall(r"CASE WHEN \(probability#\d+ >= 0.5\) THEN UDF\(UDF\(features", plan)) == 1
-    assert plan.count("UDF(features") == 2
+    assert plan.count("UDF(UDF(") == 2
 
 
 def test_classes_are_numbered_within_slices(table):
