@@ -20,6 +20,13 @@ WEB = (".py", ".js", ".java", ".php")
 GETTER = r"\s*public\s+\w+\s+get\w+\(\)\s*\{\s*return\s+\w+;\s*\}\s*(?:\n|\Z)"
 
 
+@pytest.fixture(scope="module", autouse=True)
+def trained(result):
+    """The larger models are shared with the training tests. The scans train the other two themselves."""
+    for job in ("two_stage_training", "segment_model_training", "snippet_model_comparison", "c_detector_training"):
+        result(job)
+
+
 @pytest.fixture(scope="module")
 def windows(supplied):
     def cut(endings, size, step):
