@@ -81,6 +81,8 @@ def blocks(values: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Slices of at most `limit` bytes of text, or elements of lists. A larger value is a slice of its own."""
     if len(values):
         yield from (values[run] for run in bounded_runs(_offsets(values), limit))
+    # Workers outlive their tasks, and would otherwise sit on what the largest block once needed.
+    pa.default_memory_pool().release_unused()
 
 
 def block_function(prepare: Callable[[], Transform], returns: str, limit: int = BLOCK_BYTES) -> Callable[..., Column]:
