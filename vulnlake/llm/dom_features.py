@@ -69,5 +69,7 @@ def node_features(forest: Forest) -> np.ndarray:
     company += [forest.above((alike > 1) & is_container & ~holds(core))]
     places = [(before - before[root]) / page_chars, nodes < headline, nodes >= ends[core], holds(core), lies_in(core)]
     places += [holds(headline), lies_in(headline), lies_in(story), story == root, lies_in(story) & (story != root)]
-    places += [lies_in(article) & (article != root), article != root]
+    places += [lies_in(article) & (article != root), article != root, depth[core] - depth[story]]
+    under_headline = forest.above(beside_headline & holds(core)) > 0
+    places += [is_headline[headline], under_headline, under_headline & (apart == 0), lies_in(core) & (apart == 0)]
     return np.array([*names, *densities, *depths, *company, *places], np.float32).T

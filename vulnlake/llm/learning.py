@@ -78,7 +78,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float = 0.25) -> BoostedTrees:
-        """Newton boosting of the logistic loss; each tree sees a seeded share of the rows and of the features."""
+        """Newton boosting towards labels from 0 to 1; each tree sees a seeded share of the rows and features."""
         random, features = np.random.default_rng(0), features.astype(np.float32)
         edges = np.full((features.shape[1], BINS), np.inf, np.float32)
         for own, values in zip(edges, features.T):

@@ -19,6 +19,8 @@ from vulnlake.llm.learning import BoostedTrees, bounded_sample
 from vulnlake.session import checkpointed
 
 MAX_NODES, TREES, DEPTH = 80_000, 90, 5
+# Labels are drawn in from 0 and 1. Plain nodes then keep their weight, and a few ambiguous ones cannot overrule them.
+LABEL_DOUBT = 0.03
 PAGE_BLOCK_BYTES = 1 << 20
 
 
@@ -60,7 +62,8 @@ class MainTextModel:
         sample = bounded_sample(nodes, max_nodes, "features", "label").toArrow()
         if not len(sample):
             raise InputError("There are no annotated pages to learn from.")
-        return cls(BoostedTrees.fit(as_matrix(sample["features"]), sample["label"].to_numpy(), TREES, DEPTH))
+        targets = np.where(sample["label"].to_numpy(), 1 - LABEL_DOUBT, LABEL_DOUBT)
+        return cls(BoostedTrees.fit(as_matrix(sample["features"]), targets, TREES, DEPTH))
 
     def _main_texts(self, pages: pa.Array) -> pa.Array:
         forest = Forest.of(as_objects(pages))

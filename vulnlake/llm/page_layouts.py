@@ -100,8 +100,13 @@ class _Layout:
         def row() -> str:
             return "<tr>" + self._some(2, 3, lambda: self._tagged("td", 2, 40)) + "</tr>"
 
+        def named_paragraph() -> str:
+            name = self.random.choice(CUES[self.random.choice(["advert", "hidden", "notice", "social"])].split())
+            return f'<p class="{name}" {LABEL_ATTRIBUTE}="0">{self._words(10, 600)}</p>'
+
         kinds = {
             prose: 30,
+            named_paragraph: 1,
             lambda: self._tagged("h2 h3", 8, 70): 3,
             lambda: "<ul>" + self._some(2, 5, lambda: self._tagged("li", 6, 250)) + "</ul>": 2,
             lambda: f"<blockquote>{self._tagged('p span pre', 30, 500)}</blockquote>": 2,
@@ -131,12 +136,15 @@ class _Layout:
         return self._parts(True, menu=0.1, advert=0.05) + title + body + ending
 
     def page(self) -> str:
-        """A few pages have their article, or just some words, directly in the body."""
+        """A few pages have their article directly in the body, or are nothing but some paragraphs or words."""
 
         def bare() -> str:
             return self._parts(True, menu=0.5, header=0.3) + self._article() + self._parts(True, footer=0.5)
 
-        kinds = {self._framed: 90, bare: 6, lambda: self._tagged("p span span div", 3, 4000): 4}
+        def fragment() -> str:
+            return "<div>" * self.random.randrange(20) + self._some(1, 6, lambda: self._tagged("p", 10, 1500))
+
+        kinds = {self._framed: 88, bare: 6, fragment: 3, lambda: self._tagged("p span span div", 3, 4000): 3}
         return f'<body {LABEL_ATTRIBUTE}="1">{self.random.choices(list(kinds), list(kinds.values()))[0]()}'
 
     def _wrapped(self, inner: str) -> str:
