@@ -93,6 +93,20 @@ def test_insults_are_learned_from_sentences_and_seen_through_disguises(spark):
     assert kept(model.drop_toxic(documents(spark, [*stay, (1, toxic[0])]))) == stay
 
 
+def test_a_word_that_clean_texts_also_use_needs_a_second_offence(spark):
+    middles = ["blockhead"] * 30 + ["garbage scoundrel"] * 60 + ["garbage"] * 4 + [""] * 300
+    sentences = [f"{prose(key, 6)} {middle} {key:012}" for key, middle in enumerate(middles)]
+    labels = spark.createDataFrame([(key, int(key < 90)) for key in range(len(middles))], "doc_id bigint, toxic int")
+    model = ToxicityModel.fit(documents(spark, sentences), labels)
+    verdicts = {
+        "take out the garbage": False,
+        "garbage, utter garbage": True,
+        "the garbage of a scoundrel": True,
+        f"{prose(1000, 5000)} blockhead": True,
+    }
+    assert [score >= THRESHOLD for score in evaluate(spark, list(verdicts), model.score)] == list(verdicts.values())
+
+
 def test_held_out_documents_are_judged_well_without_their_labels(supplied, lake):
     """The held-out labels that the jobs get are deliberately wrong, so any use of them would show."""
     for table, column, wrong in (("documents", "lang", F.lit("wrong")), ("labels", "toxic", 1 - F.col("toxic"))):

@@ -2,13 +2,15 @@
 
 A label on a sentence or document says that some word in it offends, not which. So each labelled text is a bag of
 words: those that only toxic texts use are the positive examples, and the words of clean texts the negative ones.
-A text scores as its worst word does, so one insult is not diluted by a long text.
+A text scores as its worst word does, so one insult is not diluted by a long text. Some insults also have a harmless
+sense, as "trash" has. If the labels show that such a word alone mostly means no harm, it needs a second offence.
 """
 
 from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ WORD_CHARS, STEM_CHARS, SPELLED_FROM = 32, (5, 6, 7), 3
 TEXT_BLOCK_BYTES = 8 << 20
 
 _INNER_MARKS = r"[^\pL\pN\pM]+"
+_OFFENCE = "struct<stem: string, margin: double, backing: double>"
 _INDIFFERENT = KernelMachine(np.empty(0, np.uint32), np.empty(0, np.float32), -1.0)
 
 
@@ -80,16 +83,44 @@ def _word_bags(texts: pa.Array) -> pa.Array:
     return pc.binary_join(bags, pa.scalar(" ", texts.type))
 
 
-def _worst_margins(machine: KernelMachine, texts: pa.Array) -> np.ndarray:
-    """Each text's highest word margin. All margins of safely clean words count as -1."""
+def _highest(groups: np.ndarray, margins: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The highest margin of each group and its place. A group with only safely clean words gets -1 for both."""
+    highest, places = np.full(size, -1.0), np.full(size, -1)
+    suspect = np.flatnonzero(margins > -1)
+    np.maximum.at(highest, groups[suspect], margins[suspect])
+    winners = suspect[margins[suspect] == highest[groups[suspect]]]
+    np.maximum.at(places, groups[winners], winners)
+    return highest, places
+
+
+def _offences(machine: KernelMachine, texts: pa.Array) -> pa.StructArray:
+    """For each text the `stem` and `margin` of its worst word, and as `backing` the highest margin at another place."""
     tokens, rows = _tokens(texts)
     tokens = tokens.dictionary_encode()
     words, owners = _readings(tokens.dictionary)
-    words = words.dictionary_encode()
-    of_tokens, of_texts = np.full(len(tokens.dictionary), -1.0), np.full(len(texts), -1.0)
-    np.maximum.at(of_tokens, owners, machine.margins(as_objects(words.dictionary))[words.indices.to_numpy()])
-    np.maximum.at(of_texts, rows, of_tokens[tokens.indices.to_numpy()])
-    return of_texts
+    distinct, used = words.dictionary_encode(), tokens.indices.to_numpy()
+    of_words = machine.margins(as_objects(distinct.dictionary))[distinct.indices.to_numpy()]
+    of_tokens, readings = _highest(owners, of_words, len(tokens.dictionary))
+    of_places = of_tokens[used]
+    margins, places = _highest(rows, of_places, len(texts))
+    found, worst = places >= 0, np.zeros(len(texts), np.int64)
+    worst[found], of_places[places[found]] = readings[used[places[found]]], -1
+    stems = pc.utf8_slice_codeunits(words.take(pa.array(worst, mask=~found)), 0, min(STEM_CHARS))
+    backing, _ = _highest(rows, of_places, len(texts))
+    return pa.StructArray.from_arrays([stems, margins, backing], ["stem", "margin", "backing"])
+
+
+def _ambiguous_stems(offences: pa.StructArray, votes: np.ndarray) -> tuple[str, ...]:
+    """The stems that are a text's only offence more often in clean texts, whose votes are negative, than in toxic."""
+    stems, margins, backing = offences.flatten()
+    alone = (margins.to_numpy() > 0) & (backing.to_numpy() <= 0)
+    names, groups = np.unique(as_objects(stems.filter(alone)), return_inverse=True)
+    return tuple(names[np.bincount(groups, votes[alone]) < 0].tolist())
+
+
+def _text_margins(offences: pa.StructArray, ambiguous: tuple[str, ...]) -> np.ndarray:
+    stems, margins, backing = offences.flatten()
+    return pc.if_else(pc.is_in(stems, pa.array(ambiguous, stems.type)), backing, margins).to_numpy()
 
 
 def _word_labels(words: list[str], toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,9 +161,10 @@ def _fit_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray) -> Kern
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A kernel machine on words, and the calibration of a text's worst margin."""
+    """A kernel machine on words, the stems that do not offend alone, and the calibration of a text's margin."""
 
     machine: KernelMachine
+    ambiguous: tuple[str, ...]
     calibration: Calibration
 
     @classmethod
@@ -164,21 +196,22 @@ class ToxicityModel:
         in_toxic = vocabulary["toxic"].to_numpy()
         in_clean = vocabulary["texts"].to_numpy() - in_toxic
         if not (in_toxic.any() and in_clean.any()):
-            return cls(_INDIFFERENT, Calibration(0.0, -10.0))
+            return cls(_INDIFFERENT, (), Calibration(0.0, -10.0))
         machine = _fit_machine(vocabulary["word"].to_pylist(), in_toxic, in_clean)
 
-        margin = block_function(lambda: lambda block: pa.array(_worst_margins(machine, block)), "double")
-        scored = bounded_sample(bags.select("toxic", "family", margin("words")), 2 * max_texts_per_class, "family")
-        is_toxic, _, margins = (column.to_numpy() for column in scored.toArrow().columns)
+        offence = block_function(lambda: partial(_offences, machine), _OFFENCE)("words").alias("offence")
+        scored = bounded_sample(bags.select("toxic", "family", offence), 2 * max_texts_per_class, "family").toArrow()
+        is_toxic, offences = scored["toxic"].to_numpy(), scored["offence"].combine_chunks()
         totals = dict(known.groupBy("toxic").count().collect())
-        thinning = np.array([max(totals[label] / max_texts_per_class, 1) for label in (0, 1)])
-        return cls(machine, Calibration.fit(margins, is_toxic, thinning[is_toxic]))
+        weights = np.array([max(totals[label] / max_texts_per_class, 1) for label in (0, 1)])[is_toxic]
+        ambiguous = _ambiguous_stems(offences, np.where(is_toxic, weights, -weights))
+        return cls(machine, ambiguous, Calibration.fit(_text_margins(offences, ambiguous), is_toxic, weights))
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text of any length is toxic. A null or empty one scores like a clean one."""
 
         def scores(block: pa.Array) -> pa.Array:
-            return pa.array(self.calibration(_worst_margins(self.machine, block)))
+            return pa.array(self.calibration(_text_margins(_offences(self.machine, block), self.ambiguous)))
 
         return block_function(lambda: scores, "double", TEXT_BLOCK_BYTES)(whole_text(text))
 
