@@ -60,6 +60,27 @@ def test_planted_passages_are_found_with_their_place(spark, shard_chars):
     assert found[2][0].edits == 3 and found[3][0].start == len(long) + 1
 
 
+def test_the_parts_of_an_item_have_exactly_its_windows():
+    def windows(text):
+        return {text[at : at + 80] for at in range(len(text) - 79)}
+
+    items = [prose(seed, 14 + seed) for seed in range(100)]
+    punctuated = pa.array([item.upper().replace(" ", " -- ") for item in items])
+    for item, parts in zip(items, qgram_filter.overlapping_parts(punctuated, 170, Tolerance()).to_pylist()):
+        assert set().union(*(windows(part.strip()) for part in parts)) == windows(item)
+        assert all(min(len(item), 80) <= len(part.strip()) <= 170 for part in parts)
+
+
+def test_an_item_longer_than_a_shard_is_searched_whole(spark):
+    item = prose(30, 500)
+    benchmark = spark.createDataFrame([(1, item), (2, "ab" * 9000), (3, "?" * 9000)], "item_id bigint, text string")
+    clean = [(0, item[:60]), (1, prose(31, 100))]
+    quotes = [(2, item[at : at + 90]) for at in (*range(0, len(item) - 90, 37), len(item) - 90)]
+    searched = find_leaks(documents(spark, clean + quotes), benchmark, shard_chars=4000)
+    found = [(key, {leak.item_id for leak in leaks}) for key, leaks in searched.select("row.doc_id", "leaks").collect()]
+    assert sorted(found) == [(0, set()), (1, set()), *[(2, {1})] * len(quotes)]
+
+
 def test_clean_rows_stay_as_they_are(spark):
     benchmark = spark.createDataFrame(ITEMS, "item_id bigint, text string")
     clean, leaking = [(1, "clean"), (1, "clean"), (2, None), (None, "")], [(1, ITEM), (None, ITEM)]

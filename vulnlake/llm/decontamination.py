@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,20 +11,32 @@ from pyspark.sql import functions as F
 
 from vulnlake.errors import InputError
 from vulnlake.llm.batches import block_function, whole_text
-from vulnlake.llm.qgram_filter import PassageIndex, Tolerance
+from vulnlake.llm.qgram_filter import PassageIndex, Tolerance, overlapping_parts
 from vulnlake.session import checkpointed
 
 # At most this many characters of a benchmark are broadcast and indexed at once.
 SHARD_CHARS = 4_000_000
+PARTS_PER_SHARD = 64
 SEARCH_BLOCK_BYTES = 1 << 20
 
 
-def _shards(items: DataFrame, shard_chars: int) -> Iterator[pa.Table]:
+def _with_long_items_cut(items: DataFrame, shard_chars: int, tolerance: Tolerance) -> DataFrame:
+    """Replace each item of half a shard or more by its parts, which are small enough to be dealt evenly."""
+    part_chars = max(shard_chars // PARTS_PER_SHARD, 2 * (tolerance.window + 2))
+    if part_chars >= shard_chars // 2:
+        raise InputError(f"A shard of {shard_chars} characters is too small for windows of {tolerance.window}.")
+    cut = partial(overlapping_parts, part_chars=part_chars, tolerance=tolerance)
+    parts, is_long = block_function(lambda: cut, "array<string>")("text"), F.char_length("text") >= shard_chars // 2
+    in_parts = items.where(is_long).select("item_id", F.explode(parts))
+    return checkpointed(items.where(~is_long).union(in_parts).distinct())
+
+
+def _shards(items: DataFrame, shard_chars: int, tolerance: Tolerance) -> Iterator[pa.Table]:
     """All items, dealt by hash into as many shards as it takes for each to be measured below the bound."""
     length = F.char_length("text") + 1
     total, longest = items.agg(F.sum(length), F.max(length)).first()
     if (longest or 0) > shard_chars // 2:
-        raise InputError(f"A benchmark item is longer than half a shard of {shard_chars} characters.")
+        return _shards(_with_long_items_cut(items, shard_chars, tolerance), shard_chars, tolerance)
     count = (total or 0) // shard_chars + 1
     while True:
         shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
@@ -53,10 +66,11 @@ def find_leaks(
     Texts are searched whole, however long. A null or empty text has no leaks, null and too short items are skipped,
     a repeated item counts once, and an empty benchmark finds nothing. Each row is judged alone, so ids, repeats and
     other columns play no role. Nothing is shuffled; a benchmark of more than `shard_chars` takes one pass per shard.
+    An item of half a shard or more is searched in overlapping parts, each of which is a leak of its own with that id.
     """
     items = benchmark.select("item_id", whole_text("text").alias("text")).distinct()
     searched = docs.select(F.struct("*").alias("row"))
-    for number, shard in enumerate(_shards(items, shard_chars)):
+    for number, shard in enumerate(_shards(items, shard_chars, tolerance)):
         found = _leaks(items, shard, tolerance, whole_text(F.col("row")[text_column]))
         if number:
             searched, found = checkpointed(searched), F.concat("leaks", found)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,15 @@ class _Folded:
         return hashes
 
 
+def overlapping_parts(texts: pa.Array, part_chars: int, tolerance: Tolerance) -> pa.Array:
+    """Each text folded and cut into parts so that every window lies whole in one, even once their ends are trimmed."""
+    folded, overlap, parts = _Folded.of(texts, _folding()), tolerance.window + 2, []
+    for start, end in pairwise(folded.offsets):
+        text = folded.codes[start:end].astype("<u4").tobytes().decode("utf-32-le")
+        parts.append([text[at : at + part_chars] for at in range(0, max(len(text) - overlap, 1), part_chars - overlap)])
+    return pa.array(parts, pa.list_(pa.string()))
+
+
 class PassageIndex:
     """The q-grams of some benchmark items. Called with texts, it gives the items that leak into each."""
 
