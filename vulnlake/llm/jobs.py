@@ -1,4 +1,7 @@
-"""Jobs that apply each corpus operator to a whole table and return one row per input row."""
+"""Jobs that apply each corpus operator to a whole table and return one row per input row.
+
+With `model_dir`, a job that learns applies the model saved there, and fits and saves one only if there is none.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +16,7 @@ from vulnlake.llm.languages import MAX_TEXTS, LanguageModel
 from vulnlake.llm.license_rules import COMMON_NAMES, RULES
 from vulnlake.llm.licenses import scan_licenses
 from vulnlake.llm.main_text import MainTextModel
+from vulnlake.llm.model_store import saved_or_fitted
 from vulnlake.llm.near_duplicates import near_duplicate_groups
 from vulnlake.llm.page_layouts import generated_pages
 from vulnlake.llm.personal_data import PersonalDataModel
@@ -76,15 +80,15 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_main_text(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Extract the article of each web page, without its menus, notices, adverts, comments and markup."""
     pages = read_table(spark, data_dir, "pages", spread=True)
-    model = MainTextModel.fit(generated_pages(spark))
+    model = saved_or_fitted(spark, model_dir, MainTextModel, lambda: MainTextModel.fit(generated_pages(spark)))
     extracted = pages.select("page_id", "url", model.extract("html").alias("text"))
     return extracted.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
-def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_data_scan(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Find the personal data and secrets of each document, and count those that their format proves."""
 
     def listed(spans: Column | str) -> Column:
@@ -94,7 +98,10 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(proven, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
-    docs, model = _documents(spark, data_dir), PersonalDataModel.fit(generated_sentences(spark))
+    def fit() -> PersonalDataModel:
+        return PersonalDataModel.fit(generated_sentences(spark))
+
+    docs, model = _documents(spark, data_dir), saved_or_fitted(spark, model_dir, PersonalDataModel, fit)
     proven = F.filter("found", lambda span: span["proven"])
     return docs.select("doc_id", model.find("text").alias("found")).select(
         "doc_id",
@@ -119,9 +126,15 @@ def byte_pair_round_trip(
     return audited.select("doc_id", "audit.*")
 
 
-def language_id(spark: SparkSession, data_dir: str, *, max_texts: int = MAX_TEXTS) -> DataFrame:
+def language_id(
+    spark: SparkSession, data_dir: str, *, max_texts: int = MAX_TEXTS, model_dir: str | None = None
+) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict that of every document from its text."""
-    model = LanguageModel.fit(read_table(spark, data_dir, "documents").where(~held_out()), max_texts=max_texts)
+
+    def fit() -> LanguageModel:
+        return LanguageModel.fit(read_table(spark, data_dir, "documents").where(~held_out()), max_texts=max_texts)
+
+    model = saved_or_fitted(spark, model_dir, LanguageModel, fit)
     found = _documents(spark, data_dir).select("doc_id", model.identify("text").alias("found"))
     return found.select("doc_id", held_out().alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
 
@@ -132,10 +145,19 @@ def jaccard_join(spark: SparkSession, data_dir: str, *, words: int = 5, similari
 
 
 def toxicity_scores(
-    spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD, max_texts_per_class: int = MAX_TEXTS_PER_CLASS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = THRESHOLD,
+    max_texts_per_class: int = MAX_TEXTS_PER_CLASS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Learn what is toxic from three quarters of the labels, and score every document by its text."""
-    docs, labels = _documents(spark, data_dir), read_table(spark, data_dir, "labels").where(~held_out())
-    model = ToxicityModel.fit(docs, labels, max_texts_per_class)
+
+    def fit() -> ToxicityModel:
+        return ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out()), max_texts_per_class)
+
+    docs = _documents(spark, data_dir)
+    model = saved_or_fitted(spark, model_dir, ToxicityModel, fit)
     scored = docs.select("doc_id", held_out().alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
