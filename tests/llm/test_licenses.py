@@ -8,7 +8,37 @@ from vulnlake.llm import jobs
 from vulnlake.llm.license_rules import RULES
 from vulnlake.llm.licenses import scan_licenses
 
+GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the\n"
+    " * GNU {}General Public License as published by the Free Software Foundation; {}."
+)
+OR_LATER = "either version {} of the License, or (at your option) any later version"
 STATEMENTS = {
+    GNU_NOTICE.format("", OR_LATER.format("3")): ["gpl-3.0-or-later"],
+    GNU_NOTICE.format("", OR_LATER.format("2")): ["gpl-2.0-or-later"],
+    GNU_NOTICE.format("", "version 2 of the License"): ["gpl-2.0"],
+    GNU_NOTICE.format("", "see the file COPYING"): ["gpl"],
+    GNU_NOTICE.format("Lesser ", OR_LATER.format("2.1")): ["lgpl-2.1-or-later"],
+    GNU_NOTICE.format("Lesser ", "version 3"): ["lgpl-3.0"],
+    GNU_NOTICE.format("Library ", OR_LATER.format("2")): ["lgpl-2.0-or-later"],
+    GNU_NOTICE.format("Affero ", OR_LATER.format("3")): ["agpl-3.0-or-later"],
+    "LGPL-2.1-or-later OR MPL-2.0 OR EPL-2.0": ["lgpl-2.1-or-later", "mpl-2.0", "epl-2.0"],
+    "License: GPLv2 or later": ["gpl-2.0-or-later"],
+    "SPDX-License-Identifier: MIT-0": ["mit-0"],
+    "SPDX-License-Identifier: BSD-2-Clause-Patent": ["bsd-2-clause-patent"],
+    "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software": ["mit"],
+    "Redistribution and use in source and binary forms, with or without modification, are permitted": ["bsd"],
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2.0"],
+    "This is free and unencumbered software released into the public domain.": ["unlicense"],
+    "Distributed under the Boost Software License, Version 1.0.": ["boost"],
+    "This Font Software is licensed under the SIL Open Font License, Version 1.1.": ["ofl-1.1"],
+    "under the terms of the GNU Free Documentation License, Version 1.3": ["gfdl-1.3"],
+    "You may redistribute it under the same terms as the Perl 5 programming language system itself.": ["perl"],
+    "Contains public sector information licensed under the Open Government Licence v3.0.": ["ogl-uk-3.0"],
+    "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": ["cc-by-nc-nd"],
+    "Veröffentlicht unter der MIT-Lizenz. Alle Rechte vorbehalten.": ["mit", "all-rights-reserved"],
+    "Unauthorized copying of this file, via any medium, is strictly prohibited": ["proprietary"],
+    "Ein Agent mit Lizenz; the poet took artistic license; an Apache 2 server; the House of Commons": [],
     "Released under the MIT\nLicense.": ["mit"],
     "Licensed under the Apache License, Version 2.0": ["apache-2.0"],
     "GNU Lesser General Public License v2.1": ["lgpl-2.1"],

@@ -20,6 +20,8 @@ _LICENSE = "licen[sc]e"
 _V = "(?:version |ver |v |v)?"
 _PUBLIC = f"public {_LICENSE}"
 _LATER = "(?:or (?:at your option )?(?:any )?(?:later|newer)(?: version)?)"
+_AS_PUBLISHED = f"general {_PUBLIC} as published by the free software foundation"
+_TERMS = "(?:modify it under the terms of the )?gnu"
 _CC_VERSION = "(?: [1-4] [05])?"
 _ATTRIBUTION = "creative commons attribution"
 _NC, _SA = "(?:non commercial|noncommercial)", "(?:share alike|sharealike)"
@@ -40,6 +42,17 @@ _WORDING = [
     ("apache", "compliance", f"you may not use this file except in compliance with the {_LICENSE}"),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more contributor"),
     ("apache-1.1", "apache", "this product includes software developed by the apache software foundation"),
+    ("agpl-3.0-or-later", "affero", f"{_TERMS} affero {_AS_PUBLISHED} either version 3"),
+    ("agpl-3.0", "affero", f"{_TERMS} affero {_AS_PUBLISHED} version 3"),
+    ("lgpl-3.0-or-later", "lesser", f"{_TERMS} lesser {_AS_PUBLISHED} either version 3"),
+    ("lgpl-2.1-or-later", "lesser", f"{_TERMS} lesser {_AS_PUBLISHED} either version 2 1"),
+    ("lgpl-2.0-or-later", "foundation", f"{_TERMS} (?:lesser|library) {_AS_PUBLISHED} either version 2"),
+    ("lgpl-3.0", "lesser", f"{_TERMS} lesser {_AS_PUBLISHED} version 3"),
+    ("lgpl-2.1", "lesser", f"{_TERMS} lesser {_AS_PUBLISHED} version 2 1"),
+    ("gpl-3.0-or-later", "foundation", f"{_TERMS} {_AS_PUBLISHED} either version 3"),
+    ("gpl-2.0-or-later", "foundation", f"{_TERMS} {_AS_PUBLISHED} either version 2"),
+    ("gpl-3.0", "foundation", f"{_TERMS} {_AS_PUBLISHED} version 3"),
+    ("gpl-2.0", "foundation", f"{_TERMS} {_AS_PUBLISHED} version 2"),
     ("agpl", "affero", f"modify it under the terms of the gnu affero general {_PUBLIC} as published"),
     ("lgpl", "gnu", f"modify it under the terms of the gnu (?:lesser|library) general {_PUBLIC} as published"),
     ("gpl", "gnu", f"modify it under the terms of the gnu general {_PUBLIC} as published"),
@@ -77,6 +90,9 @@ _WORDING = [
 
 # Names with a version or variant, short identifiers and addresses.
 _VERSIONED_NAMES = [
+    ("agpl-3.0-or-later", "agpl", f"agpl {_V}3(?: 0)? {_LATER}"),
+    ("lgpl-3.0-or-later", "lgpl", f"lgpl {_V}3(?: 0)? {_LATER}"),
+    ("lgpl-2.1-or-later", "lgpl", f"lgpl {_V}2 1 {_LATER}"),
     ("agpl-3.0", "affero", f"(?:gnu )?affero (?:general {_PUBLIC}|gpl) {_V}3(?: 0)?"),
     ("agpl-3.0", "agpl", f"agpl {_V}3(?: 0)?"),
     ("agpl-3.0", "agplv3", "agplv3"),
@@ -91,6 +107,8 @@ _VERSIONED_NAMES = [
     ("lgpl-2.0", "lgpl", f"lgpl {_V}2(?: 0)?"),
     ("gpl-3.0-or-later", "gpl", f"gpl {_V}3(?: 0)? {_LATER}"),
     ("gpl-2.0-or-later", "gpl", f"gpl {_V}2(?: 0)? {_LATER}"),
+    ("gpl-3.0-or-later", "gplv3", f"gplv3 {_LATER}"),
+    ("gpl-2.0-or-later", "gplv2", f"gplv2 {_LATER}"),
     ("gpl-3.0-or-later", "gnu", f"gnu general {_PUBLIC} {_V}3(?: 0)? {_LATER}"),
     ("gpl-2.0-or-later", "gnu", f"gnu general {_PUBLIC} {_V}2(?: 0)? {_LATER}"),
     ("gpl-3.0", "general", f"(?:gnu )?general {_PUBLIC} (?:gpl )?{_V}3(?: 0)?"),
@@ -201,6 +219,7 @@ _PLAIN_NAMES = [
     ("gpl", "licence", "general public licence"),
     ("gpl", "gnu", f"gnu (?:gpl|{_PUBLIC})|licence publique générale gnu|licencia pública general (?:de )?gnu"),
     ("mit", "mit", "mit (?:licence|licensed|style licen[sc]e)|(?:licensed under|sous licence|licencia) mit"),
+    ("mit", "lizenz", "unter der mit lizenz"),
     ("mit", "expat", f"expat {_LICENSE}"),
     ("apache", "apache", f"apache (?:licence|licensed|lizenz|software {_LICENSE})"),
     ("gfdl", "documentation", f"(?:gnu )?free documentation {_LICENSE}"),
