@@ -12,6 +12,7 @@ from tests.support import Lake, assert_same_rows, cve_file, land, rows_of
 from vulnlake.errors import InputError
 from vulnlake.plans.chunking.files import source_tree_load
 from vulnlake.plans.corpus.functions import fix_function_extract, function_corpus_load
+from vulnlake.plans.corpus.mining import repository_mining
 from vulnlake.plans.ingest.feeds import cve_ingest, ghsa_ingest, nvd_ingest
 from vulnlake.plans.ingest.store_merge import MERGED_STORE, advisory_store_merge
 from vulnlake.plans.reporting.findings import findings_report
@@ -116,7 +117,9 @@ def test_a_cut_off_page_file_is_counted_and_quarantined(lake, job, folder, page)
     assert quarantined == [("malformed page", cut_off)]
 
 
-@pytest.mark.parametrize("job", [source_tree_load, ci_rule_scan, ci_quality_gate, balanced_rule_cascade])
+@pytest.mark.parametrize(
+    "job", [source_tree_load, ci_rule_scan, ci_quality_gate, balanced_rule_cascade, repository_mining]
+)
 def test_a_scan_opens_the_files_that_it_wants_once_and_no_others(lake, tmp_path, monkeypatch, job):
     for path in ("app.py", "lib/util.js", ".git/objects/pack", "logo.png", "node_modules/left/README.md"):
         land(lake.data / "source_files/shop/web" / path, "")
@@ -125,7 +128,7 @@ def test_a_scan_opens_the_files_that_it_wants_once_and_no_others(lake, tmp_path,
     def logged_content(system, path):
         with open(log, "a") as opened:
             opened.write(path.rpartition("/")[2] + "\n")
-        return b"result = eval(text)"
+        return b"def evaluate(text):\n    result = eval(text)\n    print(result)\n    return result\n"
 
     monkeypatch.setattr(file_tree, "_content", logged_content)
     assert lake.rows(job)

@@ -12,7 +12,7 @@ from vulnlake.functions.patterns import searchable
 from vulnlake.functions.taxonomy import SAFE
 from vulnlake.ml.scaling import feature_array
 from vulnlake.operators.counting import count_by
-from vulnlake.operators.mining import java_windows, minable_files, mined_samples
+from vulnlake.operators.mining import is_minable, java_windows, mined_samples
 from vulnlake.operators.source_trees import unreadable
 from vulnlake.sources.workspace import Workspace
 
@@ -27,13 +27,13 @@ def repository_mining(spark: SparkSession, data_dir: str, output_dir: str | None
     Result: one row per chunk and weakness found in it, or a single row labelled SAFE.
     """
     workspace = Workspace(spark, data_dir, output_dir)
-    vulnerable = F.col("label") != SAFE
+    files, vulnerable = workspace.reusable_sources(is_minable()), F.col("label") != SAFE
     with workspace.publish("repository_mining") as folder:
-        samples = folder.write_table("samples", mined_samples(workspace.table("source_files", spread=True)))
+        samples = folder.write_table("samples", mined_samples(files))
         folder.write_reports(
             totals=samples.agg(F.count_if(vulnerable).alias("vulnerable"), F.count_if(~vulnerable).alias("safe")),
             by_cwe=count_by(samples.where(vulnerable), "label", name="samples"),
-            unreadable=unreadable(minable_files(workspace.table("source_files"))),
+            unreadable=unreadable(files),
         )
     return samples.drop("file_path", "language")
 

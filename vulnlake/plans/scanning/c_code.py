@@ -11,8 +11,7 @@ from vulnlake.functions.weakness_rules import c_weaknesses
 from vulnlake.operators import chunking
 from vulnlake.operators.counting import count_by
 from vulnlake.operators.repositories import scan_statistics
-from vulnlake.operators.source_trees import C_ENDINGS, unreadable
-from vulnlake.plans.chunking.files import chunks_of
+from vulnlake.operators.source_trees import C_ENDINGS, texts, unreadable
 from vulnlake.plans.training.corpora import saved_c_detector
 from vulnlake.sources.workspace import Workspace
 
@@ -31,14 +30,14 @@ def c_repository_scan(
     """
     workspace = Workspace(spark, data_dir, output_dir)
     detector = saved_c_detector(workspace)
-    functions = chunking.with_snippets(chunks_of(workspace, chunking.c_functions, C_ENDINGS))
+    files = workspace.reusable_sources(ends_with_any(F.col("file_path"), C_ENDINGS))
+    functions = chunking.with_snippets(chunking.cut(texts(files), chunking.c_functions))
     scored, code = searchable(detector.detect(functions, "confidence"))
     verdict = {"probable_cwes": c_weaknesses(code), "is_finding": F.col("confidence") > threshold}
     decided = scored.withColumns(verdict).select(
         "file_id", "chunk_index", "repo", "file_path", "line_start", "line_end", "probable_cwes", "snippet",
         "confidence", "is_finding",
     )
-    files = workspace.table("source_files").where(ends_with_any(F.col("file_path"), C_ENDINGS))
     with workspace.publish("c_repository_scan") as folder:
         chunks = folder.write_table("chunks", decided)
         findings = chunks.where("is_finding").drop("is_finding")

@@ -8,12 +8,12 @@ from collections.abc import Callable
 from contextlib import AbstractContextManager
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.errors import InputError
 from vulnlake.functions.columns import nan_as_null
-from vulnlake.session import shared_dir
+from vulnlake.session import checkpointed, shared_dir
 from vulnlake.sources import landed
 from vulnlake.sources.folders import Folder
 from vulnlake.sources.schemas import TABLES
@@ -78,6 +78,11 @@ class Workspace:
         files = self._source_tree[1] if self._source_tree else self.table("source_files")
         return files.select("file_id", "repo", "file_path", "committed_at")
 
+    def reusable_sources(self, wanted: Column) -> DataFrame:
+        """The wanted rows of `source_files` for a job that passes over them repeatedly. A checkout is read once."""
+        files = self.table("source_files", spread=True).where(wanted)
+        return checkpointed(files) if self._source_tree else files
+
     def _open(self, name: str) -> tuple[Folder, DataFrame]:
         for file_format in ("parquet", "json"):
             place = self.data / f"{name}.{file_format}"
