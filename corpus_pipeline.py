@@ -63,9 +63,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`. Each is written to a new folder in `output_dir`, or else in the shared one."""
+    """Apply all stages to `documents`. Each is written to a new folder in `output_dir`, or else in the shared one.
+
+    Beside them, `rows.json` tells how many documents came in and how many each stage kept.
+    """
     folder = Folder(spark, output_dir or shared_dir(spark)) / "corpus_pipeline" / uuid.uuid4().hex
     docs = read_table(spark, sf_dir, "documents", spread=True)
+    rows = {"documents": docs.count()}
     for name, stage in STAGES:
         docs = folder.write_table(name, stage(spark, docs, sf_dir))
+        rows[name] = docs.count()
+    folder.write_document("rows.json", rows)
     return docs

@@ -1,6 +1,7 @@
 """The corpus pipeline on planted cases, and every job on empty tables."""
 
 import hashlib
+import json
 
 import corpus_pipeline
 from tests.llm.support import documents, kept, prose
@@ -44,6 +45,8 @@ def test_each_stage_drops_its_planted_cases_and_nothing_else(lake):
     digests = {key: hashlib.sha256((text or "").encode()).hexdigest() for key, text in clean}
     assert {row["doc_id"]: row["decoded_sha256"] for row in encoded} == digests
     assert all(len(row["token_ids"]) == row["n_tokens"] for row in encoded)
+    (report,) = lake.output.glob("corpus_pipeline/*/rows.json")
+    assert list(json.loads(report.read_text()).values()) == [139, 109, 106, 104, 103, 103]
 
 
 def test_empty_tables_give_empty_results(lake):
