@@ -76,6 +76,17 @@ def test_overlapping_detections_resolve_to_the_most_specific_license(spark):
     assert all((scan["score"] > 0) == bool(scan["licenses"]) and scan["score"] <= 1 for scan in scans)
 
 
+def test_typeset_statements_get_their_labels_but_are_no_plain_mentions(lake):
+    texts = ["the “MIT License”", "Apache\xa0License,\xa0Version\xa02.0", "«CC BY–NC–SA 4.0» — MIT License", "“x”"]
+    documents(lake.spark, texts).write.parquet(str(lake.data / "documents.parquet"))
+    assert sorted(tuple(row.values())[:-1] for row in lake.rows(jobs.license_scan)) == [
+        (0, 3, 0, None, None, "", "mit"),
+        (1, 3, 0, None, None, "", "apache-2.0"),
+        (2, 7, 1, 5, 5, "mit", "cc-by-nc-sa,mit"),
+        (3, 1, 0, None, None, "", ""),
+    ]
+
+
 def test_scan_equals_brute_force(spark):
     patterns = [re.compile(rf"(?<![^ ])(?:{rule.pattern.replace('~', '[^ ]+')})(?![^ ])") for rule in RULES]
     texts = [*ODD_TEXTS, *STATEMENTS, *mixtures(FRAGMENTS.split("|"), 300, 40), *(rule.pattern for rule in RULES)]

@@ -14,7 +14,7 @@ from vulnlake.llm.decontamination import find_leaks
 from vulnlake.llm.exact_duplicates import duplicate_groups
 from vulnlake.llm.languages import MAX_TEXTS, LanguageModel
 from vulnlake.llm.license_rules import COMMON_NAMES, RULES
-from vulnlake.llm.licenses import scan_licenses
+from vulnlake.llm.licenses import is_typeset, scan_licenses
 from vulnlake.llm.main_text import MainTextModel
 from vulnlake.llm.model_store import saved_or_fitted
 from vulnlake.llm.near_duplicates import near_duplicate_groups
@@ -61,12 +61,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the licenses that each document states, and count its plain mentions of the three commonest."""
+    """Name the licenses that each document states, and count its plain mentions of the three commonest.
+
+    Words and mentions are counted with ASCII marks between words. A typeset text is scanned again for its labels.
+    """
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
-    scanned = _documents(spark, data_dir).select("doc_id", scan_licenses("text").alias("scan"))
+    again = F.when(is_typeset("text"), scan_licenses("text", typeset=True))
+    scanned = _documents(spark, data_dir).select("doc_id", scan_licenses("text").alias("scan"), again.alias("again"))
+    stated = F.coalesce("again", "scan")
     base = F.filter("scan.detections", lambda found: found["priority"].isin(*map(RULES.index, COMMON_NAMES)))
     return scanned.select(
         "doc_id",
@@ -75,8 +80,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min(base["start"]).alias("first_word"),
         F.array_max(base["start"]).alias("last_word"),
         listed(base["label"]).alias("base_labels"),
-        listed(F.concat(base["label"], "scan.licenses.label")).alias("labels"),
-        "scan.score",
+        listed(F.concat(base["label"], stated["licenses"]["label"])).alias("labels"),
+        stated["score"].alias("score"),
     )
 
 

@@ -15,17 +15,24 @@ from pyspark.sql import functions as F
 from vulnlake.functions.columns import constant, let, record
 from vulnlake.llm.license_rules import RULES, Rule
 
-_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
+_ASCII_MARKS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Spaces, quotes, dashes and signs of typeset text: those of Latin-1, general punctuation, and East Asian forms.
+_TYPESET_MARKS = r"\xA0-\xA9\xAB\xAE\xB7\xBB\xBF\u2000-\u206F\u2122\u3000-\u3011\uFEFF\uFF01-\uFF0F\uFF1A-\uFF1F"
 _RULE_TYPE = "array<struct<priority: int, label: string, keyword: string, confidence: double, regex: string>>"
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, _BETWEEN_WORDS), "")
+def is_typeset(text: Column | str) -> Column:
+    """Whether a text has marks such as curly quotes, dashes or no-break spaces; null for a null text."""
+    return F.rlike(text, F.lit(f"[{_TYPESET_MARKS}]"))
 
 
-def _numbered_words(text: Column) -> Column:
+def _words(text: Column, marks: str) -> Column:
+    return F.array_remove(F.split(text, f"[{marks}]++"), "")
+
+
+def _numbered_words(text: Column, marks: str) -> Column:
     """As in " 0:the 1:mit 2:license ". Only A to Z are lower-cased."""
-    words = _words(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    words = _words(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), marks)
     numbered = F.transform(words, lambda word, number: F.concat_ws(":", number, word))
     return F.concat(F.lit(" "), F.array_join(numbered, " "), F.lit(" "))
 
@@ -84,20 +91,22 @@ def _resolved(found: Column) -> Column:
     )
 
 
-def scan_licenses(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
+def scan_licenses(text: Column | str, rules: Sequence[Rule] = RULES, typeset: bool = False) -> Column:
     """(n_words, detections, licenses, score) of a whole text of any length.
 
     Words are runs of ASCII letters, digits and any characters beyond ASCII, numbered from 0. `detections` lists every
     match of every rule as (start, end, priority, label, confidence), by start; `priority` is the rule's place in
     `rules`. `licenses` is what remains of them once overlaps are resolved, and `score` their highest confidence.
     A null or empty text has no words, no detections and score 0. The result depends on the text alone.
+    With `typeset`, the marks of `is_typeset` part words too, so that a name between curly quotes is found.
     """
-    text = F.coalesce(text, F.lit(""))
+    text, marks = F.coalesce(text, F.lit("")), _ASCII_MARKS + (_TYPESET_MARKS if typeset else "")
     keywords = constant(sorted({rule.keyword for rule in rules}), "array<string>")
 
     def detections(present: Column) -> Column:
         gated = F.filter(_rule_table(rules), lambda rule: F.array_contains(present, rule["keyword"]))
-        found = let(_numbered_words(text), lambda words: F.transform(gated, lambda rule: _detections(words, rule)))
+        numbered = _numbered_words(text, marks)
+        found = let(numbered, lambda words: F.transform(gated, lambda rule: _detections(words, rule)))
         return F.when(F.size(present) > 0, F.sort_array(F.flatten(found))).otherwise(F.array())
 
     def summary(words: Column, found: Column, licenses: Column) -> Column:
@@ -105,7 +114,7 @@ def scan_licenses(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
         return record(n_words=F.size(words).cast("bigint"), detections=found, licenses=licenses, score=score)
 
     return let(
-        _words(F.lower(text)),
+        _words(F.lower(text), marks),
         lambda words: let(
             let(F.array_intersect(words, keywords), detections),
             lambda found: let(_resolved(found), lambda licenses: summary(words, found, licenses)),
