@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, plan_of
 from vulnlake.llm import jobs, shingle_cells
 from vulnlake.llm.count_tree import CountTree, count_vectors
 from vulnlake.llm.exact_duplicates import drop_duplicates, duplicate_groups
-from vulnlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from vulnlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
 
 LONG = prose(0, 50_000)
 COPIES = [
@@ -83,6 +83,29 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, tile_load, comm
     assert sorted(map(tuple, found)) == all_pairs_components(texts)
 
 
+def test_classes_and_their_pairs_hold_every_link(spark):
+    texts = hard_corpus()
+    sets, n_links, expected = list(map(shingles, texts)), Counter(), set()
+    classes = [sets.index(own) if own else key for key, own in enumerate(sets)]
+    for (a, first), (b, second) in combinations(enumerate(sets), 2):
+        overlap = len(first & second)
+        if overlap and 4 * overlap >= 3 * (union := len(first) + len(second) - overlap):
+            n_links.update((a, b))
+            expected.add((*sorted((classes[a], classes[b])), overlap / union))
+    found = similar_pairs(documents(spark, texts), tile_load=8_000)
+    members, pairs = (sorted(map(tuple, part.collect())) for part in found)
+    assert members == [(key, own, classes.count(own), n_links[key]) for key, own in enumerate(classes)]
+    assert pairs == sorted(pair for pair in expected if pair[0] != pair[1])
+    assert min(similarity for *_, similarity in pairs) == 0.75
+
+
+def test_pairs_put_a_class_without_ids_last(spark):
+    shorter, longer = prose(4, 13), prose(4, 16)
+    members, pairs = similar_pairs(documents(spark, [(None, shorter), (3, longer), (3, longer), (4, None)]))
+    assert Counter(map(tuple, members.collect())) == {(None, None, 1, 2): 1, (3, 3, 2, 2): 2, (4, 4, 1, 0): 1}
+    assert pairs.collect() == [(3, None, 0.75)]
+
+
 def test_dropping_near_copies_keeps_one_whole_row_of_each_group_and_all_blank_texts(spark):
     first, second = prose(7, 80), prose(8, 80)
     stay = [(2, first), (None, second), (3, prose(9, 80)), (5, None), (6, ""), (6, "")]

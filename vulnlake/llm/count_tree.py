@@ -57,9 +57,22 @@ class CountTree:
         return found[np.argsort(-slack)[: np.count_nonzero(slack >= 0)]]
 
 
-def _are_similar(a: np.ndarray, b: np.ndarray, threshold: Fraction) -> bool:
+def _verified(a: np.ndarray, b: np.ndarray, threshold: Fraction) -> float:
+    """The Jaccard similarity of two sorted sets, or 0 if it is below the threshold."""
     overlap = np.count_nonzero(a.take(np.searchsorted(a, b), mode="clip") == b)
-    return threshold.denominator * overlap >= threshold.numerator * (len(a) + len(b) - overlap)
+    union = len(a) + len(b) - overlap
+    return overlap / union if threshold.denominator * overlap >= threshold.numerator * union else 0.0
+
+
+def all_links(sets: Sequence[np.ndarray], labels: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, int, float]]:
+    """The places and the similarity of every two similar sets whose labels differ."""
+    tree = CountTree(count_vectors(sets))
+    for query in range(len(sets) - 1):
+        wanted = labels != labels[query]
+        wanted[:query] = False
+        for other in tree.search(query, threshold, wanted).tolist():
+            if similarity := _verified(sets[query], sets[other], threshold):
+                yield query, other, similarity
 
 
 def spanning_links(sets: Sequence[np.ndarray], labels: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, int]]:
@@ -71,7 +84,7 @@ def spanning_links(sets: Sequence[np.ndarray], labels: np.ndarray, threshold: Fr
         if not wanted.any():
             continue
         for other in tree.search(query, threshold, wanted).tolist():
-            if labels[other] != labels[query] and _are_similar(sets[query], sets[other], threshold):
+            if labels[other] != labels[query] and _verified(sets[query], sets[other], threshold):
                 low, high = sorted((int(labels[query]), int(labels[other])))
                 labels[labels == high] = low
                 yield high, low

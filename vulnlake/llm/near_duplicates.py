@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vulnlake.errors import InputError
 from vulnlake.llm import shingle_cells
 from vulnlake.llm.batches import as_binaries, blocks, whole_text
-from vulnlake.llm.count_tree import spanning_links
+from vulnlake.llm.count_tree import all_links, spanning_links
 from vulnlake.llm.grouping import bloom_split, first_of_each, salted_lookup, with_totals
 from vulnlake.llm.shingles import ShingleSets
 from vulnlake.operators.components import connected_components
@@ -29,6 +29,8 @@ from vulnlake.session import checkpointed
 # A tile holds about this many shingles, where each set counts for some more than it has.
 TILE_LOAD, LOAD_PER_SET = 1_000_000, 500
 
+_LINK = np.dtype([("one", np.intp), ("other", np.intp), ("similarity", np.float64)])
+
 
 def _tile_count(load: Column, tile_load: int) -> Column:
     return F.ceil(load / tile_load)
@@ -66,12 +68,15 @@ def _candidate_sets(texts: DataFrame, docs: DataFrame, candidates: DataFrame, wo
     return checkpointed(sets.dropDuplicates(["key"]))
 
 
+def _shingles_of(tile: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
+
+
 def _links(tiled: DataFrame, threshold: Fraction) -> DataFrame:
     """Join the sets of each (cell, tile) through their R-tree, and return links between their labels."""
 
     def join_tile(tile: pa.Table) -> pa.Table:
-        shingles = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
-        links = np.array(list(spanning_links(shingles, tile["label"].to_numpy(), threshold)), np.int64).reshape(-1, 2)
+        links = np.fromiter(spanning_links(_shingles_of(tile), tile["label"].to_numpy(), threshold), (np.int64, 2))
         return pa.table({"node": links[:, 0], "root": links[:, 1]})
 
     return tiled.groupBy("cell", "tile").applyInArrow(join_tile, "node bigint, root bigint")
@@ -104,8 +109,29 @@ def _tile_pairs(candidates: DataFrame, stars: DataFrame, tile_load: int) -> Data
     return checkpointed(unsettled.select("cell", F.explode(pairs).alias("tile"), "key", "label"))
 
 
-def _labelled(docs: DataFrame, id_column: str, text_column: str, words: int, similarity: float, tile_load: int):
-    """(id, digest, size, label) for every row, where connected rows share the label."""
+def _similar_sets(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """(low, high, similarity) for the keys of all similar sets. Each tile meets itself and the others of its cell."""
+
+    def join_tile(tile: pa.Table) -> pa.Table:
+        links = np.fromiter(all_links(_shingles_of(tile), tile["label"].to_numpy(), threshold), _LINK)
+        low, high = np.sort(tile["key"].to_numpy()[np.stack([links["one"], links["other"]])], axis=0)
+        return pa.table({"low": low, "high": high, "similarity": links["similarity"]})
+
+    tiles, own, partner = F.col("tiles"), F.pmod("key", "tiles"), F.col("partner")
+    paired = candidates.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1))).select(
+        "cell",
+        (F.greatest(own, partner) * tiles + F.least(own, partner)).alias("tile"),
+        "key",
+        F.when(own == partner, F.col("key")).otherwise(own).alias("label"),
+    )
+    grouped = salted_lookup(paired, sets, "key", "tile").groupBy("cell", "tile")
+    return checkpointed(grouped.applyInArrow(join_tile, "low bigint, high bigint, similarity double").distinct())
+
+
+def _dealt(
+    docs: DataFrame, id_column: str, text_column: str, words: int, similarity: float, tile_load: int
+) -> tuple[DataFrame, DataFrame, DataFrame, Fraction]:
+    """Every row's (id, digest, key, size), the candidates of each cell, their sets, and the exact threshold."""
     if words < 1 or not 0 < similarity <= 1:
         raise InputError("Shingles need at least one word, and the similarity must be above 0 and at most 1.")
     threshold = Fraction(similarity).limit_denominator(1_000_000)
@@ -113,7 +139,12 @@ def _labelled(docs: DataFrame, id_column: str, text_column: str, words: int, sim
     described = shingle_cells.describe(texts, words)
     rows = described.select(F.inline("docs"))
     candidates = _candidates(shingle_cells.cell_members(texts, described, words, threshold), threshold, tile_load)
-    sets = _candidate_sets(texts, rows, candidates, words)
+    return rows, candidates, _candidate_sets(texts, rows, candidates, words), threshold
+
+
+def _labelled(docs: DataFrame, id_column: str, text_column: str, words: int, similarity: float, tile_load: int):
+    """(id, digest, size, label) for every row, where connected rows share the label."""
+    rows, candidates, sets, threshold = _dealt(docs, id_column, text_column, words, similarity, tile_load)
     stars = connected_components(_links(_single_tiles(candidates, sets), threshold))
     if candidates.where("tiles > 1").count() and (pairs := _tile_pairs(candidates, stars, tile_load)).count():
         stars = connected_components(stars.union(_links(salted_lookup(pairs, sets, "key", "tile"), threshold)))
@@ -145,6 +176,38 @@ def near_duplicate_groups(
     return everything.toDF(id_column, "n_shingles", "component_id", "component_size")
 
 
+def similar_pairs(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    words: int = 5,
+    similarity: float = 0.75,
+    tile_load: int = TILE_LOAD,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link behind `near_duplicate_groups`: the classes of rows with equal sets, and the similar pairs of classes.
+
+    The first result has (id, class_id, class_size, n_links) for every row, where class_id is the smallest id with that
+    set and n_links the number of other rows that it links with. The second has (class_id, other_id, similarity) once
+    for each pair, with the smaller id first and nulls last. Copies cost nothing, but n different texts that are all
+    similar give n(n - 1) / 2 pairs. A null or blank text is a class of its own without links. Other odd rows are
+    handled as in `near_duplicate_groups`.
+    """
+    rows, candidates, sets, threshold = _dealt(docs, id_column, text_column, words, similarity, tile_load)
+    classes = rows.where("size > 0").groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("members"))
+    classes, links = checkpointed(classes), _similar_sets(candidates, sets, threshold)
+    for end, other_end in (("low", "high"), ("high", "low")):
+        links = checkpointed(salted_lookup(links, classes.toDF(end, f"{end}_id", f"{end}_members"), end, other_end))
+    ids = F.array_sort(F.array("low_id", "high_id"))
+    pairs = links.select(ids[0].alias("class_id"), ids[1].alias("other_id"), "similarity")
+
+    both_ways = links.select("low", "high_members").union(links.select("high", "low_members")).toDF("key", "partners")
+    classes = classes.join(both_ways.groupBy("key").agg(F.sum("partners").alias("partners")), "key", "left")
+    size, partners = F.coalesce("members", F.lit(1)), F.coalesce("partners", F.lit(0))
+    class_id = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("id"))
+    members = salted_lookup(rows, classes, "key", "id", "left").select("id", class_id, size, size - 1 + partners)
+    return members.toDF(id_column, "class_id", "class_size", "n_links"), pairs
+
+
 def drop_near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, similarity: float = 0.75
 ) -> DataFrame:
