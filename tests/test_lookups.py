@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of, rows_of
-from vulnlake.operators.lookups import lookup_join
+from vulnlake.operators.lookups import MAX_BROADCAST_BYTES, lookup_join
 
 ENTRIES = 500
 
@@ -35,3 +35,9 @@ def test_a_hot_key_stays_spread_out_when_the_entries_are_too_many_to_broadcast(r
     joined = lookup_join(rows, entries, ["key"], "left", max_rows=0).withColumn("task", F.spark_partition_id())
     per_task = Counter(row["task"] for row in rows_of(joined) if row["key"] == hot_key)
     assert max(per_task.values()) < 0.2 * per_task.total()
+
+
+@pytest.mark.parametrize("excess", [0, 1])
+def test_few_but_long_entries_are_not_broadcast(rows, entries, excess):
+    long_entries = entries.withColumn("advice", F.repeat(F.lit("x"), MAX_BROADCAST_BYTES // ENTRIES + excess))
+    assert ("SortMergeJoin" in plan_of(lookup_join(rows, long_entries, ["key"]))) == bool(excess)

@@ -8,11 +8,21 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from vulnlake.operators.counting import count_by
 from vulnlake.session import checkpointed, parallelism
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS, MAX_BROADCAST_BYTES = 100_000, 32 << 20
+
+
+def _varying_bytes(entries: DataFrame) -> int:
+    """The size, as text, of all values whose type does not bound it."""
+    names = [field.name for field in entries.schema if not isinstance(field.dataType, (BooleanType, NumericType))]
+    if not names:
+        return 0
+    as_text = F.concat_ws("", *(entries[name].cast("string") for name in names))
+    return entries.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
 
 
 def lookup_join(
@@ -20,12 +30,12 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows whose keys may be hot to narrow entries that are unique by key, without a hot key meeting in one task.
 
-    Up to `max_rows` entries are broadcast. Beyond that the join is split. Keys with more than one
-    task's share of the rows are fewer than the tasks, so their entries are still broadcast; only
+    Up to `max_rows` entries of `MAX_BROADCAST_BYTES` in all are broadcast. Beyond that the join is split. Keys with
+    more than one task's share of the rows are fewer than the tasks, so their entries are still broadcast; only
     the rows of the other keys are shuffled. Both sides may be read several times.
     """
     keys = list(keys)
-    if entries.count() <= max_rows:
+    if entries.count() <= max_rows and _varying_bytes(entries) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(entries), keys, how)
     # As a struct, a null key equals itself and can be found to be hot like any other.
     key, fair_share = F.struct(*keys), rows.count() / parallelism(rows.sparkSession)
