@@ -55,6 +55,12 @@ def test_classes_are_numbered_within_slices(table):
     assert re.search(r"windowspecdefinition\(_slice#\d+, label#", plan) and "windowspecdefinition(label" not in plan
 
 
+def test_unified_findings_are_in_report_order_without_another_shuffle(table):
+    unified = findings.unified(table("scan_findings"), table("cwe_catalog"))
+    places = unified.select("scan_id", "place").collect()
+    assert places == sorted(places) and not re.search(r"Exchange|Sort|Join", plan_of(unified))
+
+
 def test_filters_and_columns_reach_the_files(table):
     flagged = score_log.named_findings(table("model_scores"), threshold=0.7)
     assert columns_read(flagged) == {"score_id", "p_code", "class_probs"}

@@ -31,6 +31,28 @@ def test_numbering_equals_a_plain_window(skewed, by, order):
     assert_same_rows(rows_of(ranking.numbered(skewed, by, order, slice_on="id")), rows_of(plain))
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Keep all shuffle partitions, and hand each task's rows to Python in many batches."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_one_sort_gives_both_the_order_and_the_places(skewed, small_tasks):
+    plain = skewed.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("level", "id")))
+    placed = ranking.sorted_and_numbered(skewed, "label", ["level", "id"])
+    assert placed.collect() == plain.orderBy("label", "place").collect()
+    assert placed.where("label = 'hot'").select(F.spark_partition_id()).distinct().count() >= 4
+    assert ranking.sorted_and_numbered(skewed.limit(0), "label", ["id"]).isEmpty()
+
+
 def test_running_sums_equal_a_plain_window(skewed):
     group = Window.partitionBy("label")
     so_far, total = F.sum("level").over(group.orderBy("id")), F.sum("level").over(group)

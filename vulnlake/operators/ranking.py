@@ -9,12 +9,16 @@ The sliced operators read their input more than once; checkpoint it first if it
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vulnlake.functions.columns import constant
 from vulnlake.session import checkpointed, parallelism
 
 # Slices are hashed to tasks, so each task needs several for the load to even out.
@@ -109,6 +113,34 @@ def numbered_throughout(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return _counted(sliced, [], [_SLICE], order)
 
 
+def _places_in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For the sorted keys of a task: each one's `place` among its equals, and whether their run `leads` the task."""
+    last, seen, last_start = None, 0, 0
+    for keys in (batch.to_numpy(zero_copy_only=False) for batch in batches):
+        positions, is_new = np.arange(seen, seen + len(keys)), np.append(keys[0] != last, keys[1:] != keys[:-1])
+        starts = np.maximum.accumulate(np.where(is_new, positions, last_start))
+        last, seen, last_start = keys[-1], seen + len(keys), starts[-1]
+        yield pa.StructArray.from_arrays([positions - starts + 1, starts == 0], ["place", "leads"])
+
+
+def sorted_and_numbered(rows: DataFrame, by: str, order: Sequence[Column | str]) -> DataFrame:
+    """The rows in order of group and `place`, checkpointed. `by` is one column without nulls.
+
+    Wide rows are shuffled once, by a range sort that splits large groups over tasks. A window would shuffle them
+    again, so each task counts its own runs of keys, and one total per task carries a group on into the next.
+    """
+    ranged = rows.repartitionByRange(by, *order).sortWithinPartitions(by, *order)
+    run = F.arrow_udf(_places_in_runs, "struct<place: bigint, leads: boolean>").asNondeterministic()(by)
+    sliced = checkpointed(ranged.withColumns({"_run": run, _SLICE: F.spark_partition_id()}))
+    ends = sorted(sliced.groupBy(_SLICE).agg(F.min(by), F.max(F.struct(by, "_run.place"))).collect())
+    carried, so_far = [0] * (ends[-1][0] + 1 if ends else 0), Counter()
+    for number, first_group, (last_group, last_rows) in ends:
+        carried[number] = so_far[first_group]
+        so_far[last_group] += last_rows
+    offset = F.when(F.col("_run.leads"), F.get(constant(carried, "array<bigint>"), _SLICE)).otherwise(0)
+    return sliced.select(*rows.columns, (F.col("_run.place") + offset).alias("place"))
+
+
 def shuffled(rows: DataFrame, by: Sequence[str], keys: Sequence[str], seed: int) -> DataFrame:
     """Like `numbered`, in a pseudo-random order that depends only on the seed and the rows' unique keys.
 

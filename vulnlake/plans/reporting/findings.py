@@ -12,7 +12,6 @@ from vulnlake.errors import InputError
 from vulnlake.operators import findings
 from vulnlake.operators.counting import count_by
 from vulnlake.operators.report_pages import LAYOUTS, report_pages
-from vulnlake.session import checkpointed
 from vulnlake.sources.workspace import Workspace
 
 
@@ -21,7 +20,7 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unified(workspace: Workspace) -> DataFrame:
-    return checkpointed(findings.unified(workspace.table("scan_findings"), workspace.table("cwe_catalog")))
+    return findings.unified(workspace.table("scan_findings"), workspace.table("cwe_catalog"))
 
 
 def findings_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,7 +34,7 @@ def findings_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     unified = _unified(workspace)
     with workspace.publish("findings_report") as folder:
         folder.write_reports(
-            findings=unified.orderBy("scan_id", "place"),
+            findings=unified,
             by_level=count_by(unified, "scan_id", "level"),
             by_title=count_by(unified, "scan_id", "title"),
         )
