@@ -109,3 +109,16 @@ def test_other_settings_are_still_followed_and_wrong_ones_refused(spark, monkeyp
     assert Learner("tree", {"impurity": "entropy", "maxDepth": 1}).fit(training).models[0].getImpurity() == "entropy"
     with pytest.raises(IllegalArgumentException, match="maxDepth"):
         Learner("tree", {"maxDepth": 99}).fit(training)
+
+
+def test_a_forest_of_many_classes_keeps_no_zeros_and_votes_like_that_of_mllib(spark, tmp_path, monkeypatch):
+    whole = {"bootstrap": False, "featureSubsetStrategy": "all"}
+    learner = Learner("forest", {**whole, "numTrees": 2, "maxDepth": 3, "minInstancesPerNode": 25}, "balanced")
+    rows, folder = featurised(spark, classes=60).where("id % 7 > 0"), Folder(spark, str(tmp_path))
+    dense, sparse = learner.fit(TrainingSet.of(rows, ["id"])), learner.fit(as_large(rows, monkeypatch))
+    sparse.save(folder)
+    every_term = "named_struct('ids', sequence(0, 39), 'weights', array_repeat(0.5D, 40))"
+    rows = rows.withColumn("terms", F.expr(f"if(id % 5 = 0, {every_term}, terms)"))
+    expected, found, reloaded = probabilities(rows, dense, sparse, Classifier.load(folder))
+    assert found == pytest.approx(expected, abs=1e-9) and (found == reloaded).all()
+    assert sparse.models[0].shares.all()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vulnlake.functions.arrays import array_sum
 from vulnlake.functions.columns import constant, let
 from vulnlake.ml import sparse_network, sparse_trees
+from vulnlake.ml.sparse_forest import SparseForest
 from vulnlake.ml.training_sets import Classes, ModelInputs, TrainingSet, laid_out, nominal
 from vulnlake.operators.sampling import SEED
 from vulnlake.session import concurrently
@@ -100,7 +101,7 @@ class Learner:
             estimator.setWeightCol("weight")
         return estimator
 
-    def _fit_on_blocks(self, training: TrainingSet) -> list[Model]:
+    def _fit_on_blocks(self, training: TrainingSet) -> list[Model | SparseForest]:
         count = len(training.classes.labels)
         # Copying hands the settings to MLlib, which refuses those that are out of range.
         parameters = self._estimator(training, count).copy().extractParamMap()
@@ -120,7 +121,7 @@ class Learner:
         with _FIT_SLOTS:
             return estimator.fit(training.rows.select(*columns))
 
-    def _fit_models(self, training: TrainingSet) -> list[Model]:
+    def _fit_models(self, training: TrainingSet) -> list[Model | SparseForest]:
         """MLlib's boosting and SVM know two classes only; with more, each class is fitted against the rest."""
         count, target = len(training.classes.labels), F.col("target")
         if training.blocks and self.kind in _BLOCK_SETTINGS:
@@ -170,7 +171,11 @@ class Classifier:
     inputs: ModelInputs
     classes: Classes
     class_shares: list[float]
-    models: list[Model]
+    models: list[Model | SparseForest]
+
+    @property
+    def _is_sparse_forest(self) -> bool:
+        return any(isinstance(model, SparseForest) for model in self.models)
 
     def _block_margins(self) -> Column:
         """The margin of each class under a model that was fitted on `_one_block_per_class`."""
@@ -187,6 +192,8 @@ class Classifier:
         """Add the array of class probabilities to rows that have this classifier's `features`."""
         if not self.models:
             return rows.withColumn(output, constant(self.class_shares, "array<double>"))
+        if self._is_sparse_forest:
+            return rows.withColumn(output, self.models[0].probabilities(F.col("features"), len(self.classes.labels)))
         if self.kind == "svm" and len(self.classes.labels) > 2:
             return rows.withColumn(output, _as_shares(_logistic(self._block_margins())))
         if self.kind == "svm":
@@ -200,14 +207,18 @@ class Classifier:
         return rows.withColumn(output, _as_shares(F.array(*(F.col(name)[1] for name in names)))).drop(*names)
 
     def save(self, folder: Folder) -> None:
-        saves = [partial(model.save, (folder / f"model-{index}").path) for index, model in enumerate(self.models)]
-        concurrently(folder.spark, *saves)
+        if self._is_sparse_forest:
+            self.models[0].save(folder)
+        else:
+            saves = [partial(model.save, (folder / f"model-{index}").path) for index, model in enumerate(self.models)]
+            concurrently(folder.spark, *saves)
         description = {
             "kind": self.kind,
             "inputs": asdict(self.inputs),
             "classes": asdict(self.classes),
             "class_shares": self.class_shares,
             "models": len(self.models),
+            "sparse_forest": self._is_sparse_forest,
         }
         folder.write_document("classifier.json", description)
 
@@ -217,7 +228,8 @@ class Classifier:
         load_model = ALGORITHMS[saved["kind"]][1].load
         loads = [partial(load_model, (folder / f"model-{index}").path) for index in range(saved["models"])]
         inputs, classes = ModelInputs(**saved["inputs"]), Classes(**saved["classes"])
-        return cls(saved["kind"], inputs, classes, saved["class_shares"], concurrently(folder.spark, *loads))
+        models = [SparseForest.load(folder)] if saved.get("sparse_forest") else concurrently(folder.spark, *loads)
+        return cls(saved["kind"], inputs, classes, saved["class_shares"], models)
 
 
 def score(rows: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:

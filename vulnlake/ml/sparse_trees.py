@@ -3,7 +3,7 @@
 MLlib caches four bytes per row and input, which is 20 kB for a short text beside 5,000 terms, and needs
 more passes the more classes there are. Here a level of all trees is one pass over `binning`'s blocks.
 Thresholds, impurities, stopping, pruning and the boosting loss are MLlib's, and so are the models that
-come out. The random draws are not: they follow from the seed and the row keys.
+come out, except for forests of many classes. The random draws follow from the seed and the row keys.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from vulnlake.functions.columns import constant_rows
 from vulnlake.ml.binning import BinnedBlock, Bins, binned
 from vulnlake.ml.model_files import as_model, metadata
 from vulnlake.ml.row_blocks import RowBlocks
+from vulnlake.ml.sparse_forest import FEW_CLASSES, SHARE_GRAIN, SparseForest
 from vulnlake.ml.tree_levels import Level, SplitRules, Splits, Summary, leaf_rows
 from vulnlake.session import concurrently
 
@@ -194,7 +195,25 @@ def _ensemble(
     return as_model(spark, model, description, data=nodes, treesMetadata=listed)
 
 
-def fit(kind: str, settings: Mapping[str, Any], source: RowBlocks, class_weights: Sequence[float]) -> list[Model]:
+def _sparse_forest(trees: Sequence[_Tree], bins: Bins) -> SparseForest:
+    roots, nodes = [], []
+    for tree in trees:
+        roots.append(len(nodes))
+        ids = {node: index for index, node in enumerate(sorted(tree.summaries), start=len(nodes))}
+        for node, index in ids.items():
+            summary, split = tree.summaries[node], tree.splits.get(node)
+            if split:
+                nodes.append((split[0], bins.thresholds[split], ids[2 * node], summary.outputs[:0], []))
+            else:
+                nodes.append((0, np.inf, index, summary.outputs, summary.sums / summary.weight))
+    *links, classes, shares = zip(*nodes)
+    starts, shares = np.cumsum([0, *map(len, classes)]), np.rint(np.concatenate(shares) / SHARE_GRAIN) * SHARE_GRAIN
+    return SparseForest(np.array(roots), *map(np.array, links), starts, np.concatenate(classes), shares)
+
+
+def fit(
+    kind: str, settings: Mapping[str, Any], source: RowBlocks, class_weights: Sequence[float]
+) -> list[Model | SparseForest]:
     """Fit a 'tree', a 'forest' or 'boosting', which for more than two classes gives one model per class."""
     spark, weights, seed = source.rows.sparkSession, np.array(class_weights), settings["seed"] % (1 << 64)
     pack = partial(binned, source, settings["maxBins"], class_weights)
@@ -219,6 +238,8 @@ def fit(kind: str, settings: Mapping[str, Any], source: RowBlocks, class_weights
             series = _boost(grow, partial(_Residuals, times_drawn, weights), positives, steps)
         else:
             series = [grow(range(tree_count), times_drawn)]
+    if kind == "forest" and len(weights) > FEW_CLASSES:
+        return [_sparse_forest(series[0], bins)]
     tables = [_node_table(spark, trees, bins, 3 if is_boosted else len(weights)) for trees in series]
     settings = {**settings, "impurity": "variance" if is_boosted else "gini"}
     if is_boosted:
