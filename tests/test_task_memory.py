@@ -1,12 +1,16 @@
 """The working memory of the arithmetic inside tasks, on the largest batches that a task is handed."""
 
 import tracemalloc
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from vulnlake.functions.batches import as_lists
 from vulnlake.ml import dbscan
+from vulnlake.ml.tfidf import RUNS_IN_WORDS, Vocabulary
 
 
 def with_peak_bytes(function, *arguments):
@@ -27,3 +31,13 @@ def test_a_tile_in_which_all_points_are_neighbours_is_never_held_as_all_its_pair
     linked, linking_peak = with_peak_bytes(dbscan._local_components, tile, 0.5)
     assert counted["neighbours"].to_pylist() == [count // 2] * count and linked["node"].to_pylist() == [0] * count
     assert max(counting_peak, linking_peak) < 40e6
+
+
+def test_weighing_a_batch_of_texts_takes_little_more_memory_than_the_weights(spark, monkeypatch):
+    terms, functions, arrow_udf = list(map("".join, product(ascii_lowercase, repeat=2))), [], F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda body: functions.append(body) or arrow_udf(body, kind))
+    Vocabulary(RUNS_IN_WORDS, terms, [2] * len(terms), 10).term_rows(spark.range(1), "id", F.lit(""))
+    letters = np.random.default_rng(0).integers(ord("a"), ord("z") + 1, (10_000, 300), np.uint8)
+    entries, peak = with_peak_bytes(*functions, pa.array([text.tobytes().decode() for text in letters]))
+    assert entries.flatten().field("tf").sum().as_py() == 10_000 * 299
+    assert peak < 1.5 * entries.nbytes

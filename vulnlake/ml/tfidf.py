@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnlake.functions.batches import SPARSE_VECTOR, SparseRows
+from vulnlake.functions.batches import SPARSE_VECTOR, SparseRows, slices
 from vulnlake.functions.columns import constant
 from vulnlake.functions.term_counts import TermTrie, count_ngrams, count_terms
 from vulnlake.functions.text import has_content, or_blank
@@ -25,6 +25,8 @@ from vulnlake.sources.folders import Folder
 MAX_TERMS = 5000
 MIN_DOCUMENTS = 2
 MAX_DOCUMENT_SHARE = 0.95
+# Texts are weighed so many at a time, since the working arrays are several times as large as the weights.
+TEXTS_PER_STEP = 256
 # English words too common to tell advisories apart.
 STOP_WORDS = (
     "an", "and", "are", "as", "at", "be", "by", "for", "from", "has", "in", "is", "it", "of", "on", "or", "that", "the",
@@ -100,11 +102,11 @@ class Vocabulary:
         entries = sorted(kept.select("term", "df").collect())
         return cls(analyzer, [entry.term for entry in entries], [entry.df for entry in entries], documents)
 
-    def _counts(self, texts: pa.Array, trie_of_task: list[TermTrie]) -> SparseRows:
+    def _counts(self, texts: pa.Array, trie_of_task: list[TermTrie]) -> Iterator[SparseRows]:
         """Each task gets its own empty copy of the list, so it builds the trie once, for its first batch."""
         if not trie_of_task:
             trie_of_task.append(TermTrie([self.analyzer.spelling(term) for term in self.terms]))
-        return count_terms(texts, trie_of_task[0])
+        return (count_terms(step, trie_of_task[0]) for step in slices(texts, TEXTS_PER_STEP))
 
     def _weights(self, counts: SparseRows) -> np.ndarray:
         """tf * (ln((1 + N) / (1 + df)) + 1), scaled so that each document's squared weights sum to 1."""
@@ -118,20 +120,22 @@ class Vocabulary:
 
         @F.arrow_udf(SPARSE_VECTOR)
         def tfidf_vector(texts: pa.Array) -> pa.Array:
-            counts = self._counts(texts, trie_of_task)
-            return replace(counts, values=self._weights(counts)).to_arrow()
+            steps = self._counts(texts, trie_of_task)
+            return pa.concat_arrays([replace(counts, values=self._weights(counts)).to_arrow() for counts in steps])
 
         return tfidf_vector(self.analyzer.normalised(text))
 
+    def _entries(self, counts: SparseRows) -> pa.Array:
+        fields = [counts.columns.astype(np.int32), counts.values.astype(np.int32), self._weights(counts)]
+        return counts.per_row(pa.StructArray.from_arrays(fields, ["id", "tf", "weight"]))
+
     def term_rows(self, rows: DataFrame, key: str, text: Column) -> DataFrame:
         """One row per document and vocabulary `term` in it, with its count `tf`, its `df` and its `weight`."""
         trie_of_task: list[TermTrie] = []
 
         @F.arrow_udf("array<struct<id: int, tf: int, weight: double>>")
         def tfidf_entries(texts: pa.Array) -> pa.Array:
-            counts = self._counts(texts, trie_of_task)
-            fields = [counts.columns.astype(np.int32), counts.values.astype(np.int32), self._weights(counts)]
-            return counts.per_row(pa.StructArray.from_arrays(fields, ["id", "tf", "weight"]))
+            return pa.concat_arrays([self._entries(counts) for counts in self._counts(texts, trie_of_task)])
 
         entries = rows.select(key, F.inline(tfidf_entries(self.analyzer.normalised(text))))
         term = F.get(constant(self.terms, "array<string>"), F.col("id"))
