@@ -31,7 +31,7 @@ def featurised(spark, classes=2, width=40, count=900, noise=0.3):
 
 def as_large(rows, monkeypatch):
     with monkeypatch.context() as patch:
-        patch.setattr(training_sets, "MAX_DENSE_ROWS", 0)
+        patch.setattr(training_sets, "MAX_DENSE_VALUES", 0)
         return TrainingSet.of(rows, ["id"])
 
 
@@ -104,6 +104,11 @@ def test_a_network_fits_as_well_as_that_of_mllib(spark, monkeypatch):
     assert accuracy(rows, sparse) > accuracy(rows, dense) - 0.03
 
 
+def test_rows_without_terms_stay_with_mllib_at_any_size(spark, monkeypatch):
+    rows = featurised(spark)
+    assert as_large(rows, monkeypatch).blocks and not as_large(rows.drop("terms"), monkeypatch).blocks
+
+
 def test_other_settings_are_still_followed_and_wrong_ones_refused(spark, monkeypatch):
     training = as_large(featurised(spark), monkeypatch)
     assert Learner("tree", {"impurity": "entropy", "maxDepth": 1}).fit(training).models[0].getImpurity() == "entropy"
