@@ -36,7 +36,7 @@ def test_a_tile_in_which_all_points_are_neighbours_is_never_held_as_all_its_pair
 def test_weighing_a_batch_of_texts_takes_little_more_memory_than_the_weights(spark, monkeypatch):
     terms, functions, arrow_udf = list(map("".join, product(ascii_lowercase, repeat=2))), [], F.arrow_udf
     monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda body: functions.append(body) or arrow_udf(body, kind))
-    Vocabulary(RUNS_IN_WORDS, terms, [2] * len(terms), 10).term_rows(spark.range(1), "id", F.lit(""))
+    Vocabulary(RUNS_IN_WORDS, terms, [2] * len(terms), 10).term_rows(spark.range(1).toDF("key"), "key", F.lit(""))
     letters = np.random.default_rng(0).integers(ord("a"), ord("z") + 1, (10_000, 300), np.uint8)
     entries, peak = with_peak_bytes(*functions, pa.array([text.tobytes().decode() for text in letters]))
     assert entries.flatten().field("tf").sum().as_py() == 10_000 * 299
