@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vulnlake.functions.batches import as_lists
 from vulnlake.ml import dbscan
 from vulnlake.ml.tfidf import RUNS_IN_WORDS, Vocabulary
+from vulnlake.ml.training_sets import ModelInputs
 
 
 def with_peak_bytes(function, *arguments):
@@ -41,3 +42,15 @@ def test_weighing_a_batch_of_texts_takes_little_more_memory_than_the_weights(spa
     entries, peak = with_peak_bytes(*functions, pa.array([text.tobytes().decode() for text in letters]))
     assert entries.flatten().field("tf").sum().as_py() == 10_000 * 299
     assert peak < 1.5 * entries.nbytes
+
+
+def test_rows_with_term_weights_reach_python_in_small_batches(spark):
+    terms = "named_struct('ids', sequence(0, 499), 'weights', array_repeat(double(id + 1), 500)) AS terms"
+    rows = spark.newSession().range(4000, numPartitions=1).selectExpr("array(1D) AS numeric", terms)
+
+    def sizes(batches):
+        return (pa.record_batch({"rows": [len(batch)], "bytes": [batch.nbytes]}) for batch in batches)
+
+    vectors = ModelInputs(1, 5000).assemble(rows).select(F.unwrap_udt("features"))
+    seen = vectors.mapInArrow(sizes, "rows bigint, bytes bigint").collect()
+    assert sum(batch.rows for batch in seen) == 4000 and max(batch.bytes for batch in seen) < 5e6

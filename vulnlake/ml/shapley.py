@@ -17,10 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
-from vulnlake.functions.batches import as_lists, as_matrix
+from vulnlake.functions.batches import as_lists, as_matrix, gathered
 from vulnlake.ml.classifiers import Classifier
 from vulnlake.sources.folders import Folder
 
+# Each leaf costs the same few calls for any number of rows, so rows are explained so many bytes at a time.
+STEP_BYTES = 32 << 20
+ROWS_PER_ANSWER = 256
+
 
 @dataclass(frozen=True)
 class Leaf:
@@ -115,7 +119,9 @@ class TreeExplainer:
         """`values` for a column of feature arrays."""
 
         @F.arrow_udf("array<double>")
-        def shapley_values(batch: pa.Array) -> pa.Array:
-            return as_lists(self.values(as_matrix(batch)))
+        def shapley_values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for step in gathered(map(as_matrix, batches), STEP_BYTES, lambda rows: rows.nbytes):
+                values = self.values(np.concatenate(step))
+                yield from map(as_lists, np.split(values, range(ROWS_PER_ANSWER, len(values), ROWS_PER_ANSWER)))
 
         return shapley_values(features)
