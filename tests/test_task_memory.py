@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.batches import as_lists
 from vulnlake.ml import dbscan
+from vulnlake.ml.binning import Bins
 from vulnlake.ml.tfidf import RUNS_IN_WORDS, Vocabulary
 from vulnlake.ml.training_sets import ModelInputs
 
@@ -54,3 +55,14 @@ def test_rows_with_term_weights_reach_python_in_small_batches(spark):
     vectors = ModelInputs(1, 5000).assemble(rows).select(F.unwrap_udt("features"))
     seen = vectors.mapInArrow(sizes, "rows bigint, bytes bigint").collect()
     assert sum(batch.rows for batch in seen) == 4000 and max(batch.bytes for batch in seen) < 5e6
+
+
+def test_proposing_thresholds_takes_little_more_memory_than_the_sample():
+    random = np.random.default_rng(0)
+    ids = (np.arange(0, 5000, 10) + random.integers(0, 10, (10_000, 500))).astype(np.int32)
+    terms = pa.StructArray.from_arrays([as_lists(ids), as_lists(random.random(ids.shape))], ["ids", "weights"])
+    flags = np.arange(10_000) % 2
+    sample = pa.record_batch({"target": flags, "numeric": as_lists(flags[:, None].astype(float)), "terms": terms})
+    bins, peak = with_peak_bytes(Bins.of_sample, [sample], [1.0, 1.0], 1, 5001, 16)
+    assert bins.thresholds[0, :2].tolist() == [0.5, np.inf] and np.isfinite(bins.thresholds[1:, :15]).all()
+    assert peak < 1.3 * sample.nbytes
