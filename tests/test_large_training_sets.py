@@ -6,7 +6,7 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
-from vulnlake.ml import sparse_network, training_sets
+from vulnlake.ml import sparse_network, sparse_trees, training_sets
 from vulnlake.ml.classifiers import Classifier, Learner, score
 from vulnlake.ml.shapley import TreeExplainer
 from vulnlake.ml.training_sets import TrainingSet
@@ -127,3 +127,26 @@ def test_a_forest_of_many_classes_keeps_no_zeros_and_votes_like_that_of_mllib(sp
     expected, found, reloaded = probabilities(rows, dense, sparse, Classifier.load(folder))
     assert found == pytest.approx(expected, abs=1e-9) and (found == reloaded).all()
     assert sparse.models[0].shares.all()
+
+
+def together_and_alone(spark, monkeypatch, learner, classes, module, one_pass):
+    """The answers of fits that share their blocks, those of fits on each fold's own rows, and the shared passes."""
+    rows, held_out = featurised(spark, classes).withColumn("fold", F.expr("int(id % 3)")), [training_sets.NO_FOLD, 0, 2]
+    alone = [learner.fit(as_large(rows.where(F.col("fold") != fold), monkeypatch)) for fold in held_out]
+    passes, make_pass = [], getattr(module, one_pass)
+    monkeypatch.setattr(module, one_pass, lambda *arguments: passes.append(len(arguments[-1])) or make_pass(*arguments))
+    monkeypatch.setattr(training_sets, "MAX_DENSE_VALUES", 0)
+    together = learner.fit_each(training_sets.training_sets(rows, ["id"], held_out))
+    return *np.split(probabilities(rows, *together, *alone), 2), passes
+
+
+@pytest.mark.parametrize(
+    ("classes", "learner"),
+    [
+        (3, Learner("forest", {"numTrees": 2, "maxDepth": 4, "maxBins": 120}, "balanced")),
+        (2, Learner("boosting", {"maxIter": 2, "maxDepth": 2, "maxBins": 8, "subsamplingRate": 0.8}, "complement")),
+    ],
+)
+def test_the_trees_of_all_folds_share_their_passes_and_equal_those_fitted_alone(spark, monkeypatch, classes, learner):
+    together, alone, passes = together_and_alone(spark, monkeypatch, learner, classes, sparse_trees, "decide")
+    assert (together == alone).all() and passes == [3] * 4

@@ -6,6 +6,7 @@ A listed input takes three bytes. A term that a text lacks, or a flag that is of
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.functions.batches import slices
-from vulnlake.ml.row_blocks import PACKED, Entries, RowBlocks, narrowed, packed, unpacked
+from vulnlake.ml.row_blocks import PACKED, Entries, RowBlocks, Subset, fragments, narrowed, packed, unpacked
+from vulnlake.session import concurrently
 
 # As in MLlib, a sample of about this size proposes the thresholds. All rows then choose among them.
 THRESHOLD_ROWS = 10_000
@@ -84,6 +86,23 @@ class Bins(NamedTuple):
             usual[column] = np.bincount(np.searchsorted(found, values if column < numeric else [0.0])).argmax()
         return cls(thresholds, usual)
 
+    @classmethod
+    def common_to(cls, several: Sequence[Bins], numeric: int) -> Bins:
+        """The bins between the thresholds of several fits together. Each lies within one bin of every fit."""
+        distinct = [np.unique(own[np.isfinite(own)]) for own in np.hstack([bins.thresholds for bins in several])]
+        most, first = max(map(len, distinct)), several[0]
+        thresholds = np.full((len(distinct), 1 << most.bit_length()), np.inf)
+        usual = np.zeros(len(distinct), np.min_scalar_type(most))
+        for column, own in enumerate(distinct):
+            thresholds[column, : len(own)] = own
+            usual[column] = own.searchsorted(first.thresholds[column, first.usual[column]] if column < numeric else 0.0)
+        return cls(thresholds, usual)
+
+    def around(self, common: Bins) -> np.ndarray:
+        """Per input and common bin, the one of these bins that it lies in."""
+        upper_ends = common.thresholds[:, : np.isfinite(common.thresholds).sum(axis=1).max() + 1]
+        return narrowed(np.array(list(map(np.searchsorted, self.thresholds, upper_ends))))
+
     def numbers(self, entries: Entries) -> np.ndarray:
         """How many of its input's thresholds each value exceeds, by one binary search for all."""
         padded, table = self.thresholds.shape[1], self.thresholds.ravel()
@@ -95,19 +114,26 @@ class Bins(NamedTuple):
 
 
 class BinnedBlock(NamedTuple):
-    """Rows by input: from `starts[i]` on stand the `rows` whose input i is outside its usual bin, and their `bins`."""
+    """Rows by input: from `starts[i]` on stand the `rows` whose input i is outside its usual bin, and their `bins`.
+
+    These are the bins common to all fits. A fit reads the block with the table of its `own_bins` around them.
+    """
 
     key_hashes: np.ndarray
+    folds: np.ndarray
     targets: np.ndarray
     usual: np.ndarray
     starts: np.ndarray
     rows: np.ndarray
     bins: np.ndarray
-
-    def column(self, number: int) -> np.ndarray:
-        """Every row's bin of one input."""
-        column, listed = np.full(len(self.targets), self.usual[number]), slice(*self.starts[number : number + 2])
-        column[self.rows[listed].astype(np.intp)] = self.bins[listed]
+    own_bins: np.ndarray | None = None
+
+    def is_at_most(self, number: int, own_bin: int) -> np.ndarray:
+        """For every row, whether one input lies in that bin of the fit or below it."""
+        last = int(self.own_bins[number].searchsorted(own_bin, side="right")) - 1
+        column = np.full(len(self.targets), self.usual[number] <= last)
+        listed = slice(*self.starts[number : number + 2])
+        column[self.rows[listed].astype(np.intp)] = self.bins[listed] <= last
         return column
 
     def listed(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,37 +147,47 @@ class BinnedBlock(NamedTuple):
 def _blocks(batches: Iterator[pa.RecordBatch], bins: Bins) -> Iterator[pa.RecordBatch]:
     width = len(bins.usual)
 
-    def joined(steps: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        key_hashes, targets, rows, inputs, numbers = map(np.concatenate, zip(*steps))
+    def joined(steps: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        key_hashes, folds, targets, rows, inputs, numbers = map(np.concatenate, zip(*steps))
+        steps.clear()
         starts = np.append(0, np.cumsum(np.bincount(inputs, minlength=width)))
         order = np.argsort(inputs, kind="stable")
-        return packed((key_hashes, targets, bins.usual, starts, rows[order], numbers[order]))
+        return fragments((key_hashes, folds, targets, bins.usual, starts, rows[order], numbers[order]))
 
     steps, row_count, entry_count = [], 0, 0
     for step in (step for batch in batches for step in slices(batch, STEP_ROWS)):
         if row_count + len(step) > BLOCK_ROWS or entry_count > BLOCK_ENTRIES:
-            yield joined(steps)
-            steps, row_count, entry_count = [], 0, 0
+            yield from joined(steps)
+            row_count, entry_count = 0, 0
         entries = Entries.of(step)
         numbers = bins.numbers(entries)
         listed = np.flatnonzero(numbers != bins.usual[entries.inputs])
         rows = (entries.rows[listed] + row_count).astype(np.uint16)
         inputs = entries.inputs[listed].astype(np.min_scalar_type(width))
-        key_hashes, targets = (step[name].to_numpy().copy() for name in ("key_hash", "target"))
-        steps.append((key_hashes, targets, rows, inputs, numbers[listed]))
+        per_row = (step[name].to_numpy().copy() for name in ("key_hash", "fold", "target"))
+        steps.append((*per_row, rows, inputs, numbers[listed]))
         row_count, entry_count = row_count + len(step), entry_count + len(listed)
     if steps:
-        yield joined(steps)
+        yield from joined(steps)
 
 
-def binned(source: RowBlocks, max_bins: int, class_weights: Sequence[float]) -> tuple[DataFrame, Bins]:
-    """All rows as `packed` values of `BinnedBlock`, and their bins."""
-    numeric, width = source.numeric, source.width
+def _proposed(source: RowBlocks, max_bins: int, subset: Subset) -> Bins:
+    """A fit's bins, on which its held-out rows have no bearing."""
+    numeric, width, count = source.numeric, source.width, sum(subset.class_rows)
 
     def bins_of_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield packed(tuple(Bins.of_sample(batches, class_weights, numeric, width, max_bins)))
+        yield packed(tuple(Bins.of_sample(batches, subset.class_weights, numeric, width, max_bins)))
 
-    sample = source.rows.where(F.pmod("key_hash", F.lit(source.count)) < max(THRESHOLD_ROWS, max_bins**2))
+    is_drawn = F.pmod("key_hash", F.lit(count)) < max(THRESHOLD_ROWS, max_bins**2)
+    sample = source.rows.where(is_drawn & (F.col("fold") != subset.held_out))
     in_order = sample.repartition(1).sortWithinPartitions("key_hash")
-    bins = Bins(*next(unpacked(in_order.mapInArrow(bins_of_sample, PACKED).toArrow())))
-    return source.rows.mapInArrow(lambda batches: _blocks(batches, bins), PACKED), bins
+    return Bins(*next(unpacked(in_order.mapInArrow(bins_of_sample, PACKED).toArrow())))
+
+
+def binned(
+    source: RowBlocks, max_bins: int, subsets: Sequence[Subset]
+) -> tuple[DataFrame, tuple[Bins, list[Bins]]]:
+    """All rows as `fragments` of `BinnedBlock` values, with their common bins and those of each subset."""
+    own = concurrently(source.rows.sparkSession, *(partial(_proposed, source, max_bins, subset) for subset in subsets))
+    common = Bins.common_to(own, source.numeric)
+    return source.rows.mapInArrow(lambda batches: _blocks(batches, common), PACKED), (common, own)

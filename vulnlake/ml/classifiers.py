@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any, Literal
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vulnlake.functions.arrays import array_sum
 from vulnlake.functions.columns import constant, let
 from vulnlake.ml import sparse_network, sparse_trees
+from vulnlake.ml.row_blocks import Subset
 from vulnlake.ml.sparse_forest import SparseForest
 from vulnlake.ml.training_sets import Classes, ModelInputs, TrainingSet, laid_out, nominal
 from vulnlake.operators.sampling import SEED
@@ -101,16 +102,22 @@ class Learner:
             estimator.setWeightCol("weight")
         return estimator
 
-    def _fit_on_blocks(self, training: TrainingSet) -> list[Model | SparseForest]:
-        count = len(training.classes.labels)
+    def _takes_blocks(self, training: TrainingSet) -> bool:
+        return bool(training.blocks) and self.kind in _BLOCK_SETTINGS and {*self.settings} <= _BLOCK_SETTINGS[self.kind]
+
+    def _subset(self, training: TrainingSet) -> Subset:
+        weights = self._class_weights(training.class_rows) if self.weighting else [1.0] * len(training.class_rows)
+        return Subset(training.held_out_fold, tuple(training.class_rows), tuple(weights))
+
+    def _fit_on_blocks(self, folds: Sequence[TrainingSet]) -> list[list[Model | SparseForest]]:
+        training, count, subsets = folds[0], len(folds[0].classes.labels), list(map(self._subset, folds))
         # Copying hands the settings to MLlib, which refuses those that are out of range.
         parameters = self._estimator(training, count).copy().extractParamMap()
         settings = {key.name: value for key, value in parameters.items() if key.name in _BLOCK_SETTINGS[self.kind]}
-        weights = self._class_weights(training.class_rows) if self.weighting else [1.0] * count
         with _FIT_SLOTS:
             if self.kind == "network":
-                return [sparse_network.fit(settings, training.blocks)]
-            return sparse_trees.fit(self.kind, settings, training.blocks, weights)
+                return [[sparse_network.fit(settings, training.blocks, subset)] for subset in subsets]
+            return sparse_trees.fit(self.kind, settings, training.blocks, subsets)
 
     def _fit_model(self, training: TrainingSet, label: Column, label_count: int) -> Model:
         estimator = self._estimator(training, label_count)
@@ -124,10 +131,10 @@ class Learner:
     def _fit_models(self, training: TrainingSet) -> list[Model | SparseForest]:
         """MLlib's boosting and SVM know two classes only; with more, each class is fitted against the rest."""
         count, target = len(training.classes.labels), F.col("target")
+        if self._takes_blocks(training):
+            return self._fit_on_blocks([training])[0]
         if training.blocks and self.kind in _BLOCK_SETTINGS:
-            if set(self.settings) <= _BLOCK_SETTINGS[self.kind]:
-                return self._fit_on_blocks(training)
-            rows = laid_out(training.rows, training.blocks.keys, training.blocks.count, training.inputs.size)
+            rows = laid_out(training.rows, training.blocks.keys, sum(training.class_rows), training.inputs.size)
             training = replace(training, rows=rows)
         if count > 2 and self.kind == "svm":
             blocks = replace(training, rows=_one_block_per_class(training))
@@ -137,13 +144,21 @@ class Learner:
             return concurrently(training.rows.sparkSession, *fits)
         return [self._fit_model(training, target, count)]
 
-    def fit(self, training: TrainingSet) -> Classifier:
-        """Fit on a training set. With a single class or no inputs there is nothing to learn, and no model."""
+    def _classifier(self, training: TrainingSet, models: list[Model | SparseForest]) -> Classifier:
         sizes = training.class_rows if any(training.class_rows) else [1] * len(training.class_rows)
-        can_learn = training.inputs.size > 0 and sum(size > 0 for size in training.class_rows) > 1
-        models = self._fit_models(training) if can_learn else []
         return Classifier(self.kind, training.inputs, training.classes, [size / sum(sizes) for size in sizes], models)
 
+    def fit(self, training: TrainingSet) -> Classifier:
+        """Fit on a training set. With a single class or no inputs there is nothing to learn, and no model."""
+        return self._classifier(training, self._fit_models(training) if training.can_be_learned else [])
+
+    def fit_each(self, folds: Sequence[TrainingSet]) -> list[Classifier]:
+        """`fit` on each of the sets. Those that share their blocks also share every pass over them."""
+        first = folds[0]
+        if self._takes_blocks(first) and all(fold.blocks is first.blocks and fold.can_be_learned for fold in folds):
+            return list(map(self._classifier, folds, self._fit_on_blocks(folds)))
+        return concurrently(first.rows.sparkSession, *(partial(self.fit, fold) for fold in folds))
+
 
 def _logistic(margins: Column) -> Column:
     """An SVM has no probabilities of its own; this gives a row on its margin about 0.88."""

@@ -83,18 +83,29 @@ def pair_counts(scored: DataFrame, *by: str) -> DataFrame:
     return metrics.label_pair_counts(scored.withColumnRenamed("label", "true_label"), *by)
 
 
-def validate(training: TrainingSet, learners: Mapping[str, Learner]) -> DataFrame:
-    """Fit the learners, and give the `pair_counts` of the fold that the training set holds out."""
-    classifiers, rows = fit_all(training, learners), training.held_out
+def _held_out_counts(training: TrainingSet, classifiers: Mapping[str, Classifier]) -> DataFrame:
+    rows = training.held_out
     for output, classifier in _outputs(classifiers).items():
         rows = classifier.with_probabilities(rows, output)
     return checkpointed(pair_counts(_one_row_per_model(rows, classifiers, ["fold", "label"]), "fold"))
 
 
+def validate(training: TrainingSet, learners: Mapping[str, Learner]) -> DataFrame:
+    """Fit the learners, and give the `pair_counts` of the fold that the training set holds out."""
+    return _held_out_counts(training, fit_all(training, learners))
+
+
+def fold_counts(folds: Sequence[TrainingSet], fitted: Mapping[str, Sequence[Classifier]]) -> DataFrame:
+    """The `pair_counts` of all held-out folds, given each model's classifier for every fold."""
+    per_fold = (dict(zip(fitted, classifiers)) for classifiers in zip(*fitted.values()))
+    counts = [partial(_held_out_counts, fold, classifiers) for fold, classifiers in zip(folds, per_fold)]
+    return reduce(DataFrame.union, concurrently(folds[0].rows.sparkSession, *counts))
+
+
 def cross_validate(folds: Sequence[TrainingSet], learners: Mapping[str, Learner]) -> DataFrame:
-    """`validate` each fold, concurrently."""
-    counts = concurrently(folds[0].rows.sparkSession, *(partial(validate, fold, learners) for fold in folds))
-    return reduce(DataFrame.union, counts)
+    """Like `validate` for each fold, concurrently."""
+    fits = [partial(learner.fit_each, folds) for learner in learners.values()]
+    return fold_counts(folds, dict(zip(learners, concurrently(folds[0].rows.sparkSession, *fits))))
 
 
 def quality(counts: DataFrame, *by: str) -> DataFrame:

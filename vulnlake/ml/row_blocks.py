@@ -5,8 +5,9 @@ from __future__ import annotations
 import pickle
 import threading
 from collections import Counter
-from collections.abc import Callable, Hashable, Iterator, Sequence
+from collections.abc import Callable, Generator, Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import groupby
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from vulnlake.functions.batches import SparseRows, as_matrix
 
 PACKED = "packed binary"
+# Spark copies a cached row several times on its way to Python, which is slow for rows of many megabytes.
+FRAGMENT_BYTES = 1 << 17
 
 
 def packed(value: Any, **keys: int) -> pa.RecordBatch:
@@ -29,6 +32,33 @@ def unpacked(batch: pa.RecordBatch | pa.Table) -> Iterator[Any]:
     return (pickle.loads(value.as_buffer()) for value in batch["packed"])
 
 
+def fragments(value: Any) -> Iterator[pa.RecordBatch]:
+    """Like `packed` for a large value, which is spread over consecutive short rows. An empty row ends it."""
+    whole = pickle.dumps(value, 5)
+    for start in range(0, len(whole) + FRAGMENT_BYTES, FRAGMENT_BYTES):
+        yield pa.record_batch({"packed": [whole[start : start + FRAGMENT_BYTES]]})
+
+
+def rejoined(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    """The values of a partition of `fragments`."""
+    rows = (row.as_buffer() for batch in batches for row in batch["packed"])
+    return (pickle.loads(b"".join(own)) for is_filled, own in groupby(rows, lambda row: row.size > 0) if is_filled)
+
+
+def side_by_side(fits: Sequence[Generator], one_pass: Callable[[dict[int, Any]], Mapping[int, Any]]) -> list[Any]:
+    """The results of fits that yield what they need to know of the rows. Each pass answers all of them by number."""
+    results, answers = [None] * len(fits), dict.fromkeys(range(len(fits)))
+    while answers:
+        questions = {}
+        for number, answer in answers.items():
+            try:
+                questions[number] = fits[number].send(answer)
+            except StopIteration as end:
+                results[number] = end.value
+        answers = questions and one_pass(questions)
+    return results
+
+
 def narrowed(numbers: np.ndarray) -> np.ndarray:
     """Whole numbers from 0 in the smallest type that holds them."""
     return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
@@ -50,12 +80,20 @@ class Entries(NamedTuple):
         return cls(*map(np.concatenate, parts))
 
 
+class Subset(NamedTuple):
+    """What one fit learns from: all folds but the one `held_out`, with so many rows of each class and their weights."""
+
+    held_out: int
+    class_rows: tuple[int, ...]
+    class_weights: tuple[float, ...]
+
+
 class RowBlocks:
-    """Featurised rows with their `target` and the `key_hash` that their random draws follow from."""
+    """Featurised rows with their `fold`, their `target` and the `key_hash` that their random draws follow from."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], class_rows: Sequence[int], numeric: int, terms: int):
-        self.rows = rows.select(F.xxhash64(*keys).alias("key_hash"), "target", "numeric", "terms")
-        self.keys, self.class_rows, self.count = keys, class_rows, sum(class_rows)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], numeric: int, terms: int):
+        self.rows = rows.select(F.xxhash64(*keys).alias("key_hash"), "fold", "target", "numeric", "terms")
+        self.keys = keys
         self.numeric, self.width = numeric, numeric + terms
         self._lock, self._users, self._forms = threading.Lock(), Counter(), {}
 

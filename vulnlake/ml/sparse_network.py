@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.batches import SparseRows, as_lists, as_matrix, slices
 from vulnlake.ml.model_files import as_model, metadata
-from vulnlake.ml.row_blocks import PACKED, RowBlocks, narrowed, packed, unpacked
+from vulnlake.ml.row_blocks import PACKED, RowBlocks, Subset, narrowed, packed, unpacked
 
 # The MLlib parameters that are followed here, and one that only tunes MLlib's own speed.
 SETTINGS = {"layers", "maxIter", "seed", "tol", "blockSize"}
@@ -168,13 +168,14 @@ def _minimised(
     return point
 
 
-def fit(settings: Mapping[str, Any], source: RowBlocks) -> Model:
+def fit(settings: Mapping[str, Any], source: RowBlocks, subset: Subset) -> Model:
     """Fit a network whose `layers` include those of the inputs and of the classes."""
     spark, sizes, model = source.rows.sparkSession, settings["layers"], MultilayerPerceptronClassificationModel
     random = np.random.default_rng(settings["seed"] % (1 << 64))
     start = [random.uniform(-2.4, 2.4, (inputs + 1) * units) / np.sqrt(inputs) for inputs, units in pairwise(sizes)]
-    with source.cached("values", lambda: (source.rows.mapInArrow(_blocks, PACKED), None)) as (blocks, _):
-        objective = partial(_mean_loss, blocks, source.count, sizes)
+    rows = source.rows.where(F.col("fold") != subset.held_out)
+    with source.cached(("values", subset), lambda: (rows.mapInArrow(_blocks, PACKED), None)) as (blocks, _):
+        objective = partial(_mean_loss, blocks, sum(subset.class_rows), sizes)
         parameters = _minimised(objective, np.concatenate(start), settings["maxIter"], settings["tol"])
     fitted = spark.createDataFrame(pa.table({"weights": as_lists(parameters[None])}))
     data = fitted.select(array_to_vector(F.col("weights")).alias("weights"))

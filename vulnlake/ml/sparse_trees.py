@@ -1,7 +1,7 @@
 """MLlib's decision trees, forests and boosted trees, grown without a dense copy of the rows.
 
 MLlib caches four bytes per row and input, which is 20 kB for a short text beside 5,000 terms, and needs
-more passes the more classes there are. Here a level of all trees is one pass over `binning`'s blocks.
+more passes the more classes there are. Here a level of all trees and folds is one pass over `binning`'s blocks.
 Thresholds, impurities, stopping, pruning and the boosting loss are MLlib's, and so are the models that
 come out, except for forests of many classes. The random draws follow from the seed and the row keys.
 """
@@ -9,7 +9,7 @@ come out, except for forests of many classes. The random draws follow from the s
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from vulnlake.functions.columns import constant_rows
 from vulnlake.ml.binning import BinnedBlock, Bins, binned
 from vulnlake.ml.model_files import as_model, metadata
-from vulnlake.ml.row_blocks import RowBlocks
+from vulnlake.ml.row_blocks import RowBlocks, Subset, side_by_side
 from vulnlake.ml.sparse_forest import FEW_CLASSES, SHARE_GRAIN, SparseForest
-from vulnlake.ml.tree_levels import Level, SplitRules, Splits, Summary, leaf_rows
+from vulnlake.ml.tree_levels import Decision, Level, SplitRules, Splits, Summary, decide, leaf_rows
 from vulnlake.session import concurrently
 
 # The MLlib parameters that are followed here, and those that bear on no result.
@@ -139,15 +139,15 @@ class _Residuals:
 
 
 def _grow(
-    blocks: DataFrame, rules: SplitRules, depth: int, numbers: Sequence[int], statistics: Callable[..., np.ndarray]
-) -> list[_Tree]:
-    """Grow the numbered trees side by side, with one pass per level."""
+    rules: SplitRules, depth: int, numbers: Sequence[int], statistics: Callable[..., np.ndarray]
+) -> Generator[Level, list[Decision], list[_Tree]]:
+    """Grow the numbered trees side by side, asking for the decisions of one level at a time."""
     trees = {number: _Tree(is_regression=rules.class_weights is None) for number in numbers}
     open_nodes = {number: [1] for number in numbers}
     while open_nodes:
         level = Level(rules, statistics, {number: trees[number].splits for number in open_nodes}, open_nodes)
         open_nodes = {}
-        for number, node, summary, split in level.decide(blocks):
+        for number, node, summary, split in (yield level):
             tree = trees[number]
             tree.summaries[node] = summary
             if split and depth:
@@ -162,13 +162,13 @@ def _grow(
 
 
 def _boost(
-    grow: Callable[..., list[_Tree]], residuals: Callable[..., _Residuals], positives: Sequence[int], steps: list[float]
-) -> list[Sequence[_Tree]]:
+    grow: Callable[..., Generator], residuals: Callable[..., _Residuals], positives: Sequence[int], steps: list[float]
+) -> Generator[Level, list[Decision], list[Sequence[_Tree]]]:
     """Per positive class, one tree for each step. The classes share their passes."""
     rounds, earlier = [], {positive: [] for positive in positives}
     for step in steps:
         problems = dict(enumerate(earlier.items(), start=len(rounds) * len(positives)))
-        rounds.append(grow(list(problems), residuals(problems)))
+        rounds.append((yield from grow(list(problems), residuals(problems))))
         for positive, tree in zip(positives, rounds[-1]):
             earlier[positive].append((tree.splits, {node: step * tree.prediction(node) for node in tree.summaries}))
     return list(zip(*rounds))
@@ -211,42 +211,61 @@ def _sparse_forest(trees: Sequence[_Tree], bins: Bins) -> SparseForest:
     return SparseForest(np.array(roots), *map(np.array, links), starts, np.concatenate(classes), shares)
 
 
-def fit(
-    kind: str, settings: Mapping[str, Any], source: RowBlocks, class_weights: Sequence[float]
+def _steps(settings: Mapping[str, Any]) -> list[float]:
+    return [1.0] + [settings["stepSize"]] * (settings["maxIter"] - 1)
+
+
+def _models(
+    kind: str, settings: Mapping[str, Any], source: RowBlocks, classes: int, grown: list, bins: Bins
 ) -> list[Model | SparseForest]:
-    """Fit a 'tree', a 'forest' or 'boosting', which for more than two classes gives one model per class."""
-    spark, weights, seed = source.rows.sparkSession, np.array(class_weights), settings["seed"] % (1 << 64)
-    pack = partial(binned, source, settings["maxBins"], class_weights)
+    """The models of what `_grow` or `_boost` returned."""
+    spark, is_boosted = source.rows.sparkSession, kind == "boosting"
+    if kind == "forest" and classes > FEW_CLASSES:
+        return [_sparse_forest(grown, bins)]
+    series = grown if is_boosted else [grown]
+    tables = [_node_table(spark, trees, bins, 3 if is_boosted else classes) for trees in series]
+    settings = {**settings, "impurity": "variance" if is_boosted else "gini"}
+    if is_boosted:
+        kinds, steps = (mllib.GBTClassificationModel, DecisionTreeRegressionModel), _steps(settings)
+        models = [partial(_ensemble, nodes, *kinds, steps, settings, numFeatures=source.width) for nodes in tables]
+        return concurrently(spark, *models)
+    tree, sizes = mllib.DecisionTreeClassificationModel, {"numFeatures": source.width, "numClasses": classes}
+    if kind == "tree":
+        return [as_model(spark, tree, metadata(spark, tree, settings, **sizes), data=tables[0].select("nodeData.*"))]
+    return [_ensemble(tables[0], mllib.RandomForestClassificationModel, tree, [1.0] * len(grown), settings, **sizes)]
+
+
+def fit(
+    kind: str, settings: Mapping[str, Any], source: RowBlocks, subsets: Sequence[Subset]
+) -> list[list[Model | SparseForest]]:
+    """Per subset, fit a 'tree', a 'forest' or 'boosting', which for more than two classes gives one model per class."""
+    spark, classes, seed = source.rows.sparkSession, len(subsets[0].class_rows), settings["seed"] % (1 << 64)
     tree_count, is_boosted = settings.get("numTrees", 1), kind == "boosting"
     rate, bootstrap = settings.get("subsamplingRate", 1.0), settings.get("bootstrap", False)
     times_drawn = partial(_times_drawn, seed=seed, rate=rate, bootstrap=bootstrap)
-    with source.cached((settings["maxBins"], *class_weights), pack) as (blocks, bins):
+
+    def growth(subset: Subset, own_bins: np.ndarray, usual: np.ndarray) -> Generator[Level, list[Decision], list]:
+        weights = np.array(subset.class_weights)
         rules = SplitRules(
             seed=seed,
-            usual_bins=bins.usual,
+            held_out=subset.held_out,
+            own_bins=spark.sparkContext.broadcast(own_bins),
+            usual_bins=own_bins[np.arange(source.width), usual],
             bins=settings["maxBins"],
             inputs_per_node=_inputs_per_node(settings.get("featureSubsetStrategy", "all"), source.width, tree_count),
             min_rows=settings["minInstancesPerNode"],
-            min_weight=settings["minWeightFractionPerNode"] * (weights @ source.class_rows),
+            min_weight=settings["minWeightFractionPerNode"] * (weights @ subset.class_rows),
             min_gain=settings["minInfoGain"],
             class_weights=None if is_boosted else weights,
         )
-        grow = partial(_grow, blocks, rules, settings["maxDepth"])
-        if is_boosted:
-            steps = [1.0] + [settings["stepSize"]] * (settings["maxIter"] - 1)
-            positives = range(len(weights)) if len(weights) > 2 else [1]
-            series = _boost(grow, partial(_Residuals, times_drawn, weights), positives, steps)
-        else:
-            series = [grow(range(tree_count), times_drawn)]
-    if kind == "forest" and len(weights) > FEW_CLASSES:
-        return [_sparse_forest(series[0], bins)]
-    tables = [_node_table(spark, trees, bins, 3 if is_boosted else len(weights)) for trees in series]
-    settings = {**settings, "impurity": "variance" if is_boosted else "gini"}
-    if is_boosted:
-        kinds = mllib.GBTClassificationModel, DecisionTreeRegressionModel
-        models = [partial(_ensemble, nodes, *kinds, steps, settings, numFeatures=source.width) for nodes in tables]
-        return concurrently(spark, *models)
-    tree, sizes = mllib.DecisionTreeClassificationModel, {"numFeatures": source.width, "numClasses": len(weights)}
-    if kind == "tree":
-        return [as_model(spark, tree, metadata(spark, tree, settings, **sizes), data=tables[0].select("nodeData.*"))]
-    return [_ensemble(tables[0], mllib.RandomForestClassificationModel, tree, [1.0] * tree_count, settings, **sizes)]
+        grow = partial(_grow, rules, settings["maxDepth"])
+        if not is_boosted:
+            return grow(range(tree_count), times_drawn)
+        positives = range(classes) if classes > 2 else [1]
+        return _boost(grow, partial(_Residuals, times_drawn, weights), positives, _steps(settings))
+
+    pack = partial(binned, source, settings["maxBins"], subsets)
+    with source.cached((settings["maxBins"], *subsets), pack) as (blocks, (common, own)):
+        fits = [growth(subset, bins.around(common), common.usual) for subset, bins in zip(subsets, own)]
+        grown = side_by_side(fits, partial(decide, blocks))
+    return concurrently(spark, *(partial(_models, kind, settings, source, classes, *each) for each in zip(grown, own)))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.errors import InputError
 from vulnlake.functions.batches import as_mllib
-from vulnlake.functions.columns import constant
+from vulnlake.functions.columns import any_of, constant
 from vulnlake.ml.row_blocks import RowBlocks
 from vulnlake.operators.counting import count_by
 from vulnlake.session import checkpointed, use_small_batches
@@ -122,7 +122,7 @@ class ModelInputs:
 class TrainingSet:
     """Rows with `features` and the class index `target`, shared by all learners that are fitted on them.
 
-    A set that is too large to be held densely has the same rows as `blocks` too.
+    A set that is too large to be held densely has `blocks` too, which it shares with the sets of the other folds.
     """
 
     rows: DataFrame
@@ -130,8 +130,13 @@ class TrainingSet:
     inputs: ModelInputs
     classes: Classes
     class_rows: list[int]
+    held_out_fold: int
     blocks: RowBlocks | None = None
 
+    @property
+    def can_be_learned(self) -> bool:
+        return self.inputs.size > 0 and sum(size > 0 for size in self.class_rows) > 1
+
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> TrainingSet:
         """A training set of all the rows."""
@@ -159,6 +164,8 @@ def training_sets(rows: DataFrame, keys: Sequence[str], held_out: Sequence[int])
         indexed = indexed.coalesce(int(rows.sparkSession.conf.get(TASKS_SETTING, str(tasks))))
     needed = list(dict.fromkeys([*keys, "fold", "label", "target", "features"]))
     shared = indexed if is_large else laid_out(inputs.assemble(indexed).select(needed), keys, count, inputs.size)
+    is_learned = any_of(F.col("fold") != fold for fold in held_out)
+    blocks = RowBlocks(shared.where(is_learned), keys, inputs.numeric, inputs.terms) if is_large else None
 
     def without(fold: int) -> TrainingSet:
         totals, is_held_out = Counter(), F.col("fold") == fold
@@ -166,10 +173,8 @@ def training_sets(rows: DataFrame, keys: Sequence[str], held_out: Sequence[int])
             totals[size.label] += size.rows if size.fold != fold else 0
         class_rows = [totals[label] for label in classes.labels]
         parts = shared.where(~is_held_out), shared.where(is_held_out)
-        if not is_large:
-            return TrainingSet(*parts, inputs, classes, class_rows)
-        blocks = RowBlocks(parts[0], keys, class_rows, inputs.numeric, inputs.terms)
-        vectors = (inputs.assemble(part).select(needed) for part in parts)
-        return TrainingSet(*vectors, inputs, classes, class_rows, blocks)
+        if is_large:
+            parts = (inputs.assemble(part).select(needed) for part in parts)
+        return TrainingSet(*parts, inputs, classes, class_rows, fold, blocks)
 
     return list(map(without, held_out))

@@ -9,20 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from vulnlake.functions.batches import gathered
 from vulnlake.ml.binning import BinnedBlock
-from vulnlake.ml.row_blocks import PACKED, narrowed, packed, unpacked
+from vulnlake.ml.row_blocks import PACKED, narrowed, packed, rejoined, unpacked
 
 # These bound a task's working arrays and the share of a level that one task decides. No result depends on them.
 NODES_PER_SCAN, ENTRIES_PER_STEP, CELLS_PER_MERGE, INPUTS_PER_PIECE = 1024, 1 << 16, 1 << 20, 1 << 14
+BLOCK_BYTES_PER_HISTOGRAM = 64 << 20
 # Gains closer than this differ by rounding alone.
 _ROUNDING = 1e-14
+_PIECE = ("fit", "tree", "piece")
 
 # Per inner node, its input and the last bin that goes left.
 Splits = Mapping[int, tuple[int, int]]
@@ -55,6 +60,10 @@ class Split(NamedTuple):
     right: Summary
 
 
+# A tree, one of its nodes, and that node's summary and best split.
+Decision = tuple[int, int, Summary, Split | None]
+
+
 def leaf_rows(splits: Splits, block: BinnedBlock, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The leaves that some of the block's given rows reach, each with these rows."""
     pending = [(1, rows)]
@@ -62,7 +71,7 @@ def leaf_rows(splits: Splits, block: BinnedBlock, rows: np.ndarray) -> Iterator[
         node, members = pending.pop()
         if len(members) and node in splits:
             number, last_left = splits[node]
-            goes_left = block.column(number).take(members) <= last_left
+            goes_left = block.is_at_most(number, last_left).take(members)
             pending += [(2 * node, members.compress(goes_left)), (2 * node + 1, members.compress(~goes_left))]
         elif len(members):
             yield node, members
@@ -101,6 +110,8 @@ class SplitRules:
     """What the trees of one fit have in common. Without `class_weights` they are regression trees."""
 
     seed: int
+    held_out: int
+    own_bins: Broadcast[np.ndarray]
     usual_bins: np.ndarray
     bins: int
     inputs_per_node: int
@@ -149,7 +160,7 @@ class SplitRules:
         table = np.zeros((len(statistics), len(inputs), self.bins, len(outputs)))
         table[:, input_places, bins, output_places] = statistics
         total, table, inputs = table[:, -1, 0], table[:, :-1], inputs[:-1]
-        table[:, np.arange(len(inputs)), self.usual_bins[inputs]] = total[:, None] - table.sum(axis=2)
+        table[:, np.arange(len(inputs)), self.usual_bins[inputs]] += total[:, None] - table.sum(axis=2)
         summary, left = self._summary(total, outputs), table.cumsum(axis=2)
         right = total[:, None, None] - left
         purity = self._purity(left, outputs) + self._purity(right, outputs)
@@ -182,7 +193,8 @@ class Level:
     def _cells(self, tree: int, nodes: list[int], blocks: list[BinnedBlock]) -> Iterator[Cells]:
         """Parts of the histograms of some nodes of a tree, over the inputs that each of them has drawn."""
         rules, place_of = self.rules, {node: place for place, node in enumerate(nodes)}
-        (slots, outputs, bins), elsewhere = rules.shape, len(nodes)
+        (slots, outputs, bins), elsewhere, own_bins = rules.shape, len(nodes), rules.own_bins.value
+        common_bins = own_bins.shape[1]
         is_drawn = np.zeros((rules.width, len(nodes) + 1), bool)
         for place, node in enumerate(nodes):
             is_drawn[rules.drawn_inputs(tree, node), place] = True
@@ -190,12 +202,13 @@ class Level:
         pair_numbers = np.empty(is_drawn.shape, np.int32)
         pair_numbers[pair_inputs, pair_places] = np.arange(len(pair_inputs))
         first_cells, wanted = (pair_places * slots + pair_inputs) * outputs * bins, np.unique(pair_inputs)
-        for block in blocks:
+        for block in (block._replace(own_bins=own_bins) for block in blocks):
             statistics, places = self.statistics(tree, block), np.full(len(block.targets), elsewhere)
-            for node, members in leaf_rows(self.splits[tree], block, np.flatnonzero(statistics[0] > 0)):
+            seen = np.flatnonzero((statistics[0] > 0) & (block.folds != rules.held_out))
+            for node, members in leaf_rows(self.splits[tree], block, seen):
                 places[members] = place_of.get(node, elsewhere)
-            offsets, inside = block.targets * (bins if outputs > 1 else 0), np.flatnonzero(places != elsewhere)
-            totals = (places[inside] * slots + rules.width) * outputs * bins + offsets[inside]
+            row_outputs, inside = block.targets.astype(np.intp) * (outputs > 1), np.flatnonzero(places != elsewhere)
+            totals = ((places[inside] * slots + rules.width) * outputs + row_outputs[inside]) * bins
             yield _summed(totals, statistics.take(inside, axis=1))
             lengths = np.diff(block.starts)[wanted]
             for step in _runs(np.cumsum(lengths) // ENTRIES_PER_STEP):
@@ -204,52 +217,67 @@ class Level:
                 pairs += places.take(rows)
                 counted = np.flatnonzero(is_drawn.take(pairs))
                 rows, first_pair = rows.take(counted).astype(np.intp), np.searchsorted(pair_inputs, wanted[step.start])
-                cells = (pair_numbers.take(pairs.take(counted)) - first_pair) * (outputs * bins)
-                cells += offsets.take(rows) + numbers.take(counted)
+                cells = (pair_numbers.take(pairs.take(counted)) - first_pair) * (outputs * common_bins)
+                cells += numbers.take(counted)
+                if outputs > 1:
+                    cells += row_outputs.take(rows) * common_bins
                 cells, sums = _summed(cells, statistics.take(rows, axis=1))
-                pair, rest = np.divmod(cells, outputs * bins)
-                yield first_cells[pair + first_pair] + rest, sums
+                pair, output, common = np.unravel_index(cells, (len(pair_inputs), outputs, common_bins))
+                pair = pair + first_pair
+                yield first_cells[pair] + output * bins + own_bins[pair_inputs[pair], common], sums
 
-    def _histograms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per batch of blocks, one row for each tree and `piece` of its open nodes. Cells travel as their gaps."""
+    def histograms(self, blocks: list[BinnedBlock]) -> Iterator[tuple[int, int, tuple]]:
+        """For each tree and piece of its open nodes, their histograms over the blocks. Cells travel as their gaps."""
         per_node = np.prod(self.rules.shape)
-        for blocks in ([BinnedBlock(*block) for block in unpacked(batch)] for batch in batches if len(batch)):
-            for tree, nodes in self.open_nodes.items():
-                for first in range(0, len(nodes), NODES_PER_SCAN):
-                    cells, sums = _merged(self._cells(tree, nodes[first : first + NODES_PER_SCAN], blocks))
-                    cells += first * per_node
-                    sums = sums if self.rules.class_weights is None else narrowed(sums)
-                    pieces = cells // (per_node * self._nodes_per_piece)
-                    for run in _runs(pieces):
-                        part = int(cells[run.start]), narrowed(np.diff(cells[run])), sums[:, run]
-                        yield packed(part, tree=tree, piece=int(pieces[run.start]))
-
-    def _decisions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From sorted `_histograms`, per piece the list of (tree, node, summary, split)."""
-        rows = (
-            row
-            for batch in batches
-            for row in zip(batch["tree"].to_pylist(), batch["piece"].to_pylist(), unpacked(batch))
-        )
-        for (tree, _), own in groupby(rows, lambda row: row[:2]):
-            parts = ((np.append(first, gaps.astype(np.int64)).cumsum(), sums) for _, _, (first, gaps, sums) in own)
-            cells, sums = _merged(parts)
-            places, cells = np.divmod(cells, np.prod(self.rules.shape))
-            decisions = []
-            for run in _runs(places):
-                summary, split = self.rules.best_split(cells[run], sums[:, run])
-                split = split and (split.input, split.bin, split.gain, tuple(split.left), tuple(split.right))
-                decisions.append((tree, self.open_nodes[tree][places[run.start]], tuple(summary), split))
-            yield packed(decisions)
-
-    def decide(self, blocks: DataFrame) -> Iterator[tuple[int, int, Summary, Split | None]]:
-        """The tree, number, summary and best split of each open node that any row reaches."""
-        pieces = sum(-(-len(nodes) // self._nodes_per_piece) for nodes in self.open_nodes.values())
-        decided = (
-            blocks.mapInArrow(self._histograms, f"tree bigint, piece bigint, {PACKED}")
-            .repartition(min(pieces, blocks.sparkSession.sparkContext.defaultParallelism), "tree", "piece")
-            .sortWithinPartitions("tree", "piece")
-            .mapInArrow(self._decisions, PACKED)
-        )
-        for tree, node, summary, split in chain.from_iterable(unpacked(decided.toArrow())):
-            yield tree, node, Summary(*summary), split and Split(*split[:3], *map(Summary._make, split[3:]))
+        for tree, nodes in self.open_nodes.items():
+            for first in range(0, len(nodes), NODES_PER_SCAN):
+                cells, sums = _merged(self._cells(tree, nodes[first : first + NODES_PER_SCAN], blocks))
+                cells += first * per_node
+                sums = sums if self.rules.class_weights is None else narrowed(sums)
+                pieces = cells // (per_node * self._nodes_per_piece)
+                for run in _runs(pieces):
+                    part = int(cells[run.start]), narrowed(np.diff(cells[run])), sums[:, run]
+                    yield tree, int(pieces[run.start]), part
+
+    def decisions(self, tree: int, parts: Iterable[tuple]) -> Iterator[tuple]:
+        """From all `histograms` of a piece, each node's `Decision` in plain tuples."""
+        cells, sums = _merged((np.append(first, gaps.astype(np.int64)).cumsum(), sums) for first, gaps, sums in parts)
+        places, cells = np.divmod(cells, np.prod(self.rules.shape))
+        for run in _runs(places):
+            summary, split = self.rules.best_split(cells[run], sums[:, run])
+            split = split and (split.input, split.bin, split.gain, tuple(split.left), tuple(split.right))
+            yield tree, self.open_nodes[tree][places[run.start]], tuple(summary), split
+
+    @property
+    def pieces(self) -> int:
+        return sum(-(-len(nodes) // self._nodes_per_piece) for nodes in self.open_nodes.values())
+
+
+def _histograms(levels: Mapping[int, Level], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for held in gathered(rejoined(batches), BLOCK_BYTES_PER_HISTOGRAM, lambda block: sum(own.nbytes for own in block)):
+        for fit, level in levels.items():
+            for tree, piece, part in level.histograms([BinnedBlock(*block) for block in held]):
+                yield packed(part, fit=fit, tree=tree, piece=piece)
+
+
+def _decisions(levels: Mapping[int, Level], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From sorted `_histograms`, per piece the list of its decisions, each with the number of its fit."""
+    rows = (row for batch in batches for row in zip(*(batch[key].to_pylist() for key in _PIECE), unpacked(batch)))
+    for (fit, tree, _), own in groupby(rows, lambda row: row[:-1]):
+        yield packed([(fit, *decision) for decision in levels[fit].decisions(tree, (row[-1] for row in own))])
+
+
+def decide(blocks: DataFrame, levels: Mapping[int, Level]) -> dict[int, list[Decision]]:
+    """Per fit, the decisions for those open nodes of its level that any row reaches."""
+    tasks = min(sum(level.pieces for level in levels.values()), blocks.sparkSession.sparkContext.defaultParallelism)
+    decided = (
+        blocks.mapInArrow(partial(_histograms, levels), f"fit bigint, tree bigint, piece bigint, {PACKED}")
+        .repartition(tasks, *_PIECE)
+        .sortWithinPartitions(*_PIECE)
+        .mapInArrow(partial(_decisions, levels), PACKED)
+    )
+    decisions = {fit: [] for fit in levels}
+    for fit, tree, node, summary, split in chain.from_iterable(unpacked(decided.toArrow())):
+        split = split and Split(*split[:3], *map(Summary._make, split[3:]))
+        decisions[fit].append((tree, node, Summary(*summary), split))
+    return decisions

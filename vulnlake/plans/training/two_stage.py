@@ -52,9 +52,8 @@ def _has_known_weakness() -> Column:
 def _fit_detector(train: DataFrame, learner: Learner, folder: Folder) -> Classifier:
     """Fit stage one on all train rows, and write its cross-validation."""
     all_rows, *folds = training_sets(train, SNIPPET_KEYS, held_out=[NO_FOLD, *range(FOLDS)])
-    detector, counts = concurrently(
-        folder.spark, lambda: learner.fit(all_rows), lambda: comparison.cross_validate(folds, {"detector": learner})
-    )
+    detector, *fold_detectors = learner.fit_each([all_rows, *folds])
+    counts = comparison.fold_counts(folds, {"detector": fold_detectors})
     folder.write_reports(cross_validation=comparison.quality(counts, "fold"))
     return detector
 
