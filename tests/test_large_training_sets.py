@@ -150,3 +150,10 @@ def together_and_alone(spark, monkeypatch, learner, classes, module, one_pass):
 def test_the_trees_of_all_folds_share_their_passes_and_equal_those_fitted_alone(spark, monkeypatch, classes, learner):
     together, alone, passes = together_and_alone(spark, monkeypatch, learner, classes, sparse_trees, "decide")
     assert (together == alone).all() and passes == [3] * 4
+
+
+def test_the_networks_of_all_folds_share_their_passes_and_equal_those_fitted_alone(spark, monkeypatch):
+    monkeypatch.setattr(sparse_network, "BLOCK_ROWS", 50)
+    learner = Learner("network", {"layers": [3], "maxIter": 2})
+    together, alone, passes = together_and_alone(spark, monkeypatch, learner, 2, sparse_network, "_mean_losses")
+    assert together == pytest.approx(alone, abs=1e-9) and passes[:3] == [3] * 3

@@ -116,7 +116,7 @@ class Learner:
         settings = {key.name: value for key, value in parameters.items() if key.name in _BLOCK_SETTINGS[self.kind]}
         with _FIT_SLOTS:
             if self.kind == "network":
-                return [[sparse_network.fit(settings, training.blocks, subset)] for subset in subsets]
+                return [[model] for model in sparse_network.fit(settings, training.blocks, subsets)]
             return sparse_trees.fit(self.kind, settings, training.blocks, subsets)
 
     def _fit_model(self, training: TrainingSet, label: Column, label_count: int) -> Model:

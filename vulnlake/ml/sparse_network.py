@@ -3,12 +3,13 @@
 MLlib caches eight bytes per row and input, and multiplies all the zeros too. Here a row
 meets only the weights of the terms that it has. As in MLlib, hidden layers are sigmoid, the
 loss is the cross-entropy of a softmax, and L-BFGS takes each gradient from one pass over all rows.
+The networks of several folds share these passes, and one cached copy of the rows.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict, deque
+from collections.abc import Generator, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 from typing import Any, NamedTuple
@@ -18,12 +19,13 @@ import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.functions.batches import SparseRows, as_lists, as_matrix, slices
+from vulnlake.functions.batches import SparseRows, as_lists, as_matrix
 from vulnlake.ml.model_files import as_model, metadata
-from vulnlake.ml.row_blocks import PACKED, RowBlocks, Subset, narrowed, packed, unpacked
+from vulnlake.ml.row_blocks import PACKED, RowBlocks, Subset, narrowed, packed, side_by_side, unpacked
+from vulnlake.session import concurrently
 
 # The MLlib parameters that are followed here, and one that only tunes MLlib's own speed.
 SETTINGS = {"layers", "maxIter", "seed", "tol", "blockSize"}
@@ -40,8 +42,9 @@ _Bundle = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class _Block(NamedTuple):
-    """Some rows, with the weights of their terms as `_bundles` by row and by term."""
+    """Some rows of one fold, with the weights of their terms as `_bundles` by row and by term."""
 
+    fold: int
     targets: np.ndarray
     numeric: np.ndarray
     by_row: list[_Bundle]
@@ -67,12 +70,26 @@ def _add_product(bundles: list[_Bundle], dense: np.ndarray, sums: np.ndarray) ->
         sums[lines] += (values[:, None].astype(float) @ dense.take(places, axis=0))[:, 0]
 
 
+def _by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each fold in parts of `BLOCK_ROWS`."""
+    waiting = defaultdict(list)
+    for batch in batches:
+        folds = batch["fold"].to_numpy()
+        for fold in np.unique(folds).tolist():
+            waiting[fold].append(batch.filter(folds == fold))
+            while sum(map(len, waiting[fold])) >= BLOCK_ROWS:
+                rows = pa.concat_batches(waiting[fold])
+                waiting[fold] = [rows.slice(BLOCK_ROWS)]
+                yield fold, rows.slice(0, BLOCK_ROWS)
+    yield from ((fold, pa.concat_batches(rest)) for fold, rest in waiting.items() if any(map(len, rest)))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (part for batch in batches for part in slices(batch, BLOCK_ROWS)):
+    for fold, part in _by_fold(batches):
         terms = SparseRows.from_arrow(part["terms"])
         by_row = list(_bundles(terms.rows, terms.columns, terms.values))
         by_term = list(_bundles(terms.columns, terms.rows, terms.values))
-        yield packed((part["target"].to_numpy(), as_matrix(part["numeric"]).astype(np.float32), by_row, by_term))
+        yield packed((fold, part["target"].to_numpy(), as_matrix(part["numeric"]).astype(np.float32), by_row, by_term))
 
 
 def _layers(parameters: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
@@ -103,26 +120,30 @@ def _backpropagate(block: _Block, layers: list[np.ndarray], gradients: list[np.n
     return -scores[rows, block.targets].sum()
 
 
-def _mean_loss(blocks: DataFrame, rows: int, sizes: Sequence[int], parameters: np.ndarray) -> tuple[float, np.ndarray]:
-    """The mean loss of all rows, and its gradient."""
-    shared = blocks.sparkSession.sparkContext.broadcast(parameters)
+def _mean_losses(
+    blocks: DataFrame, subsets: Sequence[Subset], sizes: Sequence[int], points: Mapping[int, np.ndarray]
+) -> dict[int, tuple[float, np.ndarray]]:
+    """Per fit, the mean loss of its subset's rows at its parameters, and the gradient."""
+    shared = blocks.sparkSession.sparkContext.broadcast(np.array(list(points.values())))
+    held_out, rows = zip(*((subsets[fit].held_out, sum(subsets[fit].class_rows)) for fit in points))
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(len(shared.value) + 1)
-        layers, gradients = _layers(shared.value, sizes), _layers(sums[1:], sizes)
-        for batch in batches:
-            sums[0] += sum(_backpropagate(_Block(*block), layers, gradients) for block in unpacked(batch))
+        sums = np.zeros((len(held_out), shared.value.shape[1] + 1))
+        for block in (_Block(*block) for batch in batches for block in unpacked(batch)):
+            for fold, parameters, own in zip(held_out, shared.value, sums):
+                if block.fold != fold:
+                    own[0] += _backpropagate(block, _layers(parameters, sizes), _layers(own[1:], sizes))
         yield packed(sums)
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed(sum(sums for batch in batches for sums in unpacked(batch)))
 
     parts = blocks.mapInArrow(task_sums, PACKED)
-    if rows > SUMMED_FROM_ROWS:
+    if sum(rows) > SUMMED_FROM_ROWS:
         parts = parts.repartition(SUMMING_TASKS).mapInArrow(added, PACKED)
-    means = sum(unpacked(parts.toArrow())) / rows
+    means = sum(unpacked(parts.toArrow())) / np.array(rows)[:, None]
     shared.destroy()
-    return means[0], means[1:]
+    return {fit: (own[0], own[1:]) for fit, own in zip(points, means)}
 
 
 def _direction(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -141,10 +162,13 @@ def _direction(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndar
 
 
 def _minimised(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, iterations: int, tolerance: float
-) -> np.ndarray:
-    """Descend until the iterations are spent, no step helps, or the loss has stopped falling."""
-    loss, gradient = objective(point)
+    point: np.ndarray, iterations: int, tolerance: float
+) -> Generator[np.ndarray, tuple[float, np.ndarray], np.ndarray]:
+    """Descend until the iterations are spent, no step helps, or the loss has stopped falling.
+
+    Yields each point whose loss and gradient it needs.
+    """
+    loss, gradient = yield point
     history, losses = deque(maxlen=CORRECTIONS), deque([np.inf], maxlen=CORRECTIONS)
     for _ in range(iterations):
         if losses[0] - loss <= tolerance * loss or np.linalg.norm(gradient) <= tolerance * loss:
@@ -152,7 +176,7 @@ def _minimised(
         direction, step, too_short, too_long = _direction(gradient, history), 1.0, 0.0, np.inf
         slope = gradient @ direction
         for _ in range(MAX_TRIALS):
-            new_loss, new_gradient = objective(point + step * direction)
+            new_loss, new_gradient = yield point + step * direction
             if not new_loss <= loss + MIN_DECREASE * step * slope:
                 too_long = step
             elif new_gradient @ direction < (1 - MIN_FLATTENING) * slope:
@@ -168,15 +192,19 @@ def _minimised(
     return point
 
 
-def fit(settings: Mapping[str, Any], source: RowBlocks, subset: Subset) -> Model:
-    """Fit a network whose `layers` include those of the inputs and of the classes."""
-    spark, sizes, model = source.rows.sparkSession, settings["layers"], MultilayerPerceptronClassificationModel
-    random = np.random.default_rng(settings["seed"] % (1 << 64))
-    start = [random.uniform(-2.4, 2.4, (inputs + 1) * units) / np.sqrt(inputs) for inputs, units in pairwise(sizes)]
-    rows = source.rows.where(F.col("fold") != subset.held_out)
-    with source.cached(("values", subset), lambda: (rows.mapInArrow(_blocks, PACKED), None)) as (blocks, _):
-        objective = partial(_mean_loss, blocks, sum(subset.class_rows), sizes)
-        parameters = _minimised(objective, np.concatenate(start), settings["maxIter"], settings["tol"])
+def _model(spark: SparkSession, settings: Mapping[str, Any], parameters: np.ndarray) -> Model:
+    model = MultilayerPerceptronClassificationModel
     fitted = spark.createDataFrame(pa.table({"weights": as_lists(parameters[None])}))
     data = fitted.select(array_to_vector(F.col("weights")).alias("weights"))
     return as_model(spark, model, metadata(spark, model, settings), data=data)
+
+
+def fit(settings: Mapping[str, Any], source: RowBlocks, subsets: Sequence[Subset]) -> list[Model]:
+    """Per subset, fit a network whose `layers` include those of the inputs and of the classes."""
+    spark, sizes = source.rows.sparkSession, settings["layers"]
+    random = np.random.default_rng(settings["seed"] % (1 << 64))
+    start = [random.uniform(-2.4, 2.4, (inputs + 1) * units) / np.sqrt(inputs) for inputs, units in pairwise(sizes)]
+    fits = [_minimised(np.concatenate(start), settings["maxIter"], settings["tol"]) for _ in subsets]
+    with source.cached("values", lambda: (source.rows.mapInArrow(_blocks, PACKED), None)) as (blocks, _):
+        fitted = side_by_side(fits, partial(_mean_losses, blocks, subsets, sizes))
+    return concurrently(spark, *(partial(_model, spark, settings, parameters) for parameters in fitted))
