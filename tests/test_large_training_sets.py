@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from vulnlake.ml import sparse_network, sparse_trees, training_sets
 from vulnlake.ml.classifiers import Classifier, Learner, score
+from vulnlake.ml.saved_models import TwoStageModel
 from vulnlake.ml.shapley import TreeExplainer
+from vulnlake.ml.sparse_forest import SparseForest
 from vulnlake.ml.training_sets import TrainingSet
 from vulnlake.sources.folders import Folder
 
@@ -157,3 +159,16 @@ def test_the_networks_of_all_folds_share_their_passes_and_equal_those_fitted_alo
     learner = Learner("network", {"layers": [3], "maxIter": 2})
     together, alone, passes = together_and_alone(spark, monkeypatch, learner, 2, sparse_network, "_mean_losses")
     assert together == pytest.approx(alone, abs=1e-9) and passes[:3] == [3] * 3
+
+
+def test_stage_two_names_its_hits_without_handing_back_a_number_per_class(spark, monkeypatch):
+    rows = featurised(spark, classes=60)
+    detector = Learner("tree", {"maxDepth": 1}).fit(TrainingSet.of(rows.withColumn("label", rows.label > 30), ["id"]))
+    weakness = Learner("forest", {"numTrees": 3, "maxDepth": 2}).fit(as_large(rows, monkeypatch))
+    (votes,) = probabilities(rows, weakness)
+    monkeypatch.delattr(SparseForest, "probabilities")
+    scored = TwoStageModel(None, detector, weakness).score_featurised(rows, 0.5, F.col("id") > 600).collect()
+    named = {row.id: (row.top_cwe, row.cwe_confidence) for row in scored}
+    hits = {row.id for row in scored if row.id > 600 and row.probability >= 0.5}
+    assert 0 < len(hits) < 299
+    assert named == {key: (own.argmax(), own.max()) if key in hits else (None, None) for key, own in enumerate(votes)}

@@ -45,9 +45,9 @@ def load_classifiers(folder: Folder, names: Sequence[str] | None = None) -> dict
     return dict(zip(names, concurrently(folder.spark, *loads)))
 
 
-def top_weakness(classes: Classes, probabilities: Column) -> dict[str, Column]:
-    """The most probable class as `top_cwe`, and its probability as `cwe_confidence`."""
-    return {"top_cwe": classes.most_probable(probabilities), "cwe_confidence": F.array_max(probabilities)}
+def _with_weakness(rows: DataFrame, classifier: Classifier, only: Column) -> DataFrame:
+    """Replace `features` by the most probable class as `top_cwe`, and its probability as `cwe_confidence`."""
+    return classifier.with_top_class(rows, "top_cwe", "cwe_confidence", only).drop("features")
 
 
 @dataclass(frozen=True)
@@ -72,6 +72,11 @@ class SavedModel:
         """Add each row's array of class probabilities."""
         return score(self.featurizer.transform(rows), {output: self.classifier})
 
+    def name_weakness(self, chunks: DataFrame) -> DataFrame:
+        """Add the `top_cwe` of each chunk's `code`, and its `cwe_confidence`."""
+        rows = self.classifier.inputs.assemble(self.featurizer.transform(chunks))
+        return _with_weakness(rows, self.classifier, F.lit(True))
+
     def detect(self, chunks: DataFrame, output: str = "probability") -> DataFrame:
         """Add the probability that each chunk's `code` is vulnerable."""
         return self.probabilities(chunks, output).withColumn(output, self.classes.probability_of(True, F.col(output)))
@@ -95,15 +100,12 @@ class TwoStageModel:
 
     def score_featurised(self, rows: DataFrame, named_from: float = 0.0, only: Column | None = None) -> DataFrame:
         """Like `score`, for rows that already have their feature columns."""
-        # Each model's output is used once, inside its condition, so Spark evaluates the model only where that holds.
+        # The detector's output is used once, inside its condition, so Spark evaluates the model only where that holds.
         probability = self.detector.classes.probability_of(True, F.col("_detector"))
         rows = self.detector.with_probabilities(self.detector.inputs.assemble(rows), "_detector")
         probability = probability if only is None else F.when(only, probability)
         rows = rows.withColumn("_detector", probability).withColumn("probability", computed_once(F.col("_detector")))
-        rows = self.weakness.with_probabilities(rows, "_weakness")
-        rows = rows.withColumn("_weakness", F.when(F.col("probability") >= named_from, F.col("_weakness")))
-        named = rows.withColumns(top_weakness(self.weakness.classes, F.col("_weakness")))
-        return named.drop("features", "_detector", "_weakness")
+        return _with_weakness(rows.drop("_detector"), self.weakness, F.col("probability") >= named_from)
 
     def score(self, chunks: DataFrame, named_from: float = 0.0, only: Column | None = None) -> DataFrame:
         """Add the detector's `probability` for each chunk's `code`, and stage two's `top_cwe` and `cwe_confidence`.

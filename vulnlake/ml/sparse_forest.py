@@ -81,7 +81,10 @@ class SparseForest:
         mixed, places = np.unique(leaves[is_mixed], return_inverse=True)
         reached = np.zeros((len(values), len(mixed)))
         reached[is_mixed.nonzero()[0], places] = 1
-        votes = reached @ self._votes(np.arange(len(mixed)), mixed, (len(mixed), class_count))
+        shares = np.zeros((len(mixed), class_count))
+        for own, entries in zip(shares, map(slice, self.starts[mixed], self.starts[mixed + 1])):
+            own[self.classes[entries]] = self.shares[entries]
+        votes = reached @ shares
         votes += self._votes((~is_mixed).nonzero()[0], leaves[~is_mixed], votes.shape)
         return votes / votes.sum(axis=1, keepdims=True)
 
@@ -95,6 +98,20 @@ class SparseForest:
 
         return forest_votes(F.unwrap_udt(features))
 
+    def top_class(self, features: Column, class_count: int) -> Column:
+        """The `index` of the first greatest of the `probabilities`, and its value `p`. A null vector costs nothing."""
+
+        @F.arrow_udf("struct<index: int, p: double>")
+        def forest_verdict(vectors: pa.Array) -> pa.Array:
+            given = np.flatnonzero(vectors.is_valid())
+            indices, greatest = np.zeros(len(vectors), np.int32), np.zeros(len(vectors))
+            for step in (given[start : start + STEP_ROWS] for start in range(0, len(given), STEP_ROWS)):
+                votes = self._probabilities(_dense(vectors.take(step)), class_count)
+                indices[step], greatest[step] = votes.argmax(axis=1), votes.max(axis=1)
+            return pa.StructArray.from_arrays([indices, greatest], ["index", "p"], mask=vectors.is_null())
+
+        return forest_verdict(F.unwrap_udt(features))
+
     def save(self, folder: Folder) -> None:
         folder.write_document("forest.json", {part.name: getattr(self, part.name).tolist() for part in fields(self)})
 

@@ -17,7 +17,7 @@ from vulnlake.functions.decisions import BY_MODEL, BY_RULE, FINDING_THRESHOLD
 from vulnlake.functions.patterns import Searchable, searchable
 from vulnlake.functions.taxonomy import level_order
 from vulnlake.functions.text import has_content
-from vulnlake.ml.saved_models import TwoStageModel, top_weakness
+from vulnlake.ml.saved_models import TwoStageModel
 from vulnlake.operators import chunking
 from vulnlake.operators.catalog import with_severity
 from vulnlake.operators.counting import count_by
@@ -241,8 +241,7 @@ def paired_model_scan(
         if detector_only:
             hits = hits.selectExpr("*", "string(NULL) AS top_cwe", "double(NULL) AS cwe_confidence")
         else:
-            namer = saved_segment_namer(workspace)
-            hits = namer.probabilities(hits, "shares").withColumns(top_weakness(namer.classes, F.col("shares")))
+            hits = saved_segment_namer(workspace).name_weakness(hits)
         hits = folder.write_table("hits", hits.select(*LOCATION, *_SCORES, *aliased(finding), excerpt(is_finding)))
         folder.write_reports(findings=hits.withColumn("weakness", decisions.weakness_name(F.col("cwe_id"))))
     everything = hits.unionByName(chunks.where(~is_finding), allowMissingColumns=True)
