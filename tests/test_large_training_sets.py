@@ -1,5 +1,7 @@
 """Fits on sparse blocks, against MLlib's own fits on the same rows."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.errors import IllegalArgumentException
@@ -172,3 +174,20 @@ def test_stage_two_names_its_hits_without_handing_back_a_number_per_class(spark,
     hits = {row.id for row in scored if row.id > 600 and row.probability >= 0.5}
     assert 0 < len(hits) < 299
     assert named == {key: (own.argmax(), own.max()) if key in hits else (None, None) for key, own in enumerate(votes)}
+
+
+def test_the_histograms_of_a_level_leave_the_disk_once_it_is_decided(spark, monkeypatch):
+    scratch = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+    left_behind, decide = [], sparse_trees.decide
+
+    def shuffle_files():
+        return {file for folder in scratch for file in Path(folder).rglob("shuffle_*.data")}
+
+    def watched(blocks, levels):
+        before, decisions = shuffle_files(), decide(blocks, levels)
+        left_behind.append(shuffle_files() - before)
+        return decisions
+
+    monkeypatch.setattr(sparse_trees, "decide", watched)
+    Learner("tree", {"maxDepth": 2}).fit(as_large(featurised(spark), monkeypatch))
+    assert left_behind == [set(), set()]

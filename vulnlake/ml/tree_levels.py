@@ -7,6 +7,7 @@ Nodes are numbered from the root 1, with the children 2n and 2n + 1.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -275,9 +276,12 @@ def decide(blocks: DataFrame, levels: Mapping[int, Level]) -> dict[int, list[Dec
         .repartition(tasks, *_PIECE)
         .sortWithinPartitions(*_PIECE)
         .mapInArrow(partial(_decisions, levels), PACKED)
-    )
+    ).rdd
+    pieces = [pickle.loads(row.packed) for row in decided.collect()]
+    # Spark would keep the histograms of all levels on disk until its next garbage collection.
+    decided.cleanShuffleDependencies(blocking=True)
     decisions = {fit: [] for fit in levels}
-    for fit, tree, node, summary, split in chain.from_iterable(unpacked(decided.toArrow())):
+    for fit, tree, node, summary, split in chain.from_iterable(pieces):
         split = split and Split(*split[:3], *map(Summary._make, split[3:]))
         decisions[fit].append((tree, node, Summary(*summary), split))
     return decisions

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from functools import partial, reduce
 from itertools import product
 from typing import Any
@@ -116,9 +118,13 @@ def _refitted_without(fold: int, measured: DataFrame) -> tuple[Featurizer, Train
 
 
 def _cross_validate_grid(measured: DataFrame, learners: Mapping[str, Learner]) -> DataFrame:
+    # Each fold has term weights of its own. Large ones take turns, so that only one of them is cached at a time.
+    turn = threading.Lock()
+
     def validate(fold: int) -> DataFrame:
         _, training = _refitted_without(fold, measured)
-        return comparison.validate(training, learners)
+        with turn if training.blocks else nullcontext():
+            return comparison.validate(training, learners)
 
     counts = concurrently(measured.sparkSession, *(partial(validate, fold) for fold in range(FOLDS)))
     # Summing in the order of the folds gives equal settings exactly equal means.
