@@ -85,6 +85,13 @@ class SparseRows:
         fields = [self.per_row(self.columns.astype(np.int32)), self.per_row(self.values)]
         return pa.StructArray.from_arrays(fields, ["ids", "weights"])
 
+    def only(self, columns: Sequence[int] | None) -> SparseRows:
+        """Only the entries in the given columns, which keep their numbers. None stands for all columns."""
+        if columns is None:
+            return self
+        kept = np.flatnonzero(np.isin(self.columns, np.asarray(columns, np.intp), kind="table"))
+        return SparseRows(self.size, self.rows[kept], self.columns[kept], self.values[kept])
+
     def select(self, columns: Sequence[int]) -> SparseRows:
         """Only the given ascending columns, numbered anew from 0."""
         columns = np.asarray(columns, np.intp)

@@ -6,9 +6,10 @@ import threading
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from functools import cached_property, partial
 from typing import Any, Literal
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml import classification as mllib
 from pyspark.ml.feature import Interaction
@@ -35,9 +36,10 @@ ALGORITHMS = {
     "logistic": (mllib.LogisticRegression, mllib.LogisticRegressionModel),
     "network": (mllib.MultilayerPerceptronClassifier, mllib.MultilayerPerceptronClassificationModel),
 }
+_TREE_KINDS = ("forest", "tree", "boosting")
 # The kinds for which MLlib holds every input densely, and the settings with which they can learn from blocks instead.
 _BLOCK_SETTINGS = {
-    **dict.fromkeys(("forest", "tree", "boosting"), sparse_trees.SETTINGS),
+    **dict.fromkeys(_TREE_KINDS, sparse_trees.SETTINGS),
     "network": sparse_network.SETTINGS,
 }
 # Every running fit caches its own copy of the rows, so only this many run at once.
@@ -205,6 +207,15 @@ class Classifier:
     def _is_sparse_forest(self) -> bool:
         return any(isinstance(model, SparseForest) for model in self.models)
 
+    @cached_property
+    def used_terms(self) -> np.ndarray | None:
+        """The ids of the terms that trees split on, since no other bears on their answer. None stands for all terms."""
+        if self.kind not in _TREE_KINDS or not self.models:
+            return None
+        used = [model.inputs if self._is_sparse_forest else model.featureImportances.indices for model in self.models]
+        terms = np.unique(np.concatenate(used)) - self.inputs.numeric
+        return terms[terms >= 0]
+
     def _block_margins(self) -> Column:
         """The margin of each class under a model that was fitted on `_one_block_per_class`."""
         (model,) = self.models

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,17 +101,17 @@ class Featurizer:
         )
         return cls(recipe, scaling, vocabulary)
 
-    def finish(self, measured: DataFrame) -> DataFrame:
+    def finish(self, measured: DataFrame, terms: np.ndarray | None = None) -> DataFrame:
         """Turn the outputs of `recipe.measure` into `numeric` and, if there is a vocabulary, `terms`."""
         features = [self.scaling.apply(F.col("measures")).alias("numeric")]
         if self.vocabulary:
             width = len(self.vocabulary.terms)
-            features.append(self.vocabulary.vector(F.col("text")).alias("terms", metadata={"width": width}))
+            features.append(self.vocabulary.vector(F.col("text"), terms).alias("terms", metadata={"width": width}))
         return measured.select("*", *features).drop("text", "measures")
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the feature columns to new rows."""
-        return self.finish(self.recipe.measure(rows))
+    def transform(self, rows: DataFrame, terms: np.ndarray | None = None) -> DataFrame:
+        """Add the feature columns to new rows. Given the ids of some `terms`, only their weights are listed."""
+        return self.finish(self.recipe.measure(rows), terms)
 
     def input_names(self) -> list[str]:
         """Readable names of the numeric features and the terms, in the order a model sees them."""

@@ -70,7 +70,7 @@ class SavedModel:
 
     def probabilities(self, rows: DataFrame, output: str) -> DataFrame:
         """Add each row's array of class probabilities."""
-        return score(self.featurizer.transform(rows), {output: self.classifier})
+        return score(self.featurizer.transform(rows, self.classifier.used_terms), {output: self.classifier})
 
     def name_weakness(self, chunks: DataFrame) -> DataFrame:
         """Add the `top_cwe` of each chunk's `code`, and its `cwe_confidence`."""

@@ -114,14 +114,14 @@ class Vocabulary:
         unscaled = counts.values * idf[counts.columns]
         return unscaled / np.sqrt(np.bincount(counts.rows, unscaled * unscaled))[counts.rows]
 
-    def vector(self, text: Column) -> Column:
-        """The text's TF-IDF weights as a `SPARSE_VECTOR`."""
+    def vector(self, text: Column, wanted: np.ndarray | None = None) -> Column:
+        """The text's TF-IDF weights as a `SPARSE_VECTOR`. All terms are weighed, even if only some are `wanted`."""
         trie_of_task: list[TermTrie] = []
 
         @F.arrow_udf(SPARSE_VECTOR)
         def tfidf_vector(texts: pa.Array) -> pa.Array:
-            steps = self._counts(texts, trie_of_task)
-            return pa.concat_arrays([replace(counts, values=self._weights(counts)).to_arrow() for counts in steps])
+            steps = (replace(counts, values=self._weights(counts)) for counts in self._counts(texts, trie_of_task))
+            return pa.concat_arrays([weights.only(wanted).to_arrow() for weights in steps])
 
         return tfidf_vector(self.analyzer.normalised(text))
 
