@@ -92,6 +92,13 @@ class SparseRows:
         kept = np.flatnonzero(np.isin(self.columns, np.asarray(columns, np.intp), kind="table"))
         return SparseRows(self.size, self.rows[kept], self.columns[kept], self.values[kept])
 
+    def after(self, matrix: np.ndarray) -> SparseRows:
+        """The entries of a dense matrix that are not 0, followed in each row by these."""
+        rows, columns = np.nonzero(matrix)
+        places = np.searchsorted(self.rows, rows)
+        parts = (self.rows, rows), (self.columns + matrix.shape[1], columns), (self.values, matrix[rows, columns])
+        return SparseRows(self.size, *(np.insert(own, places, added) for own, added in parts))
+
     def select(self, columns: Sequence[int]) -> SparseRows:
         """Only the given ascending columns, numbered anew from 0."""
         columns = np.asarray(columns, np.intp)

@@ -9,15 +9,16 @@ polynomial, which Gauss-Legendre quadrature gives exactly.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
-from vulnlake.functions.batches import as_lists, as_matrix, gathered
+from vulnlake.functions.batches import SparseRows, as_matrix, gathered, slices
 from vulnlake.ml.classifiers import Classifier
 from vulnlake.sources.folders import Folder
 
@@ -105,23 +106,43 @@ class TreeExplainer:
         for leaf in self.leaves:
             lows, highs, shares = (np.array(part)[:, None] for part in (leaf.lows, leaf.highs, leaf.shares))
             seen = by_feature[leaf.features]
-            satisfied = ((seen > lows) & (seen <= highs)).astype(float)
+            # Rows that meet the same of a leaf's conditions get the same from it, so each such case is worked out once.
+            bits = (1 << np.arange(len(seen))).astype(np.min_scalar_type((1 << len(seen)) - 1))[:, None]
+            case_of_row, cases = pd.factorize(np.bitwise_or.reduce(((seen > lows) & (seen <= highs)) * bits))
+            satisfied = (cases & bits > 0).astype(float)
             # A feature's expected factor at each quadrature point, if the row fails or meets its conditions.
             if_failed = shares * (1 - chance_known)
             if_met = if_failed + chance_known
             log_products = np.log(if_met / if_failed).T @ satisfied + np.log(if_failed).sum(axis=0)[:, None]
             products = (leaf.value * weights)[:, None] * np.exp(log_products)
             gain, loss = (1 - shares) / if_met, shares / if_failed
-            contributions[leaf.features] += satisfied * ((gain + loss) @ products) - loss @ products
+            for feature, per_case in zip(leaf.features, satisfied * ((gain + loss) @ products) - loss @ products):
+                contributions[feature] += per_case.take(case_of_row)
         return contributions.T
 
-    def contributions(self, features: Column) -> Column:
-        """`values` for a column of feature arrays."""
-
-        @F.arrow_udf("array<double>")
-        def shapley_values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for step in gathered(map(as_matrix, batches), STEP_BYTES, lambda rows: rows.nbytes):
-                values = self.values(np.concatenate(step))
-                yield from map(as_lists, np.split(values, range(ROWS_PER_ANSWER, len(values), ROWS_PER_ANSWER)))
-
-        return shapley_values(features)
+    def _steps(self, batches: Iterable[Sequence[pa.Array]]) -> Iterator[SparseRows]:
+        """From batches of `numeric` and `terms`, the `values` that are not 0, a few rows at a time."""
+        used, narrow = self.narrowed()
+        inputs, step_rows = np.array(used), max(1, STEP_BYTES // (8 * len(used)))
+        parts = (part for batch in batches for part in zip(*(slices(own, ROWS_PER_ANSWER) for own in batch)))
+        matrices = (SparseRows.from_arrow(terms).after(as_matrix(numeric)).dense(inputs) for numeric, terms in parts)
+        for step in gathered(matrices, step_rows):
+            values = np.concatenate(step, out=np.empty((sum(map(len, step)), len(used)), order="F"))
+            step.clear()
+            values = narrow.values(values)
+            for start in range(0, len(values), ROWS_PER_ANSWER):
+                part = values[start : start + ROWS_PER_ANSWER].copy()
+                cells = np.flatnonzero(part != 0)
+                yield SparseRows(len(part), cells // len(used), inputs[cells % len(used)], part.take(cells))
+            del values
+
+    def contributions(self, numeric: Column, terms: Column) -> Column:
+        """From the feature columns, the `values` that are not 0, the numbers of their `inputs`, and their `total`."""
+
+        @F.arrow_udf("struct<inputs: array<int>, values: array<double>, total: double>")
+        def shapley_values(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for step in self._steps(batches):
+                totals = np.bincount(step.rows, step.values, step.size).astype(float)
+                yield pa.StructArray.from_arrays([*step.to_arrow().flatten(), totals], ["inputs", "values", "total"])
+
+        return shapley_values(numeric, terms)

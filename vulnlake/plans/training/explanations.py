@@ -8,12 +8,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.functions.arrays import array_sum
 from vulnlake.functions.columns import constant, constant_rows
 from vulnlake.ml.classifiers import Classifier
 from vulnlake.ml.featurizers import Featurizer
@@ -23,7 +20,7 @@ from vulnlake.ml.shapley import TreeExplainer
 from vulnlake.operators.ranking import top_k
 from vulnlake.operators.sampling import TEST
 from vulnlake.plans.training.advisories import saved_risk_models
-from vulnlake.session import concurrently
+from vulnlake.session import concurrently, use_small_batches
 from vulnlake.sources.folders import Folder
 from vulnlake.sources.workspace import Workspace
 
@@ -46,16 +43,13 @@ class _TreeModels:
         return cls(models, classifiers, Featurizer.load(training_set), in_split(training_set.read_table("rows"), TEST))
 
     def _contributions_of(self, name: str) -> DataFrame:
-        classifier = self.classifiers[name]
-        used, explainer = TreeExplainer.load(classifier, classifier_folder(self.folder, name)).narrowed()
-        names, slicer = self.featurizer.input_names(), VectorSlicer(inputCol="features", outputCol="used", indices=used)
-        base_value, features = F.lit(explainer.base_value()), constant([names[at] for at in used], "array<string>")
+        explainer = TreeExplainer.load(self.classifiers[name], classifier_folder(self.folder, name))
+        base_value, features = F.lit(explainer.base_value()), constant(self.featurizer.input_names(), "array<string>")
         return (
-            slicer.transform(classifier.inputs.assemble(self.test_rows))
-            .select("doc_id", explainer.contributions(vector_to_array(F.col("used"))).alias("contributions"))
-            .withColumn("prediction", base_value + array_sum(F.col("contributions")))
-            .select("doc_id", "prediction", F.posexplode("contributions").alias("input", "contribution"))
-            .where(F.col("contribution") != 0)
+            self.test_rows.select("doc_id", explainer.contributions(F.col("numeric"), F.col("terms")).alias("found"))
+            .select("doc_id", (base_value + F.col("found.total")).alias("prediction"), "found.inputs", "found.values")
+            .select("doc_id", "prediction", "values", F.posexplode("inputs").alias("place", "input"))
+            .withColumn("contribution", F.get("values", "place"))
             .select(
                 F.lit(name).alias("model"),
                 "doc_id",
@@ -68,6 +62,7 @@ class _TreeModels:
         )
 
     def contributions(self) -> DataFrame:
+        use_small_batches(self.folder.spark)
         parts = concurrently(self.folder.spark, *(partial(self._contributions_of, name) for name in self.classifiers))
         return reduce(DataFrame.union, parts)
 
