@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import plan_of
+from tests.test_large_training_sets import as_large, featurised
 from vulnlake.ml.classifiers import Learner, score
 from vulnlake.ml.featurizers import CodeRecipe, Featurizer
 from vulnlake.ml.saved_models import SavedModel
@@ -34,3 +36,12 @@ def test_trees_are_handed_only_the_terms_that_they_split_on(snippets, listed_ter
     expected = score(featurizer.transform(rows), {"p": detector}).collect()
     assert SavedModel("detector", featurizer, detector).probabilities(rows, "p").collect() == expected
     assert 0 < listed_terms() <= 6
+
+
+def test_the_vectors_of_a_large_set_are_joined_in_one_step(spark, monkeypatch):
+    no_terms = "named_struct('ids', slice(terms.ids, 1, 0), 'weights', slice(terms.weights, 1, 0))"
+    rows = featurised(spark).withColumn("terms", F.expr(f"if(id % 4 < 2, {no_terms}, terms)"))
+    training = as_large(rows.withMetadata("terms", {"width": 40}), monkeypatch)
+    expected = [row.features.toArray().tolist() for row in training.inputs.assemble(rows).collect()]
+    assert [row.features.toArray().tolist() for row in training.rows.collect()] == expected
+    assert "UDF(" not in plan_of(training.rows)

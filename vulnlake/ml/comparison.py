@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.errors import InputError
 from vulnlake.functions.columns import aliased, record
-from vulnlake.ml.classifiers import Classifier, Learner, score
+from vulnlake.ml.classifiers import Classifier, Learner
 from vulnlake.ml.training_sets import Classes, TrainingSet
 from vulnlake.operators import metrics
 from vulnlake.session import checkpointed, concurrently
@@ -66,16 +66,18 @@ def _outputs(classifiers: Mapping[str, Classifier]) -> dict[str, Classifier]:
     return {f"_probabilities_{index}": classifier for index, classifier in enumerate(classifiers.values())}
 
 
-def _one_row_per_model(scored: DataFrame, classifiers: Mapping[str, Classifier], keep: Sequence[str]) -> DataFrame:
+def _one_row_per_model(rows: DataFrame, classifiers: Mapping[str, Classifier], keep: Sequence[str]) -> DataFrame:
+    for output, classifier in _outputs(classifiers).items():
+        rows = classifier.with_probabilities(rows, output)
     outputs = zip(classifiers, _outputs(classifiers))
     results = F.array(*(record(model=F.lit(name), probabilities=F.col(output)) for name, output in outputs))
     predicted = shared_classes(classifiers).most_probable(F.col("probabilities"))
-    return scored.select(*keep, F.inline(results)).withColumn("predicted_label", predicted)
+    return rows.select(*keep, F.inline(results)).withColumn("predicted_label", predicted)
 
 
 def score_all(rows: DataFrame, classifiers: Mapping[str, Classifier], keep: Sequence[str]) -> DataFrame:
     """One row per featurised row and `model`, with its `probabilities` and `predicted_label`."""
-    return _one_row_per_model(score(rows, _outputs(classifiers)), classifiers, keep)
+    return _one_row_per_model(next(iter(classifiers.values())).inputs.assemble_stored(rows), classifiers, keep)
 
 
 def pair_counts(scored: DataFrame, *by: str) -> DataFrame:
@@ -84,10 +86,7 @@ def pair_counts(scored: DataFrame, *by: str) -> DataFrame:
 
 
 def _held_out_counts(training: TrainingSet, classifiers: Mapping[str, Classifier]) -> DataFrame:
-    rows = training.held_out
-    for output, classifier in _outputs(classifiers).items():
-        rows = classifier.with_probabilities(rows, output)
-    return checkpointed(pair_counts(_one_row_per_model(rows, classifiers, ["fold", "label"]), "fold"))
+    return checkpointed(pair_counts(_one_row_per_model(training.held_out, classifiers, ["fold", "label"]), "fold"))
 
 
 def validate(training: TrainingSet, learners: Mapping[str, Learner]) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.errors import InputError
-from vulnlake.functions.batches import as_mllib
+from vulnlake.functions.batches import SparseRows, as_matrix, as_mllib
 from vulnlake.functions.columns import any_of, constant
 from vulnlake.ml.row_blocks import RowBlocks
 from vulnlake.session import checkpointed, use_small_batches
@@ -120,6 +120,22 @@ class ModelInputs:
         others = rows.drop("numeric", "terms").columns
         return joined.select(*others, _with_size(F.col("_joined"), "features", self.size))
 
+    def assemble_stored(self, rows: DataFrame) -> DataFrame:
+        """Like `assemble`, for rows that were featurised earlier, and at a fraction of the cost of `VectorAssembler`.
+
+        Rows that are featurised in the same stage would need a second trip to Python for this.
+        """
+        if not self.terms:
+            return self.assemble(rows)
+        size = self.size
+
+        @F.arrow_udf(VectorUDT())
+        def joined(numeric: pa.Array, terms: pa.Array) -> pa.Array:
+            return as_mllib(SparseRows.from_arrow(terms).after(as_matrix(numeric)).to_arrow(), size)
+
+        use_small_batches(rows.sparkSession)
+        return rows.select("*", _with_size(joined("numeric", "terms"), "features", size)).drop("numeric", "terms")
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -189,7 +205,7 @@ def training_sets(rows: DataFrame, keys: Sequence[str], held_out: Sequence[int])
         class_rows = [totals[label] for label in classes.labels]
         parts = shared.where(~is_held_out), shared.where(is_held_out)
         if is_large:
-            parts = (inputs.assemble(part).select(needed) for part in parts)
+            parts = (inputs.assemble_stored(part).select(needed) for part in parts)
         return TrainingSet(*parts, inputs, classes, class_rows, fold, blocks, is_heavy)
 
     return list(map(without, held_out))
