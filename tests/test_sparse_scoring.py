@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of
-from tests.test_large_training_sets import as_large, featurised
+from tests.test_large_training_sets import as_large, featurised, probabilities
 from vulnlake.ml.classifiers import Learner, score
 from vulnlake.ml.featurizers import CodeRecipe, Featurizer
-from vulnlake.ml.saved_models import SavedModel
+from vulnlake.ml.saved_models import SavedModel, TwoStageModel
 from vulnlake.ml.tfidf import CHARACTER_RUNS
 from vulnlake.ml.training_sets import TrainingSet
 
@@ -45,3 +45,14 @@ def test_the_vectors_of_a_large_set_are_joined_in_one_step(spark, monkeypatch):
     expected = [row.features.toArray().tolist() for row in training.inputs.assemble(rows).collect()]
     assert [row.features.toArray().tolist() for row in training.rows.collect()] == expected
     assert "UDF(" not in plan_of(training.rows)
+
+
+def test_a_large_stage_two_reads_the_feature_columns_instead_of_a_vector(spark, monkeypatch):
+    rows = featurised(spark, classes=60)
+    detector = Learner("tree", {"maxDepth": 3}).fit(TrainingSet.of(rows.withColumn("label", rows.label > 30), ["id"]))
+    weakness = Learner("forest", {"numTrees": 4, "maxDepth": 3}).fit(as_large(rows, monkeypatch))
+    (chances,), (votes,) = probabilities(rows, detector), probabilities(rows, weakness)
+    scored = TwoStageModel(None, detector, weakness).score_featurised(rows)
+    found = scored.orderBy("id").select("probability", "top_cwe", "cwe_confidence").collect()
+    assert list(map(tuple, found)) == list(zip(chances[:, 1], votes.argmax(axis=1), votes.max(axis=1)))
+    assert "unwrap_udt" not in plan_of(scored)

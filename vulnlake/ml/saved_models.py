@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +47,8 @@ def load_classifiers(folder: Folder, names: Sequence[str] | None = None) -> dict
 
 
 def _with_weakness(rows: DataFrame, classifier: Classifier, only: Column) -> DataFrame:
-    """Replace `features` by the most probable class as `top_cwe`, and its probability as `cwe_confidence`."""
-    return classifier.with_top_class(rows, "top_cwe", "cwe_confidence", only).drop("features")
+    """Replace all features by the most probable class as `top_cwe`, and its probability as `cwe_confidence`."""
+    return classifier.with_top_class(rows, "top_cwe", "cwe_confidence", only).drop("features", "numeric", "terms")
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,8 @@ class SavedModel:
 
     def name_weakness(self, chunks: DataFrame) -> DataFrame:
         """Add the `top_cwe` of each chunk's `code`, and its `cwe_confidence`."""
-        rows = self.classifier.inputs.assemble(self.featurizer.transform(chunks))
+        rows = self.featurizer.transform(chunks)
+        rows = rows if self.classifier.is_sparse_forest else self.classifier.inputs.assemble(rows)
         return _with_weakness(rows, self.classifier, F.lit(True))
 
     def detect(self, chunks: DataFrame, output: str = "probability") -> DataFrame:
@@ -100,9 +102,11 @@ class TwoStageModel:
 
     def score_featurised(self, rows: DataFrame, named_from: float = 0.0, only: Column | None = None) -> DataFrame:
         """Like `score`, for rows that already have their feature columns."""
+        inputs, terms = self.detector.inputs, self.detector.used_terms
+        rows = inputs.assemble_beside(rows, terms) if self.weakness.is_sparse_forest else inputs.assemble(rows)
         # The detector's output is used once, inside its condition, so Spark evaluates the model only where that holds.
         probability = self.detector.classes.probability_of(True, F.col("_detector"))
-        rows = self.detector.with_probabilities(self.detector.inputs.assemble(rows), "_detector")
+        rows = self.detector.with_probabilities(rows, "_detector")
         probability = probability if only is None else F.when(only, probability)
         rows = rows.withColumn("_detector", probability).withColumn("probability", computed_once(F.col("_detector")))
         return _with_weakness(rows.drop("_detector"), self.weakness, F.col("probability") >= named_from)

@@ -6,7 +6,7 @@ for each row and tree. With a thousand weakness classes, nearly all of these num
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from functools import cached_property
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vulnlake.functions.batches import as_lists, slices
+from vulnlake.functions.batches import SparseRows, as_lists, as_matrix, slices
 from vulnlake.sources.folders import Folder
 
 STEP_ROWS = 128
@@ -98,19 +98,32 @@ class SparseForest:
 
         return forest_votes(F.unwrap_udt(features))
 
-    def top_class(self, features: Column, class_count: int) -> Column:
-        """The `index` of the first greatest of the `probabilities`, and its value `p`. A null vector costs nothing."""
+    def top_class(self, numeric: Column, terms: Column, class_count: int) -> Column:
+        """From the feature columns, the `index` of the first greatest of the `probabilities`, and its value `p`.
+
+        A row whose terms are null costs nothing, and its answer is null.
+        """
+        used, places = np.unique(self.inputs, return_inverse=True)
+        narrow = replace(self, inputs=places)
 
         @F.arrow_udf("struct<index: int, p: double>")
-        def forest_verdict(vectors: pa.Array) -> pa.Array:
-            given = np.flatnonzero(vectors.is_valid())
-            indices, greatest = np.zeros(len(vectors), np.int32), np.zeros(len(vectors))
+        def forest_verdict(numeric: pa.Array, terms: pa.Array) -> pa.Array:
+            given = np.flatnonzero(terms.is_valid())
+            indices, greatest = np.zeros(len(terms), np.int32), np.zeros(len(terms))
             for step in (given[start : start + STEP_ROWS] for start in range(0, len(given), STEP_ROWS)):
-                votes = self._probabilities(_dense(vectors.take(step)), class_count)
+                leading = as_matrix(numeric.take(step))
+                values = np.zeros((len(step), len(used) + 1))
+                count, weights = used.searchsorted(leading.shape[1]), SparseRows.from_arrow(terms.take(step))
+                # The terms that no tree splits on all go to the spare last column.
+                columns = np.full(max(used[-1], weights.columns.max(initial=0)) + 1, len(used))
+                columns[used[count:] - leading.shape[1]] = np.arange(count, len(used))
+                values[:, :count] = leading[:, used[:count]]
+                values.ravel()[weights.rows * values.shape[1] + columns.take(weights.columns)] = weights.values
+                votes = narrow._probabilities(values, class_count)
                 indices[step], greatest[step] = votes.argmax(axis=1), votes.max(axis=1)
-            return pa.StructArray.from_arrays([indices, greatest], ["index", "p"], mask=vectors.is_null())
+            return pa.StructArray.from_arrays([indices, greatest], ["index", "p"], mask=terms.is_null())
 
-        return forest_verdict(F.unwrap_udt(features))
+        return forest_verdict(numeric, terms)
 
     def save(self, folder: Folder) -> None:
         folder.write_document("forest.json", {part.name: getattr(self, part.name).tolist() for part in fields(self)})

@@ -12,12 +12,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vulnlake.errors import InputError
 from vulnlake.functions.batches import SparseRows, as_matrix, as_mllib
@@ -113,12 +115,27 @@ class ModelInputs:
         def as_vector(terms: pa.Array) -> pa.Array:
             return as_mllib(terms, width)
 
+        return self._with_features(rows, as_vector("terms")).drop("numeric", "terms")
+
+    def assemble_beside(self, rows: DataFrame, wanted: np.ndarray | None) -> DataFrame:
+        """Add `features` with only the `wanted` terms, and keep the feature columns for another model."""
+        width = self.terms
+
+        # The weights pass through, so that Spark still computes them in the same trip to Python.
+        @F.arrow_udf(StructType().add("vector", VectorUDT()).add("terms", rows.schema["terms"].dataType))
+        def with_vector(terms: pa.Array) -> pa.Array:
+            vector = as_mllib(SparseRows.from_arrow(terms).only(wanted).to_arrow(), width)
+            return pa.StructArray.from_arrays([vector, terms], ["vector", "terms"])
+
+        both = rows.withColumn("terms", with_vector("terms"))
+        return self._with_features(both, F.col("terms.vector")).withColumn("terms", F.col("terms.terms"))
+
+    def _with_features(self, rows: DataFrame, terms: Column) -> DataFrame:
         use_small_batches(rows.sparkSession)
         numeric = sized_vector(F.col("numeric"), "_numeric", self.numeric)
-        parts = rows.select("*", numeric, _with_size(as_vector("terms"), "_terms", width))
+        parts = rows.select("*", numeric, _with_size(terms, "_terms", self.terms))
         joined = VectorAssembler(inputCols=["_numeric", "_terms"], outputCol="_joined").transform(parts)
-        others = rows.drop("numeric", "terms").columns
-        return joined.select(*others, _with_size(F.col("_joined"), "features", self.size))
+        return joined.select(*rows.columns, _with_size(F.col("_joined"), "features", self.size))
 
     def assemble_stored(self, rows: DataFrame) -> DataFrame:
         """Like `assemble`, for rows that were featurised earlier, and at a fraction of the cost of `VectorAssembler`.
