@@ -56,3 +56,10 @@ def test_a_large_stage_two_reads_the_feature_columns_instead_of_a_vector(spark,
     found = scored.orderBy("id").select("probability", "top_cwe", "cwe_confidence").collect()
     assert list(map(tuple, found)) == list(zip(chances[:, 1], votes.argmax(axis=1), votes.max(axis=1)))
     assert "unwrap_udt" not in plan_of(scored)
+
+
+def test_two_stages_are_handed_only_the_terms_that_either_splits_on(snippets, listed_terms):
+    rows, featurizer, training, detector = snippets
+    model = TwoStageModel(featurizer, detector, Learner("forest", {"numTrees": 2, "maxDepth": 2}).fit(training))
+    assert model.score_featurised(featurizer.transform(rows)).collect() == model.score(rows).collect()
+    assert 0 < listed_terms() <= 12

@@ -116,4 +116,6 @@ class TwoStageModel:
 
         Stage two runs from the probability `named_from` on, and no model where `only` fails; the scores are then null.
         """
-        return self.score_featurised(self.featurizer.transform(chunks), named_from, only)
+        used = self.detector.used_terms, self.weakness.used_terms
+        terms = None if any(own is None for own in used) else np.union1d(*used)
+        return self.score_featurised(self.featurizer.transform(chunks, terms), named_from, only)
