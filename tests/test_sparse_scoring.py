@@ -63,3 +63,10 @@ def test_two_stages_are_handed_only_the_terms_that_either_splits_on(snippets, li
     model = TwoStageModel(featurizer, detector, Learner("forest", {"numTrees": 2, "maxDepth": 2}).fit(training))
     assert model.score_featurised(featurizer.transform(rows)).collect() == model.score(rows).collect()
     assert 0 < listed_terms() <= 12
+
+
+def test_a_namer_is_handed_only_the_terms_that_it_splits_on(snippets, listed_terms):
+    rows, featurizer, _, detector = snippets
+    expected = [max(row.p) for row in score(featurizer.transform(rows), {"p": detector}).collect()]
+    named = SavedModel("weakness", featurizer, detector).name_weakness(rows).collect()
+    assert [row.cwe_confidence for row in named] == expected and 0 < listed_terms() <= 6

@@ -75,7 +75,7 @@ class SavedModel:
 
     def name_weakness(self, chunks: DataFrame) -> DataFrame:
         """Add the `top_cwe` of each chunk's `code`, and its `cwe_confidence`."""
-        rows = self.featurizer.transform(chunks)
+        rows = self.featurizer.transform(chunks, self.classifier.used_terms)
         rows = rows if self.classifier.is_sparse_forest else self.classifier.inputs.assemble(rows)
         return _with_weakness(rows, self.classifier, F.lit(True))
 
