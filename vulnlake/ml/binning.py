@@ -6,18 +6,17 @@ A listed input takes three bytes. A term that a text lacks, or a flag that is of
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from itertools import islice
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.functions.batches import slices
+from vulnlake.functions.columns import any_of
 from vulnlake.ml.row_blocks import PACKED, Entries, RowBlocks, Subset, fragments, narrowed, packed, unpacked
-from vulnlake.session import concurrently
 
 # As in MLlib, a sample of about this size proposes the thresholds. All rows then choose among them.
 THRESHOLD_ROWS = 10_000
@@ -171,23 +170,31 @@ def _blocks(batches: Iterator[pa.RecordBatch], bins: Bins) -> Iterator[pa.Record
         yield from joined(steps)
 
 
-def _proposed(source: RowBlocks, max_bins: int, subset: Subset) -> Bins:
-    """A fit's bins, on which its held-out rows have no bearing."""
-    numeric, width, count = source.numeric, source.width, sum(subset.class_rows)
+def _proposed(source: RowBlocks, max_bins: int, subsets: Sequence[Subset]) -> list[Bins]:
+    """Each fit's bins, on which its held-out rows have no bearing. One pass draws the samples of all fits."""
+    numeric, width = source.numeric, source.width
 
     def bins_of_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield packed(tuple(Bins.of_sample(batches, subset.class_weights, numeric, width, max_bins)))
+        for first in batches:
+            fit = first["fit"][0].as_py()
+            bins = Bins.of_sample(chain([first], batches), subsets[fit].class_weights, numeric, width, max_bins)
+            yield packed((fit, tuple(bins)))
 
-    is_drawn = F.pmod("key_hash", F.lit(count)) < max(THRESHOLD_ROWS, max_bins**2)
-    sample = source.rows.where(is_drawn & (F.col("fold") != subset.held_out))
-    in_order = sample.repartition(1).sortWithinPartitions("key_hash")
-    return Bins(*next(unpacked(in_order.mapInArrow(bins_of_sample, PACKED).toArrow())))
+    def is_drawn(subset: Subset) -> Column:
+        is_picked = F.pmod("key_hash", F.lit(sum(subset.class_rows))) < max(THRESHOLD_ROWS, max_bins**2)
+        return is_picked & (F.col("fold") != subset.held_out)
+
+    fits = F.array_compact(F.array(*(F.when(is_drawn(subset), fit) for fit, subset in enumerate(subsets))))
+    samples = source.rows.where(any_of(map(is_drawn, subsets))).withColumn("fit", F.explode(fits))
+    in_order = samples.repartitionById(len(subsets), "fit").sortWithinPartitions("key_hash")
+    proposed = dict(unpacked(in_order.mapInArrow(bins_of_sample, PACKED).toArrow()))
+    return [Bins(*proposed[fit]) for fit in range(len(subsets))]
 
 
 def binned(
     source: RowBlocks, max_bins: int, subsets: Sequence[Subset]
 ) -> tuple[DataFrame, tuple[Bins, list[Bins]]]:
     """All rows as `fragments` of `BinnedBlock` values, with their common bins and those of each subset."""
-    own = concurrently(source.rows.sparkSession, *(partial(_proposed, source, max_bins, subset) for subset in subsets))
+    own = _proposed(source, max_bins, subsets)
     common = Bins.common_to(own, source.numeric)
     return source.rows.mapInArrow(lambda batches: _blocks(batches, common), PACKED), (common, own)

@@ -28,7 +28,7 @@ from vulnlake.ml.binning import BinnedBlock, Bins, binned
 from vulnlake.ml.model_files import as_model, metadata
 from vulnlake.ml.row_blocks import RowBlocks, Subset, side_by_side
 from vulnlake.ml.sparse_forest import FEW_CLASSES, SHARE_GRAIN, SparseForest
-from vulnlake.ml.tree_levels import Decision, Level, SplitRules, Splits, Summary, decide, leaf_rows
+from vulnlake.ml.tree_levels import Decision, Level, SplitRules, Splits, Summary, decide, leaf_values
 from vulnlake.session import concurrently
 
 # The MLlib parameters that are followed here, and those that bear on no result.
@@ -131,8 +131,7 @@ class _Residuals:
         (positive, earlier), (times,) = self.problems[tree], self.times_drawn(tree, block)
         sides, margins = np.where(block.targets == positive, 1.0, -1.0), np.zeros(len(times))
         for splits, outputs in earlier:
-            for node, members in leaf_rows(splits, block, np.flatnonzero(times > 0)):
-                margins[members] += outputs[node]
+            margins += leaf_values(splits, block, outputs.get)
         values = 2 * sides * (1 - np.tanh(sides * margins)) if earlier else sides
         weights = times * self.class_weights[block.targets]
         return np.rint(np.array([times, weights, weights * values, weights * values * values]) / _GRAIN) * _GRAIN

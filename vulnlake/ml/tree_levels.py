@@ -25,7 +25,7 @@ from vulnlake.ml.row_blocks import PACKED, narrowed, packed, rejoined, unpacked
 
 # These bound a task's working arrays and the share of a level that one task decides. No result depends on them.
 NODES_PER_SCAN, ENTRIES_PER_STEP, CELLS_PER_MERGE, INPUTS_PER_PIECE = 1024, 1 << 16, 1 << 20, 1 << 14
-BLOCK_BYTES_PER_HISTOGRAM = 64 << 20
+BLOCK_BYTES_PER_HISTOGRAM, SUMS_PER_TABLE = 64 << 20, 1 << 21
 # Gains closer than this differ by rounding alone.
 _ROUNDING = 1e-14
 _PIECE = ("fit", "tree", "piece")
@@ -34,6 +34,8 @@ _PIECE = ("fit", "tree", "piece")
 Splits = Mapping[int, tuple[int, int]]
 # Ascending cell numbers, and for each statistic a row with its sums in these cells.
 Cells = tuple[np.ndarray, np.ndarray]
+# The statistics of a block's rows, and step by step some of these rows with the cells that they fall into.
+_Hits = tuple[np.ndarray, Iterable[tuple[np.ndarray, np.ndarray]]]
 
 
 class Summary(NamedTuple):
@@ -65,27 +67,57 @@ class Split(NamedTuple):
 Decision = tuple[int, int, Summary, Split | None]
 
 
-def leaf_rows(splits: Splits, block: BinnedBlock, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The leaves that some of the block's given rows reach, each with these rows."""
-    pending = [(1, rows)]
+def leaf_values(splits: Splits, block: BinnedBlock, value_of: Callable[[int], float]) -> np.ndarray:
+    """For every row of the block, the value of the leaf that it reaches."""
+    numbers = np.zeros(len(block.targets), np.min_scalar_type(len(splits)))
+    pending, values = [(1, np.ones(len(numbers), bool))], []
     while pending:
-        node, members = pending.pop()
-        if len(members) and node in splits:
-            number, last_left = splits[node]
-            goes_left = block.is_at_most(number, last_left).take(members)
-            pending += [(2 * node, members.compress(goes_left)), (2 * node + 1, members.compress(~goes_left))]
-        elif len(members):
-            yield node, members
+        node, is_reached = pending.pop()
+        if node not in splits:
+            numbers += is_reached * numbers.dtype.type(len(values))
+            values.append(value_of(node))
+        elif is_reached.any():
+            goes_left = block.is_at_most(*splits[node]) & is_reached
+            pending += [(2 * node, goes_left), (2 * node + 1, is_reached ^ goes_left)]
+    return np.array(values).take(numbers)
+
+
+def _order(cells: np.ndarray) -> np.ndarray:
+    """The places of the cells in ascending order. Numbers that carry their place along sort several times faster."""
+    bits = len(cells).bit_length()
+    if int(cells.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(cells)
+    return np.sort(cells.astype(np.int64) << bits | np.arange(len(cells))) & ((1 << bits) - 1)
 
 
 def _summed(cells: np.ndarray, statistics: np.ndarray) -> Cells:
     """Add up equal cells: by counting where they lie densely, else by sorting. The first statistic is positive."""
-    if cells.max(initial=0) < 16 * len(cells):
-        sums = np.array([np.bincount(cells, values) for values in statistics])
+    first, last = (cells.min(), cells.max()) if len(cells) else (0, 0)
+    if last - first <= 8 * len(cells):
+        sums, places = np.zeros((len(statistics), last - first + 1)), cells - first
+        for own, values in zip(sums, statistics):
+            np.add.at(own, places, values.astype(float, copy=False))
         distinct = np.flatnonzero(sums[0] > 0)
-        return distinct, sums.take(distinct, axis=1)
-    distinct, numbers = np.unique(cells, return_inverse=True)
-    return distinct, np.array([np.bincount(numbers, values) for values in statistics], float)
+        return distinct + first, sums.take(distinct, axis=1)
+    order = _order(cells)
+    cells = cells.take(order)
+    is_first = np.diff(cells, prepend=-1) > 0
+    numbers = np.cumsum(is_first) - 1
+    return cells.compress(is_first), np.array([np.bincount(numbers, own.take(order)) for own in statistics], float)
+
+
+def _tabulated(hits: Iterable[_Hits], size: int, statistic_count: int) -> Cells:
+    """Add up in one table of `size` cells. Two statistics make one complex number, which halves the look-ups."""
+    kind = complex if statistic_count > 1 else float
+    table = np.zeros((-(-statistic_count // 2), size), kind)
+    for statistics, steps in hits:
+        joined = statistics[::2] + 1j * statistics[1::2] if kind is complex else statistics
+        for rows, cells in steps:
+            for sums, values in zip(table, joined):
+                np.add.at(sums, cells, values.take(rows))
+    distinct = np.flatnonzero(table[0].real > 0)
+    parts = [part for sums in table.take(distinct, axis=1) for part in (sums.real, sums.imag)]
+    return distinct, np.array(parts[:statistic_count])
 
 
 def _merged(parts: Iterable[Cells]) -> Cells:
@@ -174,6 +206,46 @@ class SplitRules:
         return summary, Split(int(inputs[place]), int(last_left), gain, *sides)
 
 
+class _Draws:
+    """The pairs of a node and an input that it has drawn. Each has `cells_per_pair` cells, and so has a last, idle one.
+
+    Nodes are known by their place in `drawn`; the place after the last stands for all other nodes.
+    """
+
+    def __init__(self, drawn: Sequence[np.ndarray], width: int, cells_per_pair: int):
+        is_drawn = np.zeros((width, len(drawn) + 1), bool)
+        self._node_bits = narrowed(np.array([*(1 << place % 64 for place in range(len(drawn))), 0], np.uint64))
+        self._input_bits = np.zeros(width, self._node_bits.dtype)
+        for place, inputs in enumerate(drawn):
+            is_drawn[inputs, place] = True
+            self._input_bits[inputs] |= self._node_bits[place]
+        pairs = np.flatnonzero(is_drawn)
+        self.inputs, self.places = np.divmod(pairs, len(drawn) + 1)
+        self.cells_per_pair, self.size = cells_per_pair, len(pairs) * cells_per_pair
+        self._first_cells = np.full(is_drawn.shape, self.size, np.int32 if self.size < 1 << 31 else np.int64)
+        self._first_cells.put(pairs, np.arange(len(pairs)) * cells_per_pair)
+
+    def hits(
+        self, block: BinnedBlock, places: np.ndarray, offsets: np.ndarray | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rows of the listed inputs that their nodes have drawn, and their cells, moved by the rows' `offsets`.
+
+        One bit per node sifts out the rest early. What slips through where nodes share a bit goes to the idle pair.
+        """
+        wanted, row_bits = np.flatnonzero(self._input_bits), self._node_bits.take(places)
+        lengths = np.diff(block.starts)[wanted]
+        for step in _runs(np.cumsum(lengths) // ENTRIES_PER_STEP):
+            rows, bins = block.listed(wanted[step])
+            rows = rows.astype(np.intp)
+            shared_bits = row_bits.take(rows) & np.repeat(self._input_bits[wanted[step]], lengths[step])
+            counted = np.flatnonzero(shared_bits != 0)
+            rows, counts = rows.take(counted), np.diff(counted.searchsorted(np.append(0, np.cumsum(lengths[step]))))
+            pairs = np.repeat(wanted[step] * len(self._node_bits), counts)
+            pairs += places.take(rows)
+            cells = np.add(self._first_cells.take(pairs), bins.take(counted), dtype=np.intp)
+            yield rows, cells if offsets is None else cells + offsets.take(rows)
+
+
 @dataclass(frozen=True)
 class Level:
     """Per growing tree its `splits` so far and its `open_nodes`.
@@ -195,37 +267,33 @@ class Level:
         """Parts of the histograms of some nodes of a tree, over the inputs that each of them has drawn."""
         rules, place_of = self.rules, {node: place for place, node in enumerate(nodes)}
         (slots, outputs, bins), elsewhere, own_bins = rules.shape, len(nodes), rules.own_bins.value
-        common_bins = own_bins.shape[1]
-        is_drawn = np.zeros((rules.width, len(nodes) + 1), bool)
-        for place, node in enumerate(nodes):
-            is_drawn[rules.drawn_inputs(tree, node), place] = True
-        pair_inputs, pair_places = np.nonzero(is_drawn)
-        pair_numbers = np.empty(is_drawn.shape, np.int32)
-        pair_numbers[pair_inputs, pair_places] = np.arange(len(pair_inputs))
-        first_cells, wanted = (pair_places * slots + pair_inputs) * outputs * bins, np.unique(pair_inputs)
-        for block in (block._replace(own_bins=own_bins) for block in blocks):
-            statistics, places = self.statistics(tree, block), np.full(len(block.targets), elsewhere)
-            seen = np.flatnonzero((statistics[0] > 0) & (block.folds != rules.held_out))
-            for node, members in leaf_rows(self.splits[tree], block, seen):
-                places[members] = place_of.get(node, elsewhere)
+        common_bins, statistic_count = own_bins.shape[1], 4 if rules.class_weights is None else 1
+        draws = _Draws([rules.drawn_inputs(tree, node) for node in nodes], rules.width, outputs * common_bins)
+        totals = []
+
+        def hits(block: BinnedBlock) -> _Hits:
+            block = block._replace(own_bins=own_bins)
+            statistics = self.statistics(tree, block)
+            reached = leaf_values(self.splits[tree], block, lambda node: place_of.get(node, elsewhere))
+            places = np.where((statistics[0] > 0) & (block.folds != rules.held_out), reached, elsewhere)
             row_outputs, inside = block.targets.astype(np.intp) * (outputs > 1), np.flatnonzero(places != elsewhere)
-            totals = ((places[inside] * slots + rules.width) * outputs + row_outputs[inside]) * bins
-            yield _summed(totals, statistics.take(inside, axis=1))
-            lengths = np.diff(block.starts)[wanted]
-            for step in _runs(np.cumsum(lengths) // ENTRIES_PER_STEP):
-                rows, numbers = block.listed(wanted[step])
-                pairs = np.repeat(wanted[step] * is_drawn.shape[1], lengths[step])
-                pairs += places.take(rows)
-                counted = np.flatnonzero(is_drawn.take(pairs))
-                rows, first_pair = rows.take(counted).astype(np.intp), np.searchsorted(pair_inputs, wanted[step.start])
-                cells = (pair_numbers.take(pairs.take(counted)) - first_pair) * (outputs * common_bins)
-                cells += numbers.take(counted)
-                if outputs > 1:
-                    cells += row_outputs.take(rows) * common_bins
-                cells, sums = _summed(cells, statistics.take(rows, axis=1))
-                pair, output, common = np.unravel_index(cells, (len(pair_inputs), outputs, common_bins))
-                pair = pair + first_pair
-                yield first_cells[pair] + output * bins + own_bins[pair_inputs[pair], common], sums
+            totals.append(_summed((places * outputs + row_outputs).take(inside), statistics.take(inside, axis=1)))
+            return statistics, draws.hits(block, places, row_outputs * common_bins if outputs > 1 else None)
+
+        if draws.size * statistic_count <= SUMS_PER_TABLE:
+            parts = [_tabulated(map(hits, blocks), draws.size + draws.cells_per_pair, statistic_count)]
+        else:
+            steps = ((statistics, *step) for statistics, own in map(hits, blocks) for step in own)
+            parts = (_summed(cells, statistics.take(rows, axis=1)) for statistics, rows, cells in steps)
+        first_cells = (draws.places * slots + draws.inputs) * outputs * bins
+        for cells, sums in parts:
+            drawn = slice(cells.searchsorted(draws.size))
+            line, pair = cells[drawn] // common_bins, cells[drawn] // draws.cells_per_pair
+            own = own_bins.take((draws.inputs.take(pair) - line) * common_bins + cells[drawn])
+            yield first_cells.take(pair) + (line - pair * outputs) * bins + own, sums[:, drawn]
+        cells, sums = _merged(totals)
+        place, output = np.divmod(cells, outputs)
+        yield ((place * slots + rules.width) * outputs + output) * bins, sums
 
     def histograms(self, blocks: list[BinnedBlock]) -> Iterator[tuple[int, int, tuple]]:
         """For each tree and piece of its open nodes, their histograms over the blocks. Cells travel as their gaps."""
