@@ -1,10 +1,12 @@
 """Scoring that touches only the term weights a model needs, against scoring with whole vectors."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of
 from tests.test_large_training_sets import as_large, featurised, probabilities
+from vulnlake.ml import comparison
 from vulnlake.ml.classifiers import Learner, score
 from vulnlake.ml.featurizers import CodeRecipe, Featurizer
 from vulnlake.ml.saved_models import SavedModel, TwoStageModel
@@ -70,3 +72,12 @@ def test_a_namer_is_handed_only_the_terms_that_it_splits_on(snippets, listed_ter
     expected = [max(row.p) for row in score(featurizer.transform(rows), {"p": detector}).collect()]
     named = SavedModel("weakness", featurizer, detector).name_weakness(rows).collect()
     assert [row.cwe_confidence for row in named] == expected and 0 < listed_terms() <= 6
+
+
+def test_a_network_scores_sparse_rows_like_mllib_in_any_layout(spark):
+    rows = featurised(spark, classes=3)
+    network = Learner("network", {"layers": [5, 4], "maxIter": 3}).fit(TrainingSet.of(rows, ["id"]))
+    scored = [comparison.score_all(layout, {"network": network}, ["id"]) for layout in (rows, rows.repartition(3))]
+    first, second = ([row.probabilities for row in own.orderBy("id").collect()] for own in scored)
+    assert first == second and np.array(first) == pytest.approx(probabilities(rows, network)[0], abs=1e-12)
+    assert "UDF(" not in plan_of(scored[0])

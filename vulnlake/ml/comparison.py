@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.errors import InputError
 from vulnlake.functions.columns import aliased, record
+from vulnlake.ml import sparse_network
 from vulnlake.ml.classifiers import Classifier, Learner
 from vulnlake.ml.training_sets import Classes, TrainingSet
 from vulnlake.operators import metrics
@@ -68,7 +69,8 @@ def _outputs(classifiers: Mapping[str, Classifier]) -> dict[str, Classifier]:
 
 def _one_row_per_model(rows: DataFrame, classifiers: Mapping[str, Classifier], keep: Sequence[str]) -> DataFrame:
     for output, classifier in _outputs(classifiers).items():
-        rows = classifier.with_probabilities(rows, output)
+        if output not in rows.columns:
+            rows = classifier.with_probabilities(rows, output)
     outputs = zip(classifiers, _outputs(classifiers))
     results = F.array(*(record(model=F.lit(name), probabilities=F.col(output)) for name, output in outputs))
     predicted = shared_classes(classifiers).most_probable(F.col("probabilities"))
@@ -77,6 +79,10 @@ def _one_row_per_model(rows: DataFrame, classifiers: Mapping[str, Classifier], k
 
 def score_all(rows: DataFrame, classifiers: Mapping[str, Classifier], keep: Sequence[str]) -> DataFrame:
     """One row per featurised row and `model`, with its `probabilities` and `predicted_label`."""
+    for output, classifier in _outputs(classifiers).items():
+        if classifier.kind == "network" and classifier.models and classifier.inputs.terms:
+            answers = sparse_network.probabilities(*classifier.models, F.col("numeric"), F.col("terms"))
+            rows = rows.withColumn(output, answers)
     return _one_row_per_model(next(iter(classifiers.values())).inputs.assemble_stored(rows), classifiers, keep)
 
 

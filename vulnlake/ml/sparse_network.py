@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.functions.batches import as_lists
+from vulnlake.functions.batches import SparseRows, as_lists, as_matrix, slices
 from vulnlake.ml.model_files import as_model, metadata
 from vulnlake.ml.row_blocks import (
     PACKED,
@@ -41,7 +41,7 @@ from vulnlake.session import concurrently
 # The MLlib parameters that are followed here, and one that only tunes MLlib's own speed.
 SETTINGS = {"layers", "maxIter", "seed", "tol", "blockSize"}
 # These keep the working arrays within a processor's cache.
-BLOCK_ROWS, BUNDLE_ENTRIES = 1024, 4096
+BLOCK_ROWS, BUNDLE_ENTRIES, SCORED_ROWS = 1024, 4096, 256
 # From this share of a block's rows on, multiplying an input's zeros costs less than looking up its weights.
 COMMON_SHARE = 0.05
 # The gradients of more rows than this are added up in so many tasks before they reach the driver.
@@ -228,6 +228,35 @@ def _model(spark: SparkSession, settings: Mapping[str, Any], parameters: np.ndar
     return as_model(spark, model, metadata(spark, model, settings), data=data)
 
 
+def _forward(rows: SparseRows, layers: list[np.ndarray]) -> np.ndarray:
+    """Class probabilities from layers with a line per unit.
+
+    Matrix products round by a row's place in its batch; summing input by input gives equal rows equal answers.
+    """
+    filled, starts = np.unique(rows.rows, return_index=True)
+    scores = np.zeros((len(layers[0]), rows.size)) + layers[0][:, -1:]
+    for own, weights in zip(scores, layers[0]):
+        own[filled] += np.add.reduceat(weights.take(rows.columns) * rows.values, starts)
+    for layer in layers[1:]:
+        seen = 1 / (1 + np.exp(np.minimum(-scores, 700)))
+        scores = sum(map(np.multiply.outer, layer.T, seen), layer[:, -1:])
+    odds = np.exp(scores - scores.max(axis=0))
+    return (odds / sum(odds)).T
+
+
+def probabilities(model: MultilayerPerceptronClassificationModel, numeric: Column, terms: Column) -> Column:
+    """The model's answers from the feature columns. MLlib would multiply the weights of all absent terms too."""
+    layers = [layer.T.copy() for layer in _layers(model.weights.toArray(), model.getLayers())]
+
+    @F.arrow_udf("array<double>")
+    def network_answers(numeric: pa.Array, terms: pa.Array) -> pa.Array:
+        parts = zip(slices(numeric, SCORED_ROWS), slices(terms, SCORED_ROWS))
+        steps = (SparseRows.from_arrow(weights).after(as_matrix(leading)) for leading, weights in parts)
+        return as_lists(np.concatenate([_forward(step, layers) for step in steps]))
+
+    return network_answers(numeric, terms)
+
+
 def fit(settings: Mapping[str, Any], source: RowBlocks, subsets: Sequence[Subset]) -> list[Model]:
     """Per subset, fit a network whose `layers` include those of the inputs and of the classes."""
     spark, sizes = source.rows.sparkSession, settings["layers"]
