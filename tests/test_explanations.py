@@ -30,3 +30,10 @@ def test_contributions_come_from_the_feature_columns_and_list_no_zeros(explained
     assert all(own.inputs == [0, 5] for own in found)
     assert np.array([own.values for own in found]) == pytest.approx(expected[:, [0, 5]])
     assert [own.total for own in found] == pytest.approx(expected.sum(axis=1))
+
+
+def test_impacts_are_summed_within_each_task(explained):
+    rows, expected = explained
+    impacts, sums = EXPLAINER.impacts(rows), np.abs(expected).sum(axis=0)
+    assert impacts.count() == 2 * rows.rdd.getNumPartitions()
+    assert dict(impacts.groupBy("input").sum("impact").collect()) == pytest.approx({0: sums[0], 5: sums[5]})

@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vulnlake.functions.batches import SparseRows, as_matrix, gathered, slices
@@ -146,3 +146,14 @@ class TreeExplainer:
                 yield pa.StructArray.from_arrays([*step.to_arrow().flatten(), totals], ["inputs", "values", "total"])
 
         return shapley_values(numeric, terms)
+
+    def impacts(self, rows: DataFrame) -> DataFrame:
+        """Per task and `input` that contributes to its featurised rows, the sum of the absolute values as `impact`."""
+
+        def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(max((feature for leaf in self.leaves for feature in leaf.features), default=0) + 1)
+            for step in self._steps(batch.columns for batch in batches):
+                sums += np.bincount(step.columns, np.abs(step.values), len(sums))
+            yield pa.record_batch({"input": np.flatnonzero(sums).astype(np.int32), "impact": sums[sums != 0]})
+
+        return rows.select("numeric", "terms").mapInArrow(task_sums, "input int, impact double")

@@ -5,10 +5,11 @@ A feature is named by its column, by 'cwe:' and a weakness id, or by 'term:' and
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.columns import constant, constant_rows
@@ -42,9 +43,15 @@ class _TreeModels:
         classifiers = load_classifiers(models, [name for name in classifier_names(models) if name in TREE_MODELS])
         return cls(models, classifiers, Featurizer.load(training_set), in_split(training_set.read_table("rows"), TEST))
 
+    def _explainer(self, name: str) -> TreeExplainer:
+        return TreeExplainer.load(self.classifiers[name], classifier_folder(self.folder, name))
+
+    def _feature(self) -> Column:
+        return F.get(constant(self.featurizer.input_names(), "array<string>"), "input").alias("feature")
+
     def _contributions_of(self, name: str) -> DataFrame:
-        explainer = TreeExplainer.load(self.classifiers[name], classifier_folder(self.folder, name))
-        base_value, features = F.lit(explainer.base_value()), constant(self.featurizer.input_names(), "array<string>")
+        explainer = self._explainer(name)
+        base_value = F.lit(explainer.base_value())
         return (
             self.test_rows.select("doc_id", explainer.contributions(F.col("numeric"), F.col("terms")).alias("found"))
             .select("doc_id", (base_value + F.col("found.total")).alias("prediction"), "found.inputs", "found.values")
@@ -53,7 +60,7 @@ class _TreeModels:
             .select(
                 F.lit(name).alias("model"),
                 "doc_id",
-                F.get(features, "input").alias("feature"),
+                self._feature(),
                 "contribution",
                 base_value.alias("base_value"),
                 "prediction",
@@ -61,11 +68,23 @@ class _TreeModels:
             )
         )
 
-    def contributions(self) -> DataFrame:
+    def _impacts_of(self, name: str) -> DataFrame:
+        explainer = self._explainer(name)
+        model, scale = F.lit(name).alias("model"), F.lit(explainer.scale).alias("scale")
+        return explainer.impacts(self.test_rows).select(model, self._feature(), scale, "impact")
+
+    def _of_all(self, of_model: Callable[[str], DataFrame]) -> DataFrame:
         use_small_batches(self.folder.spark)
-        parts = concurrently(self.folder.spark, *(partial(self._contributions_of, name) for name in self.classifiers))
+        parts = concurrently(self.folder.spark, *(partial(of_model, name) for name in self.classifiers))
         return reduce(DataFrame.union, parts)
 
+    def contributions(self) -> DataFrame:
+        return self._of_all(self._contributions_of)
+
+    def impacts(self) -> DataFrame:
+        """Partial sums of the absolute `contributions`, which never become a row each."""
+        return self._of_all(self._impacts_of)
+
 
 def feature_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limit: int = 20
@@ -107,7 +126,7 @@ def explanation_summary(
     Result: up to `limit` rows per model.
     """
     trees = _TreeModels.load(Workspace(spark, data_dir, output_dir))
-    mean_impact = F.sum(F.abs("contribution")) / trees.test_rows.count()
-    impacts = trees.contributions().groupBy("model", "feature", "scale").agg(mean_impact.alias("mean_impact"))
+    mean_impact = F.sum("impact") / trees.test_rows.count()
+    impacts = trees.impacts().groupBy("model", "feature", "scale").agg(mean_impact.alias("mean_impact"))
     ranked = top_k(impacts, ["model"], [F.desc("mean_impact"), "feature"], limit)
     return ranked.select("model", "place", "feature", "mean_impact", "scale")
