@@ -50,11 +50,14 @@ _CALL = rf"{_METHOD_NAME}(?!\s*+{_PARAMETERS}{_BODY_OR_THROWS})"
 
 # The top level of a file, once everything inside brackets has been left out.
 _PREAMBLE = r"\s*+(?:;\s*+|(?:package|import)\s[^;{}()]++;\s*+|@\s*+(?:\(\s*+)?+)*+"
+_TYPE_MODIFIERS = "public|protected|private|abstract|static|final|strictfp|sealed|non-sealed"
 _TYPE_HEAD = (
-    r"(?:(?:public|protected|private|abstract|static|final|strictfp|sealed|non-sealed)\s++|@\s*+(?:\(\s*+)?+)*+"
+    rf"(?:(?:{_TYPE_MODIFIERS})\s++|@\s*+(?:\(\s*+)?+)*+"
     r"(?:(?:class|interface|enum)\s|record#)[^;{]*+\{"
 )
 _COMPILATION_UNIT = rf"\A{_PREAMBLE}(?:{_TYPE_HEAD}[\s;]*+)*+\z"
+# How every such file begins. Most code in other languages fails this at its first word, and is spared all other checks.
+_OPENING = rf"\A\s*+(?:[;@]|(?:package|import|{_TYPE_MODIFIERS}|class|interface|enum)\s|record#|\z)"
 
 # Java's keywords: the modifiers, the other reserved words but for types and values, and the contextual ones.
 _MODIFIERS = "public|protected|private|abstract|static|final|strictfp|native|synchronized|transient|volatile|default"
@@ -167,7 +170,7 @@ def _structure(tokens: Column) -> Column:
         step,
         lambda state: F.when((state["open"] == "T") & state["top"].rlike(_COMPILATION_UNIT), state["constants"]),
     )
-    return F.when(~any_of(tokens.rlike(sequence) for sequence in _IMPOSSIBLE_SEQUENCES), folded)
+    return F.when(tokens.rlike(_OPENING) & ~any_of(map(tokens.rlike, _IMPOSSIBLE_SEQUENCES)), folded)
 
 
 def _counts(marked: Column, calls: Column, constants: Column) -> dict[str, Column]:
