@@ -1,28 +1,34 @@
 """Candidate thresholds for trees, and blocks of rows that list only the inputs outside their usual bin.
 
 A listed input takes three bytes. A term that a text lacks, or a flag that is off as in most rows, takes none.
+A block is cached as one row per input, so that a pass hands only the inputs that it needs to Python.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.functions.batches import slices
 from vulnlake.functions.columns import any_of
-from vulnlake.ml.row_blocks import PACKED, Entries, RowBlocks, Subset, fragments, narrowed, packed, unpacked
+from vulnlake.ml.row_blocks import PACKED, Entries, RowBlocks, Subset, narrowed, packed, unpacked
 
 # As in MLlib, a sample of about this size proposes the thresholds. All rows then choose among them.
 THRESHOLD_ROWS = 10_000
 STEP_ROWS, BLOCK_ROWS, BLOCK_ENTRIES = 256, 1 << 16, 5_000_000
 # The sample is sorted so many inputs at a time, which keeps the working arrays small.
 INPUTS_PER_GROUP = 256
+_BY_INPUT = "input int, rows binary, bins binary"
+# The row with this input ends a block, and holds all of it that belongs to no input.
+_LAST = -1
 
 
 def _thresholds(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray:
@@ -143,6 +149,52 @@ class BinnedBlock(NamedTuple):
         return np.concatenate([self.rows[span] for span in spans]), np.concatenate([self.bins[span] for span in spans])
 
 
+def _as_rows(block: BinnedBlock) -> Iterator[pa.RecordBatch]:
+    inputs = np.flatnonzero(np.diff(block.starts)).astype(np.int32)
+    bounds = np.append(block.starts[inputs], block.starts[-1]).astype(np.int32)
+
+    def per_input(values: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+        return pa.Array.from_buffers(pa.binary(), len(inputs), buffers)
+
+    listed = pa.record_batch({"input": inputs, "rows": per_input(block.rows), "bins": per_input(block.bins)})
+    yield from slices(listed, INPUTS_PER_GROUP)
+    rest = pickle.dumps((block.key_hashes, block.folds, block.targets, block.usual), 5)
+    yield pa.record_batch({"input": [_LAST], "rows": [rest], "bins": [b""]}, listed.schema)
+
+
+def _joined_bytes(values: pa.Array) -> pa.Buffer:
+    """All binary values, one after the other, without a copy."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    start, stop = np.frombuffer(offsets, np.int64)[[values.offset, values.offset + len(values)]].tolist()
+    return data[start:stop]
+
+
+def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[BinnedBlock]:
+    """The blocks of a partition of `binned`. Inputs that `only_inputs` has left out list no rows."""
+    parts = []
+    for batch in batches:
+        start = 0
+        for last in np.flatnonzero(batch["input"].to_numpy() == _LAST).tolist():
+            own = [part for part in (*parts, batch[start:last]) if len(part)]
+            *per_row, usual = pickle.loads(batch["rows"][last].as_buffer())
+            lengths = np.zeros(len(usual) + 1, np.intp)
+            for part in own:
+                lengths[part["input"].to_numpy() + 1] = pc.binary_length(part["rows"]).to_numpy() // 2
+            rows, bins = (b"".join(_joined_bytes(part[name]) for part in own) for name in ("rows", "bins"))
+            parts, own, start = [], [], last + 1
+            listed = np.frombuffer(rows, np.uint16), np.frombuffer(bins, usual.dtype)
+            yield BinnedBlock(*per_row, usual, lengths.cumsum(), *listed)
+        parts.append(batch[start:])
+
+
+def only_inputs(blocks: DataFrame, is_needed: np.ndarray) -> DataFrame:
+    """The blocks of `binned` without the inputs that a pass does not look at."""
+    marks = F.lit(np.append(True, is_needed).tobytes())
+    return blocks if is_needed.all() else blocks.where(marks.substr(F.col("input") + 2, F.lit(1)) == F.lit(b"\x01"))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], bins: Bins) -> Iterator[pa.RecordBatch]:
     width = len(bins.usual)
 
@@ -151,7 +203,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], bins: Bins) -> Iterator[pa.Record
         steps.clear()
         starts = np.append(0, np.cumsum(np.bincount(inputs, minlength=width)))
         order = np.argsort(inputs, kind="stable")
-        return fragments((key_hashes, folds, targets, bins.usual, starts, rows[order], numbers[order]))
+        return _as_rows(BinnedBlock(key_hashes, folds, targets, bins.usual, starts, rows[order], numbers[order]))
 
     steps, row_count, entry_count = [], 0, 0
     for step in (step for batch in batches for step in slices(batch, STEP_ROWS)):
@@ -194,7 +246,7 @@ def _proposed(source: RowBlocks, max_bins: int, subsets: Sequence[Subset]) -> li
 def binned(
     source: RowBlocks, max_bins: int, subsets: Sequence[Subset]
 ) -> tuple[DataFrame, tuple[Bins, list[Bins]]]:
-    """All rows as `fragments` of `BinnedBlock` values, with their common bins and those of each subset."""
+    """All rows in the form that `read_blocks` reads, with their common bins and those of each subset."""
     own = _proposed(source, max_bins, subsets)
     common = Bins.common_to(own, source.numeric)
-    return source.rows.mapInArrow(lambda batches: _blocks(batches, common), PACKED), (common, own)
+    return source.rows.mapInArrow(lambda batches: _blocks(batches, common), _BY_INPUT), (common, own)

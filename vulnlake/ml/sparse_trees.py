@@ -9,7 +9,7 @@ come out, except for forests of many classes. The random draws follow from the s
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Generator, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -28,7 +28,7 @@ from vulnlake.ml.binning import BinnedBlock, Bins, binned
 from vulnlake.ml.model_files import as_model, metadata
 from vulnlake.ml.row_blocks import RowBlocks, Subset, side_by_side
 from vulnlake.ml.sparse_forest import FEW_CLASSES, SHARE_GRAIN, SparseForest
-from vulnlake.ml.tree_levels import Decision, Level, SplitRules, Splits, Summary, decide, leaf_values
+from vulnlake.ml.tree_levels import Decision, Level, SplitRules, Splits, Summary, decide, leaf_values, split_inputs
 from vulnlake.session import concurrently
 
 # The MLlib parameters that are followed here, and those that bear on no result.
@@ -138,13 +138,17 @@ class _Residuals:
 
 
 def _grow(
-    rules: SplitRules, depth: int, numbers: Sequence[int], statistics: Callable[..., np.ndarray]
+    rules: SplitRules,
+    depth: int,
+    numbers: Sequence[int],
+    statistics: Callable[..., np.ndarray],
+    consulted: Collection[int] = (),
 ) -> Generator[Level, list[Decision], list[_Tree]]:
     """Grow the numbered trees side by side, asking for the decisions of one level at a time."""
     trees = {number: _Tree(is_regression=rules.class_weights is None) for number in numbers}
     open_nodes = {number: [1] for number in numbers}
     while open_nodes:
-        level = Level(rules, statistics, {number: trees[number].splits for number in open_nodes}, open_nodes)
+        level = Level(rules, statistics, {number: trees[number].splits for number in open_nodes}, open_nodes, consulted)
         open_nodes = {}
         for number, node, summary, split in (yield level):
             tree = trees[number]
@@ -167,7 +171,8 @@ def _boost(
     rounds, earlier = [], {positive: [] for positive in positives}
     for step in steps:
         problems = dict(enumerate(earlier.items(), start=len(rounds) * len(positives)))
-        rounds.append((yield from grow(list(problems), residuals(problems))))
+        consulted = split_inputs(splits for own in earlier.values() for splits, _ in own)
+        rounds.append((yield from grow(list(problems), residuals(problems), consulted)))
         for positive, tree in zip(positives, rounds[-1]):
             earlier[positive].append((tree.splits, {node: step * tree.prediction(node) for node in tree.summaries}))
     return list(zip(*rounds))

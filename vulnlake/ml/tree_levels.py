@@ -8,7 +8,7 @@ Nodes are numbered from the root 1, with the children 2n and 2n + 1.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby, pairwise
@@ -20,12 +20,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from vulnlake.functions.batches import gathered
-from vulnlake.ml.binning import BinnedBlock
-from vulnlake.ml.row_blocks import PACKED, narrowed, packed, rejoined, unpacked
+from vulnlake.ml.binning import BinnedBlock, only_inputs, read_blocks
+from vulnlake.ml.row_blocks import PACKED, narrowed, packed, unpacked
 
 # These bound a task's working arrays and the share of a level that one task decides. No result depends on them.
 NODES_PER_SCAN, ENTRIES_PER_STEP, CELLS_PER_MERGE, INPUTS_PER_PIECE = 1024, 1 << 16, 1 << 20, 1 << 14
-BLOCK_BYTES_PER_HISTOGRAM, SUMS_PER_TABLE = 64 << 20, 1 << 21
+BLOCK_BYTES_PER_HISTOGRAM, BYTES_PER_ROW_AND_FIT, SUMS_PER_TABLE = 64 << 20, 48, 1 << 21
+# Where a fit has less than this share of the rows that reach a node in any fit, picking them beats adding zeros.
+PICKED_BELOW = 0.5
 # Gains closer than this differ by rounding alone.
 _ROUNDING = 1e-14
 _PIECE = ("fit", "tree", "piece")
@@ -67,6 +69,11 @@ class Split(NamedTuple):
 Decision = tuple[int, int, Summary, Split | None]
 
 
+def split_inputs(trees: Iterable[Splits]) -> set[int]:
+    """The inputs that any of the trees splits on."""
+    return {number for splits in trees for number, _ in splits.values()}
+
+
 def leaf_values(splits: Splits, block: BinnedBlock, value_of: Callable[[int], float]) -> np.ndarray:
     """For every row of the block, the value of the leaf that it reaches."""
     numbers = np.zeros(len(block.targets), np.min_scalar_type(len(splits)))
@@ -251,31 +258,47 @@ class Level:
     """Per growing tree its `splits` so far and its `open_nodes`.
 
     `statistics` tells for a tree and a block how often each row is drawn and, for a regression, also
-    its weight, its weighted value and its weighted squared value.
+    its weight, its weighted value and its weighted squared value. It reads no inputs but the `consulted` ones.
     """
 
     rules: SplitRules
     statistics: Callable[[int, BinnedBlock], np.ndarray]
     splits: Mapping[int, Splits]
     open_nodes: Mapping[int, list[int]]
+    consulted: Collection[int] = ()
+
+    def needed_inputs(self) -> np.ndarray:
+        """For every input, whether this level may read it. Many nodes draw nearly all, so theirs are not worked out."""
+        nodes = [(tree, node) for tree, own in self.open_nodes.items() for node in own]
+        if len(nodes) * self.rules.inputs_per_node >= 2 * self.rules.width:
+            return np.ones(self.rules.width, bool)
+        is_needed = np.zeros(self.rules.width, bool)
+        is_needed[[*self.consulted, *split_inputs(self.splits.values())]] = True
+        for tree, node in nodes:
+            is_needed[self.rules.drawn_inputs(tree, node)] = True
+        return is_needed
 
     @property
     def _nodes_per_piece(self) -> int:
         return max(1, INPUTS_PER_PIECE // self.rules.inputs_per_node)
 
+    def placed(self, tree: int, nodes: list[int], block: BinnedBlock) -> tuple[np.ndarray, np.ndarray]:
+        """The statistics of a block's rows, and each row's place among the nodes; the place after the last for none."""
+        block = block._replace(own_bins=self.rules.own_bins.value)
+        statistics, place_of = self.statistics(tree, block), {node: place for place, node in enumerate(nodes)}
+        reached = leaf_values(self.splits[tree], block, lambda node: place_of.get(node, len(nodes)))
+        return statistics, np.where((statistics[0] > 0) & (block.folds != self.rules.held_out), reached, len(nodes))
+
     def _cells(self, tree: int, nodes: list[int], blocks: list[BinnedBlock]) -> Iterator[Cells]:
         """Parts of the histograms of some nodes of a tree, over the inputs that each of them has drawn."""
-        rules, place_of = self.rules, {node: place for place, node in enumerate(nodes)}
+        rules = self.rules
         (slots, outputs, bins), elsewhere, own_bins = rules.shape, len(nodes), rules.own_bins.value
         common_bins, statistic_count = own_bins.shape[1], 4 if rules.class_weights is None else 1
         draws = _Draws([rules.drawn_inputs(tree, node) for node in nodes], rules.width, outputs * common_bins)
         totals = []
 
         def hits(block: BinnedBlock) -> _Hits:
-            block = block._replace(own_bins=own_bins)
-            statistics = self.statistics(tree, block)
-            reached = leaf_values(self.splits[tree], block, lambda node: place_of.get(node, elsewhere))
-            places = np.where((statistics[0] > 0) & (block.folds != rules.held_out), reached, elsewhere)
+            statistics, places = self.placed(tree, nodes, block)
             row_outputs, inside = block.targets.astype(np.intp) * (outputs > 1), np.flatnonzero(places != elsewhere)
             totals.append(_summed((places * outputs + row_outputs).take(inside), statistics.take(inside, axis=1)))
             return statistics, draws.hits(block, places, row_outputs * common_bins if outputs > 1 else None)
@@ -295,18 +318,21 @@ class Level:
         place, output = np.divmod(cells, outputs)
         yield ((place * slots + rules.width) * outputs + output) * bins, sums
 
+    def in_pieces(self, tree: int, first: int, histogram: Cells) -> Iterator[tuple[int, int, tuple]]:
+        """The histogram of a tree's open nodes from the place `first` on, by piece. Cells travel as their gaps."""
+        per_node, (cells, sums) = np.prod(self.rules.shape), histogram
+        cells = cells + first * per_node
+        sums = sums if self.rules.class_weights is None else narrowed(sums)
+        pieces = cells // (per_node * self._nodes_per_piece)
+        for run in _runs(pieces):
+            yield tree, int(pieces[run.start]), (int(cells[run.start]), narrowed(np.diff(cells[run])), sums[:, run])
+
     def histograms(self, blocks: list[BinnedBlock]) -> Iterator[tuple[int, int, tuple]]:
-        """For each tree and piece of its open nodes, their histograms over the blocks. Cells travel as their gaps."""
-        per_node = np.prod(self.rules.shape)
+        """For each tree and piece of its open nodes, their histograms over the blocks."""
         for tree, nodes in self.open_nodes.items():
             for first in range(0, len(nodes), NODES_PER_SCAN):
-                cells, sums = _merged(self._cells(tree, nodes[first : first + NODES_PER_SCAN], blocks))
-                cells += first * per_node
-                sums = sums if self.rules.class_weights is None else narrowed(sums)
-                pieces = cells // (per_node * self._nodes_per_piece)
-                for run in _runs(pieces):
-                    part = int(cells[run.start]), narrowed(np.diff(cells[run])), sums[:, run]
-                    yield tree, int(pieces[run.start]), part
+                parts = self._cells(tree, nodes[first : first + NODES_PER_SCAN], blocks)
+                yield from self.in_pieces(tree, first, _merged(parts))
 
     def decisions(self, tree: int, parts: Iterable[tuple]) -> Iterator[tuple]:
         """From all `histograms` of a piece, each node's `Decision` in plain tuples."""
@@ -322,11 +348,86 @@ class Level:
         return sum(-(-len(nodes) // self._nodes_per_piece) for nodes in self.open_nodes.values())
 
 
+# A block's statistics as two complex numbers per row, and whether each row has reached a node.
+_Members = tuple[np.ndarray, np.ndarray]
+
+
+def _add_entries(tables: np.ndarray, block: BinnedBlock, inputs: np.ndarray, fits: Sequence[_Members]) -> None:
+    """Add a node's rows to each fit's table of inputs by common bins. Their entries are looked up once for all fits."""
+    is_wanted, lengths = np.logical_or.reduce([is_inside for _, is_inside in fits]), np.diff(block.starts)[inputs]
+    wanted = np.count_nonzero(is_wanted)
+    if not wanted:
+        return
+    first_cells = np.arange(len(inputs)) * (tables.shape[-1] // len(inputs))
+    masked = [joined * is_inside for joined, is_inside in fits]
+    picks = [is_inside if np.count_nonzero(is_inside) < PICKED_BELOW * wanted else None for _, is_inside in fits]
+    for step in _runs(np.cumsum(lengths) // ENTRIES_PER_STEP):
+        (rows, bins), counts = block.listed(inputs[step]), lengths[step]
+        rows = rows.astype(np.intp)
+        if wanted < len(is_wanted):
+            kept = np.flatnonzero(is_wanted.take(rows))
+            rows, bins = rows.take(kept), bins.take(kept)
+            counts = np.diff(kept.searchsorted(counts.cumsum()), prepend=0)
+        cells = np.repeat(first_cells[step], counts) + bins
+        for table, joined, pick in zip(tables, masked, picks):
+            own = slice(None) if pick is None else np.flatnonzero(pick.take(rows))
+            own_rows, own_cells = rows[own], cells[own]
+            for sums, values in zip(table, joined):
+                np.add.at(sums, own_cells, values.take(own_rows))
+
+
+def _own_cells(rules: SplitRules, inputs: np.ndarray, table: np.ndarray, total: np.ndarray) -> Cells:
+    """From a table of `_add_entries` and the node's total: the node's histogram in the bins of one fit."""
+    own = np.zeros((len(table), len(inputs) * rules.bins + 1), complex)
+    places = (np.arange(len(inputs))[:, None] * rules.bins + rules.own_bins.value[inputs]).ravel()
+    for sums, values in zip(own, table):
+        np.add.at(sums, places, values)
+    own[:, -1] = total
+    distinct = np.flatnonzero(own[0].real > 0)
+    cells = np.append(inputs, rules.width).take(distinct // rules.bins) * rules.bins + distinct % rules.bins
+    return cells, np.array([part for sums in own.take(distinct, axis=1) for part in (sums.real, sums.imag)])
+
+
+def _joint_histograms(levels: Mapping[int, Level], tree: int, blocks: list[BinnedBlock]) -> Iterator[tuple]:
+    """Each fit with its `Level.histograms` of one regression tree, for fits whose nodes draw the same inputs."""
+    nodes = {fit: level.open_nodes[tree] for fit, level in levels.items() if tree in level.open_nodes}
+    placed = {fit: [levels[fit].placed(tree, own, block) for block in blocks] for fit, own in nodes.items()}
+    for fit, own in placed.items():
+        placed[fit] = [(statistics[::2] + 1j * statistics[1::2], places) for statistics, places in own]
+    for node in sorted(set().union(*nodes.values())):
+        place_in = {fit: own.index(node) for fit, own in nodes.items() if node in own}
+        members = [[(joined, places == place) for joined, places in placed[fit]] for fit, place in place_in.items()]
+        rules = levels[min(place_in)].rules
+        inputs = np.sort(rules.drawn_inputs(tree, node))
+        tables = np.zeros((len(members), 2, len(inputs) * rules.own_bins.value.shape[1]), complex)
+        for block, fits in zip(blocks, zip(*members)):
+            _add_entries(tables, block, inputs, fits)
+        for (fit, place), table, own in zip(place_in.items(), tables, members):
+            total = sum(joined.compress(is_inside, axis=1).sum(axis=1) for joined, is_inside in own)
+            histogram = _own_cells(levels[fit].rules, inputs, table, total)
+            yield from ((fit, *piece) for piece in levels[fit].in_pieces(tree, place, histogram))
+
+
+def _can_be_joint(levels: Mapping[int, Level]) -> bool:
+    """Whether these are several regressions with the same draws, whose tables of one node fit a task together."""
+    first, *others = all_rules = [level.rules for level in levels.values()]
+    sums = 4 * len(levels) * first.inputs_per_node * first.own_bins.value.shape[1]
+    draws = {(rules.seed, rules.inputs_per_node) for rules in all_rules}
+    is_regression = all(rules.class_weights is None for rules in all_rules)
+    return bool(others) and is_regression and len(draws) == 1 and sums <= SUMS_PER_TABLE
+
+
 def _histograms(levels: Mapping[int, Level], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for held in gathered(rejoined(batches), BLOCK_BYTES_PER_HISTOGRAM, lambda block: sum(own.nbytes for own in block)):
-        for fit, level in levels.items():
-            for tree, piece, part in level.histograms([BinnedBlock(*block) for block in held]):
-                yield packed(part, fit=fit, tree=tree, piece=piece)
+    def size(block: BinnedBlock) -> int:
+        return block.rows.nbytes + block.bins.nbytes + BYTES_PER_ROW_AND_FIT * len(block.targets) * len(levels)
+
+    trees = sorted({tree for level in levels.values() for tree in level.open_nodes})
+    for held in gathered(read_blocks(batches), BLOCK_BYTES_PER_HISTOGRAM, size):
+        if _can_be_joint(levels):
+            parts = chain.from_iterable(_joint_histograms(levels, tree, held) for tree in trees)
+        else:
+            parts = ((fit, *piece) for fit, level in levels.items() for piece in level.histograms(held))
+        yield from (packed(part, fit=fit, tree=tree, piece=piece) for fit, tree, piece, part in parts)
 
 
 def _decisions(levels: Mapping[int, Level], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -340,7 +441,8 @@ def decide(blocks: DataFrame, levels: Mapping[int, Level]) -> dict[int, list[Dec
     """Per fit, the decisions for those open nodes of its level that any row reaches."""
     tasks = min(sum(level.pieces for level in levels.values()), blocks.sparkSession.sparkContext.defaultParallelism)
     decided = (
-        blocks.mapInArrow(partial(_histograms, levels), f"fit bigint, tree bigint, piece bigint, {PACKED}")
+        only_inputs(blocks, np.logical_or.reduce([level.needed_inputs() for level in levels.values()]))
+        .mapInArrow(partial(_histograms, levels), f"fit bigint, tree bigint, piece bigint, {PACKED}")
         .repartition(tasks, *_PIECE)
         .sortWithinPartitions(*_PIECE)
         .mapInArrow(partial(_decisions, levels), PACKED)
