@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of
 from tests.test_large_training_sets import as_large, featurised, probabilities
-from vulnlake.ml import comparison
+from vulnlake.ml import comparison, training_sets
 from vulnlake.ml.classifiers import Learner, score
 from vulnlake.ml.featurizers import CodeRecipe, Featurizer
 from vulnlake.ml.saved_models import SavedModel, TwoStageModel
@@ -81,3 +81,26 @@ def test_a_network_scores_sparse_rows_like_mllib_in_any_layout(spark):
     first, second = ([row.probabilities for row in own.orderBy("id").collect()] for own in scored)
     assert first == second and np.array(first) == pytest.approx(probabilities(rows, network)[0], abs=1e-12)
     assert "UDF(" not in plan_of(scored[0])
+
+
+def test_stored_rows_meet_both_stages_in_one_trip_to_python(spark, monkeypatch):
+    rows = featurised(spark, classes=60)
+    detector = Learner("tree", {"maxDepth": 3}).fit(TrainingSet.of(rows.withColumn("label", rows.label > 30), ["id"]))
+    weakness = Learner("forest", {"numTrees": 2, "maxDepth": 2}).fit(as_large(rows, monkeypatch))
+    model = TwoStageModel(None, detector, weakness)
+    scored, expected = model.score_stored(rows), model.score_featurised(rows)
+    assert plan_of(scored).count("- ArrowEvalPython") == 1
+    assert scored.columns == expected.columns and scored.collect() == expected.collect()
+
+
+def test_the_held_out_rows_of_a_large_set_list_only_the_terms_that_trees_split_on(spark, monkeypatch):
+    monkeypatch.setattr(training_sets, "MAX_DENSE_VALUES", 0)
+    rows = featurised(spark).withColumn("fold", F.expr("int(id % 3)"))
+    (training,) = training_sets.training_sets(rows, ["id"], [1])
+    tree = Learner("tree", {"maxDepth": 3}).fit(training)
+    expected = comparison.score_all(rows.where("fold = 1"), {"tree": tree}, ["fold", "label"])
+    handed, score_rows = [], comparison._one_row_per_model
+    monkeypatch.setattr(comparison, "_one_row_per_model", lambda *given: handed.append(given[0]) or score_rows(*given))
+    found = comparison.fold_counts([training], {"tree": [tree]})
+    assert sorted(found.collect()) == sorted(comparison.pair_counts(expected, "fold").collect())
+    assert {index - 2 for row in handed[0].collect() for index in row.features.indices[2:]} == {*tree.used_terms}

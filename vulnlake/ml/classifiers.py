@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, partial
@@ -287,6 +287,12 @@ class Classifier:
         return cls(saved["kind"], inputs, classes, saved["class_shares"], models)
 
 
+def terms_used_by(classifiers: Iterable[Classifier]) -> np.ndarray | None:
+    """The `used_terms` of all the classifiers together."""
+    used = [classifier.used_terms for classifier in classifiers]
+    return None if any(own is None for own in used) else np.unique(np.concatenate(used))
+
+
 def score(rows: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:
     """Replace the feature columns by the class probabilities of each classifier, all behind one featurizer."""
     rows = next(iter(classifiers.values())).inputs.assemble(rows)

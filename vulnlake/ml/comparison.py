@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vulnlake.errors import InputError
 from vulnlake.functions.columns import aliased, record
 from vulnlake.ml import sparse_network
-from vulnlake.ml.classifiers import Classifier, Learner
+from vulnlake.ml.classifiers import Classifier, Learner, terms_used_by
 from vulnlake.ml.training_sets import Classes, TrainingSet
 from vulnlake.operators import metrics
 from vulnlake.session import checkpointed, concurrently
@@ -92,7 +92,10 @@ def pair_counts(scored: DataFrame, *by: str) -> DataFrame:
 
 
 def _held_out_counts(training: TrainingSet, classifiers: Mapping[str, Classifier]) -> DataFrame:
-    return checkpointed(pair_counts(_one_row_per_model(training.held_out, classifiers, ["fold", "label"]), "fold"))
+    rows = training.held_out
+    if training.blocks:
+        rows = training.inputs.assemble_stored(rows, terms_used_by(classifiers.values()))
+    return checkpointed(pair_counts(_one_row_per_model(rows, classifiers, ["fold", "label"]), "fold"))
 
 
 def validate(training: TrainingSet, learners: Mapping[str, Learner]) -> DataFrame:

@@ -6,13 +6,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.errors import InputError
 from vulnlake.functions.columns import computed_once
-from vulnlake.ml.classifiers import Classifier, score
+from vulnlake.ml.classifiers import Classifier, score, terms_used_by
 from vulnlake.ml.featurizers import Featurizer
 from vulnlake.ml.training_sets import Classes
 from vulnlake.session import concurrently
@@ -111,11 +110,20 @@ class TwoStageModel:
         rows = rows.withColumn("_detector", probability).withColumn("probability", computed_once(F.col("_detector")))
         return _with_weakness(rows.drop("_detector"), self.weakness, F.col("probability") >= named_from)
 
+    def score_stored(self, rows: DataFrame) -> DataFrame:
+        """Both stages for all rows that were featurised earlier. Their term weights go to Python once, and not back."""
+        if not self.weakness.is_sparse_forest:
+            return self.score_featurised(rows)
+        features = self.detector.inputs.stored_features(self.detector.used_terms)
+        named = self.weakness.with_top_class(rows.select("*", features), "top_cwe", "cwe_confidence", F.lit(True))
+        probability = self.detector.classes.probability_of(True, F.col("_detector")).alias("probability")
+        scored = self.detector.with_probabilities(named, "_detector")
+        return scored.select(*rows.drop("numeric", "terms").columns, probability, "top_cwe", "cwe_confidence")
+
     def score(self, chunks: DataFrame, named_from: float = 0.0, only: Column | None = None) -> DataFrame:
         """Add the detector's `probability` for each chunk's `code`, and stage two's `top_cwe` and `cwe_confidence`.
 
         Stage two runs from the probability `named_from` on, and no model where `only` fails; the scores are then null.
         """
-        used = self.detector.used_terms, self.weakness.used_terms
-        terms = None if any(own is None for own in used) else np.union1d(*used)
+        terms = terms_used_by([self.detector, self.weakness])
         return self.score_featurised(self.featurizer.transform(chunks, terms), named_from, only)

@@ -137,21 +137,25 @@ class ModelInputs:
         joined = VectorAssembler(inputCols=["_numeric", "_terms"], outputCol="_joined").transform(parts)
         return joined.select(*rows.columns, _with_size(F.col("_joined"), "features", self.size))
 
-    def assemble_stored(self, rows: DataFrame) -> DataFrame:
+    def stored_features(self, wanted: np.ndarray | None = None) -> Column:
+        """The column `features` of rows with stored term weights, of which only the `wanted` ones are listed."""
+        size = self.size
+
+        @F.arrow_udf(VectorUDT())
+        def joined(numeric: pa.Array, terms: pa.Array) -> pa.Array:
+            return as_mllib(SparseRows.from_arrow(terms).only(wanted).after(as_matrix(numeric)).to_arrow(), size)
+
+        return _with_size(joined("numeric", "terms"), "features", size)
+
+    def assemble_stored(self, rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
         """Like `assemble`, for rows that were featurised earlier, and at a fraction of the cost of `VectorAssembler`.
 
         Rows that are featurised in the same stage would need a second trip to Python for this.
         """
         if not self.terms:
             return self.assemble(rows)
-        size = self.size
-
-        @F.arrow_udf(VectorUDT())
-        def joined(numeric: pa.Array, terms: pa.Array) -> pa.Array:
-            return as_mllib(SparseRows.from_arrow(terms).after(as_matrix(numeric)).to_arrow(), size)
-
         use_small_batches(rows.sparkSession)
-        return rows.select("*", _with_size(joined("numeric", "terms"), "features", size)).drop("numeric", "terms")
+        return rows.select("*", self.stored_features(wanted)).drop("numeric", "terms")
 
 
 @dataclass(frozen=True)
@@ -159,6 +163,7 @@ class TrainingSet:
     """Rows with `features` and the class index `target`, shared by all learners that are fitted on them.
 
     A set that is too large to be held densely has `blocks` too, which it shares with the sets of the other folds.
+    Its `held_out` rows keep their feature columns, since the models that are tested on them may need few of the terms.
     It `is_heavy` if the executors should not cache it in several forms at once.
     """
 
@@ -220,9 +225,10 @@ def training_sets(rows: DataFrame, keys: Sequence[str], held_out: Sequence[int])
         for size in sizes:
             totals[size.label] += size.rows if size.fold != fold else 0
         class_rows = [totals[label] for label in classes.labels]
-        parts = shared.where(~is_held_out), shared.where(is_held_out)
+        learned = shared.where(~is_held_out)
         if is_large:
-            parts = (inputs.assemble_stored(part).select(needed) for part in parts)
+            learned = inputs.assemble_stored(learned).select(needed)
+        parts = learned, shared.where(is_held_out)
         return TrainingSet(*parts, inputs, classes, class_rows, fold, blocks, is_heavy)
 
     return list(map(without, held_out))

@@ -70,7 +70,7 @@ def _fit_weakness(train: DataFrame, learner: Learner, min_class_share: float, fo
 
 
 def _score_and_report(rows: DataFrame, model: TwoStageModel, folder: Folder) -> DataFrame:
-    scored = folder.write_table("scores", model.score_featurised(rows))
+    scored = folder.write_table("scores", model.score_stored(rows))
     scored = scored.withColumn("predicted", F.col("probability") >= 0.5)
     first = scored.select(F.lit("detector"), "split", F.col("label").cast("string"), F.col("predicted").cast("string"))
     second = scored.where(_has_known_weakness()).select(F.lit("weakness"), "split", "cwe_id", "top_cwe")
