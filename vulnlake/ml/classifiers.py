@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.arrays import array_sum
 from vulnlake.functions.columns import constant, let
-from vulnlake.ml import sparse_network, sparse_trees
+from vulnlake.ml import dense_network, sparse_network, sparse_trees
 from vulnlake.ml.row_blocks import Subset
 from vulnlake.ml.sparse_forest import SparseForest
 from vulnlake.ml.training_sets import Classes, ModelInputs, TrainingSet, laid_out, nominal
@@ -42,6 +42,8 @@ _BLOCK_SETTINGS = {
     **dict.fromkeys(_TREE_KINDS, sparse_trees.SETTINGS),
     "network": sparse_network.SETTINGS,
 }
+# Below this many rows, a network's passes are too short to be worth a trip to Python.
+DENSE_NETWORK_FROM_ROWS = 25_000
 # Every running fit caches its own copy of the rows, so only this many run at once.
 _FIT_SLOTS = threading.Semaphore(8)
 _TURNS = Turns()
@@ -134,6 +136,16 @@ class Learner:
                 return [[model] for model in sparse_network.fit(settings, training.blocks, subsets)]
             return sparse_trees.fit(self.kind, settings, training.blocks, subsets)
 
+    def _takes_dense_passes(self, training: TrainingSet) -> bool:
+        is_long = training.all_folds is not None and sum(training.class_rows) >= DENSE_NETWORK_FROM_ROWS
+        return is_long and self.kind == "network" and {*self.settings} <= sparse_network.SETTINGS
+
+    def _fit_in_dense_passes(self, folds: Sequence[TrainingSet]) -> list[list[Model]]:
+        training, held_out = folds[0], [fold.held_out_fold for fold in folds]
+        estimator = self._estimator(training, len(training.classes.labels))
+        with _room_for(training, estimator.uid):
+            return [[model] for model in dense_network.fit(estimator, training.all_folds, held_out)]
+
     def _fit_model(self, training: TrainingSet, label: Column, label_count: int) -> Model:
         estimator = self._estimator(training, label_count)
         columns = [F.col("features"), nominal(label, "label", label_count)]
@@ -148,6 +160,8 @@ class Learner:
         count, target = len(training.classes.labels), F.col("target")
         if self._takes_blocks(training):
             return self._fit_on_blocks([training])[0]
+        if self._takes_dense_passes(training):
+            return self._fit_in_dense_passes([training])[0]
         if training.blocks and self.kind in _BLOCK_SETTINGS:
             rows = laid_out(training.rows, training.blocks.keys, sum(training.class_rows), training.inputs.size)
             training = replace(training, rows=rows)
@@ -168,10 +182,13 @@ class Learner:
         return self._classifier(training, self._fit_models(training) if training.can_be_learned else [])
 
     def fit_each(self, folds: Sequence[TrainingSet]) -> list[Classifier]:
-        """`fit` on each of the sets. Those that share their blocks also share every pass over them."""
+        """`fit` on each of the sets. Large ones that share their rows also share every pass over them."""
         first = folds[0]
         if self._takes_blocks(first) and all(fold.blocks is first.blocks and fold.can_be_learned for fold in folds):
             return list(map(self._classifier, folds, self._fit_on_blocks(folds)))
+        share_rows = all(fold.all_folds is first.all_folds and fold.can_be_learned for fold in folds)
+        if self._takes_dense_passes(first) and share_rows:
+            return list(map(self._classifier, folds, self._fit_in_dense_passes(folds)))
         return concurrently(first.rows.sparkSession, *(partial(self.fit, fold) for fold in folds))
 
 

@@ -121,7 +121,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from fragments((fold, part["target"].to_numpy(), *held, *rare))
 
 
-def _layers(parameters: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
+def as_layers(parameters: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
     """Views of the parameters in MLlib's order: per layer a row of weights for each input, then the biases."""
     ends = np.cumsum([(inputs + 1) * outputs for inputs, outputs in pairwise(sizes)])
     return [part.reshape(-1, outputs) for part, outputs in zip(np.split(parameters, ends[:-1]), sizes[1:])]
@@ -161,7 +161,7 @@ def _mean_losses(
             dense = block.dense()
             for fold, parameters, own in zip(held_out, shared.value, sums):
                 if block.fold != fold:
-                    own[0] += _backpropagate(block, dense, _layers(parameters, sizes), _layers(own[1:], sizes))
+                    own[0] += _backpropagate(block, dense, as_layers(parameters, sizes), as_layers(own[1:], sizes))
         yield packed(sums)
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +175,7 @@ def _mean_losses(
     return {fit: (own[0], own[1:]) for fit, own in zip(points, means)}
 
 
-def _direction(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def descent_direction(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """The L-BFGS direction from the latest moves and the changes of the gradient that they caused."""
     if not history:
         return -gradient / np.linalg.norm(gradient)
@@ -202,7 +202,7 @@ def _minimised(
     for _ in range(iterations):
         if losses[0] - loss <= tolerance * loss or np.linalg.norm(gradient) <= tolerance * loss:
             break
-        direction, step, too_short, too_long = _direction(gradient, history), 1.0, 0.0, np.inf
+        direction, step, too_short, too_long = descent_direction(gradient, history), 1.0, 0.0, np.inf
         slope = gradient @ direction
         for _ in range(MAX_TRIALS):
             new_loss, new_gradient = yield point + step * direction
@@ -221,7 +221,7 @@ def _minimised(
     return point
 
 
-def _model(spark: SparkSession, settings: Mapping[str, Any], parameters: np.ndarray) -> Model:
+def network_model(spark: SparkSession, settings: Mapping[str, Any], parameters: np.ndarray) -> Model:
     model = MultilayerPerceptronClassificationModel
     fitted = spark.createDataFrame(pa.table({"weights": as_lists(parameters[None])}))
     data = fitted.select(array_to_vector(F.col("weights")).alias("weights"))
@@ -246,7 +246,7 @@ def _forward(rows: SparseRows, layers: list[np.ndarray]) -> np.ndarray:
 
 def probabilities(model: MultilayerPerceptronClassificationModel, numeric: Column, terms: Column) -> Column:
     """The model's answers from the feature columns. MLlib would multiply the weights of all absent terms too."""
-    layers = [layer.T.copy() for layer in _layers(model.weights.toArray(), model.getLayers())]
+    layers = [layer.T.copy() for layer in as_layers(model.weights.toArray(), model.getLayers())]
 
     @F.arrow_udf("array<double>")
     def network_answers(numeric: pa.Array, terms: pa.Array) -> pa.Array:
@@ -265,4 +265,4 @@ def fit(settings: Mapping[str, Any], source: RowBlocks, subsets: Sequence[Subset
     fits = [_minimised(np.concatenate(start), settings["maxIter"], settings["tol"]) for _ in subsets]
     with source.cached("values", lambda: (source.rows.mapInArrow(_blocks, PACKED), None)) as (blocks, _):
         fitted = side_by_side(fits, partial(_mean_losses, blocks, subsets, sizes))
-    return concurrently(spark, *(partial(_model, spark, settings, parameters) for parameters in fitted))
+    return concurrently(spark, *(partial(network_model, spark, settings, parameters) for parameters in fitted))

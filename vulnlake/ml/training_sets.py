@@ -165,6 +165,7 @@ class TrainingSet:
     A set that is too large to be held densely has `blocks` too, which it shares with the sets of the other folds.
     Its `held_out` rows keep their feature columns, since the models that are tested on them may need few of the terms.
     It `is_heavy` if the executors should not cache it in several forms at once.
+    Any other set has `all_folds`, the checkpoint of which its rows and the held-out ones are parts.
     """
 
     rows: DataFrame
@@ -175,6 +176,7 @@ class TrainingSet:
     held_out_fold: int
     blocks: RowBlocks | None = None
     is_heavy: bool = False
+    all_folds: DataFrame | None = None
 
     @property
     def can_be_learned(self) -> bool:
@@ -229,6 +231,6 @@ def training_sets(rows: DataFrame, keys: Sequence[str], held_out: Sequence[int])
         if is_large:
             learned = inputs.assemble_stored(learned).select(needed)
         parts = learned, shared.where(is_held_out)
-        return TrainingSet(*parts, inputs, classes, class_rows, fold, blocks, is_heavy)
+        return TrainingSet(*parts, inputs, classes, class_rows, fold, blocks, is_heavy, None if is_large else shared)
 
     return list(map(without, held_out))
